@@ -1,0 +1,172 @@
+"""Parquet tables that incremental and streaming jobs can update all or nothing.
+
+A table is split into numbered parts, such as days. An update writes the parts that it changes to a
+new folder and then publishes one small JSON index that names the current folders of all parts.
+A job that stops before that leaves the earlier index in force, and parts that an update does not
+touch are neither read nor written. One writer at a time is assumed.
+"""
+
+import json
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from moatwatch.folders import Folder
+from moatwatch.operators.rows import no_rows
+
+_PART = "part"
+_WHOLE = "0"
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table's name, its columns as DDL, and the integer SQL expression that splits it."""
+
+    name: str
+    schema: str
+    split: str = _WHOLE
+
+
+def by_day(column: str) -> str:
+    """A split into one part per value of a date column."""
+    return f"year({column}) * 10000 + month({column}) * 100 + day({column})"
+
+
+def by_week(column: str) -> str:
+    """A split into one part per seven days of a timestamp column."""
+    return f"unix_seconds({column}) div 604800"
+
+
+def by_hash(column: str, buckets: int = 8) -> str:
+    """A split into hash buckets. A large bucket is still written and read by many tasks."""
+    return f"pmod(xxhash64({column}), {buckets})"
+
+
+def by_export() -> str:
+    """A split that keeps neighbouring exports together, since they tend to change together."""
+    return by_hash("shiftright(export_id, 8)", buckets=256)
+
+
+def parts_of(table: StoredTable, rows: DataFrame) -> list[str]:
+    """The parts of the table that the rows fall in: at most one per day, week or bucket."""
+    return [str(part) for (part,) in rows.select(F.expr(table.split)).distinct().collect()]
+
+
+class Snapshot:
+    """The tables of a store as of one index, together with the changes made to them since."""
+
+    def __init__(self, spark: SparkSession, path: str, index: dict):
+        self._spark = spark
+        self._path = path
+        self.index = index
+
+    def read(self, table: StoredTable, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given parts, or of the whole table."""
+        stored = self.index["tables"].get(table.name, {})
+        wanted = stored if parts is None else parts
+        paths = [f"{self._path}/{folder}" for part in wanted for folder in stored.get(part, [])]
+        if not paths:
+            return no_rows(self._spark, table.schema)
+        return self._spark.read.schema(table.schema).parquet(*paths)
+
+    def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """Add rows to the table and return them as written."""
+        folder = f"{table.name}/{uuid4().hex}"
+        path = f"{self._path}/{folder}"
+        fields = no_rows(self._spark, table.schema).schema
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        split = typed.withColumn(_PART, F.expr(table.split))
+        if table.split != _WHOLE:
+            split = split.hint("rebalance", _PART)
+        split.write.parquet(path, partitionBy=_PART)
+        stored = self.index["tables"].setdefault(table.name, {})
+        for name in Folder(self._spark, path).names():
+            if name.startswith(f"{_PART}="):
+                stored.setdefault(name.removeprefix(f"{_PART}="), []).append(f"{folder}/{name}")
+        return self._spark.read.schema(table.schema).parquet(path).drop(_PART)
+
+    def replace(self, table: StoredTable, parts: Collection[str], rows: DataFrame) -> None:
+        """Make the rows the new content of the given parts."""
+        for part in parts:
+            self.index["tables"].get(table.name, {}).pop(part, None)
+        self.append(table, rows)
+
+    def merge(
+        self,
+        table: StoredTable,
+        incoming: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Rewrite the parts that ``incoming`` falls in as ``combine(stored, incoming)``.
+
+        ``incoming`` is read more than once, so it should be staged unless it is cheap.
+        """
+        parts = parts_of(table, incoming)
+        if parts:
+            self.replace(table, parts, combine(self.read(table, parts), incoming))
+
+    def upsert(self, table: StoredTable, incoming: DataFrame, key: Sequence[str]) -> None:
+        """Insert the rows in place of any stored rows with the same key."""
+        self.merge(table, incoming, lambda stored, new: overwrite_by_key(stored, new, key))
+
+
+def overwrite_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The incoming rows and the stored rows whose key is not among them."""
+    return stored.join(incoming, list(key), "left_anti").unionByName(incoming)
+
+
+class Store:
+    """A folder of tables that change together."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path.rstrip("/")
+        self._indexes = Folder(spark, f"{self._path}/index")
+
+    def snapshot(self) -> Snapshot:
+        """The tables as last published."""
+        published = [name for name in self._indexes.names() if name.endswith(".json")]
+        index = {"version": 0, "batch_id": -1, "tables": {}}
+        if published:
+            index = json.loads(self._indexes.read_text(published[-1]))
+        return Snapshot(self._spark, self._path, index)
+
+    def read(self, table: StoredTable) -> DataFrame:
+        """The current rows of a table."""
+        return self.snapshot().read(table)
+
+    def last_batch_id(self) -> int:
+        """The latest stream batch that was published, or -1."""
+        return self.snapshot().index["batch_id"]
+
+    @contextmanager
+    def update(self, batch_id: int = -1) -> Iterator[Snapshot]:
+        """Publish all changes made in the ``with`` block at once, or none if it fails."""
+        snapshot = self.snapshot()
+        yield snapshot
+        version = snapshot.index["version"] + 1
+        index = {**snapshot.index, "version": version, "batch_id": batch_id}
+        self._indexes.publish_text(f"{version:012d}.json", json.dumps(index))
+
+    def unused_folders(self) -> list[str]:
+        """Folders that the current index no longer names, for a retention job to expire.
+
+        The store deletes nothing itself, since a reader may still be using an earlier snapshot.
+        """
+        tables = self.snapshot().index["tables"]
+        used = {
+            folder.rpartition("/")[0]
+            for parts in tables.values()
+            for folders in parts.values()
+            for folder in folders
+        }
+        written = (
+            f"{table}/{name}"
+            for table in tables
+            for name in Folder(self._spark, f"{self._path}/{table}").names()
+        )
+        return [f"{self._path}/{folder}" for folder in written if folder not in used]
