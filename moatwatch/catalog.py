@@ -1,4 +1,4 @@
-"""All queries of the library by name."""
+"""The library's queries, stored tables and streams by name."""
 
 import inspect
 from collections.abc import Callable
@@ -9,11 +9,19 @@ from moatwatch.plans.attackers import queries as attackers
 from moatwatch.plans.estimates import queries as estimates
 from moatwatch.plans.fleet import queries as fleet
 from moatwatch.plans.incremental import queries as incremental
+from moatwatch.plans.incremental.configuration import CurrentRules, ProtectorHistory
+from moatwatch.plans.incremental.history import EventHistory
+from moatwatch.plans.incremental.registry import AttackerRegistry
+from moatwatch.plans.incremental.summaries import DailyRollup, ReportSummaries
 from moatwatch.plans.ingest import queries as ingest
 from moatwatch.plans.models import queries as models
 from moatwatch.plans.policy import queries as policy
 from moatwatch.plans.report import queries as report
 from moatwatch.streaming import queries as streaming
+from moatwatch.streaming.alerts import AttackWaves, BurstAlerts, UnblockedAlerts
+from moatwatch.streaming.arrivals import ExportArrivals
+from moatwatch.streaming.dedup import DistinctEvents
+from moatwatch.streaming.timelines import DailyTopIps, SeverityWindows
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -25,3 +33,23 @@ QUERIES: dict[str, Query] = {
     for name, function in inspect.getmembers(subject, inspect.isfunction)
     if function.__module__ == subject.__name__ and not name.startswith("_")
 }
+
+# The jobs that keep state between runs, under the names of the queries that run them from scratch.
+STORED_TABLES = {
+    "report_refresh": ReportSummaries,
+    "event_history_merge": EventHistory,
+    "daily_rollup_upsert": DailyRollup,
+    "attacker_registry_upsert": AttackerRegistry,
+    "current_rules_upsert": CurrentRules,
+    "protector_history": ProtectorHistory,
+}
+
+STREAMS = {
+    "stream_export_arrivals": ExportArrivals,
+    "stream_severity_windows": SeverityWindows,
+    "stream_top_ips": DailyTopIps,
+    "stream_event_dedup": DistinctEvents,
+    "stream_burst_alerts": BurstAlerts,
+    "stream_attack_waves": AttackWaves,
+    "stream_unblocked_alerts": UnblockedAlerts,
+}

@@ -15,9 +15,13 @@ def has_definition(query: Callable) -> bool:
 
 
 def sql_definition(query: Callable) -> str:
-    """The query's statement, after the typed views of the raw tables that all statements share."""
+    """The query's statement, complete and ready to run on the raw tables."""
+    return over_typed_records(_definition_file(query).read_text("utf-8"))
+
+
+def over_typed_records(statement: str) -> str:
+    """The statement, preceded by the typed views of the raw tables that all definitions share."""
     shared = files("moatwatch.sources") / "sql" / "typed_records.sql"
-    statement = _definition_file(query).read_text("utf-8")
     return f"{shared.read_text('utf-8')}SELECT * FROM (\n{statement})"
 
 

@@ -16,11 +16,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     arrives already partitioned by the keys, as an aggregate does, or when the next aggregate means
     to reuse the join's partitioning. Joining on a hash of the keys as well rules out both cases.
     """
-    route = F.hash(*on)
-    joined = rows.withColumn(_ROUTE, route).join(
-        table.withColumn(_ROUTE, route), [*on, _ROUTE], how
-    )
-    return joined.drop(_ROUTE)
+    # Equal numbers of different widths hash differently, so both sides use the types of ``rows``.
+    route = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+    left, right = rows.withColumn(_ROUTE, route), table.withColumn(_ROUTE, route)
+    return left.join(right, [*on, _ROUTE], how).drop(_ROUTE)
 
 
 def with_group_total(rows: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:

@@ -82,9 +82,7 @@ def with_running_sum(
     rows: DataFrame, by: Sequence[str], order: str, block: Column, value: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the group's rows up to and including each row."""
-    return _with_running(
-        rows, by, order, block, value, name, F.sum, lambda before, own: F.zeroifnull(before) + own
-    )
+    return _with_running(rows, by, order, block, value, name, F.sum, _sum_of_two)
 
 
 def with_running_max(
@@ -94,6 +92,10 @@ def with_running_max(
     return _with_running(rows, by, order, block, value, name, F.max, F.greatest)
 
 
+def _sum_of_two(one: Column, other: Column) -> Column:
+    return F.coalesce(one + other, one, other)
+
+
 def _with_running(
     rows: DataFrame,
     by: Sequence[str],
@@ -104,6 +106,7 @@ def _with_running(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    """Each block starts from the aggregate of the blocks before it. ``by`` must not hold nulls."""
     blocked = rows.withColumn("_block", block)
     earlier_blocks = (
         Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moatwatch.functions.cells import is_filled
+from moatwatch.functions.cells import blank_as_null, is_filled
 from moatwatch.functions.measures import count_events, count_high
 from moatwatch.functions.times import LOCAL_ZONE, WEEK_DAYS, local_day
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import small_groups, with_overall_rank
-from moatwatch.sources.records import attributed, with_application
+from moatwatch.sources.records import timed, with_application
 from moatwatch.workspace import stage
 
 
 def daily_activity(events: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Each address's events and high-severity events per local day, over all exports."""
+    """Each address's events and high-severity events per local day, over all exports.
+
+    Events without an address are counted under null, so that every day with events appears.
+    """
+    address = blank_as_null("client_ip").alias("client_ip")
     day = local_day(F.col("ts"), zone).alias("local_day")
-    return attributed(events).groupBy("client_ip", day).agg(count_events(), count_high())
+    return timed(events).groupBy(address, day).agg(count_events(), count_high())
 
 
 def daily_turnover(events: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -30,7 +34,7 @@ def daily_turnover(events: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
     is_active = F.col("local_day") == F.col("active_day")
     return (
-        daily_activity(events, zone)
+        daily_activity(events.where(is_filled("client_ip")), zone)
         .select("client_ip", F.col("local_day").alias("active_day"))
         .withColumns({"is_new": F.row_number().over(in_order) == 1, "until": counts_until})
         .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.datediff("until", "active_day"))))

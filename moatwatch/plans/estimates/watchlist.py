@@ -23,8 +23,9 @@ def screen_last_week(events: DataFrame, output_dir: str) -> DataFrame:
 
     No listed address is missed, and about one other in 3,000 is flagged too.
     """
-    activity = stage(daily_activity(events))
-    week = LastWeek.of(activity)
+    days = stage(daily_activity(events))
+    week = LastWeek.of(days)
+    activity = days.dropna(subset="client_ip")
     watchlist = store_watchlist(week.before(activity), output_dir)
     recent = week.within(activity).groupBy("client_ip").agg(*totals("num_of_events"))
     return watchlist.screen(recent, "client_ip", "flagged")

@@ -11,9 +11,9 @@ from moatwatch.operators.rows import for_each
 from moatwatch.plans.report.protection import PROTECTOR_KEY, decide_protectors
 from moatwatch.sources import records
 from moatwatch.sources.csv_files import text_layouts
-from moatwatch.sources.deliveries import current_files
+from moatwatch.sources.deliveries import current_files, is_file_of
 from moatwatch.sources.export_folders import ExportFolders
-from moatwatch.sources.layout import FILE_NAMES, HEADERS
+from moatwatch.sources.layout import FILE_NAMES, HEADERS, KINDS
 from moatwatch.sources.sinks import write_dataset
 
 
@@ -30,8 +30,9 @@ def check_files(deliveries: DataFrame, output_dir: str) -> DataFrame:
         csv_text.split_records(F.col("csv_text")),
         lambda record: F.size(csv_text.split_cells(record)),
     )
+    current = current_files(deliveries.where(is_file_of(*KINDS)))
     measured = (
-        text_layouts(current_files(deliveries), listed[F.col("file_name")])
+        text_layouts(current, listed[F.col("file_name")])
         .withColumn("widths", widths)
         .select(
             "export_id",

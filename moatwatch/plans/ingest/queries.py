@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moatwatch.plans.ingest import events, files, readings
-from moatwatch.sources.deliveries import unpack_deliveries
+from moatwatch.sources.deliveries import is_file_of, unpack_deliveries
 from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.tables import read_deliveries, read_events, read_exports
 from moatwatch.workspace import new_folder
@@ -11,7 +11,7 @@ from moatwatch.workspace import new_folder
 
 def _unpacked(spark: SparkSession, data_dir: str, *kinds: str) -> ExportFolders:
     path = new_folder(spark, "exports")
-    unpack_deliveries(read_deliveries(spark, data_dir), path, kinds)
+    unpack_deliveries(read_deliveries(spark, data_dir).where(is_file_of(*kinds)), path)
     return ExportFolders(spark, path, id_type="bigint")
 
 

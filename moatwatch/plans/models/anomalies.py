@@ -12,8 +12,12 @@ from moatwatch.workspace import stage
 
 DIMENSIONS = ("attack_type", "country", "hour")
 
-# How many of an application's own events the mix of the whole fleet is worth.
-PRIOR_EVENTS = 100
+# An export's weight in the normal mix grows towards 1 with its size, and is a half at this many
+# events. So one flooded export cannot make all the others look unusual.
+HALF_WEIGHT_EVENTS = 50
+
+# The weight of the whole fleet's mix next to an application's own exports.
+FLEET_WEIGHT = 0.25
 
 # Standard errors by which an observed share is doubted.
 DOUBT = 3
@@ -56,27 +60,31 @@ def _excesses(events: DataFrame, meta: DataFrame) -> DataFrame:
         blank_as_null("country").alias("country"),
         local_hour(F.col("ts")).cast("string").alias("hour"),
     ).unpivot("export_id", list(DIMENSIONS), "dimension", "value")
-    counts = stage(with_application(values.dropna().groupBy(*values.columns).count(), meta))
+    counts = stage(values.dropna().groupBy(*values.columns).count())
+    count, total = F.col("count"), F.col("total")
+    exports = with_application(
+        counts.groupBy("export_id", "dimension").agg(F.sum(count).alias("total")), meta
+    ).withColumn("weight", total / (total + HALF_WEIGHT_EVENTS))
+    mixes = stage(
+        lookup(counts, exports, ["export_id", "dimension"]).withColumns(
+            {"share": count / total, "vote": F.col("weight") * count / total}
+        )
+    )
     scopes = {
-        "export_total": ["dimension", "export_id"],
-        "own_count": ["dimension", "webapp_id", "value"],
-        "own_total": ["dimension", "webapp_id"],
-        "fleet_count": ["dimension", "value"],
-        "fleet_total": ["dimension"],
+        "own_votes": ["dimension", "webapp_id", "value"],
+        "own_weight": ["dimension", "webapp_id"],
+        "fleet_votes": ["dimension", "value"],
+        "fleet_weight": ["dimension"],
     }
-    totalled = counts
+    compared = mixes
     for name, keys in scopes.items():
-        totalled = lookup(totalled, counts.groupBy(*keys).agg(F.sum("count").alias(name)), keys)
-    count, total = F.col("count"), F.col("export_total")
-    prior = PRIOR_EVENTS * F.col("fleet_count") / F.col("fleet_total")
-    normal = (F.col("own_count") - count + prior) / (F.col("own_total") - total + PRIOR_EVENTS)
-    return totalled.withColumns(
-        {
-            "share": count / total,
-            "normal_share": normal,
-            "excess": F.greatest(_lowest_plausible_share(count, total) - normal, F.lit(0.0)),
-        }
+        compared = lookup(compared, mixes.groupBy(*keys).agg(F.sum("vote").alias(name)), keys)
+    fleet_share = F.col("fleet_votes") / F.col("fleet_weight")
+    normal = (F.col("own_votes") - F.col("vote") + FLEET_WEIGHT * fleet_share) / (
+        F.col("own_weight") - F.col("weight") + FLEET_WEIGHT
     )
+    excess = F.greatest(_lowest_plausible_share(count, total) - normal, F.lit(0.0))
+    return compared.withColumns({"normal_share": normal, "excess": excess})
 
 
 def _lowest_plausible_share(count: Column, total: Column) -> Column:

@@ -66,8 +66,8 @@ def predict_browsers(agents: DataFrame, model_path: str) -> DataFrame:
 
 def name_new_agents(events: DataFrame, output_dir: str) -> DataFrame:
     """The agents first seen in the last week, with the predicted and the firewall's browser."""
-    sightings = stage(
-        timed(events.where(is_filled("user_agent")))
+    days = stage(
+        timed(events)
         .groupBy(
             "user_agent",
             blank_as_null("browser").alias("browser"),
@@ -75,7 +75,8 @@ def name_new_agents(events: DataFrame, output_dir: str) -> DataFrame:
         )
         .agg(count_events())
     )
-    week = LastWeek.of(sightings)
+    week = LastWeek.of(days)
+    sightings = days.where(is_filled("user_agent"))
     model_path = f"{output_dir}/browser_model"
     train_browser_model(week.before(sightings), model_path)
     preference = F.when(F.col("browser").isNotNull(), F.struct(-F.col("num_of_events"), "browser"))

@@ -64,8 +64,9 @@ def score_return_risk(events: DataFrame, output_dir: str) -> DataFrame:
 
     The model learns from who returned one week earlier.
     """
-    activity = stage(daily_activity(events))
-    week = LastWeek.of(activity)
+    days = stage(daily_activity(events))
+    week = LastWeek.of(days)
+    activity = days.dropna(subset="client_ip")
     model_path = f"{output_dir}/return_model"
     train_return_model(histories(week.before(activity), week.previous()), model_path)
     return predict_returns(histories(activity, week), model_path)

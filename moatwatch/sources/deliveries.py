@@ -1,9 +1,9 @@
 """The upload inbox, in which a file may be uploaded again and an upload delivered twice."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.folders import Folder
@@ -11,15 +11,21 @@ from moatwatch.operators.ranking import top_rows
 from moatwatch.sources.layout import FILE_NAMES, KINDS
 
 
-def current_files(deliveries: DataFrame, kinds: Iterable[str] = KINDS) -> DataFrame:
-    """One delivery of the latest upload of each export's files. Stray names are left out."""
-    wanted = deliveries.where(F.col("file_name").isin([FILE_NAMES[kind] for kind in kinds]))
-    return top_rows(wanted, ["export_id", "file_name"], [F.desc("file_id")], 1).drop("rank")
+def current_files(deliveries: DataFrame) -> DataFrame:
+    """One delivery of the latest upload of each of an export's files."""
+    return top_rows(deliveries, ["export_id", "file_name"], [F.desc("file_id")], 1).drop("rank")
 
 
-def unpack_deliveries(deliveries: DataFrame, path: str, kinds: Iterable[str] = KINDS) -> None:
+def is_file_of(*kinds: str) -> Column:
+    """True for deliveries of these kinds of export file."""
+    return F.col("file_name").isin([FILE_NAMES[kind] for kind in kinds])
+
+
+def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
     """Write the current files to ``<path>/<export_id>/<file_name>``, where the CSV jobs read them.
 
+    Any name but the four known ones could point anywhere, and becomes ``stray-<file_id>``.
+
     Spark's writers choose their own file names, so the tasks write through Arrow's file systems.
     Each file is written whole from one row, and a task that is run again writes the same bytes.
     """
@@ -38,6 +44,8 @@ def unpack_deliveries(deliveries: DataFrame, path: str, kinds: Iterable[str] = K
                     file.write(text.as_buffer())
             yield batch.select(["export_id"])
 
-    files = current_files(deliveries, kinds).select("export_id", "file_name", "csv_text")
+    stray_name = F.format_string("stray-%d", "file_id")
+    name = F.when(is_file_of(*KINDS), F.col("file_name")).otherwise(stray_name)
+    files = current_files(deliveries).select("export_id", name.alias("file_name"), "csv_text")
     written = files.mapInArrow(write_files, files.select("export_id").schema)
     written.write.format("noop").mode("append").save()

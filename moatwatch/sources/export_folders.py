@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moatwatch.folders import Folder
 from moatwatch.operators.joins import lookup
 from moatwatch.sources import csv_files
 from moatwatch.sources.large_csv import assemble_records
@@ -41,14 +42,20 @@ class ExportFolders:
 
     @cached_property
     def listing(self) -> DataFrame:
-        """``export_id``, ``file_name`` and ``path`` of every export file, empty ones included."""
+        """``export_id``, ``file_name`` and ``path`` of every file, empty ones included.
+
+        Strays are listed too, so that a folder with nothing else shows as an incomplete export.
+        Only those that lie next to the exports, in the top folder, belong to none.
+        """
         # A scan gives no row for an empty file, so the names come from the scan's own file list.
         paths = pa.table({"path": pa.array(self._texts.inputFiles(), pa.string())})
         path = F.col("path")
+        name = _path_part(path, -1).alias("file_name")
+        top_folder = F.lit(Folder(self._spark, self._path).uri)
         return (
             self._spark.createDataFrame(paths)
-            .where(_path_part(path, -1).isin(*self.file_names.values()))
-            .select(self._export_id(path), _path_part(path, -1).alias("file_name"), path)
+            .where(name.isin(*self.file_names.values()) | (_depth(path) > _depth(top_folder) + 1))
+            .select(self._export_id(path), name, path)
         )
 
     def files(self, kind: str) -> DataFrame:
@@ -109,6 +116,10 @@ class ExportFolders:
         return layouts.select("export_id", *csv_files.LAYOUT_COLUMNS)
 
 
+def _depth(uri: Column) -> Column:
+    return F.regexp_count(uri, F.lit("[^/]+"))
+
+
 def _path_part(uri: Column, index: int) -> Column:
     """One name in a file's address, counted from the end, with its percent escapes undone."""
     escaped = F.element_at(F.split(uri, "/"), index)

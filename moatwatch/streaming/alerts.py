@@ -1,5 +1,7 @@
 """Alerts and incidents from live events."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +12,7 @@ from moatwatch.functions.times import MINUTE
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.time_windows import activity_slots, with_session_start
 from moatwatch.plans.policy.effect import ATTACK, deciding_rules, is_blocked
-from moatwatch.sources.records import attributed, timed
+from moatwatch.sources.records import Exports, attributed, timed
 from moatwatch.sources.store import Snapshot, StoredTable, by_export, by_week, parts_of
 from moatwatch.streaming.jobs import LiveTable, StreamingJob
 from moatwatch.workspace import stage
@@ -110,6 +112,10 @@ class UnblockedAlerts(StreamingJob):
         super().__init__(spark, path)
         self.deciding = deciding_rules(protectors, rules)
 
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, exports: Exports) -> Self:
+        return cls(spark, path, exports.protectors, exports.rules)
+
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         alerts = (
             lookup(feed.where(is_high()), stage(self.deciding), ATTACK, "left")

@@ -11,6 +11,7 @@ from moatwatch.streaming.jobs import LiveTable
 class ExportArrivals(LiveTable):
     """Each export's missing files, when it became complete, and whether it has changed since."""
 
+    reads = "files"
     table = StoredTable(
         "export_arrivals",
         "export_id bigint, num_uploads bigint, missing_files array<string>, first_at timestamp, "

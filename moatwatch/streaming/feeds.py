@@ -1,4 +1,7 @@
-"""Streams of raw records, from folders into which Parquet files arrive."""
+"""Streams of records, from folders into which Parquet files arrive.
+
+A feed is of the kind ``events``, which come typed, or ``files``, the deliveries of export files.
+"""
 
 from math import ceil
 
@@ -6,55 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moatwatch.sources.layout import DELIVERY_COLUMNS, as_schema, raw_columns, require_columns
 from moatwatch.sources.records import typed_events
-from moatwatch.sources.tables import table_path
 from moatwatch.workspace import new_folder
 
-REPLAY_BATCHES = 3
-
-
-def event_feed(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """Typed events from the raw event files in a folder."""
-    return typed_events(_feed(spark, path, raw_columns("events"), files_per_batch))
-
-
-def delivery_feed(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """Deliveries of export files from a folder."""
-    return _feed(spark, path, DELIVERY_COLUMNS, files_per_batch)
-
-
-def replay_events(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """The whole events table of a data folder as a stream, for filling a live table."""
-    path = table_path(data_dir, "events")
-    return event_feed(spark, *_in_files(spark, path, raw_columns("events"), batches))
-
-
-def replay_deliveries(
-    spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """The whole deliveries table of a data folder as a stream."""
-    path = table_path(data_dir, "files")
-    return delivery_feed(spark, *_in_files(spark, path, DELIVERY_COLUMNS, batches))
+_COLUMNS = {"events": raw_columns("events"), "files": DELIVERY_COLUMNS}
 
 
-def _feed(
-    spark: SparkSession, path: str, columns: dict[str, str], files_per_batch: int
-) -> DataFrame:
-    reader = spark.readStream.schema(as_schema(columns))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def open_feed(spark: SparkSession, kind: str, path: str, files_per_batch: int) -> DataFrame:
+    """The rows of the files that are in the folder or will arrive there."""
+    reader = spark.readStream.schema(as_schema(_COLUMNS[kind]))
+    rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return typed_events(rows) if kind == "events" else rows
 
 
-def _in_files(
-    spark: SparkSession, path: str, columns: dict[str, str], batches: int
-) -> tuple[str, int]:
-    """A folder that holds the table in enough files for the batches, and the files per batch.
+def replay(spark: SparkSession, kind: str, path: str, batches: int = 3) -> DataFrame:
+    """A whole stored table as a stream of several batches, for filling a live table.
 
     A batch is made of whole files. A table of many is streamed where it lies, and only a table of
-    very few is copied into more.
+    very few is first copied into more.
     """
-    table = require_columns(spark.read.parquet(path), path, columns)
+    table = require_columns(spark.read.parquet(path), kind, _COLUMNS[kind])
     if len(table.inputFiles()) <= batches:
         rows_per_file = ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
         path = new_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    return path, ceil(len(table.inputFiles()) / batches)
+    return open_feed(spark, kind, path, ceil(len(table.inputFiles()) / batches))

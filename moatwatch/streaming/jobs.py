@@ -1,11 +1,13 @@
 """Running a streaming job so that every input row takes effect exactly once."""
 
 from abc import ABC, abstractmethod
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moatwatch.session import session_settings
+from moatwatch.sources.records import Exports
 from moatwatch.sources.store import Snapshot, Store, StoredTable
 from moatwatch.workspace import stage, temporary_stages
 
@@ -22,10 +24,18 @@ STATE_SETTINGS = {
 class StreamingJob(ABC):
     """A job that keeps its output and its progress in one folder, and resumes from there."""
 
+    # The kind of feed that the job takes.
+    reads = "events"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, exports: Exports) -> Self:
+        """The job with its default settings and whichever static tables it needs."""
+        return cls(spark, path)
+
     @abstractmethod
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's outputs by name, not yet started."""

@@ -2,55 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatwatch.sources.tables import read_exports
+from moatwatch.sources.tables import read_exports, table_path
 from moatwatch.streaming.alerts import AttackWaves, BurstAlerts, UnblockedAlerts
 from moatwatch.streaming.arrivals import ExportArrivals
 from moatwatch.streaming.dedup import DistinctEvents
-from moatwatch.streaming.feeds import replay_deliveries, replay_events
+from moatwatch.streaming.feeds import replay
+from moatwatch.streaming.jobs import StreamingJob
 from moatwatch.streaming.timelines import DailyTopIps, SeverityWindows
 from moatwatch.workspace import new_folder
 
 
+def _replayed(kind: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind.create(spark, new_folder(spark, "stream"), read_exports(spark, data_dir))
+    return job.catch_up(replay(spark, job.reads, table_path(data_dir, job.reads)))
+
+
 def stream_export_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each export became complete enough to report on."""
-    job = ExportArrivals(spark, new_folder(spark, "export-arrivals"))
-    return job.catch_up(replay_deliveries(spark, data_dir))
+    return _replayed(ExportArrivals, spark, data_dir)
 
 
 def stream_severity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live attack timeline per application, with four windows a day."""
-    meta = read_exports(spark, data_dir).meta
-    job = SeverityWindows(spark, new_folder(spark, "severity-windows"), meta)
-    return job.catch_up(replay_events(spark, data_dir))
+    return _replayed(SeverityWindows, spark, data_dir)
 
 
 def stream_top_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live list of each day's ten most active addresses."""
-    job = DailyTopIps(spark, new_folder(spark, "top-ips"))
-    return job.catch_up(replay_events(spark, data_dir))
+    return _replayed(DailyTopIps, spark, data_dir)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed of typed events from which repeated log lines are removed."""
-    job = DistinctEvents(spark, new_folder(spark, "distinct-events"))
-    return job.catch_up(replay_events(spark, data_dir))
+    return _replayed(DistinctEvents, spark, data_dir)
 
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on addresses that send many events to one application within five minutes."""
-    job = BurstAlerts(spark, new_folder(spark, "burst-alerts"))
-    return job.catch_up(replay_events(spark, data_dir))
+    return _replayed(BurstAlerts, spark, data_dir)
 
 
 def stream_attack_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents: unbroken waves of one attack type, from any number of addresses."""
-    job = AttackWaves(spark, new_folder(spark, "attack-waves"))
-    return job.catch_up(replay_events(spark, data_dir))
+    return _replayed(AttackWaves, spark, data_dir)
 
 
 def stream_unblocked_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each high-severity event that no active rule blocks."""
-    exports = read_exports(spark, data_dir)
-    folder = new_folder(spark, "unblocked-alerts")
-    job = UnblockedAlerts(spark, folder, exports.protectors, exports.rules)
-    return job.catch_up(replay_events(spark, data_dir))
+    return _replayed(UnblockedAlerts, spark, data_dir)

@@ -1,5 +1,7 @@
 """Live versions of the report's timeline and of its list of top addresses."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from moatwatch.functions.cells import has_known_severity
 from moatwatch.functions.measures import count_events, totals
 from moatwatch.functions.times import local_day
 from moatwatch.operators.ranking import commonest, with_share
-from moatwatch.sources.records import timed, with_application
+from moatwatch.sources.records import Exports, applications, timed, with_application
 from moatwatch.sources.store import Snapshot, StoredTable, by_week, overwrite_by_key
 from moatwatch.streaming.jobs import LiveTable
+from moatwatch.workspace import stage
 
 
 class SeverityWindows(LiveTable):
@@ -28,6 +31,10 @@ class SeverityWindows(LiveTable):
         super().__init__(spark, path)
         self.meta = meta
 
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, exports: Exports) -> Self:
+        return cls(spark, path, stage(applications(exports.meta)))
+
     def changes(self, feed: DataFrame) -> DataFrame:
         return timed(feed.where(has_known_severity())).select("export_id", "ts", "severity")
 

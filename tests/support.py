@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from moatwatch.definitions import sql_definition
+from moatwatch.definitions import over_typed_records, sql_definition
 from moatwatch.sources.layout import KINDS
 from moatwatch.sources.tables import table_path
 
@@ -26,6 +26,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def facts(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement over the typed views of the raw tables."""
+    return rows_of(run_sql(data_dir, over_typed_records(statement)))
+
+
 def plain(value):
     """Nested values as tuples, and instants as UTC clock times."""
     if isinstance(value, dict):
@@ -69,8 +74,8 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_definition(result: DataFrame, query, data_dir: str) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, query, data_dir: str) -> None:
     """The result has the columns and rows that the query's SQL states for the data folder."""
     expected = run_sql(data_dir, sql_definition(query))
-    assert result.columns == expected.column_names, f"{result.columns} != {expected.column_names}"
+    assert result.schema.names == expected.schema.names, result.schema.names
     assert_same_rows(result, expected)
