@@ -41,8 +41,9 @@ def _parser() -> argparse.ArgumentParser:
         reads_csv.add_argument("input", help="an export's folder, or a folder of such folders")
         reads_csv.add_argument("output", help="the folder to write datasets in")
         for kind, name in FILE_NAMES.items():
-            reads_csv.add_argument(f"--{kind}", default=name, metavar="NAME", help=f"default: {name}")
+            reads_csv.add_argument(f"--{kind}", default=name, metavar="NAME", help=f"if not {name}")
     report.add_argument("--user-agents", action="store_true", help="also write user-agent CSVs")
+    report.add_argument("--documents", action="store_true", help="also write Markdown documents")
     report.add_argument("--format", choices=["json", "parquet"], default="json")
     report.add_argument("--top", type=int, default=TOP_SIZE, help="length of the top lists")
 
@@ -82,6 +83,7 @@ def _report(options: argparse.Namespace) -> int:
         options.output,
         file_names=_file_names(options),
         user_agents=options.user_agents,
+        documents=options.documents,
         report_format=options.format,
         top_size=options.top,
     )

@@ -1,5 +1,7 @@
 """Integer arithmetic that stays exact where doubles and 64-bit products would not."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,11 @@ def div(dividend: Column, divisor: Column | int) -> Column:
 def floor_to(number: Column, step: int) -> Column:
     """The largest multiple of ``step`` that is not above the number, negative numbers included."""
     return number - F.pmod(number, F.lit(step))
+
+
+def ordered_pair(major: Column, minor: Column) -> Column:
+    """One decimal that sorts like a pair of an 18-digit and a 64-bit integer.
+
+    Its minimum can be kept in a hash aggregate, while that of a struct makes Spark sort the input.
+    """
+    return major.cast("decimal(18,0)") * F.lit(Decimal(2**64)) + minor

@@ -90,19 +90,31 @@ def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """``node``, ``degree`` and PageRank ``score`` in the undirected graph of distinct edges."""
-    links = checkpoint(_both_ways(edges))
-    degrees = links.groupBy("src").agg(F.count("*").alias("degree"))
-    even_score = 1 / max(degrees.count(), 1)
-    scores = degrees.withColumn("score", F.lit(even_score))
+    """``node``, ``degree`` and PageRank ``score`` in the undirected graph of distinct edges.
+
+    Nodes are numbered first, so that the iterations join and shuffle only integers.
+    """
+    edges = stage(edges)
+    nodes = stage(
+        _both_ways(edges)
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.count("*").alias("degree"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    numbers = nodes.select("node", "id")
+    for end in ("src", "dst"):
+        edges = lookup(edges, numbers.toDF(end, "id"), [end]).drop(end).withColumnRenamed("id", end)
+    links = checkpoint(_both_ways(edges).toDF("id", "neighbour"))
+    even_score = 1 / max(nodes.count(), 1)
+    scores = nodes.select("id", "degree", F.lit(even_score).alias("score"))
     for iteration in range(1, iterations + 1):
-        passed_on = scores.select("src", (F.col("score") / F.col("degree")).alias("passed_on"))
+        passed_on = scores.select("id", (F.col("score") / F.col("degree")).alias("passed_on"))
         score = (1 - damping) * even_score + damping * F.sum("passed_on")
         scores = (
-            lookup(links, passed_on, ["src"])
-            .groupBy(F.col("dst").alias("src"))
+            lookup(links, passed_on, ["id"])
+            .groupBy(F.col("neighbour").alias("id"))
             .agg(F.count("*").alias("degree"), score.alias("score"))
         )
         if iteration % _STEPS_PER_PLAN == 0:
             scores = stage(scores)
-    return scores.withColumnRenamed("src", "node")
+    return numbers.join(scores, "id").drop("id")

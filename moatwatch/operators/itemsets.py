@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.operators.joins import lookup
+from moatwatch.session import shuffle_partitions
 from moatwatch.workspace import stage
 
 
@@ -36,7 +37,7 @@ def frequent_sets(
         .where(F.size("codes") > 1)
         .groupBy("codes")
         .agg(F.count("*").alias("weight"))
-        .repartition(int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "codes")
+        .repartition(shuffle_partitions(contents.sparkSession), "codes")
     )
     members = ["member_1"]
     growing = _each_with_later(baskets, "codes", members[0], "options")

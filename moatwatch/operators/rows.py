@@ -1,7 +1,8 @@
 """Small row-wise operators that need no shuffle."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,21 @@ def for_each(rows: DataFrame, **axes: Iterable) -> DataFrame:
     return rows
 
 
+def drop_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch of some thousand rows.
+
+    In a stream, ``dropDuplicates`` has no partial step before its shuffle, so a flood of copies
+    would all go to one task. This is that step.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

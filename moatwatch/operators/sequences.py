@@ -1,123 +1,119 @@
 """Order-dependent columns over groups of any size.
 
-A plain window sorts a whole group in one task. These operators cut each group into *blocks*,
-unbroken stretches of its order such as ten minutes or a range of ``seq``. Blocks are sorted
-independently, and only one summary row per block is brought together per group.
+A plain window sorts a whole group in one task. Here a few rows are drawn as *cuts*, and the window
+runs over the *pieces* between them. Cuts fall where the rows are, so pieces stay small however the
+rows crowd into one key or one instant, while most small groups are not cut at all. Which rows are
+drawn affects only how the work is shared, never the result.
 """
 
+import json
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moatwatch.operators.joins import lookup
+from moatwatch.functions.numbers import div
 
-_BLOCK_BITS = 16
+ROWS_PER_PIECE = 2**15
 
+# Bounds what is collected and sent to the tasks. Beyond it, pieces grow instead.
+MAX_CUTS = 2**16
 
-def id_block(column: str) -> Column:
-    """Blocks of 65,536 consecutive values of an integer column."""
-    return F.shiftright(column, _BLOCK_BITS)
 
+class OrderedGroups:
+    """Rows grouped ``by`` non-null columns, in ``order`` of integer or timestamp columns.
 
-def with_previous(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    blocks: Sequence[Sequence[Column]],
-) -> DataFrame:
-    """Add ``prev_<column>`` from the row before in the group, null for its first row.
-
-    ``blocks`` lists nested levels of blocks, the finest first, each as the expressions that
-    identify a block.
-    """
-    return _with_neighbour(rows, by, [F.asc(key) for key in order], columns, blocks, "prev")
-
-
-def with_next(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    blocks: Sequence[Sequence[Column]],
-) -> DataFrame:
-    """Add ``next_<column>`` from the row after in the group, null for its last row."""
-    return _with_neighbour(rows, by, [F.desc(key) for key in order], columns, blocks, "next")
-
-
-def _with_neighbour(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column],
-    columns: Sequence[str],
-    blocks: Sequence[Sequence[Column]],
-    prefix: str,
-) -> DataFrame:
-    """All rows of a block but the first find their neighbour in it.
-
-    The first goes on to the next level, where it stands for its block and offers the values of
-    the block's last row to whichever block follows.
+    The last column of the order must be unique within a group.
     """
-    offered = {column: f"_offered_{column}" for column in columns}
-    found = [f"{prefix}_{column}" for column in columns]
-    waiting = rows.withColumns({name: F.col(column) for column, name in offered.items()})
-    settled = []
-    for block in [*blocks, []]:
-        in_block = Window.partitionBy(*by, *block).orderBy(*order)
-        whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        linked = waiting.select(
-            *rows.columns,
-            (F.row_number().over(in_block) == 1).alias("_opens_block"),
-            *(F.lag(name).over(in_block).alias(to) for name, to in zip(offered.values(), found)),
-            *(F.last(name).over(whole_block).alias(name) for name in offered.values()),
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        rows_per_piece: int = ROWS_PER_PIECE,
+    ):
+        types = dict(rows.dtypes)
+        numbers = [F.unix_micros(name) if types[name] == "timestamp" else name for name in order]
+        positioned = rows.withColumn("_position", F.array(F.xxhash64(*by), *numbers))
+        lot = F.xxhash64(*by, order[-1])
+        drawn = (
+            positioned.where(lot % rows_per_piece == 0)
+            .groupBy(F.pmod(div(lot, rows_per_piece), F.lit(MAX_CUTS)))
+            .agg(F.min_by("_position", lot).alias("cut"))
         )
-        settled.append(linked.where(~F.col("_opens_block")) if block else linked)
-        waiting = linked.where("_opens_block")
-    return reduce(DataFrame.unionByName, settled).select(*rows.columns, *found)
-
-
-def with_running_sum(
-    rows: DataFrame, by: Sequence[str], order: str, block: Column, value: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``value`` over the group's rows up to and including each row."""
-    return _with_running(rows, by, order, block, value, name, F.sum, _sum_of_two)
-
-
-def with_running_max(
-    rows: DataFrame, by: Sequence[str], order: str, block: Column, value: Column, name: str
-) -> DataFrame:
-    """Add the largest ``value`` among the group's rows up to and including each row."""
-    return _with_running(rows, by, order, block, value, name, F.max, F.greatest)
-
-
-def _sum_of_two(one: Column, other: Column) -> Column:
-    return F.coalesce(one + other, one, other)
-
-
-def _with_running(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: str,
-    block: Column,
-    value: Column,
-    name: str,
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Each block starts from the aggregate of the blocks before it. ``by`` must not hold nulls."""
-    blocked = rows.withColumn("_block", block)
-    earlier_blocks = (
-        Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        blocked.groupBy(*by, "_block")
-        .agg(aggregate(value).alias("_whole"))
-        .select(*by, "_block", aggregate(F.col("_whole")).over(earlier_blocks).alias("_carried"))
-    )
-    so_far = (
-        Window.partitionBy(*by, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    running = combine(F.col("_carried"), aggregate(value).over(so_far))
-    return blocked.join(carried, [*by, "_block"]).select(*rows.columns, running.alias(name))
+        self._cuts = sorted(row.cut for row in drawn.collect())
+        self._rows = _with_piece(positioned, self._cuts)
+        self._columns = rows.columns
+        self._by = list(by)
+        self._in_piece = Window.partitionBy(F.xxhash64(*by), *by, "_piece").orderBy(*order)
+
+    def with_previous(self, *columns: str) -> DataFrame:
+        """Add ``prev_<column>`` from the row before in the group, null for its first row."""
+        lagged = {f"prev_{name}": F.lag(name).over(self._in_piece) for name in columns}
+        linked = self._overlapping().withColumns(lagged).where("_piece = _first_piece")
+        return linked.select(*self._columns, *lagged)
+
+    def with_next(self, *columns: str) -> DataFrame:
+        """Add ``next_<column>`` from the row after in the group, null for its last row."""
+        led = {f"next_{name}": F.lead(name).over(self._in_piece) for name in columns}
+        linked = self._overlapping().withColumns(led).where("_piece = _last_piece")
+        return linked.select(*self._columns, *led)
+
+    def with_running_sum(self, name: str, value: Column) -> DataFrame:
+        """Add the sum of ``value`` over the group's rows up to and including each row."""
+        return self._with_running(name, value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+
+    def with_running_max(self, name: str, value: Column) -> DataFrame:
+        """Add the largest ``value`` among the group's rows up to and including each row."""
+        return self._with_running(name, value, F.max, F.greatest)
+
+    def _overlapping(self) -> DataFrame:
+        """A cut ends one piece and starts the next, so any two neighbours share a piece."""
+        return self._rows.withColumn("_piece", F.explode(F.sequence("_first_piece", "_last_piece")))
+
+    def _with_running(
+        self,
+        name: str,
+        value: Column,
+        aggregate: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        """Each piece starts from the aggregate of the pieces before it."""
+        rows = self._rows.withColumnRenamed("_first_piece", "_piece")
+        running = aggregate(value).over(self._in_piece.rowsBetween(Window.unboundedPreceding, 0))
+        if self._cuts:
+            piece = [*self._by, "_piece"]
+            earlier = Window.partitionBy(*self._by).orderBy("_piece")
+            earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+            cuts = rows.sparkSession.range(1).select(F.explode(_literal(self._cuts)).alias("_cut"))
+            # Only groups that were cut carry anything over: at most two rows for each cut.
+            carried = (
+                rows.join(F.broadcast(cuts), F.xxhash64(*self._by) == F.col("_cut")[0], "semi")
+                .groupBy(*piece)
+                .agg(aggregate(value).alias("_whole"))
+                .select(*piece, aggregate(F.col("_whole")).over(earlier).alias("_carried"))
+            )
+            rows = rows.join(F.broadcast(carried), piece, "left")
+            running = combine(F.col("_carried"), running)
+        return rows.select(*self._columns, running.alias(name))
+
+
+def _with_piece(rows: DataFrame, cuts: list[list[int]]) -> DataFrame:
+    """A row's piece is the number of cuts before it. A cut is also in the piece after that.
+
+    This is a binary search with one projection per level, which keeps it in generated code.
+    """
+    position, piece = F.col("_position"), F.col("_first_piece")
+    rows = rows.withColumn("_first_piece", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = _literal(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        is_beyond = F.when(F.get(pivots, piece) < position, 1).otherwise(0)
+        rows = rows.withColumn("_first_piece", 2 * piece + is_beyond)
+    is_cut = F.get(_literal(cuts), piece).eqNullSafe(position)
+    return rows.withColumn("_last_piece", piece + is_cut.cast("int"))
+
+
+def _literal(positions: list[list[int]]) -> Column:
+    """One constant, where ``lit`` would build an expression for every number."""
+    return F.from_json(F.lit(json.dumps(positions)), "array<array<bigint>>")

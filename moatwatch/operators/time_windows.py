@@ -28,18 +28,29 @@ def activity_slots(
 def with_session_start(slots: DataFrame, by: Sequence[str], gap: int) -> DataFrame:
     """Add to activity slots the ``session_start`` of the session of ``by`` that they belong to.
 
-    A pause of more than ``gap`` starts a session. The slots may be split by further keys than
-    ``by``. However busy a key is, its window holds one row per slot of the calendar.
+    A pause of more than ``gap`` starts a session. The window holds a key's slots and not its
+    events, so its size depends on the calendar and not on how busy the key is.
     """
-    in_order = Window.partitionBy(*by).orderBy("slot")
-    pause = micros_between(F.lag("last_ts").over(in_order), F.col("first_ts"))
-    starts = (
-        slots.groupBy(*by, "slot")
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-        .withColumn("opened_at", F.when(pause.isNull() | (pause > gap), F.col("first_ts")))
-        .select(*by, "slot", F.max("opened_at").over(in_order).alias("session_start"))
+    in_order = Window.partitionBy(*by).orderBy("first_ts")
+    active_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = micros_between(F.col("_active_until"), F.col("first_ts"))
+    opened_at = F.when(pause.isNull() | (pause > gap), F.col("first_ts"))
+    start = F.max(opened_at).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return slots.withColumn("_active_until", active_until).select(
+        *slots.columns, start.alias("session_start")
     )
-    return lookup(slots, starts, [*by, "slot"])
+
+
+def with_shared_session_start(slots: DataFrame, by: Sequence[str], gap: int) -> DataFrame:
+    """Like ``with_session_start``, for slots that are split by a further key with many values.
+
+    The sessions are found without that key and joined back. The slots are read twice.
+    """
+    slot = [*by, "slot"]
+    bounds = slots.groupBy(*slot).agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )
+    return lookup(slots, with_session_start(bounds, by, gap).select(*slot, "session_start"), slot)
 
 
 def trailing_counts(events: DataFrame, by: Sequence[str], span: int) -> DataFrame:

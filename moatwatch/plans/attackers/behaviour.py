@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from moatwatch.functions.cells import is_filled, is_high
 from moatwatch.functions.measures import count_events, count_high, totals
-from moatwatch.functions.times import MINUTE, micros_between, seconds_between, slot_start
+from moatwatch.functions.numbers import ordered_pair
+from moatwatch.functions.times import MINUTE, micros_between, seconds_between
 from moatwatch.operators.joins import lookup, with_group_total
-from moatwatch.operators.sequences import id_block, with_previous
-from moatwatch.operators.time_windows import activity_slots, trailing_counts, with_session_start
-from moatwatch.sources.records import attributed
+from moatwatch.operators.sequences import OrderedGroups
+from moatwatch.operators.time_windows import (
+    activity_slots,
+    trailing_counts,
+    with_session_start,
+    with_shared_session_start,
+)
+from moatwatch.sources.records import attributed, with_application
 from moatwatch.workspace import stage
 
 SESSION_GAP = 30 * MINUTE
@@ -20,7 +26,7 @@ ATTACKER = ["export_id", "client_ip"]
 
 def find_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each address's stretches of activity in an export, ended by a pause of more than ``gap``."""
-    earliest = F.min(F.struct("ts", "seq")).alias("earliest")
+    earliest = F.min(ordered_pair(F.unix_micros("ts"), F.col("seq"))).alias("earliest")
     slots = activity_slots(
         attributed(events),
         [*ATTACKER, "attack_type"],
@@ -39,6 +45,26 @@ def find_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
+def find_sweeps(
+    events: DataFrame, meta: DataFrame, min_applications: int = 3, gap: int = SESSION_GAP
+) -> DataFrame:
+    """Stretches of activity in which one address went through several applications.
+
+    Each application's own report sees only a few events of such a sweep.
+    """
+    slots = activity_slots(attributed(events), ATTACKER, gap, [count_events(), count_high()])
+    return (
+        with_shared_session_start(stage(with_application(slots, meta)), ["client_ip"], gap)
+        .groupBy("client_ip", F.col("session_start").alias("sweep_start"))
+        .agg(
+            F.max("last_ts").alias("sweep_end"),
+            F.count_distinct("webapp_id").alias("num_applications"),
+            *totals("num_of_events", "num_high"),
+        )
+        .where(F.col("num_applications") >= min_applications)
+    )
+
+
 def find_peak_rates(events: DataFrame, span: int = MINUTE) -> DataFrame:
     """Each address's most events in any ``span`` over all exports, and when it first got there."""
     peak = F.min(F.struct((-F.col("trailing")).alias("negated"), "ts"))
@@ -63,14 +89,14 @@ def find_escalations(events: DataFrame) -> DataFrame:
     )
     strike = F.min(F.struct("ts", "seq", "attack_type"))
     strikes = (
-        lookup(attacks.where(is_high()), probes, ATTACKER)
+        lookup(attacks.where(is_high()), stage(probes), ATTACKER)
         .where(F.col("ts") > F.col("probe_at"))
         .groupBy(*ATTACKER, "probe_at")
         .agg(strike["ts"].alias("strike_at"), strike["attack_type"].alias("strike_type"))
     )
     lead = seconds_between(F.col("probe_at"), F.col("strike_at"))
     return (
-        lookup(attacks, strikes, ATTACKER)
+        lookup(attacks, stage(strikes), ATTACKER)
         .where((F.col("ts") >= F.col("probe_at")) & (F.col("ts") < F.col("strike_at")))
         .groupBy(*strikes.columns)
         .agg(lead.alias("lead_seconds"), F.count("*").alias("events_before"))
@@ -80,13 +106,12 @@ def find_escalations(events: DataFrame) -> DataFrame:
 def attack_steps(events: DataFrame) -> DataFrame:
     """Each event of an address in an export but its first, with the ``gap`` and type before it.
 
-    Events are ordered by time and then by ``seq``. The finest blocks split even a flood of events
-    that all bear one instant.
+    Events are ordered by time and then by ``seq``.
     """
     attacks = attributed(events).select(*ATTACKER, "ts", "seq", "attack_type")
-    blocks = [[F.col("ts"), id_block("seq")], [slot_start(F.col("ts"), 10 * MINUTE)]]
     return (
-        with_previous(attacks, ATTACKER, ["ts", "seq"], ["ts", "attack_type"], blocks)
+        OrderedGroups(attacks, ATTACKER, ["ts", "seq"])
+        .with_previous("ts", "attack_type")
         .where(F.col("prev_ts").isNotNull())
         .withColumn("gap", micros_between(F.col("prev_ts"), F.col("ts")))
     )
@@ -97,7 +122,8 @@ def count_transitions(events: DataFrame, max_gap: int = SESSION_GAP) -> DataFram
     transitions = (
         attack_steps(events.where(is_filled("attack_type")))
         .where(F.col("gap") <= max_gap)
-        .groupBy(F.col("prev_attack_type").alias("from_type"), F.col("attack_type").alias("to_type"))
+        .withColumnsRenamed({"prev_attack_type": "from_type", "attack_type": "to_type"})
+        .groupBy("from_type", "to_type")
         .agg(
             F.count("*").alias("num_transitions"),
             F.count_distinct("client_ip").alias("num_attackers"),

@@ -97,7 +97,8 @@ def shared_targets(
     )
     sizes = each.groupBy("webapp_id_a").count()
     for side in "ab":
-        pairs = lookup(pairs, sizes.toDF(f"webapp_id_{side}", f"size_{side}"), [f"webapp_id_{side}"])
+        key = f"webapp_id_{side}"
+        pairs = lookup(pairs, sizes.toDF(key, f"size_{side}"), [key])
     either = F.col("size_a") + F.col("size_b") - F.col("num_shared")
     return pairs.select(
         "webapp_id_a", "webapp_id_b", "num_shared", (F.col("num_shared") / either).alias("jaccard")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatwatch.plans.attackers import behaviour, networks, population, ties, tooling
+from moatwatch.plans.attackers import behaviour, defences, networks, population, ties, tooling
 from moatwatch.sources.tables import read_events, read_exports
 
 
@@ -76,3 +76,19 @@ def frequent_attack_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_known_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents that the firewall could not resolve, matched to similar ones that it could."""
     return tooling.match_unknown_agents(read_events(spark, data_dir))
+
+
+def scanner_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs in which one address attacked at least three applications."""
+    exports = read_exports(spark, data_dir)
+    return behaviour.find_sweeps(exports.events, exports.meta)
+
+
+def rate_limit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events and addresses each of several per-minute limits would have caught."""
+    return defences.try_rate_limits(read_events(spark, data_dir))
+
+
+def auto_ban_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events bans of several lengths after a high-severity attack would have stopped."""
+    return defences.try_bans(read_events(spark, data_dir))

@@ -16,13 +16,8 @@ def store_sketches(events: DataFrame, output_dir: str, zone: str = LOCAL_ZONE) -
     """Write ``attacker_sketches``, one per attack type and local day, and return them."""
     sketches = (
         attributed(events.where(F.col("attack_type").isNotNull()))
-        .groupBy("attack_type", local_day(F.col("ts"), zone).alias("local_day"), "client_ip")
-        .agg(count_events())
-        .groupBy("attack_type", "local_day")
-        .agg(
-            *totals("num_of_events"),
-            F.hll_sketch_agg("client_ip", SKETCH_PRECISION).alias("sketch"),
-        )
+        .groupBy("attack_type", local_day(F.col("ts"), zone).alias("local_day"))
+        .agg(count_events(), F.hll_sketch_agg("client_ip", SKETCH_PRECISION).alias("sketch"))
     )
     return write_dataset(sketches, output_dir, "attacker_sketches")
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from moatwatch.functions.cells import has_known_severity, is_blank, is_filled
 from moatwatch.functions.measures import count_events
-from moatwatch.functions.times import DAY, slot_start
 from moatwatch.operators.joins import lookup
-from moatwatch.operators.sequences import id_block, with_next, with_running_max, with_running_sum
+from moatwatch.operators.sequences import OrderedGroups
 from moatwatch.sources.records import EVENT_CELLS
+from moatwatch.workspace import stage
 
 
 def profile_events(events: DataFrame, meta: DataFrame) -> DataFrame:
@@ -30,13 +30,11 @@ def profile_events(events: DataFrame, meta: DataFrame) -> DataFrame:
             F.sum(copies - 1).alias("repeats"),
         )
     )
-    in_file_order = with_running_max(
-        events.select("export_id", "seq", ts), ["export_id"], "seq", id_block("seq"), ts, "latest"
-    )
+    in_file_order = OrderedGroups(events.select("export_id", "seq", ts), ["export_id"], ["seq"])
     periods = meta.select("export_id", "start_ts", "end_ts")
     outside = F.count_if((ts < F.col("start_ts")) | (ts >= F.col("end_ts")))
     by_times = (
-        lookup(in_file_order, periods, ["export_id"], "left")
+        lookup(in_file_order.with_running_max("latest", ts), periods, ["export_id"], "left")
         .groupBy("export_id")
         .agg(
             count_events(),
@@ -58,12 +56,13 @@ def coverage(meta: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("step"))
         .where(F.col("step") != 0)
     )
-    day = slot_start(F.col("from_ts"), DAY)
-    depths = with_running_sum(changes, ["webapp_id"], "from_ts", day, F.col("step"), "num_exports")
+    history = (["webapp_id"], ["from_ts"])
+    depths = OrderedGroups(stage(changes), *history).with_running_sum("num_exports", F.col("step"))
     depth = F.col("num_exports")
     state = F.when(depth == 0, "gap").when(depth == 1, "covered").otherwise("overlap")
     return (
-        with_next(depths, ["webapp_id"], ["from_ts"], ["from_ts"], [[day]])
+        OrderedGroups(depths, *history)
+        .with_next("from_ts")
         .withColumnRenamed("next_from_ts", "to_ts")
         .where(F.col("to_ts").isNotNull())
         .select("webapp_id", "from_ts", "to_ts", depth, state.alias("state"))

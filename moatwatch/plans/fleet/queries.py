@@ -39,7 +39,7 @@ def attack_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report against the previous period: growth, and new, returning and departed attackers."""
+    """Each report against the period before: growth, and new, returning and departed attackers."""
     exports = read_exports(spark, data_dir)
     return trends.compare_periods(exports.events, exports.meta)
 

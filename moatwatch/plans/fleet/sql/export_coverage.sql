@@ -8,5 +8,6 @@ changes AS (
     QUALIFY num_exports <> lag(num_exports, 1, 0) OVER (PARTITION BY webapp_id ORDER BY from_ts)
 )
 SELECT webapp_id, from_ts, lead(from_ts) OVER (PARTITION BY webapp_id ORDER BY from_ts) AS to_ts,
-    num_exports, CASE num_exports WHEN 0 THEN 'gap' WHEN 1 THEN 'covered' ELSE 'overlap' END AS state
+    num_exports,
+    CASE num_exports WHEN 0 THEN 'gap' WHEN 1 THEN 'covered' ELSE 'overlap' END AS state
 FROM changes QUALIFY to_ts IS NOT NULL

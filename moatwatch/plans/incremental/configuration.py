@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.operators.joins import lookup
-from moatwatch.operators.sequences import id_block, with_next
+from moatwatch.operators.sequences import OrderedGroups
 from moatwatch.plans.incremental.loads import IncrementalJob
 from moatwatch.plans.policy.snapshots import RULE, changes, rule_settings
 from moatwatch.plans.report.protection import decide_protectors
@@ -82,5 +82,5 @@ def _runs(states: DataFrame) -> DataFrame:
     starts = changes(states, ["protector"], F.col("enabled")).select(
         *key, "export_id", state.alias("state")
     )
-    runs = with_next(starts, key, ["export_id"], ["export_id"], [[id_block("export_id")]])
-    return runs.withColumnsRenamed({"export_id": "from_export_id", "next_export_id": "to_export_id"})
+    runs = OrderedGroups(stage(starts), key, ["export_id"]).with_next("export_id")
+    return runs.toDF(*key, "from_export_id", "state", "to_export_id")

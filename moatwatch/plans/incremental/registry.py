@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moatwatch.functions.cells import is_filled
 from moatwatch.functions.measures import count_events, count_high, totals
+from moatwatch.functions.numbers import ordered_pair
 from moatwatch.plans.incremental.loads import IncrementalJob
 from moatwatch.sources.records import Exports, attributed
 from moatwatch.sources.store import Snapshot, StoredTable, by_hash
@@ -22,26 +23,29 @@ class AttackerRegistry(IncrementalJob):
         "attacker_registry",
         "client_ip string, first_seen timestamp, last_seen timestamp, num_of_events bigint, "
         "num_high bigint, num_exports bigint, num_attack_types bigint, "
-        "located struct<ts: timestamp, seq: bigint, country: string>",
+        "located struct<latest: decimal(38, 0), country: string>",
         by_hash("client_ip"),
     )
 
     def absorb(self, tables: Snapshot, load: Exports) -> None:
-        located = F.when(is_filled("country"), F.struct("ts", "seq", "country"))
+        located = F.when(is_filled("country"), F.struct("latest", "country"))
         visits = stage(
             attributed(load.events)
-            .groupBy("client_ip", "export_id", "attack_type")
+            .groupBy("client_ip", "export_id", "attack_type", "country")
             .agg(
                 F.min("ts").alias("first_seen"),
                 F.max("ts").alias("last_seen"),
                 count_events(),
                 count_high(),
-                F.max(located).alias("located"),
+                F.max(ordered_pair(F.unix_micros("ts"), F.col("seq"))).alias("latest"),
             )
+            .withColumn("located", located)
+            .drop("latest", "country")
         )
         pair = ["client_ip", "attack_type"]
         used = visits.select(*pair).dropna().distinct()
-        newly_used = tables.append(TYPES_USED, used.join(tables.read(TYPES_USED), pair, "left_anti"))
+        unseen = used.join(tables.read(TYPES_USED), pair, "left_anti")
+        newly_used = tables.append(TYPES_USED, unseen)
         new_types = newly_used.groupBy("client_ip").agg(F.count("*").alias("num_attack_types"))
         # An export comes whole and only once, so its counts of distinct exports do add up.
         sightings = visits.groupBy("client_ip").agg(

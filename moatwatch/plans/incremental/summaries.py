@@ -72,4 +72,4 @@ def _fullest_per_day(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .groupBy(*day)
         .agg(F.max_by("export_id", F.struct("num_of_events", "export_id")).alias("export_id"))
     )
-    return lookup(rows, sources, [*day, "export_id"], "left_semi")
+    return lookup(rows, sources, [*day, "export_id"], "left_semi").hint("rebalance", "local_day")

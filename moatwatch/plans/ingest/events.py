@@ -14,7 +14,7 @@ class UnreadableTimeError(ValueError):
 
 
 def localise(events: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The events with a readable time, with the zone's ``ts_local`` and ``local_day`` for its text."""
+    """The events with a readable time, with the zone's ``ts_local`` and ``local_day``."""
     leading = ["seq", "export_id", "ts"]
     extra = [name for name in events.columns if name not in {*leading, "event_time", *EVENT_CELLS}]
     return timed(events).select(

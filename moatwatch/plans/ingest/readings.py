@@ -1,7 +1,7 @@
 """How raw cells are read, with counts.
 
 Cells are matched exactly, so a firewall upgrade that starts to write ``true`` for ``True`` would
-quietly empty the reports. These tables show every spelling that occurs next to what it is taken for.
+quietly empty the reports. These tables show every spelling that occurs and what it is taken for.
 """
 
 from pyspark.sql import DataFrame

@@ -27,16 +27,11 @@ def _likeliest(scores: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(score == best, level) for level, score in scores.items()))
 
 
-def train_severity_model(events: DataFrame, meta: DataFrame, model_dir: str) -> None:
-    """Learn from the events of known severity and save the model's tables in ``model_dir``."""
+def train_severity_model(counts: DataFrame, meta: DataFrame, model_dir: str) -> None:
+    """Learn from ``num_of_events`` per export, type and severity, and save the model's tables."""
     tallies = ["num_of_events", *SEVERITIES]
-    per_export = (
-        events.where(has_known_severity())
-        .groupBy("export_id", "attack_type")
-        .agg(
-            count_events(),
-            *(F.count_if(F.col("severity") == level).alias(level) for level in SEVERITIES),
-        )
+    per_export = counts.where(has_known_severity()).withColumns(
+        {level: F.when(F.col("severity") == level, F.col("num_of_events")) for level in SEVERITIES}
     )
     per_application = stage(
         with_application(per_export, meta, "left")
@@ -66,32 +61,32 @@ def train_severity_model(events: DataFrame, meta: DataFrame, model_dir: str) ->
     write_dataset(exceptions, model_dir, "application_grades")
 
 
-def predict_severities(events: DataFrame, meta: DataFrame, model_dir: str) -> DataFrame:
-    """Add the saved model's ``predicted_severity``. An unseen type gets the commonest of all."""
-    read = events.sparkSession.read.parquet
-    attack = ["export_id", "attack_type"]
-    # Grades are settled per export and type, so that the events themselves are joined only once.
-    cases = with_application(events.select(*attack).distinct(), meta, "left")
-    cases = lookup(cases, read(f"{model_dir}/type_grades"), ["attack_type"], "left")
+def predict_severities(cases: DataFrame, meta: DataFrame, model_dir: str) -> DataFrame:
+    """Add the saved model's ``predicted_severity`` to rows with an export and an attack type.
+
+    A type that is null or new gets the commonest severity of all.
+    """
+    read = cases.sparkSession.read.parquet
+    graded = with_application(cases, meta, "left")
+    graded = lookup(graded, read(f"{model_dir}/type_grades"), ["attack_type"], "left")
     own_grades = read(f"{model_dir}/application_grades")
-    cases = lookup(cases, own_grades, ["webapp_id", "attack_type"], "left")
-    grades = cases.select(*attack, F.coalesce("own_grade", "type_grade").alias("grade"))
-    predicted = F.coalesce("grade", read(f"{model_dir}/overall_grade").scalar())
-    return lookup(events, grades, attack, "left").select(
-        *events.columns, predicted.alias("predicted_severity")
-    )
+    graded = lookup(graded, own_grades, ["webapp_id", "attack_type"], "left")
+    predicted = F.coalesce("own_grade", "type_grade", read(f"{model_dir}/overall_grade").scalar())
+    return graded.select(*cases.columns, predicted.alias("predicted_severity"))
 
 
 def fill_severities(events: DataFrame, meta: DataFrame, output_dir: str) -> DataFrame:
     """Predictions for the events that lack a severity and, as a check, for the whole last week."""
-    dated = stage(
-        timed(events).select(
-            "seq", "export_id", "attack_type", "severity", local_day(F.col("ts")).alias("local_day")
-        )
-    )
-    week = LastWeek.of(dated)
+    dated = timed(events).withColumn("local_day", local_day(F.col("ts")))
+    attack = ["export_id", "attack_type"]
+    counts = stage(dated.groupBy(*attack, "severity", "local_day").agg(count_events()))
+    week = LastWeek.of(counts)
     model_dir = f"{output_dir}/severity_model"
-    train_severity_model(week.before(dated), meta, model_dir)
-    wanted = dated.where(week.has_row() | ~has_known_severity())
+    train_severity_model(week.before(counts), meta, model_dir)
+    # Grades are settled per case, so that the events themselves are joined only once. As a struct,
+    # the case of a null type matches too.
+    is_wanted, case = week.has_row() | ~has_known_severity(), F.struct(*attack).alias("case")
+    cases = counts.where(is_wanted).select(*attack).distinct()
+    grades = stage(predict_severities(cases, meta, model_dir).select(case, "predicted_severity"))
     known = F.when(has_known_severity(), F.col("severity")).alias("known_severity")
-    return predict_severities(wanted, meta, model_dir).select("seq", known, "predicted_severity")
+    return lookup(dated.where(is_wanted).select("seq", known, case), grades, ["case"]).drop("case")

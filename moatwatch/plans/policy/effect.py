@@ -35,24 +35,27 @@ def is_blocked() -> Column:
     return is_one_of(F.col("rule_mode"), BLOCKING_MODES)
 
 
-def outcomes_by_type(events: DataFrame, protectors: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each export's attack types with their counts, deciding rule and ``outcome``."""
-    outcome = (
+def outcome() -> Column:
+    """What becomes of an attack, given the columns of its deciding rule, which may be null."""
+    return (
         F.when(F.col("is_active").isNull(), "no_rule")
         .when(~F.col("is_active"), "inactive")
         .when(is_blocked(), "blocked")
         .when(F.col("rule_mode") == "sanitize", "sanitized")
         .otherwise("passed")
+        .alias("outcome")
     )
-    counts = events.groupBy(*ATTACK).agg(count_events(), count_high())
-    decided = lookup(counts, deciding_rules(protectors, rules), ATTACK, "left")
-    return decided.withColumn("outcome", outcome)
 
 
 def count_outcomes(events: DataFrame, protectors: DataFrame, rules: DataFrame) -> DataFrame:
     """Each export's events per outcome, and their share of all its events."""
-    by_outcome = outcomes_by_type(events, protectors, rules).groupBy("export_id", "outcome")
-    return with_share(by_outcome.agg(*totals("num_of_events", "num_high")), ["export_id"])
+    counts = events.groupBy(*ATTACK).agg(count_events(), count_high())
+    by_outcome = (
+        counts.join(deciding_rules(protectors, rules), ATTACK, "left")
+        .groupBy("export_id", outcome())
+        .agg(*totals("num_of_events", "num_high"))
+    )
+    return with_share(by_outcome, ["export_id"])
 
 
 def count_hits(events: DataFrame, protectors: DataFrame, rules: DataFrame) -> DataFrame:

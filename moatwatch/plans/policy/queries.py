@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatwatch.plans.policy import audit, effect, settings
+from moatwatch.plans.policy import advice, audit, effect, settings
 from moatwatch.sources.tables import read_exports
 
 
@@ -34,3 +34,13 @@ def events_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each export's attacks that its configuration blocks, sanitises or lets pass."""
     exports = read_exports(spark, data_dir)
     return effect.count_outcomes(exports.events, exports.protectors, exports.rules)
+
+
+def protection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-severity attack types that an application lets in, and how many peers block them."""
+    return advice.find_gaps(read_exports(spark, data_dir))
+
+
+def protection_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attack types that an application stopped blocking, and the attacks that got in since."""
+    return advice.find_regressions(read_exports(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import last_rows
-from moatwatch.operators.sequences import id_block, with_previous
+from moatwatch.operators.sequences import OrderedGroups
 from moatwatch.workspace import stage
 
 RULE = ["protector", "rule_name"]
@@ -28,9 +28,8 @@ def changes(items: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
     sorted together.
     """
     exports = items.select("webapp_id", "export_id").distinct()
-    succession = stage(
-        with_previous(exports, ["webapp_id"], ["export_id"], ["export_id"], [[id_block("export_id")]])
-    )
+    in_order = OrderedGroups(exports, ["webapp_id"], ["export_id"])
+    succession = stage(in_order.with_previous("export_id"))
     current = items.select("export_id", *key, value.alias("new"))
     earlier = current.withColumnsRenamed({"export_id": "prev_export_id", "new": "old"})
     carried = lookup(earlier, succession, ["prev_export_id"]).select("export_id", *key, "old")

@@ -58,7 +58,7 @@ def _type_label() -> Column:
 
 
 def label_attack_types(events: DataFrame) -> DataFrame:
-    """Each export's attack types with their count, their ``severities`` as first seen, and label."""
+    """Each export's attack types with their count, ``severities`` as first seen, and label."""
     sighting = F.when(F.col("severity").isNotNull(), F.struct("first_seq", "severity"))
     severities = F.sort_array(F.collect_list(sighting))["severity"].alias("severities")
     return (

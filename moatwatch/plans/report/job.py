@@ -11,6 +11,7 @@ from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import TOP_SIZE
 from moatwatch.plans.report.attacks import write_user_agents
 from moatwatch.plans.report.dataset import build_reports
+from moatwatch.plans.report.documents import write_documents
 from moatwatch.sources import records
 from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.layout import FILE_NAMES
@@ -25,6 +26,7 @@ def run_report_job(
     *,
     file_names: Mapping[str, str] = FILE_NAMES,
     user_agents: bool = False,
+    documents: bool = False,
     report_format: str = "parquet",
     top_size: int = TOP_SIZE,
     id_type: str = "string",
@@ -35,7 +37,8 @@ def run_report_job(
 
     * ``status``: ``ok`` or ``failed`` for every export, with the ``reasons``;
     * ``reports``: the full report of every export that is ``ok``;
-    * ``user_agents``: on request, their counts by attack type and agent, as CSV.
+    * ``user_agents``: on request, their counts by attack type and agent, as CSV;
+    * ``documents``: on request, their reports as Markdown.
 
     The summary is read from what was saved. Its ``agent_rows`` is null without ``user_agents``.
     """
@@ -58,6 +61,8 @@ def run_report_job(
         top_size,
     )
     saved = write_dataset(reports, output_dir, "reports", file_format=report_format)
+    if documents:
+        write_documents(saved, output_dir)
     summaries = _summarise(saved)
     if user_agents:
         good_events = lookup(parsed["events"], good, ["export_id"], "left_semi")
@@ -69,7 +74,7 @@ def run_report_job(
     return status.drop("reasons").join(summaries, "export_id", "left")
 
 
-def _validate(folders: ExportFolders, parsed: Mapping[str, DataFrame], meta: DataFrame) -> DataFrame:
+def _validate(folders: ExportFolders, parsed: dict[str, DataFrame], meta: DataFrame) -> DataFrame:
     """The ``status`` of every export. Each check adds at most one reason per export and file."""
     names = folders.file_names
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import last_rows
-from moatwatch.operators.sequences import id_block, with_running_sum
+from moatwatch.operators.sequences import OrderedGroups
 
 PROTECTOR_KEY = ["export_id", "protector"]
 
@@ -29,7 +29,7 @@ def rules_in_force(protectors: DataFrame, rules: DataFrame) -> DataFrame:
 
 def with_position(rules: DataFrame) -> DataFrame:
     """Add each rule's ``position`` under its protector, from 1 in file order."""
-    numbered = with_running_sum(rules, PROTECTOR_KEY, "seq", id_block("seq"), F.lit(1), "position")
+    numbered = OrderedGroups(rules, PROTECTOR_KEY, ["seq"]).with_running_sum("position", F.lit(1))
     return numbered.withColumn("position", F.col("position").cast("int"))
 
 

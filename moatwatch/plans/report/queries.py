@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moatwatch.operators.ranking import with_share
-from moatwatch.plans.report import attacks, dataset, protection, timeline
+from moatwatch.plans.report import attacks, dataset, documents, protection, timeline
 from moatwatch.plans.report.job import run_report_job
 from moatwatch.sources.deliveries import unpack_deliveries
 from moatwatch.sources.records import EVENT_CELLS
@@ -26,6 +26,12 @@ def report_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.write_reports(read_exports(spark, data_dir), new_folder(spark, "reports"))
 
 
+def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every export's report as a Markdown document."""
+    reports = report_dataset(spark, data_dir)
+    return documents.write_documents(reports, new_folder(spark, "documents"))
+
+
 def report_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application and the printed period that head each report."""
     return dataset.headers(read_exports(spark, data_dir).meta)

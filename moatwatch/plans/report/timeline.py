@@ -12,6 +12,7 @@ from moatwatch.functions.numbers import div, wide
 from moatwatch.functions.times import SECOND
 from moatwatch.operators.joins import lookup
 from moatwatch.sources.records import timed
+from moatwatch.workspace import stage
 
 _LARGEST_BIGINT = 2**63 - 1
 
@@ -61,7 +62,7 @@ def cut_bins(events: DataFrame, meta: DataFrame) -> DataFrame:
 
 def count_per_bin(events: DataFrame, meta: DataFrame) -> DataFrame:
     """The bins with one count column per severity, 0 where nothing happened."""
-    spans = _spans(events, meta)
+    spans = stage(_spans(events, meta))
     counts = (
         lookup(timed(events.where(has_known_severity())), spans, ["export_id"])
         .groupBy("export_id", _bin_of(F.col("ts")).alias("bin"))

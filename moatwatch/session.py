@@ -4,7 +4,7 @@ The library works in any session: no result depends on the session time zone or
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +14,7 @@ LOCAL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets the row groups of a file of a few megabytes go to different cores.
     "spark.sql.files.openCostInBytes": "262144",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -26,6 +26,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return builder.config(map={**LOCAL_SETTINGS, **partitions, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of partitions, for steps whose few bytes hide a lot of work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and restore the earlier values afterwards."""
@@ -40,3 +45,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let each task list many folders. By default Spark starts a task for every single one."""
+    tasks = max(32, 2 * spark.sparkContext.defaultParallelism)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_settings(spark, {setting: str(tasks)})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moatwatch.folders import Folder
 from moatwatch.operators.joins import lookup
+from moatwatch.session import batched_listing
 from moatwatch.sources import csv_files
 from moatwatch.sources.large_csv import assemble_records
 from moatwatch.sources.layout import FILE_NAMES, HEADERS
@@ -48,7 +49,7 @@ class ExportFolders:
         Only those that lie next to the exports, in the top folder, belong to none.
         """
         # A scan gives no row for an empty file, so the names come from the scan's own file list.
-        paths = pa.table({"path": pa.array(self._texts.inputFiles(), pa.string())})
+        paths = pa.table({"path": pa.array(self._contents.inputFiles(), pa.string())})
         path = F.col("path")
         name = _path_part(path, -1).alias("file_name")
         top_folder = F.lit(Folder(self._spark, self._path).uri)
@@ -80,36 +81,43 @@ class ExportFolders:
         return csv_files.bind_records(records, kind)
 
     @cached_property
-    def _texts(self) -> DataFrame:
-        return self._spark.read.text(self._path, wholetext=True, recursiveFileLookup=True)
+    def _contents(self) -> DataFrame:
+        with batched_listing(self._spark):
+            return self._spark.read.load(self._path, "binaryFile", recursiveFileLookup=True)
 
     @cached_property
     def _lines(self) -> DataFrame:
-        return self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
+        with batched_listing(self._spark):
+            return self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
 
     def _export_id(self, path: Column) -> Column:
         return _path_part(path, -2).cast(self._id_type).alias("export_id")
 
-    def _only(self, scan: DataFrame, kind: str, large: bool) -> DataFrame:
+    def _only(self, scan: DataFrame, kind: str, large: bool, *columns: Column) -> DataFrame:
         """Filters on file metadata are applied to the file list, so other files are not opened."""
         path = F.col("_metadata.file_path")
         is_large = F.col("_metadata.file_size") > self._whole_file_limit
         wanted = (_path_part(path, -1) == self.file_names[kind]) & (is_large == large)
-        block = F.col("_metadata.file_block_start").alias("block")
-        return scan.where(wanted).select(self._export_id(path), block, "value")
+        return scan.where(wanted).select(self._export_id(path), *columns)
 
     def _small_layouts(self, kind: str) -> DataFrame:
-        texts = self._only(self._texts, kind, large=False)
-        files = texts.select("export_id", F.col("value").alias("csv_text"))
+        text = F.col("content").cast("string").alias("csv_text")
+        files = self._only(self._contents, kind, False, text)
         return csv_files.text_layouts(files, F.lit(list(HEADERS[kind])))
 
     def _large_records(self, kind: str) -> DataFrame | None:
+        """The assembled records of a kind's large files, or None if it has no such files."""
         if kind not in self._large:
-            lines = self._only(self._lines, kind, large=True).withColumnRenamed("value", "line")
-            numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-            self._large[kind] = None if lines.isEmpty() else stage(assemble_records(numbered))
+            has_none = self._only(self._contents, kind, True).isEmpty()
+            records = None if has_none else stage(assemble_records(self._large_lines(kind)))
+            self._large[kind] = records
         return self._large[kind]
 
+    def _large_lines(self, kind: str) -> DataFrame:
+        block = F.col("_metadata.file_block_start").alias("block")
+        lines = self._only(self._lines, kind, True, block, F.col("value").alias("line"))
+        return lines.withColumn("line_id", F.monotonically_increasing_id())
+
     def _large_layouts(self, kind: str) -> DataFrame:
         headers = self._large_records(kind).where(F.col("seq") == 0)
         layouts = csv_files.with_layout(headers, F.col("record"), F.lit(list(HEADERS[kind])))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.functions import cells, times
@@ -81,7 +81,7 @@ def typed_protectors(raw: DataFrame) -> DataFrame:
 
 
 def typed_rules(raw: DataFrame, mode_labels: Mapping[str, str] = cells.MODE_LABELS) -> DataFrame:
-    """Rule records with their ``protector`` key, whether they are ``enabled``, and ``mode_label``."""
+    """Rule records with their ``protector`` key, ``enabled`` flag and ``mode_label``."""
     require_columns(raw, "rules", raw_columns("rules"))
     rules = _with_key_and_flag(raw.withColumnRenamed("protector", "nickname"))
     return rules.withColumn("mode_label", cells.label_mode(F.col("rule_mode"), mode_labels))

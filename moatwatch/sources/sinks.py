@@ -6,14 +6,18 @@ those datasets and leaves the rest of the folder alone.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from moatwatch.functions.csv_text import join_cells
+from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import position_in_partition
+from moatwatch.session import batched_listing, shuffle_partitions
+from moatwatch.workspace import stage
 
 CSV_SEPARATOR = ";"
 CSV_LINE_END = "\r\n"
+SINGLE_FILE_ROWS = 50_000
 
 
 def write_dataset(
@@ -22,11 +26,13 @@ def write_dataset(
     name: str,
     split_by: str | None = None,
     file_format: str = "parquet",
+    **read_options,
 ) -> DataFrame:
     """Write a dataset, with one subfolder per value of ``split_by``, and return it as written."""
     path = f"{output_dir}/{name}"
-    rows.write.save(path, format=file_format, mode="overwrite", partitionBy=split_by)
-    written = rows.sparkSession.read.load(path, format=file_format, schema=rows.schema)
+    _replacing(rows).save(path, format=file_format, partitionBy=split_by)
+    with batched_listing(rows.sparkSession):
+        written = rows.sparkSession.read.load(path, file_format, rows.schema, **read_options)
     return written.select(*rows.columns)
 
 
@@ -36,42 +42,51 @@ def write_csv_per_export(
     name: str,
     headers: Mapping[str, str],
     order: Sequence[str],
+    single_file_rows: int = SINGLE_FILE_ROWS,
 ) -> DataFrame:
     """Write each export's rows as sorted, semicolon-separated CSV, and return them as written.
 
-    ``headers`` maps the columns to write to their headers. Rows are partitioned by range, so a
-    very large export is shared among many tasks. Every part file starts with the header, and an
-    export's part files continue each other in the order of their names.
+    ``headers`` maps the columns to write to their headers. An export of up to ``single_file_rows``
+    gets one file. A larger one is shared among tasks by range: each of its files starts with the
+    header, and they continue each other in the order of their names.
     """
-    path = f"{output_dir}/{name}"
+    spark, path = rows.sparkSession, f"{output_dir}/{name}"
+    records = stage(rows.select("export_id", *dict.fromkeys([*headers, *order])))
+    exports = records.groupBy("export_id").agg((F.count("*") > single_file_rows).alias("is_large"))
+    lines = (
+        lookup(records, exports, ["export_id"])
+        .withColumn("is_record", F.lit(True))
+        .unionByName(exports.withColumn("is_record", F.lit(False)), allowMissingColumns=True)
+    )
     header = join_cells([F.lit(text) for text in headers.values()], CSV_SEPARATOR)
     record = join_cells([F.col(column) for column in headers], CSV_SEPARATOR)
-    header_lines = rows.select("export_id").distinct().withColumn("is_record", F.lit(False))
-    record_lines = rows.select("export_id", *dict.fromkeys([*headers, *order]))
-    sort_key = ["export_id", "is_record", *order]
-    line = (
+    text = (
         F.when(~F.col("is_record"), header)
-        .when(F.col("position") == 0, F.concat_ws(CSV_LINE_END, header, record))
+        .when(F.col("_position") == 0, F.concat_ws(CSV_LINE_END, header, record))
         .otherwise(record)
     )
-    (
-        record_lines.withColumn("is_record", F.lit(True))
-        .unionByName(header_lines, allowMissingColumns=True)
-        .repartitionByRange(*sort_key)
-        .sortWithinPartitions(*sort_key)
-        .withColumn("position", position_in_partition())
-        .select("export_id", line.alias("line"))
-        .write.mode("overwrite")
-        .partitionBy("export_id")
-        .text(path, lineSep=CSV_LINE_END)
-    )
-    written = rows.sparkSession.read.csv(
-        path,
-        schema=rows.select(*headers, "export_id").schema,
-        sep=CSV_SEPARATOR,
-        lineSep=CSV_LINE_END,
-        header=True,
-        escape='"',
-        multiLine=True,
+    # The number of partitions is fixed because the cost lies in the files, not in their bytes.
+    within_export = F.when(F.col("is_large"), F.struct("is_record", *order))
+    ordered = (
+        lines.repartitionByRange(shuffle_partitions(spark), "export_id", within_export)
+        .sortWithinPartitions("export_id", "is_record", *order)
+        .withColumn("_position", position_in_partition())
+        .select("export_id", text.alias("line"))
     )
+    _replacing(ordered).partitionBy("export_id").text(path, lineSep=CSV_LINE_END)
+    with batched_listing(spark):
+        written = spark.read.csv(
+            path,
+            schema=rows.select(*headers, "export_id").schema,
+            sep=CSV_SEPARATOR,
+            lineSep=CSV_LINE_END,
+            header=True,
+            escape='"',
+            multiLine=True,
+        )
     return written.select("export_id", *headers).fillna("")
+
+
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the whole dataset, even in a session set to keep other partitions."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -19,7 +19,6 @@ from moatwatch.folders import Folder
 from moatwatch.operators.rows import no_rows
 
 _PART = "part"
-_WHOLE = "0"
 
 
 @dataclass(frozen=True)
@@ -28,7 +27,7 @@ class StoredTable:
 
     name: str
     schema: str
-    split: str = _WHOLE
+    split: str = "0"
 
 
 def by_day(column: str) -> str:
@@ -79,10 +78,7 @@ class Snapshot:
         path = f"{self._path}/{folder}"
         fields = no_rows(self._spark, table.schema).schema
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        split = typed.withColumn(_PART, F.expr(table.split))
-        if table.split != _WHOLE:
-            split = split.hint("rebalance", _PART)
-        split.write.parquet(path, partitionBy=_PART)
+        typed.withColumn(_PART, F.expr(table.split)).write.parquet(path, partitionBy=_PART)
         stored = self.index["tables"].setdefault(table.name, {})
         for name in Folder(self._spark, path).names():
             if name.startswith(f"{_PART}="):

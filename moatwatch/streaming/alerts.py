@@ -10,7 +10,7 @@ from moatwatch.functions.cells import blank_as_null, is_high
 from moatwatch.functions.measures import count_events, count_high, totals
 from moatwatch.functions.times import MINUTE
 from moatwatch.operators.joins import lookup
-from moatwatch.operators.time_windows import activity_slots, with_session_start
+from moatwatch.operators.time_windows import activity_slots, with_shared_session_start
 from moatwatch.plans.policy.effect import ATTACK, deciding_rules, is_blocked
 from moatwatch.sources.records import Exports, attributed, timed
 from moatwatch.sources.store import Snapshot, StoredTable, by_export, by_week, parts_of
@@ -69,7 +69,9 @@ class AttackWaves(LiveTable):
         by_export(),
     )
 
-    def __init__(self, spark: SparkSession, path: str, gap: int = 15 * MINUTE, min_events: int = 10):
+    def __init__(
+        self, spark: SparkSession, path: str, gap: int = 15 * MINUTE, min_events: int = 10
+    ):
         super().__init__(spark, path)
         self.gap = gap
         self.min_events = min_events
@@ -87,7 +89,7 @@ class AttackWaves(LiveTable):
         touched = changed.select(*ATTACK).distinct()
         slots = lookup(tables.read(WAVE_SLOTS, parts), touched, ATTACK, "left_semi")
         waves = (
-            with_session_start(slots, ATTACK, self.gap)
+            with_shared_session_start(slots, ATTACK, self.gap)
             .groupBy(*ATTACK, F.col("session_start").alias("wave_start"))
             .agg(
                 F.max("last_ts").alias("wave_end"),

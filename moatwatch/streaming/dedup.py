@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from moatwatch.operators.rows import drop_nearby_repeats
 from moatwatch.sources.layout import as_schema, raw_columns
 from moatwatch.sources.records import EVENT_CELLS, as_raw_events, timed
 from moatwatch.streaming.jobs import StreamingJob
@@ -21,8 +22,8 @@ class DistinctEvents(StreamingJob):
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         digest = F.unhex(F.sha2(F.to_json(F.array(*EVENT_CELLS)), 256))
         distinct = (
-            timed(feed)
-            .select(*self.columns, digest.alias("digest"))
+            drop_nearby_repeats(timed(feed).select(*self.columns))
+            .withColumn("digest", digest)
             .dropDuplicates(["export_id", "ts", "digest"])
             .drop("digest")
         )

@@ -36,7 +36,8 @@ ODD_ADDRESSES = [
 ]
 
 ODD_TEXTS = [
-    *("", " ", " padded ", "null", "Others", "a;b", "a,b", 'say "hi"', '"', '""', "back\\", "#note"),
+    *("", " ", " padded ", "null", "Others", "#note"),
+    *("a;b", "a,b", 'say "hi"', '"', '""', "back\\"),
     *("two\nlines", "two\r\nlines", "a\rb", "gap\n\n\r\nend\n", "tab\tbed", "Zeta", "zeta"),
     *("café", "café", "сканер/7.0", "～", "\U0001f600", '",\n"', 'x"' * 4000),
 ]
@@ -82,7 +83,8 @@ def period(export_id=1, webapp_id="shop", first_day=0, days=7, **cells) -> dict:
 
 
 def protector(nickname, enabled="True", name="Module", export_id=1) -> dict:
-    return {"export_id": export_id, "nickname": nickname, "enabled": enabled, "protector_name": name}
+    cells = {"nickname": nickname, "enabled": enabled, "protector_name": name}
+    return {"export_id": export_id, **cells}
 
 
 def rule(nickname, name, enabled="True", mode="block_request", export_id=1) -> dict:
@@ -96,7 +98,8 @@ def as_csv(kind: str, rows: list[dict], headers: list[str] | None = None, **dial
     text = io.StringIO()
     writer = csv.writer(text, **dialect)
     writer.writerow(headers)
-    writer.writerows([row.get(HEADERS[kind].get(name), "extra") for name in headers] for row in rows)
+    columns = [HEADERS[kind].get(name) for name in headers]
+    writer.writerows([row.get(column, "extra") for column in columns] for row in rows)
     return text.getvalue()
 
 
@@ -136,7 +139,7 @@ def read_rows(data_dir: str, kind: str) -> list[dict]:
 def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     """All five tables, crowded with ties, boundary values, repeats and malformed cells.
 
-    The exports are interleaved and ``seq`` has wide gaps, so that every group spans many blocks.
+    The exports are interleaved and ``seq`` has wide gaps.
     """
     draw = random.Random(seed)
     types = [f"attack {number}" for number in range(12)]
@@ -196,8 +199,8 @@ def _awkward_events(draw: random.Random, types: list[str]) -> list[dict]:
         events += [any_event(start + 3 * step, 2, addresses[0]) for step in range(130)]
     events += [any_event(5000, export_id, "203.0.113.9") for export_id in range(1, 46)]
     events += [any_event(6000, 3, ip) for ip in ODD_ADDRESSES]
-    events += [any_event(7000, 4, f"10.{draw.randrange(9)}.{step % 5}.{step}") for step in range(90)]
-    events += [event(8000, severity="high", ip=f"172.16.0.{end}") for end in (0, 6) for _ in range(20)]
+    events += [any_event(7000, 4, f"10.{draw.randrange(9)}.{end % 5}.{end}") for end in range(90)]
+    events += [event(8000, severity="high", ip=f"172.16.0.{end}") for end in [0] * 20 + [6] * 20]
     for link in range(8):
         events += [event(ip=f"172.16.0.{link + end}", agent=f"rare/{link}") for end in (0, 1)]
     return [
@@ -251,7 +254,8 @@ def _awkward_files(draw: random.Random, rows: dict[str, list[dict]]) -> list[dic
         headers = list(HEADERS[kind])
         headers += draw.choice([[], [], ["NODE", "é", "Z,\n"], headers[:1], ["NODE", "NODE", ""]])
         draw.shuffle(headers)
-        line_end, quoting = draw.choice(["\r\n", "\n"]), draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        line_end = draw.choice(["\r\n", "\n"])
+        quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         text = as_csv(kind, records, headers, lineterminator=line_end, quoting=quoting)
         damaged = [
             "",

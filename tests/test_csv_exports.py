@@ -91,8 +91,8 @@ def test_file_check(spark, inbox):
         if file is None:
             return None, None, None, None, None, "absent"
         ragged = sum(len(cells) != len(file.header) for cells in file.lines)
-        applies = {"empty": not file.lines, "bad_header": file.missing, "ragged": ragged, "ok": True}
-        status = next(name for name in applies if applies[name])
+        applies = {"empty": not file.lines, "bad_header": file.missing, "ragged": ragged}
+        status = next((name for name in applies if applies[name]), "ok")
         return file.file_id, len(file.lines), ragged, file.missing, file.extra, status
 
     expected = [
@@ -137,7 +137,9 @@ def test_report_job_saves_the_reports_of_exactly_the_good_exports(
         )
     }
     assert good and good != inbox.export_ids
-    kept = {kind: [row for row in inbox.records(kind) if row["export_id"] in good] for kind in KINDS}
+    kept = {
+        kind: [row for row in inbox.records(kind) if row["export_id"] in good] for kind in KINDS
+    }
     good_dir = data(**kept)
     rule_counts = Counter(facts(good_dir, "SELECT export_id FROM rules_in_force"))
 
@@ -153,7 +155,9 @@ def test_report_job_saves_the_reports_of_exactly_the_good_exports(
             sum(None not in pair for pair in pairs),
         )
 
-    headers = facts(good_dir, "SELECT export_id, 'ok', webapp, start_date, end_date FROM usable_meta")
+    headers = facts(
+        good_dir, "SELECT export_id, 'ok', webapp, start_date, end_date FROM usable_meta"
+    )
     expected = [(*header, *summary(header[0])) for header in headers]
     expected += [(export_id, "failed", *[None] * 11) for export_id in inbox.export_ids - good]
 
@@ -161,7 +165,8 @@ def test_report_job_saves_the_reports_of_exactly_the_good_exports(
     unpack_deliveries(read_deliveries(spark, inbox.data_dir), source)
     summaries = run_report_job(spark, source, output, user_agents=True, id_type="bigint")
     assert_same_rows(summaries, expected)
-    assert_matches_definition(spark.read.parquet(f"{output}/reports"), report.report_dataset, good_dir)
+    saved = spark.read.parquet(f"{output}/reports")
+    assert_matches_definition(saved, report.report_dataset, good_dir)
 
 
 def test_report_job_records_why_exports_fail_and_drops_their_earlier_reports(spark, tmp_path):
@@ -192,7 +197,7 @@ def test_report_job_records_why_exports_fail_and_drops_their_earlier_reports(spa
         ),
         ("spoiled", "failed", ("events.csv has unreadable times: 1, the first in record 2",)),
     ]
-    lines = [line for path in output.glob("reports/*.json") for line in path.read_bytes().splitlines()]
+    lines = b"".join(path.read_bytes() for path in output.glob("reports/*.json")).splitlines()
     assert [json.loads(line)["export_id"] for line in lines] == ["café + 100%"]
     assert not (output / "user_agents").exists()
 

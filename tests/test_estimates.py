@@ -103,7 +103,8 @@ def test_the_sample_favours_neither_early_nor_late_rows(spark, medium_dir):
             FROM waf_events""",
         )
     )
-    drawn = [row[0] for row in rows_of(queries.event_review_sample(spark, medium_dir)) if row[5] > 40]
+    sample = rows_of(queries.event_review_sample(spark, medium_dir))
+    drawn = [row[0] for row in sample if row[5] > 40]
     assert sum(map(is_early.get, drawn)) / len(drawn) == pytest.approx(0.5, abs=0.05)
 
 

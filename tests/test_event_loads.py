@@ -24,7 +24,8 @@ def test_events_are_split_by_local_day_and_bad_rows_kept_unchanged(spark, folder
         loaded = store_events(read_events(spark, folder), str(tmp_path))
     assert rows_of(loaded.select("seq")) == [(1,), (2,)]
     assert _subfolders(tmp_path / "events") == ["local_day=2024-03-03", "local_day=2024-03-04"]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), read_rows(folder, "events")[2:])
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_same_rows(quarantine, read_rows(folder, "events")[2:])
 
 
 def test_a_strict_load_fails_before_it_touches_earlier_output(spark, folder, data, tmp_path):

@@ -32,7 +32,8 @@ def test_all_spellings_of_an_instant_agree(apply):
         "2024-03-10T11:00:00.25+0530",
         "2024-03-09T11:30:00.25-18:00",
     ]
-    assert set(apply(times.parse_event_time, spellings)) == {datetime(2024, 3, 10, 5, 30, 0, 250000)}
+    instant = datetime(2024, 3, 10, 5, 30, 0, 250000)
+    assert set(apply(times.parse_event_time, spellings)) == {instant}
 
 
 def test_anything_else_is_unreadable(apply):
@@ -45,7 +46,8 @@ def test_local_time_follows_the_history_of_the_zone(apply):
         parts = (times.local_clock(ts), times.local_day(ts), times.local_hour(ts))
         return F.struct(*parts)
 
-    assert apply(local, ["2020-07-11T22:00:00Z", "2013-07-11T22:00:00Z", "1969-12-31T20:59:59Z"]) == [
+    texts = ["2020-07-11T22:00:00Z", "2013-07-11T22:00:00Z", "1969-12-31T20:59:59Z"]
+    assert apply(local, texts) == [
         (datetime(2020, 7, 12, 1), date(2020, 7, 12), 1),
         (datetime(2013, 7, 12, 2), date(2013, 7, 12), 2),
         (datetime(1969, 12, 31, 23, 59, 59), date(1969, 12, 31), 23),
@@ -63,7 +65,7 @@ def test_modes_without_a_label_pass_through(apply):
         "",
         None,
     ]
-    assert apply(lambda mode: cells.label_mode(mode, {"count": "Counted"}), ["count"]) == ["Counted"]
+    assert apply(lambda mode: cells.label_mode(mode, {"count": "Tally"}), ["count"]) == ["Tally"]
     assert apply(lambda mode: cells.label_mode(mode, {}), ["count"]) == ["count"]
 
 

@@ -29,7 +29,8 @@ def data_dir(request):
 @pytest.fixture
 def with_other_last_week(small_dir, data):
     """A copy of the small sample in which each event of the last week is changed."""
-    held_out = {seq for (seq,) in facts(small_dir, f"SELECT seq FROM {DATED_EVENTS} WHERE held_out")}
+    last_week = facts(small_dir, f"SELECT seq FROM {DATED_EVENTS} WHERE held_out")
+    held_out = {seq for (seq,) in last_week}
 
     def copy(**cells):
         rows = read_rows(small_dir, "events")
@@ -42,7 +43,7 @@ def with_other_last_week(small_dir, data):
 @pytest.mark.parametrize(
     ("query", "cells", "prediction"),
     [
-        (queries.browser_from_agent, {"client_browser": "New"}, ["user_agent", "predicted_browser"]),
+        (queries.browser_from_agent, {"client_browser": "X"}, ["user_agent", "predicted_browser"]),
         (queries.severity_fill, {"event_severity": "high"}, ["seq", "predicted_severity"]),
         (queries.attacker_return_risk, {"client_ip": ""}, ["client_ip", "probability"]),
         (
@@ -160,7 +161,8 @@ def test_returning_attackers_get_higher_risks(spark, data_dir, medium_dir):
     assert [row[:3] for row in rows] == expected
     assert all(0 <= row[3] <= 1 for row in rows)
     if data_dir == medium_dir:
-        back, gone = (np.array([row[3] for row in rows if row[2] is kind]) for kind in (True, False))
+        returned, risks = np.array([row[2] for row in rows]), np.array([row[3] for row in rows])
+        back, gone = risks[returned], risks[~returned]
         assert (np.sign(back[:, None] - gone).mean() + 1) / 2 >= 0.75
 
 
@@ -174,7 +176,9 @@ def test_an_export_is_unusual_for_its_own_application_not_for_the_fleet(spark, d
     countries = {"shop": "Norland", "bank": "Sudland"}
     owners = dict(enumerate(["shop"] * 5 + ["bank"] * 3 + ["shop"], 1))
     events = [
-        event(draw.randrange(DAY), draw.choice("abc"), export_id=export_id, country=countries[owner])
+        event(
+            draw.randrange(DAY), draw.choice("abc"), export_id=export_id, country=countries[owner]
+        )
         for export_id, owner in list(owners.items())[:-1]
         for _ in range(200)
     ]

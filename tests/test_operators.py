@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from moatwatch.operators import graphs, ranking, sequences
+from moatwatch.operators import graphs, ranking
 from moatwatch.operators.itemsets import frequent_sets
 from moatwatch.operators.joins import lookup
+from moatwatch.operators.sequences import OrderedGroups
 from moatwatch.operators.similarity import nearest_sets
 from moatwatch.session import session_settings
 from tests.support import assert_same_rows, rows_of
@@ -29,43 +30,47 @@ def draw():
 
 @pytest.fixture
 def series(draw):
-    """Ordered values per key. Some are null, and some blocks of positions are empty."""
+    """Ordered values per key. Some are null."""
     sizes = {"hot": 300, "few": 3, "one": 1}
     return {
-        key: [(at, draw.choice([None, *range(-3, 9)])) for at in sorted(draw.sample(range(999), size))]
+        key: [
+            (at, draw.choice([None, *range(-3, 9)])) for at in sorted(draw.sample(range(999), size))
+        ]
         for key, size in sizes.items()
     }
 
 
-def test_neighbours_are_found_across_blocks(table, series):
+@pytest.fixture(params=[1, 20, 10**6], ids=["every row a cut", "some cuts", "no cuts"])
+def groups(table, series, request):
     rows = table([(key, *point) for key in series for point in series[key]], "key at value")
-    blocks = [[F.floor(F.col("at") / 5)], [F.floor(F.col("at") / 100)]]
+    return OrderedGroups(rows, ["key"], ["at"], rows_per_piece=request.param)
+
+
+def test_neighbours_are_found_across_cuts(groups, series):
     previous, following = [], []
     for key, points in series.items():
         values = [value for _, value in points]
         previous += [(key, *point, other) for point, other in zip(points, [None, *values])]
         following += [(key, *point, other) for point, other in zip(points, [*values[1:], None])]
-    assert_same_rows(sequences.with_previous(rows, ["key"], ["at"], ["value"], blocks), previous)
-    assert_same_rows(sequences.with_next(rows, ["key"], ["at"], ["value"], blocks), following)
+    assert_same_rows(groups.with_previous("value"), previous)
+    assert_same_rows(groups.with_next("value"), following)
 
 
 @pytest.mark.parametrize(
     ("operator", "combine"),
-    [(sequences.with_running_sum, sum), (sequences.with_running_max, max)],
+    [(OrderedGroups.with_running_sum, sum), (OrderedGroups.with_running_max, max)],
 )
-def test_running_values_carry_across_blocks(table, series, operator, combine):
+def test_running_values_carry_across_cuts(groups, series, operator, combine):
     def step(so_far, value):
         present = [each for each in (so_far, value) if each is not None]
         return combine(present) if present else None
 
-    rows = table([(key, *point) for key in series for point in series[key]], "key at value")
     expected = [
         (key, *point, so_far)
         for key, points in series.items()
         for point, so_far in zip(points, accumulate((value for _, value in points), step))
     ]
-    running = operator(rows, ["key"], "at", F.floor(F.col("at") / 5), F.col("value"), "so_far")
-    assert_same_rows(running, expected)
+    assert_same_rows(operator(groups, "so_far", F.col("value")), expected)
 
 
 def test_overall_ranks_continue_across_partitions(spark, table, draw):
@@ -78,7 +83,8 @@ def test_overall_ranks_continue_across_partitions(spark, table, draw):
 def test_lookup_matches_keys_of_different_widths_and_never_nulls(spark, table):
     narrow = table([(1, "a"), (None, "b")], "id name").withColumn("id", F.col("id").cast("int"))
     wide = table([(1,), (2**40,), (None,)], "id")
-    assert rows_of(lookup(wide, narrow, ["id"])) == rows_of(lookup(narrow, wide, ["id"])) == [(1, "a")]
+    assert rows_of(lookup(wide, narrow, ["id"])) == [(1, "a")]
+    assert rows_of(lookup(narrow, wide, ["id"])) == [(1, "a")]
 
 
 def test_components_of_a_long_chain_a_hub_and_random_edges(table, draw):
@@ -120,7 +126,8 @@ def test_frequent_sets_count_very_large_baskets_too(table, draw):
 def test_nearest_sets_keep_their_guarantee_in_a_crowd(table, draw, tolerance):
     def sets(prefix: str) -> dict[str, set[str]]:
         names = [f"{prefix}{number}" for number in range(250)]
-        return {name: set(draw.sample([*"abcdefghijklmnop", name], draw.randrange(12))) for name in names}
+        common = "abcdefghijklmnop"
+        return {name: set(draw.sample([*common, name], draw.randrange(12))) for name in names}
 
     def as_table(named):
         return table([(name, sorted(tokens)) for name, tokens in named.items()], "name tokens")

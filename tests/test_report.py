@@ -2,14 +2,13 @@
 
 import csv
 import io
-from datetime import datetime
 
 import pytest
 
 from moatwatch.plans.report import attacks, dataset, queries
-from moatwatch.session import session_settings
 from moatwatch.sources.layout import KINDS, MissingColumnsError
 from moatwatch.sources.records import Exports
+from moatwatch.sources.sinks import write_csv_per_export
 from moatwatch.sources.tables import read_events, read_exports
 from tests.support import assert_same_rows, rows_of
 from tests.tables import ODD_TEXTS, event, instant, period, protector, rule
@@ -137,7 +136,7 @@ def test_dates_are_printed_in_their_own_offset_from_the_first_record(spark, data
     ]
 
 
-def test_reports_replace_earlier_ones_unless_an_input_lacks_a_column(spark, one_day, data, tmp_path):
+def test_reports_are_replaced_unless_an_input_lacks_a_column(spark, one_day, data, tmp_path):
     exports = read_exports(spark, one_day)
     dataset.write_reports(exports, str(tmp_path))
     raw = {kind: exports.raw(kind) for kind in KINDS}
@@ -152,19 +151,47 @@ def test_reports_replace_earlier_ones_unless_an_input_lacks_a_column(spark, one_
     ]
 
 
-@pytest.mark.parametrize("in_one_task", ["true", "false"])
-def test_user_agent_files_are_what_a_csv_writer_would_write(spark, data, tmp_path, in_one_task):
+@pytest.mark.parametrize("single_file_rows", [1000, 10])
+def test_csv_files_are_what_a_csv_writer_would_write(spark, data, tmp_path, single_file_rows):
+    attacks.write_user_agents(read_events(spark, data(events=[event(export_id=2)])), str(tmp_path))
     pairs = sorted((kind, agent) for kind in ("", "#a", "b;") for agent in ODD_TEXTS)
     events = [event(kind=kind, agent=agent) for kind, agent in reversed(pairs)]
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}):
-        attacks.write_user_agents(read_events(spark, data(events=[event(export_id=2)])), str(tmp_path))
-        written = attacks.write_user_agents(read_events(spark, data(events=events)), str(tmp_path))
+    written = write_csv_per_export(
+        attacks.count_user_agents(read_events(spark, data(events=events))),
+        str(tmp_path),
+        "user_agents",
+        attacks.USER_AGENT_HEADERS,
+        ["attack_type", "user_agent"],
+        single_file_rows,
+    )
 
     expected = io.StringIO()
     csv.writer(expected, delimiter=";").writerows((*pair, 1) for pair in pairs)
     header = "EVENT_ID;CLIENT_USERAGENT;count\r\n"
     parts = [path.read_bytes().decode() for path in sorted(tmp_path.glob("user_agents/*/part-*"))]
-    assert (len(parts) == 1) == (in_one_task == "true")
+    assert (len(parts) == 1) == (len(pairs) <= single_file_rows)
     assert all(part.startswith(header) for part in parts)
     assert "".join(part.removeprefix(header) for part in parts) == expected.getvalue()
     assert_same_rows(written, [(1, *pair, 1) for pair in pairs])
+
+
+def test_documents_show_every_section_and_defuse_markup(spark, data):
+    # A made-up attack type that would break out of its table cell.
+    events = [event(0, "<b>|\n[x](y)", "high"), *[event(24 * HOUR, severity="high")] * 2]
+    folder = data(
+        events=events,
+        meta=[period(days=1), period(2)],
+        protectors=[protector("sql-guard"), protector("xss", "False")],
+        rules=[rule("sql_guard", "scan", mode="monitoring")],
+    )
+    (_, document), (_, without_events) = rows_of(queries.report_documents(spark, folder))
+    assert document.startswith("# Attacks on shop.example\n\n04.03.2024 to 05.03.2024\n")
+    assert {
+        f"| high | 3 | ▄{'·' * 22}█ |",
+        f"| low | 0 | {'·' * 24} |",
+        r"| \<b\>\| \[x\](y) | HIGH | 1 |",
+        "| 192.0.2.1 | 3 | 100.0% |",
+        "| Norland | 3 | 100.0% |",
+    } <= set(document.splitlines())
+    assert document.endswith("### sql\\_guard: on\n- scan: Мониторинг\n\n### xss: off\n")
+    assert "| high | 0 |  |" in without_events

@@ -46,7 +46,8 @@ def test_restarts_neither_lose_nor_double_rows(
 
     rows = read_rows(awkward_dir, STREAMS[name].reads)
     if issubclass(STREAMS[name], LiveTable):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patch, stopped:
             patch.setattr(Folder, "publish_text", publish_and_stop)
             deliver(restarted(), rows[::2])
     else:
