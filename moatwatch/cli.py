@@ -18,12 +18,14 @@ from moatwatch.sources.layout import FILE_NAMES
 from moatwatch.sources.sinks import write_dataset
 from moatwatch.sources.tables import read_events, read_exports, table_path
 from moatwatch.streaming.feeds import open_feed
+from moatwatch.workspace import temporary_folders
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.run(options) or 0
+    with temporary_folders():
+        return options.run(options) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -45,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--user-agents", action="store_true", help="also write user-agent CSVs")
     report.add_argument("--documents", action="store_true", help="also write Markdown documents")
     report.add_argument("--format", choices=["json", "parquet"], default="json")
+    report.add_argument("--time-format", metavar="PATTERN", help="for times that are not ISO-8601")
     report.add_argument("--top", type=int, default=TOP_SIZE, help="length of the top lists")
 
     load, query = command("load", _load), command("query", _query)
@@ -86,6 +89,7 @@ def _report(options: argparse.Namespace) -> int:
         documents=options.documents,
         report_format=options.format,
         top_size=options.top,
+        time_format=options.time_format,
     )
     counts = dict(summary.groupBy("status").count().collect())
     print(f"{counts.get('ok', 0)} saved in {options.output}/reports")

@@ -24,16 +24,18 @@ _TIME_WITHOUT_OFFSET = rf"{_DATE_AND_CLOCK}\z"
 _PERIOD_BOUND = rf"{_DATE} {_CLOCK}[+-]\d\d:\d\d\z"
 
 
-def parse_event_time(text: Column) -> Column:
+def parse_event_time(text: Column, time_format: str | None = None) -> Column:
     """The instant of an extended ISO-8601 date and clock, or null if the text is anything else.
 
     A time without an offset is UTC. A bare cast would be too forgiving: it reads ``14:05:09``
-    as a time of today.
+    as a time of today. ``time_format`` admits one more spelling, as a Spark datetime pattern; if it
+    has no offset, Spark reads it in the session time zone.
     """
     with_offset = F.when(text.rlike(_TIME_WITH_OFFSET), text).when(
         text.rlike(_TIME_WITHOUT_OFFSET), F.concat(text, F.lit("Z"))
     )
-    return with_offset.try_cast("timestamp")
+    ts = with_offset.try_cast("timestamp")
+    return F.coalesce(ts, F.try_to_timestamp(text, F.lit(time_format))) if time_format else ts
 
 
 def parse_period_bound(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.operators.joins import lookup
-from moatwatch.workspace import checkpoint, stage
+from moatwatch.workspace import stage
 
 # Iterations that may pile up in one plan before their result is written out.
 _STEPS_PER_PLAN = 16
@@ -104,7 +104,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     numbers = nodes.select("node", "id")
     for end in ("src", "dst"):
         edges = lookup(edges, numbers.toDF(end, "id"), [end]).drop(end).withColumnRenamed("id", end)
-    links = checkpoint(_both_ways(edges).toDF("id", "neighbour"))
+    links = stage(_both_ways(edges).toDF("id", "neighbour"))
     even_score = 1 / max(nodes.count(), 1)
     scores = nodes.select("id", "degree", F.lit(even_score).alias("score"))
     for iteration in range(1, iterations + 1):

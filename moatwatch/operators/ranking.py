@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moatwatch.workspace import checkpoint
+from moatwatch.workspace import stage
 
 TOP_SIZE = 10
 
@@ -67,9 +67,9 @@ def with_overall_rank(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 
     Each range of a distributed sort numbers its own rows, and only the sizes of the ranges, one
     row per partition, meet in one task. Range bounds come from a sample, so the sorted rows are
-    checkpointed to give both steps the same ranges.
+    staged to give both steps the same ranges.
     """
-    numbered = checkpoint(
+    numbered = stage(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_position": position_in_partition()})

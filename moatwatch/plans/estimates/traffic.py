@@ -1,10 +1,11 @@
 """The agents that dominate the traffic, and the pace of each attack type."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moatwatch.functions.times import SECOND
 from moatwatch.plans.attackers.behaviour import attack_steps
+from moatwatch.session import shuffle_partitions
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -17,13 +18,18 @@ def find_heavy_agents(events: DataFrame, one_in: int = 500) -> DataFrame:
     """
     pair = ["attack_type", "user_agent"]
     uses = events.dropna(subset=pair).select(*pair, F.xxhash64(*pair).alias("hash"))
-    summary = uses.stat.freqItems(["hash"], 1 / (2 * one_in))
-    candidates = summary.select(F.explode("hash_freqItems").alias("hash"))
+    # Each task's summary goes into one final merge, so the number of tasks is bounded.
+    summarised = uses.coalesce(shuffle_partitions(events.sparkSession))
+    summary = summarised.stat.freqItems(["hash"], 1 / (2 * one_in))
+    candidates = summary.select(F.explode("hash_freqItems").alias("candidate"))
+    is_candidate = F.col("candidate").isNotNull()
+    # All other pairs are counted together, under null, to give the total in the same pass.
     return (
-        uses.join(F.broadcast(candidates), "hash", "left_semi")
-        .groupBy(*pair)
+        uses.join(F.broadcast(candidates), F.col("hash") == F.col("candidate"), "left")
+        .groupBy(*(F.when(is_candidate, F.col(name)).alias(name) for name in pair))
         .agg(F.count("*").alias("approx_events"))
-        .withColumn("total_events", uses.agg(F.count("*")).scalar())
+        .withColumn("total_events", F.sum("approx_events").over(Window.partitionBy()))
+        .dropna(subset=pair)
         .where(F.col("approx_events") * one_in >= F.col("total_events"))
     )
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moatwatch.functions.cells import SEVERITY_COLUMNS
+from moatwatch.functions.cells import MODE_LABELS, SEVERITY_COLUMNS
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import TOP_SIZE
 from moatwatch.plans.report.attacks import write_user_agents
@@ -14,7 +14,7 @@ from moatwatch.plans.report.dataset import build_reports
 from moatwatch.plans.report.documents import write_documents
 from moatwatch.sources import records
 from moatwatch.sources.export_folders import ExportFolders
-from moatwatch.sources.layout import FILE_NAMES
+from moatwatch.sources.layout import FILE_NAMES, KINDS
 from moatwatch.sources.sinks import write_dataset
 from moatwatch.workspace import stage
 
@@ -29,6 +29,8 @@ def run_report_job(
     documents: bool = False,
     report_format: str = "parquet",
     top_size: int = TOP_SIZE,
+    time_format: str | None = None,
+    mode_labels: Mapping[str, str] = MODE_LABELS,
     id_type: str = "string",
 ) -> DataFrame:
     """Report on every export in or below ``input_dir`` and return one summary row for each.
@@ -43,13 +45,10 @@ def run_report_job(
     The summary is read from what was saved. Its ``agent_rows`` is null without ``user_agents``.
     """
     folders = ExportFolders(spark, input_dir, file_names, id_type)
+    tables = {kind: folders.records(kind).drop("extras") for kind in KINDS}
+    tables["events"] = records.typed_events(tables["events"], time_format).drop("event_time")
     # Checks and sections make many passes, so the CSV text and the times are parsed only once.
-    parsed = {
-        "events": stage(records.typed_events(folders.records("events").drop("extras"))),
-        "meta": stage(folders.records("meta").drop("extras")),
-        "protectors": stage(folders.records("protectors").drop("extras")),
-        "rules": stage(folders.records("rules").drop("extras")),
-    }
+    parsed = {kind: stage(rows) for kind, rows in tables.items()}
     meta = records.typed_meta(parsed["meta"])
     status = write_dataset(_validate(folders, parsed, meta), output_dir, "status")
     good = status.where(F.col("status") == "ok").select("export_id")
@@ -57,7 +56,7 @@ def run_report_job(
         parsed["events"],
         meta.join(good, "export_id", "left_semi"),
         records.typed_protectors(parsed["protectors"]),
-        records.typed_rules(parsed["rules"]),
+        records.typed_rules(parsed["rules"], mode_labels),
         top_size,
     )
     saved = write_dataset(reports, output_dir, "reports", file_format=report_format)

@@ -14,6 +14,8 @@ LOCAL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets the row groups of a file of a few megabytes go to different cores.
     "spark.sql.files.openCostInBytes": "262144",
+    # Loads and stream batches repeat plans that have more than the default 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

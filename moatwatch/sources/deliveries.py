@@ -1,8 +1,10 @@
 """The upload inbox, in which a file may be uploaded again and an upload delivered twice."""
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +29,21 @@ def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
     Any name but the four known ones could point anywhere, and becomes ``stray-<file_id>``.
 
     Spark's writers choose their own file names, so the tasks write through Arrow's file systems.
-    Each file is written whole from one row, and a task that is run again writes the same bytes.
+    A file gets its name only once it is complete, so a lost or repeated task does no harm.
     """
     folder = Folder(deliveries.sparkSession, path)
     folder.create()
     uri = folder.uri.replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
-        storage, root = FileSystem.from_uri(uri)
+        storage, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for export_id, file_name, text in zip(*batch.columns):
+                draft = f"{root}/{export_id}/_draft-{uuid4().hex}"
                 storage.create_dir(f"{root}/{export_id}")
-                with storage.open_output_stream(f"{root}/{export_id}/{file_name}") as file:
+                with storage.open_output_stream(draft) as file:
                     file.write(text.as_buffer())
+                storage.move(draft, f"{root}/{export_id}/{file_name}")
             yield batch.select(["export_id"])
 
     stray_name = F.format_string("stray-%d", "file_id")

@@ -28,10 +28,10 @@ EVENT_NAMES = {
 EVENT_CELLS = tuple(EVENT_NAMES.values())
 
 
-def typed_events(raw: DataFrame) -> DataFrame:
+def typed_events(raw: DataFrame, time_format: str | None = None) -> DataFrame:
     """Events with the instant ``ts``, null where unreadable. Extra columns pass through."""
     require_columns(raw, "events", raw_columns("events"))
-    ts = times.parse_event_time(F.col("event_time"))
+    ts = times.parse_event_time(F.col("event_time"), time_format)
     return raw.withColumnsRenamed(EVENT_NAMES).withColumn("ts", ts)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from moatwatch.session import session_settings
 from moatwatch.sources.records import Exports
 from moatwatch.sources.store import Snapshot, Store, StoredTable
-from moatwatch.workspace import stage, temporary_stages
+from moatwatch.workspace import stage, temporary_folders
 
 # Late rows always count, so state is never evicted and must not live on the heap.
 STATE_SETTINGS = {
@@ -105,7 +105,7 @@ class LiveTable(StreamingJob):
         return self.store.read(self.table)
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_stages():
+        with temporary_folders():
             # Even a repeated batch must be computed, exactly once, for Spark to save its state.
             # It is read back in the job's own session, where adaptive execution is on.
             changed = stage(self.condense(batch), self.spark)

@@ -12,7 +12,7 @@ from moatwatch.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_temporary_stages: ContextVar[list[Folder] | None] = ContextVar("temporary_stages", default=None)
+_temporary: ContextVar[list[Folder] | None] = ContextVar("temporary_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,41 +34,36 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    path = f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    if (made := _temporary.get()) is not None:
+        made.append(Folder(spark, path))
+    return path
 
 
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once into Parquet and read them from there.
+    """Compute the rows once into Parquet and read them from there, which cuts their lineage.
 
-    Unlike a checkpoint, the result has a true size for the planner and can be read a few columns
-    at a time.
+    Unlike a checkpoint, the result has a true size, by which Spark decides whether to broadcast
+    it, and can be read a few columns at a time.
     """
     spark = reader or rows.sparkSession
     path = new_folder(spark, "staged")
     rows.write.parquet(path)
-    if (temporary := _temporary_stages.get()) is not None:
-        temporary.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def temporary_stages() -> Iterator[None]:
-    """Remove what ``stage`` writes inside the ``with`` block once the block ends.
+def temporary_folders() -> Iterator[None]:
+    """Remove the new folders of a ``with`` block, and nothing else, once the block ends.
 
-    For work that has saved its result by then, so that a job can run for ever without filling the
-    shared folder.
+    For work that has saved its result elsewhere by then, so that jobs can run for ever without
+    filling the shared folder.
     """
-    staged: list[Folder] = []
-    token = _temporary_stages.set(staged)
+    made: list[Folder] = []
+    token = _temporary.set(made)
     try:
         yield
     finally:
-        _temporary_stages.reset(token)
-        for folder in staged:
+        _temporary.reset(token)
+        for folder in made:
             folder.remove()

@@ -40,6 +40,12 @@ def test_anything_else_is_unreadable(apply):
     assert apply(times.parse_event_time, BAD_TIMES) == [None] * len(BAD_TIMES)
 
 
+def test_a_time_format_admits_one_more_spelling(apply):
+    texts = ["20240305T130000+03", "2024-03-05T10:00:00Z", "soon"]
+    parsed = apply(lambda text: times.parse_event_time(text, "yyyyMMdd'T'HHmmssX"), texts)
+    assert parsed == [datetime(2024, 3, 5, 10), datetime(2024, 3, 5, 10), None]
+
+
 def test_local_time_follows_the_history_of_the_zone(apply):
     def local(text):
         ts = times.parse_event_time(text)

@@ -5,14 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from moatwatch.workspace import shared_folder, stage, temporary_stages
+from moatwatch.workspace import shared_folder, stage, temporary_folders
 
 
 def test_only_the_stages_of_the_block_are_removed(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = stage(spark.range(3))
     before = set(folder.iterdir())
-    with temporary_stages():
+    with temporary_folders():
         stage(spark.range(3))
         assert len(set(folder.iterdir()) - before) == 1
     assert set(folder.iterdir()) == before
