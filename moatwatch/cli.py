@@ -11,6 +11,7 @@ from moatwatch.catalog import QUERIES, STORED_TABLES, STREAMS
 from moatwatch.functions.times import LOCAL_ZONE
 from moatwatch.operators.ranking import TOP_SIZE
 from moatwatch.plans.ingest import events, files
+from moatwatch.plans.ingest.raw_tables import import_exports
 from moatwatch.plans.report.job import run_report_job
 from moatwatch.session import local_session
 from moatwatch.sources.export_folders import ExportFolders
@@ -39,9 +40,9 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     report, ingest = command("report", _report), command("ingest", _ingest)
-    for reads_csv in (report, ingest):
+    for reads_csv in (report, ingest, command("import", _import)):
         reads_csv.add_argument("input", help="an export's folder, or a folder of such folders")
-        reads_csv.add_argument("output", help="the folder to write datasets in")
+        reads_csv.add_argument("output", help="the folder to write in")
         for kind, name in FILE_NAMES.items():
             reads_csv.add_argument(f"--{kind}", default=name, metavar="NAME", help=f"if not {name}")
     report.add_argument("--user-agents", action="store_true", help="also write user-agent CSVs")
@@ -105,6 +106,12 @@ def _ingest(options: argparse.Namespace) -> None:
     files.ingest_config(folders, options.output)
 
 
+def _import(options: argparse.Namespace) -> None:
+    """Add CSV exports, in folders named by their numbers, to the raw tables of a data folder."""
+    folders = ExportFolders(_session(), options.input, _file_names(options), id_type="bigint")
+    import_exports(folders, options.output)
+
+
 def _load(options: argparse.Namespace) -> None:
     """Store the typed events of a data folder by local day."""
     typed = read_events(_session(), options.data)

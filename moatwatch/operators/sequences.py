@@ -26,20 +26,14 @@ class OrderedGroups:
     The last column of the order must be unique within a group.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        by: Sequence[str],
-        order: Sequence[str],
-        rows_per_piece: int = ROWS_PER_PIECE,
-    ):
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
         types = dict(rows.dtypes)
         numbers = [F.unix_micros(name) if types[name] == "timestamp" else name for name in order]
         positioned = rows.withColumn("_position", F.array(F.xxhash64(*by), *numbers))
         lot = F.xxhash64(*by, order[-1])
         drawn = (
-            positioned.where(lot % rows_per_piece == 0)
-            .groupBy(F.pmod(div(lot, rows_per_piece), F.lit(MAX_CUTS)))
+            positioned.where(lot % ROWS_PER_PIECE == 0)
+            .groupBy(F.pmod(div(lot, ROWS_PER_PIECE), F.lit(MAX_CUTS)))
             .agg(F.min_by("_position", lot).alias("cut"))
         )
         self._cuts = sorted(row.cut for row in drawn.collect())

@@ -1,20 +1,31 @@
 """Nearest token set by Jaccard similarity, with a guaranteed error and without all pairs."""
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.operators.joins import lookup
+from moatwatch.session import shuffle_partitions
 from moatwatch.workspace import stage
 
 # Tokens per MinHash sketch. Short ones find loose matches, long ones close matches in a crowd.
-_SKETCH_LENGTHS = (2, 3, 4, 6, 8, 12, 16, 64)
+_SKETCH_LENGTHS = (2, 3, 4, 6, 8, 10, 12, 16, 64)
 
 # Keeps the filters on the safe side of floating-point error.
 _SLACK = 1e-9
 
+# All that matters about a set: its tokens that the other side uses too, and its full size.
+_SHAPE = ["shared", "size"]
+
 
 def nearest_sets(
-    queries: DataFrame, targets: DataFrame, min_similarity: float, tolerance: float
+    queries: DataFrame,
+    targets: DataFrame,
+    min_similarity: float,
+    tolerance: float,
+    pairs_per_entry: int = 32,
 ) -> DataFrame:
     """For each ``query``, a ``target`` and their exact ``similarity``, if that is high enough.
 
@@ -23,32 +34,30 @@ def nearest_sets(
 
     1. Sets that differ only in tokens the other side never uses, such as build ids, are merged.
     2. Each query is compared with one target from each of its few MinHash buckets.
-    3. Queries whose match is not yet provably good enough get an exact prefix-filter search
-       (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007) for a better one.
+    3. Queries whose match is not yet provably good enough get an exact search for a better one.
+       ``pairs_per_entry`` tunes its cost and has no effect on the guarantee.
     """
-    sets = _with_shared_tokens(
-        queries.withColumn("is_query", F.lit(True)).unionByName(
-            targets.withColumn("is_query", F.lit(False))
-        ),
-        min_similarity,
+    both_sides = queries.withColumn("is_query", F.lit(True)).unionByName(
+        targets.withColumn("is_query", F.lit(False))
+    )
+    sets = _with_shared_tokens(both_sides, min_similarity)
+    shapes = stage(
+        sets.groupBy("is_query", *_SHAPE)
+        .agg(F.min("id").alias("id"))
+        .repartition(shuffle_partitions(sets.sparkSession), "id")
     )
-    query_sets = sets.where("is_query").select("name", "shared", "size")
-    query_shapes = query_sets.drop("name").distinct()
-    target_shapes = (
-        sets.where(~F.col("is_query"))
-        .groupBy("shared")
-        .agg(F.min(F.struct("size", "name")).alias("smallest"))
-        .select("shared", "smallest.*")
-        .toDF("target_shared", "target_size", "target")
+    guesses = stage(_guess(shapes))
+    found = F.when(F.col("is_query"), F.col("similarity"))
+    searchers = shapes.join(guesses, _SHAPE, "left").select(
+        *shapes.columns, (F.greatest(found, F.lit(min_similarity)) + tolerance).alias("needed")
     )
-    guesses = stage(_bucket_matches(query_shapes, target_shapes))
-    needed = F.greatest("similarity", F.lit(min_similarity)) + tolerance
-    open_queries = query_shapes.join(guesses, ["shared", "size"], "left").select(
-        "shared", "size", needed.alias("needed")
+    matches = _best(guesses.unionByName(_search(searchers, pairs_per_entry)))
+    named = lookup(
+        matches.where(F.col("similarity") >= min_similarity),
+        sets.select("id", "name").toDF("target_id", "target"),
+        ["target_id"],
     )
-    improved = _prefix_matches(open_queries, target_shapes, min_similarity + tolerance)
-    matches = _best(guesses.unionByName(improved)).where(F.col("similarity") >= min_similarity)
-    return lookup(query_sets, matches, ["shared", "size"]).select(
+    return lookup(sets.where("is_query"), named, _SHAPE).select(
         F.col("name").alias("query"), "target", "similarity"
     )
 
@@ -70,46 +79,93 @@ def _with_shared_tokens(sets: DataFrame, min_similarity: float) -> DataFrame:
     )
     return stage(
         numbered.join(shared, "id")
-        .select("name", "is_query", "shared", F.size("tokens").alias("size"))
+        .select("id", "name", "is_query", "shared", F.size("tokens").alias("size"))
         .where(F.size("shared") >= F.col("size") * min_similarity - _SLACK)
     )
 
 
-def _bucket_matches(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    def buckets(tokens: str) -> Column:
-        def sketch(length: Column) -> Column:
-            hashes = F.transform(tokens, lambda token: F.xxhash64(token, length))
-            return F.xxhash64(F.slice(F.sort_array(hashes), 1, length))
-
-        return F.explode(F.transform(F.lit(list(_SKETCH_LENGTHS)), sketch))
-
-    representatives = (
-        targets.withColumn("bucket", buckets("target_shared"))
-        .groupBy("bucket")
-        .agg(F.min(F.struct("target_size", "target_shared", "target")).alias("smallest"))
-        .select("bucket", "smallest.*")
-    )
-    probes = queries.withColumn("bucket", buckets("shared"))
-    return _best(_scored(lookup(probes, representatives, ["bucket"])))
-
-
-def _prefix_matches(queries: DataFrame, targets: DataFrame, least_needed: float) -> DataFrame:
-    """Two sets that are similar enough must share one of the few rarest tokens of each."""
+def _guess(shapes: DataFrame) -> DataFrame:
+    def sketch(length: Column) -> Column:
+        hashes = F.transform("shared", lambda token: F.xxhash64(token, length))
+        return F.xxhash64(F.slice(F.sort_array(hashes), 1, length))
 
-    def prefix(tokens: str, size: str, needed: Column) -> Column:
-        spare = F.size(tokens) - F.ceil(F.col(size) * needed - _SLACK).cast("int")
-        return F.explode(F.slice(tokens, 1, F.greatest(spare + 1, F.lit(0))))
+    sketches = F.transform(F.lit(list(_SKETCH_LENGTHS)), sketch)
+    entries = shapes.withColumn("bucket", F.explode(sketches))
+    smallest = entries.where(~F.col("is_query")).groupBy("bucket").agg(_smallest_target())
+    return _best(_scored(lookup(entries.where("is_query"), smallest, ["bucket"])))
 
-    probes = queries.withColumn("token", prefix("shared", "size", F.col("needed")))
-    index = targets.withColumn("token", prefix("target_shared", "target_size", F.lit(least_needed)))
-    return _best(_scored(lookup(probes, index, ["token"])))
 
+def _search(shapes: DataFrame, pairs_per_entry: int) -> DataFrame:
+    """Matches that include each query's best one, if that reaches the similarity it ``needed``.
 
-def _scored(pairs: DataFrame) -> DataFrame:
-    common = F.size(F.array_intersect("shared", "target_shared"))
-    return pairs.withColumn("similarity", common / (F.col("size") + F.col("target_size") - common))
+    Two sets that are similar enough have their rarest common token among the first few of each
+    (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007), so a set enters one bucket per
+    such token. A bucket with many pairs is not joined but split by the next common token, again and
+    again. Of its pairs that have no further common token, the best are with its smallest target.
+    """
+    is_query, needed = F.col("is_query"), F.col("needed")
+    splitting = shapes.withColumns({name: F.lit(0) for name in ("bucket", "passed", "other_size")})
+    matches = []
+    for depth in count(1):
+        choices = F.slice("shared", F.col("passed") + 1, _num_choices(depth))
+        entries = stage(
+            splitting.select("*", F.posexplode(choices).alias("skipped", "token")).select(
+                *shapes.columns,
+                "other_size",
+                F.xxhash64("bucket", "token").alias("bucket"),
+                (F.col("passed") + F.col("skipped") + 1).alias("passed"),
+            )
+        )
+        pairs = F.count_if(is_query) * F.count_if(~is_query)
+        buckets = stage(
+            entries.groupBy("bucket")
+            .agg(
+                _smallest_target(),
+                F.min(F.when(is_query, F.col("size"))).alias("least_size"),
+                F.min(F.when(is_query, needed)).alias("least_needed"),
+                (pairs > pairs_per_entry * F.sum(_num_choices(depth + 1))).alias("is_crowded"),
+            )
+            .dropna()
+        )
+        quiet = lookup(entries, buckets.where(~F.col("is_crowded")), ["bucket"], "left_semi")
+        crowded = lookup(entries, buckets.where("is_crowded"), ["bucket"])
+        quiet_targets = quiet.where(~is_query).select("bucket", _as_target().alias("target"))
+        for compared in (lookup(entries, quiet_targets, ["bucket"]), crowded):
+            matches.append(_scored(compared.where(is_query), at_least=needed - _SLACK))
+        if buckets.where("is_crowded").isEmpty():
+            return reduce(DataFrame.unionByName, matches)
+        splitting = crowded.withColumns(
+            {
+                "needed": F.greatest(needed, "least_needed"),
+                "other_size": F.when(is_query, F.col("target.size")).otherwise(F.col("least_size")),
+            }
+        )
+
+
+def _num_choices(depth: int) -> Column:
+    """How many of a set's remaining tokens can be common token number ``depth`` of a good pair."""
+    size, needed = F.col("size"), F.col("needed")
+    overlap = F.greatest(needed * size, needed / (1 + needed) * (size + F.col("other_size")))
+    still_due = F.greatest(F.ceil(overlap - _SLACK).cast("int") - depth, F.lit(0))
+    return F.greatest(F.size("shared") - F.col("passed") - still_due, F.lit(0))
+
+
+def _as_target() -> Column:
+    return F.when(~F.col("is_query"), F.struct("size", "shared", "id"))
+
+
+def _smallest_target() -> Column:
+    return F.min(_as_target()).alias("target")
+
+
+def _scored(pairs: DataFrame, at_least: Column | float = 0.0) -> DataFrame:
+    common = F.size(F.array_intersect("shared", "target.shared"))
+    similarity = common / (F.col("size") + F.col("target.size") - common)
+    return pairs.where(similarity >= at_least).select(
+        *_SHAPE, similarity.alias("similarity"), F.col("target.id").alias("target_id")
+    )
 
 
-def _best(pairs: DataFrame) -> DataFrame:
-    best = F.max(F.struct("similarity", "target")).alias("best")
-    return pairs.groupBy("shared", "size").agg(best).select("shared", "size", "best.*")
+def _best(matches: DataFrame) -> DataFrame:
+    best = F.max(F.struct("similarity", "target_id")).alias("best")
+    return matches.groupBy(*_SHAPE).agg(best).select(*_SHAPE, "best.*")

@@ -39,12 +39,12 @@ def store_events(
         raise UnreadableTimeError(
             f"export {bad.export_id}, row {bad.seq}: {bad.event_time!r} is not an ISO-8601 time"
         )
-    write_dataset(unreadable, output_dir, "quarantine")
+    write_dataset(unreadable, output_dir, "quarantine", replace=True)
     by_day = localise(events, zone).hint("rebalance", "local_day")
-    return write_dataset(by_day, output_dir, "events", split_by="local_day")
+    return write_dataset(by_day, output_dir, "events", split_by="local_day", replace=True)
 
 
 def split_by_severity(events: DataFrame, output_dir: str) -> DataFrame:
     """Write the events, cells unchanged, to ``by_severity/severity=<level>`` and return them."""
     graded = events.drop("ts").where(has_known_severity())
-    return write_dataset(graded, output_dir, "by_severity", split_by="severity")
+    return write_dataset(graded, output_dir, "by_severity", split_by="severity", replace=True)

@@ -55,7 +55,7 @@ def train_browser_model(sightings: DataFrame, model_path: str) -> None:
                 inputCol="prediction", outputCol="predicted_browser", labels=browsers.labels
             ),
         ]
-    Pipeline(stages=stages).fit(examples).write().overwrite().save(model_path)
+    Pipeline(stages=stages).fit(examples).save(model_path)
 
 
 def predict_browsers(agents: DataFrame, model_path: str) -> DataFrame:

@@ -49,7 +49,7 @@ def train_return_model(examples: DataFrame, model_path: str) -> None:
     model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(
         _vectorised(stage(labelled.unionByName(undecided)))
     )
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
 
 
 def predict_returns(cases: DataFrame, model_path: str) -> DataFrame:

@@ -70,4 +70,4 @@ def write_reports(exports: Exports, output_dir: str, file_format: str = "parquet
     An input that lacks a column raises ``MissingColumnsError`` before earlier output is touched.
     """
     reports = build_reports(exports.events, exports.meta, exports.protectors, exports.rules)
-    return write_dataset(reports, output_dir, "reports", file_format=file_format)
+    return write_dataset(reports, output_dir, "reports", file_format=file_format, replace=True)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.functions.cells import SEVERITY_COLUMNS
-from moatwatch.sources.sinks import write_dataset
+from moatwatch.session import shuffle_partitions
+from moatwatch.sources.sinks import replacing_writer
 
 # From no events to the most that any bin of the severity has.
 _BARS = "·▁▂▃▄▅▆▇█"
@@ -36,9 +37,11 @@ def render_documents(reports: DataFrame) -> DataFrame:
 
 
 def write_documents(reports: DataFrame, output_dir: str) -> DataFrame:
-    """Write each document to ``documents/export_id=<id>`` and return them as written."""
-    documents = render_documents(reports)
-    return write_dataset(documents, output_dir, "documents", "export_id", "text", wholetext=True)
+    """Write each document to ``documents/export_id=<id>`` and return them."""
+    spread = reports.repartition(shuffle_partitions(reports.sparkSession), "export_id")
+    writer = replacing_writer(render_documents(spread), output_dir, "documents")
+    writer.partitionBy("export_id").text(f"{output_dir}/documents")
+    return render_documents(reports)
 
 
 def _escaped(text: Column) -> Column:

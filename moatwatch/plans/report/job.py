@@ -50,7 +50,7 @@ def run_report_job(
     # Checks and sections make many passes, so the CSV text and the times are parsed only once.
     parsed = {kind: stage(rows) for kind, rows in tables.items()}
     meta = records.typed_meta(parsed["meta"])
-    status = write_dataset(_validate(folders, parsed, meta), output_dir, "status")
+    status = write_dataset(_validate(folders, parsed, meta), output_dir, "status", replace=True)
     good = status.where(F.col("status") == "ok").select("export_id")
     reports = build_reports(
         parsed["events"],
@@ -59,7 +59,7 @@ def run_report_job(
         records.typed_rules(parsed["rules"], mode_labels),
         top_size,
     )
-    saved = write_dataset(reports, output_dir, "reports", file_format=report_format)
+    saved = write_dataset(reports, output_dir, "reports", file_format=report_format, replace=True)
     if documents:
         write_documents(saved, output_dir)
     summaries = _summarise(saved)

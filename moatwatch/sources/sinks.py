@@ -1,7 +1,8 @@
 """Result datasets.
 
-A job is given an output folder and writes datasets of fixed names inside it. A rerun replaces
-those datasets and leaves the rest of the folder alone.
+A job is given an output folder and writes datasets of fixed names inside it. An existing dataset
+is an error, except for jobs that are meant to be rerun in place. Even those replace only what the
+library wrote itself, which it knows by a marker file next to the dataset.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from moatwatch.folders import Folder
 from moatwatch.functions.csv_text import join_cells
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import position_in_partition
@@ -26,13 +28,15 @@ def write_dataset(
     name: str,
     split_by: str | None = None,
     file_format: str = "parquet",
-    **read_options,
+    *,
+    replace: bool = False,
 ) -> DataFrame:
     """Write a dataset, with one subfolder per value of ``split_by``, and return it as written."""
     path = f"{output_dir}/{name}"
-    _replacing(rows).save(path, format=file_format, partitionBy=split_by)
+    writer = replacing_writer(rows, output_dir, name) if replace else rows.write
+    writer.save(path, format=file_format, partitionBy=split_by)
     with batched_listing(rows.sparkSession):
-        written = rows.sparkSession.read.load(path, file_format, rows.schema, **read_options)
+        written = rows.sparkSession.read.load(path, file_format, rows.schema)
     return written.select(*rows.columns)
 
 
@@ -48,7 +52,7 @@ def write_csv_per_export(
 
     ``headers`` maps the columns to write to their headers. An export of up to ``single_file_rows``
     gets one file. A larger one is shared among tasks by range: each of its files starts with the
-    header, and they continue each other in the order of their names.
+    header, and they continue each other in the order of their names. A rerun replaces the dataset.
     """
     spark, path = rows.sparkSession, f"{output_dir}/{name}"
     records = stage(rows.select("export_id", *dict.fromkeys([*headers, *order])))
@@ -73,7 +77,8 @@ def write_csv_per_export(
         .withColumn("_position", position_in_partition())
         .select("export_id", text.alias("line"))
     )
-    _replacing(ordered).partitionBy("export_id").text(path, lineSep=CSV_LINE_END)
+    writer = replacing_writer(ordered, output_dir, name)
+    writer.partitionBy("export_id").text(path, lineSep=CSV_LINE_END)
     with batched_listing(spark):
         written = spark.read.csv(
             path,
@@ -87,6 +92,12 @@ def write_csv_per_export(
     return written.select("export_id", *headers).fillna("")
 
 
-def _replacing(rows: DataFrame) -> DataFrameWriter:
+def replacing_writer(rows: DataFrame, output_dir: str, name: str) -> DataFrameWriter:
     """A writer that replaces the whole dataset, even in a session set to keep other partitions."""
+    folder, marker = Folder(rows.sparkSession, output_dir), f"_{name}.moatwatch"
+    present = folder.names()
+    if marker not in present:
+        if name in present:
+            raise FileExistsError(f"{output_dir}/{name} is not this job's output, so it is kept")
+        folder.publish_text(marker, "")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moatwatch.sources.layout import FILE_NAMES
+from moatwatch.operators.rows import drop_nearby_repeats
+from moatwatch.sources.deliveries import is_file_of
+from moatwatch.sources.layout import FILE_NAMES, KINDS
 from moatwatch.sources.store import Snapshot, StoredTable, by_export
 from moatwatch.streaming.jobs import LiveTable
 
@@ -29,8 +31,7 @@ class ExportArrivals(LiveTable):
         )
         ready_at = F.when(F.size(missing) == 0, F.greatest(*first_received.values()))
         return (
-            feed.drop("csv_text")
-            .where(F.col("file_name").isin(*first_received))
+            drop_nearby_repeats(feed.drop("csv_text").where(is_file_of(*KINDS)))
             .dropDuplicates(["file_id"])
             .groupBy("export_id")
             .agg(

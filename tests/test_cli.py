@@ -7,6 +7,7 @@ import pytest
 
 from moatwatch.catalog import QUERIES, STORED_TABLES, STREAMS
 from moatwatch.cli import main
+from moatwatch.sources.tables import read_events
 from tests.support import rows_of
 from tests.tables import as_csv, as_table, event, period, write_export
 
@@ -18,7 +19,8 @@ def test_report_on_a_single_export_with_its_own_file_names(tmp_path):
     write_export(source, events=None)
     (source / "log 1.csv").write_bytes(as_csv("events", [event(severity="high")] * 2).encode())
 
-    assert main(["report", str(source), str(output), "--events", "log 1.csv", "--user-agents"]) == 0
+    options = ["--events", "log 1.csv", "--user-agents", "--documents"]
+    assert main(["report", str(source), str(output), *options]) == 0
     report = json.loads(b"".join(path.read_bytes() for path in output.glob("reports/*.json")))
     assert (report["export_id"], report["num_of_high_attacks"]) == ("march", 2)
     assert report["protectors"][0]["rules"] == [
@@ -26,6 +28,8 @@ def test_report_on_a_single_export_with_its_own_file_names(tmp_path):
     ]
     (agents,) = output.glob("user_agents/export_id=march/part-*")
     assert agents.read_bytes() == b"EVENT_ID;CLIENT_USERAGENT;count\r\nscan;probe/1.0;2\r\n"
+    (document,) = output.glob("documents/export_id=march/part-*")
+    assert document.read_bytes().startswith(b"# Attacks on shop.example")
 
 
 def test_a_failed_export_sets_the_exit_status(tmp_path, capsys):
@@ -41,6 +45,17 @@ def test_ingest(spark, tmp_path):
         assert spark.read.parquet(str(tmp_path / dataset)).count() == 1
 
 
+def test_import_appends_only_new_exports_and_makes_them_queryable(spark, tmp_path):
+    source, folder = tmp_path / "exports", str(tmp_path / "data")
+    for export_id, kinds in ((20, "ab"), (3, "cde"), (10, "f")):
+        write_export(source / str(export_id), events=as_csv("events", [event(0, k) for k in kinds]))
+        if export_id != 3:
+            main(["import", str(source), folder])
+    events = read_events(spark, folder).select("seq", "export_id", "attack_type")
+    assert rows_of(events) == list(zip(range(1, 7), [20, 20, 3, 3, 3, 10], "abcdef"))
+    assert QUERIES["active_rules"](spark, folder).count() == 3
+
+
 def test_query_load_and_update(spark, data, tmp_path):
     folder, output = data(events=[event()], meta=[period()]), str(tmp_path)
     main(["query", "severity_counts", folder, output])

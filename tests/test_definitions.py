@@ -1,5 +1,8 @@
 """Every exact query returns what its SQL states, and every query copes with no input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from moatwatch.catalog import QUERIES
@@ -17,13 +20,34 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(spark, awkward_dir, empty_dir, request):
+    """The selected tests' queries, run side by side because each keeps only one core busy."""
+    folders = {test_awkward_input: awkward_dir, test_empty_input: empty_dir}
+
+    def run(test) -> pa.Table:
+        query = QUERIES[test.callspec.params["name"]]
+        return query(spark.newSession(), folders[test.function]).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        # Tiny pieces, so that ordered groups are cut here as they are on large input.
+        patch.setattr("moatwatch.operators.sequences.ROWS_PER_PIECE", 7)
+        selected = [test for test in request.session.items if test.function in folders]
+        yield {test: pool.submit(run, test) for test in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(runs, request):
+    return runs[request.node].result()
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_awkward_input(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir).toArrow()
+def test_awkward_input(result, awkward_dir, name):
     assert result.num_rows > 0
     assert_matches_definition(result, QUERIES[name], awkward_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_input(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_input(result, name):
+    assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -50,3 +50,11 @@ def test_a_new_split_replaces_the_old_and_leaves_other_files_alone(spark, folder
     high = read_rows(folder, "events")[1]
     del high["event_severity"]
     assert_same_rows(spark.read.parquet(str(tmp_path / "by_severity/severity=high")), [high])
+
+
+def test_a_folder_that_the_library_did_not_write_is_never_replaced(spark, folder, tmp_path):
+    (tmp_path / "events").mkdir()
+    (tmp_path / "events" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        store_events(read_events(spark, folder), str(tmp_path))
+    assert (tmp_path / "events" / "notes.txt").read_text() == "mine"

@@ -41,9 +41,10 @@ def series(draw):
 
 
 @pytest.fixture(params=[1, 20, 10**6], ids=["every row a cut", "some cuts", "no cuts"])
-def groups(table, series, request):
+def groups(table, series, request, monkeypatch):
+    monkeypatch.setattr("moatwatch.operators.sequences.ROWS_PER_PIECE", request.param)
     rows = table([(key, *point) for key in series for point in series[key]], "key at value")
-    return OrderedGroups(rows, ["key"], ["at"], rows_per_piece=request.param)
+    return OrderedGroups(rows, ["key"], ["at"])
 
 
 def test_neighbours_are_found_across_cuts(groups, series):
@@ -122,8 +123,8 @@ def test_frequent_sets_count_very_large_baskets_too(table, draw):
     assert_same_rows(frequent_sets(contents, ["at"], "item", 8, 4), expected)
 
 
-@pytest.mark.parametrize("tolerance", [0.0, 0.1])
-def test_nearest_sets_keep_their_guarantee_in_a_crowd(table, draw, tolerance):
+@pytest.mark.parametrize(("tolerance", "pairs_per_entry"), [(0.1, 4), (0.0, 4), (0.0, 0)])
+def test_nearest_sets_keep_their_guarantee_in_a_crowd(table, draw, tolerance, pairs_per_entry):
     def sets(prefix: str) -> dict[str, set[str]]:
         names = [f"{prefix}{number}" for number in range(250)]
         common = "abcdefghijklmnop"
@@ -137,7 +138,8 @@ def test_nearest_sets_keep_their_guarantee_in_a_crowd(table, draw, tolerance):
         return len(queries[query] & targets[target]) / max(len(either), 1)
 
     queries, targets = sets("query"), sets("target")
-    matches = rows_of(nearest_sets(as_table(queries), as_table(targets), 0.6, tolerance))
+    nearest = nearest_sets(as_table(queries), as_table(targets), 0.6, tolerance, pairs_per_entry)
+    matches = rows_of(nearest)
     found = {query: value for query, _, value in matches}
     assert len(found) == len(matches)
     assert all(value == similarity(query, target) >= 0.6 for query, target, value in matches)

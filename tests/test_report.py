@@ -193,5 +193,5 @@ def test_documents_show_every_section_and_defuse_markup(spark, data):
         "| 192.0.2.1 | 3 | 100.0% |",
         "| Norland | 3 | 100.0% |",
     } <= set(document.splitlines())
-    assert document.endswith("### sql\\_guard: on\n- scan: Мониторинг\n\n### xss: off\n")
+    assert document.endswith("### sql\\_guard: on\n- scan: Мониторинг\n\n### xss: off")
     assert "| high | 0 |  |" in without_events
