@@ -15,6 +15,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     otherwise shuffles both and splits oversized partitions. But it refuses to split when a side
     arrives already partitioned by the keys, as an aggregate does, or when the next aggregate means
     to reuse the join's partitioning. Joining on a hash of the keys as well rules out both cases.
+
+    Stage a table that is derived from large input. Spark then knows its size in advance, and does
+    not shuffle the rows before finding out that it could have broadcast the table.
     """
     # Equal numbers of different widths hash differently, so both sides use the types of ``rows``.
     route = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))

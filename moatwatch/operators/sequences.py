@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moatwatch.functions.numbers import div
 
-ROWS_PER_PIECE = 2**15
+ROWS_PER_PIECE = 2**13
 
 # Bounds what is collected and sent to the tasks. Beyond it, pieces grow instead.
 MAX_CUTS = 2**16

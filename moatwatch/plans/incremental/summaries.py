@@ -8,6 +8,7 @@ from moatwatch.functions.measures import count_events, count_high, totals
 from moatwatch.functions.times import local_day
 from moatwatch.operators.joins import lookup
 from moatwatch.plans.incremental.loads import IncrementalJob
+from moatwatch.plans.report.applications import fullest_exports
 from moatwatch.plans.report.attacks import count_severities
 from moatwatch.sources.records import Exports, timed, with_application
 from moatwatch.sources.store import Snapshot, StoredTable, by_day, by_week
@@ -65,11 +66,5 @@ class DailyRollup(IncrementalJob):
 
 def _fullest_per_day(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     rows = stored.unionByName(incoming)
-    day = ["webapp_id", "local_day"]
-    sources = (
-        rows.groupBy(*day, "export_id")
-        .agg(*totals("num_of_events"))
-        .groupBy(*day)
-        .agg(F.max_by("export_id", F.struct("num_of_events", "export_id")).alias("export_id"))
-    )
-    return lookup(rows, sources, [*day, "export_id"], "left_semi").hint("rebalance", "local_day")
+    sources = fullest_exports(rows)
+    return lookup(rows, sources, sources.columns, "left_semi").hint("rebalance", "local_day")

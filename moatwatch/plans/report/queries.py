@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moatwatch.operators.ranking import with_share
-from moatwatch.plans.report import attacks, dataset, documents, protection, timeline
+from moatwatch.plans.report import applications, attacks, dataset, documents, protection, timeline
 from moatwatch.plans.report.job import run_report_job
 from moatwatch.sources.deliveries import unpack_deliveries
 from moatwatch.sources.records import EVENT_CELLS
@@ -32,6 +32,11 @@ def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.write_documents(reports, new_folder(spark, "documents"))
 
 
+def application_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report record per application over all its exports, with overlaps counted once."""
+    return applications.build_application_reports(read_exports(spark, data_dir))
+
+
 def report_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application and the printed period that head each report."""
     return dataset.headers(read_exports(spark, data_dir).meta)

@@ -21,8 +21,8 @@ WHOLE_FILE_LIMIT = 32 * 1024 * 1024
 class ExportFolders:
     """Reads the export files in a folder and in all folders below it.
 
-    An export's id is the name of the folder that holds its files, cast to ``id_type``, so these
-    names must be unique. A file of up to ``whole_file_limit`` bytes is parsed in one piece, with no
+    An export's id is the path of its folder below the top one, or else the top folder's own name,
+    cast to ``id_type``. A file of up to ``whole_file_limit`` bytes is parsed in one piece, with no
     shuffle. A larger one is split among tasks, even if its cells hold line breaks.
     """
 
@@ -37,6 +37,7 @@ class ExportFolders:
         self.file_names = {**FILE_NAMES, **file_names}
         self._spark = spark
         self._path = path
+        self._top_depth = F.size(_names(F.lit(Folder(spark, path).uri)))
         self._id_type = id_type
         self._whole_file_limit = whole_file_limit
         self._large: dict[str, DataFrame | None] = {}
@@ -51,11 +52,10 @@ class ExportFolders:
         # A scan gives no row for an empty file, so the names come from the scan's own file list.
         paths = pa.table({"path": pa.array(self._contents.inputFiles(), pa.string())})
         path = F.col("path")
-        name = _path_part(path, -1).alias("file_name")
-        top_folder = F.lit(Folder(self._spark, self._path).uri)
+        name = F.element_at(_names(path), -1).alias("file_name")
         return (
             self._spark.createDataFrame(paths)
-            .where(name.isin(*self.file_names.values()) | (_depth(path) > _depth(top_folder) + 1))
+            .where(name.isin(*self.file_names.values()) | (self._levels_down(path) > 0))
             .select(self._export_id(path), name, path)
         )
 
@@ -90,14 +90,19 @@ class ExportFolders:
         with batched_listing(self._spark):
             return self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
 
+    def _levels_down(self, path: Column) -> Column:
+        return F.size(_names(path)) - self._top_depth - 1
+
     def _export_id(self, path: Column) -> Column:
-        return _path_part(path, -2).cast(self._id_type).alias("export_id")
+        levels = F.greatest(self._levels_down(path), F.lit(1))
+        folders = F.slice(_names(path), -levels - 1, levels)
+        return F.array_join(folders, "/").cast(self._id_type).alias("export_id")
 
     def _only(self, scan: DataFrame, kind: str, large: bool, *columns: Column) -> DataFrame:
         """Filters on file metadata are applied to the file list, so other files are not opened."""
         path = F.col("_metadata.file_path")
         is_large = F.col("_metadata.file_size") > self._whole_file_limit
-        wanted = (_path_part(path, -1) == self.file_names[kind]) & (is_large == large)
+        wanted = (F.element_at(_names(path), -1) == self.file_names[kind]) & (is_large == large)
         return scan.where(wanted).select(self._export_id(path), *columns)
 
     def _small_layouts(self, kind: str) -> DataFrame:
@@ -109,8 +114,7 @@ class ExportFolders:
         """The assembled records of a kind's large files, or None if it has no such files."""
         if kind not in self._large:
             has_none = self._only(self._contents, kind, True).isEmpty()
-            records = None if has_none else stage(assemble_records(self._large_lines(kind)))
-            self._large[kind] = records
+            self._large[kind] = None if has_none else assemble_records(self._large_lines(kind))
         return self._large[kind]
 
     def _large_lines(self, kind: str) -> DataFrame:
@@ -121,14 +125,10 @@ class ExportFolders:
     def _large_layouts(self, kind: str) -> DataFrame:
         headers = self._large_records(kind).where(F.col("seq") == 0)
         layouts = csv_files.with_layout(headers, F.col("record"), F.lit(list(HEADERS[kind])))
-        return layouts.select("export_id", *csv_files.LAYOUT_COLUMNS)
-
-
-def _depth(uri: Column) -> Column:
-    return F.regexp_count(uri, F.lit("[^/]+"))
+        return stage(layouts.select("export_id", *csv_files.LAYOUT_COLUMNS))
 
 
-def _path_part(uri: Column, index: int) -> Column:
-    """One name in a file's address, counted from the end, with its percent escapes undone."""
-    escaped = F.element_at(F.split(uri, "/"), index)
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+def _names(uri: Column) -> Column:
+    """The names along an address, with its percent escapes undone."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.array_remove(F.split(decoded, "/"), "")

@@ -29,7 +29,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     is_open = F.when(begins_inside, F.col("open_if_inside")).otherwise(F.col("open_if_outside"))
     was_open = F.when(begins_inside, F.col("was_if_inside")).otherwise(F.col("was_if_outside"))
     done = F.when(begins_inside, F.col("done_if_inside")).otherwise(F.col("done_if_outside"))
-    placed = lookup(progress, _block_starts(progress), _BLOCK).select(
+    placed = lookup(progress, stage(_block_starts(progress)), _BLOCK).select(
         "export_id",
         (F.col("done_before") + done - (~is_open).cast("int")).alias("seq"),
         F.struct("block", "line_id", "line").alias("piece"),

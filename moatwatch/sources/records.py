@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.functions import cells, times
@@ -40,6 +40,11 @@ def as_raw_events(events: DataFrame) -> DataFrame:
     return events.drop("ts").withColumnsRenamed({typed: raw for raw, typed in EVENT_NAMES.items()})
 
 
+def num_bins(days: Column, bins_per_day: int = BINS_PER_DAY, min_bins: int = MIN_BINS) -> Column:
+    """The number of bins in the timeline of a period of so many days."""
+    return F.greatest(days * bins_per_day, F.lit(min_bins))
+
+
 def typed_meta(
     raw: DataFrame, bins_per_day: int = BINS_PER_DAY, min_bins: int = MIN_BINS
 ) -> DataFrame:
@@ -58,7 +63,7 @@ def typed_meta(
         "start_date": times.format_report_date(start),
         "end_date": times.format_report_date(end),
         "range_days": days,
-        "num_bins": F.greatest(days * bins_per_day, F.lit(min_bins)),
+        "num_bins": num_bins(days, bins_per_day, min_bins),
     }
     return (
         first_rows(raw, ["export_id"], "seq", list(HEADERS["meta"].values()))

@@ -56,7 +56,8 @@ def write_csv_per_export(
     """
     spark, path = rows.sparkSession, f"{output_dir}/{name}"
     records = stage(rows.select("export_id", *dict.fromkeys([*headers, *order])))
-    exports = records.groupBy("export_id").agg((F.count("*") > single_file_rows).alias("is_large"))
+    is_large = (F.count("*") > single_file_rows).alias("is_large")
+    exports = stage(records.groupBy("export_id").agg(is_large))
     lines = (
         lookup(records, exports, ["export_id"])
         .withColumn("is_record", F.lit(True))

@@ -1,5 +1,5 @@
 """Live tables and feeds on Structured Streaming.
 
-Exports arrive weeks late and out of order, so no job drops late rows. Results depend neither on
-how the input is cut into batches nor on stops and restarts.
+Exports arrive weeks late and out of order, so no job drops late rows unless told to. Results depend
+neither on how the input is cut into batches nor on stops and restarts.
 """

@@ -14,12 +14,15 @@ from moatwatch.operators.time_windows import activity_slots, with_shared_session
 from moatwatch.plans.policy.effect import ATTACK, deciding_rules, is_blocked
 from moatwatch.sources.records import Exports, attributed, timed
 from moatwatch.sources.store import Snapshot, StoredTable, by_export, by_week, parts_of
-from moatwatch.streaming.jobs import LiveTable, StreamingJob
+from moatwatch.streaming.jobs import LiveTable, StreamingJob, within_lateness
 from moatwatch.workspace import stage
 
 
 class BurstAlerts(LiveTable):
-    """Five-minute windows, one starting every minute, in which an address sent many events."""
+    """Five-minute windows, one starting every minute, in which an address sent many events.
+
+    Every window stays in Spark's state, unless ``max_lateness`` is given.
+    """
 
     table = StoredTable(
         "burst_alerts",
@@ -28,13 +31,16 @@ class BurstAlerts(LiveTable):
         by_week("window_start"),
     )
 
-    def __init__(self, spark: SparkSession, path: str, min_events: int = 30):
+    def __init__(
+        self, spark: SparkSession, path: str, min_events: int = 30, max_lateness: str | None = None
+    ):
         super().__init__(spark, path)
+        self.max_lateness = max_lateness
         self.min_events = min_events
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return (
-            attributed(feed)
+            within_lateness(attributed(feed), self.max_lateness)
             .groupBy("export_id", "client_ip", F.window("ts", "5 minutes", "1 minute"))
             .agg(count_events(), count_high())
             .where(F.col("num_of_events") >= self.min_events)

@@ -1,28 +1,34 @@
 """A feed of typed events without repeated log lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from moatwatch.operators.rows import drop_nearby_repeats
 from moatwatch.sources.layout import as_schema, raw_columns
 from moatwatch.sources.records import EVENT_CELLS, as_raw_events, timed
-from moatwatch.streaming.jobs import StreamingJob
+from moatwatch.streaming.jobs import StreamingJob, within_lateness
 
 
 class DistinctEvents(StreamingJob):
     """Appends each distinct event of an export to ``events`` once, however late its repeats are.
 
     Rows with unreadable times go unchanged to ``quarantine``. An agent can be thousands of
-    characters long, so the state remembers the SHA-256 digest of an event's cells.
+    characters long, so the state remembers the SHA-256 digest of an event's cells. It does so for
+    ever, unless ``max_lateness`` is given.
     """
 
     columns = {"export_id": "bigint", "ts": "timestamp", **dict.fromkeys(EVENT_CELLS, "string")}
 
+    def __init__(self, spark: SparkSession, path: str, max_lateness: str | None = None):
+        super().__init__(spark, path)
+        self.max_lateness = max_lateness
+
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         digest = F.unhex(F.sha2(F.to_json(F.array(*EVENT_CELLS)), 256))
         distinct = (
             drop_nearby_repeats(timed(feed).select(*self.columns))
+            .transform(within_lateness, self.max_lateness)
             .withColumn("digest", digest)
             .dropDuplicates(["export_id", "ts", "digest"])
             .drop("digest")

@@ -11,7 +11,7 @@ from moatwatch.sources.records import Exports
 from moatwatch.sources.store import Snapshot, Store, StoredTable
 from moatwatch.workspace import stage, temporary_folders
 
-# Late rows always count, so state is never evicted and must not live on the heap.
+# By default late rows always count, so state is never evicted and must not live on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +21,11 @@ STATE_SETTINGS = {
 }
 
 
+def within_lateness(events: DataFrame, max_lateness: str | None) -> DataFrame:
+    """Given an interval such as ``"30 days"``, let Spark drop older events and their state."""
+    return events.withWatermark("ts", max_lateness) if max_lateness else events
+
+
 class StreamingJob(ABC):
     """A job that keeps its output and its progress in one folder, and resumes from there."""
 

@@ -185,7 +185,7 @@ def test_report_job_records_why_exports_fail_and_drops_their_earlier_reports(spa
     run_report_job(spark, str(source), str(output), report_format="json")
 
     assert rows_of(spark.read.parquet(str(output / "status"))) == [
-        ("café + 100%", "ok", ()),
+        ("2024/café + 100%", "ok", ()),
         (
             "partial",
             "failed",
@@ -198,7 +198,7 @@ def test_report_job_records_why_exports_fail_and_drops_their_earlier_reports(spa
         ("spoiled", "failed", ("events.csv has unreadable times: 1, the first in record 2",)),
     ]
     lines = b"".join(path.read_bytes() for path in output.glob("reports/*.json")).splitlines()
-    assert [json.loads(line)["export_id"] for line in lines] == ["café + 100%"]
+    assert [json.loads(line)["export_id"] for line in lines] == ["2024/café + 100%"]
     assert not (output / "user_agents").exists()
 
 

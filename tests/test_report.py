@@ -195,3 +195,25 @@ def test_documents_show_every_section_and_defuse_markup(spark, data):
     } <= set(document.splitlines())
     assert document.endswith("### sql\\_guard: on\n- scan: Мониторинг\n\n### xss: off")
     assert "| high | 0 |  |" in without_events
+
+
+def test_overlapping_exports_give_the_report_of_one_long_export(spark, data):
+    history = [
+        event(hour * HOUR, f"type {hour % 13}", ["low", "high"][hour % 2], f"192.0.2.{hour % 17}")
+        for hour in range(0, 10 * 24, 3)
+    ]
+    current = {
+        "protectors": [protector("http", export_id=2)],
+        "rules": [rule("http", "new", export_id=2)],
+    }
+    whole = data(
+        events=[{**row, "export_id": 2} for row in history], meta=[period(2, days=10)], **current
+    )
+    in_parts = data(
+        events=[*history[:52], *({**row, "export_id": 2} for row in history[28:])],
+        meta=[period(1, webapp="old name"), period(2, first_day=3), period(3, webapp_id="")],
+        protectors=[protector("xss"), *current["protectors"]],
+        rules=[rule("http", "old"), *current["rules"]],
+    )
+    ((_, *expected),) = rows_of(queries.report_dataset(spark, whole))
+    assert rows_of(queries.application_report(spark, in_parts)) == [("shop", *expected)]

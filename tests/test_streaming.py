@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from moatwatch.catalog import QUERIES, STREAMS
 from moatwatch.folders import Folder
 from moatwatch.sources.tables import read_exports, table_path
-from moatwatch.streaming.alerts import AttackWaves
+from moatwatch.streaming.alerts import AttackWaves, BurstAlerts
 from moatwatch.streaming.dedup import DistinctEvents
 from moatwatch.streaming.feeds import open_feed, replay
 from moatwatch.streaming.jobs import LiveTable
@@ -63,6 +63,13 @@ def test_a_late_event_joins_two_waves(spark, tmp_path, deliver):
     ]
 
 
+@pytest.mark.parametrize(("job_type", "rows_per_burst"), [(BurstAlerts, 5), (DistinctEvents, 1)])
+def test_lateness_can_be_limited(spark, tmp_path, deliver, job_type, rows_per_burst):
+    job = job_type(spark, str(tmp_path / "job"), max_lateness="2 hours")
+    deliver(job, [event(10 * 3600)] * 30)
+    assert deliver(job, [event(9 * 3600), event(0)] * 30).count() == 2 * rows_per_burst
+
+
 def test_an_address_enters_the_list_with_its_earlier_events(spark, tmp_path, deliver):
     job = DailyTopIps(spark, str(tmp_path / "job"))
     workspace = Path(shared_folder(spark))
