@@ -15,13 +15,22 @@ def has_definition(query: Callable) -> bool:
 
 
 def sql_definition(query: Callable) -> str:
-    """The query's statement, complete and ready to run on the raw tables."""
-    return over_typed_records(_definition_file(query).read_text("utf-8"))
+    """The query's statement, complete and ready to run on the raw tables.
+
+    A statement that uses ``delivered_files`` gets its raw tables from the delivered CSV files.
+    """
+    statement = _definition_file(query).read_text("utf-8")
+    complete = over_typed_records(statement)
+    return _after("delivered_records", complete) if "delivered_files" in statement else complete
 
 
 def over_typed_records(statement: str) -> str:
     """The statement, preceded by the typed views of the raw tables that all definitions share."""
-    shared = files("moatwatch.sources") / "sql" / "typed_records.sql"
+    return _after("typed_records", statement)
+
+
+def _after(views: str, statement: str) -> str:
+    shared = files("moatwatch.sources") / "sql" / f"{views}.sql"
     return f"{shared.read_text('utf-8')}SELECT * FROM (\n{statement})"
 
 

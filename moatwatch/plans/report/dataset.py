@@ -8,6 +8,7 @@ from moatwatch.operators.ranking import TOP_SIZE, with_share
 from moatwatch.plans.report import attacks, protection, timeline
 from moatwatch.sources.records import Exports
 from moatwatch.sources.sinks import write_dataset
+from moatwatch.workspace import temporary_folders
 
 
 def headers(meta: DataFrame) -> DataFrame:
@@ -64,6 +65,7 @@ def build_reports(
     return reports.withColumns({name: F.coalesce(name, F.array()) for name in sections})
 
 
+@temporary_folders()
 def write_reports(exports: Exports, output_dir: str, file_format: str = "parquet") -> DataFrame:
     """Write the ``reports`` dataset and return it as written.
 

@@ -16,9 +16,10 @@ from moatwatch.sources import records
 from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.layout import FILE_NAMES, KINDS
 from moatwatch.sources.sinks import write_dataset
-from moatwatch.workspace import stage
+from moatwatch.workspace import stage, temporary_folders
 
 
+@temporary_folders()
 def run_report_job(
     spark: SparkSession,
     input_dir: str,

@@ -9,16 +9,16 @@ from moatwatch.sources.deliveries import unpack_deliveries
 from moatwatch.sources.records import EVENT_CELLS
 from moatwatch.sources.sinks import write_csv_per_export
 from moatwatch.sources.tables import read_deliveries, read_events, read_exports
-from moatwatch.workspace import new_folder
+from moatwatch.workspace import new_folder, temporary_folders
 
 
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the delivered CSV files, save each export's report and agent counts, and summarise."""
-    folder = new_folder(spark, "report-job")
-    unpack_deliveries(read_deliveries(spark, data_dir), f"{folder}/exports")
-    return run_report_job(
-        spark, f"{folder}/exports", f"{folder}/output", user_agents=True, id_type="bigint"
-    )
+    output_dir = new_folder(spark, "report-job")
+    with temporary_folders():
+        input_dir = new_folder(spark, "exports")
+        unpack_deliveries(read_deliveries(spark, data_dir), input_dir)
+        return run_report_job(spark, input_dir, output_dir, user_agents=True, id_type="bigint")
 
 
 def report_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

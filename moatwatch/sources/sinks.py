@@ -15,7 +15,7 @@ from moatwatch.functions.csv_text import join_cells
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import position_in_partition
 from moatwatch.session import batched_listing, shuffle_partitions
-from moatwatch.workspace import stage
+from moatwatch.workspace import stage, temporary_folders
 
 CSV_SEPARATOR = ";"
 CSV_LINE_END = "\r\n"
@@ -40,6 +40,7 @@ def write_dataset(
     return written.select(*rows.columns)
 
 
+@temporary_folders()
 def write_csv_per_export(
     rows: DataFrame,
     output_dir: str,
@@ -70,8 +71,8 @@ def write_csv_per_export(
         .when(F.col("_position") == 0, F.concat_ws(CSV_LINE_END, header, record))
         .otherwise(record)
     )
-    # The number of partitions is fixed because the cost lies in the files, not in their bytes.
     within_export = F.when(F.col("is_large"), F.struct("is_record", *order))
+    # The number of partitions is fixed because the cost lies in the files, not in their bytes.
     ordered = (
         lines.repartitionByRange(shuffle_partitions(spark), "export_id", within_export)
         .sortWithinPartitions("export_id", "is_record", *order)

@@ -9,12 +9,13 @@ from moatwatch.streaming.dedup import DistinctEvents
 from moatwatch.streaming.feeds import replay
 from moatwatch.streaming.jobs import StreamingJob
 from moatwatch.streaming.timelines import DailyTopIps, SeverityWindows
-from moatwatch.workspace import new_folder
+from moatwatch.workspace import new_folder, temporary_folders
 
 
 def _replayed(kind: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
     job = kind.create(spark, new_folder(spark, "stream"), read_exports(spark, data_dir))
-    return job.catch_up(replay(spark, job.reads, table_path(data_dir, job.reads)))
+    with temporary_folders():
+        return job.catch_up(replay(spark, job.reads, table_path(data_dir, job.reads)))
 
 
 def stream_export_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="moatwatch-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="moatwatch-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -54,7 +53,7 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 
 @contextmanager
 def temporary_folders() -> Iterator[None]:
-    """Remove the new folders of a ``with`` block, and nothing else, once the block ends.
+    """Remove the new folders of a block or decorated function, and nothing else, once it ends.
 
     For work that has saved its result elsewhere by then, so that jobs can run for ever without
     filling the shared folder.
