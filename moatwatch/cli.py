@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="fail on any unreadable time")
     load.add_argument("--zone", default=LOCAL_ZONE, help=f"default: {LOCAL_ZONE}")
     update.add_argument("--loads", type=int, default=1, help="number of steps that each are saved")
+    update.add_argument("--buckets", type=int, help="of a new store; by default one per 8 cores")
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
     command("list", _list)
@@ -126,7 +127,7 @@ def _query(options: argparse.Namespace) -> None:
 def _update(options: argparse.Namespace) -> None:
     """Add the new exports of a data folder to a stored table."""
     spark = _session()
-    job = STORED_TABLES[options.name](spark, options.output)
+    job = STORED_TABLES[options.name](spark, options.output, options.buckets)
     job.backfill(read_exports(spark, options.data), options.loads)
 
 

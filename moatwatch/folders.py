@@ -35,6 +35,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of that name."""
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
@@ -51,7 +55,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
 
     def _child(self, name: str):

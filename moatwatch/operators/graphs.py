@@ -1,11 +1,13 @@
 """Graph algorithms as iterated joins and aggregates.
 
-No step gathers the neighbours of a node, so a hub costs a partial aggregate and a split join.
+No iteration gathers the neighbours of a node, so a hub costs a partial aggregate and a split join.
 """
 
+from collections import defaultdict
 from functools import reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from moatwatch.operators.joins import lookup
 from moatwatch.workspace import stage
 
 # Iterations that may pile up in one plan before their result is written out.
-_STEPS_PER_PLAN = 16
+STEPS_PER_PLAN = 16
+
+MAX_LINKS_PER_TASK = 1_000_000
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -67,26 +71,64 @@ def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``groups`` has one short ``members`` array per set of nodes that are all one hop apart, and
     ``sources`` has a ``node`` column. The search is breadth-first from all sources at once and
-    ends only when it finds nothing new.
+    ends only when it finds nothing new. So that a long chain does not cost a job per hop, the small
+    parts of what is left are now and then searched to their end, each within one task.
     """
     memberships = stage(groups.select(F.explode("members").alias("node"), "members"))
-    levels = [stage(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))]
+    frontier = stage(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
+    levels = [frontier]
     for hops in count(1):
         # Links go both ways, so a neighbour that was seen before is in the last two levels.
-        seen = reduce(DataFrame.unionByName, levels[-2:]).select("node")
-        reached = stage(
-            lookup(memberships, levels[-1], ["node"])
+        frontier = stage(
+            lookup(memberships, frontier, ["node"])
             .select(F.explode("members").alias("node"), "source")
             .groupBy("node")
             .agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
-            .join(seen, "node", "left_anti")
+            .join(_union(levels[-2:]), "node", "left_anti")
         )
-        if reached.isEmpty():
-            break
-        levels.append(reached)
-        if len(levels) > _STEPS_PER_PLAN:
-            levels[:-2] = [stage(reduce(DataFrame.unionByName, levels[:-2]))]
-    return reduce(DataFrame.unionByName, levels)
+        if frontier.isEmpty():
+            return _union(levels)
+        levels.append(frontier)
+        if hops % STEPS_PER_PLAN == 0:
+            finished, frontier = _finish_small_parts(memberships, _union(levels[:-1]), frontier)
+            levels[:-2] = [stage(_union([*levels[:-2], finished]))]
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _finish_small_parts(
+    memberships: DataFrame, passed: DataFrame, frontier: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes beyond the frontier in small parts of the graph, and the frontier of the others."""
+    links = memberships.select(F.col("node").alias("src"), F.explode("members").alias("dst"))
+    for end in ("src", "dst"):
+        links = lookup(links, passed.select(F.col("node").alias(end)), [end], "left_anti")
+    links = stage(links.where(F.col("src") != F.col("dst")))
+    links = lookup(links.withColumnRenamed("src", "node"), connected_components(links), ["node"])
+    links = stage(lookup(links, frontier, ["node"], "left"))
+    is_wanted = (F.count("*") <= MAX_LINKS_PER_TASK) & (F.count("hops") > 0)
+    wanted = links.groupBy("component").agg(is_wanted.alias("is_wanted")).where("is_wanted")
+    small = lookup(links, wanted, ["component"], "left_semi")
+
+    def search(part: pa.Table) -> pa.Table:
+        neighbours, level, found = defaultdict(list), {}, []
+        for link in part.to_pylist():
+            neighbours[link["node"]].append(link["dst"])
+            if link["hops"] is not None:
+                level[link["node"]], hops = link["source"], link["hops"]
+        seen = set(level)
+        while level:
+            offers = sorted((level[node], other) for node in level for other in neighbours[node])
+            level = {other: source for source, other in reversed(offers) if other not in seen}
+            seen.update(level)
+            hops += 1
+            found += [{"node": node, "hops": hops, "source": level[node]} for node in level]
+        return pa.Table.from_pylist(found, part.select(["node", "hops", "source"]).schema)
+
+    finished = small.groupBy("component").applyInArrow(search, frontier.schema.toNullable())
+    return finished, frontier.join(small.select("node").distinct(), "node", "left_anti")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -115,6 +157,6 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             .groupBy(F.col("neighbour").alias("id"))
             .agg(F.count("*").alias("degree"), score.alias("score"))
         )
-        if iteration % _STEPS_PER_PLAN == 0:
+        if iteration % STEPS_PER_PLAN == 0:
             scores = stage(scores)
     return numbers.join(scores, "id").drop("id")

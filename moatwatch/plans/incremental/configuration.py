@@ -9,7 +9,7 @@ from moatwatch.plans.incremental.loads import IncrementalJob
 from moatwatch.plans.policy.snapshots import RULE, changes, rule_settings
 from moatwatch.plans.report.protection import decide_protectors
 from moatwatch.sources.records import Exports, with_application
-from moatwatch.sources.store import Snapshot, StoredTable, by_hash, parts_of
+from moatwatch.sources.store import Snapshot, StoredTable
 from moatwatch.workspace import stage
 
 
@@ -21,7 +21,7 @@ class CurrentRules(IncrementalJob):
         "current_rules",
         "webapp_id string, protector string, rule_name string, enabled boolean, rule_mode string, "
         "first_export_id bigint, last_export_id bigint, is_deleted boolean",
-        by_hash("webapp_id"),
+        bucket_by="webapp_id",
     )
 
     def absorb(self, tables: Snapshot, load: Exports) -> None:
@@ -48,7 +48,7 @@ def _as_last_seen(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 PROTECTOR_STATES = StoredTable(
     "protector_states",
     "webapp_id string, export_id bigint, protector string, enabled boolean",
-    by_hash("webapp_id"),
+    bucket_by="webapp_id",
 )
 
 
@@ -64,13 +64,13 @@ class ProtectorHistory(IncrementalJob):
         "protector_history",
         "webapp_id string, protector string, from_export_id bigint, to_export_id bigint, "
         "state string",
-        by_hash("webapp_id"),
+        bucket_by="webapp_id",
     )
 
     def absorb(self, tables: Snapshot, load: Exports) -> None:
         observed = with_application(decide_protectors(load.protectors), load.meta)
         touched = tables.append(PROTECTOR_STATES, observed).select("webapp_id").distinct()
-        parts = parts_of(self.table, touched)
+        parts = tables.parts_of(self.table, touched)
         states = lookup(tables.read(PROTECTOR_STATES, parts), touched, ["webapp_id"], "left_semi")
         untouched = lookup(tables.read(self.table, parts), touched, ["webapp_id"], "left_anti")
         tables.replace(self.table, parts, untouched.unionByName(_runs(states)))

@@ -8,7 +8,7 @@ from moatwatch.functions.measures import count_events, count_high, totals
 from moatwatch.functions.numbers import ordered_pair
 from moatwatch.plans.incremental.loads import IncrementalJob
 from moatwatch.sources.records import Exports, attributed
-from moatwatch.sources.store import Snapshot, StoredTable, by_hash
+from moatwatch.sources.store import Snapshot, StoredTable
 from moatwatch.workspace import stage
 
 # Distinct counts do not add up over loads, so the pairs that were counted are remembered.
@@ -24,7 +24,7 @@ class AttackerRegistry(IncrementalJob):
         "client_ip string, first_seen timestamp, last_seen timestamp, num_of_events bigint, "
         "num_high bigint, num_exports bigint, num_attack_types bigint, "
         "located struct<latest: decimal(38, 0), country: string>",
-        by_hash("client_ip"),
+        bucket_by="client_ip",
     )
 
     def absorb(self, tables: Snapshot, load: Exports) -> None:

@@ -11,7 +11,7 @@ from moatwatch.plans.incremental.loads import IncrementalJob
 from moatwatch.plans.report.applications import fullest_exports
 from moatwatch.plans.report.attacks import count_severities
 from moatwatch.sources.records import Exports, timed, with_application
-from moatwatch.sources.store import Snapshot, StoredTable, by_day, by_week
+from moatwatch.sources.store import Snapshot, StoredTable, day_of, week_of
 from moatwatch.workspace import stage
 
 
@@ -24,7 +24,8 @@ class ReportSummaries(IncrementalJob):
         "webapp_id string, start_ts timestamp, end_ts timestamp, export_id bigint, "
         "num_exports bigint, num_of_high_attacks bigint, num_of_medium_attacks bigint, "
         "num_of_low_attacks bigint, num_of_info_attacks bigint",
-        by_week("start_ts"),
+        period=week_of("start_ts"),
+        bucket_by="webapp_id",
     )
 
     def absorb(self, tables: Snapshot, load: Exports) -> None:
@@ -52,7 +53,7 @@ class DailyRollup(IncrementalJob):
         "daily_rollup",
         "webapp_id string, local_day date, attack_type string, export_id bigint, "
         "num_of_events bigint, num_high bigint",
-        by_day("local_day"),
+        period=day_of("local_day"),
     )
 
     def absorb(self, tables: Snapshot, load: Exports) -> None:

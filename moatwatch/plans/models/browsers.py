@@ -14,8 +14,9 @@ from moatwatch.plans.models.holdout import LastWeek
 from moatwatch.sources.records import timed
 from moatwatch.workspace import stage
 
-# Bounds the model, which has one weight per word and browser.
+# The model has one weight per word and browser, for the commonest of each.
 VOCABULARY_SIZE = 20_000
+MAX_BROWSERS = 250
 
 # Given to every agent, so that even agents without any word have a vocabulary.
 _EVERY_AGENT = "*"
@@ -46,7 +47,10 @@ def train_browser_model(sightings: DataFrame, model_path: str) -> None:
         no_answer = "SELECT *, CAST(NULL AS STRING) AS predicted_browser FROM __THIS__"
         stages = [SQLTransformer(statement=no_answer)]
     else:
-        browsers = StringIndexer(inputCol="browser", outputCol="label").fit(examples)
+        by_weight = examples.groupBy("browser").agg(F.sum("weight").alias("weight"))
+        commonest = by_weight.orderBy(F.desc("weight"), "browser").limit(MAX_BROWSERS)
+        indexer = StringIndexer(inputCol="browser", outputCol="label", handleInvalid="skip")
+        browsers = indexer.fit(commonest)
         examples = browsers.transform(examples)
         stages = [
             CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),

@@ -97,9 +97,8 @@ def write_csv_per_export(
 def replacing_writer(rows: DataFrame, output_dir: str, name: str) -> DataFrameWriter:
     """A writer that replaces the whole dataset, even in a session set to keep other partitions."""
     folder, marker = Folder(rows.sparkSession, output_dir), f"_{name}.moatwatch"
-    present = folder.names()
-    if marker not in present:
-        if name in present:
+    if not folder.has(marker):
+        if folder.has(name):
             raise FileExistsError(f"{output_dir}/{name} is not this job's output, so it is kept")
         folder.publish_text(marker, "")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

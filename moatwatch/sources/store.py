@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moatwatch.folders import Folder
@@ -20,39 +20,38 @@ from moatwatch.operators.rows import no_rows
 
 _PART = "part"
 
+# A part that appends have spread over more folders than this is rewritten as one.
+MAX_FOLDERS_PER_PART = 32
+
+CORES_PER_BUCKET = 8
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's name, its columns as DDL, and the integer SQL expression that splits it."""
+    """A table's name, its columns as DDL, and the SQL expressions that split it into parts.
+
+    ``period`` gives a whole number that grows with time. Within a period, rows are spread over the
+    store's buckets by the hash of ``bucket_by``. A large part is still handled by many tasks.
+    """
 
     name: str
     schema: str
-    split: str = "0"
+    period: str = "0"
+    bucket_by: str | None = None
 
 
-def by_day(column: str) -> str:
-    """A split into one part per value of a date column."""
+def day_of(column: str) -> str:
+    """The period of a date column's day, such as 20240305."""
     return f"year({column}) * 10000 + month({column}) * 100 + day({column})"
 
 
-def by_week(column: str) -> str:
-    """A split into one part per seven days of a timestamp column."""
+def week_of(column: str) -> str:
+    """The period of a timestamp column's week, counted from 1970."""
     return f"unix_seconds({column}) div 604800"
 
 
-def by_hash(column: str, buckets: int = 8) -> str:
-    """A split into hash buckets. A large bucket is still written and read by many tasks."""
-    return f"pmod(xxhash64({column}), {buckets})"
-
-
-def by_export() -> str:
-    """A split that keeps neighbouring exports together, since they tend to change together."""
-    return by_hash("shiftright(export_id, 8)", buckets=256)
-
-
-def parts_of(table: StoredTable, rows: DataFrame) -> list[str]:
-    """The parts of the table that the rows fall in: at most one per day, week or bucket."""
-    return [str(part) for (part,) in rows.select(F.expr(table.split)).distinct().collect()]
+# Exports with neighbouring ids arrive together, so a batch touches few of their buckets.
+NEIGHBOURING_EXPORTS = "shiftright(export_id, 8)"
 
 
 class Snapshot:
@@ -63,9 +62,13 @@ class Snapshot:
         self._path = path
         self.index = index
 
+    def parts_of(self, table: StoredTable, rows: DataFrame) -> list[str]:
+        """The parts of the table that the rows fall in: at most one per period and bucket."""
+        return [str(part) for (part,) in rows.select(self._part(table)).distinct().collect()]
+
     def read(self, table: StoredTable, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the given parts, or of the whole table."""
-        stored = self.index["tables"].get(table.name, {})
+        stored = self._folders(table)
         wanted = stored if parts is None else parts
         paths = [f"{self._path}/{folder}" for part in wanted for folder in stored.get(part, [])]
         if not paths:
@@ -74,22 +77,17 @@ class Snapshot:
 
     def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add rows to the table and return them as written."""
-        folder = f"{table.name}/{uuid4().hex}"
-        path = f"{self._path}/{folder}"
-        fields = no_rows(self._spark, table.schema).schema
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        typed.withColumn(_PART, F.expr(table.split)).write.parquet(path, partitionBy=_PART)
-        stored = self.index["tables"].setdefault(table.name, {})
-        for name in Folder(self._spark, path).names():
-            if name.startswith(f"{_PART}="):
-                stored.setdefault(name.removeprefix(f"{_PART}="), []).append(f"{folder}/{name}")
+        path = self._write(table, rows)
+        stored = self._folders(table)
+        if scattered := [part for part in stored if len(stored[part]) > MAX_FOLDERS_PER_PART]:
+            self.replace(table, scattered, self.read(table, scattered))
         return self._spark.read.schema(table.schema).parquet(path).drop(_PART)
 
     def replace(self, table: StoredTable, parts: Collection[str], rows: DataFrame) -> None:
         """Make the rows the new content of the given parts."""
         for part in parts:
-            self.index["tables"].get(table.name, {}).pop(part, None)
-        self.append(table, rows)
+            self._folders(table).pop(part, None)
+        self._write(table, rows)
 
     def merge(
         self,
@@ -101,14 +99,38 @@ class Snapshot:
 
         ``incoming`` is read more than once, so it should be staged unless it is cheap.
         """
-        parts = parts_of(table, incoming)
-        if parts:
+        if parts := self.parts_of(table, incoming):
             self.replace(table, parts, combine(self.read(table, parts), incoming))
 
     def upsert(self, table: StoredTable, incoming: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows in place of any stored rows with the same key."""
         self.merge(table, incoming, lambda stored, new: overwrite_by_key(stored, new, key))
 
+    def _folders(self, table: StoredTable) -> dict[str, list[str]]:
+        return self.index["tables"].setdefault(table.name, {})
+
+    def _part(self, table: StoredTable) -> Column:
+        period, buckets = F.expr(table.period).cast("bigint"), self.index["buckets"]
+        if table.bucket_by is None:
+            return period
+        return period * buckets + F.pmod(F.xxhash64(F.expr(table.bucket_by)), F.lit(buckets))
+
+    def _write(self, table: StoredTable, rows: DataFrame) -> str:
+        folder = f"{table.name}/{uuid4().hex}"
+        path = f"{self._path}/{folder}"
+        fields = no_rows(self._spark, table.schema).schema
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        split = typed.withColumn(_PART, self._part(table))
+        if table.bucket_by and self.index["buckets"] > 1:
+            # Otherwise every task would write a small file to every bucket.
+            split = split.hint("rebalance", _PART)
+        split.write.parquet(path, partitionBy=_PART)
+        for name in Folder(self._spark, path).names():
+            if name.startswith(f"{_PART}="):
+                part = name.removeprefix(f"{_PART}=")
+                self._folders(table).setdefault(part, []).append(f"{folder}/{name}")
+        return path
+
 
 def overwrite_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows and the stored rows whose key is not among them."""
@@ -116,19 +138,25 @@ def overwrite_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str])
 
 
 class Store:
-    """A folder of tables that change together."""
+    """A folder of tables that change together.
+
+    With more ``buckets``, a small update rewrites less. Their number is fixed by the first update,
+    and by default follows the size of the cluster.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self._spark = spark
         self._path = path.rstrip("/")
         self._indexes = Folder(spark, f"{self._path}/index")
+        self._version: int | None = None
+        cores = spark.sparkContext.defaultParallelism
+        self._buckets = buckets or max(1, cores // CORES_PER_BUCKET)
 
     def snapshot(self) -> Snapshot:
         """The tables as last published."""
-        published = [name for name in self._indexes.names() if name.endswith(".json")]
-        index = {"version": 0, "batch_id": -1, "tables": {}}
-        if published:
-            index = json.loads(self._indexes.read_text(published[-1]))
+        index = {"version": 0, "batch_id": -1, "buckets": self._buckets, "tables": {}}
+        if version := self._last_version():
+            index = json.loads(self._indexes.read_text(_index_name(version)))
         return Snapshot(self._spark, self._path, index)
 
     def read(self, table: StoredTable) -> DataFrame:
@@ -140,29 +168,42 @@ class Store:
         return self.snapshot().index["batch_id"]
 
     @contextmanager
-    def update(self, batch_id: int = -1) -> Iterator[Snapshot]:
+    def update(self, batch_id: int | None = None) -> Iterator[Snapshot]:
         """Publish all changes made in the ``with`` block at once, or none if it fails."""
         snapshot = self.snapshot()
         yield snapshot
-        version = snapshot.index["version"] + 1
-        index = {**snapshot.index, "version": version, "batch_id": batch_id}
-        self._indexes.publish_text(f"{version:012d}.json", json.dumps(index))
+        index = {**snapshot.index, "version": snapshot.index["version"] + 1}
+        if batch_id is not None:
+            index["batch_id"] = batch_id
+        self._indexes.publish_text(_index_name(index["version"]), json.dumps(index))
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current index no longer names, for a retention job to expire.
+        """Folders of parts that the current index does not name, for a retention job to expire.
 
         The store deletes nothing itself, since a reader may still be using an earlier snapshot.
+        Ask while no update is running, because its folders are not named yet either.
         """
-        tables = self.snapshot().index["tables"]
-        used = {
-            folder.rpartition("/")[0]
-            for parts in tables.values()
-            for folders in parts.values()
-            for folder in folders
-        }
-        written = (
-            f"{table}/{name}"
-            for table in tables
-            for name in Folder(self._spark, f"{self._path}/{table}").names()
-        )
-        return [f"{self._path}/{folder}" for folder in written if folder not in used]
+        unused = []
+        for table, parts in self.snapshot().index["tables"].items():
+            used = {folder for folders in parts.values() for folder in folders}
+            for write in self._names(table):
+                written = (f"{table}/{write}/{name}" for name in self._names(f"{table}/{write}"))
+                unused += [f"{self._path}/{folder}" for folder in written if folder not in used]
+        return unused
+
+    def _names(self, folder: str) -> list[str]:
+        names = Folder(self._spark, f"{self._path}/{folder}").names()
+        return [name for name in names if not name.startswith("_")]
+
+    def _last_version(self) -> int:
+        """Indexes are listed once. After that, only the next number has to be looked for."""
+        if self._version is None:
+            versions = [int(name.removesuffix(".json")) for name in self._names("index")]
+            self._version = max(versions, default=0)
+        while self._indexes.has(_index_name(self._version + 1)):
+            self._version += 1
+        return self._version
+
+
+def _index_name(version: int) -> str:
+    return f"{version:012d}.json"

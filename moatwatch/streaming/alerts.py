@@ -13,7 +13,7 @@ from moatwatch.operators.joins import lookup
 from moatwatch.operators.time_windows import activity_slots, with_shared_session_start
 from moatwatch.plans.policy.effect import ATTACK, deciding_rules, is_blocked
 from moatwatch.sources.records import Exports, attributed, timed
-from moatwatch.sources.store import Snapshot, StoredTable, by_export, by_week, parts_of
+from moatwatch.sources.store import NEIGHBOURING_EXPORTS, Snapshot, StoredTable
 from moatwatch.streaming.jobs import LiveTable, StreamingJob, within_lateness
 from moatwatch.workspace import stage
 
@@ -28,7 +28,7 @@ class BurstAlerts(LiveTable):
         "burst_alerts",
         "export_id bigint, client_ip string, window_start timestamp, num_of_events bigint, "
         "num_high bigint",
-        by_week("window_start"),
+        bucket_by=NEIGHBOURING_EXPORTS,
     )
 
     def __init__(
@@ -56,7 +56,7 @@ WAVE_SLOTS = StoredTable(
     "wave_slots",
     "export_id bigint, attack_type string, attacker string, slot timestamp, first_ts timestamp, "
     "last_ts timestamp, num_of_events bigint",
-    by_export(),
+    bucket_by=NEIGHBOURING_EXPORTS,
 )
 
 
@@ -72,7 +72,7 @@ class AttackWaves(LiveTable):
         "attack_waves",
         "export_id bigint, attack_type string, wave_start timestamp, wave_end timestamp, "
         "num_of_events bigint, num_attackers bigint",
-        by_export(),
+        bucket_by=NEIGHBOURING_EXPORTS,
     )
 
     def __init__(
@@ -91,7 +91,7 @@ class AttackWaves(LiveTable):
 
     def absorb(self, tables: Snapshot, changed: DataFrame) -> None:
         tables.append(WAVE_SLOTS, changed)
-        parts = parts_of(self.table, changed)
+        parts = tables.parts_of(self.table, changed)
         touched = changed.select(*ATTACK).distinct()
         slots = lookup(tables.read(WAVE_SLOTS, parts), touched, ATTACK, "left_semi")
         waves = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moatwatch.operators.rows import drop_nearby_repeats
 from moatwatch.sources.deliveries import is_file_of
 from moatwatch.sources.layout import FILE_NAMES, KINDS
-from moatwatch.sources.store import Snapshot, StoredTable, by_export
+from moatwatch.sources.store import NEIGHBOURING_EXPORTS, Snapshot, StoredTable
 from moatwatch.streaming.jobs import LiveTable
 
 
@@ -18,7 +18,7 @@ class ExportArrivals(LiveTable):
         "export_arrivals",
         "export_id bigint, num_uploads bigint, missing_files array<string>, first_at timestamp, "
         "last_at timestamp, ready_at timestamp, needs_rebuild boolean",
-        by_export(),
+        bucket_by=NEIGHBOURING_EXPORTS,
     )
 
     def changes(self, feed: DataFrame) -> DataFrame:

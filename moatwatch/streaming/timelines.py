@@ -10,7 +10,7 @@ from moatwatch.functions.measures import count_events, totals
 from moatwatch.functions.times import local_day
 from moatwatch.operators.ranking import commonest, with_share
 from moatwatch.sources.records import Exports, applications, timed, with_application
-from moatwatch.sources.store import Snapshot, StoredTable, by_week, overwrite_by_key
+from moatwatch.sources.store import Snapshot, StoredTable, overwrite_by_key, week_of
 from moatwatch.streaming.jobs import LiveTable
 from moatwatch.workspace import stage
 
@@ -24,7 +24,8 @@ class SeverityWindows(LiveTable):
     table = StoredTable(
         "severity_windows",
         "webapp_id string, window_start timestamp, severity string, num_of_events bigint",
-        by_week("window_start"),
+        period=week_of("window_start"),
+        bucket_by="webapp_id",
     )
 
     def __init__(self, spark: SparkSession, path: str, meta: DataFrame):
@@ -61,7 +62,7 @@ class DailyTopIps(LiveTable):
     table = StoredTable(
         "daily_top_ips",
         "local_day date, rank int, ip string, num_of_events bigint, share double",
-        "year(local_day)",
+        period="year(local_day)",
     )
 
     def changes(self, feed: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def test_loads_out_of_order_overlapping_and_interrupted(
     exports = read_exports(spark, awkward_dir)
 
     def restarted():
-        return STORED_TABLES[name](spark, str(tmp_path))
+        return STORED_TABLES[name](spark, str(tmp_path), buckets=3)
 
     assert restarted().apply(_only(exports, "export_id % 2 = 0"))
     before = rows_of(restarted().read())
@@ -101,3 +101,24 @@ def test_of_two_writers_the_second_fails_and_its_files_are_listed_as_unused(spar
     assert rows_of(store.read(table)) == [(0,)]
     (unused,) = store.unused_folders()
     assert spark.read.parquet(unused).count() == 5
+
+
+def test_a_store_keeps_its_buckets_and_rewrites_only_those_touched(spark, tmp_path):
+    table = StoredTable("numbers", "id bigint", bucket_by="id")
+    with Store(spark, str(tmp_path), buckets=4).update() as tables:
+        tables.append(table, spark.range(100))
+    reopened = Store(spark, str(tmp_path), buckets=7)
+    with reopened.update() as tables:
+        tables.upsert(table, spark.range(1), ["id"])
+    assert reopened.read(table).count() == 100
+    assert len(reopened.unused_folders()) == 1
+
+
+def test_many_small_appends_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("moatwatch.sources.store.MAX_FOLDERS_PER_PART", 2)
+    table, store = StoredTable("numbers", "id bigint"), Store(spark, str(tmp_path))
+    for number in range(3):
+        with store.update() as tables:
+            assert rows_of(tables.append(table, spark.range(number, number + 1))) == [(number,)]
+    assert rows_of(store.read(table)) == [(0,), (1,), (2,)]
+    assert len({path.rpartition("/")[0] for path in store.read(table).inputFiles()}) == 1

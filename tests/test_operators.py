@@ -101,11 +101,19 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(table, draw):
     assert_same_rows(graphs.connected_components(table(edges, "src dst")), expected)
 
 
-def test_hops_follow_a_long_chain_and_ties_go_to_the_smaller_source(table):
-    groups = table([([node, node + 1],) for node in [*range(40), 70]], "members")
-    reached = graphs.nearest_sources(groups, table([(0,), (40,), (99,)], "node"))
-    expected = [(node, min(node, 40 - node), 0 if node <= 20 else 40) for node in range(41)]
-    assert rows_of(reached) == [*expected, (99, 0, 99)]
+def test_hops_follow_a_very_long_chain_and_ties_go_to_the_smaller_source(table):
+    groups = table([([node, node + 1],) for node in [*range(2000), 7000]], "members")
+    reached = graphs.nearest_sources(groups, table([(0,), (2000,), (9999,)], "node"))
+    expected = [(node, min(node, 2000 - node), 0 if node <= 1000 else 2000) for node in range(2001)]
+    assert rows_of(reached) == [*expected, (9999, 0, 9999)]
+
+
+def test_a_part_too_large_for_one_task_is_still_searched_to_its_end(table, monkeypatch):
+    monkeypatch.setattr(graphs, "STEPS_PER_PLAN", 4)
+    monkeypatch.setattr(graphs, "MAX_LINKS_PER_TASK", 4)
+    groups = table([([node, node + 1],) for node in range(17)], "members")
+    reached = graphs.nearest_sources(groups, table([(6,)], "node"))
+    assert rows_of(reached) == [(node, abs(node - 6), 6) for node in range(18)]
 
 
 def test_frequent_sets_count_very_large_baskets_too(table, draw):

@@ -44,6 +44,7 @@ def test_restarts_neither_lose_nor_double_rows(
         publish(*arguments)
         raise OSError("stopped before Spark could note the batch as done")
 
+    monkeypatch.setattr("moatwatch.sources.store.CORES_PER_BUCKET", 1)
     rows = read_rows(awkward_dir, STREAMS[name].reads)
     if issubclass(STREAMS[name], LiveTable):
         stopped = pytest.raises(StreamingQueryException, match="stopped")
