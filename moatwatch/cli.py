@@ -3,8 +3,10 @@
 import argparse
 import inspect
 import os
+import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from moatwatch.catalog import QUERIES, STORED_TABLES, STREAMS
@@ -15,18 +17,30 @@ from moatwatch.plans.ingest.raw_tables import import_exports
 from moatwatch.plans.report.job import run_report_job
 from moatwatch.session import local_session
 from moatwatch.sources.export_folders import ExportFolders
-from moatwatch.sources.layout import FILE_NAMES
+from moatwatch.sources.layout import FILE_NAMES, MissingColumnsError
 from moatwatch.sources.sinks import write_dataset
 from moatwatch.sources.tables import read_events, read_exports, table_path
 from moatwatch.streaming.feeds import open_feed
 from moatwatch.workspace import temporary_folders
 
+# Faults of the given paths or their content, which need a message and not a traceback.
+_USAGE_ERRORS = (
+    AnalysisException,
+    FileExistsError,
+    MissingColumnsError,
+    events.UnreadableTimeError,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    with temporary_folders():
-        return options.run(options) or 0
+    try:
+        with temporary_folders():
+            return options.run(options) or 0
+    except _USAGE_ERRORS as error:
+        print(f"moatwatch: {error}", file=sys.stderr)
+        return 2
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,9 +108,10 @@ def _report(options: argparse.Namespace) -> int:
         time_format=options.time_format,
     )
     counts = dict(summary.groupBy("status").count().collect())
-    print(f"{counts.get('ok', 0)} saved in {options.output}/reports")
+    output = options.output.rstrip("/")
+    print(f"{counts.get('ok', 0)} saved in {output}/reports")
     if "failed" in counts:
-        print(f"{counts['failed']} failed; the reasons are in {options.output}/status")
+        print(f"{counts['failed']} failed; the reasons are in {output}/status")
     return int("failed" in counts)
 
 

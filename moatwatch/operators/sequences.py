@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moatwatch.functions.numbers import div
+from moatwatch.workspace import stage
 
 ROWS_PER_PIECE = 2**13
 
@@ -82,13 +83,13 @@ class OrderedGroups:
             earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
             cuts = rows.sparkSession.range(1).select(F.explode(_literal(self._cuts)).alias("_cut"))
             # Only groups that were cut carry anything over: at most two rows for each cut.
-            carried = (
-                rows.join(F.broadcast(cuts), F.xxhash64(*self._by) == F.col("_cut")[0], "semi")
+            carried = stage(
+                rows.join(cuts, F.xxhash64(*self._by) == F.col("_cut")[0], "semi")
                 .groupBy(*piece)
                 .agg(aggregate(value).alias("_whole"))
                 .select(*piece, aggregate(F.col("_whole")).over(earlier).alias("_carried"))
             )
-            rows = rows.join(F.broadcast(carried), piece, "left")
+            rows = rows.join(carried, piece, "left")
             running = combine(F.col("_carried"), running)
         return rows.select(*self._columns, running.alias(name))
 

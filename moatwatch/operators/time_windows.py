@@ -1,15 +1,43 @@
-"""Sessions and trailing counts over event times, with busy keys split by time."""
+"""Sessions and trailing counts over event times.
 
-from collections.abc import Sequence
+Most keys have few events and take a plain window. Busy keys are found by a sample and take a
+longer way that never sorts a key's rows together. Both ways give the same result.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moatwatch.functions.numbers import floor_to
 from moatwatch.functions.times import micros_between, slot_start
 from moatwatch.operators.joins import lookup
+from moatwatch.operators.rows import where_parsed
+from moatwatch.operators.sequences import OrderedGroups
+from moatwatch.workspace import stage
+
+# A key is busy from about SAMPLE_ONE_IN * BUSY_SAMPLES events.
+SAMPLE_ONE_IN = 1024
+BUSY_SAMPLES = 100
 
-_SPANS_PER_BLOCK = 10
+
+def by_busyness(
+    events: DataFrame,
+    by: Sequence[str],
+    quiet: Callable[[DataFrame], DataFrame],
+    busy: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply one function to the timed events of quiet keys and another to those of busy keys."""
+
+    def with_times(rows: DataFrame) -> DataFrame:
+        return where_parsed(rows, "ts", F.col("ts"))
+
+    sample = events.where(F.xxhash64(*by, "seq") % SAMPLE_ONE_IN == 0)
+    busy_keys = stage(sample.groupBy(*by).count().where(F.col("count") >= BUSY_SAMPLES))
+    if busy_keys.isEmpty():
+        return quiet(with_times(events))
+    return quiet(with_times(lookup(events, busy_keys, by, "left_anti"))).unionByName(
+        busy(with_times(lookup(events, busy_keys, by, "left_semi")))
+    )
 
 
 def activity_slots(
@@ -28,8 +56,7 @@ def activity_slots(
 def with_session_start(slots: DataFrame, by: Sequence[str], gap: int) -> DataFrame:
     """Add to activity slots the ``session_start`` of the session of ``by`` that they belong to.
 
-    A pause of more than ``gap`` starts a session. The window holds a key's slots and not its
-    events, so its size depends on the calendar and not on how busy the key is.
+    A pause of more than ``gap`` starts a session. All rows of a key are sorted together.
     """
     in_order = Window.partitionBy(*by).orderBy("first_ts")
     active_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -44,7 +71,8 @@ def with_session_start(slots: DataFrame, by: Sequence[str], gap: int) -> DataFra
 def with_shared_session_start(slots: DataFrame, by: Sequence[str], gap: int) -> DataFrame:
     """Like ``with_session_start``, for slots that are split by a further key with many values.
 
-    The sessions are found without that key and joined back. The slots are read twice.
+    The sessions are found without that key, from one row per slot of the calendar, and joined
+    back. The slots are read twice.
     """
     slot = [*by, "slot"]
     bounds = slots.groupBy(*slot).agg(
@@ -54,30 +82,35 @@ def with_shared_session_start(slots: DataFrame, by: Sequence[str], gap: int) ->
 
 
 def trailing_counts(events: DataFrame, by: Sequence[str], span: int) -> DataFrame:
-    """Per key and instant, its ``num_of_events`` and the ``trailing`` count of ``(ts - span, ts]``.
+    """Per key and instant, its ``num_of_events`` and the ``trailing`` count of (ts - span, ts]."""
 
-    Time is cut into blocks of ten spans, and the last span of each block is lent to the next one.
-    The count is a difference of two running sums, because Spark adds up a sliding frame anew for
-    every row, which is quadratic for a busy key.
-    """
-    width = span * _SPANS_PER_BLOCK
-    micros = F.col("micros")
-    own_block = floor_to(micros, width)
-    instants = (
-        events.groupBy(*by, F.unix_micros("ts").alias("micros"))
-        .agg(F.count("*").alias("num_of_events"))
-        .withColumn(
-            "block", F.explode(F.sequence(own_block, floor_to(micros + span, width), F.lit(width)))
-        )
+    def instants(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by, "ts").agg(F.count("*").alias("num_of_events"))
+
+    return by_busyness(
+        events,
+        by,
+        # One shuffle by key serves both the aggregate and the window.
+        quiet=lambda rows: _trailing_in_window(instants(rows.repartition(*by)), by, span),
+        busy=lambda rows: _trailing_in_pieces(stage(instants(rows)), by, span),
     )
-    in_block = Window.partitionBy(*by, "block").orderBy("micros")
+
+
+def _trailing_in_window(instants: DataFrame, by: Sequence[str], span: int) -> DataFrame:
+    """A difference of two running sums, as Spark adds up a sliding frame anew for every row."""
+    in_order = Window.partitionBy(*by).orderBy(F.unix_micros("ts"))
 
     def events_until(offset: int) -> Column:
-        frame = in_block.rangeBetween(Window.unboundedPreceding, offset)
+        frame = in_order.rangeBetween(Window.unboundedPreceding, offset)
         return F.zeroifnull(F.sum("num_of_events").over(frame))
 
-    return (
-        instants.withColumn("trailing", events_until(0) - events_until(-span))
-        .where(F.col("block") == own_block)
-        .select(*by, F.timestamp_micros(micros).alias("ts"), "num_of_events", "trailing")
-    )
+    return instants.withColumn("trailing", events_until(0) - events_until(-span))
+
+
+def _trailing_in_pieces(instants: DataFrame, by: Sequence[str], span: int) -> DataFrame:
+    """Events enter a running sum at their instant and leave it a span later, before any enter."""
+    micros, count = F.unix_micros("ts"), F.col("num_of_events")
+    changes = F.stack(F.lit(2), 2 * micros + 1, count, 2 * (micros + span), -count)
+    steps = instants.select("*", changes.alias("step", "change"))
+    summed = OrderedGroups(steps, by, ["step"]).with_running_sum("trailing", F.col("change"))
+    return summed.where(F.col("change") > 0).drop("step", "change")

@@ -11,6 +11,7 @@ from moatwatch.operators.joins import lookup, with_group_total
 from moatwatch.operators.sequences import OrderedGroups
 from moatwatch.operators.time_windows import (
     activity_slots,
+    by_busyness,
     trailing_counts,
     with_session_start,
     with_shared_session_start,
@@ -27,22 +28,26 @@ ATTACKER = ["export_id", "client_ip"]
 def find_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each address's stretches of activity in an export, ended by a pause of more than ``gap``."""
     earliest = F.min(ordered_pair(F.unix_micros("ts"), F.col("seq"))).alias("earliest")
-    slots = activity_slots(
-        attributed(events),
-        [*ATTACKER, "attack_type"],
-        gap,
-        [count_events(), count_high(), earliest],
-    )
-    return (
-        with_session_start(slots, ATTACKER, gap)
-        .groupBy(*ATTACKER, "session_start")
-        .agg(
+
+    def slots(attacks: DataFrame) -> DataFrame:
+        measures = [count_events(), count_high(), earliest]
+        return activity_slots(attacks, [*ATTACKER, "attack_type"], gap, measures)
+
+    def sessions(placed: DataFrame) -> DataFrame:
+        return placed.groupBy(*ATTACKER, "session_start").agg(
             F.max("last_ts").alias("session_end"),
             *totals("num_of_events", "num_high"),
             F.count_distinct("attack_type").alias("num_attack_types"),
             F.min_by("attack_type", "earliest").alias("first_attack_type"),
         )
-    )
+
+    def of_quiet(attacks: DataFrame) -> DataFrame:
+        return sessions(with_session_start(slots(attacks.repartition(*ATTACKER)), ATTACKER, gap))
+
+    def of_busy(attacks: DataFrame) -> DataFrame:
+        return sessions(with_shared_session_start(stage(slots(attacks)), ATTACKER, gap))
+
+    return by_busyness(events.where(is_filled("client_ip")), ATTACKER, of_quiet, of_busy)
 
 
 def find_sweeps(
@@ -67,14 +72,14 @@ def find_sweeps(
 
 def find_peak_rates(events: DataFrame, span: int = MINUTE) -> DataFrame:
     """Each address's most events in any ``span`` over all exports, and when it first got there."""
-    peak = F.min(F.struct((-F.col("trailing")).alias("negated"), "ts"))
+    highest_first = ordered_pair(-F.col("trailing"), F.unix_micros("ts"))
     return (
-        trailing_counts(attributed(events), ["client_ip"], span)
+        trailing_counts(events.where(is_filled("client_ip")), ["client_ip"], span)
         .groupBy("client_ip")
         .agg(
             *totals("num_of_events"),
-            (-peak["negated"]).alias("peak_events"),
-            peak["ts"].alias("peak_at"),
+            F.max("trailing").alias("peak_events"),
+            F.min_by("ts", highest_first).alias("peak_at"),
         )
     )
 

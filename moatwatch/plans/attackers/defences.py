@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moatwatch.functions.cells import is_filled
 from moatwatch.functions.measures import count_events, count_high, totals
 from moatwatch.functions.times import MINUTE
 from moatwatch.operators.rows import for_each
@@ -23,7 +24,7 @@ def try_rate_limits(events: DataFrame, limits: Sequence[int] = EVENTS_PER_MINUTE
     Refused events still count towards the rate, so an address must slow down to get through again.
     """
     beyond = F.greatest(F.col("trailing") - F.col("rate_limit"), F.lit(0))
-    rates = trailing_counts(attributed(events), ["client_ip"], MINUTE)
+    rates = trailing_counts(events.where(is_filled("client_ip")), ["client_ip"], MINUTE)
     trials = for_each(rates, rate_limit=limits)
     stopped = trials.withColumn("stopped_events", F.least(beyond, "num_of_events"))
     return _impact(stopped, "rate_limit", ["stopped_events"])

@@ -38,6 +38,13 @@ def test_a_failed_export_sets_the_exit_status(tmp_path, capsys):
     assert "1 failed" in capsys.readouterr().out
 
 
+def test_bad_input_gives_a_message(data, tmp_path, capsys):
+    assert main(["load", data(events=[event("soon")]), str(tmp_path), "--strict"]) == 2
+    assert main(["report", str(tmp_path / "nowhere"), str(tmp_path)]) == 2
+    messages = capsys.readouterr().err
+    assert "'soon' is not an ISO-8601 time" in messages and "nowhere" in messages
+
+
 def test_ingest(spark, tmp_path):
     write_export(tmp_path / "march")
     main(["ingest", str(tmp_path / "march"), str(tmp_path)])

@@ -1,6 +1,7 @@
-"""Every exact query returns what its SQL states, and every query copes with no input."""
+"""Exact queries return what their SQL states, and all have their documented columns."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -9,6 +10,8 @@ from moatwatch.catalog import QUERIES
 from moatwatch.definitions import has_definition
 from tests.support import assert_matches_definition
 
+QUERY_LIST = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+
 DEFINED = [name for name, query in QUERIES.items() if has_definition(query)]
 
 # These always lay out their full grid or total; all other queries have no rows without input.
@@ -30,7 +33,9 @@ def runs(spark, awkward_dir, empty_dir, request):
         return query(spark.newSession(), folders[test.function]).toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        # Tiny pieces, so that ordered groups are cut here as they are on large input.
+        # Tiny limits, so that groups are cut and some keys are busy, as on large input.
+        patch.setattr("moatwatch.operators.time_windows.SAMPLE_ONE_IN", 1)
+        patch.setattr("moatwatch.operators.time_windows.BUSY_SAMPLES", 20)
         patch.setattr("moatwatch.operators.sequences.ROWS_PER_PIECE", 7)
         selected = [test for test in request.session.items if test.function in folders]
         yield {test: pool.submit(run, test) for test in selected}
@@ -51,3 +56,5 @@ def test_awkward_input(result, awkward_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_input(result, name):
     assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+    (documented,) = [line for line in QUERY_LIST.splitlines() if f"`{name}`" in line]
+    assert documented.endswith(f"| {', '.join(result.schema.names)} |")

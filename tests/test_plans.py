@@ -47,9 +47,9 @@ def test_a_top_list_reads_two_columns_and_is_cut_before_its_shuffle(spark, small
     assert plan.count("Exchange") == 2
 
 
-def test_times_are_parsed_once_per_scan(spark, small_dir, plan_of):
+def test_quiet_addresses_need_one_scan_one_parse_and_one_shuffle(spark, small_dir, plan_of):
     plan = plan_of(QUERIES["attacker_peak_rates"](spark, small_dir))
-    assert plan.count("FileScan") == plan.count("try_cast(") == 1
+    assert plan.count("FileScan") == plan.count("try_cast(") == plan.count("Exchange") == 1
 
 
 @pytest.mark.parametrize(
