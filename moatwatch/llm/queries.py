@@ -12,6 +12,7 @@ from moatwatch.llm.line_dedup import dedup_lines
 from moatwatch.llm.packing import pack_along_curve
 from moatwatch.llm.passage_dedup import dedup_passages
 from moatwatch.llm.token_counts import count_tokens
+from moatwatch.llm.toxicity import score_toxicity, train_toxicity
 from moatwatch.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 
 END_OF_DOCUMENT_ID = 1
@@ -68,6 +69,14 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_passages(_texts(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned without the labels of a held-out fifth of them."""
+    documents, held_out = _texts(spark, data_dir), _in_fold(0, of=5)
+    model = train_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it has more than 512 tokens."""
     return count_tokens(_texts(spark, data_dir)).select(
