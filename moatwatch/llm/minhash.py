@@ -62,7 +62,7 @@ def signatures(sets: Ragged, length: int) -> np.ndarray:
     """
     bins = (((sets.values & 0xFFFFFFFF) * length) >> 32).view(np.int64)
     bins += np.repeat(np.arange(len(sets)) * length, sets.sizes)
-    minima = np.full((len(sets), length), _EMPTY)
+    minima = np.full((len(sets), length), _EMPTY, np.uint64)
     np.minimum.at(minima.reshape(-1), bins, sets.values)
 
     lenders = np.concatenate([minima, minima], axis=1).ravel()
