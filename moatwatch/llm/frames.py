@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moatwatch import workspace
 from moatwatch.operators.joins import lookup
+from moatwatch.operators.ranking import top_rows
 from moatwatch.session import session_settings
 
 DOCUMENT_KEY = ("doc_order", "text_hash")
@@ -41,19 +42,29 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def attach(
-    documents: DataFrame, findings: DataFrame, finish: Callable[[DataFrame], DataFrame]
+    documents: DataFrame,
+    findings: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    once: bool = False,
 ) -> DataFrame:
     """Every input row with all its columns, followed by the results for its document.
 
     ``findings`` has at most one row per document key. ``finish`` gets them joined to the rows, null
     where a document has none, along with ``text``. It must pass on the columns that it does not
     know. Whatever else it leaves is a result, and replaces an input column of the same name.
+    With ``once``, only one of the rows that make up a document comes out.
     """
     hidden = {name: f"_input_{place}" for place, name in enumerate(documents.columns)}
     carried = [_named(name).alias(alias) for name, alias in hidden.items()]
     rows = documents.select(*document_key(), "text", *carried)
-    finished = finish(lookup(rows, findings, DOCUMENT_KEY, "left")).drop(*DOCUMENT_KEY)
-    return _restore(finished, hidden)
+    if once:
+        cells = F.struct(*(alias for name, alias in hidden.items() if name != "text"))
+        rows = top_rows(rows, DOCUMENT_KEY, [F.xxhash64(cells.cast("string"))], 1).drop("rank")
+        # No key is hot any more, so the join can reuse that shuffle.
+        joined = rows.join(findings, list(DOCUMENT_KEY), "left")
+    else:
+        joined = lookup(rows, findings, DOCUMENT_KEY, "left")
+    return _restore(finish(joined).drop(*DOCUMENT_KEY), hidden)
 
 
 def with_fields(rows: DataFrame, record: Column, *names: str) -> DataFrame:

@@ -1,51 +1,52 @@
 """Similarity self-join of documents on word n-grams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.llm.frames import DOCUMENT_KEY, attach, document_key
 from moatwatch.llm.minhash import Banding
-from moatwatch.llm.near_copies import FINGERPRINT, classes_with_links, with_fingerprint
+from moatwatch.llm.near_copies import (
+    FINGERPRINT,
+    classes_with_links,
+    first_of_classes,
+    with_fingerprint,
+)
 from moatwatch.llm.shingles import WordShingles
 from moatwatch.llm.verification import Similarity
 from moatwatch.operators.joins import lookup
-from moatwatch.operators.ranking import top_rows
 
 # Any character that Python's ``str.isspace`` rejects.
 _WORD_CHARACTER = r"(?U)[^\s\x1c-\x1f]"
 
 
-def jaccard_classes(
-    documents: DataFrame,
-    ngram: int = 5,
-    threshold: float = 0.8,
-    recall: float = 0.9999,
-    max_bands: int = 48,
-) -> DataFrame:
-    """Link documents whose sets of word n-grams have a Jaccard similarity of at least ``threshold``.
+def document_similarity(
+    ngram: int = 5, threshold: float = 0.8, recall: float = 0.9999, max_bands: int = 48
+) -> Similarity:
+    """Documents are linked if their word n-grams reach a Jaccard similarity of ``threshold``.
+
+    Words are lower-cased and lie between white space, and a shorter text is one n-gram. MinHash
+    bands find a pair exactly at the threshold with the chance ``recall``, a closer one more surely.
+    """
+    return Similarity(WordShingles(ngram), threshold, Banding.tuned(threshold, recall, max_bands))
 
-    Words are lower-cased and lie between white space. Candidates come from MinHash bands, tuned so
-    that a pair exactly at the threshold is found with the chance ``recall``, and a more similar
-    one more surely. Every candidate is verified on its full n-gram sets, so no link is false.
 
-    Returns a row for each input row, with the document key and:
+def jaccard_classes(documents: DataFrame, **options) -> DataFrame:
+    """Join the documents with themselves, by ``document_similarity`` with these ``options``.
+
+    Every candidate is verified on its full n-gram sets, so no link is false. Returns a row for each
+    input row, with the document key and:
 
     - ``doc_id``;
     - ``class_id``, the least id among the documents that links connect it to, and ``class_size``;
     - ``n_links``, the number of other rows that it is linked to, exact copies included;
     - ``is_duplicate``, false only for the first document of a class.
 
-    A text of fewer than ``ngram`` words is one n-gram. A null, empty or blank text has no links.
-    Repeated rows are linked to each other and get the same result. Null ids sort last, texts under
-    one id by their hash. Other columns are ignored, and an empty table gives an empty result.
+    A null, empty or blank text has no links. Repeated rows are linked to each other and get the same
+    result. Null ids sort last, texts under one id by their hash. Other columns are ignored, and an
+    empty table gives an empty result.
     """
-    banding = Banding.tuned(threshold, recall, max_bands)
-    place = F.struct(*document_key(), "doc_id").alias("place")
-    rows = documents.select(place, "text")
-    classes = classes_with_links(
-        rows.where(F.col("text").rlike(_WORD_CHARACTER)),
-        Similarity(WordShingles(ngram), threshold, banding),
-    )
+    rows = _placed(documents)
+    classes = classes_with_links(rows.where(_has_word()), document_similarity(**options))
     first = F.coalesce("first", "place")
     return lookup(with_fingerprint(rows), classes, FINGERPRINT, "left").select(
         "place.*",
@@ -57,16 +58,24 @@ def jaccard_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """One row, with all its columns, for each class that ``jaccard_classes`` finds with ``options``.
+    """One row, with all its columns, for each class of ``jaccard_classes``.
 
-    It is that of the first document. Of rows that repeat its id and text, only one stays.
+    It is that of the first document, and of rows that repeat its id and text only one stays. Links
+    are not counted here, so a class of any size takes about one comparison per document.
     """
-    classes = jaccard_classes(documents, **options)
-    duplicates = classes.where("is_duplicate").select(*DOCUMENT_KEY, "is_duplicate").distinct()
+    worded = _placed(documents).where(_has_word())
+    firsts = first_of_classes(worded, document_similarity(**options)).select("place.*")
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("is_first") | ~_has_word()).drop("is_first")
+
+    findings = firsts.select(*DOCUMENT_KEY, F.lit(True).alias("is_first"))
+    return attach(documents, findings, remaining, once=True)
+
+
+def _placed(documents: DataFrame) -> DataFrame:
+    return documents.select(F.struct(*document_key(), "doc_id").alias("place"), "text")
 
-    def one_row_each(rows: DataFrame) -> DataFrame:
-        firsts = rows.where(F.col("is_duplicate").isNull()).drop("is_duplicate")
-        other_cells = F.struct(*(name for name in firsts.drop("text").columns)).cast("string")
-        return top_rows(firsts, DOCUMENT_KEY, [F.xxhash64(other_cells)], 1).drop("rank")
 
-    return attach(documents, duplicates, one_row_each)
+def _has_word() -> Column:
+    return F.col("text").rlike(_WORD_CHARACTER).eqNullSafe(True)
