@@ -1,71 +1,84 @@
-"""Naming the browser behind a user agent, from the agents that the firewall did resolve."""
+"""Naming the browser behind a user agent, from the agents that the firewall did resolve.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame
+The model is naive Bayes over the words that an agent has *and lacks*. Browsers name each other in
+their agents, so one is often known only by the absence of another's word. Words and browsers grow
+with the data, so the weights are learned by aggregates, saved as Parquet and applied by joins.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.functions.agents import agent_words
 from moatwatch.functions.cells import blank_as_null, is_filled
 from moatwatch.functions.measures import count_events, totals
 from moatwatch.functions.times import local_day
+from moatwatch.operators.joins import lookup, with_group_total
 from moatwatch.plans.models.holdout import LastWeek
 from moatwatch.sources.records import timed
+from moatwatch.sources.sinks import write_dataset
 from moatwatch.workspace import stage
 
-# The model has one weight per word and browser, for the commonest of each.
-VOCABULARY_SIZE = 20_000
-MAX_BROWSERS = 250
-
-# Given to every agent, so that even agents without any word have a vocabulary.
-_EVERY_AGENT = "*"
+# What was never seen counts as this share of one agent.
+SMOOTHING = 0.1
 
 
-def _with_words(agents: DataFrame) -> DataFrame:
-    words = F.array_append(agent_words(F.col("user_agent")), _EVERY_AGENT)
-    return agents.withColumn("words", words)
+def _log_odds(chance: Column) -> Column:
+    return F.log(chance) - F.log1p(-chance)
 
 
-def train_browser_model(sightings: DataFrame, model_path: str) -> None:
-    """Fit and save a logistic regression from an agent's words to its browser.
+def train_browser_model(sightings: DataFrame, model_dir: str) -> None:
+    """Learn from ``num_of_events`` per agent and browser, and save the model's tables.
 
-    Browsers name each other in their agents, so words must be weighed together and not one by one.
-    Agents with the same words are one example, and weights grow only with the logarithm of their
-    events, so that a few very busy agents do not drown the rare browsers.
+    Every agent is one example, shared among its browsers by their events, so that a few very busy
+    agents do not drown the rare browsers.
     """
+    resolved = sightings.where(F.col("browser").isNotNull())
     examples = stage(
-        _with_words(
-            sightings.where(F.col("browser").isNotNull())
-            .groupBy("user_agent", "browser")
-            .agg(*totals("num_of_events"))
+        with_group_total(resolved, ["user_agent"], "num_of_events", "agent_events")
+        .groupBy(agent_words(F.col("user_agent")).alias("words"), "browser")
+        .agg(F.sum(F.col("num_of_events") / F.col("agent_events")).alias("agents"))
+    )
+    sizes = examples.groupBy("browser").agg(F.sum("agents").alias("size"))
+    unseen = F.lit(SMOOTHING / (1 + (examples.agg(F.sum("agents")).first()[0] or 0)))
+    uses = examples.withColumn("word", F.explode_outer("words")).groupBy("word", "browser")
+    chance = unseen + (1 - unseen) * F.col("agents") / (F.col("size") + SMOOTHING)
+    chances = stage(
+        lookup(uses.agg(F.sum("agents").alias("agents")), sizes, ["browser"]).withColumn(
+            "chance", F.when(F.col("word").isNotNull(), chance)
         )
+    )
+    weight = (_log_odds(F.col("chance")) - _log_odds(unseen)).alias("weight")
+    write_dataset(chances.select("word", "browser", weight).dropna(), model_dir, "word_weights")
+    lacking_all = F.zeroifnull(F.sum(F.log1p(-F.col("chance")) - F.log1p(-unseen)))
+    biases = chances.groupBy("browser", "size").agg((F.log("size") + lacking_all).alias("bias"))
+    write_dataset(biases, model_dir, "browsers")
+
+
+def predict_browsers(agents: DataFrame, model_dir: str) -> DataFrame:
+    """Add the saved model's ``predicted_browser`` to rows that have a ``user_agent``.
+
+    An agent without any known word gets the browser with the most agents.
+    """
+
+    def best(score: Column) -> Column:
+        # Rounding keeps the order of summing from deciding ties.
+        return F.min(F.struct(-F.round(score, 6), "browser"))["browser"].alias("likeliest")
+
+    read = agents.sparkSession.read.parquet
+    browsers = read(f"{model_dir}/browsers")
+    worded = stage(agents.withColumn("words", agent_words(F.col("user_agent"))))
+    words = worded.select("words").distinct().withColumn("word", F.explode("words"))
+    evidence = (
+        lookup(words, read(f"{model_dir}/word_weights"), ["word"])
         .groupBy("words", "browser")
-        .agg(F.sum(F.log1p("num_of_events")).alias("weight"))
+        .agg(F.sum("weight").alias("evidence"))
+    )
+    scored = lookup(evidence, browsers, ["browser"])
+    named = scored.groupBy("words").agg(best(F.col("bias") + F.col("evidence")))
+    predicted = F.coalesce("likeliest", browsers.agg(best(F.col("size"))).scalar())
+    return lookup(worded, named, ["words"], "left").select(
+        *agents.columns, predicted.alias("predicted_browser")
     )
-    if examples.isEmpty():
-        no_answer = "SELECT *, CAST(NULL AS STRING) AS predicted_browser FROM __THIS__"
-        stages = [SQLTransformer(statement=no_answer)]
-    else:
-        by_weight = examples.groupBy("browser").agg(F.sum("weight").alias("weight"))
-        commonest = by_weight.orderBy(F.desc("weight"), "browser").limit(MAX_BROWSERS)
-        indexer = StringIndexer(inputCol="browser", outputCol="label", handleInvalid="skip")
-        browsers = indexer.fit(commonest)
-        examples = browsers.transform(examples)
-        stages = [
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=25),
-            IndexToString(
-                inputCol="prediction", outputCol="predicted_browser", labels=browsers.labels
-            ),
-        ]
-    Pipeline(stages=stages).fit(examples).save(model_path)
-
-
-def predict_browsers(agents: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's ``predicted_browser`` to rows that have a ``user_agent``."""
-    predictions = PipelineModel.load(model_path).transform(_with_words(agents))
-    return predictions.select(*agents.columns, "predicted_browser")
 
 
 def name_new_agents(events: DataFrame, output_dir: str) -> DataFrame:
@@ -81,8 +94,8 @@ def name_new_agents(events: DataFrame, output_dir: str) -> DataFrame:
     )
     week = LastWeek.of(days)
     sightings = days.where(is_filled("user_agent"))
-    model_path = f"{output_dir}/browser_model"
-    train_browser_model(week.before(sightings), model_path)
+    model_dir = f"{output_dir}/browser_model"
+    train_browser_model(week.before(sightings), model_dir)
     preference = F.when(F.col("browser").isNotNull(), F.struct(-F.col("num_of_events"), "browser"))
     new_agents = (
         sightings.groupBy("user_agent", "browser")
@@ -94,6 +107,6 @@ def name_new_agents(events: DataFrame, output_dir: str) -> DataFrame:
         )
         .where(week.has_row())
     )
-    return predict_browsers(new_agents, model_path).select(
+    return predict_browsers(new_agents, model_dir).select(
         "user_agent", "predicted_browser", "observed_browser"
     )

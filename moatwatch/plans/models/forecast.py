@@ -1,6 +1,6 @@
 """A week's hourly attack counts, forecast from the daily and weekly rhythm before it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moatwatch.functions.cells import SEVERITIES, has_known_severity
@@ -11,11 +11,11 @@ from moatwatch.plans.models.holdout import LastWeek
 from moatwatch.sources.records import timed
 from moatwatch.workspace import stage
 
-HISTORY_DAYS = 56
+# A day this old weighs a quarter of the last one. No day is ever too old to count.
+FADING_DAYS = 28
 
-# A day with less than this share of a typical day's events is a stray clock or a hole in the
-# exports, not a quiet day.
-THIN_DAY_SHARE = 0.05
+# Weighted medians take whole numbers, so weights are counted in these units.
+_UNITS = 10**9
 
 
 def forecast_last_week(events: DataFrame) -> DataFrame:
@@ -23,8 +23,8 @@ def forecast_last_week(events: DataFrame) -> DataFrame:
 
     The forecast is a typical count for the weekday, times the hour's share of a day, times the
     severity's share of the events. With 35 parameters instead of one per cell, last week's bursts
-    are not repeated as they would be by copying it. All steps after the hourly count work on a
-    table that grows only with the calendar.
+    are not repeated as they would be by copying it. Every earlier day counts, by its volume and its
+    age. All steps after the hourly count work on a table that grows only with the calendar.
     """
     severity = F.when(has_known_severity(), F.col("severity")).alias("severity")
     hourly = stage(
@@ -35,24 +35,20 @@ def forecast_last_week(events: DataFrame) -> DataFrame:
         )
     )
     week = LastWeek.of(hourly)
-    history = _full_days(
-        hourly.where(F.col("severity").isNotNull() & week.days_before().between(1, HISTORY_DAYS))
-    )
-    days = history.select("local_day", "weekday", "day_events").distinct()
-    levels = days.groupBy("weekday").agg(F.median("day_events").alias("level"))
-    level = F.coalesce("level", days.agg(F.median("day_events")).scalar())
+    history = _weighted(week.before(hourly.where(F.col("severity").isNotNull())), week)
+    days = history.select("local_day", "weekday", "day_events", "weight").distinct()
     actual = hourly.select("severity", "hour_start", "num_of_events")
     return (
         for_each(_with_calendar(_hours_of(week, events)), severity=SEVERITIES)
-        .join(levels, "weekday", "left")
-        .join(_shares(history, "hour"), "hour", "left")
-        .join(_shares(history, "severity"), "severity", "left")
+        .join(_levels(days), "weekday", "left")
+        .join(_hour_shares(history, days), "hour", "left")
+        .join(_severity_shares(history), "severity", "left")
         .join(actual, ["severity", "hour_start"], "left")
         .select(
             "severity",
             "hour_start",
             F.zeroifnull("num_of_events").alias("actual_events"),
-            F.zeroifnull(level * F.col("hour_share") * F.col("severity_share")).alias(
+            F.zeroifnull(F.col("level") * F.col("hour_share") * F.col("severity_share")).alias(
                 "forecast_events"
             ),
         )
@@ -73,19 +69,50 @@ def _hours_of(week: LastWeek, events: DataFrame) -> DataFrame:
     return hours.select(F.timestamp_micros(midnight + F.col("id") * HOUR).alias("hour_start"))
 
 
-def _full_days(hourly: DataFrame) -> DataFrame:
-    """The hours of the days that are not thin, with their ``day_events``."""
-    totalled = hourly.withColumn(
-        "day_events", F.sum("num_of_events").over(Window.partitionBy("local_day"))
+def _weighted(hourly: DataFrame, week: LastWeek) -> DataFrame:
+    """Add each day's ``day_events`` and ``weight``, and each row's ``share`` of its day.
+
+    A day far below the usual volume is more likely a stray clock or a hole in the exports than a
+    quiet day, and weighs that much less. A flood weighs no more than a usual day.
+    """
+    days = hourly.groupBy("local_day").agg(F.sum("num_of_events").alias("day_events"))
+    usual = days.agg(F.percentile("day_events", 0.5, F.ceil(F.sqrt("day_events")))).scalar()
+    fullness = F.least(F.col("day_events") / usual, F.lit(1))
+    weight = F.ceil(_UNITS * fullness / (1 + week.days_before() / FADING_DAYS) ** 2)
+    share = F.col("num_of_events") / F.col("day_events")
+    return stage(hourly.join(days, "local_day").withColumns({"weight": weight, "share": share}))
+
+
+def _typical(value: Column | str) -> Column:
+    return F.percentile(value, 0.5, F.col("weight"))
+
+
+def _levels(days: DataFrame) -> DataFrame:
+    """Each weekday's typical events. That of all days stands in where it has only slight ones."""
+    overall = days.agg(
+        _typical("day_events").alias("day_events"), F.ceil(F.max("weight") / 4).alias("weight")
     )
-    typical = totalled.agg(F.median("day_events")).scalar()
-    return stage(totalled.where(F.col("day_events") >= THIN_DAY_SHARE * typical))
+    stand_ins = for_each(overall.dropna(), weekday=range(WEEK_DAYS))
+    candidates = days.drop("local_day").unionByName(stand_ins)
+    return candidates.groupBy("weekday").agg(_typical("day_events").alias("level"))
 
 
-def _shares(history: DataFrame, column: str) -> DataFrame:
-    """Each value's share of an average day. Days weigh the same, so one flood cannot set it."""
-    summed = history.groupBy(column).agg(
-        F.sum(F.col("num_of_events") / F.col("day_events")).alias("days")
+def _hour_shares(history: DataFrame, days: DataFrame) -> DataFrame:
+    """Each hour's typical share of a day, or its mean share if every hour is typically empty."""
+    shares = history.groupBy("local_day", "hour").agg(F.sum("share").alias("share"))
+    share, weight = F.zeroifnull("share"), F.col("weight")
+    typical = F.try_divide("typical", F.sum("typical").over(Window.partitionBy()))
+    return (
+        for_each(days, hour=range(24))
+        .join(shares, ["local_day", "hour"], "left")
+        .groupBy("hour")
+        .agg(_typical(share).alias("typical"), (F.sum(share * weight) / F.sum(weight)).alias("mean"))
+        .select("hour", F.coalesce(typical, "mean").alias("hour_share"))
     )
-    all_days = history.agg(F.count_distinct("local_day")).scalar()
-    return summed.select(column, (F.col("days") / all_days).alias(f"{column}_share"))
+
+
+def _severity_shares(history: DataFrame) -> DataFrame:
+    """Each severity's mean share of a day."""
+    summed = history.groupBy("severity").agg(F.sum(F.col("share") * F.col("weight")).alias("sum"))
+    share = F.col("sum") / F.sum("sum").over(Window.partitionBy())
+    return summed.select("severity", share.alias("severity_share"))

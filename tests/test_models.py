@@ -84,6 +84,18 @@ def test_browsers_from_one_wordless_example_or_none(spark, data, browser):
     assert rows_of(named) == [("Owl/2", browser or None, None)]
 
 
+@pytest.mark.parametrize(("num_browsers", "num_words"), [(400, 400), (3, 21_000)])
+def test_no_browser_or_word_is_too_rare_to_learn(spark, data, num_browsers, num_words):
+    words = ["".join(chr(ord("a") + int(digit)) for digit in str(n)) for n in range(num_words)]
+    events = [
+        event(day * DAY, agent=f"Mozilla/5.0 {word}/{day}", browser=f"B{number % num_browsers}")
+        for day in (0, 10)
+        for number, word in enumerate(words)
+    ]
+    named = queries.browser_from_agent(spark, data(events=events))
+    assert named.where("predicted_browser = observed_browser").count() == num_words
+
+
 def test_severities_beat_the_commonest_of_each_type(spark, data_dir, medium_dir):
     expected = facts(
         data_dir,
@@ -151,6 +163,13 @@ def test_a_steady_rhythm_is_forecast_exactly_despite_a_stray_clock(spark, data):
     assert [row[3] for row in rows] == pytest.approx([row[2] for row in rows])
 
 
+def test_a_rhythm_is_remembered_across_a_hole_of_nine_weeks(spark, data):
+    days = [*range(21), *range(84, 91)]
+    events = [event(day * DAY + 3600 * (n % 20)) for day in days for n in range(500)]
+    rows = rows_of(queries.attack_volume_forecast(spark, data(events=events)))
+    assert [row[3] for row in rows] == pytest.approx([row[2] for row in rows])
+
+
 def test_returning_attackers_get_higher_risks(spark, data_dir, medium_dir):
     expected = facts(
         data_dir,
