@@ -16,6 +16,12 @@ def count_high() -> Column:
     return F.count_if(is_high()).alias("num_high")
 
 
+def sum_copies() -> list[Column]:
+    """``num_of_events`` and ``num_high``, for rows that each stand for ``copies`` events."""
+    high = F.when(is_high(), F.col("copies")).otherwise(0)
+    return [F.sum("copies").alias("num_of_events"), F.sum(high).alias("num_high")]
+
+
 def count_each_severity() -> list[Column]:
     """The four ``num_of_<severity>_attacks`` counts. Other severities are counted nowhere."""
     return [

@@ -81,11 +81,17 @@ def with_shared_session_start(slots: DataFrame, by: Sequence[str], gap: int) ->
     return lookup(slots, with_session_start(bounds, by, gap).select(*slot, "session_start"), slot)
 
 
-def trailing_counts(events: DataFrame, by: Sequence[str], span: int) -> DataFrame:
-    """Per key and instant, its ``num_of_events`` and the ``trailing`` count of (ts - span, ts]."""
+def trailing_counts(
+    events: DataFrame, by: Sequence[str], span: int, weight: str | None = None
+) -> DataFrame:
+    """Per key and instant, its ``num_of_events`` and the ``trailing`` count of (ts - span, ts].
+
+    A row is one event, or as many as its column ``weight`` says.
+    """
+    count = F.sum(weight) if weight else F.count("*")
 
     def instants(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*by, "ts").agg(F.count("*").alias("num_of_events"))
+        return rows.groupBy(*by, "ts").agg(count.alias("num_of_events"))
 
     return by_busyness(
         events,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.functions.cells import is_filled, is_high
-from moatwatch.functions.measures import count_events, count_high, totals
+from moatwatch.functions.measures import count_events, count_high, sum_copies, totals
 from moatwatch.functions.numbers import ordered_pair
 from moatwatch.functions.times import MINUTE, micros_between, seconds_between
 from moatwatch.operators.joins import lookup, with_group_total
@@ -16,7 +16,7 @@ from moatwatch.operators.time_windows import (
     with_session_start,
     with_shared_session_start,
 )
-from moatwatch.sources.records import attributed, with_application
+from moatwatch.sources.records import attributed
 from moatwatch.workspace import stage
 
 SESSION_GAP = 30 * MINUTE
@@ -50,16 +50,15 @@ def find_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return by_busyness(events.where(is_filled("client_ip")), ATTACKER, of_quiet, of_busy)
 
 
-def find_sweeps(
-    events: DataFrame, meta: DataFrame, min_applications: int = 3, gap: int = SESSION_GAP
-) -> DataFrame:
-    """Stretches of activity in which one address went through several applications.
+def find_sweeps(merged: DataFrame, min_applications: int = 3, gap: int = SESSION_GAP) -> DataFrame:
+    """Stretches of ``merged_events`` in which one address went through several applications.
 
     Each application's own report sees only a few events of such a sweep.
     """
-    slots = activity_slots(attributed(events), ATTACKER, gap, [count_events(), count_high()])
+    owned = merged.where(F.col("webapp_id").isNotNull())
+    slots = activity_slots(owned, ["webapp_id", "client_ip"], gap, sum_copies())
     return (
-        with_shared_session_start(stage(with_application(slots, meta)), ["client_ip"], gap)
+        with_shared_session_start(stage(slots), ["client_ip"], gap)
         .groupBy("client_ip", F.col("session_start").alias("sweep_start"))
         .agg(
             F.max("last_ts").alias("sweep_end"),

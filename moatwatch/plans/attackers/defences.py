@@ -1,46 +1,43 @@
-"""What defences by address would have achieved, had they been on while the events happened."""
+"""What defences by address would have achieved, had they been on while the events happened.
+
+They work on ``merged_events``, since an event that was exported twice was still only one request.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moatwatch.functions.cells import is_filled
-from moatwatch.functions.measures import count_events, count_high, totals
+from moatwatch.functions.measures import sum_copies, totals
 from moatwatch.functions.times import MINUTE
 from moatwatch.operators.rows import for_each
 from moatwatch.operators.sequences import OrderedGroups
 from moatwatch.operators.time_windows import trailing_counts
-from moatwatch.sources.records import attributed
 from moatwatch.workspace import stage
 
 EVENTS_PER_MINUTE = (5, 10, 20, 50, 100, 200)
 BAN_MINUTES = (1, 10, 60, 24 * 60, 7 * 24 * 60)
 
 
-def try_rate_limits(events: DataFrame, limits: Sequence[int] = EVENTS_PER_MINUTE) -> DataFrame:
+def try_rate_limits(merged: DataFrame, limits: Sequence[int] = EVENTS_PER_MINUTE) -> DataFrame:
     """For each ``rate_limit``, the events beyond it in their address's last 60 seconds.
 
     Refused events still count towards the rate, so an address must slow down to get through again.
     """
     beyond = F.greatest(F.col("trailing") - F.col("rate_limit"), F.lit(0))
-    rates = trailing_counts(events.where(is_filled("client_ip")), ["client_ip"], MINUTE)
+    rates = trailing_counts(stage(merged), ["client_ip"], MINUTE, weight="copies")
     trials = for_each(rates, rate_limit=limits)
     stopped = trials.withColumn("stopped_events", F.least(beyond, "num_of_events"))
     return _impact(stopped, "rate_limit", ["stopped_events"])
 
 
-def try_bans(events: DataFrame, minutes: Sequence[int] = BAN_MINUTES) -> DataFrame:
+def try_bans(merged: DataFrame, minutes: Sequence[int] = BAN_MINUTES) -> DataFrame:
     """For each ``ban_minutes``, the events that came at most so long after a high-severity one.
 
     A ban holds for all applications, starts just after its cause, and is renewed by every further
     high-severity attempt.
     """
-    instants = (
-        attributed(events)
-        .groupBy("client_ip", F.unix_micros("ts").alias("micros"))
-        .agg(count_events(), count_high())
-    )
+    instants = merged.groupBy("client_ip", F.unix_micros("ts").alias("micros")).agg(*sum_copies())
     # A ban is a row of its own that sorts after its instant, so its cause is not stopped by it.
     is_ban = F.explode(F.when(F.col("num_high") > 0, F.lit([0, 1])).otherwise(F.lit([0])))
     steps = stage(instants).withColumn("is_ban", is_ban)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moatwatch.plans.attackers import behaviour, defences, networks, population, ties, tooling
+from moatwatch.sources.records import merged_events
 from moatwatch.sources.tables import read_events, read_exports
 
 
@@ -80,15 +81,19 @@ def nearest_known_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scanner_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken runs in which one address attacked at least three applications."""
-    exports = read_exports(spark, data_dir)
-    return behaviour.find_sweeps(exports.events, exports.meta)
+    return behaviour.find_sweeps(_merged(spark, data_dir))
 
 
 def rate_limit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events and addresses each of several per-minute limits would have caught."""
-    return defences.try_rate_limits(read_events(spark, data_dir))
+    return defences.try_rate_limits(_merged(spark, data_dir))
 
 
 def auto_ban_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events bans of several lengths after a high-severity attack would have stopped."""
-    return defences.try_bans(read_events(spark, data_dir))
+    return defences.try_bans(_merged(spark, data_dir))
+
+
+def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    exports = read_exports(spark, data_dir)
+    return merged_events(exports.events, exports.meta)

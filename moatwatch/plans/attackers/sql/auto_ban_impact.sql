@@ -4,7 +4,7 @@ WITH trials AS (
             PARTITION BY client_ip ORDER BY epoch_us(ts)
             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS banned_at
-    FROM attributed_events
+    FROM merged_events
 )
 SELECT ban_minutes, count(*) FILTER (is_stopped) AS stopped_events,
     count(*) FILTER (is_stopped AND severity = 'high') AS stopped_high,

@@ -4,7 +4,7 @@ WITH rates AS (
             PARTITION BY client_ip ORDER BY epoch_us(ts)
             RANGE BETWEEN 59999999 PRECEDING AND 1 PRECEDING
         ) + row_number() OVER (PARTITION BY client_ip, ts) AS rate
-    FROM attributed_events
+    FROM merged_events
 )
 SELECT rate_limit, count(*) FILTER (rate > rate_limit) AS stopped_events,
     count(DISTINCT client_ip) FILTER (rate > rate_limit) AS stopped_attackers,

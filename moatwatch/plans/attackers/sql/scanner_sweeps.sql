@@ -1,7 +1,7 @@
 WITH marked AS (
     SELECT *, ts > lag(ts) OVER (PARTITION BY client_ip ORDER BY ts, seq)
         + INTERVAL 30 MINUTE AS after_pause
-    FROM attributed_events JOIN applications USING (export_id)
+    FROM merged_events WHERE webapp_id IS NOT NULL
 ),
 numbered AS (
     SELECT *,

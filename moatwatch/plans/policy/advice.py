@@ -18,22 +18,24 @@ def find_gaps(exports: Exports) -> DataFrame:
 
     ``num_peers`` counts the other applications of its policy, and ``blocking_peers`` those whose
     latest export does block the type. If most do, closing the gap is unlikely to break anything.
+    An application whose latest export names no policy has no peers.
     """
-    owned = exports.meta.where(is_filled("webapp_id") & is_filled("policy_name"))
+    owned = exports.meta.where(is_filled("webapp_id"))
     latest = stage(last_rows(owned, ["webapp_id"], "export_id", ["policy_name", "export_id"]))
     deciding = stage(
         lookup(deciding_rules(exports.protectors, exports.rules), latest, ["export_id"])
     )
-    peers = latest.groupBy("policy_name").agg((F.count("*") - 1).alias("num_peers"))
+    has_policy = is_filled("policy_name")
+    peers = latest.where(has_policy).groupBy("policy_name").count()
     blocking = (
-        deciding.where(is_blocked())
+        deciding.where(is_blocked() & has_policy)
         .groupBy("policy_name", "attack_type")
         .agg(F.count("*").alias("blocking_peers"))
     )
     severe = exports.events.where(is_high() & is_filled("attack_type"))
     gaps = lookup(severe.groupBy(*ATTACK).agg(count_high()), latest, ["export_id"])
     gaps = gaps.join(deciding.drop("webapp_id", "policy_name"), ATTACK, "left").where(~is_blocked())
-    gaps = lookup(gaps, peers, ["policy_name"])
+    gaps = lookup(gaps, peers, ["policy_name"], "left")
     return lookup(gaps, blocking, ["policy_name", "attack_type"], "left").select(
         "webapp_id",
         "attack_type",
@@ -41,7 +43,7 @@ def find_gaps(exports: Exports) -> DataFrame:
         "export_id",
         outcome(),
         "num_high",
-        "num_peers",
+        F.zeroifnull(F.col("count") - 1).alias("num_peers"),
         F.zeroifnull("blocking_peers").alias("blocking_peers"),
     )
 

@@ -156,6 +156,29 @@ def applications(meta: DataFrame) -> DataFrame:
     return meta.where(cells.is_filled("webapp_id")).select("export_id", "webapp_id")
 
 
+def merged_events(events: DataFrame, meta: DataFrame) -> DataFrame:
+    """Each attributed event once, with how many ``copies`` of it happened.
+
+    Repeats within one export really happened, while repeats across the exports of an application
+    are the same event exported again. So ``copies`` is the most that any single export holds. An
+    export without an application stands alone. Of the cells, address and severity are kept.
+    """
+    digest = F.xxhash64(F.to_json(F.array(*EVENT_CELLS))).alias("digest")
+    event = ["ts", "client_ip", "severity"]
+    per_export = (
+        attributed(events)
+        .groupBy("export_id", *event, digest)
+        .agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
+    )
+    alone = F.when(F.col("webapp_id").isNull(), F.col("export_id")).alias("alone")
+    return (
+        with_application(per_export, meta, "left")
+        .groupBy("webapp_id", alone, *event, "digest")
+        .agg(F.min("seq").alias("seq"), F.max("copies").alias("copies"))
+        .drop("alone", "digest")
+    )
+
+
 def with_application(rows: DataFrame, meta: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``webapp_id`` to rows that have an ``export_id``."""
     return lookup(rows, applications(meta), ["export_id"], how)

@@ -50,6 +50,19 @@ usable_meta AS (
     WHERE regexp_full_match(m.range_days, '[0-9]{1,4}')
 ),
 applications AS (SELECT export_id, webapp_id FROM first_meta WHERE webapp_id <> ''),
+-- The n-th repeat of an event is the same one in every export of its application.
+merged_events AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY export_id, ts, attack_type, severity, client_ip, country, browser, user_agent
+        ) AS repeat_no
+        FROM attributed_events LEFT JOIN applications USING (export_id)
+    )
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY webapp_id, if(webapp_id IS NULL, export_id, NULL), repeat_no,
+            ts, attack_type, severity, client_ip, country, browser, user_agent
+    )
+),
 typed_protectors AS (
     SELECT seq, export_id, nickname, replace(nickname, '-', '_') AS protector, p.enabled AS flag,
         p.enabled IS NOT DISTINCT FROM 'True' AS enabled, protector_name
