@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.operators.joins import lookup
+from moatwatch.operators.ranking import last_rows
 from moatwatch.operators.sequences import OrderedGroups
 from moatwatch.plans.incremental.loads import IncrementalJob
 from moatwatch.plans.policy.snapshots import RULE, changes, rule_settings
@@ -13,35 +14,59 @@ from moatwatch.sources.store import Snapshot, StoredTable
 from moatwatch.workspace import stage
 
 
+def _as_last_seen(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("webapp_id", *RULE).agg(
+        F.max_by("enabled", "last_export_id").alias("enabled"),
+        F.max_by("rule_mode", "last_export_id").alias("rule_mode"),
+        F.min("first_export_id").alias("first_export_id"),
+        F.max("last_export_id").alias("last_export_id"),
+    )
+
+
+def _highest_export(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("webapp_id").agg(F.max("latest").alias("latest"))
+
+
+# One row here marks as deleted all the rules of an application that were last seen before it.
+LATEST_EXPORTS = StoredTable(
+    "latest_exports", "webapp_id string, latest bigint", combine=_highest_export
+)
+
+
 class CurrentRules(IncrementalJob):
-    """Every rule that an application ever had, as last seen, and whether it has since gone."""
+    """Every rule that an application ever had, as last seen, and whether it has since gone.
+
+    A load appends the rules that it holds and reads nothing that is stored.
+    """
 
     needs = "rules"
     table = StoredTable(
         "current_rules",
         "webapp_id string, protector string, rule_name string, enabled boolean, rule_mode string, "
-        "first_export_id bigint, last_export_id bigint, is_deleted boolean",
-        bucket_by="webapp_id",
+        "first_export_id bigint, last_export_id bigint",
+        combine=_as_last_seen,
     )
 
     def absorb(self, tables: Snapshot, load: Exports) -> None:
         sightings = with_application(rule_settings(load.rules), load.meta).withColumns(
             {"first_export_id": F.col("export_id"), "last_export_id": F.col("export_id")}
         )
-        tables.merge(self.table, stage(sightings.drop("export_id")), _as_last_seen)
+        written = tables.append(self.table, _as_last_seen(sightings))
+        exports = written.withColumnRenamed("last_export_id", "latest")
+        tables.append(LATEST_EXPORTS, _highest_export(exports))
 
+    def read(self) -> DataFrame:
+        tables = self.store.snapshot()
+        rules = lookup(tables.read(self.table), tables.read(LATEST_EXPORTS), ["webapp_id"])
+        is_deleted = F.col("last_export_id") < F.col("latest")
+        return rules.withColumn("is_deleted", is_deleted).drop("latest")
 
-def _as_last_seen(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    sightings = stored.drop("is_deleted").unionByName(incoming)
-    rules = sightings.groupBy("webapp_id", *RULE).agg(
-        F.max_by("enabled", "last_export_id").alias("enabled"),
-        F.max_by("rule_mode", "last_export_id").alias("rule_mode"),
-        F.min("first_export_id").alias("first_export_id"),
-        F.max("last_export_id").alias("last_export_id"),
-    )
-    latest = sightings.groupBy("webapp_id").agg(F.max("last_export_id").alias("latest"))
-    is_deleted = F.col("last_export_id") < F.col("latest")
-    return lookup(rules, latest, ["webapp_id"]).withColumn("is_deleted", is_deleted)
+
+RUN = ["webapp_id", "protector", "from_export_id"]
+
+
+def _last_revision(runs: DataFrame) -> DataFrame:
+    return last_rows(runs, RUN, "revision", ["to_export_id", "state", "revision"])
 
 
 # An export that arrives late can split a run, and the runs alone do not say what followed it.
@@ -56,15 +81,17 @@ class ProtectorHistory(IncrementalJob):
     """The runs of exports in which each protector of an application was on, off or absent.
 
     A run ends where the next begins, and ``to_export_id`` is null for the current one. A load
-    closes and opens runs only for the applications that it holds.
+    looks only at the applications that it holds, and writes only the runs that it closes, opens or
+    withdraws, as new revisions. A withdrawn run has no state.
     """
 
     needs = "protectors"
     table = StoredTable(
         "protector_history",
         "webapp_id string, protector string, from_export_id bigint, to_export_id bigint, "
-        "state string",
+        "state string, revision bigint",
         bucket_by="webapp_id",
+        combine=_last_revision,
     )
 
     def absorb(self, tables: Snapshot, load: Exports) -> None:
@@ -72,8 +99,14 @@ class ProtectorHistory(IncrementalJob):
         touched = tables.append(PROTECTOR_STATES, observed).select("webapp_id").distinct()
         parts = tables.parts_of(self.table, touched)
         states = lookup(tables.read(PROTECTOR_STATES, parts), touched, ["webapp_id"], "left_semi")
-        untouched = lookup(tables.read(self.table, parts), touched, ["webapp_id"], "left_anti")
-        tables.replace(self.table, parts, untouched.unionByName(_runs(states)))
+        stored = lookup(tables.read(self.table, parts), touched, ["webapp_id"], "left_semi")
+        outcome = F.struct("to_export_id", "state")
+        compared = _runs(states).join(stored.select(*RUN, outcome.alias("stored")), RUN, "full")
+        changed = compared.where(~outcome.eqNullSafe(F.col("stored")))
+        tables.append(self.table, changed.withColumn("revision", F.lit(tables.index["version"])))
+
+    def read(self) -> DataFrame:
+        return super().read().where(F.col("state").isNotNull()).drop("revision")
 
 
 def _runs(states: DataFrame) -> DataFrame:

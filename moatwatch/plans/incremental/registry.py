@@ -11,20 +11,38 @@ from moatwatch.sources.records import Exports, attributed
 from moatwatch.sources.store import Snapshot, StoredTable
 from moatwatch.workspace import stage
 
-# Distinct counts do not add up over loads, so the pairs that were counted are remembered.
-TYPES_USED = StoredTable("types_used", "client_ip string, attack_type string")
+# Distinct counts do not add up over loads, so the pairs are kept and counted on reading.
+TYPES_USED = StoredTable(
+    "types_used", "client_ip string, attack_type string", combine=lambda pairs: pairs.distinct()
+)
+
+
+def _combined_sightings() -> list[Column]:
+    return [
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.max("located").alias("located"),
+        *totals("num_of_events", "num_high"),
+    ]
+
+
+def _add_up(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("client_ip").agg(*_combined_sightings(), *totals("num_exports"))
 
 
 class AttackerRegistry(IncrementalJob):
-    """Each address's first and last sighting, totals, and the country it was last seen in."""
+    """Each address's first and last sighting, totals, and the country it was last seen in.
+
+    A load appends its own totals and reads nothing that is stored.
+    """
 
     needs = "events"
     table = StoredTable(
         "attacker_registry",
         "client_ip string, first_seen timestamp, last_seen timestamp, num_of_events bigint, "
-        "num_high bigint, num_exports bigint, num_attack_types bigint, "
+        "num_high bigint, num_exports bigint, "
         "located struct<latest: decimal(38, 0), country: string>",
-        bucket_by="client_ip",
+        combine=_add_up,
     )
 
     def absorb(self, tables: Snapshot, load: Exports) -> None:
@@ -42,30 +60,16 @@ class AttackerRegistry(IncrementalJob):
             .withColumn("located", located)
             .drop("latest", "country")
         )
-        pair = ["client_ip", "attack_type"]
-        used = visits.select(*pair).dropna().distinct()
-        unseen = used.join(tables.read(TYPES_USED), pair, "left_anti")
-        newly_used = tables.append(TYPES_USED, unseen)
-        new_types = newly_used.groupBy("client_ip").agg(F.count("*").alias("num_attack_types"))
+        tables.append(TYPES_USED, visits.select("client_ip", "attack_type").distinct())
         # An export comes whole and only once, so its counts of distinct exports do add up.
         sightings = visits.groupBy("client_ip").agg(
             *_combined_sightings(), F.count_distinct("export_id").alias("num_exports")
         )
-        tables.merge(self.table, sightings.join(new_types, "client_ip", "left"), _add_up)
+        tables.append(self.table, sightings)
 
     def read(self) -> DataFrame:
-        return super().read().withColumn("country", F.col("located.country")).drop("located")
-
-
-def _combined_sightings() -> list[Column]:
-    return [
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.max("located").alias("located"),
-        *totals("num_of_events", "num_high"),
-    ]
-
-
-def _add_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    by_address = stored.unionByName(incoming).groupBy("client_ip")
-    return by_address.agg(*_combined_sightings(), *totals("num_exports", "num_attack_types"))
+        tables = self.store.snapshot()
+        num_types = F.count("attack_type").alias("num_attack_types")
+        types = tables.read(TYPES_USED).groupBy("client_ip").agg(num_types)
+        registry = tables.read(self.table).join(types, "client_ip")
+        return registry.withColumn("country", F.col("located.country")).drop("located")

@@ -4,6 +4,10 @@ A table is split into numbered parts, such as days. An update writes the parts t
 new folder and then publishes one small JSON index that names the current folders of all parts.
 A job that stops before that leaves the earlier index in force, and parts that an update does not
 touch are neither read nor written. One writer at a time is assumed.
+
+A table whose updates are scattered over all its parts only appends partial rows, which are combined
+when it is read. Folders of similar age are merged now and then, so a row is rewritten a number of
+times that grows only with the logarithm of the number of updates.
 """
 
 import json
@@ -20,8 +24,8 @@ from moatwatch.operators.rows import no_rows
 
 _PART = "part"
 
-# A part that appends have spread over more folders than this is rewritten as one.
-MAX_FOLDERS_PER_PART = 32
+# More folders than this, of one part and level, are merged into one folder of the next level.
+MAX_FOLDERS_PER_LEVEL = 8
 
 CORES_PER_BUCKET = 8
 
@@ -32,12 +36,14 @@ class StoredTable:
 
     ``period`` gives a whole number that grows with time. Within a period, rows are spread over the
     store's buckets by the hash of ``bucket_by``. A large part is still handled by many tasks.
+    ``combine`` reduces partial rows to one per key, in such a way that it can be applied again.
     """
 
     name: str
     schema: str
     period: str = "0"
     bucket_by: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
 
 def day_of(column: str) -> str:
@@ -70,17 +76,12 @@ class Snapshot:
         """The rows of the given parts, or of the whole table."""
         stored = self._folders(table)
         wanted = stored if parts is None else parts
-        paths = [f"{self._path}/{folder}" for part in wanted for folder in stored.get(part, [])]
-        if not paths:
-            return no_rows(self._spark, table.schema)
-        return self._spark.read.schema(table.schema).parquet(*paths)
+        return self._read(table, [folder for part in wanted for folder in stored.get(part, [])])
 
     def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add rows to the table and return them as written."""
         path = self._write(table, rows)
-        stored = self._folders(table)
-        if scattered := [part for part in stored if len(stored[part]) > MAX_FOLDERS_PER_PART]:
-            self.replace(table, scattered, self.read(table, scattered))
+        self._compact(table, level=0)
         return self._spark.read.schema(table.schema).parquet(path).drop(_PART)
 
     def replace(self, table: StoredTable, parts: Collection[str], rows: DataFrame) -> None:
@@ -109,14 +110,32 @@ class Snapshot:
     def _folders(self, table: StoredTable) -> dict[str, list[str]]:
         return self.index["tables"].setdefault(table.name, {})
 
+    def _read(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, table.schema)
+        paths = (f"{self._path}/{folder}" for folder in folders)
+        rows = self._spark.read.schema(table.schema).parquet(*paths)
+        return table.combine(rows).select(*rows.columns) if table.combine else rows
+
+    def _compact(self, table: StoredTable, level: int) -> None:
+        crowded = []
+        for folders in self._folders(table).values():
+            peers = [folder for folder in folders if folder.startswith(f"{table.name}/{level}-")]
+            if len(peers) > MAX_FOLDERS_PER_LEVEL:
+                crowded += peers
+                folders[:] = [folder for folder in folders if folder not in peers]
+        if crowded:
+            self._write(table, self._read(table, crowded), level + 1)
+            self._compact(table, level + 1)
+
     def _part(self, table: StoredTable) -> Column:
         period, buckets = F.expr(table.period).cast("bigint"), self.index["buckets"]
         if table.bucket_by is None:
             return period
         return period * buckets + F.pmod(F.xxhash64(F.expr(table.bucket_by)), F.lit(buckets))
 
-    def _write(self, table: StoredTable, rows: DataFrame) -> str:
-        folder = f"{table.name}/{uuid4().hex}"
+    def _write(self, table: StoredTable, rows: DataFrame, level: int = 0) -> str:
+        folder = f"{table.name}/{level}-{uuid4().hex}"
         path = f"{self._path}/{folder}"
         fields = no_rows(self._spark, table.schema).schema
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))

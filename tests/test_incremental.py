@@ -1,5 +1,6 @@
 """Stored tables do not depend on the order of loads, on repeated loads or on stops."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,10 +9,10 @@ from moatwatch.folders import Folder
 from moatwatch.plans.incremental.configuration import ProtectorHistory
 from moatwatch.plans.incremental.history import EventHistory
 from moatwatch.plans.incremental.summaries import DailyRollup
-from moatwatch.sources.store import Store, StoredTable
+from moatwatch.sources.store import Snapshot, Store, StoredTable
 from moatwatch.sources.tables import read_exports
 from tests.support import assert_matches_definition, rows_of
-from tests.tables import event, period, protector
+from tests.tables import event, period, protector, rule
 
 DAY = 86400
 
@@ -115,10 +116,49 @@ def test_a_store_keeps_its_buckets_and_rewrites_only_those_touched(spark, tmp_pa
 
 
 def test_many_small_appends_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("moatwatch.sources.store.MAX_FOLDERS_PER_PART", 2)
+    monkeypatch.setattr("moatwatch.sources.store.MAX_FOLDERS_PER_LEVEL", 2)
     table, store = StoredTable("numbers", "id bigint"), Store(spark, str(tmp_path))
     for number in range(3):
         with store.update() as tables:
             assert rows_of(tables.append(table, spark.range(number, number + 1))) == [(number,)]
     assert rows_of(store.read(table)) == [(0,), (1,), (2,)]
     assert len({path.rpartition("/")[0] for path in store.read(table).inputFiles()}) == 1
+
+
+def test_compaction_combines_partial_rows_and_leaves_older_levels_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("moatwatch.sources.store.MAX_FOLDERS_PER_LEVEL", 2)
+    table = StoredTable("total", "n bigint", combine=lambda rows: rows.agg(F.sum("n").alias("n")))
+    store = Store(spark, str(tmp_path))
+    for _ in range(7):
+        with store.update() as tables:
+            tables.append(table, spark.range(1, 2).toDF("n"))
+    assert rows_of(store.read(table)) == [(7,)]
+    assert rows_of(spark.read.parquet(*store.read(table).inputFiles())) == [(1,), (3,), (3,)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["attacker_registry_upsert", "event_history_merge", "current_rules_upsert", "protector_history"],
+)
+def test_a_small_load_into_a_large_store_writes_few_rows(spark, data, tmp_path, monkeypatch, name):
+    owners = {export_id: f"app {export_id % 300}" for export_id in range(305)}
+    folder = data(
+        meta=[period(export_id, owner) for export_id, owner in owners.items()],
+        events=[event(ip=owner, export_id=export_id) for export_id, owner in owners.items()],
+        rules=[rule("http", "scan", export_id=export_id) for export_id in owners],
+        protectors=[protector("http", str(n < 300), export_id=n) for n in owners],
+    )
+    exports, job = read_exports(spark, folder), STORED_TABLES[name](spark, str(tmp_path), buckets=2)
+    job.apply(_only(exports, "export_id < 300"))
+    before, read = set(tmp_path.rglob("*.parquet")), set()
+
+    def noting(tables, table, *parts, original=Snapshot.read):
+        read.add(table.name)
+        return original(tables, table, *parts)
+
+    monkeypatch.setattr(Snapshot, "read", noting)
+    job.apply(_only(exports, "export_id >= 300"))
+    written = sum(pq.read_metadata(f).num_rows for f in set(tmp_path.rglob("*.parquet")) - before)
+    assert written <= 4 * 5
+    assert read == {"finished_exports"} or name == "protector_history"
+    assert_matches_definition(job.read(), QUERIES[name], folder)
