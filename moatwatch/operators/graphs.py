@@ -3,11 +3,12 @@
 No iteration gathers the neighbours of a node, so a hub costs a partial aggregate and a split join.
 """
 
-from collections import defaultdict
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from moatwatch.workspace import stage
 
 # Iterations that may pile up in one plan before their result is written out.
 STEPS_PER_PLAN = 16
+HOPS_PER_PLAN = 4
 
 MAX_LINKS_PER_TASK = 1_000_000
 
@@ -71,27 +73,43 @@ def nearest_sources(groups: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``groups`` has one short ``members`` array per set of nodes that are all one hop apart, and
     ``sources`` has a ``node`` column. The search is breadth-first from all sources at once and
-    ends only when it finds nothing new. So that a long chain does not cost a job per hop, the small
-    parts of what is left are now and then searched to their end, each within one task.
+    ends only when it finds nothing new. It takes several hops per job and then drops the nodes that
+    it has passed. So that a long chain does not cost very many jobs, the small parts of what is
+    left are now and then searched to their end, each within one task.
     """
     memberships = stage(groups.select(F.explode("members").alias("node"), "members"))
     frontier = stage(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    levels = [frontier]
-    for hops in count(1):
-        # Links go both ways, so a neighbour that was seen before is in the last two levels.
-        frontier = stage(
-            lookup(memberships, frontier, ["node"])
-            .select(F.explode("members").alias("node"), "source")
-            .groupBy("node")
-            .agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
-            .join(_union(levels[-2:]), "node", "left_anti")
-        )
+    found = [frontier]
+    for start in count(0, HOPS_PER_PLAN):
+        end = start + HOPS_PER_PLAN
+        reached = stage(reduce(partial(_hop, memberships), range(start, end), frontier))
+        found.append(reached.where(F.col("hops") > start))
+        frontier = reached.where(F.col("hops") == end)
         if frontier.isEmpty():
-            return _union(levels)
-        levels.append(frontier)
-        if hops % STEPS_PER_PLAN == 0:
-            finished, frontier = _finish_small_parts(memberships, _union(levels[:-1]), frontier)
-            levels[:-2] = [stage(_union([*levels[:-2], finished]))]
+            return _union(found)
+        passed = reached.where(F.col("hops") < end)
+        memberships = stage(lookup(memberships, passed, ["node"], "left_anti"))
+        if end % STEPS_PER_PLAN == 0:
+            finished, frontier = _finish_small_parts(memberships, passed, frontier)
+            found.append(stage(finished))
+
+
+def _hop(memberships: DataFrame, reached: DataFrame, hops: int) -> DataFrame:
+    """Add the neighbours of the nodes that are ``hops`` away.
+
+    Only the first hop of a plan can lead back to a node that was passed before. Having no
+    memberships any more, that node drops out again with the second.
+    """
+    onward = F.when(F.col("hops") == hops, F.col("members")).otherwise(F.array("node"))
+    step = (F.col("next") != F.col("node")).cast("int")
+    best = F.min(F.struct((F.col("hops") + step).alias("hops"), "source"))
+    return (
+        lookup(memberships, reached, ["node"])
+        .withColumn("next", F.explode(onward))
+        .groupBy("next")
+        .agg(best["hops"], best["source"])
+        .toDF("node", "hops", "source")
+    )
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
@@ -103,8 +121,7 @@ def _finish_small_parts(
 ) -> tuple[DataFrame, DataFrame]:
     """The nodes beyond the frontier in small parts of the graph, and the frontier of the others."""
     links = memberships.select(F.col("node").alias("src"), F.explode("members").alias("dst"))
-    for end in ("src", "dst"):
-        links = lookup(links, passed.select(F.col("node").alias(end)), [end], "left_anti")
+    links = lookup(links, passed.select(F.col("node").alias("dst")), ["dst"], "left_anti")
     links = stage(links.where(F.col("src") != F.col("dst")))
     links = lookup(links.withColumnRenamed("src", "node"), connected_components(links), ["node"])
     links = stage(lookup(links, frontier, ["node"], "left"))
@@ -113,19 +130,26 @@ def _finish_small_parts(
     small = lookup(links, wanted, ["component"], "left_semi")
 
     def search(part: pa.Table) -> pa.Table:
-        neighbours, level, found = defaultdict(list), {}, []
-        for link in part.to_pylist():
-            neighbours[link["node"]].append(link["dst"])
-            if link["hops"] is not None:
-                level[link["node"]], hops = link["source"], link["hops"]
-        seen = set(level)
-        while level:
-            offers = sorted((level[node], other) for node in level for other in neighbours[node])
-            level = {other: source for source, other in reversed(offers) if other not in seen}
-            seen.update(level)
-            hops += 1
-            found += [{"node": node, "hops": hops, "source": level[node]} for node in level]
-        return pa.Table.from_pylist(found, part.select(["node", "hops", "source"]).schema)
+        nodes = pc.unique(part["node"])
+        src, dst = (pc.index_in(part[end], nodes).to_numpy() for end in ("node", "dst"))
+        neighbours, degree = dst[np.argsort(src)], np.bincount(src)
+        ends = np.cumsum(degree)
+        # A node's origin is a row of the frontier, in which a smaller source comes earlier.
+        starts = part.filter(part["hops"].is_valid()).sort_by("source")
+        level, first = np.unique(pc.index_in(starts["node"], nodes).to_numpy(), return_index=True)
+        hops, origin = np.zeros(len(nodes), np.int32), np.full(len(nodes), len(starts))
+        hops[level], origin[level] = starts["hops"][0].as_py(), first
+        beyond = hops == 0
+        while len(level):
+            sizes = degree[level]
+            places = np.arange(sizes.sum()) + np.repeat(ends[level] - np.cumsum(sizes), sizes)
+            is_new = hops[neighbours[places]] == 0
+            targets = neighbours[places][is_new]
+            np.minimum.at(origin, targets, np.repeat(origin[level], sizes)[is_new])
+            hops[targets] = hops[level[0]] + 1
+            level = np.unique(targets)
+        reached = {"node": nodes, "hops": hops, "source": starts["source"].take(origin)}
+        return pa.table(reached).filter(beyond)
 
     finished = small.groupBy("component").applyInArrow(search, frontier.schema.toNullable())
     return finished, frontier.join(small.select("node").distinct(), "node", "left_anti")

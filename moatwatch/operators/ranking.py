@@ -62,10 +62,14 @@ def position_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
 
 
-def with_overall_rank(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+def with_overall_rank(
+    rows: DataFrame, order: Sequence[Column], summed: str | None = None
+) -> DataFrame:
     """Add ``rank``, from 1 without gaps, over the whole table.
 
-    Each range of a distributed sort numbers its own rows, and only the sizes of the ranges, one
+    For a column to be ``summed``, also add its ``running_total`` up to each rank, and its ``total``.
+
+    Each range of a distributed sort numbers its own rows, and only the totals of the ranges, one
     row per partition, meet in one task. Range bounds come from a sample, so the sorted rows are
     staged to give both steps the same ranges.
     """
@@ -74,8 +78,20 @@ def with_overall_rank(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_position": position_in_partition()})
     )
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    offsets = numbered.groupBy("_range").count().select("_range", rows_before.alias("_offset"))
-    return numbered.join(F.broadcast(offsets), "_range").select(
-        *rows.columns, (F.col("_offset") + F.col("_position") + 1).alias("rank")
+    value, in_order = F.col(summed) if summed else F.lit(0), Window.orderBy("_range")
+    offsets = (
+        numbered.groupBy("_range")
+        .agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
+        .select(
+            "_range",
+            (F.sum("_rows").over(in_order) - F.col("_rows")).alias("_rows_before"),
+            (F.sum("_sum").over(in_order) - F.col("_sum")).alias("_sum_before"),
+            F.sum("_sum").over(Window.partitionBy()).alias("_total"),
+        )
     )
+    added = [(F.col("_rows_before") + F.col("_position") + 1).alias("rank")]
+    if summed:
+        within_range = F.sum(value).over(Window.partitionBy("_range").orderBy("_position"))
+        added.append((F.col("_sum_before") + within_range).alias("running_total"))
+        added.append(F.col("_total").alias("total"))
+    return numbered.join(F.broadcast(offsets), "_range").select(*rows.columns, *added)

@@ -51,29 +51,12 @@ def daily_turnover(events: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def concentration(events: DataFrame) -> DataFrame:
-    """All addresses ranked by volume, with the share of events up to and including each.
-
-    The running total comes from tiers of addresses with equal counts. N events have fewer than
-    sqrt(2N) different counts, so the tiers fit one task and a broadcast: 1.4 million per trillion.
-    """
-    volume = F.col("num_of_events")
+    """All addresses ranked by volume, with the share of events up to and including each."""
     counts = events.where(is_filled("client_ip")).groupBy("client_ip").agg(count_events())
-    ranked = with_overall_rank(counts, [volume.desc(), F.asc("client_ip")])
-    tier_events = F.sum(volume * F.col("addresses"))
-    tiers = (
-        ranked.groupBy(volume)
-        .agg(F.count("*").alias("addresses"), F.max("rank").alias("last_rank"))
-        .select(
-            volume,
-            "last_rank",
-            tier_events.over(Window.orderBy(volume.desc())).alias("through_tier"),
-            tier_events.over(Window.partitionBy()).alias("total"),
-        )
-    )
-    cumulative = F.col("through_tier") - (F.col("last_rank") - F.col("rank")) * volume
-    return ranked.join(F.broadcast(tiers), "num_of_events").select(
-        "client_ip", "rank", volume, (cumulative / F.col("total")).alias("cumulative_share")
-    )
+    order = [F.desc("num_of_events"), F.asc("client_ip")]
+    share = (F.col("running_total") / F.col("total")).alias("cumulative_share")
+    ranked = with_overall_rank(counts, order, summed="num_of_events")
+    return ranked.select("client_ip", "rank", "num_of_events", share)
 
 
 def shared_targets(

@@ -5,23 +5,33 @@ from pyspark.sql import functions as F
 
 from moatwatch.functions.times import SECOND
 from moatwatch.plans.attackers.behaviour import attack_steps
-from moatwatch.session import shuffle_partitions
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+SKETCHES_PER_MERGE = 256
+
 
 def find_heavy_agents(events: DataFrame, one_in: int = 500) -> DataFrame:
     """The pairs of attack type and agent that have at least one in ``one_in`` of the events.
 
-    Most agents are rare and long, so counting them all would shuffle a lot of text. A Misra-Gries
-    summary of ``2 * one_in`` hashes, which cannot miss a heavy pair, picks the few to count.
+    Most agents are rare and long, so counting them all would shuffle a lot of text. Every task of
+    the scan sketches its frequent hashes instead, and the sketches are merged in groups. A group's
+    list understates a pair by less than a quarter of the share asked for, so the ``2 * one_in``
+    hashes with the largest sums include all heavy pairs. Only these are counted.
     """
     pair = ["attack_type", "user_agent"]
     uses = events.dropna(subset=pair).select(*pair, F.xxhash64(*pair).alias("hash"))
-    # Each task's summary goes into one final merge, so the number of tasks is bounded.
-    summarised = uses.coalesce(shuffle_partitions(events.sparkSession))
-    summary = summarised.stat.freqItems(["hash"], 1 / (2 * one_in))
-    candidates = summary.select(F.explode("hash_freqItems").alias("candidate"))
+    candidates = (
+        uses.select("hash", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("group"))
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k(hash, {4 * one_in}, {32 * one_in})").alias("frequent"))
+        .select(F.inline("frequent"))
+        .groupBy(F.col("item").alias("candidate"))
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"))
+        .limit(2 * one_in)
+        .select("candidate")
+    )
     is_candidate = F.col("candidate").isNotNull()
     # All other pairs are counted together, under null, to give the total in the same pass.
     return (
