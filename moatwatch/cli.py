@@ -27,6 +27,7 @@ from moatwatch.workspace import temporary_folders
 _USAGE_ERRORS = (
     AnalysisException,
     FileExistsError,
+    FileNotFoundError,
     MissingColumnsError,
     events.UnreadableTimeError,
 )
@@ -58,11 +59,13 @@ def _parser() -> argparse.ArgumentParser:
         reads_csv.add_argument("input", help="an export's folder, or a folder of such folders")
         reads_csv.add_argument("output", help="the folder to write in")
         for kind, name in FILE_NAMES.items():
-            reads_csv.add_argument(f"--{kind}", default=name, metavar="NAME", help=f"if not {name}")
+            hint = f"a name other than {name}, or a path with a slash to one file for all exports"
+            reads_csv.add_argument(f"--{kind}", default=name, metavar="FILE", help=hint)
+        reads_csv.add_argument("--time-format", metavar="PATTERN", help="for times not in ISO-8601")
     report.add_argument("--user-agents", action="store_true", help="also write user-agent CSVs")
     report.add_argument("--documents", action="store_true", help="also write Markdown documents")
     report.add_argument("--format", choices=["json", "parquet"], default="json")
-    report.add_argument("--time-format", metavar="PATTERN", help="for times that are not ISO-8601")
+    report.add_argument("--rule-extras", action="store_true", help="keep the rules' other columns")
     report.add_argument("--top", type=int, default=TOP_SIZE, help="length of the top lists")
 
     load, query = command("load", _load), command("query", _query)
@@ -106,6 +109,7 @@ def _report(options: argparse.Namespace) -> int:
         report_format=options.format,
         top_size=options.top,
         time_format=options.time_format,
+        rule_extras=options.rule_extras,
     )
     counts = dict(summary.groupBy("status").count().collect())
     output = options.output.rstrip("/")
@@ -118,14 +122,14 @@ def _report(options: argparse.Namespace) -> int:
 def _ingest(options: argparse.Namespace) -> None:
     """Load CSV exports into typed tables of events and of configuration."""
     folders = ExportFolders(_session(), options.input, _file_names(options))
-    files.ingest_events(folders, options.output)
+    files.ingest_events(folders, options.output, options.time_format)
     files.ingest_config(folders, options.output)
 
 
 def _import(options: argparse.Namespace) -> None:
     """Add CSV exports, in folders named by their numbers, to the raw tables of a data folder."""
     folders = ExportFolders(_session(), options.input, _file_names(options), id_type="bigint")
-    import_exports(folders, options.output)
+    import_exports(folders, options.output, options.time_format)
 
 
 def _load(options: argparse.Namespace) -> None:

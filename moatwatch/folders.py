@@ -16,10 +16,16 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
-    def uri(self) -> str:
-        """The folder's full address, scheme included."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+    def locate(self) -> str:
+        """The full address, scheme included, of the folder or of a file in its place."""
+        if not self._files.exists(self._path):
+            raise FileNotFoundError(f"{self._path.toString()} does not exist")
+        return self._files.makeQualified(self._path).toString()
+
+    def measure(self) -> tuple[int, int]:
+        """How many files and bytes lie at or below this path."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""

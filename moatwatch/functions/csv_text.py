@@ -12,22 +12,22 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _QUOTED = r'(?:"(?:[^"]++|"")*+"?+)?+'
-_CELL = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
-_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
+_CELL = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\r?\z)({_CELL}(?:,{_CELL})*+)"
 _NEXT_CELL = rf"\G({_QUOTED}[^,]*+),"
 _LAST_CELL_OPEN = rf'\A(?:{_QUOTED}[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """A file's text without the mark that some editors put before it."""
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def split_records(text: Column) -> Column:
     """The records of a file, header first, without line ends and empty lines."""
     return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
 
 
-def first_record(text: Column) -> Column:
-    """The header record of a file, or null if the file has none."""
-    return F.nullif(F.regexp_extract(text, _NEXT_RECORD, 1), F.lit(""))
-
-
 def ends_inside_quotes(text: Column) -> Column:
     """True if the text, read from the start of a record, stops in the middle of a quoted cell."""
     return text.contains('"') & text.rlike(_LAST_CELL_OPEN)

@@ -1,5 +1,7 @@
 """Parsing, localising and bucketing of times, independent of the session time zone."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,14 +30,26 @@ def parse_event_time(text: Column, time_format: str | None = None) -> Column:
     """The instant of an extended ISO-8601 date and clock, or null if the text is anything else.
 
     A time without an offset is UTC. A bare cast would be too forgiving: it reads ``14:05:09``
-    as a time of today. ``time_format`` admits one more spelling, as a Spark datetime pattern; if it
-    has no offset, Spark reads it in the session time zone.
+    as a time of today. ``time_format`` admits one more spelling, as a Spark datetime pattern.
     """
     with_offset = F.when(text.rlike(_TIME_WITH_OFFSET), text).when(
         text.rlike(_TIME_WITHOUT_OFFSET), F.concat(text, F.lit("Z"))
     )
     ts = with_offset.try_cast("timestamp")
-    return F.coalesce(ts, F.try_to_timestamp(text, F.lit(time_format))) if time_format else ts
+    return F.coalesce(ts, _parse_by_pattern(text, time_format)) if time_format else ts
+
+
+def respell_event_time(text: Column, time_format: str) -> Column:
+    """The text in ISO-8601 if only ``time_format`` can read it, and otherwise as it is."""
+    ts = F.when(parse_event_time(text).isNull(), _parse_by_pattern(text, time_format))
+    return F.coalesce(F.concat(local_clock(ts, "UTC").cast("string"), F.lit("Z")), text)
+
+
+def _parse_by_pattern(text: Column, time_format: str) -> Column:
+    names_zone = re.search("[VzOXxZ]", re.sub("'[^']*'", "", time_format))
+    if not names_zone:
+        text, time_format = F.concat(text, F.lit(" Z")), f"{time_format} X"
+    return F.try_to_timestamp(text, F.lit(time_format))
 
 
 def parse_period_bound(text: Column) -> Column:

@@ -10,7 +10,7 @@ from moatwatch.operators.joins import lookup
 from moatwatch.operators.rows import for_each
 from moatwatch.plans.report.protection import PROTECTOR_KEY, decide_protectors
 from moatwatch.sources import records
-from moatwatch.sources.csv_files import text_layouts
+from moatwatch.sources.csv_files import file_fault, text_layouts
 from moatwatch.sources.deliveries import current_files, is_file_of
 from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.layout import FILE_NAMES, HEADERS, KINDS
@@ -26,9 +26,9 @@ def check_files(deliveries: DataFrame, output_dir: str) -> DataFrame:
     listed = F.map_from_arrays(
         F.lit(list(FILE_NAMES.values())), F.lit([list(HEADERS[kind]) for kind in FILE_NAMES])
     )
+    # The null record of a quote that is never closed has no cells, and so counts as ragged.
     widths = F.transform(
-        csv_text.split_records(F.col("csv_text")),
-        lambda record: F.size(csv_text.split_cells(record)),
+        "records", lambda record: F.zeroifnull(F.array_size(csv_text.split_cells(record)))
     )
     current = current_files(deliveries.where(is_file_of(*KINDS)))
     measured = (
@@ -57,17 +57,19 @@ def check_files(deliveries: DataFrame, output_dir: str) -> DataFrame:
 
 
 def accepted_records(folders: ExportFolders, kind: str) -> DataFrame:
-    """The raw records of the files that have all their listed headers."""
-    return folders.records(kind).where(F.size("missing_headers") == 0).drop("missing_headers")
+    """The raw records of the files that have all their listed headers and close all quotes."""
+    return folders.records(kind).where(file_fault().isNull()).drop("missing_headers", "open_quote")
 
 
-def ingest_events(folders: ExportFolders, output_dir: str) -> DataFrame:
+def ingest_events(
+    folders: ExportFolders, output_dir: str, time_format: str | None = None
+) -> DataFrame:
     """Write the typed ``events`` of all exports, in file order, and return them as written.
 
-    Files that lack a listed header are named in ``rejected_event_files`` instead.
+    Files with a fault are named in ``rejected_event_files`` instead.
     """
     _set_aside(folders, ["events"], output_dir, "rejected_event_files")
-    events = records.typed_events(accepted_records(folders, "events")).select(
+    events = records.typed_events(accepted_records(folders, "events"), time_format).select(
         "export_id", F.col("seq").alias("record_no"), "ts", *records.EVENT_CELLS, "extras"
     )
     return write_dataset(events, output_dir, "events")
@@ -76,7 +78,7 @@ def ingest_events(folders: ExportFolders, output_dir: str) -> DataFrame:
 def ingest_config(folders: ExportFolders, output_dir: str) -> DataFrame:
     """Write ``config``, every rule with the name and flag of its protector, and return it.
 
-    Files that lack a listed header are named in ``rejected_config_files`` and count as absent.
+    Files with a fault are named in ``rejected_config_files`` and count as absent.
     """
     _set_aside(folders, ["protectors", "rules"], output_dir, "rejected_config_files")
     rules = records.typed_rules(accepted_records(folders, "rules"))
@@ -98,6 +100,5 @@ def ingest_config(folders: ExportFolders, output_dir: str) -> DataFrame:
 
 def _set_aside(folders: ExportFolders, kinds: list[str], output_dir: str, name: str) -> None:
     files = reduce(DataFrame.unionByName, (folders.files(kind) for kind in kinds))
-    reason = F.concat(F.lit("lacks "), F.array_join("missing_headers", ", ")).alias("reason")
-    rejected = files.where(F.size("missing_headers") > 0)
-    write_dataset(rejected.select("export_id", "file_name", "path", reason), output_dir, name)
+    reasons = files.select("export_id", "file_name", "path", file_fault().alias("reason"))
+    write_dataset(reasons.where(F.col("reason").isNotNull()), output_dir, name)

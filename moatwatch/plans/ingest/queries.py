@@ -6,7 +6,7 @@ from moatwatch.plans.ingest import events, files, readings
 from moatwatch.sources.deliveries import is_file_of, unpack_deliveries
 from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.tables import read_deliveries, read_events, read_exports
-from moatwatch.workspace import new_folder
+from moatwatch.workspace import new_folder, temporary_folders
 
 
 def _unpacked(spark: SparkSession, data_dir: str, *kinds: str) -> ExportFolders:
@@ -22,18 +22,21 @@ def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered event files by header name, with every cell left as text."""
-    return _unpacked(spark, data_dir, "events").records("events")
+    return _unpacked(spark, data_dir, "events").records("events").drop("open_quote")
 
 
 def events_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered event files, whatever their column order, into one typed table."""
-    return files.ingest_events(_unpacked(spark, data_dir, "events"), new_folder(spark, "events"))
+    output_dir = new_folder(spark, "events")
+    with temporary_folders():
+        return files.ingest_events(_unpacked(spark, data_dir, "events"), output_dir)
 
 
 def config_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered rule and protector files into one typed configuration table."""
-    folders = _unpacked(spark, data_dir, "protectors", "rules")
-    return files.ingest_config(folders, new_folder(spark, "config"))
+    output_dir = new_folder(spark, "config")
+    with temporary_folders():
+        return files.ingest_config(_unpacked(spark, data_dir, "protectors", "rules"), output_dir)
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:

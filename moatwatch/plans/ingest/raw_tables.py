@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.folders import Folder
+from moatwatch.functions.times import respell_event_time
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.sequences import OrderedGroups
 from moatwatch.plans.ingest.files import accepted_records
@@ -13,15 +14,19 @@ from moatwatch.sources.tables import table_path
 from moatwatch.workspace import stage, temporary_folders
 
 
-def import_exports(folders: ExportFolders, data_dir: str) -> None:
+def import_exports(folders: ExportFolders, data_dir: str, time_format: str | None = None) -> None:
     """Append to each raw table the records of the exports that it does not hold yet.
 
-    Export ids must be whole numbers that grow with time. A file that lacks a listed header is left
-    out, and is taken by a later run once it is mended.
+    Export ids must be whole numbers that grow with time. A file with a fault is left out, and is
+    taken by a later run once it is mended. Event times in ``time_format`` are stored in ISO-8601,
+    so that every analysis can read them.
     """
     for kind in KINDS:
+        records = accepted_records(folders, kind).select(*raw_columns(kind))
+        if kind == "events" and time_format:
+            respelled = respell_event_time(F.col("event_time"), time_format)
+            records = records.withColumn("event_time", respelled)
         with temporary_folders():
-            records = accepted_records(folders, kind).select(*raw_columns(kind))
             _append_new(records, table_path(data_dir, kind), as_schema(raw_columns(kind)))
 
 

@@ -8,12 +8,9 @@ from moatwatch.functions.measures import count_events, totals
 from moatwatch.functions.times import DAY, local_day, micros_between
 from moatwatch.operators.joins import lookup
 from moatwatch.plans.report.dataset import build_reports
-from moatwatch.sources.records import Exports, num_bins, timed, with_application
+from moatwatch.sources.records import Exports, num_bins, with_application
 from moatwatch.workspace import stage
 
-# The longest period that a single export can declare. Beyond it, bins get wider.
-_MAX_DAYS = 9999
-
 
 def fullest_exports(counts: DataFrame) -> DataFrame:
     """For each application and local day, the export with the most events; on a tie, the later."""
@@ -29,8 +26,9 @@ def fullest_exports(counts: DataFrame) -> DataFrame:
 def build_application_reports(exports: Exports) -> DataFrame:
     """The report record of each ``webapp_id``, from its exports with usable parameters.
 
-    Exports overlap, so each day's events come from the one export that has most of them; events
-    without a readable time belong to no day. The name and the protection are the latest export's.
+    Exports overlap, so each day's events come from the one export that has most of them. Events
+    without a readable time count as one more day. The name and the protection are the latest
+    export's, and the timeline has four bins for each day from the first period to the last.
     """
     usable = stage(exports.meta.where(F.col("usable") & is_filled("webapp_id")))
     days = F.ceil(micros_between(F.min("start_ts"), F.max("end_ts")) / DAY)
@@ -40,10 +38,11 @@ def build_application_reports(exports: Exports) -> DataFrame:
             F.max_by("webapp", "export_id").alias("webapp"),
             F.min_by("start_date", F.struct("start_ts", "export_id")).alias("start_date"),
             F.max_by("end_date", F.struct("end_ts", "export_id")).alias("end_date"),
-            num_bins(F.least(days, F.lit(_MAX_DAYS)).cast("int")).alias("num_bins"),
+            num_bins(days.cast("int")).alias("num_bins"),
         )
     )
-    dated = timed(exports.events).withColumn("local_day", local_day(F.col("ts")))
+    # As a struct, the null day of the events without a time matches too.
+    dated = exports.events.withColumn("local_day", F.struct(local_day(F.col("ts")).alias("day")))
     export_day = ["export_id", "local_day"]
     counts = with_application(dated.groupBy(*export_day).agg(count_events()), usable)
     events = lookup(dated, stage(fullest_exports(counts)), export_day)

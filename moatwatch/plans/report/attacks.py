@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moatwatch.functions.cells import is_filled
+from moatwatch.functions.cells import blank_as_null, is_filled
 from moatwatch.functions.measures import count_each_severity, count_events, totals
-from moatwatch.operators.ranking import TOP_SIZE, commonest
+from moatwatch.operators.ranking import TOP_SIZE, commonest, with_share
 from moatwatch.sources.sinks import write_csv_per_export
 
 OTHERS_TYPE = "Others"
@@ -126,6 +126,34 @@ def rank_browsers(events: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     return rank_values(non_blank(events, "browser"), "browser", "ua", size)
 
 
+def top_lists(events: DataFrame, size: int = TOP_SIZE) -> DataFrame:
+    """A row per export with ``top_ips``, ``top_countries`` and ``top_browsers``, from one pass.
+
+    They hold what ``rank_ips``, ``rank_countries`` and ``rank_browsers`` give, with the shares.
+    """
+    lists = {
+        "top_ips": ("ip", F.col("client_ip")),
+        "top_countries": ("cn", blank_as_null("country")),
+        "top_browsers": ("ua", blank_as_null("browser")),
+    }
+    values = F.posexplode(F.array(*(value for _, value in lists.values()))).alias("list", "value")
+    counts = (
+        events.select("export_id", values)
+        .where(F.col("value").isNotNull())
+        .groupBy("export_id", "list", "value")
+        .agg(count_events())
+    )
+    by = ["export_id", "list"]
+    ranked = with_share(commonest(counts, by, "value", size), by)
+
+    def listed(number: int, name: str) -> Column:
+        entry = F.struct(F.col("value").alias(lists[name][0]), "num_of_events", "share")
+        own = F.when(F.col("list") == number, F.struct("rank", entry.alias("entry")))
+        return F.sort_array(F.collect_list(own))["entry"].alias(name)
+
+    return ranked.groupBy("export_id").agg(*(listed(*each) for each in enumerate(lists)))
+
+
 def count_user_agents(events: DataFrame) -> DataFrame:
     """Each export's events per attack type and raw user agent. Empty values count, nulls do not."""
     return (

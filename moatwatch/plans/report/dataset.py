@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moatwatch.functions.cells import SEVERITIES
-from moatwatch.operators.ranking import TOP_SIZE, with_share
+from moatwatch.functions.cells import SEVERITIES, SEVERITY_COLUMNS
+from moatwatch.functions.measures import count_each_severity
+from moatwatch.operators.ranking import TOP_SIZE
 from moatwatch.plans.report import attacks, protection, timeline
 from moatwatch.sources.records import Exports
 from moatwatch.sources.sinks import write_dataset
-from moatwatch.workspace import temporary_folders
+from moatwatch.workspace import stage, temporary_folders
 
 
 def headers(meta: DataFrame) -> DataFrame:
@@ -28,16 +29,14 @@ def build_reports(
 ) -> DataFrame:
     """One record per export with usable parameters. Missing input gives zeros and empty lists.
 
-    Every section reads only its own columns of the events and is reduced to one row per export
-    before the sections are joined, so a large export is no larger here than a small one.
+    The events are scanned four times, for a few columns each: for totals and time spans, for the
+    timeline, for the types, and for the other top lists. Every section is reduced to one row per
+    export before they are joined, so a large export is no larger here than a small one.
     """
-
-    def top_list(ranked: DataFrame, value: str) -> tuple[DataFrame, str, list[str]]:
-        return with_share(ranked, ["export_id"]), "rank", [value, "num_of_events", "share"]
-
+    totals = stage(timeline.extents(events, *count_each_severity()))
     sections = {
         "attack_dynamics": (
-            timeline.count_per_bin(events, meta),
+            timeline.count_per_bin(events, meta, totals),
             "bin",
             ["bin", "bin_start", *SEVERITIES],
         ),
@@ -46,23 +45,26 @@ def build_reports(
             "rank",
             ["attack_type", "num_of_events", "severity"],
         ),
-        "top_ips": top_list(attacks.rank_ips(events, top_size), "ip"),
-        "top_countries": top_list(attacks.rank_countries(events, top_size), "cn"),
-        "top_browsers": top_list(attacks.rank_browsers(events, top_size), "ua"),
         "protectors": (
             protection.nest_rules(protectors, rules),
             "protector",
             ["protector", "enabled", "rules"],
         ),
     }
-    reports = headers(meta).join(attacks.count_severities(events, meta), "export_id")
+    heads, top_lists = headers(meta), attacks.top_lists(events, top_size)
+    reports = heads.join(totals, "export_id", "left").join(top_lists, "export_id", "left")
     for name, (rows, order, fields) in sections.items():
         entry = F.struct(order, F.struct(*fields).alias("entry"))
         listed = rows.groupBy("export_id").agg(
             F.sort_array(F.collect_list(entry))["entry"].alias(name)
         )
         reports = reports.join(listed, "export_id", "left")
-    return reports.withColumns({name: F.coalesce(name, F.array()) for name in sections})
+    lists = ["attack_dynamics", "attacks_by_type", *top_lists.columns[1:], "protectors"]
+    return reports.select(
+        *heads.columns,
+        *(F.zeroifnull(name).alias(name) for name in SEVERITY_COLUMNS.values()),
+        *(F.coalesce(name, F.array()).alias(name) for name in lists),
+    )
 
 
 @temporary_folders()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.functions.cells import SEVERITY_COLUMNS
+from moatwatch.functions.times import LOCAL_ZONE, MINUTE, SECOND, local_clock
 from moatwatch.session import shuffle_partitions
 from moatwatch.sources.sinks import replacing_writer
 
@@ -32,7 +33,7 @@ def render_documents(reports: DataFrame) -> DataFrame:
         lambda row: [_escaped(row.attack_type), _escaped(row.severity), row.num_of_events],
     )
     top_lists = [_top_list(*names) for names in _TOP_LISTS]
-    sections = [title, _severities(), types, *top_lists, _protection()]
+    sections = [title, _severities(), _time_axis(), types, *top_lists, _protection()]
     return reports.select("export_id", F.concat_ws("\n\n", *sections).alias("document"))
 
 
@@ -81,6 +82,20 @@ def _severities() -> Column:
     )
 
 
+def _time_axis() -> Column:
+    """What the bars span, or null without bars. The bins are equal, so their starts tell the end."""
+    starts, count = F.col("attack_dynamics.bin_start"), F.size("attack_dynamics")
+    first, last = (F.unix_micros(F.try_element_at(starts, F.lit(end))) for end in (1, -1))
+    width = F.try_divide(last - first, count - 1)
+
+    def clock(micros: Column) -> Column:
+        return local_clock(F.timestamp_seconds(F.round(micros / SECOND))).cast("string")
+
+    text = f"The bars run from %s to %s, {LOCAL_ZONE} time. Each of the %d covers %.2f minutes."
+    axis = F.format_string(text, clock(first), clock(last + width), count, width / MINUTE)
+    return F.when(count > 0, axis)
+
+
 def _top_list(heading: str, column: str, entries: str, field: str) -> Column:
     def cells(row: Column) -> list[Column]:
         return [_escaped(row[field]), row.num_of_events, F.format_string("%.1f%%", 100 * row.share)]

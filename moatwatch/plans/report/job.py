@@ -13,9 +13,10 @@ from moatwatch.plans.report.attacks import write_user_agents
 from moatwatch.plans.report.dataset import build_reports
 from moatwatch.plans.report.documents import write_documents
 from moatwatch.sources import records
+from moatwatch.sources.csv_files import file_fault
 from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.layout import FILE_NAMES, KINDS
-from moatwatch.sources.sinks import write_dataset
+from moatwatch.sources.sinks import is_own_dataset, write_dataset
 from moatwatch.workspace import stage, temporary_folders
 
 
@@ -31,6 +32,7 @@ def run_report_job(
     report_format: str = "parquet",
     top_size: int = TOP_SIZE,
     time_format: str | None = None,
+    rule_extras: bool = False,
     mode_labels: Mapping[str, str] = MODE_LABELS,
     id_type: str = "string",
 ) -> DataFrame:
@@ -43,10 +45,17 @@ def run_report_job(
     * ``user_agents``: on request, their counts by attack type and agent, as CSV;
     * ``documents``: on request, their reports as Markdown.
 
+    The last two are also renewed if an earlier run wrote them, so that all datasets in the folder
+    always agree. With ``rule_extras``, each rule in a report has its file's unlisted columns.
+
     The summary is read from what was saved. Its ``agent_rows`` is null without ``user_agents``.
     """
+    user_agents = user_agents or is_own_dataset(spark, output_dir, "user_agents")
+    documents = documents or is_own_dataset(spark, output_dir, "documents")
     folders = ExportFolders(spark, input_dir, file_names, id_type)
     tables = {kind: folders.records(kind).drop("extras") for kind in KINDS}
+    if rule_extras:
+        tables["rules"] = folders.records("rules")
     tables["events"] = records.typed_events(tables["events"], time_format).drop("event_time")
     # Checks and sections make many passes, so the CSV text and the times are parsed only once.
     parsed = {kind: stage(rows) for kind, rows in tables.items()}
@@ -106,9 +115,8 @@ def _validate(folders: ExportFolders, parsed: dict[str, DataFrame], meta: DataFr
         ),
     ]
     for kind, rows in parsed.items():
-        lacking = rows.where(F.size("missing_headers") > 0).select("export_id", "missing_headers")
-        headers = F.array_join("missing_headers", ", ")
-        found.append(faults(lacking.distinct(), "%s lacks %s", F.lit(names[kind]), headers))
+        faulty = rows.select("export_id", file_fault().alias("fault")).dropna().distinct()
+        found.append(faults(faulty, "%s %s", F.lit(names[kind]), F.col("fault")))
     reasons = F.sort_array(F.collect_list("reason"))
     status = F.when(F.count("reason") == 0, "ok").otherwise("failed")
     return (

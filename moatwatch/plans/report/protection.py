@@ -37,8 +37,10 @@ def nest_rules(protectors: DataFrame, rules: DataFrame) -> DataFrame:
     """Each protector with the list of its ``rules`` that are on, in file order.
 
     The list is empty for a protector that is on without such rules, and null for one that is off.
+    Rules that come with ``extras`` keep them.
     """
-    rule = F.struct("seq", F.struct("rule_name", "mode_label").alias("rule"))
+    fields = [name for name in ("rule_name", "mode_label", "extras") if name in rules.columns]
+    rule = F.struct("seq", F.struct(*fields).alias("rule"))
     lists = (
         enabled_only(rules)
         .groupBy(*PROTECTOR_KEY)

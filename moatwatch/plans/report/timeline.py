@@ -17,15 +17,22 @@ from moatwatch.workspace import stage
 _LARGEST_BIGINT = 2**63 - 1
 
 
-def _spans(events: DataFrame, meta: DataFrame) -> DataFrame:
-    """Each export's ``origin`` and ``span`` in microseconds. One instant is given a second."""
+def extents(events: DataFrame, *measures: Column) -> DataFrame:
+    """Each export's ``first`` and ``last`` readable time in microseconds, and other measures."""
     micros = F.unix_micros("ts")
-    first, last = F.min(micros), F.max(micros)
+    return events.groupBy("export_id").agg(
+        F.min(micros).alias("first"), F.max(micros).alias("last"), *measures
+    )
+
+
+def _spans(extent: DataFrame, meta: DataFrame) -> DataFrame:
+    """Each export's ``origin`` and ``span`` in microseconds. One instant is given a second."""
+    first, last = F.col("first"), F.col("last")
     margin = F.when(first == last, SECOND // 2).otherwise(0)
     return (
-        timed(events)
-        .groupBy("export_id")
-        .agg((first - margin).alias("origin"), (last - first + 2 * margin).alias("span"))
+        extent.where(first.isNotNull())
+        .select("export_id", first - margin, last - first + 2 * margin)
+        .toDF("export_id", "origin", "span")
         .join(meta.where("usable").select("export_id", "num_bins"), "export_id")
     )
 
@@ -57,12 +64,15 @@ def _bins(spans: DataFrame) -> DataFrame:
 
 def cut_bins(events: DataFrame, meta: DataFrame) -> DataFrame:
     """The bins of every export that has usable parameters and a readable event time."""
-    return _bins(_spans(events, meta))
+    return _bins(_spans(extents(timed(events)), meta))
+
 
+def count_per_bin(events: DataFrame, meta: DataFrame, extent: DataFrame | None = None) -> DataFrame:
+    """The bins with one count column per severity, 0 where nothing happened.
 
-def count_per_bin(events: DataFrame, meta: DataFrame) -> DataFrame:
-    """The bins with one count column per severity, 0 where nothing happened."""
-    spans = stage(_spans(events, meta))
+    Given the events' ``extents``, it needs one pass over them and not two.
+    """
+    spans = stage(_spans(extents(timed(events)) if extent is None else extent, meta))
     counts = (
         lookup(timed(events.where(has_known_severity())), spans, ["export_id"])
         .groupBy("export_id", _bin_of(F.col("ts")).alias("bin"))

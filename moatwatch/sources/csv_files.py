@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from moatwatch.functions import csv_text
 from moatwatch.sources.layout import HEADERS
 
-LAYOUT_COLUMNS = ("width", "positions", "missing_headers", "extra_columns")
-
 
 def with_layout(files: DataFrame, header_record: Column, listed: Column) -> DataFrame:
     """Add what each file's header says about the ``listed`` headers.
@@ -37,21 +35,45 @@ def with_layout(files: DataFrame, header_record: Column, listed: Column) -> Data
 
 
 def text_layouts(files: DataFrame, listed: Column) -> DataFrame:
-    """Add the layout to files that are held whole in ``csv_text``."""
-    return with_layout(files, csv_text.first_record(F.col("csv_text")), listed)
+    """Cut files that are held whole in ``csv_text`` into ``records``, and add their layout.
+
+    ``open_quote`` tells that a file ends inside quotes. Its last record is then null.
+    """
+    split = csv_text.split_records(csv_text.without_byte_order_mark(F.col("csv_text")))
+    # Filters stay above a generator, so the text is split only once.
+    files = files.withColumn("records", F.explode(F.array(split))).drop("csv_text")
+    records = F.coalesce("records", F.array())
+    last = F.coalesce(F.try_element_at(records, F.lit(-1)), F.lit(""))
+    without_last = F.concat(F.slice(records, 1, F.size(records) - 1), F.array(F.lit(None)))
+    files = files.withColumn("open_quote", csv_text.ends_inside_quotes(last)).withColumn(
+        "records", F.when(F.col("open_quote"), without_last).otherwise(records)
+    )
+    return with_layout(files, F.get("records", 0), listed)
+
+
+def is_body() -> Column:
+    """True for the records after the header, and for a header that has swallowed them all."""
+    return (F.col("seq") > 0) | F.col("record").isNull()
 
 
 def text_records(files: DataFrame) -> DataFrame:
-    """One row per ``record`` of ``csv_text``, with ``seq`` from 1. This needs no shuffle."""
-    records = F.posexplode(csv_text.split_records(F.col("csv_text"))).alias("seq", "record")
-    return files.select("*", records).drop("csv_text").where(F.col("seq") > 0)
+    """One row per ``record`` after the header, with ``seq`` from 1. This needs no shuffle."""
+    records = F.posexplode("records").alias("seq", "record")
+    return files.select("*", records).drop("records").where(is_body())
+
+
+def file_fault() -> Column:
+    """Why a file cannot be loaded, or null if it can."""
+    lacks = F.concat(F.lit("lacks "), F.array_join("missing_headers", ", "))
+    never_closed = "has a quote that is never closed"
+    return F.when(F.col("open_quote"), never_closed).when(F.size("missing_headers") > 0, lacks)
 
 
 def bind_records(records: DataFrame, kind: str) -> DataFrame:
     """The raw table of a kind, from records that carry their file's layout.
 
     An empty cell is ``''`` and a cell that a short record lacks is null. Unlisted columns are kept
-    in ``extras``, and ``missing_headers`` repeats what the record's file lacks.
+    in ``extras``, and ``missing_headers`` and ``open_quote`` repeat the faults of the file.
     """
 
     def cell(position: Column) -> Column:
@@ -67,4 +89,5 @@ def bind_records(records: DataFrame, kind: str) -> DataFrame:
         *(cell(F.get("positions", index)).alias(column) for index, column in listed),
         F.transform("extra_columns", extra).alias("extras"),
         "missing_headers",
+        "open_quote",
     )

@@ -1,16 +1,12 @@
 """The upload inbox, in which a file may be uploaded again and an upload delivered twice."""
 
-from collections.abc import Iterator
-from uuid import uuid4
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.folders import Folder
 from moatwatch.operators.ranking import top_rows
 from moatwatch.sources.layout import FILE_NAMES, KINDS
+from moatwatch.sources.manifest import write_files
 
 
 def current_files(deliveries: DataFrame) -> DataFrame:
@@ -27,27 +23,11 @@ def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
     """Write the current files to ``<path>/<export_id>/<file_name>``, where the CSV jobs read them.
 
     Any name but the four known ones could point anywhere, and becomes ``stray-<file_id>``.
-
-    Spark's writers choose their own file names, so the tasks write through Arrow's file systems.
-    A file gets its name only once it is complete, so a lost or repeated task does no harm.
     """
     folder = Folder(deliveries.sparkSession, path)
     folder.create()
-    uri = folder.uri.replace("s3a://", "s3://", 1)
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for export_id, file_name, text in zip(*batch.columns):
-                draft = f"{root}/{export_id}/_draft-{uuid4().hex}"
-                storage.create_dir(f"{root}/{export_id}")
-                with storage.open_output_stream(draft) as file:
-                    file.write(text.as_buffer())
-                storage.move(draft, f"{root}/{export_id}/{file_name}")
-            yield batch.select(["export_id"])
-
     stray_name = F.format_string("stray-%d", "file_id")
     name = F.when(is_file_of(*KINDS), F.col("file_name")).otherwise(stray_name)
-    files = current_files(deliveries).select("export_id", name.alias("file_name"), "csv_text")
-    written = files.mapInArrow(write_files, files.select("export_id").schema)
-    written.write.format("noop").mode("append").save()
+    target = F.format_string("%s/%s/%s", F.lit(folder.locate()), "export_id", name).alias("path")
+    content = F.col("csv_text").cast("binary").alias("content")
+    write_files(current_files(deliveries).select(target, content))

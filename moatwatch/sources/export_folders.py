@@ -1,9 +1,10 @@
 """Exports as the firewall hands them over: one folder each, with four CSV files."""
 
+import re
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,19 +12,23 @@ from moatwatch.folders import Folder
 from moatwatch.operators.joins import lookup
 from moatwatch.session import batched_listing
 from moatwatch.sources import csv_files
-from moatwatch.sources.large_csv import assemble_records
+from moatwatch.sources.large_csv import MAX_RECORD_BYTES, assemble_records
 from moatwatch.sources.layout import FILE_NAMES, HEADERS
+from moatwatch.sources.manifest import list_files, read_files
 from moatwatch.workspace import stage
 
-WHOLE_FILE_LIMIT = 32 * 1024 * 1024
+LARGE_FILES_PER_SCAN = 10_000
 
 
 class ExportFolders:
     """Reads the export files in a folder and in all folders below it.
 
     An export's id is the path of its folder below the top one, or else the top folder's own name,
-    cast to ``id_type``. A file of up to ``whole_file_limit`` bytes is parsed in one piece, with no
-    shuffle. A larger one is split among tasks, even if its cells hold line breaks.
+    cast to ``id_type``. A value of ``file_names`` with a slash in it is the path of one file that
+    all exports share.
+
+    A file of up to ``whole_file_limit`` bytes is parsed in one piece, with no shuffle. A larger one
+    is split among tasks, even if its cells hold line breaks. Both ways give the same records.
     """
 
     def __init__(
@@ -32,103 +37,109 @@ class ExportFolders:
         path: str,
         file_names: Mapping[str, str] = FILE_NAMES,
         id_type: str = "string",
-        whole_file_limit: int = WHOLE_FILE_LIMIT,
+        whole_file_limit: int = MAX_RECORD_BYTES,
     ):
         self.file_names = {**FILE_NAMES, **file_names}
         self._spark = spark
-        self._path = path
-        self._top_depth = F.size(_names(F.lit(Folder(spark, path).uri)))
+        self._top = Folder(spark, path).locate().rstrip("/")
         self._id_type = id_type
-        self._whole_file_limit = whole_file_limit
-        self._large: dict[str, DataFrame | None] = {}
+        self._is_large = F.col("size") > min(whole_file_limit, MAX_RECORD_BYTES)
+        self._large: dict[str, tuple[DataFrame, DataFrame]] = {}
 
     @cached_property
     def listing(self) -> DataFrame:
-        """``export_id``, ``file_name`` and ``path`` of every file, empty ones included.
+        """``export_id``, ``file_name``, ``path`` and ``size`` of every file, empty ones included.
 
         Strays are listed too, so that a folder with nothing else shows as an incomplete export.
         Only those that lie next to the exports, in the top folder, belong to none.
         """
-        # A scan gives no row for an empty file, so the names come from the scan's own file list.
-        paths = pa.table({"path": pa.array(self._contents.inputFiles(), pa.string())})
-        path = F.col("path")
-        name = F.element_at(_names(path), -1).alias("file_name")
-        return (
-            self._spark.createDataFrame(paths)
-            .where(name.isin(*self.file_names.values()) | (self._levels_down(path) > 0))
-            .select(self._export_id(path), name, path)
+        below_top = F.substr("path", F.lit(len(self._top) + 2))
+        folder, name = (F.regexp_extract(below_top, r"(?s)(?:(.*)/)?(.*)", part) for part in (1, 2))
+        export_id = F.when(folder != "", folder).otherwise(self._top.rpartition("/")[2])
+        shared = {each: Folder(self._spark, each) for each in self.file_names.values() if "/" in each}
+        own = (
+            list_files(self._spark, self._top)
+            .where(name.isin(*self.file_names.values()) | (folder != ""))
+            .where(~F.col("path").isin([file.locate() for file in shared.values()]))
+            .select(export_id.cast(self._id_type), name, "path", "size")
+            .toDF("export_id", "file_name", "path", "size")
+        )
+        exports = own.select("export_id").distinct()
+        lent = (
+            exports.select("export_id", F.lit(each), F.lit(file.locate()), F.lit(file.measure()[1]))
+            for each, file in shared.items()
         )
+        return reduce(DataFrame.union, lent, own)
 
     def files(self, kind: str) -> DataFrame:
-        """The listing of one kind of file, with each file's ``missing_headers``."""
-        layouts = self._small_layouts(kind).select("export_id", "missing_headers")
-        if self._large_records(kind) is not None:
-            layouts = layouts.unionByName(self._large_layouts(kind).select(*layouts.columns))
-        all_missing = F.lit(sorted(HEADERS[kind]))
-        return (
-            self.listing.where(F.col("file_name") == self.file_names[kind])
-            .join(layouts, "export_id", "left")
-            .withColumn("missing_headers", F.coalesce("missing_headers", all_missing))
-        )
+        """The listing of one kind of file, with each one's ``missing_headers`` and ``open_quote``."""
+        findings = ["export_id", "missing_headers", "open_quote"]
+        layouts = self._small_layouts(kind).select(findings)
+        if self._has_large(kind):
+            layouts = layouts.union(self._read_large(kind)[1].select(findings))
+        return self._listed(kind).drop("size").join(layouts, "export_id")
 
     def records(self, kind: str) -> DataFrame:
-        """The raw table of a kind, with ``extras`` and the ``missing_headers`` of each file."""
+        """The raw table of a kind, with ``extras`` and what ``files`` finds of each record's file."""
         records = csv_files.text_records(self._small_layouts(kind))
-        large = self._large_records(kind)
-        if large is not None:
-            body = large.where(F.col("seq") > 0)
-            records = records.unionByName(lookup(body, self._large_layouts(kind), ["export_id"]))
+        if self._has_large(kind):
+            large, layouts = self._read_large(kind)
+            body = large.where(csv_files.is_body())
+            records = records.unionByName(lookup(body, layouts, ["export_id"]))
         return csv_files.bind_records(records, kind)
 
-    @cached_property
-    def _contents(self) -> DataFrame:
-        with batched_listing(self._spark):
-            return self._spark.read.load(self._path, "binaryFile", recursiveFileLookup=True)
+    def _listed(self, kind: str) -> DataFrame:
+        return self.listing.where(F.col("file_name") == self.file_names[kind])
 
     @cached_property
-    def _lines(self) -> DataFrame:
-        with batched_listing(self._spark):
-            return self._spark.read.text(self._path, lineSep="\n", recursiveFileLookup=True)
+    def _names_of_large_files(self) -> set[str]:
+        is_known = F.col("file_name").isin(*self.file_names.values())
+        names = self.listing.where(self._is_large & is_known).select("file_name").distinct()
+        return {name for (name,) in names.collect()}
 
-    def _levels_down(self, path: Column) -> Column:
-        return F.size(_names(path)) - self._top_depth - 1
-
-    def _export_id(self, path: Column) -> Column:
-        levels = F.greatest(self._levels_down(path), F.lit(1))
-        folders = F.slice(_names(path), -levels - 1, levels)
-        return F.array_join(folders, "/").cast(self._id_type).alias("export_id")
-
-    def _only(self, scan: DataFrame, kind: str, large: bool, *columns: Column) -> DataFrame:
-        """Filters on file metadata are applied to the file list, so other files are not opened."""
-        path = F.col("_metadata.file_path")
-        is_large = F.col("_metadata.file_size") > self._whole_file_limit
-        wanted = (F.element_at(_names(path), -1) == self.file_names[kind]) & (is_large == large)
-        return scan.where(wanted).select(self._export_id(path), *columns)
+    def _has_large(self, kind: str) -> bool:
+        return self.file_names[kind] in self._names_of_large_files
 
     def _small_layouts(self, kind: str) -> DataFrame:
-        text = F.col("content").cast("string").alias("csv_text")
-        files = self._only(self._contents, kind, False, text)
-        return csv_files.text_layouts(files, F.lit(list(HEADERS[kind])))
+        files = read_files(self._listed(kind).where(~self._is_large).select("export_id", "path"))
+        texts = files.select("export_id", F.col("content").cast("string").alias("csv_text"))
+        return csv_files.text_layouts(texts, F.lit(list(HEADERS[kind])))
 
-    def _large_records(self, kind: str) -> DataFrame | None:
-        """The assembled records of a kind's large files, or None if it has no such files."""
+    def _read_large(self, kind: str) -> tuple[DataFrame, DataFrame]:
+        """The records and the layouts of a kind's large files, scanned a bounded group at a time."""
         if kind not in self._large:
-            has_none = self._only(self._contents, kind, True).isEmpty()
-            self._large[kind] = None if has_none else assemble_records(self._large_lines(kind))
+            files = self._listed(kind).where(self._is_large)
+            paths = (path for (path,) in files.select("path").distinct().toLocalIterator())
+            groups = iter(lambda: list(islice(paths, LARGE_FILES_PER_SCAN)), [])
+            records = reduce(DataFrame.union, (assemble_records(self._lines(g)) for g in groups))
+            owners = files.select("export_id", _without_scheme(F.col("path")).alias("file"))
+            records = lookup(records, owners, ["file"]).drop("file")
+            ends = (
+                records.where("seq = 0 OR record IS NULL")
+                .unionByName(owners.drop("file"), allowMissingColumns=True)
+                .groupBy("export_id")
+                .agg(
+                    F.max("record").alias("header"),
+                    (F.count("seq") > F.count("record")).alias("open_quote"),
+                )
+            )
+            layouts = csv_files.with_layout(ends, F.col("header"), F.lit(list(HEADERS[kind])))
+            self._large[kind] = records, stage(layouts.drop("header"))
         return self._large[kind]
 
-    def _large_lines(self, kind: str) -> DataFrame:
-        block = F.col("_metadata.file_block_start").alias("block")
-        lines = self._only(self._lines, kind, True, block, F.col("value").alias("line"))
-        return lines.withColumn("line_id", F.monotonically_increasing_id())
-
-    def _large_layouts(self, kind: str) -> DataFrame:
-        headers = self._large_records(kind).where(F.col("seq") == 0)
-        layouts = csv_files.with_layout(headers, F.col("record"), F.lit(list(HEADERS[kind])))
-        return stage(layouts.select("export_id", *csv_files.LAYOUT_COLUMNS))
+    def _lines(self, paths: list[str]) -> DataFrame:
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        with batched_listing(self._spark):
+            lines = self._spark.read.text(literal_paths, lineSep="\n")
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return lines.select(
+            _without_scheme(path).alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line"),
+            F.monotonically_increasing_id().alias("line_id"),
+        )
 
 
-def _names(uri: Column) -> Column:
-    """The names along an address, with its percent escapes undone."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.array_remove(F.split(decoded, "/"), "")
+def _without_scheme(path: Column) -> Column:
+    """The same for ``file:/a`` and ``file:///a``."""
+    return F.regexp_replace(path, r"\A[^:]+:/+", "")

@@ -13,16 +13,20 @@ from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import last_rows
 from moatwatch.workspace import stage
 
-_BLOCK = ("export_id", "block")
+# A quoted cell that runs on for longer counts as never closed, and is not gathered.
+MAX_RECORD_BYTES = 32 * 1024 * 1024
+
+_BLOCK = ("file", "block")
 
 # For a block that begins outside or inside quotes: is a cell open, and how many records are done?
 _PROGRESS = ("open_if_outside", "open_if_inside", "done_if_outside", "done_if_inside")
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
-    """``export_id``, ``seq`` and ``record``, where ``seq`` 0 is the header.
+    """``file``, ``seq`` and ``record``, where ``seq`` 0 is the header.
 
-    ``lines`` holds one file per export, cut at line feeds, in order of ``block`` and ``line_id``.
+    ``lines`` holds each ``file`` cut at line feeds, in order of ``block`` and ``line_id``. A record
+    with a quote that is never closed is null.
     """
     progress = stage(_with_progress(lines))
     begins_inside = F.col("begins_inside")
@@ -30,18 +34,24 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     was_open = F.when(begins_inside, F.col("was_if_inside")).otherwise(F.col("was_if_outside"))
     done = F.when(begins_inside, F.col("done_if_inside")).otherwise(F.col("done_if_outside"))
     placed = lookup(progress, stage(_block_starts(progress)), _BLOCK).select(
-        "export_id",
+        "file",
         (F.col("done_before") + done - (~is_open).cast("int")).alias("seq"),
         F.struct("block", "line_id", "line").alias("piece"),
         (is_open | was_open).alias("is_partial"),
+        is_open.alias("is_open"),
     )
     one_line = placed.where(~F.col("is_partial") & ~_is_empty(F.col("piece.line")))
     pieces = F.sort_array(F.collect_list("piece"))["line"]
-    several_lines = placed.where("is_partial").groupBy("export_id", "seq")
+    record, partial = ["file", "seq"], placed.where("is_partial")
+    size = F.sum(F.octet_length("piece.line"))
+    is_endless = (F.every("is_open") | (size > MAX_RECORD_BYTES)).alias("is_endless")
+    endless = stage(partial.groupBy(record).agg(is_endless).where("is_endless").select(record))
+    several_lines = lookup(partial, endless, record, "left_anti").groupBy(record)
     return (
-        one_line.select("export_id", "seq", "piece.line")
+        one_line.select("file", "seq", "piece.line")
         .unionByName(several_lines.agg(F.array_join(pieces, "\n").alias("line")))
-        .select("export_id", "seq", F.regexp_replace("line", r"\r\z", "").alias("record"))
+        .unionByName(endless, allowMissingColumns=True)
+        .select("file", "seq", F.regexp_replace("line", r"\r\z", "").alias("record"))
     )
 
 
@@ -92,7 +102,7 @@ def _with_progress(lines: DataFrame) -> DataFrame:
 
 def _block_starts(progress: DataFrame) -> DataFrame:
     """For each block, whether it begins inside quotes and how many records end before it."""
-    in_file = Window.partitionBy("export_id").orderBy("block")
+    in_file = Window.partitionBy("file").orderBy("block")
     summaries = last_rows(progress, _BLOCK, "line_id", _PROGRESS).withColumnsRenamed(
         {"open_if_outside": "from_outside", "open_if_inside": "from_inside"}
     )

@@ -1,0 +1,118 @@
+"""Listing, reading and writing very many small files on the executors.
+
+Spark's own readers list a whole tree in the application's process, keep every name there, and skip
+empty files. Here the list is a table. Tasks reach the storage through Arrow's file systems, with
+several calls under way at a time.
+"""
+
+import re
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, reduce
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from moatwatch.session import shuffle_partitions
+from moatwatch.workspace import stage
+
+_CALLS_AT_ONCE = 8
+_BATCH_BYTES = 1 << 24
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``size`` of every file in or below a folder, given with its scheme.
+
+    Like Spark, it passes over names that start with an underscore or a dot. The tree is walked two
+    levels per job, with the folders of a level spread over all tasks.
+    """
+
+    def children(storage: fs.FileSystem, place: str, entry: dict) -> list[dict]:
+        if entry["size"] is not None:
+            return [entry]
+        return [
+            {"path": f"{entry['path']}/{child.base_name}", "size": child.size}
+            for child in storage.get_file_info(fs.FileSelector(place))
+            if not child.base_name.startswith(("_", "."))
+        ]
+
+    def one_level_down(entries: DataFrame) -> DataFrame:
+        return _for_each_path(entries, children, "path string, size long")
+
+    top = F.lit(folder.rstrip("/")).alias("path"), F.lit(None).cast("long").alias("size")
+    folders, files = spark.range(0, 1, numPartitions=1).select(*top), []
+    while True:
+        entries = stage(one_level_down(_spread(one_level_down(folders))))
+        files.append(entries.where(F.col("size").isNotNull()))
+        folders = entries.where(F.col("size").isNull())
+        if folders.isEmpty():
+            return reduce(DataFrame.union, files)
+        folders = _spread(folders)
+
+
+def read_files(files: DataFrame) -> DataFrame:
+    """Add the whole ``content`` of each row's ``path``."""
+
+    def read(storage: fs.FileSystem, place: str, file: dict) -> list[dict]:
+        with storage.open_input_stream(place, compression=None) as stream:
+            return [{**file, "content": stream.read()}]
+
+    return _for_each_path(_spread(files), read, f"{files.schema.toDDL()}, content binary")
+
+
+def write_files(files: DataFrame) -> None:
+    """Write each row's binary ``content`` to its ``path``.
+
+    A file gets its name only once it is complete, so a lost or repeated task does no harm.
+    """
+
+    def write(storage: fs.FileSystem, place: str, file: dict) -> list[dict]:
+        folder = place.rpartition("/")[0]
+        draft = f"{folder}/_draft-{uuid4().hex}"
+        storage.create_dir(folder)
+        with storage.open_output_stream(draft) as stream:
+            stream.write(file["content"] or b"")
+        storage.move(draft, place)
+        return []
+
+    _for_each_path(files, write, "path string").write.format("noop").mode("append").save()
+
+
+def _spread(paths: DataFrame) -> DataFrame:
+    """The number of partitions is fixed because the cost lies in the calls, not in these bytes."""
+    return paths.repartition(shuffle_partitions(paths.sparkSession), "path")
+
+
+def _for_each_path(
+    rows: DataFrame, visit: Callable[[fs.FileSystem, str, dict], list[dict]], schema: str
+) -> DataFrame:
+    """The rows that ``visit`` makes of each row, given its file system and its path within that."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @cache
+        def connect(service: str) -> tuple[fs.FileSystem, str]:
+            return fs.FileSystem.from_uri(f"{service.replace('s3a://', 's3://')}/")
+
+        def visit_one(row: dict) -> list[dict]:
+            service, place = re.fullmatch(r"(?s)([^:]+:(?://[^/]*)?)(.*)", row["path"]).groups()
+            storage, root = connect(service)
+            return visit(storage, root.rstrip("/") + place, row)
+
+        with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+            for batch in batches:
+                held, held_bytes = [], 0
+                for start in range(0, len(batch), _CALLS_AT_ONCE):
+                    made = pool.map(visit_one, batch[start : start + _CALLS_AT_ONCE].to_pylist())
+                    held.append(pa.RecordBatch.from_pylist(sum(made, []), fields))
+                    held_bytes += held[-1].nbytes
+                    if held_bytes >= _BATCH_BYTES or start + _CALLS_AT_ONCE >= len(batch):
+                        yield pa.concat_batches(held)
+                        held, held_bytes = [], 0
+
+    return rows.mapInArrow(visit_all, schema)

@@ -7,19 +7,19 @@ library wrote itself, which it knows by a marker file next to the dataset.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from moatwatch.folders import Folder
 from moatwatch.functions.csv_text import join_cells
 from moatwatch.operators.joins import lookup
-from moatwatch.operators.ranking import position_in_partition
+from moatwatch.operators.ranking import with_overall_rank
 from moatwatch.session import batched_listing, shuffle_partitions
-from moatwatch.workspace import stage, temporary_folders
+from moatwatch.workspace import temporary_folders
 
 CSV_SEPARATOR = ";"
 CSV_LINE_END = "\r\n"
-SINGLE_FILE_ROWS = 50_000
+ROWS_PER_FILE = 50_000
 
 
 def write_dataset(
@@ -47,39 +47,30 @@ def write_csv_per_export(
     name: str,
     headers: Mapping[str, str],
     order: Sequence[str],
-    single_file_rows: int = SINGLE_FILE_ROWS,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Write each export's rows as sorted, semicolon-separated CSV, and return them as written.
 
-    ``headers`` maps the columns to write to their headers. An export of up to ``single_file_rows``
-    gets one file. A larger one is shared among tasks by range: each of its files starts with the
-    header, and they continue each other in the order of their names. A rerun replaces the dataset.
+    ``headers`` maps the columns to write to their headers. An export fills one file after another
+    with the header and ``rows_per_file`` rows. Its files continue each other in the order of their
+    names, and different tasks write them. A rerun replaces the dataset.
     """
     spark, path = rows.sparkSession, f"{output_dir}/{name}"
-    records = stage(rows.select("export_id", *dict.fromkeys([*headers, *order])))
-    is_large = (F.count("*") > single_file_rows).alias("is_large")
-    exports = stage(records.groupBy("export_id").agg(is_large))
-    lines = (
-        lookup(records, exports, ["export_id"])
-        .withColumn("is_record", F.lit(True))
-        .unionByName(exports.withColumn("is_record", F.lit(False)), allowMissingColumns=True)
-    )
+    records = rows.select("export_id", *dict.fromkeys([*headers, *order]))
+    ranked = with_overall_rank(records, [F.asc(column) for column in ("export_id", *order)])
+    firsts = ranked.groupBy("export_id").agg(F.min("rank").alias("_first_rank"))
+    within_file = (F.col("rank") - F.col("_first_rank")) % rows_per_file
     header = join_cells([F.lit(text) for text in headers.values()], CSV_SEPARATOR)
     record = join_cells([F.col(column) for column in headers], CSV_SEPARATOR)
-    text = (
-        F.when(~F.col("is_record"), header)
-        .when(F.col("_position") == 0, F.concat_ws(CSV_LINE_END, header, record))
-        .otherwise(record)
-    )
-    within_export = F.when(F.col("is_large"), F.struct("is_record", *order))
+    text = F.concat_ws(CSV_LINE_END, F.when(within_file == 0, header), record)
     # The number of partitions is fixed because the cost lies in the files, not in their bytes.
     ordered = (
-        lines.repartitionByRange(shuffle_partitions(spark), "export_id", within_export)
-        .sortWithinPartitions("export_id", "is_record", *order)
-        .withColumn("_position", position_in_partition())
+        lookup(ranked, firsts, ["export_id"])
+        .repartitionByRange(shuffle_partitions(spark), F.col("rank") - within_file)
+        .sortWithinPartitions("export_id", "rank")
         .select("export_id", text.alias("line"))
     )
-    writer = replacing_writer(ordered, output_dir, name)
+    writer = replacing_writer(ordered, output_dir, name).option("maxRecordsPerFile", rows_per_file)
     writer.partitionBy("export_id").text(path, lineSep=CSV_LINE_END)
     with batched_listing(spark):
         written = spark.read.csv(
@@ -94,11 +85,20 @@ def write_csv_per_export(
     return written.select("export_id", *headers).fillna("")
 
 
+def is_own_dataset(spark: SparkSession, output_dir: str, name: str) -> bool:
+    """Whether an earlier run wrote this dataset in order to replace it later."""
+    return Folder(spark, output_dir).has(_marker(name))
+
+
 def replacing_writer(rows: DataFrame, output_dir: str, name: str) -> DataFrameWriter:
     """A writer that replaces the whole dataset, even in a session set to keep other partitions."""
-    folder, marker = Folder(rows.sparkSession, output_dir), f"_{name}.moatwatch"
+    folder, marker = Folder(rows.sparkSession, output_dir), _marker(name)
     if not folder.has(marker):
         if folder.has(name):
             raise FileExistsError(f"{output_dir}/{name} is not this job's output, so it is kept")
         folder.publish_text(marker, "")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def _marker(name: str) -> str:
+    return f"_{name}.moatwatch"

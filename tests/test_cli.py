@@ -9,7 +9,7 @@ from moatwatch.catalog import QUERIES, STORED_TABLES, STREAMS
 from moatwatch.cli import main
 from moatwatch.sources.tables import read_events
 from tests.support import rows_of
-from tests.tables import as_csv, as_table, event, period, write_export
+from tests.tables import as_csv, as_table, event, instant, period, write_export
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -87,3 +87,23 @@ def test_list_describes_every_query(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(QUERIES)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_exports_can_share_a_rules_file_and_keep_its_other_columns(spark, tmp_path):
+    for name in ("march", "april"):
+        write_export(tmp_path / "in" / name, rules=None)
+    shared = tmp_path / "in" / "rules.csv"
+    shared.write_text("name,mode,protector,enabled,owner\nscan,custom,http,True,ops\n")
+    options = ["--rules", str(shared), "--rule-extras", "--format", "parquet"]
+    assert main(["report", str(tmp_path / "in"), str(tmp_path), *options]) == 0
+    reports = spark.read.parquet(str(tmp_path / "reports"))
+    rules = (("scan", "custom", (("owner", "ops"),)),)
+    assert rows_of(reports.select("protectors.rules")) == [((rules,),)] * 2
+
+
+def test_times_in_another_spelling_are_utc_in_typed_and_raw_tables(spark, tmp_path):
+    write_export(tmp_path / "1", events=as_csv("events", [event("03/03/2024 21:00"), event(0)]))
+    for command in ("ingest", "import"):
+        main([command, str(tmp_path / "1"), str(tmp_path), "--time-format", "dd/MM/yyyy HH:mm"])
+    for events in (spark.read.parquet(str(tmp_path / "events")), read_events(spark, str(tmp_path))):
+        assert rows_of(events.select("ts")) == [(instant(0),)] * 2

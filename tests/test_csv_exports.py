@@ -8,6 +8,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 import pytest
+from pyspark.sql import functions as F
 
 from moatwatch.plans.ingest import files, queries
 from moatwatch.plans.report import queries as report
@@ -229,5 +230,78 @@ def test_large_files_are_split_among_tasks_even_inside_quoted_cells(spark, tmp_p
     with session_settings(spark, blocks):
         folders = ExportFolders(spark, str(tmp_path), whole_file_limit=1000)
         expected = [row for name in texts for row in CsvFile("rules", texts[name]).records(name)]
-        assert_same_rows(folders.records("rules"), expected)
+        assert_same_rows(folders.records("rules"), [row | {"open_quote": False} for row in expected])
         assert rows_of(folders.files("rules").select("missing_headers")) == [((),)] * 3
+
+
+def test_small_and_large_files_give_the_same_records_and_faults(spark, tmp_path, monkeypatch):
+    header, line = "name,mode,protector,enabled", "a,count,http,True"
+    # Made-up files with odd beginnings and ends.
+    texts = {
+        "marked [1]": f"\ufeff{header}\r\n{line}\r\n",
+        "lone + cr": f"{header}\nb\r{line}\n{line}\r",
+        "no end%20": f"{header}\n{line}",
+        "deep/er/still": f"{header}\n{line}\n\r",
+        "blank": "\n\r\n",
+        "open": f'{header}\n{line}\n"' + f"{line}\n" * 200,
+        "open header": f'"{header}\n{line}\n',
+    }
+    for name, text in texts.items():
+        write_export(tmp_path / "in" / name, rules=text)
+    monkeypatch.setattr("moatwatch.sources.export_folders.LARGE_FILES_PER_SCAN", 4)
+    small, large = (
+        ExportFolders(spark, str(tmp_path / "in"), whole_file_limit=limit) for limit in (10**6, 0)
+    )
+    assert_same_rows(large.records("rules"), small.records("rules"))
+    assert_same_rows(large.files("rules"), small.files("rules"))
+
+    config = files.ingest_config(small, str(tmp_path))
+    assert rows_of(config.select("export_id", "rule_name", "enabled")) == [
+        ("deep/er/still", "a", True),
+        ("lone + cr", "a", True),
+        ("lone + cr", "b\ra", True),
+        ("marked [1]", "a", True),
+        ("no end%20", "a", True),
+    ]
+    rejected = spark.read.parquet(str(tmp_path / "rejected_config_files"))
+    assert rows_of(rejected.select("export_id", "reason")) == [
+        ("blank", "lacks enabled, mode, name, protector"),
+        ("open", "has a quote that is never closed"),
+        ("open header", "has a quote that is never closed"),
+    ]
+
+
+def test_the_file_check_ignores_a_byte_order_mark(spark, data):
+    text = "\ufeff" + as_csv("events", [event()])
+    folder = data(files=[{"file_id": 1, "export_id": 1, "file_name": "events.csv", "csv_text": text}])
+    assert queries.export_file_check(spark, folder).where("status = 'ok'").count() == 1
+
+
+def test_thousands_of_folders_are_listed_with_their_empty_files(spark, tmp_path):
+    files_by_turn = [("events.csv", as_csv("events", [event()])), ("events.csv", ""), ("stray", "")]
+    for export_id in range(3000):
+        name, text = files_by_turn[export_id % 3]
+        (tmp_path / str(export_id)).mkdir()
+        (tmp_path / str(export_id) / name).write_text(text)
+    folders = ExportFolders(spark, str(tmp_path), id_type="bigint")
+    listed = folders.listing.groupBy(F.col("export_id") % 3, "file_name", F.col("size") > 0).count()
+    assert rows_of(listed) == [
+        (0, "events.csv", True, 1000),
+        (1, "events.csv", False, 1000),
+        (2, "stray", False, 1000),
+    ]
+    records = folders.records("events")
+    assert records.count() == 1000 and len(records.inputFiles()) < 10
+
+
+def test_a_rerun_renews_all_its_datasets_and_touches_no_others(spark, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+    write_export(source / "good")
+    write_export(source / "spoiled")
+    (output / "user_agents").mkdir(parents=True)
+    (output / "user_agents" / "notes.txt").write_text("somebody else's")
+    run_report_job(spark, str(source), str(output), documents=True)
+    write_export(source / "spoiled", events=as_csv("events", [event()]) + '"')
+    run_report_job(spark, str(source), str(output))
+    assert [path.name for path in output.glob("documents/export_id=*")] == ["export_id=good"]
+    assert [path.name for path in output.glob("user_agents/*")] == ["notes.txt"]

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import math
 
 import pytest
 
@@ -151,8 +152,8 @@ def test_reports_are_replaced_unless_an_input_lacks_a_column(spark, one_day, dat
     ]
 
 
-@pytest.mark.parametrize("single_file_rows", [1000, 10])
-def test_csv_files_are_what_a_csv_writer_would_write(spark, data, tmp_path, single_file_rows):
+@pytest.mark.parametrize("rows_per_file", [1000, 10])
+def test_csv_files_are_what_a_csv_writer_would_write(spark, data, tmp_path, rows_per_file):
     attacks.write_user_agents(read_events(spark, data(events=[event(export_id=2)])), str(tmp_path))
     pairs = sorted((kind, agent) for kind in ("", "#a", "b;") for agent in ODD_TEXTS)
     events = [event(kind=kind, agent=agent) for kind, agent in reversed(pairs)]
@@ -162,14 +163,14 @@ def test_csv_files_are_what_a_csv_writer_would_write(spark, data, tmp_path, sing
         "user_agents",
         attacks.USER_AGENT_HEADERS,
         ["attack_type", "user_agent"],
-        single_file_rows,
+        rows_per_file,
     )
 
     expected = io.StringIO()
     csv.writer(expected, delimiter=";").writerows((*pair, 1) for pair in pairs)
     header = "EVENT_ID;CLIENT_USERAGENT;count\r\n"
     parts = [path.read_bytes().decode() for path in sorted(tmp_path.glob("user_agents/*/part-*"))]
-    assert (len(parts) == 1) == (len(pairs) <= single_file_rows)
+    assert len(parts) == math.ceil(len(pairs) / rows_per_file)
     assert all(part.startswith(header) for part in parts)
     assert "".join(part.removeprefix(header) for part in parts) == expected.getvalue()
     assert_same_rows(written, [(1, *pair, 1) for pair in pairs])
@@ -192,6 +193,8 @@ def test_documents_show_every_section_and_defuse_markup(spark, data):
         r"| \<b\>\| \[x\](y) | HIGH | 1 |",
         "| 192.0.2.1 | 3 | 100.0% |",
         "| Norland | 3 | 100.0% |",
+        "The bars run from 2024-03-04 00:00:00 to 2024-03-05 00:00:00, Europe/Moscow time."
+        " Each of the 24 covers 60.00 minutes.",
     } <= set(document.splitlines())
     assert document.endswith("### sql\\_guard: on\n- scan: Мониторинг\n\n### xss: off")
     assert "| high | 0 |  |" in without_events
@@ -217,3 +220,12 @@ def test_overlapping_exports_give_the_report_of_one_long_export(spark, data):
     )
     ((_, *expected),) = rows_of(queries.report_dataset(spark, whole))
     assert rows_of(queries.application_report(spark, in_parts)) == [("shop", *expected)]
+
+
+def test_undated_events_reach_an_applications_report_once(spark, data):
+    events = [event(0, severity="high"), event("soon", severity="high")]
+    events += [{**row, "export_id": 2} for row in events]
+    folder = data(events=events, meta=[period(1), period(2, first_day=10_000)])
+    (report,) = queries.application_report(spark, folder).collect()
+    assert (report.num_of_high_attacks, sum(each.high for each in report.attack_dynamics)) == (2, 1)
+    assert len(report.attack_dynamics) == 4 * 10_007
