@@ -8,48 +8,67 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from moatwatch.functions.cells import blank_as_null, is_high
 from moatwatch.functions.measures import count_events, count_high, totals
-from moatwatch.functions.times import MINUTE
+from moatwatch.functions.times import MINUTE, slot_start
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.time_windows import activity_slots, with_shared_session_start
 from moatwatch.plans.policy.effect import ATTACK, deciding_rules, is_blocked
 from moatwatch.sources.records import Exports, attributed, timed
 from moatwatch.sources.store import NEIGHBOURING_EXPORTS, Snapshot, StoredTable
-from moatwatch.streaming.jobs import LiveTable, StreamingJob, within_lateness
+from moatwatch.streaming.jobs import LiveTable, StreamingJob
 from moatwatch.workspace import stage
 
+ATTACKER = ["export_id", "client_ip"]
+
+
+def _per_minute(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*ATTACKER, "minute").agg(*totals("num_of_events", "num_high"))
+
+
+MINUTE_COUNTS = StoredTable(
+    "minute_counts",
+    "export_id bigint, client_ip string, minute timestamp, num_of_events bigint, num_high bigint",
+    period=NEIGHBOURING_EXPORTS,
+    combine=_per_minute,
+)
+
 
 class BurstAlerts(LiveTable):
     """Five-minute windows, one starting every minute, in which an address sent many events.
 
-    Every window stays in Spark's state, unless ``max_lateness`` is given.
+    The job stores one count per address and minute, and adds up the windows anew for the addresses
+    that a batch touches.
     """
 
     table = StoredTable(
         "burst_alerts",
         "export_id bigint, client_ip string, window_start timestamp, num_of_events bigint, "
         "num_high bigint",
-        bucket_by=NEIGHBOURING_EXPORTS,
+        period=NEIGHBOURING_EXPORTS,
     )
 
-    def __init__(
-        self, spark: SparkSession, path: str, min_events: int = 30, max_lateness: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, min_events: int = 30):
         super().__init__(spark, path)
-        self.max_lateness = max_lateness
         self.min_events = min_events
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return (
-            within_lateness(attributed(feed), self.max_lateness)
-            .groupBy("export_id", "client_ip", F.window("ts", "5 minutes", "1 minute"))
-            .agg(count_events(), count_high())
+        return attributed(feed).select(*ATTACKER, "ts", "severity")
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        minute = slot_start(F.col("ts"), MINUTE).alias("minute")
+        return batch.groupBy(*ATTACKER, minute).agg(count_events(), count_high())
+
+    def absorb(self, tables: Snapshot, changed: DataFrame) -> None:
+        tables.append(MINUTE_COUNTS, changed)
+        minutes = tables.read(MINUTE_COUNTS, tables.parts_of(MINUTE_COUNTS, changed))
+        alerts = (
+            lookup(minutes, changed.select(*ATTACKER).distinct(), ATTACKER, "left_semi")
+            .groupBy(*ATTACKER, F.window("minute", "5 minutes", "1 minute"))
+            .agg(*totals("num_of_events", "num_high"))
             .where(F.col("num_of_events") >= self.min_events)
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-
-    def absorb(self, tables: Snapshot, changed: DataFrame) -> None:
-        tables.upsert(self.table, changed, ["export_id", "client_ip", "window_start"])
+        tables.upsert(self.table, stage(alerts), [*ATTACKER, "window_start"])
 
 
 WAVE_SLOTS = StoredTable(

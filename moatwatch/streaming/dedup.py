@@ -1,46 +1,46 @@
 """A feed of typed events without repeated log lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from moatwatch.operators.rows import drop_nearby_repeats
 from moatwatch.sources.layout import as_schema, raw_columns
 from moatwatch.sources.records import EVENT_CELLS, as_raw_events, timed
-from moatwatch.streaming.jobs import StreamingJob, within_lateness
+from moatwatch.sources.store import NEIGHBOURING_EXPORTS, Snapshot, StoredTable
+from moatwatch.streaming.jobs import LiveTable
 
 
-class DistinctEvents(StreamingJob):
+class DistinctEvents(LiveTable):
     """Appends each distinct event of an export to ``events`` once, however late its repeats are.
 
-    Rows with unreadable times go unchanged to ``quarantine``. An agent can be thousands of
-    characters long, so the state remembers the SHA-256 digest of an event's cells. It does so for
-    ever, unless ``max_lateness`` is given.
+    Rows with unreadable times go unchanged to ``quarantine``. A batch drops its own repeats by a
+    partial aggregate, so a flood of copies never meets in one task. It is then held against what is
+    stored for its exports. An agent can be thousands of characters long, so only the SHA-256 digest
+    of an event's cells is read for that.
     """
 
     columns = {"export_id": "bigint", "ts": "timestamp", **dict.fromkeys(EVENT_CELLS, "string")}
+    table = StoredTable(
+        "events", as_schema({**columns, "digest": "binary"}), period=NEIGHBOURING_EXPORTS
+    )
 
-    def __init__(self, spark: SparkSession, path: str, max_lateness: str | None = None):
-        super().__init__(spark, path)
-        self.max_lateness = max_lateness
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return timed(feed).select(*self.columns)
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+    def condense(self, batch: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2(F.to_json(F.array(*EVENT_CELLS)), 256))
-        distinct = (
-            drop_nearby_repeats(timed(feed).select(*self.columns))
-            .transform(within_lateness, self.max_lateness)
-            .withColumn("digest", digest)
-            .dropDuplicates(["export_id", "ts", "digest"])
-            .drop("digest")
-        )
+        return batch.distinct().withColumn("digest", digest)
+
+    def absorb(self, tables: Snapshot, changed: DataFrame) -> None:
+        stored = tables.read(self.table, tables.parts_of(self.table, changed))
+        tables.append(self.table, changed.join(stored, ["export_id", "ts", "digest"], "left_anti"))
+
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         unreadable = as_raw_events(feed.where(F.col("ts").isNull()))
-        return {
-            "events": self.folder_writer(distinct, "events"),
-            "quarantine": self.folder_writer(unreadable, "quarantine"),
-        }
+        return {**super().writers(feed), "quarantine": self.folder_writer(unreadable, "quarantine")}
 
     def read(self) -> DataFrame:
-        return self.read_folder("events", as_schema(self.columns))
+        return super().read().drop("digest")
 
     def quarantined(self) -> DataFrame:
         """The raw rows whose time could not be read."""

@@ -7,10 +7,13 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moatwatch.folders import Folder
 from moatwatch.sources.layout import DELIVERY_COLUMNS, as_schema, raw_columns, require_columns
 from moatwatch.sources.records import typed_events
 from moatwatch.workspace import new_folder
 
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 _COLUMNS = {"events": raw_columns("events"), "files": DELIVERY_COLUMNS}
 
 
@@ -24,13 +27,17 @@ def open_feed(spark: SparkSession, kind: str, path: str, files_per_batch: int) -
 def replay(spark: SparkSession, kind: str, path: str, batches: int = 3) -> DataFrame:
     """A whole stored table as a stream of several batches, for filling a live table.
 
-    A batch is made of whole files. A table of many is streamed where it lies, and only a table of
-    very few is first copied into more.
+    A batch is made of whole files, with about ``BATCH_BYTES_PER_CORE`` for each core, and there are
+    at least ``batches`` of them. A table of many files is streamed where it lies, and only a table
+    of very few is first copied into more.
     """
     table = require_columns(spark.read.parquet(path), kind, _COLUMNS[kind])
-    if len(table.inputFiles()) <= batches:
-        rows_per_file = ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
+    num_files, size = Folder(spark, path).measure()
+    if num_files <= batches:
+        rows_per_file = ceil(table.count() / (batches * cores))
         path = new_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
-    return open_feed(spark, kind, path, ceil(len(table.inputFiles()) / batches))
+        num_files, size = Folder(spark, path).measure()
+    batches = max(batches, ceil(size / (cores * BATCH_BYTES_PER_CORE)))
+    return open_feed(spark, kind, path, ceil(num_files / batches))

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from moatwatch.catalog import QUERIES
 from moatwatch.operators.joins import lookup
+from moatwatch.plans.report.dataset import build_reports
 from moatwatch.session import session_settings
+from moatwatch.sources.tables import read_events, read_exports
+from moatwatch.streaming.dedup import DistinctEvents
+from moatwatch.workspace import stage
 
 # Makes tiny inputs behave like large ones: too big to broadcast, and big enough to be skewed.
 AS_IF_LARGE = {
@@ -71,3 +75,38 @@ def test_no_step_needs_one_task_all_pairs_a_broadcast_or_python(spark, small_dir
     with session_settings(spark, AS_IF_LARGE):
         plan = plan_of(QUERIES[name](spark, small_dir))
     assert not re.findall("SinglePartition|Cartesian|NestedLoop|Broadcast|Python|Pandas", plan)
+
+
+def test_the_report_scans_the_events_four_times(spark, small_dir, plan_of, monkeypatch):
+    staged = []
+
+    def noting(rows: DataFrame) -> DataFrame:
+        staged.append(rows)
+        return stage(rows)
+
+    for module in ("dataset", "timeline"):
+        monkeypatch.setattr(f"moatwatch.plans.report.{module}.stage", noting)
+    exports = read_exports(spark, small_dir)
+    reports = build_reports(exports.events, exports.meta, exports.protectors, exports.rules)
+    plans = "".join(map(plan_of, [reports, *staged]))
+    assert plans.count("waf_events.parquet") == 4
+
+
+def test_heavy_agents_are_sketched_by_every_task_of_the_scan(spark, small_dir, plan_of):
+    plan = plan_of(QUERIES["approx_heavy_agents"](spark, small_dir))
+    assert "partial_approx_top_k" in plan and "Coalesce" not in plan
+
+
+def test_concentration_broadcasts_only_one_row_per_range(spark, small_dir, plan_of):
+    with session_settings(spark, AS_IF_LARGE):
+        plan = plan_of(QUERIES["attacker_concentration"](spark, small_dir))
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["_range"]
+    assert set(re.findall(r"HashAggregate\(keys=\[(\w+)", plan)) == {"_range"}
+
+
+def test_repeats_in_a_feed_are_dropped_before_the_shuffle_without_python(
+    spark, small_dir, tmp_path, plan_of
+):
+    job = DistinctEvents(spark, str(tmp_path))
+    plan = plan_of(job.condense(job.changes(read_events(spark, small_dir))))
+    assert re.search(r"Exchange.*\n.*HashAggregate", plan) and not re.search("Arrow|Python", plan)

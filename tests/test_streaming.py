@@ -65,10 +65,18 @@ def test_a_late_event_joins_two_waves(spark, tmp_path, deliver):
 
 
 @pytest.mark.parametrize(("job_type", "rows_per_burst"), [(BurstAlerts, 5), (DistinctEvents, 1)])
-def test_lateness_can_be_limited(spark, tmp_path, deliver, job_type, rows_per_burst):
-    job = job_type(spark, str(tmp_path / "job"), max_lateness="2 hours")
-    deliver(job, [event(10 * 3600)] * 30)
-    assert deliver(job, [event(9 * 3600), event(0)] * 30).count() == 2 * rows_per_burst
+def test_rows_count_however_late(spark, tmp_path, deliver, job_type, rows_per_burst):
+    job = job_type(spark, str(tmp_path / "job"))
+    deliver(job, [event(400 * 86400)] * 30 + [event(0)] * 15)
+    assert deliver(job, [event(0)] * 15).count() == 2 * rows_per_burst
+
+
+def test_a_larger_table_is_replayed_in_more_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("moatwatch.streaming.feeds.BATCH_BYTES_PER_CORE", 1)
+    feed = replay(spark, "events", table_path(awkward_dir, "events"))
+    writer = feed.writeStream.format("noop").trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
+    assert len(list(tmp_path.glob("commits/[0-9]*"))) == 12
 
 
 def test_an_address_enters_the_list_with_its_earlier_events(spark, tmp_path, deliver):
