@@ -11,7 +11,7 @@ from importlib.resources.abc import Traversable
 
 def has_definition(query: Callable) -> bool:
     """Whether SQL states this query's result. Estimates and models have no such statement."""
-    return _definition_file(query).is_file()
+    return "." in query.__module__ and _definition_file(query).is_file()
 
 
 def sql_definition(query: Callable) -> str:

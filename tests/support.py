@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from moatwatch.definitions import over_typed_records, sql_definition
@@ -16,6 +17,8 @@ from moatwatch.sources.tables import table_path
 
 def sample_dir(size: str) -> str:
     """A folder of generated tables: ``sf0.001``, ``sf0.01`` or ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
