@@ -56,7 +56,9 @@ def shared_buckets(
             groups, keys, shared = _by_bucket(buckets.values[~settled], keys[~settled])
             yield _rows(groups.values[shared], keys[shared])
 
-    packed = texts.select("key", "text").mapInArrow(pack, "range long, buckets binary, keys binary")
+    # Where an entry goes depends on its neighbours, so a repeated task must see the same order.
+    ordered = texts.select("key", "text").sortWithinPartitions("key")
+    packed = ordered.mapInArrow(pack, "range long, buckets binary, keys binary")
     by_range = packed.repartition("range").sortWithinPartitions("range")
     return by_range.mapInArrow(unpack, "bucket long, key long")
 
@@ -66,6 +68,7 @@ def _entries(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     buckets, keys, count = [], [], 0
     for block in text_blocks(batches):
+        block = block.take(runs(block["key"].to_numpy()).starts)
         found = buckets_of(block["text"])
         buckets.append(found.values)
         keys.append(np.repeat(block["key"].to_numpy(), found.sizes))

@@ -45,10 +45,11 @@ def verify_tiles(tiles: DataFrame, similarity: Similarity, count_links: bool) ->
         for block in whole_groups(batches, "tile", _BLOCK_BYTES):
             yield _verify_block(block, similarity, count_links)
 
+    # The order is complete, so that a repeated task reports the same parents.
     return (
         tiles.select("tile", "side", "leader", "node", "bands", "copies", "text")
         .repartition("tile")
-        .sortWithinPartitions("tile", "side")
+        .sortWithinPartitions("tile", "side", "node")
         .mapInArrow(verify, "leader long, node long, parent long, links long")
     )
 
