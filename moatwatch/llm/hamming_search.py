@@ -1,7 +1,7 @@
-"""Exact nearest neighbours of binary codes by multi-index hashing (Norouzi, Punjani and Fleet, 2012).
+"""Exact nearest neighbours of binary codes by multi-index hashing (Norouzi et al., 2012).
 
 Codes are cut into ``m`` segments, with a hash table for each. Two codes that differ in fewer than
-``m * (r + 1)`` bits differ in at most ``r`` bits of some segment. So the search probes all tables at
+``m * (r + 1)`` bits differ in at most ``r`` bits of some segment. So all tables are probed at
 radius 0, then 1, and so on, and a query stops once its k-th verified distance is below that bound.
 
 Each table is spread over *cells* by the low bits of the segment, and a crowded cell over slices, so
@@ -52,7 +52,7 @@ def nearest_codes(
 
     Both tables have a long ``id`` and a binary ``code``. Returns ``query_id``, ``rank`` from 1,
     ``neighbour_id`` and ``distance``. Ties go to the smaller id, and a query that is also a row
-    finds itself. ``cell_size`` is the number of codes that a task indexes at a time.
+    finds itself. ``cell_size`` bounds the codes that a task indexes at a time.
 
     Short codes are padded with zero bits. A row with a null id or code is neither found nor asked
     for, and rows that repeat both count once. With fewer than ``k`` rows all are returned. Other
@@ -64,16 +64,18 @@ def nearest_codes(
     both = rows.withColumn("asks", F.lit(False)).union(queries.withColumn("asks", F.lit(True)))
     both = stage(both)
     longest, row_count = both.agg(F.max(F.length("code")), F.count_if(~F.col("asks"))).first()
-    layout = _Layout.fitting(longest or 1, row_count, cell_size)
+    partitions = shuffle_partitions(rows.sparkSession)
+    layout = _Layout.fitting(longest or 1, row_count, cell_size, partitions)
     both = both.withColumn("code", F.rpad("code", layout.code_bytes, F.lit(b"\0"))).distinct()
 
     # Of many rows with one code, only the k smallest ids can be among anybody's k nearest.
-    entries = stage(layout.split(top_rows(both.where("NOT asks"), ["code"], [F.asc("id")], k), "id"))
+    contenders = top_rows(both.where("NOT asks"), ["code"], [F.asc("id")], k)
+    entries = stage(layout.split(contenders, "id"))
     cells = stage(
         entries.groupBy("segment", "cell").agg(F.ceil(F.count("*") / cell_size).alias("slices"))
     )
     index = lookup(entries, cells, ["segment", "cell"])
-    index = index.withColumn("slice", F.pmod(F.xxhash64("id"), "slices")).drop("slices")
+    index = stage(index.withColumn("slice", F.pmod(F.xxhash64("id"), "slices")).drop("slices"))
 
     queries = both.where("asks").select(F.col("id").alias("query_id"), "code")
     nothing = F.array().cast("array<struct<distance: long, id: long, found: binary>>")
@@ -107,12 +109,13 @@ class _Layout:
     cell_bits: int
 
     @classmethod
-    def fitting(cls, code_bytes: int, row_count: int, cell_size: int) -> "_Layout":
-        """Segments of about log2(rows) bits, so that a bucket holds about one code."""
+    def fitting(cls, code_bytes: int, row_count: int, cell_size: int, partitions: int) -> "_Layout":
+        """Segments of log2(rows) bits, for about one code a bucket, and cells for all tasks."""
         bits = 8 * code_bytes
         segments = math.ceil(bits / max(row_count.bit_length(), 2))
         widths = tuple((bits + segment) // segments for segment in range(segments))
-        return cls(code_bytes, widths, min((row_count // cell_size).bit_length(), *widths))
+        cells = max(row_count // cell_size, partitions // segments)
+        return cls(code_bytes, widths, min(cells.bit_length(), *widths))
 
     def split(self, codes: DataFrame, *carried: Column | str) -> DataFrame:
         """A row for each ``segment`` of each code, with its ``cell`` and its ``bucket`` there."""
@@ -157,7 +160,7 @@ def _probes(
 
 
 def _probe(index: DataFrame, probes: DataFrame, layout: _Layout, k: int) -> DataFrame:
-    """The best ``k`` hits of each probe. A table's entries arrive first, and its probes stream by."""
+    """The best ``k`` hits of each probe. A table's entries arrive before its probes."""
 
     def search(batches: Batches) -> Batches:
         current, entries, table = None, [], None
@@ -184,7 +187,7 @@ def _probe(index: DataFrame, probes: DataFrame, layout: _Layout, k: int) -> Data
 
 
 def _merge(searching: DataFrame, hits: DataFrame, k: int) -> DataFrame:
-    """Each query with the k nearest of its earlier and new hits. A row may be hit once per segment."""
+    """Each query with the k nearest of its earlier and new hits. Each segment may hit a row."""
     rank = F.dense_rank().over(
         Window.partitionBy("code").orderBy(F.asc_nulls_last("distance"), "id", "found")
     )
