@@ -1,11 +1,11 @@
 """Toxicity by compression distance.
 
-One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document
+One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a text
 is compressed with both, and a window that comes out shorter with the toxic one counts against it.
 
-Toxic text is mostly ordinary words, so dictionaries filled with each class's *commonest* segments, as
-zstandard's own trainer makes them, differ mainly by chance. Here each is filled with the segments that
-most clearly set its class apart from the other.
+Toxic text is mostly ordinary words, so dictionaries filled with each class's *commonest* segments,
+as zstandard's own trainer makes them, differ mainly by chance. Here each is filled with the
+segments that most clearly set its class apart from the other.
 """
 
 from collections.abc import Iterator
@@ -67,8 +67,8 @@ def train_toxicity(
     fitted on gains that each example gets from dictionaries trained without it.
 
     ``labels`` has ``doc_id`` and ``toxic``, 1 or 0. Rows with a null are skipped, and an id with
-    both labels is toxic. Copies and near copies count once. With no examples, or only ordinary ones,
-    every text scores below one half.
+    both labels is toxic. Copies and near copies count once. With no examples, or only ordinary
+    ones, every text scores below one half.
     """
     examples = stage(_examples(documents, labels, max_examples))
     dictionaries = _train_dictionaries(examples, dictionary_bytes, min_evidence, min_ratio)
@@ -94,7 +94,7 @@ def train_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that the whole text is toxic, and ``predicted``.
 
-    ``predicted`` is 1 from a score of one half, else 0. A null or empty text scores like any text in
+    ``predicted`` is 1 from a score of one half, else 0. A null or empty text scores like any in
     which no window counts. Only ``text`` is read. All rows and other columns pass through, unless
     they have one of the two new names, and an empty table gives an empty result.
     """
@@ -145,7 +145,7 @@ class _GainMeter:
         self._compressors = [_compressor(dictionaries.ordinary), _compressor(dictionaries.toxic)]
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
-        """For each text, how many windows are 0 or fewer, 1, 2 and more bytes shorter when toxic."""
+        """For each text, how many windows the toxic dictionary makes 0, 1, 2... bytes shorter."""
         spelled = self._spell(texts)
         counts = -(-spelled.sizes // _STRIDE)
         rows = np.repeat(np.arange(len(texts)), counts)
@@ -202,7 +202,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 
 def _count_segments(examples: DataFrame) -> DataFrame:
-    """``uses`` by segment, fold and class. One text gives a segment at most two uses."""
+    """``uses`` of the segments of words, by fold and class. A text gives each at most two."""
 
     def tally(batches: Batches) -> Batches:
         spell, bits = _Speller(), 8 * _SEGMENT
@@ -210,6 +210,9 @@ def _count_segments(examples: DataFrame) -> DataFrame:
             spelled = spell(block["text"])
             counts = np.maximum(spelled.sizes - _SEGMENT + 1, 0)
             starts, keys = ranges(spelled.starts, counts), np.repeat(np.arange(len(block)), counts)
+            gap = (spelled.values[:-1] == _BLANK) & (spelled.values[1:] == _BLANK)
+            in_one_word = ~np.any([gap[starts + at] for at in range(1, _SEGMENT - 2)], axis=0)
+            starts, keys = starts[in_one_word], keys[in_one_word]
             for place in range(_SEGMENT):
                 keys = keys << 8 | spelled.values[starts + place]
             in_text = runs(np.sort(keys))
@@ -232,7 +235,7 @@ def _train_dictionaries(
     """A pair of dictionaries without each fold in turn, and last the pair from all examples."""
     counts = for_each(stage(_count_segments(examples)), without=range(_FOLDS + 1))
     counts = counts.where("fold <> without")
-    by_class = [F.sum(F.when(F.col("toxic") == c, F.col("uses")).otherwise(0)) for c in (True, False)]
+    by_class = F.expr("sum(if(toxic, uses, 0))"), F.expr("sum(if(toxic, 0, uses))")
     sizes = counts.groupBy("without").agg(*by_class).toDF("without", "all_toxic", "all_ordinary")
     segments = counts.groupBy("without", "segment").agg(*by_class)
     segments = segments.toDF("without", "segment", "toxic", "ordinary")
@@ -252,8 +255,8 @@ def _train_dictionaries(
         .where(F.col("evidence") >= min_evidence)
         .where(F.greatest(*rates) >= min_ratio * F.least(*rates))
     )
-    strongest = [F.desc("evidence"), F.asc("segment")]
-    entries = top_rows(telling, ["without", "is_toxic"], strongest, dictionary_bytes // (_SEGMENT + 1))
+    strongest, room = [F.desc("evidence"), F.asc("segment")], dictionary_bytes // (_SEGMENT + 1)
+    entries = top_rows(telling, ["without", "is_toxic"], strongest, room)
     # No text holds the byte that parts the entries. The compressor skips a dictionary's last eight.
     contents = [([], []) for _ in range(_FOLDS + 1)]
     for without, is_toxic, segment in sorted(entries["without", "is_toxic", "segment"].collect()):
