@@ -1,7 +1,7 @@
 """Search for benchmark items inside documents by size-partitioned MinHash containment.
 
 MinHash measures Jaccard similarity, which is next to nothing between a short item and a long
-document that contains it. So items are partitioned by size, in powers of two, and for each partition
+document that contains it. So items are partitioned by size, in powers of two, and for each of these
 the documents are cut into windows of twice its least size. An item then meets only windows of about
 its own size, and containment gives a chance of collision that no document length can dilute.
 """
@@ -33,7 +33,7 @@ def find_contained_items(
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` where a document holds enough of an item.
 
-    Containment is the share of the item's distinct word n-grams that occur anywhere in the document.
+    Containment is the share of the item's distinct word n-grams found anywhere in the document.
     Words are lower-cased runs of letters and digits, so punctuation and spacing do not matter. A
     pair at the ``threshold`` is found with at least the chance ``recall``, and verified exactly.
     The document key comes along. The benchmark is joined by shuffles and may have any size.
@@ -65,7 +65,7 @@ def find_contained_items(
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Add ``contaminated``, ``n_items``, and the best contained ``item_id`` with its ``containment``.
+    """Add ``contaminated``, ``n_items``, and the best ``item_id`` with its ``containment``.
 
     The last two are null for a clean document, and ties go to the least item. All rows and other
     columns pass through, unless they have one of these names. See ``find_contained_items``.
@@ -92,7 +92,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
 
 
 class _Sketch:
-    """Min-hashes of the windows that suit a size class, which is the logarithm of an item's size."""
+    """Min-hashes of the windows that suit a size class, the logarithm of an item's size."""
 
     def __init__(self, length: int):
         self.length = length
@@ -131,13 +131,14 @@ def _index_items(benchmark: DataFrame, sketch: _Sketch, ngram: int, min_words: i
                 rows = np.flatnonzero(size_classes == size_class)
                 sets = shingles.take(rows)
                 least = sketch.min_hashes(sets, size_class)[1].T.ravel()
+                min_hashes = Ragged.of_sizes(least, np.full(len(rows), sketch.length))
                 yield pa.record_batch(
                     {
                         "item_id": block["item_id"].take(rows),
                         "width": np.minimum(words.sizes[rows], ngram),
                         "size_class": size_classes[rows],
                         "shingles": sets.to_lists(),
-                        "min_hashes": Ragged.of_sizes(least, [sketch.length] * len(rows)).to_lists(),
+                        "min_hashes": min_hashes.to_lists(),
                     }
                 )
 

@@ -36,8 +36,8 @@ def learn_profiles(
     """The ``size`` commonest n-grams in the whole ``text`` of all documents of each ``lang``.
 
     N-grams have 1 to ``max_ngram`` characters of the lower-cased text, in which all that lies
-    between two words is one gap. Ties go by hash. Rows without a language or a letter teach nothing,
-    and repeated rows count again. The profiles are sent to every task, so more than
+    between two words is one gap. Ties go by hash. Rows without a language or a letter teach
+    nothing, and repeated rows count again. The profiles are sent to every task, so more than
     ``max_languages`` labels are an error.
     """
 
@@ -46,7 +46,8 @@ def learn_profiles(
         for block in text_blocks(batches, _TRAINING_BLOCK_BYTES):
             labels = block["lang"].dictionary_encode()
             label, gram, uses = grams.count(block["text"], labels.indices.to_numpy())
-            held.append(pa.table({"lang": labels.dictionary.take(label), "gram": gram, "uses": uses}))
+            lang = labels.dictionary.take(label)
+            held.append(pa.table({"lang": lang, "gram": gram, "uses": uses}))
             if sum(map(len, held)) >= _HELD_COUNTS:
                 yield from _summed(held)
                 held = []
@@ -156,7 +157,7 @@ class _Matcher:
         self._size, self._grams = profiles.size, NGrams(profiles.max_ngram)
         languages = sorted(profiles.grams)
         self._names = pa.array([UNDETERMINED, *languages])
-        self._known = np.unique([-1, *(gram for name in languages for gram in profiles.grams[name])])
+        self._known = np.unique(np.concatenate([[-1], *profiles.grams.values()]))
         self._places = [np.searchsorted(self._known, profiles.grams[name]) for name in languages]
 
     def __call__(self, texts: pa.Array) -> pa.Array:

@@ -41,7 +41,7 @@ def dedup_lines(documents: DataFrame, **options) -> DataFrame:
 
 
 def drop_repeated_lines(documents: DataFrame, **options) -> DataFrame:
-    """Like ``dedup_lines``, but adding no column and dropping rows whose text ends up null or blank."""
+    """Like ``dedup_lines``, but adds no column and drops the rows left null or blank."""
 
     def remaining(rows: DataFrame) -> DataFrame:
         return _rewrite(rows.where(F.col("firsts").isNotNull())).drop("n_lines", "n_lines_removed")

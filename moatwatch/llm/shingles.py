@@ -98,7 +98,7 @@ class Words:
         return self.located(code_points(texts))[0]
 
     def located(self, characters: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
-        """The hashes of each text's words, and where in ``characters.values`` they start and end."""
+        """The hashes of each text's words, and their starts and ends in ``characters.values``."""
         letters = self._letters(characters.values)
         inside = letters > 0
         continued = np.zeros(len(letters) + 1, bool)

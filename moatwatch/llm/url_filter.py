@@ -47,7 +47,7 @@ class Rule:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``page_id``, ``url``, ``host``, ``path``, and the longest fitting ``rule`` with its ``verdict``.
+    """``page_id``, ``url``, ``host``, ``path``, the longest fitting ``rule`` and its ``verdict``.
 
     The host follows the first ``://``, with A to Z lower-cased. Without one, host and path are
     empty. Of equally long rules the earlier wins, and where none fits both columns are null.
@@ -66,12 +66,12 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def filter_urls(
     pages: DataFrame, rules: Sequence[Rule], order: int = 4, calibration_folds: int = 5
 ) -> DataFrame:
-    """Judge every URL by its rule, or else by whether it reads like the allowed or the blocked ones.
+    """Judge every URL by its rule, or else by whether it reads like allowed or blocked ones.
 
     The URLs that rules decide train two Markov models over characters, with contexts of up to
-    ``order`` characters and Witten-Bell smoothing. A URL's ``score`` is its log-likelihood under the
-    allowed model less that under the blocked one, per character. One in ``calibration_folds`` of the
-    decided URLs is kept from training and sets the threshold with the best balanced accuracy.
+    ``order`` characters and Witten-Bell smoothing. A URL's ``score`` is its log-likelihood under
+    the allowed model less that under the blocked one, per character. One in ``calibration_folds``
+    of the decided URLs is kept from training and sets the threshold with the best balanced accuracy.
 
     Returns the columns of ``apply_rules`` with ``verdict`` filled in, ``score``, ``threshold`` and
     ``model_verdict``, which is ``block`` below the threshold.
@@ -84,11 +84,11 @@ def filter_urls(
     ruled = apply_rules(pages, rules).withColumn("key", F.xxhash64(spelling))
     calibrates = F.pmod("key", F.lit(calibration_folds)) == 0
     padded = F.concat(F.lit(_BEGIN * order), spelling, F.lit(_END))
+    at_every_character = f"(?s)(?=(.{{{order + 1}}}))."
     grams = ruled.select(
         "key",
         F.when(~calibrates, F.col("verdict")).alias("trains"),
-        F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}})).")))
-        .alias("gram"),
+        F.explode(F.regexp_extract_all(padded, F.lit(at_every_character))).alias("gram"),
     )
     counts = stage(
         grams.groupBy("gram").agg(*(F.count_if(F.col("trains") == v).alias(v) for v in VERDICTS))

@@ -1,4 +1,4 @@
-"""Small corpora and plain versions of the operators. All words and texts are made up for the tests."""
+"""Small corpora and plain versions of the operators. All texts are made up for the tests."""
 
 import random
 from collections.abc import Iterable, Sequence
@@ -6,6 +6,8 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
+DOCUMENTS = "doc_id long, text string"
+
 ODD_TEXTS = [
     *(None, "", " \t", "\n\n", "?! 42", "x", " 　"),
     *("İstanbul ẞtraße", "汉字没有空格", "😀 😀", "one\r\ntwo\r\n", "nul\x00byte"),
@@ -28,7 +30,7 @@ class Writer(random.Random):
         return " ".join(words)
 
 
-def frame(spark: SparkSession, rows: Iterable, schema: str = "doc_id long, text string") -> DataFrame:
+def frame(spark: SparkSession, rows: Iterable, schema: str = DOCUMENTS) -> DataFrame:
     """The rows, in several partitions."""
     return spark.createDataFrame(list(rows), schema).checkpoint()
 

@@ -16,7 +16,9 @@ from moatwatch.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, filter_url
 from tests.llm.corpus import ODD_TEXTS, frame, with_odd_rows
 from tests.support import assert_same_rows, rows_of
 
-PAGES, LABELLED, LABELS = "page_id long, url string", "lang string, text string", "doc_id long, toxic int"
+PAGES = "page_id long, url string"
+LABELLED = "lang string, text string"
+LABELS = "doc_id long, toxic int"
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -45,7 +47,8 @@ def test_url_scores_are_smoothed_likelihood_ratios_that_carry_over_to_new_hosts(
     urls = [url(*kind) for kind in [("good", "abcdé"), ("bad", "0123😀")] * 60]
     urls += [url("new", "abcdé"), url("new", "0123😀"), url("new", "ab") * 2000]
     rows = with_odd_rows(urls)
-    judged = filter_urls(frame(spark, rows, PAGES), [Rule(ALLOW, "good.test"), Rule(BLOCK, "bad.test")], 2)
+    rules = [Rule(ALLOW, "good.test"), Rule(BLOCK, "bad.test")]
+    judged = filter_urls(frame(spark, rows, PAGES), rules, order=2)
     judged = judged.withColumn("trains", F.pmod(F.xxhash64("url"), F.lit(5)) > 0).collect()
 
     def steps(text):
@@ -70,7 +73,8 @@ def test_url_scores_are_smoothed_likelihood_ratios_that_carry_over_to_new_hosts(
         ratios = [log_chance(ALLOW, *step) - log_chance(BLOCK, *step) for step in steps(row.url)]
         assert row.score == pytest.approx(np.mean(ratios), abs=1e-6)
         assert row.verdict == row.model_verdict
-    assert [row.verdict for row in sorted(judged, key=str) if row.page_id in (120, 121)] == [ALLOW, BLOCK]
+    verdicts = {row.page_id: row.verdict for row in judged}
+    assert (verdicts[120], verdicts[121]) == (ALLOW, BLOCK)
 
 
 def test_rules_of_one_kind_leave_all_other_urls_allowed(spark):
@@ -98,7 +102,7 @@ def test_the_language_is_the_one_least_out_of_place(spark, writer):
     alphabets = {"aa": "aaabcde", "bb": "abbbcde", "cc": "éßcxyz"}
     training = [(lang, writer.text(150, letters)) for lang, letters in [*alphabets.items()] * 4]
     training += [("twin", text) for lang, text in training if lang == "cc"]
-    texts = [writer.text(size, letters) for size in (40, 1, 30_000) for letters in alphabets.values()]
+    texts = [writer.text(size, each) for size in (40, 1, 30_000) for each in alphabets.values()]
     rows = with_odd_rows(texts)
 
     def profile(texts):

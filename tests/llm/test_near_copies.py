@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from moatwatch.llm.frames import DOCUMENT_KEY
 from moatwatch.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from moatwatch.llm.line_dedup import dedup_lines
 from moatwatch.llm.passage_dedup import dedup_passages
@@ -34,7 +35,7 @@ def _families(writer, words: int) -> list[str]:
 def test_components_of_a_chain_hubs_and_random_edges(spark, writer, as_if_large):
     chain = writer.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), (5000, 5000)]
-    edges += [(hub, leaf + hub) for hub, sign in ((1000, 1), (3000, -1)) for leaf in range(sign, sign * 99, sign)]
+    edges += [edge for n in range(1, 99) for edge in ((1000, 1000 + n), (3000, 3000 - n))]
     edges += [(writer.randrange(400, 700), writer.randrange(400, 700)) for _ in range(170)]
     connected = components({node for edge in edges for node in edge}, edges)
     expected = [(node, min(members)) for node, members in connected.items() if node != min(members)]
@@ -52,8 +53,7 @@ def test_the_join_finds_and_counts_every_link(spark, writer, tiling):
         degree = sum(row in pair for pair in linked)
         expected.append((doc_id, first, len(connected[row]), degree, first != doc_id))
     assert len({row[3] for row in expected}) > 8
-    classes = jaccard_classes(frame(spark, rows))
-    assert_same_rows(classes["doc_id", "class_id", "class_size", "n_links", "is_duplicate"], expected)
+    assert_same_rows(jaccard_classes(frame(spark, rows)).drop(*DOCUMENT_KEY), expected)
 
 
 def test_the_threshold_is_inclusive_and_one_row_of_a_class_stays(spark, writer):

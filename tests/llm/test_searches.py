@@ -15,7 +15,7 @@ CODES, ITEMS = "id long, code binary", "item_id long, text string"
 
 def _nearest(rows, queries, k):
     rows, queries = (
-        {(name, int.from_bytes(code.ljust(16, b"\0"))) for name, code in table if None not in (name, code)}
+        {(row[0], int.from_bytes(row[1].ljust(16, b"\0"))) for row in table if None not in row}
         for table in (rows, queries)
     )
     return [

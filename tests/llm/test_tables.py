@@ -63,7 +63,7 @@ def test_empty_tables_give_no_rows(spark, no_rows_dir, query):
 @pytest.mark.parametrize("added", ADDING)
 def test_other_columns_pass_through_unless_a_result_has_their_name(spark, added):
     clashing = ["key", "text_hash", "firsts", "lines", "place", "lang", "_input_0", "odd.`name"]
-    rows = frame(spark, [(1, "a b c d e")]).select("*", *(F.lit(n).alias(n) for n in [*clashing, added]))
+    rows = frame(spark, [(1, "a b c d e")]).withColumns({n: F.lit(n) for n in [*clashing, added]})
     (result,) = ADDING[added](rows).collect()
     assert result[: 2 + len(clashing)] == (1, "a b c d e", *clashing)
     assert result[added] != added and result.__fields__.count(added) == 1

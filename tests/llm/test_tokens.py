@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, rows_of
 @pytest.fixture
 def rows(writer):
     texts = [writer.text(writer.randrange(1, 80), "abcé'1 ") for _ in range(40)]
-    return with_odd_rows([*texts, "it's <|endoftext|>  over\n", "z" * 9000, writer.text(20_000, "ab")])
+    texts += ["it's <|endoftext|>  over\n", "z" * 9000, writer.text(20_000, "ab")]
+    return with_odd_rows(texts)
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,8 @@ def test_sequences_are_full_and_give_back_every_document(spark, rows, encode, en
 
 def test_documents_on_one_topic_are_neighbours_however_the_input_is_split(spark, writer):
     topics = [writer.words(30) for _ in range(8)]
-    documents = frame(spark, ((n, " ".join(writer.choices(topics[n % 8], k=300))) for n in range(160)))
+    texts = (" ".join(writer.choices(topics[n % 8], k=300)) for n in range(160))
+    documents = frame(spark, enumerate(texts))
     packed = rows_of(pack_along_curve(documents, 1)["sequence_id", "offset", "doc_id", "start"])
     in_order = [doc_id % 8 for *_, doc_id, start in packed if start == 0]
     assert Counter(one == other for one, other in pairwise(in_order))[True] > 0.75 * 160
