@@ -67,7 +67,7 @@ def with_overall_rank(
 ) -> DataFrame:
     """Add ``rank``, from 1 without gaps, over the whole table.
 
-    For a column to be ``summed``, also add its ``running_total`` up to each rank, and its ``total``.
+    For a column to be ``summed``, also add its ``running_total`` and its ``total``.
 
     Each range of a distributed sort numbers its own rows, and only the totals of the ranges, one
     row per partition, meet in one task. Range bounds come from a sample, so the sorted rows are

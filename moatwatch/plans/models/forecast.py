@@ -100,13 +100,14 @@ def _levels(days: DataFrame) -> DataFrame:
 def _hour_shares(history: DataFrame, days: DataFrame) -> DataFrame:
     """Each hour's typical share of a day, or its mean share if every hour is typically empty."""
     shares = history.groupBy("local_day", "hour").agg(F.sum("share").alias("share"))
-    share, weight = F.zeroifnull("share"), F.col("weight")
+    share = F.zeroifnull("share")
+    mean = F.sum(share * F.col("weight")) / F.sum("weight")
     typical = F.try_divide("typical", F.sum("typical").over(Window.partitionBy()))
     return (
         for_each(days, hour=range(24))
         .join(shares, ["local_day", "hour"], "left")
         .groupBy("hour")
-        .agg(_typical(share).alias("typical"), (F.sum(share * weight) / F.sum(weight)).alias("mean"))
+        .agg(_typical(share).alias("typical"), mean.alias("mean"))
         .select("hour", F.coalesce(typical, "mean").alias("hour_share"))
     )
 

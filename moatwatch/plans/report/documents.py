@@ -83,7 +83,7 @@ def _severities() -> Column:
 
 
 def _time_axis() -> Column:
-    """What the bars span, or null without bars. The bins are equal, so their starts tell the end."""
+    """What the bars span, or null without bars. The end follows from the equal bins' starts."""
     starts, count = F.col("attack_dynamics.bin_start"), F.size("attack_dynamics")
     first, last = (F.unix_micros(F.try_element_at(starts, F.lit(end))) for end in (1, -1))
     width = F.try_divide(last - first, count - 1)

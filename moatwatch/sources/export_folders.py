@@ -56,10 +56,11 @@ class ExportFolders:
         below_top = F.substr("path", F.lit(len(self._top) + 2))
         folder, name = (F.regexp_extract(below_top, r"(?s)(?:(.*)/)?(.*)", part) for part in (1, 2))
         export_id = F.when(folder != "", folder).otherwise(self._top.rpartition("/")[2])
-        shared = {each: Folder(self._spark, each) for each in self.file_names.values() if "/" in each}
+        names = list(self.file_names.values())
+        shared = {each: Folder(self._spark, each) for each in names if "/" in each}
         own = (
             list_files(self._spark, self._top)
-            .where(name.isin(*self.file_names.values()) | (folder != ""))
+            .where(name.isin(names) | (folder != ""))
             .where(~F.col("path").isin([file.locate() for file in shared.values()]))
             .select(export_id.cast(self._id_type), name, "path", "size")
             .toDF("export_id", "file_name", "path", "size")
@@ -72,7 +73,7 @@ class ExportFolders:
         return reduce(DataFrame.union, lent, own)
 
     def files(self, kind: str) -> DataFrame:
-        """The listing of one kind of file, with each one's ``missing_headers`` and ``open_quote``."""
+        """The listing of one kind of file, with ``missing_headers`` and ``open_quote``."""
         findings = ["export_id", "missing_headers", "open_quote"]
         layouts = self._small_layouts(kind).select(findings)
         if self._has_large(kind):
@@ -80,7 +81,7 @@ class ExportFolders:
         return self._listed(kind).drop("size").join(layouts, "export_id")
 
     def records(self, kind: str) -> DataFrame:
-        """The raw table of a kind, with ``extras`` and what ``files`` finds of each record's file."""
+        """The raw table of a kind, with ``extras`` and the faults of each record's file."""
         records = csv_files.text_records(self._small_layouts(kind))
         if self._has_large(kind):
             large, layouts = self._read_large(kind)
@@ -106,7 +107,7 @@ class ExportFolders:
         return csv_files.text_layouts(texts, F.lit(list(HEADERS[kind])))
 
     def _read_large(self, kind: str) -> tuple[DataFrame, DataFrame]:
-        """The records and the layouts of a kind's large files, scanned a bounded group at a time."""
+        """The records and layouts of a kind's large files, scanned in groups of a bounded size."""
         if kind not in self._large:
             files = self._listed(kind).where(self._is_large)
             paths = (path for (path,) in files.select("path").distinct().toLocalIterator())

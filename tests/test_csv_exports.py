@@ -230,7 +230,7 @@ def test_large_files_are_split_among_tasks_even_inside_quoted_cells(spark, tmp_p
     with session_settings(spark, blocks):
         folders = ExportFolders(spark, str(tmp_path), whole_file_limit=1000)
         expected = [row for name in texts for row in CsvFile("rules", texts[name]).records(name)]
-        assert_same_rows(folders.records("rules"), [row | {"open_quote": False} for row in expected])
+        assert_same_rows(folders.records("rules"), [(*row.values(), False) for row in expected])
         assert rows_of(folders.files("rules").select("missing_headers")) == [((),)] * 3
 
 
@@ -273,7 +273,7 @@ def test_small_and_large_files_give_the_same_records_and_faults(spark, tmp_path,
 
 def test_the_file_check_ignores_a_byte_order_mark(spark, data):
     text = "\ufeff" + as_csv("events", [event()])
-    folder = data(files=[{"file_id": 1, "export_id": 1, "file_name": "events.csv", "csv_text": text}])
+    folder = data(files=[dict(file_id=1, export_id=1, file_name="events.csv", csv_text=text)])
     assert queries.export_file_check(spark, folder).where("status = 'ok'").count() == 1
 
 

@@ -125,7 +125,7 @@ def test_many_small_appends_are_compacted(spark, tmp_path, monkeypatch):
     assert len({path.rpartition("/")[0] for path in store.read(table).inputFiles()}) == 1
 
 
-def test_compaction_combines_partial_rows_and_leaves_older_levels_alone(spark, tmp_path, monkeypatch):
+def test_compaction_combines_rows_and_leaves_older_levels_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("moatwatch.sources.store.MAX_FOLDERS_PER_LEVEL", 2)
     table = StoredTable("total", "n bigint", combine=lambda rows: rows.agg(F.sum("n").alias("n")))
     store = Store(spark, str(tmp_path))
@@ -138,7 +138,12 @@ def test_compaction_combines_partial_rows_and_leaves_older_levels_alone(spark, t
 
 @pytest.mark.parametrize(
     "name",
-    ["attacker_registry_upsert", "event_history_merge", "current_rules_upsert", "protector_history"],
+    [
+        "attacker_registry_upsert",
+        "event_history_merge",
+        "current_rules_upsert",
+        "protector_history",
+    ],
 )
 def test_a_small_load_into_a_large_store_writes_few_rows(spark, data, tmp_path, monkeypatch, name):
     owners = {export_id: f"app {export_id % 300}" for export_id in range(305)}

@@ -79,7 +79,7 @@ EXAMPLES = {
         ],
         protectors=[protector("p", export_id=n) for n in (3, 5)],
         rules=[rule("p", "new", export_id=n) for n in (3, 5)],
-        events=[event(0, "old", "high"), *(event(0, "new", "high", export_id=n) for n in (2, 3, 4))],
+        events=[event(0, "old" if n == 1 else "new", "high", export_id=n) for n in (1, 2, 3, 4)],
         expected=[
             ("a", "new", "", 4, "no_rule", 1, 0, 0),
             ("b", "new", "Baseline", 2, "no_rule", 1, 1, 1),
@@ -94,7 +94,10 @@ EXAMPLES = {
             rule("p", "watched", mode="monitoring", export_id=2),
         ],
         events=[event(0, "watched", "high", export_id=2), event(0, "gone")],
-        expected=[(2, "gone", "shop", 1, "no_rule", 0, 0), (2, "watched", "shop", 1, "passed", 1, 1)],
+        expected=[
+            (2, "gone", "shop", 1, "no_rule", 0, 0),
+            (2, "watched", "shop", 1, "passed", 1, 1),
+        ],
     ),
     "fleet_top_lists": dict(
         events=[event(ip="", country=""), event(kind=None, export_id=2)],
@@ -119,7 +122,11 @@ EXAMPLES = {
     ),
     "country_attack_mix": dict(
         events=[event(0, kind, country=at) for kind, at in zip("aabba", [*"NNN ", ""])],
-        expected=[(" ", "b", 1, 1.0, 2.0), ("N", "a", 2, 2 / 3, 4 / 3), ("N", "b", 1, 1 / 3, 2 / 3)],
+        expected=[
+            (" ", "b", 1, 1.0, 2.0),
+            ("N", "a", 2, 2 / 3, 4 / 3),
+            ("N", "b", 1, 1 / 3, 2 / 3),
+        ],
     ),
     "top_agent_families": dict(
         events=[event(agent=agent) for agent in ("s/10.2", "s/10.2", "s/9.0", "S/1.1", "", None)],
@@ -222,7 +229,7 @@ EXAMPLES = {
     ),
     # An agent with 10 users is rare, and one with 11 is not.
     "attack_campaigns": dict(
-        events=[event(ip=ip, agent=users) for users in ("abcdefghij", "jklmnopqrst") for ip in users],
+        events=[event(ip=ip, agent=ips) for ips in ("abcdefghij", "jklmnopqrst") for ip in ips],
         expected=[(ip, "a", 10, 11) for ip in "abcdefghij"],
     ),
     # 20 severe events make a source, and 19 do not.
