@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from moatwatch.llm.blocks import Batches, Ragged, ranges, text_blocks
 from moatwatch.llm.frames import DOCUMENT_KEY, document_key, stage
 from moatwatch.llm.hilbert import hilbert_keys
-from moatwatch.llm.pretokens import PreTokenizer, encode_each, frequencies, load_tokenizer
+from moatwatch.llm.pretokens import Encoder, PreTokenizer, frequencies, load_tokenizer
 from moatwatch.llm.shingles import RollingHash
 
 _BLOCK_BYTES = 1 << 21
@@ -83,10 +83,11 @@ def _encode(
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
     def encode(batches: Batches) -> Batches:
-        split, hashes = PreTokenizer(shared.value[0]), RollingHash()
+        own_tokenizer, remembered = shared.value
+        split, encoder, hashes = PreTokenizer(own_tokenizer), Encoder(own_tokenizer), RollingHash()
         for block in text_blocks(batches, _BLOCK_BYTES):
             vocabulary, numbers = split(block["text"])
-            pieces = _ids_of(vocabulary.to_pylist(), *shared.value, id_type).take(numbers.values)
+            pieces = _ids_of(vocabulary, encoder, remembered, id_type).take(numbers.values)
             bounds = pieces.offsets[numbers.offsets]
             ids = Ragged.of_sizes(np.insert(pieces.values, bounds[1:], end_id), np.diff(bounds) + 1)
             spelled = Ragged.of_bytes(vocabulary)
@@ -107,17 +108,18 @@ def _encode(
 
 
 def _ids_of(
-    pre_tokens: list[str], tokenizer: Tokenizer, remembered: dict[str, bytes], id_type: str
+    vocabulary: pa.Array, encoder: Encoder, remembered: dict[str, bytes], id_type: str
 ) -> Ragged:
+    pre_tokens = vocabulary.to_numpy(zero_copy_only=False).tolist()
     ids = list(map(remembered.get, pre_tokens))
     unknown = [place for place, known in enumerate(ids) if known is None]
-    fresh = encode_each(tokenizer, [pre_tokens[place] for place in unknown])
-    fresh = Ragged(fresh.values.astype(id_type), fresh.offsets).to_bytes().to_pylist()
+    fresh = encoder(vocabulary.take(np.array(unknown, np.int64)))
+    fresh = Ragged(fresh.values.astype(id_type), fresh.offsets).to_bytes()
     if len(remembered) > _REMEMBERED:
         # Common pre-tokens turn up early, so the latest arrivals are the ones to forget.
         for pre_token in list(islice(reversed(remembered), len(remembered) // 4)):
             del remembered[pre_token]
-    for place, encoded in zip(unknown, fresh):
+    for place, encoded in zip(unknown, fresh.to_numpy(zero_copy_only=False)):
         ids[place] = encoded
         if len(pre_tokens[place]) <= _REMEMBERED_LENGTH:
             remembered[pre_tokens[place]] = encoded

@@ -7,12 +7,12 @@ tokenizer encode only the distinct ones, gives the same ids as encoding every te
 import json
 import os
 import re
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from moatwatch.llm.blocks import Ragged, runs
 from moatwatch.llm.shingles import CharacterTable, code_points
@@ -44,6 +44,7 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     if (
         settings["normalizer"]
         or not plain_split.items() <= (settings["pre_tokenizer"] or {}).items()
+        or not set(ByteLevel.alphabet()) <= tokenizer.get_vocab().keys()
         or any(token[name] for token in settings["added_tokens"] for name in modifiers)
     ):
         raise ValueError(f"{path} does not split texts by the plain byte-level pattern")
@@ -117,13 +118,31 @@ def frequencies(numbers: Ragged) -> tuple[Ragged, np.ndarray]:
     return Ragged(distinct & 0xFFFFFFFF, offsets), pairs.sizes
 
 
-def encode_each(tokenizer: Tokenizer, pre_tokens: list[str], chunk: int = 4096) -> Ragged:
-    """The token ids of each pre-token."""
-    ids: list[list[int]] = []
-    sizes = [np.empty(0, np.int64)]
-    for start in range(0, len(pre_tokens), chunk):
-        words = pre_tokens[start : start + chunk]
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids.append(encoding.ids)
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-    return Ragged.of_sizes(np.fromiter(chain.from_iterable(ids), np.uint32), np.concatenate(sizes))
+class Encoder:
+    """Gives the token ids of many pre-tokens at once.
+
+    They are split already, so they go straight to the tokenizer's model, spelled in its alphabet.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenize = tokenizer.model.tokenize
+        added = tokenizer.get_added_tokens_decoder()
+        self._added_ids = np.array(list(added), np.uint32)
+        self._added = pa.array([token.content for token in added.values()], pa.string())
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        self._bytes_of_id = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes_of_id[list(vocabulary.values())] = list(map(len, vocabulary))
+        # A printable byte stands for itself, and the others for the letters from U+0100 on.
+        letters, self._alphabet = list(map(ord, ByteLevel.alphabet())), np.arange(256, dtype="<u2")
+        self._alphabet[~np.isin(self._alphabet, letters)] = sorted(n for n in letters if n > 255)
+
+    def __call__(self, pre_tokens: pa.Array) -> Ragged:
+        # A special string passes through the model as one letter, whose id is then replaced.
+        special = pc.index_in(pre_tokens, self._added).fill_null(-1).to_numpy()
+        data = Ragged.of_bytes(pc.if_else(special >= 0, "a", pre_tokens))
+        spelled = np.insert(self._alphabet[data.values], data.starts, ord(" "))
+        words = spelled.tobytes().decode("utf-16-le").split(" ")[1:]
+        ids = np.array([token.id for word in words for token in self._tokenize(word)], np.uint32)
+        offsets = np.searchsorted(np.cumsum(self._bytes_of_id[ids]), data.offsets, "right")
+        ids[offsets[:-1][special >= 0]] = self._added_ids[special[special >= 0]]
+        return Ragged(ids, offsets)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moatwatch.llm.blocks import Batches, text_blocks
 from moatwatch.llm.frames import DOCUMENT_KEY, attach, keyed_texts, stage
-from moatwatch.llm.pretokens import PreTokenizer, encode_each, frequencies, load_tokenizer
+from moatwatch.llm.pretokens import Encoder, PreTokenizer, frequencies, load_tokenizer
 from moatwatch.operators.joins import lookup
 
 _BLOCK_BYTES = 1 << 20
@@ -78,9 +78,9 @@ def _pieces_per_pre_token(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
             yield pa.record_batch({"pre_token": vocabulary, "uses": np.bincount(numbers.values)})
 
     def count_pieces(batches: Batches) -> Batches:
+        encode = Encoder(tokenizer.value)
         for block in text_blocks(batches, _BLOCK_BYTES, "pre_token"):
-            pieces = encode_each(tokenizer.value, block["pre_token"].to_pylist()).sizes
-            yield block.append_column("pieces", pa.array(pieces))
+            yield block.append_column("pieces", pa.array(encode(block["pre_token"]).sizes))
 
     schema = "pre_token string, uses long"
     distinct = texts.mapInArrow(tally, schema).groupBy("pre_token").agg(F.sum("uses").alias("uses"))
