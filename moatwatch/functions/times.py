@@ -24,6 +24,10 @@ _DATE_AND_CLOCK = rf"{_DATE}[T ]{_CLOCK}(?:\.\d{{1,6}}+)?+"
 _TIME_WITH_OFFSET = rf"{_DATE_AND_CLOCK}(?:Z|[+-]\d\d(?::?\d\d)?+)\z"
 _TIME_WITHOUT_OFFSET = rf"{_DATE_AND_CLOCK}\z"
 _PERIOD_BOUND = rf"{_DATE} {_CLOCK}[+-]\d\d:\d\d\z"
+_ANY_ISO_TIME = (
+    r"\A(?!0000)(\d{4})-?(?:(\d\d)-?(\d\d)|W(\d\d)-?([1-7])|(\d{3}))"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
 
 
 def parse_event_time(text: Column, time_format: str | None = None) -> Column:
@@ -36,22 +40,51 @@ def parse_event_time(text: Column, time_format: str | None = None) -> Column:
         text.rlike(_TIME_WITHOUT_OFFSET), F.concat(text, F.lit("Z"))
     )
     ts = with_offset.try_cast("timestamp")
-    return F.coalesce(ts, _parse_by_pattern(text, time_format)) if time_format else ts
+    return F.coalesce(ts, parse_by_pattern(text, time_format)) if time_format else ts
 
 
 def respell_event_time(text: Column, time_format: str) -> Column:
     """The text in ISO-8601 if only ``time_format`` can read it, and otherwise as it is."""
-    ts = F.when(parse_event_time(text).isNull(), _parse_by_pattern(text, time_format))
+    ts = F.when(parse_event_time(text).isNull(), parse_by_pattern(text, time_format))
     return F.coalesce(F.concat(local_clock(ts, "UTC").cast("string"), F.lit("Z")), text)
 
 
-def _parse_by_pattern(text: Column, time_format: str) -> Column:
+def parse_by_pattern(text: Column, time_format: str) -> Column:
+    """The instant of a time in a Spark datetime pattern, or null. No zone in it means UTC."""
     names_zone = re.search("[VzOXxZ]", re.sub("'[^']*'", "", time_format))
     if not names_zone:
         text, time_format = F.concat(text, F.lit(" Z")), f"{time_format} X"
     return F.try_to_timestamp(text, F.lit(time_format))
 
 
+def parse_any_iso_time(text: Column) -> Column:
+    """The instant of any complete ISO-8601 date with an optional clock, or null.
+
+    That covers calendar, week and ordinal dates, with or without separators, clocks cut short after
+    the hour or minute, and 24:00. It is much slower than ``parse_event_time``.
+    """
+    year, month, day, week, weekday, ordinal, hour, minute, second, fraction, offset = (
+        F.regexp_extract(text, _ANY_ISO_TIME, group) for group in range(1, 12)
+    )
+    new_year = F.concat(year, F.lit("-01-01")).try_cast("date")
+    by_ordinal = F.date_add(new_year, ordinal.try_cast("int") - 1)
+    # The first week of a year is the one with 4 January.
+    into_weeks = 7 * (week.try_cast("int") - 1) + weekday.try_cast("int") - 1
+    by_week = F.date_add(new_year, 3 - F.weekday(F.date_add(new_year, 3)) + into_weeks)
+    date = (
+        F.when(day != "", F.concat_ws("-", year, month, day).try_cast("date"))
+        .when(F.weekofyear(by_week) == week.try_cast("int"), by_week)
+        .when(F.year(by_ordinal) == F.year(new_year), by_ordinal)
+    )
+    ends_day = F.concat(hour, minute, second, fraction).rlike(r"\A240*\z")
+    hour = F.when(ends_day, "00").otherwise(hour)
+    clock = (F.lpad(part, 2, "0") for part in (hour, minute, second))
+    spelled = F.format_string("%s %s:%s:%s.", date.cast("string"), *clock)
+    zone = F.when(offset == "", "Z").otherwise(offset)
+    ts = F.concat(spelled, F.rpad(fraction, 6, "0"), zone).try_cast("timestamp")
+    return F.timestamp_micros(F.unix_micros(ts) + ends_day.cast("long") * DAY)
+
+
 def parse_period_bound(text: Column) -> Column:
     """The instant of a value such as ``2024-03-04 00:00:00+03:00``; null for any other form."""
     return F.when(text.rlike(_PERIOD_BOUND), text).try_cast("timestamp")

@@ -1,5 +1,6 @@
 """Checking CSV export files and loading them into typed tables."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -68,7 +69,7 @@ def ingest_events(
 
     Files with a fault are named in ``rejected_event_files`` instead.
     """
-    _set_aside(folders, ["events"], output_dir, "rejected_event_files")
+    write_dataset(rejected_files(folders, ["events"]), output_dir, "rejected_event_files")
     events = records.typed_events(accepted_records(folders, "events"), time_format).select(
         "export_id", F.col("seq").alias("record_no"), "ts", *records.EVENT_CELLS, "extras"
     )
@@ -80,7 +81,8 @@ def ingest_config(folders: ExportFolders, output_dir: str) -> DataFrame:
 
     Files with a fault are named in ``rejected_config_files`` and count as absent.
     """
-    _set_aside(folders, ["protectors", "rules"], output_dir, "rejected_config_files")
+    rejected = rejected_files(folders, ["protectors", "rules"])
+    write_dataset(rejected, output_dir, "rejected_config_files")
     rules = records.typed_rules(accepted_records(folders, "rules"))
     protectors = decide_protectors(
         records.typed_protectors(accepted_records(folders, "protectors"))
@@ -98,7 +100,8 @@ def ingest_config(folders: ExportFolders, output_dir: str) -> DataFrame:
     return write_dataset(config, output_dir, "config")
 
 
-def _set_aside(folders: ExportFolders, kinds: list[str], output_dir: str, name: str) -> None:
+def rejected_files(folders: ExportFolders, kinds: Sequence[str]) -> DataFrame:
+    """The files of these kinds that cannot be loaded, with the ``reason``."""
     files = reduce(DataFrame.unionByName, (folders.files(kind) for kind in kinds))
     reasons = files.select("export_id", "file_name", "path", file_fault().alias("reason"))
-    write_dataset(reasons.where(F.col("reason").isNotNull()), output_dir, name)
+    return reasons.where(F.col("reason").isNotNull())

@@ -2,17 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatwatch.plans.ingest import events, files, readings
-from moatwatch.sources.deliveries import is_file_of, unpack_deliveries
-from moatwatch.sources.export_folders import ExportFolders
+from moatwatch.plans.ingest import events, files, readings, recovery
+from moatwatch.sources.deliveries import unpacked
 from moatwatch.sources.tables import read_deliveries, read_events, read_exports
 from moatwatch.workspace import new_folder, temporary_folders
 
-
-def _unpacked(spark: SparkSession, data_dir: str, *kinds: str) -> ExportFolders:
-    path = new_folder(spark, "exports")
-    unpack_deliveries(read_deliveries(spark, data_dir).where(is_file_of(*kinds)), path)
-    return ExportFolders(spark, path, id_type="bigint")
+DECLARED_TIME_FORMATS = ("dd.MM.yyyy HH:mm:ss",)
 
 
 def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,21 +17,21 @@ def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered event files by header name, with every cell left as text."""
-    return _unpacked(spark, data_dir, "events").records("events").drop("open_quote")
+    return unpacked(spark, data_dir, "events").records("events").drop("open_quote")
 
 
 def events_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered event files, whatever their column order, into one typed table."""
     output_dir = new_folder(spark, "events")
     with temporary_folders():
-        return files.ingest_events(_unpacked(spark, data_dir, "events"), output_dir)
+        return files.ingest_events(unpacked(spark, data_dir, "events"), output_dir)
 
 
 def config_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered rule and protector files into one typed configuration table."""
     output_dir = new_folder(spark, "config")
     with temporary_folders():
-        return files.ingest_config(_unpacked(spark, data_dir, "protectors", "rules"), output_dir)
+        return files.ingest_config(unpacked(spark, data_dir, "protectors", "rules"), output_dir)
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +39,12 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.store_events(read_events(spark, data_dir), new_folder(spark, "events"))
 
 
+def event_time_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date the events with unreadable times, by other spellings or by their neighbours."""
+    typed, output_dir = read_events(spark, data_dir), new_folder(spark, "recovered")
+    return recovery.store_dated_events(typed, output_dir, DECLARED_TIME_FORMATS)
+
+
 def severity_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one dataset of events per severity."""
     written = events.split_by_severity(read_events(spark, data_dir), new_folder(spark, "split"))

@@ -1,4 +1,4 @@
-"""Which settings deserve attention: gaps that peers have closed, and changes that mattered."""
+"""Which settings deserve attention: gaps, changes that mattered, and rules that overreach."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moatwatch.functions.cells import is_filled, is_high
 from moatwatch.functions.measures import count_events, count_high
 from moatwatch.operators.joins import lookup
-from moatwatch.operators.ranking import last_rows
+from moatwatch.operators.ranking import last_rows, with_overall_rank
 from moatwatch.plans.policy.effect import ATTACK, deciding_rules, is_blocked, outcome
 from moatwatch.plans.policy.snapshots import changes
 from moatwatch.sources.records import Exports, with_application
@@ -65,3 +65,47 @@ def find_regressions(exports: Exports) -> DataFrame:
         F.coalesce("new", F.lit("no_rule")).alias("outcome"),
         *(F.zeroifnull(name).alias(name) for name in ("num_of_events", "num_high")),
     )
+
+
+def find_false_positives(exports: Exports) -> DataFrame:
+    """Each policy's blocking rules, ranked by how many otherwise harmless addresses they stop.
+
+    An address is harmless for a rule if it has used a real browser and, anywhere in the fleet, has
+    no high-severity event other than those that fire this rule.
+    """
+    visits = stage(
+        exports.events.where(is_filled("client_ip"))
+        .groupBy(*ATTACK, "client_ip")
+        .agg(count_high(), F.count_if(is_filled("browser")).alias("num_browsing"))
+    )
+    # As a struct, a null type is a value like any other.
+    severe = F.when(F.col("num_high") > 0, F.struct("attack_type"))
+    addresses = visits.groupBy("client_ip").agg(
+        ((F.sum("num_browsing") > 0) & F.min(severe).eqNullSafe(F.max(severe))).alias("may_pass"),
+        F.min(severe).alias("severe"),
+    )
+    policies = exports.meta.select("export_id", "policy_name")
+    blocking = deciding_rules(exports.protectors, exports.rules).where(is_blocked())
+    blocking = lookup(blocking, policies, ["export_id"], "left").fillna("", "policy_name")
+    blocked = lookup(visits, blocking, ATTACK)["policy_name", "attack_type", "client_ip"].distinct()
+    only_here = F.col("severe").isNull() | (F.col("severe.attack_type") == F.col("attack_type"))
+    counts = (
+        lookup(blocked, addresses, ["client_ip"])
+        .groupBy("policy_name", F.col("attack_type").alias("rule_name"))
+        .agg(
+            F.count("*").alias("blocked_addresses"),
+            F.count_if(F.col("may_pass") & only_here).alias("harmless_addresses"),
+        )
+    )
+    harmless, stopped = F.col("harmless_addresses"), F.col("blocked_addresses")
+    order = [F.asc("policy_name"), harmless.desc(), stopped.asc(), F.asc("rule_name")]
+    ranked = with_overall_rank(counts, order)
+    firsts = ranked.groupBy("policy_name").agg(F.min("rank").alias("first_rank"))
+    return lookup(ranked, firsts, ["policy_name"]).select(
+        "policy_name",
+        "rule_name",
+        (F.col("rank") - F.col("first_rank") + 1).cast("int").alias("rank"),
+        stopped,
+        harmless,
+        (harmless / stopped).alias("harmless_share"),
+    )

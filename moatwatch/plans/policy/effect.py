@@ -1,5 +1,7 @@
 """What the rules did to the attacks. An event's type is the name of the rule that fired."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,20 +14,23 @@ from moatwatch.plans.report.protection import PROTECTOR_KEY, decide_protectors,
 ATTACK = ["export_id", "attack_type"]
 
 
-def deciding_rules(protectors: DataFrame, rules: DataFrame) -> DataFrame:
+def deciding_rules(
+    protectors: DataFrame, rules: DataFrame, carried: Sequence[str] = ()
+) -> DataFrame:
     """For each export and rule name, as ``attack_type``, the first active rule of that name.
 
     If all rules of the name are inactive, ``is_active`` is false and the rule's columns are null.
+    These are its protector, its mode and any that are ``carried``.
     """
     flags = decide_protectors(protectors).select(*PROTECTOR_KEY, F.col("enabled").alias("is_on"))
     active_seq = F.when(F.col("enabled") & F.col("is_on"), F.col("seq"))
+    columns = ["protector", "rule_mode", *carried]
     return (
         lookup(rules.where(F.col("rule_name").isNotNull()), flags, PROTECTOR_KEY, "left")
         .groupBy("export_id", F.col("rule_name").alias("attack_type"))
         .agg(
             F.min(active_seq).isNotNull().alias("is_active"),
-            F.min_by("protector", active_seq).alias("protector"),
-            F.min_by("rule_mode", active_seq).alias("rule_mode"),
+            *(F.min_by(name, active_seq).alias(name) for name in columns),
         )
     )
 

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatwatch.plans.policy import advice, audit, effect, settings
+from moatwatch.plans.policy import advice, audit, effect, rollout, settings
+from moatwatch.sources.deliveries import unpacked
+from moatwatch.sources.store import Store
 from moatwatch.sources.tables import read_exports
+from moatwatch.workspace import new_folder, temporary_folders
 
 
 def config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +47,18 @@ def protection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def protection_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attack types that an application stopped blocking, and the attacks that got in since."""
     return advice.find_regressions(read_exports(spark, data_dir))
+
+
+def false_positive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocking rules that stop the most harmless visitors, as candidates for an exception."""
+    return advice.find_false_positives(read_exports(spark, data_dir))
+
+
+def config_rollout_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which attacks the latest delivered configuration would block or let in, in every export."""
+    store = Store(spark, new_folder(spark, "rollout"))
+    with temporary_folders():
+        folders = unpacked(spark, data_dir, "events", *rollout.CONFIGURATION)
+        if candidate := rollout.latest_configuration(folders):
+            rollout.preview_rollout(folders, candidate, store)
+    return store.read(rollout.PREVIEW)

@@ -1,12 +1,15 @@
 """The upload inbox, in which a file may be uploaded again and an upload delivered twice."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moatwatch.folders import Folder
 from moatwatch.operators.ranking import top_rows
+from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.layout import FILE_NAMES, KINDS
 from moatwatch.sources.manifest import write_files
+from moatwatch.sources.tables import read_deliveries
+from moatwatch.workspace import new_folder
 
 
 def current_files(deliveries: DataFrame) -> DataFrame:
@@ -31,3 +34,10 @@ def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
     target = F.format_string("%s/%s/%s", F.lit(folder.locate()), "export_id", name).alias("path")
     content = F.col("csv_text").cast("binary").alias("content")
     write_files(current_files(deliveries).select(target, content))
+
+
+def unpacked(spark: SparkSession, data_dir: str, *kinds: str) -> ExportFolders:
+    """A data folder's current files of some kinds, as export folders in the shared folder."""
+    path = new_folder(spark, "exports")
+    unpack_deliveries(read_deliveries(spark, data_dir).where(is_file_of(*kinds)), path)
+    return ExportFolders(spark, path, id_type="bigint")

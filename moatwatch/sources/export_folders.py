@@ -66,10 +66,7 @@ class ExportFolders:
             .toDF("export_id", "file_name", "path", "size")
         )
         exports = own.select("export_id").distinct()
-        lent = (
-            exports.select("export_id", F.lit(each), F.lit(file.locate()), F.lit(file.measure()[1]))
-            for each, file in shared.items()
-        )
+        lent = (exports.select("export_id", *_entry(each, file)) for each, file in shared.items())
         return reduce(DataFrame.union, lent, own)
 
     def files(self, kind: str) -> DataFrame:
@@ -141,6 +138,26 @@ class ExportFolders:
         )
 
 
+class SingleExport(ExportFolders):
+    """One export made of the files at the ``paths`` given by kind, which may lie anywhere."""
+
+    def __init__(self, spark: SparkSession, export_id: int, paths: Mapping[str, str]):
+        super().__init__(spark, next(iter(paths.values())))
+        self.export_id = export_id
+        self._files = {FILE_NAMES[kind]: Folder(spark, path) for kind, path in paths.items()}
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        export = self._spark.range(self.export_id, self.export_id + 1, 1, 1).toDF("export_id")
+        entries = (export.select("*", *_entry(name, file)) for name, file in self._files.items())
+        return reduce(DataFrame.union, entries)
+
+
+def _entry(name: str, file: Folder) -> list[Column]:
+    cells = {"file_name": name, "path": file.locate(), "size": file.measure()[1]}
+    return [F.lit(cell).alias(column) for column, cell in cells.items()]
+
+
 def _without_scheme(path: Column) -> Column:
     """The same for ``file:/a`` and ``file:///a``."""
     return F.regexp_replace(path, r"\A[^:]+:/+", "")

@@ -40,6 +40,15 @@ def write_dataset(
     return written.select(*rows.columns)
 
 
+def append_new_rows(rows: DataFrame, output_dir: str, name: str, key: str) -> DataFrame:
+    """Add to a Parquet dataset the rows whose key it lacks, and return all that it then holds."""
+    spark, path = rows.sparkSession, f"{output_dir}/{name}"
+    Folder(spark, path).create()
+    held = spark.read.schema(rows.schema).parquet(path)
+    rows.join(held, key, "left_anti").select(*rows.columns).write.parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @temporary_folders()
 def write_csv_per_export(
     rows: DataFrame,

@@ -64,6 +64,6 @@ waf_protectors AS (
 ),
 waf_rules AS (
     SELECT seq, export_id, cell[1] AS protector, cell[2] AS enabled, cell[3] AS rule_name,
-        cell[4] AS rule_mode
+        cell[4] AS rule_mode, extras
     FROM delivered_records WHERE file_name = 'rules.csv'
 )

@@ -90,6 +90,10 @@ class Snapshot:
             self._folders(table).pop(part, None)
         self._write(table, rows)
 
+    def overwrite(self, table: StoredTable, rows: DataFrame) -> None:
+        """Make the rows the new content of the whole table."""
+        self.replace(table, list(self._folders(table)), rows)
+
     def merge(
         self,
         table: StoredTable,

@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from moatwatch.plans.ingest import files, queries
+from moatwatch.plans.policy import rollout
 from moatwatch.plans.report import queries as report
 from moatwatch.plans.report.job import run_report_job
 from moatwatch.session import session_settings
 from moatwatch.sources.deliveries import unpack_deliveries
-from moatwatch.sources.export_folders import ExportFolders
+from moatwatch.sources.export_folders import ExportFolders, SingleExport
 from moatwatch.sources.layout import FILE_NAMES, HEADERS, KINDS
+from moatwatch.sources.store import Store
 from moatwatch.sources.tables import read_deliveries
 from tests.support import assert_matches_definition, assert_same_rows, facts, rows_of
 from tests.tables import as_csv, event, period, read_rows, rule, write_export
@@ -305,3 +307,25 @@ def test_a_rerun_renews_all_its_datasets_and_touches_no_others(spark, tmp_path):
     run_report_job(spark, str(source), str(output))
     assert [path.name for path in output.glob("documents/export_id=*")] == ["export_id=good"]
     assert [path.name for path in output.glob("user_agents/*")] == ["notes.txt"]
+
+
+def test_a_rollout_of_files_from_anywhere_is_previewed_anew_each_time(spark, tmp_path):
+    events = as_csv("events", [event(kind="scan"), event(0, "sqli", "high")])
+    write_export(tmp_path / "in" / "1", events=events)
+    write_export(tmp_path / "in" / "2", rules="name\nscan")
+    paths = {"protectors": tmp_path / "in" / "1" / "protectors.csv", "rules": tmp_path / "new.txt"}
+    folders = ExportFolders(spark, str(tmp_path / "in"), id_type="bigint")
+    store = Store(spark, str(tmp_path / "out"))
+    for name in ("scan", "sqli"):
+        text = f"name,mode,protector,enabled,owner\n{name},block_ip,http,True,ops"
+        paths["rules"].write_text(text)
+        candidate = SingleExport(spark, 9, {kind: str(path) for kind, path in paths.items()})
+        preview = rollout.preview_rollout(folders, candidate, store)
+    assert rows_of(preview) == [
+        (1, "scan", 9, 1, 0, True, False, None, None, None),
+        (1, "sqli", 9, 1, 1, False, True, "http", "block_ip", (("owner", "ops"),)),
+        (2, "scan", 9, 1, 1, False, False, None, None, None),
+    ]
+    assert rows_of(store.read(rollout.REJECTED).drop("path")) == [
+        (2, "rules.csv", "lacks enabled, mode, protector")
+    ]

@@ -99,6 +99,17 @@ EXAMPLES = {
             (2, "watched", "shop", 1, "passed", 1, 1),
         ],
     ),
+    # Only a is harmless for "x": b has no browser, and c has a severe event without a type.
+    "false_positive_rules": dict(
+        protectors=[protector("p")],
+        rules=[rule("p", "x"), rule("p", "y"), rule("p", "watched", mode="monitoring")],
+        events=[
+            *(event(0, "x", "high", ip, browser="" if ip == "b" else "Fox") for ip in "abc"),
+            *(event(0, kind, ip="a") for kind in ("y", "watched")),
+            event(0, None, "high", "c", export_id=2),
+        ],
+        expected=[("", "x", 1, 3, 1, 1 / 3), ("", "y", 2, 1, 0, 0.0)],
+    ),
     "fleet_top_lists": dict(
         events=[event(ip="", country=""), event(kind=None, export_id=2)],
         expected=[
