@@ -79,12 +79,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it has more than 512 tokens."""
-    return count_tokens(_texts(spark, data_dir)).select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
-    )
+    # Bytes are counted first, so that the texts need not go through the join.
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = count_tokens(_texts(spark, data_dir).withColumn("n_bytes", n_bytes))
+    return counted.drop("text").withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from moatwatch.llm.frames import DOCUMENT_KEY, attach, keyed_texts, stage
 from moatwatch.llm.pretokens import Encoder, PreTokenizer, frequencies, load_tokenizer
 from moatwatch.operators.joins import lookup
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 21
 _MAX_BROADCAST_BYTES = 32
-# No real pre-token is empty. Every row has this one once, which tells how often a row repeats.
-_ROW_MARK = ""
+# No real pre-token is empty. Each input row has one subtotal, which tells how often it repeats.
+_SUBTOTAL = ""
 
 
 def count_tokens(
@@ -33,37 +34,28 @@ def count_tokens(
     empty text has none. Every input row comes out, repeated rows and null ids included, with its
     other columns, of which one named ``n_tokens`` is replaced. An empty table gives no rows.
     """
-    tokenizer = documents.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
+    context = documents.sparkSession.sparkContext
+    tokenizer = context.broadcast(load_tokenizer(tokenizer_path))
     texts = keyed_texts(documents)
     pieces = _pieces_per_pre_token(texts.select("text"), tokenizer)
     commonest = (
         pieces.where(F.octet_length("pre_token") <= _MAX_BROADCAST_BYTES)
         .orderBy(F.desc("uses"), "pre_token")
         .limit(broadcast_size)
-        .select("pre_token", F.col("pieces").alias("common_pieces"))
+        .select("pre_token", "pieces")
     )
+    uses = _pre_token_frequencies(texts, tokenizer, context.broadcast(commonest.toArrow()))
 
-    uses, is_common = F.col("uses"), F.col("common_pieces").isNotNull()
-    is_mark = F.col("pre_token") == _ROW_MARK
-    # The common pre-tokens of a document are folded into its mark before anything is shuffled.
-    rare = (
-        _pre_token_frequencies(texts, tokenizer)
-        .join(F.broadcast(stage(commonest)), "pre_token", "left")
-        .withColumn("pre_token", F.when(is_common, _ROW_MARK).otherwise(F.col("pre_token")))
-        .groupBy(*DOCUMENT_KEY, "pre_token")
-        .agg(
-            F.sum(uses * F.col("common_pieces")).alias("common_tokens"),
-            F.sum(F.when(~is_common, uses)).alias("uses"),
-        )
-        .withColumn("salt", F.when(is_mark, F.hash(*DOCUMENT_KEY)).otherwise(0))
-    )
+    # Every document has a subtotal, so these rows are salted to keep them apart in the join.
+    is_subtotal = F.col("pre_token") == _SUBTOTAL
+    salted = uses.withColumn("salt", F.when(is_subtotal, F.hash(*DOCUMENT_KEY)).otherwise(0))
     unsalted = pieces.select("pre_token", "pieces", F.lit(0).alias("salt"))
     totals = (
-        lookup(rare, unsalted, ["pre_token", "salt"], "left")
+        lookup(salted, unsalted, ["pre_token", "salt"], "left")
         .groupBy(*DOCUMENT_KEY)
         .agg(
-            F.sum(F.coalesce(uses * F.col("pieces"), "common_tokens", F.lit(0))).alias("tokens"),
-            F.sum(F.when(is_mark, uses)).alias("repeats"),
+            F.sum(F.col("uses") * F.coalesce("pieces", F.lit(1))).alias("tokens"),
+            F.count_if(is_subtotal).alias("repeats"),
         )
         .selectExpr(*DOCUMENT_KEY, "tokens div repeats AS n_tokens")
     )
@@ -87,19 +79,24 @@ def _pieces_per_pre_token(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     return stage(distinct.mapInArrow(count_pieces, f"{schema}, pieces long"))
 
 
-def _pre_token_frequencies(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
+def _pre_token_frequencies(texts: DataFrame, tokenizer: Broadcast, common: Broadcast) -> DataFrame:
+    """Each text's ``uses`` of its rare pre-tokens, and a subtotal of the tokens in its common ones."""
+
     def tally(batches: Batches) -> Batches:
         split = PreTokenizer(tokenizer.value)
         for block in text_blocks(batches, _BLOCK_BYTES):
             vocabulary, numbers = split(block["text"])
             distinct, uses = frequencies(numbers)
-            rows = np.concatenate([distinct.rows, np.arange(len(block))])
-            marks = pa.repeat(_ROW_MARK, len(block))
+            places = pc.index_in(vocabulary, common.value["pre_token"])
+            pieces = common.value["pieces"].take(places).fill_null(0).to_numpy()[distinct.values]
+            rare = distinct.where(pieces == 0)
+            rows = np.concatenate([rare.rows, np.arange(len(block))])
+            subtotals = pa.repeat(_SUBTOTAL, len(block))
             yield pa.record_batch(
                 {
                     **{name: block[name].take(rows) for name in DOCUMENT_KEY},
-                    "pre_token": pa.concat_arrays([vocabulary.take(distinct.values), marks]),
-                    "uses": np.pad(uses, (0, len(block)), constant_values=1),
+                    "pre_token": pa.concat_arrays([vocabulary.take(rare.values), subtotals]),
+                    "uses": np.concatenate([uses[pieces == 0], distinct.sum(uses * pieces)]),
                 }
             )
 
