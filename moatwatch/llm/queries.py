@@ -35,7 +35,7 @@ def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hilbert_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens, with a digest of its ids."""
+    """Where each piece of each document lies in sequences of 2048 tokens, and its checksum."""
     pieces = pack_along_curve(_texts(spark, data_dir), END_OF_DOCUMENT_ID)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
@@ -50,7 +50,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learned without a held-out quarter of them."""
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
     profiles = learn_profiles(documents.where("NOT held_out"))
-    return identify_languages(documents, profiles).select("doc_id", "held_out", "lang_pred", "score")
+    identified = identify_languages(documents, profiles)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, and the number of documents that it is linked to."""
+    """Each document's class of near duplicates, and how many documents it is linked to."""
     return jaccard_classes(_texts(spark, data_dir)).drop(*DOCUMENT_KEY)
 
 

@@ -80,7 +80,7 @@ def _pieces_per_pre_token(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
 
 def _pre_token_frequencies(texts: DataFrame, tokenizer: Broadcast, common: Broadcast) -> DataFrame:
-    """Each text's ``uses`` of its rare pre-tokens, and a subtotal of the tokens in its common ones."""
+    """Each text's ``uses`` of its rare pre-tokens, and a subtotal of the tokens in all others."""
 
     def tally(batches: Batches) -> Batches:
         split = PreTokenizer(tokenizer.value)

@@ -71,7 +71,7 @@ def filter_urls(
     The URLs that rules decide train two Markov models over characters, with contexts of up to
     ``order`` characters and Witten-Bell smoothing. A URL's ``score`` is its log-likelihood under
     the allowed model less that under the blocked one, per character. One in ``calibration_folds``
-    of the decided URLs is kept from training and sets the threshold with the best balanced accuracy.
+    of the decided URLs is kept from training and sets the threshold of best balanced accuracy.
 
     Returns the columns of ``apply_rules`` with ``verdict`` filled in, ``score``, ``threshold`` and
     ``model_verdict``, which is ``block`` below the threshold.
