@@ -187,11 +187,15 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
                 np.minimum.at(least, shingles.rows, shingles.values.view(np.int64))
                 yield pa.array(least)
 
+    labels, lot = labels.select("doc_id", "toxic").dropna(), F.xxhash64("doc_id")
+    # Only about twice the ids wanted have a lot low enough to go to the task that picks the lowest.
+    (labelled,) = labels.agg(F.approx_count_distinct("doc_id")).first()
+    share = (2 * max_examples + 100) / max(labelled, 1)
     chosen = (
-        labels.dropna(subset=["doc_id", "toxic"])
+        labels.where(lot / 2.0**64 + 0.5 <= share)
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
+        .orderBy(lot)
         .limit(max_examples)
     )
     texts = documents.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
