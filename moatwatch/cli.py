@@ -19,7 +19,7 @@ from moatwatch.session import local_session
 from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.layout import FILE_NAMES, MissingColumnsError
 from moatwatch.sources.sinks import write_dataset
-from moatwatch.sources.tables import read_events, read_exports, table_path
+from moatwatch.sources.tables import read_exports, table_path
 from moatwatch.streaming.feeds import open_feed
 from moatwatch.workspace import temporary_folders
 
@@ -55,13 +55,13 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     report, ingest = command("report", _report), command("ingest", _ingest)
-    for reads_csv in (report, ingest, command("import", _import)):
+    csv_commands = report, ingest, command("import", _import)
+    for reads_csv in csv_commands:
         reads_csv.add_argument("input", help="an export's folder, or a folder of such folders")
         reads_csv.add_argument("output", help="the folder to write in")
         for kind, name in FILE_NAMES.items():
             hint = f"a name other than {name}, or a path with a slash to one file for all exports"
             reads_csv.add_argument(f"--{kind}", default=name, metavar="FILE", help=hint)
-        reads_csv.add_argument("--time-format", metavar="PATTERN", help="for times not in ISO-8601")
     report.add_argument("--user-agents", action="store_true", help="also write user-agent CSVs")
     report.add_argument("--documents", action="store_true", help="also write Markdown documents")
     report.add_argument("--format", choices=["json", "parquet"], default="json")
@@ -76,6 +76,8 @@ def _parser() -> argparse.ArgumentParser:
     for reads_tables in (load, query, update, stream):
         reads_tables.add_argument("data", help="the folder of the waf_*.parquet tables")
         reads_tables.add_argument("output", help="the folder to write in")
+    for parses in (*csv_commands, load, update):
+        parses.add_argument("--time-format", metavar="PATTERN", help="for times not in ISO-8601")
     load.add_argument("--strict", action="store_true", help="fail on any unreadable time")
     load.add_argument("--zone", default=LOCAL_ZONE, help=f"default: {LOCAL_ZONE}")
     update.add_argument("--loads", type=int, default=1, help="number of steps that each are saved")
@@ -134,7 +136,7 @@ def _import(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Store the typed events of a data folder by local day."""
-    typed = read_events(_session(), options.data)
+    typed = read_exports(_session(), options.data, options.time_format).events
     events.store_events(typed, options.output, strict=options.strict, zone=options.zone)
 
 
@@ -147,7 +149,7 @@ def _update(options: argparse.Namespace) -> None:
     """Add the new exports of a data folder to a stored table."""
     spark = _session()
     job = STORED_TABLES[options.name](spark, options.output, options.buckets)
-    job.backfill(read_exports(spark, options.data), options.loads)
+    job.backfill(read_exports(spark, options.data, options.time_format), options.loads)
 
 
 def _stream(options: argparse.Namespace) -> None:

@@ -103,10 +103,14 @@ def _with_key_and_flag(raw: DataFrame) -> DataFrame:
 
 
 class Exports:
-    """The records of any number of whole exports. A table is opened when it is first used."""
+    """The records of any number of whole exports. A table is opened when it is first used.
 
-    def __init__(self, open_raw: Callable[[str], DataFrame]):
+    ``time_format`` is one more spelling of event times, as a Spark datetime pattern.
+    """
+
+    def __init__(self, open_raw: Callable[[str], DataFrame], time_format: str | None = None):
         self._open_raw = open_raw
+        self._time_format = time_format
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -122,11 +126,11 @@ class Exports:
 
     def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "Exports":
         """The exports that remain when the same filter is applied to all four tables."""
-        return Exports(lambda kind: keep(self.raw(kind)))
+        return Exports(lambda kind: keep(self.raw(kind)), self._time_format)
 
     @cached_property
     def events(self) -> DataFrame:
-        return typed_events(self.raw("events"))
+        return typed_events(self.raw("events"), self._time_format)
 
     @cached_property
     def meta(self) -> DataFrame:

@@ -11,9 +11,9 @@ def table_path(data_dir: str, kind: str) -> str:
     return f"{data_dir.rstrip('/')}/waf_{kind}.parquet"
 
 
-def read_exports(spark: SparkSession, data_dir: str) -> Exports:
+def read_exports(spark: SparkSession, data_dir: str, time_format: str | None = None) -> Exports:
     """The exports in the four record tables."""
-    return Exports(lambda kind: spark.read.parquet(table_path(data_dir, kind)))
+    return Exports(lambda kind: spark.read.parquet(table_path(data_dir, kind)), time_format)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,8 @@ def test_a_failed_export_sets_the_exit_status(tmp_path, capsys):
 
 def test_bad_input_gives_a_message(data, tmp_path, capsys):
     assert main(["load", data(events=[event("soon")]), str(tmp_path), "--strict"]) == 2
+    spelled = data(events=[event("4/3/2024")])
+    assert main(["load", spelled, str(tmp_path), "--strict", "--time-format", "d/M/yyyy"]) == 0
     assert main(["report", str(tmp_path / "nowhere"), str(tmp_path)]) == 2
     messages = capsys.readouterr().err
     assert "'soon' is not an ISO-8601 time" in messages and "nowhere" in messages
