@@ -4,7 +4,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -13,6 +13,7 @@ from moatwatch.llm.frames import DOCUMENT_KEY, document_key, stage
 from moatwatch.llm.hilbert import hilbert_keys
 from moatwatch.llm.pretokens import Encoder, PreTokenizer, frequencies, load_tokenizer
 from moatwatch.llm.shingles import RollingHash
+from moatwatch.operators.ranking import with_overall_rank
 
 _BLOCK_BYTES = 1 << 21
 _ID_BYTES = 4
@@ -140,24 +141,10 @@ def _curve_keys(features: np.ndarray, numbers: Ragged, dimensions: int) -> np.nd
 
 
 def _positions(encoded: DataFrame) -> DataFrame:
-    """The number of tokens before each ``row`` on the curve, without moving any ids.
-
-    Every range of a distributed sort sums its own rows. Only the totals, one per range, meet in a
-    task. Range bounds come from a sample, so the ranges are staged to be the same for both steps.
-    """
-    order, tokens = ("curve_key", *DOCUMENT_KEY, "row"), F.col("doc_tokens")
-    ranged = stage(
-        encoded.select(*order, tokens)
-        .repartitionByRange(*order)
-        .withColumn("range", F.spark_partition_id())
-    )
-    totals = ranged.groupBy("range").agg(F.sum(tokens).alias("doc_tokens"))
-    before_range = F.sum(tokens).over(Window.orderBy("range")) - tokens
-    within_range = F.sum(tokens).over(Window.partitionBy("range").orderBy(*order)) - tokens
-    offsets = totals.select("range", before_range.alias("before"))
-    return ranged.join(F.broadcast(offsets), "range").select(
-        "row", (F.col("before") + within_range).alias("position")
-    )
+    """The number of tokens before each ``row`` on the curve, by a range sort that moves no ids."""
+    order = [F.col(name) for name in ("curve_key", *DOCUMENT_KEY, "row")]
+    ranked = with_overall_rank(encoded.select(*order, "doc_tokens"), order, summed="doc_tokens")
+    return ranked.select("row", (F.col("running_total") - F.col("doc_tokens")).alias("position"))
 
 
 def _pieces(block: pa.RecordBatch, id_type: str, sequence_length: int) -> pa.RecordBatch:
