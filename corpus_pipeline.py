@@ -7,6 +7,7 @@ that the stage before it kept. All but the last return the columns of ``document
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moatwatch.folders import Folder
 from moatwatch.llm.decontamination import drop_contaminated
 from moatwatch.llm.frames import read_table
 from moatwatch.llm.jaccard_join import drop_near_duplicates
@@ -54,12 +55,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, through Parquet tables in the cluster's shared folder.
 
-    A stage's own intermediate files are removed as soon as its table is written.
+    Once a stage's table is written, its intermediate files and the table before it are removed.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
     for name, apply in STAGES:
         path = new_folder(spark, name)
         with temporary_folders():
             apply(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if earlier:
+            earlier.remove()
+        docs, earlier = spark.read.parquet(path), Folder(spark, path)
     return docs
