@@ -87,10 +87,11 @@ def identify_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
     return with_fields(documents, _prediction(profiles), "lang_pred", "score")
 
 
-def keep_identified(documents: DataFrame, profiles: Profiles, min_score: float = 0.05) -> DataFrame:
+def keep_identified(documents: DataFrame, profiles: Profiles, min_score: float = 0.3) -> DataFrame:
     """The rows, unchanged, that ``identify_languages`` scores above ``min_score``.
 
-    That drops null texts, texts without a letter, and those in a script that no language uses.
+    That drops null texts and those without a letter. A text in a learned language typically scores
+    above 0.5, and one in another language of the same script about 0.2.
     """
     return documents.where(_prediction(profiles)["score"] > min_score)
 

@@ -22,18 +22,21 @@ def _folder(path, documents: list[dict], item: str) -> str:
 
 
 def test_every_stage_takes_effect_and_clean_documents_are_packed_whole(spark, writer, tmp_path):
-    clean, other, footer, item = map(writer.text, (90, 30_000, 12, 20))
+    letters = "eeeeeettttaaaooiinnsshrdlu"
+    sizes = (90, 30_000, 12, 20, 40)
+    clean, other, footer, item, short = (writer.text(size, letters) for size in sizes)
     rewrapped = "\n".join(" ".join(clean.split()[start : start + 9]) for start in range(0, 90, 9))
     texts = {
         1: f"{clean}\n{footer}",
         2: f"{footer}!\n{other}",
         3: f"{clean}\n{footer}",
         4: f"{rewrapped} {footer}",
-        5: f"{writer.text(99)} {item} {writer.text(99)}",
+        5: f"{writer.text(99, letters)} {item} {writer.text(99, letters)}",
         6: "404 - 2024",
         7: "汉字没有空格",
         8: None,
-        None: writer.text(40),
+        9: writer.text(90, "kkkyyzwvpae"),
+        None: short,
     }
     rows = [{"doc_id": n, "text": texts[n], "lang": "xx" if n == 2 else None} for n in texts]
     pieces = corpus_pipeline.run(spark, _folder(tmp_path, [*rows, rows[0]], item)).sort("start")

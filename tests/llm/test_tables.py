@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moatwatch.llm import queries
 from moatwatch.llm.decontamination import flag_contaminated
 from moatwatch.llm.frames import read_table
-from moatwatch.llm.language_id import identify_languages, learn_profiles
+from moatwatch.llm.language_id import identify_languages, keep_identified, learn_profiles
 from moatwatch.llm.line_dedup import dedup_lines
 from moatwatch.llm.passage_dedup import dedup_passages
 from moatwatch.llm.token_counts import count_tokens
@@ -91,6 +91,14 @@ def test_languages_of_held_out_documents(spark, medium_dir):
     assert sum(right) > 0.9 * len(right) > 150
 
 
+def test_a_language_that_was_not_learned_is_rejected_and_the_others_stay(spark, medium_dir):
+    documents = read_table(spark, medium_dir, "documents")
+    kept = keep_identified(documents, learn_profiles(documents.where("lang <> 'de'")))
+    before, after = (dict(rows.groupBy("lang").count().collect()) for rows in (documents, kept))
+    assert after.pop("de", 0) < 0.2 * before.pop("de")
+    assert after == before
+
+
 def test_toxicity_of_held_out_documents(spark, medium_dir):
     labels = read_table(spark, medium_dir, "labels")
     rows = queries.toxicity_scores(spark, medium_dir).join(labels, "doc_id").collect()
