@@ -19,6 +19,8 @@ from moatwatch.session import shuffle_partitions
 # So many entries of 16 bytes are sorted at a time, before the shuffle and after it.
 _ENTRIES = 1 << 20
 _SETTLED_ENTRIES = 1 << 12
+# Ranges are dealt by hash, so it takes many to a partition to fill all about equally.
+_RANGES_PER_PARTITION = 16
 
 
 def shared_buckets(
@@ -33,7 +35,8 @@ def shared_buckets(
     already and go anywhere, and only one of them stands in for the rest in the bucket's range.
     """
     entries = texts.agg(F.sum(buckets_per_text)).first()[0] or 0
-    range_count = max(shuffle_partitions(texts.sparkSession), int(entries // _ENTRIES) + 1)
+    evenly = _RANGES_PER_PARTITION * shuffle_partitions(texts.sparkSession)
+    range_count = max(evenly, int(entries // _ENTRIES) + 1)
 
     def pack(batches: Batches) -> Batches:
         for buckets, keys in _entries(batches, buckets_of):
