@@ -1,5 +1,7 @@
 """Exact token counts of documents, without encoding them."""
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,7 @@ from moatwatch.operators.joins import lookup
 
 _BLOCK_BYTES = 1 << 21
 _MAX_BROADCAST_BYTES = 32
+_STEPS_PER_DOUBLING = 8
 # No real pre-token is empty. Each input row has one subtotal, which tells how often it repeats.
 _SUBTOTAL = ""
 
@@ -38,13 +41,8 @@ def count_tokens(
     tokenizer = context.broadcast(load_tokenizer(tokenizer_path))
     texts = keyed_texts(documents)
     pieces = _pieces_per_pre_token(texts.select("text"), tokenizer)
-    commonest = (
-        pieces.where(F.octet_length("pre_token") <= _MAX_BROADCAST_BYTES)
-        .orderBy(F.desc("uses"), "pre_token")
-        .limit(broadcast_size)
-        .select("pre_token", "pieces")
-    )
-    uses = _pre_token_frequencies(texts, tokenizer, context.broadcast(commonest.toArrow()))
+    common = context.broadcast(_commonest(pieces, broadcast_size))
+    uses = _pre_token_frequencies(texts, tokenizer, common)
 
     # Every document has a subtotal, so these rows are salted to keep them apart in the join.
     is_subtotal = F.col("pre_token") == _SUBTOTAL
@@ -79,6 +77,16 @@ def _pieces_per_pre_token(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     return stage(distinct.mapInArrow(count_pieces, f"{schema}, pieces long"))
 
 
+def _commonest(pieces: DataFrame, most: int) -> pa.Table:
+    """Up to ``most`` short pre-tokens. A histogram of their uses sets the bar, with no sort."""
+    short = pieces.where(F.octet_length("pre_token") <= _MAX_BROADCAST_BYTES)
+    step = F.floor(_STEPS_PER_DOUBLING * F.log2("uses"))
+    histogram = sorted(short.groupBy(step).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    fitting = [level for (level, _), total in zip(histogram, totals) if total <= most]
+    return short.where(step.isin(fitting)).select("pre_token", "pieces").toArrow().combine_chunks()
+
+
 def _pre_token_frequencies(texts: DataFrame, tokenizer: Broadcast, common: Broadcast) -> DataFrame:
     """Each text's ``uses`` of its rare pre-tokens, and a subtotal of the tokens in all others."""
 
