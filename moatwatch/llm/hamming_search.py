@@ -177,10 +177,12 @@ def _probe(index: DataFrame, probes: DataFrame, layout: _Layout, k: int) -> Data
                     table = table or _HashTable(pa.concat_batches(entries), bits)
                     yield from table.search(batch[start:end], flips_left, k)
 
+    # There are about as many tables as tasks, so they are dealt in turn and not by hash.
+    turn = F.col("cell") * len(layout.widths) + F.col("segment") + F.col("slice")
     return (
         index.withColumn("flips_left", F.lit(-1))
         .unionByName(probes, allowMissingColumns=True)
-        .repartition(shuffle_partitions(index.sparkSession), *_TABLE)
+        .repartitionById(shuffle_partitions(index.sparkSession), turn.cast("int"))
         .sortWithinPartitions(*_TABLE, "flips_left")
         .mapInArrow(search, "code binary, distance long, id long, found binary")
     )
