@@ -44,6 +44,7 @@ class ExportFolders:
         self._top = Folder(spark, path).locate().rstrip("/")
         self._id_type = id_type
         self._is_large = F.col("size") > min(whole_file_limit, MAX_RECORD_BYTES)
+        self._small: dict[str, DataFrame] = {}
         self._large: dict[str, tuple[DataFrame, DataFrame]] = {}
 
     @cached_property
@@ -99,9 +100,11 @@ class ExportFolders:
         return self.file_names[kind] in self._names_of_large_files
 
     def _small_layouts(self, kind: str) -> DataFrame:
-        files = read_files(self._listed(kind).where(~self._is_large).select("export_id", "path"))
-        texts = files.select("export_id", F.col("content").cast("string").alias("csv_text"))
-        return csv_files.text_layouts(texts, F.lit(list(HEADERS[kind])))
+        if kind not in self._small:
+            files = read_files(self._listed(kind).where(~self._is_large)["export_id", "path"])
+            texts = files.select("export_id", F.col("content").cast("string").alias("csv_text"))
+            self._small[kind] = csv_files.text_layouts(texts, F.lit(list(HEADERS[kind])))
+        return self._small[kind]
 
     def _read_large(self, kind: str) -> tuple[DataFrame, DataFrame]:
         """The records and layouts of a kind's large files, scanned in groups of a bounded size."""
