@@ -5,10 +5,13 @@
 3. Buckets with the same least member, their *leader*, form a group. Near copies share most of
    their buckets, so a text travels to a few groups and not once per band.
 4. Each group is cut into tiles of a bounded size, in which all texts that share a bucket are
-   verified on their full shingle sets. No bucket is capped or skipped.
+   verified on their full shingle sets. No bucket is capped or skipped, but in a large group, pairs
+   are not compared whose outcome follows from comparisons already made.
 5. Union-find turns the links into classes.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +49,11 @@ def first_of_classes(units: DataFrame, similarity: Similarity) -> DataFrame:
 def classes_with_links(units: DataFrame, similarity: Similarity) -> DataFrame:
     """``first`` place, ``class_size`` and ``n_links`` by fingerprint, for classes of two or more.
 
-    Links are counted between units, so each copy of a text has one to every other. That takes a
-    comparison for every pair of different texts that share a bucket, spread evenly over tasks.
+    Links are counted between units, so each copy of a text has one to every other. Different texts
+    that share a bucket are compared, evenly spread over tasks, unless they lie in one core.
     """
     texts = _distinct_texts(units, similarity)
-    members = _members(texts).withColumn("settled", F.lit(False))
-    links = stage(verify_tiles(_tiles(members, _large_groups(members)), similarity, True))
+    links = stage(_counted_links(_members(texts), similarity))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
 
     related = texts.where(F.col("groups").isNotNull() | (F.col("copies") > 1))
@@ -96,8 +98,10 @@ def _distinct_texts(units: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _members(texts: DataFrame) -> DataFrame:
+    """A row for each text in each of its groups. At first it is open, and alone in its core."""
     weight = F.least(F.octet_length("text") + _BYTES_PER_TEXT, F.lit(PART_BYTES))
-    return texts.select("key", "node", "copies", "text", weight.alias("weight"), F.inline("groups"))
+    members = texts.select("key", "node", "copies", "text", F.inline("groups"))
+    return members.withColumns({"weight": weight, "core": F.col("key"), "settled": F.lit(False)})
 
 
 def _large_groups(members: DataFrame) -> DataFrame | None:
@@ -134,30 +138,86 @@ def _tiles(members: DataFrame, large: DataFrame | None) -> DataFrame:
     return paired.withColumns({"tile": tile, "side": side})
 
 
+def _counted_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows that connect all that is connected, and whose ``links`` add up to each node's number.
+
+    Jaccard distance is a metric, so the texts within half the allowed distance of a leader are all
+    linked to each other. They form its *core*, whose links follow from its size alone.
+    """
+    large = _large_groups(members)
+    if large is None:
+        return verify_tiles(_tiles(members, None), similarity, True)
+
+    halfway = replace(similarity, threshold=(1 + similarity.threshold) / 2)
+    close = stage(_meet(lookup(members, large, ["leader"]), _leads(), halfway))
+    cores = close.groupBy("node").agg(F.min("leader").alias("core"))
+    cores = stage(members.select("node", "copies").join(cores, "node").distinct())
+    sizes = cores.groupBy("core").agg(F.min("node").alias("parent"), F.sum("copies").alias("size"))
+    within = lookup(cores, sizes, ["core"]).select(
+        F.col("core").alias("leader"), "node", "parent", F.expr("size - copies").alias("links")
+    )
+
+    # A core reaches into the groups of other leaders too. In each, the heaviest one is settled.
+    heaviest = stage(
+        lookup(members.select("leader", "node", "weight"), large, ["leader"], "left_semi")
+        .join(cores, "node")
+        .groupBy("leader", "core")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("leader")
+        .agg(F.max(F.struct("weight", "core"))["core"].alias("heaviest"))
+    )
+    members = members.drop("core").join(cores.drop("copies"), "node", "left")
+    members = lookup(members, heaviest, ["leader"], "left").withColumns(
+        {"settled": F.expr("(core = heaviest) IS TRUE"), "core": F.coalesce("core", "key")}
+    )
+    between = verify_tiles(_tiles(members, _large_groups(members)), similarity, True)
+    return within.unionByName(between)
+
+
 def _spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links to connect all that is connected.
 
-    The texts of a large group first meet only its leader, and those linked to it are settled.
+    The texts of a large group first meet only its leader, and those linked to it are settled. If
+    many stay open, they next meet one part of the settled texts, which reaches most of a group
+    whose texts are too loosely alike for any one to be near them all.
     """
-    unsettled = members.withColumn("settled", F.lit(False))
-    large = _large_groups(unsettled)
+    large = _large_groups(members)
     if large is None:
-        return verify_tiles(_tiles(unsettled, None), similarity, False)
-
-    leads = F.col("key") == F.col("leader")
+        return verify_tiles(_tiles(members, None), similarity, False)
+
+    links = stage(_meet(lookup(members, large, ["leader"]), _leads(), similarity))
+    members = stage(_settled_by(members, links))
+    large = _large_groups(members)
+    loose = "open_parts > 1 AND settled_parts > 0"
+    if large is not None and not large.where(loose).isEmpty():
+        sized, settled = lookup(members, large.where(loose), ["leader"]), F.col("settled")
+        meeting = sized.where(~settled | (_dealt("settled_parts") == 0))
+        reached = stage(_meet(meeting, settled, similarity))
+        links, members = links.union(reached), _settled_by(members, reached)
+        large = _large_groups(members)
+    return links.union(verify_tiles(_tiles(members, large), similarity, False))
+
+
+def _meet(sized: DataFrame, hosts: Column, similarity: Similarity) -> DataFrame:
+    """The links between the ``hosts`` of each group, at most one part, and its other texts."""
     every_part = F.sequence(F.lit(0), F.col("open_parts") - 1)
-    parts = F.when(leads, every_part).otherwise(F.array(_dealt("open_parts")))
-    with_leader = (
-        lookup(members, large, ["leader"])
-        .withColumn("part", F.explode(parts))
+    parts = F.when(hosts, every_part).otherwise(F.array(_dealt("open_parts")))
+    tiles = (
+        sized.withColumn("part", F.explode(parts))
         .withColumn("tile", F.xxhash64("leader", "part"))
-        .withColumn("side", F.when(leads, LEFT_SIDE).otherwise(RIGHT_SIDE))
+        .withColumn("side", F.when(hosts, LEFT_SIDE).otherwise(RIGHT_SIDE))
     )
-    to_leaders = stage(verify_tiles(with_leader, similarity, False))
-    settled = to_leaders.select("leader", "node", F.lit(True).alias("settled")).distinct()
-    members = stage(members.join(settled, ["leader", "node"], "left").fillna({"settled": False}))
-    rest = verify_tiles(_tiles(members, _large_groups(members)), similarity, False)
-    return to_leaders.union(rest)
+    return verify_tiles(tiles, similarity, False)
+
+
+def _settled_by(members: DataFrame, links: DataFrame) -> DataFrame:
+    linked = links.select("leader", "node", F.lit(True).alias("linked")).distinct()
+    marked = members.join(linked, ["leader", "node"], "left")
+    return marked.withColumn("settled", F.coalesce("linked", "settled")).drop("linked")
+
+
+def _leads() -> Column:
+    return F.col("key") == F.col("leader")
 
 
 def _dealt(parts: str) -> Column:

@@ -38,7 +38,8 @@ def verify_tiles(tiles: DataFrame, similarity: Similarity, count_links: bool) ->
     A row of ``tiles`` has ``tile``, ``side``, ``leader``, ``node``, ``copies``, ``text``, and in
     ``bands`` the mask of the bands in which it shares a bucket with the leader. ``links`` sums the
     copies of the linked texts. To count each link once in all tiles together, ``count_links``
-    leaves a pair to the leader of the first bucket that it shares.
+    leaves a pair to the leader of the first bucket that it shares, and leaves out those with the
+    same ``core``, which the caller counts.
     """
 
     def verify(batches: Batches) -> Batches:
@@ -47,7 +48,7 @@ def verify_tiles(tiles: DataFrame, similarity: Similarity, count_links: bool) ->
 
     # The order is complete, so that a repeated task reports the same parents.
     return (
-        tiles.select("tile", "side", "leader", "node", "bands", "copies", "text")
+        tiles.select("tile", "side", "leader", "node", "core", "bands", "copies", "text")
         .repartition("tile")
         .sortWithinPartitions("tile", "side", "node")
         .mapInArrow(verify, "leader long, node long, parent long, links long")
@@ -57,8 +58,8 @@ def verify_tiles(tiles: DataFrame, similarity: Similarity, count_links: bool) ->
 def _verify_block(
     block: pa.RecordBatch, similarity: Similarity, count_links: bool
 ) -> pa.RecordBatch:
-    side, leader, node, bands, copies = (
-        block[name].to_numpy() for name in ("side", "leader", "node", "bands", "copies")
+    side, leader, node, core, bands, copies = (
+        block[name].to_numpy() for name in ("side", "leader", "node", "core", "bands", "copies")
     )
     tiles = runs(block["tile"].to_numpy())
     shingles = similarity.shingles(block["text"])
@@ -78,6 +79,7 @@ def _verify_block(
         shared_bands = bands[left] & bands[right]
         if count_links:
             shared_bands &= 1 << (buckets[left] == buckets[right]).argmax(axis=1)
+            shared_bands *= core[left] != core[right]
         left, right = left[shared_bands != 0], right[shared_bands != 0]
         linked = sets.jaccard(left, right) >= similarity.threshold
         left, right = left[linked], right[linked]

@@ -1,6 +1,7 @@
 """The join, line and passage operators against comparing everything with everything."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from moatwatch.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from moatwatch.llm.line_dedup import dedup_lines
 from moatwatch.llm.passage_dedup import dedup_passages
 from moatwatch.llm.union_find import connected_components
+from moatwatch.llm.verification import BOTH_SIDES, LEFT_SIDE, RIGHT_SIDE, verify_tiles
 from tests.llm.corpus import components, frame, links, order, shingles, with_odd_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -21,6 +23,33 @@ def tiling(request, monkeypatch):
         monkeypatch.setattr("moatwatch.llm.near_copies.PART_BYTES", 8000)
 
 
+@pytest.fixture
+def comparisons(monkeypatch):
+    """The number of pairs that each verification is given, with parts of about twenty texts."""
+    counts = []
+
+    def counting(tiles, *arguments):
+        sides = (F.count_if(F.col("side") == side) for side in (BOTH_SIDES, LEFT_SIDE, RIGHT_SIDE))
+        sizes = tiles.groupBy("tile").agg(*sides).collect()
+        counts.append(sum(both * (both - 1) // 2 + left * right for _, both, left, right in sizes))
+        return verify_tiles(tiles, *arguments)
+
+    monkeypatch.setattr("moatwatch.llm.near_copies.PART_BYTES", 50_000)
+    monkeypatch.setattr("moatwatch.llm.near_copies.verify_tiles", counting)
+    return counts
+
+
+def _classes(rows: list[tuple]) -> list[tuple]:
+    linked = links([shingles((text or "").lower().split()) for _, text in rows])
+    connected = components(range(len(rows)), linked)
+    degrees = Counter(row for pair in linked for row in pair)
+    classes = []
+    for row, (doc_id, _) in enumerate(rows):
+        first = min((rows[member][0] for member in connected[row]), key=order)
+        classes.append((doc_id, first, len(connected[row]), degrees[row], first != doc_id))
+    return classes
+
+
 def _families(writer, words: int) -> list[str]:
     """A crowd on both sides of the threshold, a chain of small edits, copies and strangers."""
     base, chain = writer.text(words), [writer.text(words)]
@@ -45,17 +74,30 @@ def test_components_of_a_chain_hubs_and_random_edges(spark, writer, as_if_large)
 def test_the_join_finds_and_counts_every_link(spark, writer, tiling):
     long = writer.text(30_000)
     rows = with_odd_rows([*_families(writer, 100), long, writer.edited(long, 99), "a b", "A  b"])
-    linked = links([shingles((text or "").lower().split()) for _, text in rows])
-    connected = components(range(len(rows)), linked)
-    expected = []
-    for row, (doc_id, _) in enumerate(rows):
-        first = min((rows[member][0] for member in connected[row]), key=order)
-        degree = sum(row in pair for pair in linked)
-        expected.append((doc_id, first, len(connected[row]), degree, first != doc_id))
+    expected = _classes(rows)
     assert len({row[3] for row in expected}) > 8
     assert_same_rows(jaccard_classes(frame(spark, rows)).drop(*DOCUMENT_KEY), expected)
 
 
+def test_the_links_of_a_tight_crowd_are_counted_without_comparing_its_pairs(
+    spark, writer, comparisons
+):
+    page = writer.text(200)
+    texts = [f"{page} visitor {number}" for number in range(400)]
+    rows = with_odd_rows([*texts, *texts[:9], *(writer.edited(page, n) for n in (3, 4, 5, 9))])
+    assert_same_rows(jaccard_classes(frame(spark, rows)).drop(*DOCUMENT_KEY), _classes(rows))
+    assert sum(comparisons) < 20 * len(rows)
+
+
+def test_a_loose_crowd_is_connected_without_comparing_its_pairs(spark, writer, comparisons):
+    page = writer.text(150)
+    rows = list(enumerate(writer.edited(page, 2) for _ in range(600)))
+    kept = drop_near_duplicates(frame(spark, rows)).select("doc_id")
+    assert rows_of(kept) == [(doc_id,) for doc_id, *_, later in _classes(rows) if not later]
+    with_leaders, with_one_part, remaining = comparisons
+    assert with_one_part < 40 * with_leaders and remaining < with_one_part
+
+
 def test_the_threshold_is_inclusive_and_one_row_of_a_class_stays(spark, writer):
     at, below = writer.words(14), writer.words(18)
     texts = [at, at[:12], below, below[:15]]
