@@ -12,6 +12,7 @@ from moatwatch.plans.incremental import queries as incremental
 from moatwatch.plans.incremental.configuration import CurrentRules, ProtectorHistory
 from moatwatch.plans.incremental.history import EventHistory
 from moatwatch.plans.incremental.registry import AttackerRegistry
+from moatwatch.plans.incremental.retention import EventRetention
 from moatwatch.plans.incremental.summaries import DailyRollup, ReportSummaries
 from moatwatch.plans.ingest import queries as ingest
 from moatwatch.plans.models import queries as models
@@ -42,6 +43,7 @@ STORED_TABLES = {
     "attacker_registry_upsert": AttackerRegistry,
     "current_rules_upsert": CurrentRules,
     "protector_history": ProtectorHistory,
+    "event_retention": EventRetention,
 }
 
 STREAMS = {

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from moatwatch.catalog import QUERIES, STORED_TABLES, STREAMS
 from moatwatch.functions.times import LOCAL_ZONE
 from moatwatch.operators.ranking import TOP_SIZE
+from moatwatch.plans.incremental.retention import EventRetention
 from moatwatch.plans.ingest import events, files
 from moatwatch.plans.ingest.raw_tables import import_exports
 from moatwatch.plans.report.job import run_report_job
@@ -150,6 +151,9 @@ def _update(options: argparse.Namespace) -> None:
     spark = _session()
     job = STORED_TABLES[options.name](spark, options.output, options.buckets)
     job.backfill(read_exports(spark, options.data, options.time_format), options.loads)
+    if isinstance(job, EventRetention) and (overdue := job.overdue_folders()):
+        print("Earlier runs left these folders of events, which are due for erasure:")
+        print(*overdue, sep="\n")
 
 
 def _stream(options: argparse.Namespace) -> None:

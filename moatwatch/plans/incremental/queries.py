@@ -6,6 +6,7 @@ from moatwatch.plans.incremental.configuration import CurrentRules, ProtectorHis
 from moatwatch.plans.incremental.history import EventHistory
 from moatwatch.plans.incremental.loads import IncrementalJob
 from moatwatch.plans.incremental.registry import AttackerRegistry
+from moatwatch.plans.incremental.retention import EventRetention
 from moatwatch.plans.incremental.summaries import DailyRollup, ReportSummaries
 from moatwatch.sources.tables import read_exports
 from moatwatch.workspace import new_folder
@@ -43,3 +44,8 @@ def current_rules_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def protector_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each protection module was on, off or absent for each application."""
     return _backfilled(ProtectorHistory, spark, data_dir)
+
+
+def event_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of the last 14 days, and counts without addresses or agents of all others."""
+    return _backfilled(EventRetention, spark, data_dir)

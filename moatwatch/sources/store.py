@@ -68,6 +68,14 @@ class Snapshot:
         self._path = path
         self.index = index
 
+    def parts(self, table: StoredTable) -> list[str]:
+        """The parts that the table has."""
+        return list(self._folders(table))
+
+    def paths(self, table: StoredTable) -> set[str]:
+        """The folders that hold the table's rows."""
+        return {f"{self._path}/{name}" for part in self._folders(table).values() for name in part}
+
     def parts_of(self, table: StoredTable, rows: DataFrame) -> list[str]:
         """The parts of the table that the rows fall in: at most one per period and bucket."""
         return [str(part) for (part,) in rows.select(self._part(table)).distinct().collect()]
@@ -92,7 +100,7 @@ class Snapshot:
 
     def overwrite(self, table: StoredTable, rows: DataFrame) -> None:
         """Make the rows the new content of the whole table."""
-        self.replace(table, list(self._folders(table)), rows)
+        self.replace(table, self.parts(table), rows)
 
     def merge(
         self,
@@ -200,19 +208,15 @@ class Store:
             index["batch_id"] = batch_id
         self._indexes.publish_text(_index_name(index["version"]), json.dumps(index))
 
-    def unused_folders(self) -> list[str]:
-        """Folders of parts that the current index does not name, for a retention job to expire.
+    def unused_folders(self, table: StoredTable) -> list[str]:
+        """The table's folders that the current index does not name, which may be expired.
 
         The store deletes nothing itself, since a reader may still be using an earlier snapshot.
         Ask while no update is running, because its folders are not named yet either.
         """
-        unused = []
-        for table, parts in self.snapshot().index["tables"].items():
-            used = {folder for folders in parts.values() for folder in folders}
-            for write in self._names(table):
-                written = (f"{table}/{write}/{name}" for name in self._names(f"{table}/{write}"))
-                unused += [f"{self._path}/{folder}" for folder in written if folder not in used]
-        return unused
+        writes = [f"{table.name}/{write}" for write in self._names(table.name)]
+        found = {f"{self._path}/{write}/{part}" for write in writes for part in self._names(write)}
+        return sorted(found - self.snapshot().paths(table))
 
     def _names(self, folder: str) -> list[str]:
         names = Folder(self._spark, f"{self._path}/{folder}").names()

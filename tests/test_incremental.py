@@ -100,7 +100,7 @@ def test_of_two_writers_the_second_fails_and_its_files_are_listed_as_unused(spar
         with store.update() as quick:
             quick.append(table, spark.range(1))
     assert rows_of(store.read(table)) == [(0,)]
-    (unused,) = store.unused_folders()
+    (unused,) = store.unused_folders(table)
     assert spark.read.parquet(unused).count() == 5
 
 
@@ -112,7 +112,7 @@ def test_a_store_keeps_its_buckets_and_rewrites_only_those_touched(spark, tmp_pa
     with reopened.update() as tables:
         tables.upsert(table, spark.range(1), ["id"])
     assert reopened.read(table).count() == 100
-    assert len(reopened.unused_folders()) == 1
+    assert len(reopened.unused_folders(table)) == 1
 
 
 def test_many_small_appends_are_compacted(spark, tmp_path, monkeypatch):
