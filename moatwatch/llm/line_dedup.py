@@ -1,5 +1,8 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,4 +87,6 @@ def _rewrite(rows: DataFrame) -> DataFrame:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING))
+    """Trimming by a set of characters walks the whole line, so only padded lines go through it."""
+    padded = reduce(or_, (line.startswith(pad) | line.endswith(pad) for pad in _PADDING))
+    return F.when(padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)

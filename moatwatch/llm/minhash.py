@@ -64,15 +64,22 @@ def signatures(sets: Ragged, length: int) -> np.ndarray:
     bins += np.repeat(np.arange(len(sets)) * length, sets.sizes)
     minima = np.full((len(sets), length), _EMPTY, np.uint64)
     np.minimum.at(minima.reshape(-1), bins, sets.values)
+    return _borrow(minima)
 
-    lenders = np.concatenate([minima, minima], axis=1).ravel()
-    empty = np.flatnonzero(minima == _EMPTY)
-    places = empty + empty // length * length
-    for shift in np.argsort(mix(np.arange(1, length))) + 1:
-        if not len(empty):
-            break
-        borrowed = lenders[places + shift]
-        minima.reshape(-1)[empty] = borrowed
-        unfilled = np.flatnonzero(borrowed == _EMPTY)
-        empty, places = empty[unfilled], places[unfilled]
-    return minima
+
+def _borrow(minima: np.ndarray) -> np.ndarray:
+    """Each bin looks at itself, then at the others in turn, and takes the first filled one.
+
+    The search runs on a matrix of turn numbers, which are far narrower than the hashes.
+    """
+    count, length = minima.shape
+    shifts = np.append(0, np.argsort(mix(np.arange(1, length))) + 1)
+    never = ~np.min_scalar_type(length).type(0)
+    barred = np.tile(np.ascontiguousarray((minima == _EMPTY).T) * never, (2, 1))
+    first_turn = np.full((length, count), never)
+    for turn, shift in enumerate(shifts.tolist()):
+        np.minimum(first_turn, barred[shift : shift + length] | turn, out=first_turn)
+    lenders = shifts.take(np.ascontiguousarray(first_turn.T))
+    lenders += np.arange(length)
+    lenders += 2 * length * np.arange(count)[:, None]
+    return np.concatenate([minima, minima], axis=1).take(lenders)

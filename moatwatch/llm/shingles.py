@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from moatwatch.llm.blocks import Ragged, ranges
+from moatwatch.llm.blocks import Ragged
 
 # An odd number, so that its powers have inverses modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -58,11 +58,7 @@ class RollingHash:
 
     def spans(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The hash of ``values[start:end]`` for each start and end. No span may be empty."""
-        if len(values) > len(self._powers):
-            self._powers = np.full(len(values), _BASE, np.uint64).cumprod()
-            self._inverses = np.full(len(values), pow(_BASE, -1, 2**64), np.uint64).cumprod()
-        sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * self._powers[: len(values)], out=sums[1:])
+        sums = self._prefix_sums(values)
         return mix((sums[ends] - sums[starts]) * self._inverses[starts])
 
     def shingles(self, items: Ragged, width: int, least: int = 1) -> Ragged:
@@ -72,9 +68,23 @@ class RollingHash:
         """
         sizes = items.sizes
         counts = np.where(sizes >= least, np.maximum(sizes - width + 1, 1), 0)
-        starts = ranges(items.starts, counts)
-        ends = starts + np.repeat(np.minimum(sizes, width), counts)
-        return Ragged.of_sizes(self.spans(items.values, starts, ends), counts)
+        # Hashing at every place by slices, and then choosing, is faster than looking up each span.
+        sums, hashes = self._prefix_sums(items.values), np.zeros(len(items.values), np.uint64)
+        np.subtract(sums[width:], sums[:-width], out=hashes[: len(sums[width:])])
+        short = np.flatnonzero((counts > 0) & (sizes < width))
+        hashes[items.starts[short]] = sums[items.offsets[short + 1]] - sums[items.starts[short]]
+        hashes *= self._inverses[: len(hashes)]
+        stretches = np.column_stack([counts, sizes - counts]).ravel()
+        begins = np.repeat(np.tile([True, False], len(items)), stretches)
+        return Ragged.of_sizes(mix(hashes[begins]), counts)
+
+    def _prefix_sums(self, values: np.ndarray) -> np.ndarray:
+        if len(values) > len(self._powers):
+            self._powers = np.full(len(values), _BASE, np.uint64).cumprod()
+            self._inverses = np.full(len(values), pow(_BASE, -1, 2**64), np.uint64).cumprod()
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self._powers[: len(values)], out=sums[1:])
+        return sums
 
 
 def folded(character: str) -> int:
