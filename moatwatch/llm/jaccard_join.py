@@ -61,7 +61,7 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """One row, with all its columns, for each class of ``jaccard_classes``.
 
     It is that of the first document, and of rows that repeat its id and text only one stays. Links
-    are not counted here, so a class of any size takes about one comparison per document.
+    are not counted here, so documents already known to be connected are not compared.
     """
     worded = _placed(documents).where(_has_word())
     firsts = first_of_classes(worded, document_similarity(**options)).select("place.*")

@@ -37,7 +37,7 @@ def with_fingerprint(texts: DataFrame) -> DataFrame:
 def first_of_classes(units: DataFrame, similarity: Similarity) -> DataFrame:
     """The least ``place`` in every class of units, which have a ``text`` and a ``place``.
 
-    Only connectivity matters here, so a huge group of near copies costs about one comparison each.
+    Only connectivity matters here, so most texts of a huge group meet a bounded number of others.
     """
     texts = _distinct_texts(units, similarity)
     classes = connected_components(_spanning_links(_members(texts), similarity))
