@@ -30,9 +30,11 @@ def dedup_passages(
 ) -> DataFrame:
     """Cut repeated stretches of at least ``min_words`` words out of all but their first place.
 
-    Paragraphs end at line feeds. Those that collide in a MinHash band, tuned to ``recall`` at the
-    threshold, are verified by the exact Jaccard similarity of their word n-grams. Of each connected
-    component of similar paragraphs, only the first stays.
+    Paragraphs end at line feeds and may have any length. Those that collide in a MinHash band,
+    tuned to ``recall`` at the threshold, are verified by the exact Jaccard similarity of their word
+    n-grams. In each connected component of similar paragraphs, all but the first are repeats. A run
+    of consecutive repeats goes if it has ``min_words`` words in all, so a lone short one stays.
+    Blank lines do not end a run, but any other paragraph that is no repeat does.
 
     A passage quoted in the middle of a paragraph leaves the paragraphs dissimilar. So every window
     of ``min_words`` words gets a min-hash too, and a colliding window goes if a document with a
@@ -46,8 +48,8 @@ def dedup_passages(
     and get the same result. Null ids sort last. An empty table gives an empty result.
     """
     banding = Banding.tuned(threshold, recall, max_bands)
-    similarity = Similarity(WordShingles(ngram, min_words), threshold, banding)
-    paragraphs = first_lines(documents, similarity, min_bytes=2 * min_words - 1)
+    similarity = Similarity(WordShingles(ngram), threshold, banding)
+    paragraphs = first_lines(documents, similarity)
     windows = _repeated_windows(keyed_texts(documents), _Windows(min_words))
 
     @F.arrow_udf(_RESULT)
@@ -132,7 +134,7 @@ def _cut(
 ) -> pa.Array:
     characters = code_points(texts)
     words, starts, ends = splitter.located(characters)
-    goes = _in_later_paragraph(characters, words, starts, Ragged.of_lists(firsts), min_words)
+    goes = _in_later_paragraphs(characters, words, starts, Ragged.of_lists(firsts), min_words)
     goes |= _in_repeated_window(words, Ragged.of_lists(repeats), min_words)
 
     rows = words.rows
@@ -150,16 +152,17 @@ def _cut(
     )
 
 
-def _in_later_paragraph(
+def _in_later_paragraphs(
     characters: Ragged, words: Ragged, starts: np.ndarray, firsts: Ragged, min_words: int
 ) -> np.ndarray:
-    """For each word, whether its paragraph is long enough to count and not first in its class."""
+    """For each word, whether it is in a long enough run of paragraphs not first in their class."""
     line_feeds = np.flatnonzero(characters.values == ord("\n"))
     opening = np.searchsorted(line_feeds, characters.offsets) + np.arange(len(words) + 1)
     paragraph = np.searchsorted(line_feeds, starts) + words.rows
-    later = np.bincount(paragraph, minlength=opening[-1]) >= min_words
+    later = np.ones(opening[-1], bool)
     later[opening[firsts.rows] + firsts.values] = False
-    return later[paragraph]
+    sizes = runs(2 * words.rows + later[paragraph]).sizes
+    return later[paragraph] & np.repeat(sizes >= min_words, sizes)
 
 
 def _in_repeated_window(words: Ragged, repeats: Ragged, width: int) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,16 +148,19 @@ def test_later_paragraphs_and_passages_are_cut_to_the_word(spark, writer, as_if_
     for document in documents:
         start = 0
         for size in (len(line.split()) for line in document[1].split("\n")):
-            units += [(document, start, start + size)] * (size >= 50)
+            units += [(document, start, start + size)] * (size > 0)
             start += size
         for start in range(len(words[document]) - 49):
             window = tuple(words[document][start : start + 50])
             if origins.setdefault(window, document[0]) < document[0]:
                 cut[document].update(range(start, start + 50))
     similar = links([shingles(words[document][start:end]) for document, start, end in units])
-    for at, members in components(range(len(units)), similar).items():
-        if at != min(members):
-            cut[units[at][0]].update(range(*units[at][1:]))
+    connected = components(range(len(units)), similar)
+    later = {units[at] for at, members in connected.items() if at != min(members)}
+    for (document, repeats), run in groupby(units, lambda unit: (unit[0], unit in later)):
+        numbers = [number for _, start, end in run for number in range(start, end)]
+        if repeats and len(numbers) >= 50:
+            cut[document].update(numbers)
 
     result = dedup_passages(frame(spark, rows).withColumn("old", F.col("text"))).collect()
     assert len(result) == len(rows) and 40 < sum(bool(row.spans) for row in result) < 110
@@ -169,3 +173,22 @@ def test_later_paragraphs_and_passages_are_cut_to_the_word(spark, writer, as_if_
         for start, end in reversed(row.spans):
             remaining = remaining[:start] + remaining[end:]
         assert row.text == remaining
+
+
+def test_a_near_copy_in_short_lines_goes_if_their_run_is_long_enough(spark, writer):
+    first, second, third = (writer.text(size) for size in (21, 26, 3))
+
+    def varied(words: int = 26) -> str:
+        return " ".join([*second.split()[: words - 1], writer.text(1)])
+
+    texts = [
+        f"{first}\n{second}\n{third}",
+        f"Before\n{first}\n\n{varied()}\r\n{third}\nAfter",
+        f"{first}\n{varied(25)}\n{third}",
+        f"{first}\n{varied()}\nIn between\n{third}",
+        f"{writer.text(60)}\n{second}\n{writer.text(60)}",
+    ]
+    expected = [(doc_id, text, 0) for doc_id, text in enumerate(texts)]
+    expected[1] = (1, "Before\n\nAfter", 50)
+    result = dedup_passages(frame(spark, enumerate(texts)))
+    assert_same_rows(result["doc_id", "text", "n_words_removed"], expected)
