@@ -1,4 +1,4 @@
-"""Removal of paragraphs and passages that an earlier document already has."""
+"""Removal of paragraphs and passages that the corpus has in an earlier place."""
 
 from collections.abc import Iterator
 
@@ -12,7 +12,7 @@ from moatwatch.llm.collisions import shared_buckets
 from moatwatch.llm.frames import DOCUMENT_KEY, attach, keyed_texts, stage, with_fields
 from moatwatch.llm.line_dedup import first_lines
 from moatwatch.llm.minhash import Banding
-from moatwatch.llm.shingles import RollingHash, Words, WordShingles, code_points
+from moatwatch.llm.shingles import RollingHash, Words, WordShingles, code_points, mix
 from moatwatch.llm.verification import Similarity
 from moatwatch.operators.joins import lookup
 
@@ -37,15 +37,17 @@ def dedup_passages(
     Blank lines do not end a run, but any other paragraph that is no repeat does.
 
     A passage quoted in the middle of a paragraph leaves the paragraphs dissimilar. So every window
-    of ``min_words`` words gets a min-hash too, and a colliding window goes if a document with a
-    lower id has exactly its words. Words are lower-cased and lie between white space.
+    of ``min_words`` words gets a min-hash too, and a colliding window goes if an earlier document
+    has exactly its words. A window also goes if its own text has them in full before it begins.
+    Words are lower-cased and lie between white space.
 
     Returns every input row with ``text`` rewritten, the ``spans`` that were cut, as character
     offsets into the old text from ``start`` up to ``end``, and ``n_words_removed``. Other columns
     pass through, unless they have one of these names.
 
     Null, empty and short texts stay as they are. Rows that repeat both id and text are one document
-    and get the same result. Null ids sort last. An empty table gives an empty result.
+    and get the same result. Null ids sort last, texts under one id by their hash. An empty table
+    gives an empty result.
     """
     banding = Banding.tuned(threshold, recall, max_bands)
     similarity = Similarity(WordShingles(ngram), threshold, banding)
@@ -54,10 +56,10 @@ def dedup_passages(
 
     @F.arrow_udf(_RESULT)
     def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        words = Words()
+        own_windows = _Windows(min_words)
         for texts, firsts, repeats in columns:
             for part in text_slices(texts):
-                yield _cut(texts[part], firsts[part], repeats[part], words, min_words)
+                yield _cut(texts[part], firsts[part], repeats[part], own_windows, min_words)
 
     def rewrite(rows: DataFrame) -> DataFrame:
         result = cut("text", "firsts", "repeats")
@@ -124,18 +126,20 @@ def _repeated_windows(texts: DataFrame, windows: _Windows) -> DataFrame:
             colliding_windows, "doc_order long, text_hash long, number long, window long"
         )
     )
-    origins = candidates.groupBy("window").agg(F.min("doc_order").alias("origin"))
-    repeated = lookup(candidates, origins, ["window"]).where("doc_order > origin")
+    document = F.struct(*DOCUMENT_KEY)
+    origins = candidates.groupBy("window").agg(F.min(document).alias("origin"))
+    repeated = lookup(candidates, origins, ["window"]).where(document > F.col("origin"))
     return stage(repeated.groupBy(*DOCUMENT_KEY).agg(F.collect_set("number").alias("repeats")))
 
 
 def _cut(
-    texts: pa.Array, firsts: pa.Array, repeats: pa.Array, splitter: Words, min_words: int
+    texts: pa.Array, firsts: pa.Array, repeats: pa.Array, windows: _Windows, min_words: int
 ) -> pa.Array:
     characters = code_points(texts)
-    words, starts, ends = splitter.located(characters)
+    words, starts, ends = windows.words.located(characters)
     goes = _in_later_paragraphs(characters, words, starts, Ragged.of_lists(firsts), min_words)
     goes |= _in_repeated_window(words, Ragged.of_lists(repeats), min_words)
+    goes |= _in_repeated_window(words, _own_repeats(windows.hashes(words), min_words), min_words)
 
     rows = words.rows
     stretches = runs(2 * rows + goes)
@@ -165,6 +169,14 @@ def _in_later_paragraphs(
     return later[paragraph] & np.repeat(sizes >= min_words, sizes)
 
 
+def _own_repeats(windows: Ragged, width: int) -> Ragged:
+    """The word numbers at which windows start that the same text has in full before them."""
+    rows, places = windows.rows, np.arange(len(windows.values))
+    _, first, kind = np.unique(windows.values + mix(rows), return_index=True, return_inverse=True)
+    numbers = Ragged(places - windows.starts[rows], windows.offsets)
+    return numbers.where(places >= first[kind] + width)
+
+
 def _in_repeated_window(words: Ragged, repeats: Ragged, width: int) -> np.ndarray:
     reach = np.zeros(len(words.values), np.int64)
     starts = words.starts[repeats.rows] + repeats.values

@@ -192,3 +192,22 @@ def test_a_near_copy_in_short_lines_goes_if_their_run_is_long_enough(spark, writ
     expected[1] = (1, "Before\n\nAfter", 50)
     result = dedup_passages(frame(spark, enumerate(texts)))
     assert_same_rows(result["doc_id", "text", "n_words_removed"], expected)
+
+
+def test_a_passage_that_repeats_within_one_text_keeps_its_first_place_whole(spark, writer):
+    passage, short = writer.text(50), writer.text(49)
+    texts = [f"a {passage} b {passage} c", f"a {short} b {short} c", "x " * 99, "y " * 130]
+    result = dedup_passages(frame(spark, enumerate(texts)))
+    assert rows_of(result["doc_id", "text", "n_words_removed"]) == [
+        (0, f"a {passage} b  c", 50),
+        (1, texts[1], 0),
+        (2, texts[2], 0),
+        (3, "y " * 50 + " ", 80),
+    ]
+
+
+def test_one_of_the_texts_under_a_shared_or_null_id_keeps_a_passage(spark, writer):
+    passages = {7: writer.text(50), None: writer.text(50)}
+    rows = [(n, f"{writer.text(40)} {passages[n]} {writer.text(40)}") for n in [*passages] * 2]
+    result = dedup_passages(frame(spark, rows))["doc_id", "n_words_removed"]
+    assert_same_rows(result, [(7, 0), (7, 50), (None, 0), (None, 50)])
