@@ -1,23 +1,26 @@
 """Removal of paragraphs and passages that the corpus has in an earlier place."""
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.llm.blocks import Batches, Ragged, ranges, runs, text_blocks, text_slices
 from moatwatch.llm.collisions import shared_buckets
 from moatwatch.llm.frames import DOCUMENT_KEY, attach, keyed_texts, stage, with_fields
-from moatwatch.llm.line_dedup import first_lines
 from moatwatch.llm.minhash import Banding
+from moatwatch.llm.near_copies import first_of_classes
 from moatwatch.llm.shingles import RollingHash, Words, WordShingles, code_points, mix
 from moatwatch.llm.verification import Similarity
 from moatwatch.operators.joins import lookup
 
 _RESULT = "text string, spans array<struct<start: long, end: long>>, n_words_removed long"
 _BYTES_PER_WORD = 5
+_SPLIT_BYTES = 1 << 20
 
 
 def dedup_passages(
@@ -36,6 +39,10 @@ def dedup_passages(
     of consecutive repeats goes if it has ``min_words`` words in all, so a lone short one stays.
     Blank lines do not end a run, but any other paragraph that is no repeat does.
 
+    One edit can make a short line dissimilar, as in wrapped text, lists or dialogue. So a block of
+    short lines between blank or long ones is also compared whole with the other blocks, if it has
+    ``min_words`` words. Of each component of similar blocks, only the first stays.
+
     A passage quoted in the middle of a paragraph leaves the paragraphs dissimilar. So every window
     of ``min_words`` words gets a min-hash too, and a colliding window goes if an earlier document
     has exactly its words. A window also goes if its own text has them in full before it begins.
@@ -50,8 +57,8 @@ def dedup_passages(
     gives an empty result.
     """
     banding = Banding.tuned(threshold, recall, max_bands)
-    similarity = Similarity(WordShingles(ngram), threshold, banding)
-    paragraphs = first_lines(documents, similarity)
+    similarity = Similarity(_ParagraphShingles(ngram), threshold, banding)
+    paragraphs = _first_paragraphs(keyed_texts(documents), similarity, min_words)
     windows = _repeated_windows(keyed_texts(documents), _Windows(min_words))
 
     @F.arrow_udf(_RESULT)
@@ -69,6 +76,51 @@ def dedup_passages(
     return attach(documents, paragraphs.join(windows, list(DOCUMENT_KEY), "full"), rewrite)
 
 
+def _paragraphs(text: str | None, min_words: int) -> Iterator[tuple[str, int, int]]:
+    """Each line with words and each block, with the word numbers at which it starts and ends."""
+    lines, end = ((line.strip(), len(line.split())) for line in (text or "").split("\n")), 0
+    for short, group in groupby(lines, lambda line: 0 < line[1] < min_words):
+        start, block = end, []
+        for line, size in group:
+            if size:
+                yield line, end, end + size
+                block.append(line)
+                end += size
+        if short and end - start >= min_words:
+            yield "\n".join(block), start, end
+
+
+class _ParagraphShingles(WordShingles):
+    """Blocks share no shingle with lines, or a block could count as a repeat of its own line."""
+
+    def __call__(self, texts: pa.Array) -> Ragged:
+        shingles = super().__call__(texts)
+        is_block = pc.match_substring(texts, "\n").to_numpy(zero_copy_only=False)
+        return Ragged(shingles.values + np.repeat(is_block, shingles.sizes), shingles.offsets)
+
+
+def _first_paragraphs(texts: DataFrame, similarity: Similarity, min_words: int) -> DataFrame:
+    """By document key, the numbers of the lines and blocks that come first in their class."""
+
+    def split(batches: Batches) -> Batches:
+        for block in text_blocks(batches, _SPLIT_BYTES):
+            found = [list(_paragraphs(text, min_words)) for text in block["text"].to_pylist()]
+            counts = np.array([len(each) for each in found])
+            rows = np.repeat(np.arange(len(block)), counts)
+            yield pa.record_batch(
+                {
+                    **{name: block[name].take(rows) for name in DOCUMENT_KEY},
+                    "number": ranges(np.zeros_like(counts), counts),
+                    "text": pa.array([unit[0] for each in found for unit in each], pa.string()),
+                }
+            )
+
+    units = texts.mapInArrow(split, "doc_order long, text_hash long, number long, text string")
+    units = units.select(F.struct(*DOCUMENT_KEY, "number").alias("place"), "text")
+    by_document = first_of_classes(units, similarity).select("place.*").groupBy(*DOCUMENT_KEY)
+    return by_document.agg(F.collect_list("number").alias("firsts"))
+
+
 class _Windows:
     """All windows of a number of consecutive words."""
 
@@ -137,7 +189,7 @@ def _cut(
 ) -> pa.Array:
     characters = code_points(texts)
     words, starts, ends = windows.words.located(characters)
-    goes = _in_later_paragraphs(characters, words, starts, Ragged.of_lists(firsts), min_words)
+    goes = _in_later_paragraphs(texts, words, firsts, min_words)
     goes |= _in_repeated_window(words, Ragged.of_lists(repeats), min_words)
     goes |= _in_repeated_window(words, _own_repeats(windows.hashes(words), min_words), min_words)
 
@@ -157,16 +209,17 @@ def _cut(
 
 
 def _in_later_paragraphs(
-    characters: Ragged, words: Ragged, starts: np.ndarray, firsts: Ragged, min_words: int
+    texts: pa.Array, words: Ragged, firsts: pa.Array, min_words: int
 ) -> np.ndarray:
-    """For each word, whether it is in a long enough run of paragraphs not first in their class."""
-    line_feeds = np.flatnonzero(characters.values == ord("\n"))
-    opening = np.searchsorted(line_feeds, characters.offsets) + np.arange(len(words) + 1)
-    paragraph = np.searchsorted(line_feeds, starts) + words.rows
-    later = np.ones(opening[-1], bool)
-    later[opening[firsts.rows] + firsts.values] = False
-    sizes = runs(2 * words.rows + later[paragraph]).sizes
-    return later[paragraph] & np.repeat(sizes >= min_words, sizes)
+    """For each word, whether it is in a repeated block or a long enough run of repeated lines."""
+    in_line, in_block = np.zeros((2, len(words.values)), bool)
+    for text, origin, numbers in zip(texts.to_pylist(), words.starts.tolist(), firsts.to_pylist()):
+        kept = set(numbers or ())
+        for number, (paragraph, start, end) in enumerate(_paragraphs(text, min_words)):
+            if number not in kept:
+                (in_block if "\n" in paragraph else in_line)[origin + start : origin + end] = True
+    sizes = runs(2 * words.rows + in_line).sizes
+    return in_block | (in_line & np.repeat(sizes >= min_words, sizes))
 
 
 def _own_repeats(windows: Ragged, width: int) -> Ragged:

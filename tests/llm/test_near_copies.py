@@ -185,7 +185,7 @@ def test_a_near_copy_in_short_lines_goes_if_their_run_is_long_enough(spark, writ
         f"{first}\n{second}\n{third}",
         f"Before\n{first}\n\n{varied()}\r\n{third}\nAfter",
         f"{first}\n{varied(25)}\n{third}",
-        f"{first}\n{varied()}\nIn between\n{third}",
+        f"{first}\n{varied()}\n{writer.text(20)}\n{third}",
         f"{writer.text(60)}\n{second}\n{writer.text(60)}",
     ]
     expected = [(doc_id, text, 0) for doc_id, text in enumerate(texts)]
@@ -211,3 +211,15 @@ def test_one_of_the_texts_under_a_shared_or_null_id_keeps_a_passage(spark, write
     rows = [(n, f"{writer.text(40)} {passages[n]} {writer.text(40)}") for n in [*passages] * 2]
     result = dedup_passages(frame(spark, rows))["doc_id", "n_words_removed"]
     assert_same_rows(result, [(7, 0), (7, 50), (None, 0), (None, 50)])
+
+
+def test_a_wrapped_near_copy_goes_though_its_edited_line_matches_nothing(spark, writer):
+    def wrapped(words: list[str], width: int) -> str:
+        return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+    words = writer.words(90)
+    one, other = ([*words[:45], writer.text(1), *words[46:]] for _ in range(2))
+    texts = [wrapped(words, 10), wrapped(one, 10), f"Title\n\n{wrapped(other, 7)}"]
+    texts.append(wrapped(writer.words(51), 49))
+    result = dedup_passages(frame(spark, enumerate(texts)))
+    assert_same_rows(result["doc_id", "text"], [*enumerate([texts[0], "", "Title\n\n", texts[3]])])
