@@ -30,6 +30,7 @@ def find_contained_items(
     threshold: float = 0.8,
     recall: float = 0.9999,
     min_words: int = 3,
+    min_run: int = 13,
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` where a document holds enough of an item.
 
@@ -38,30 +39,37 @@ def find_contained_items(
     pair at the ``threshold`` is found with at least the chance ``recall``, and verified exactly.
     The document key comes along. The benchmark is joined by shuffles and may have any size.
 
+    A document that has ``min_run`` consecutive words of an item is always found, whatever its
+    containment, since a quoted part leaks too and earlier cleaning may have cut the rest.
+
     An item of fewer than ``ngram`` words is searched as a whole phrase. One of fewer than
     ``min_words``, like a null or empty text on either side, matches nothing. Rows that repeat both
     id and text count once, and null ids are kept. Other columns are ignored, and an empty table on
     either side gives an empty result.
     """
-    if not (0 < threshold <= 1 and 0 < recall < 1 and min(ngram, min_words) >= 1):
+    if not (0 < threshold <= 1 and 0 < recall < 1 and min(ngram, min_words, min_run) >= 1):
         raise ValueError("need 0 < threshold <= 1, 0 < recall < 1, and positive word counts")
     # Each shared n-gram is the least of the item and of its own window with a chance of at least
     # 1 / (item + window), and a window has at most twice the n-grams of the item.
     sketch = _Sketch(math.ceil(math.log1p(-recall) / math.log1p(-threshold / 3)))
-    items = stage(_index_items(benchmark, sketch, ngram, min_words))
-    suspects = stage(_suspects(documents, items, sketch))
+    items = stage(_index_items(benchmark, sketch, ngram, min_words, min_run))
+    suspects = stage(_suspects(documents, items, sketch, min_run))
 
+    # The hash of a run is looked up like a min-hash, but a match on it needs no containment.
+    entries = items.select(
+        "item", F.posexplode(F.concat("min_hashes", "runs")).alias("place", "min_hash")
+    )
     candidates = lookup(
         suspects.select(*DOCUMENT_KEY, F.explode("min_hashes").alias("min_hash")),
-        items.select("item", F.explode("min_hashes").alias("min_hash")),
+        entries.select("item", "min_hash", (F.col("place") >= sketch.length).alias("quoted")),
         ["min_hash"],
     )
-    pairs = candidates.select(*DOCUMENT_KEY, "item").distinct()
+    pairs = candidates.groupBy(*DOCUMENT_KEY, "item").agg(F.max("quoted").alias("quoted"))
     pairs = lookup(pairs, items.select("item", "item_id", "shingles"), ["item"])
     pairs = lookup(pairs, suspects.drop("min_hashes"), DOCUMENT_KEY)
     containment = F.size(F.array_intersect("shingles", "seen")) / F.size("shingles")
-    verified = pairs.select("doc_id", "item_id", containment.alias("containment"), *DOCUMENT_KEY)
-    return verified.where(F.col("containment") >= threshold)
+    verified = pairs.where(F.col("quoted") | (containment >= threshold))
+    return verified.select("doc_id", "item_id", containment.alias("containment"), *DOCUMENT_KEY)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -117,8 +125,10 @@ class _Sketch:
         return rows, mix(np.stack(least) + salts[:, None])
 
 
-def _index_items(benchmark: DataFrame, sketch: _Sketch, ngram: int, min_words: int) -> DataFrame:
-    """Each searchable item with its partition, its distinct shingles and its min-hashes."""
+def _index_items(
+    benchmark: DataFrame, sketch: _Sketch, ngram: int, min_words: int, min_run: int
+) -> DataFrame:
+    """Each searchable item with its partition, distinct shingles, min-hashes and runs of words."""
 
     def index(batches: Batches) -> Batches:
         splitter, hashes = Words(str.isalnum), RollingHash()
@@ -126,6 +136,7 @@ def _index_items(benchmark: DataFrame, sketch: _Sketch, ngram: int, min_words: i
             words = splitter(block["text"])
             shingles = hashes.shingles(words, ngram, min_words)
             shingles = _sets(shingles.rows, shingles.values, len(block))
+            word_runs = hashes.shingles(words, min_run, min_run)
             size_classes = np.frexp(shingles.sizes)[1] - 1
             for size_class in np.unique(size_classes[size_classes >= 0]).tolist():
                 rows = np.flatnonzero(size_classes == size_class)
@@ -139,22 +150,23 @@ def _index_items(benchmark: DataFrame, sketch: _Sketch, ngram: int, min_words: i
                         "size_class": size_classes[rows],
                         "shingles": sets.to_lists(),
                         "min_hashes": min_hashes.to_lists(),
+                        "runs": word_runs.take(rows).to_lists(),
                     }
                 )
 
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = "width long, size_class int, shingles array<long>, min_hashes array<long>"
     items = benchmark.select("item_id", "text").distinct()
-    indexed = items.mapInArrow(index, f"item_id {id_type}, {schema}")
+    indexed = items.mapInArrow(index, f"item_id {id_type}, {schema}, runs array<long>")
     return indexed.withColumn("item", F.monotonically_increasing_id())
 
 
-def _suspects(documents: DataFrame, items: DataFrame, sketch: _Sketch) -> DataFrame:
-    """The documents with a min-hash that an item may have, and their shingles that one may have.
+def _suspects(documents: DataFrame, items: DataFrame, sketch: _Sketch, min_run: int) -> DataFrame:
+    """Documents with a min-hash or run that an item may have, and their shingles that one may have.
 
     A Bloom filter keeps all else out of the shuffle. It has no false negatives.
     """
-    hashes = F.concat("shingles", "min_hashes")
+    hashes = F.concat("shingles", "min_hashes", "runs")
     # There are at most a few dozen partitions: one per power of two, and one per short width.
     partitions = items.groupBy("width", "size_class").agg(F.sum(F.size(hashes))).collect()
     partitions = sorted(map(tuple, partitions))
@@ -170,7 +182,9 @@ def _suspects(documents: DataFrame, items: DataFrame, sketch: _Sketch) -> DataFr
             words = splitter(block["text"])
             widths = {width for width, *_ in partitions}
             shingles = {width: hashes.shingles(words, width, width) for width in widths}
-            hits = []
+            word_runs = hashes.shingles(words, min_run, min_run)
+            word_runs = word_runs.where(bloom.may_hold(word_runs.values))
+            hits = [(word_runs.rows, word_runs.values)]
             for width, size_class, _ in partitions:
                 rows, least = sketch.min_hashes(shingles[width], size_class)
                 passed = np.flatnonzero(bloom.may_hold(least.ravel()))

@@ -16,11 +16,25 @@ shingles AS (
         )
     )
 ),
-contained AS (
+runs AS (
+    SELECT kind, id, unnest([array_to_string(w[i:i + 12], ' ') FOR i IN range(1, len(w) - 11)]) AS run
+    FROM words
+),
+quoted AS (
+    SELECT DISTINCT d.id AS doc_id, i.id AS item_id
+    FROM runs AS d JOIN runs AS i USING (run) WHERE d.kind = 'document' AND i.kind = 'item'
+),
+shared AS (
     SELECT d.id AS doc_id, i.id AS item_id, count(*) / i.size AS containment
     FROM shingles AS d JOIN shingles AS i USING (shingle)
     WHERE d.kind = 'document' AND i.kind = 'item'
-    GROUP BY d.id, i.id, i.size HAVING containment >= 0.8
+    GROUP BY d.id, i.id, i.size
+),
+contained AS (
+    SELECT * FROM shared AS s
+    WHERE containment >= 0.8 OR EXISTS (
+        FROM quoted AS q WHERE q.doc_id = s.doc_id AND q.item_id IS NOT DISTINCT FROM s.item_id
+    )
 )
 SELECT doc_id, n IS NOT NULL AS contaminated, coalesce(n, 0) AS n_items, best AS item_id,
     most AS containment

@@ -76,12 +76,13 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, writer, a
 
     expected = []
     for doc_id, host in set(rows):
-        held = {width: shingles(split(host), width) for width in (3, 4, 5)}
+        held = {width: shingles(split(host), width) for width in (3, 4, 5, 13)}
         for item_id, item in set(items):
             if (size := len(split(item))) >= 3:
                 wanted = shingles(split(item))
-                expected.append((doc_id, item_id, len(wanted & held[min(size, 5)]) / len(wanted)))
-    expected = [row for row in expected if row[2] >= 0.8]
+                containment = len(wanted & held[min(size, 5)]) / len(wanted)
+                if containment >= 0.8 or (size >= 13 and shingles(split(item), 13) & held[13]):
+                    expected.append((doc_id, item_id, containment))
     assert {0.8, 1.0} < {row[2] for row in expected}
     found = find_contained_items(frame(spark, rows), frame(spark, items, ITEMS))
     assert_same_rows(found["doc_id", "item_id", "containment"], expected)
@@ -90,3 +91,11 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, writer, a
 def test_an_empty_benchmark_leaves_every_document_clean(spark):
     flagged = flag_contaminated(frame(spark, [(1, "a b c d e")]), frame(spark, [], ITEMS))
     assert rows_of(flagged) == [(1, "a b c d e", False, 0, None, None)]
+
+
+def test_a_long_verbatim_part_of_an_item_is_found_below_the_threshold(spark, writer):
+    item = writer.words(48)
+    parts = [item[10:], item[20:33], item[20:32], [*item[:12], "gap", *item[12:24]]]
+    rows = enumerate(" ".join([*writer.words(99), *part, *writer.words(99)]) for part in parts)
+    found = find_contained_items(frame(spark, rows), frame(spark, [(1, " ".join(item))], ITEMS))
+    assert_same_rows(found["doc_id", "containment"], [(0, 34 / 44), (1, 9 / 44)])
