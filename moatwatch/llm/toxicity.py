@@ -33,6 +33,10 @@ _STRIDE = _WINDOW - _SEGMENT + 1
 # Zeros after each window let it always shrink. Otherwise it would be stored raw, hiding a match.
 _FILLER = 32
 _MAX_GAIN = 12
+# A text is judged by its worst section of so many windows, a few hundred words, so that no amount
+# of ordinary text around it can dilute it.
+_SECTION = 64
+_MIN_GAINS = range(1, _SEGMENT)
 _FOLDS = 4
 _BLANK = ord(" ")
 
@@ -79,20 +83,20 @@ def train_toxicity(
             for fold, meter in enumerate(meters):
                 held_out = block.filter(pc.equal(block["fold"], fold))
                 gains = meter(held_out["text"])
-                lists = Ragged.of_sizes(gains.ravel(), np.full(len(gains), _MAX_GAIN + 1))
+                lists = Ragged.of_sizes(gains.ravel(), np.full(len(gains), gains.shape[1]))
                 yield held_out.select(["family", "toxic"]).append_column("gains", lists.to_lists())
 
     measured = examples.mapInArrow(cross_validate, "family long, toxic boolean, gains array<long>")
     measured = measured.toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
-    gains = pc.list_flatten(measured["gains"]).to_numpy().reshape(-1, _MAX_GAIN + 1)
+    gains = pc.list_flatten(measured["gains"]).to_numpy().reshape(-1, len(_MIN_GAINS) + 1)
     toxic = measured["toxic"].to_numpy()
-    fits = {gain: _fit_logistic(_features(gains, gain), toxic) for gain in range(1, _SEGMENT)}
+    fits = {gain: _fit_logistic(_features(gains, gain), toxic) for gain in _MIN_GAINS}
     min_gain = min(fits, key=lambda gain: fits[gain][0])
     return ToxicityModel(dictionaries[_FOLDS], min_gain, fits[min_gain][1])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the chance from 0 to 1 that the whole text is toxic, and ``predicted``.
+    """Add ``score``, the chance from 0 to 1 that the worst section is toxic, and ``predicted``.
 
     ``predicted`` is 1 from a score of one half, else 0. A null or empty text scores like any in
     which no window counts. Only ``text`` is read. All rows and other columns pass through, unless
@@ -145,7 +149,10 @@ class _GainMeter:
         self._compressors = [_compressor(dictionaries.ordinary), _compressor(dictionaries.toxic)]
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
-        """For each text, how many windows the toxic dictionary makes 0, 1, 2... bytes shorter."""
+        """For each text, the windows in a section, then the most bytes that any section gains.
+
+        Column ``n`` counts the windows that the toxic dictionary makes ``n`` or more bytes shorter.
+        """
         spelled = self._spell(texts)
         counts = -(-spelled.sizes // _STRIDE)
         rows = np.repeat(np.arange(len(texts)), counts)
@@ -161,8 +168,11 @@ class _GainMeter:
             np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
             for compressor in self._compressors
         )
-        cells = rows * (_MAX_GAIN + 1) + np.clip(ordinary - toxic, 0, _MAX_GAIN)
-        return np.bincount(cells, minlength=len(texts) * (_MAX_GAIN + 1)).reshape(-1, _MAX_GAIN + 1)
+        gains = Ragged.of_sizes(np.minimum(ordinary - toxic, _MAX_GAIN), counts)
+        ends = np.minimum(np.arange(len(rows)) + _SECTION, gains.offsets[rows + 1])
+        totals = (np.append(0, np.cumsum(gains.values * (gains.values >= n))) for n in _MIN_GAINS)
+        peaks = (np.maximum.reduceat(total[ends] - total[:-1], gains.starts) for total in totals)
+        return np.column_stack([np.minimum(counts, _SECTION), *peaks])
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -272,10 +282,10 @@ def _train_dictionaries(
 
 
 def _features(gains: np.ndarray, min_gain: int) -> np.ndarray:
-    """How much the counting windows gain, in all and per window. Length alone says nothing."""
-    saved = gains[:, min_gain:] @ np.arange(min_gain, _MAX_GAIN + 1)
-    density = np.maximum(saved, 1) / np.maximum(gains.sum(axis=1), 1)
-    evidence = [np.ones(len(gains)), np.log(np.clip(saved, 1, _MAX_GAIN)), np.log(density)]
+    """How much the worst section gains, in all and per window. Length alone says nothing."""
+    saved = gains[:, min_gain]
+    density = np.maximum(saved, 1) / gains[:, 0]
+    evidence = [np.ones(len(gains)), np.log(np.maximum(saved, 1)), np.log(density)]
     return np.column_stack([np.ones(len(gains)), *(column * (saved > 0) for column in evidence)])
 
 

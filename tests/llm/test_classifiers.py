@@ -165,3 +165,20 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     documents = frame(spark, [(1, "some words"), (2, None)])
     scored = score_toxicity(documents, train_toxicity(documents, frame(spark, labels, LABELS)))
     assert rows_of(scored["doc_id", "predicted"]) == [(1, 0), (2, 0)]
+
+
+def test_a_toxic_section_is_told_from_as_many_strays_in_a_long_text(spark, writer):
+    # Made-up insults: a few stems, each with any ending.
+    def text(size: int, insults: int = 0) -> str:
+        words = writer.choices(vocabulary, k=size)
+        for turn in range(insults):
+            words[turn * size // insults] = writer.choice(["grumbl", "snarfl"]) + writer.text(1)[:2]
+        return " ".join(words)
+
+    vocabulary = writer.words(500)
+    labels = [(n, int(n % 5 == 0)) for n in range(300)]
+    rows = [(n, text(writer.randint(100, 400), 10 * toxic + (n % 20 == 1))) for n, toxic in labels]
+    rows += [(1000, f"{text(15_000)} {text(300, 10)} {text(15_000)}"), (1001, text(30_300, 10))]
+    documents = frame(spark, rows)
+    scored = score_toxicity(documents, train_toxicity(documents, frame(spark, labels, LABELS)))
+    assert rows_of(scored.where("doc_id >= 1000")["doc_id", "predicted"]) == [(1000, 1), (1001, 0)]
