@@ -12,12 +12,13 @@ from moatwatch.folders import Folder
 from moatwatch.operators.joins import lookup
 from moatwatch.session import batched_listing
 from moatwatch.sources import csv_files
-from moatwatch.sources.large_csv import MAX_RECORD_BYTES, assemble_records
+from moatwatch.sources.large_csv import assemble_records
 from moatwatch.sources.layout import FILE_NAMES, HEADERS
 from moatwatch.sources.manifest import list_files, read_files
 from moatwatch.workspace import stage
 
 LARGE_FILES_PER_SCAN = 10_000
+MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
 class ExportFolders:
@@ -37,13 +38,13 @@ class ExportFolders:
         path: str,
         file_names: Mapping[str, str] = FILE_NAMES,
         id_type: str = "string",
-        whole_file_limit: int = MAX_RECORD_BYTES,
+        whole_file_limit: int = MAX_WHOLE_FILE_BYTES,
     ):
         self.file_names = {**FILE_NAMES, **file_names}
         self._spark = spark
         self._top = Folder(spark, path).locate().rstrip("/")
         self._id_type = id_type
-        self._is_large = F.col("size") > min(whole_file_limit, MAX_RECORD_BYTES)
+        self._is_large = F.col("size") > min(whole_file_limit, MAX_WHOLE_FILE_BYTES)
         self._small: dict[str, DataFrame] = {}
         self._large: dict[str, tuple[DataFrame, DataFrame]] = {}
 

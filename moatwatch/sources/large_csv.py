@@ -13,9 +13,6 @@ from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import last_rows
 from moatwatch.workspace import stage
 
-# A quoted cell that runs on for longer counts as never closed, and is not gathered.
-MAX_RECORD_BYTES = 32 * 1024 * 1024
-
 _BLOCK = ("file", "block")
 
 # For a block that begins outside or inside quotes: is a cell open, and how many records are done?
@@ -43,8 +40,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     one_line = placed.where(~F.col("is_partial") & ~_is_empty(F.col("piece.line")))
     pieces = F.sort_array(F.collect_list("piece"))["line"]
     record, partial = ["file", "seq"], placed.where("is_partial")
-    size = F.sum(F.octet_length("piece.line"))
-    is_endless = (F.every("is_open") | (size > MAX_RECORD_BYTES)).alias("is_endless")
+    is_endless = F.every("is_open").alias("is_endless")
     endless = stage(partial.groupBy(record).agg(is_endless).where("is_endless").select(record))
     several_lines = lookup(partial, endless, record, "left_anti").groupBy(record)
     return (

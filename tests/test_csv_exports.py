@@ -329,3 +329,13 @@ def test_a_rollout_of_files_from_anywhere_is_previewed_anew_each_time(spark, tmp
     assert rows_of(store.read(rollout.REJECTED).drop("path")) == [
         (2, "rules.csv", "lacks enabled, mode, protector")
     ]
+
+
+def test_a_huge_record_whose_quotes_close_is_loaded(spark, tmp_path):
+    # A made-up rule with a name of 34 MB in many lines.
+    name = ("x" * 99_999 + "\n") * 340
+    text = f'name,mode,protector,enabled\n"{name}",count,http,True\nb,count,http,True\n'
+    write_export(tmp_path / "huge", rules=text)
+    loaded = files.accepted_records(ExportFolders(spark, str(tmp_path)), "rules")
+    sizes = loaded.select("seq", F.length(HEADERS["rules"]["name"]))
+    assert rows_of(sizes) == [(1, len(name)), (2, 1)]
