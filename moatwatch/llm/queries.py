@@ -3,21 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moatwatch.llm.collocations import find_collocations
 from moatwatch.llm.decontamination import flag_contaminated
-from moatwatch.llm.frames import DOCUMENT_KEY, read_table
+from moatwatch.llm.frames import DOCUMENT_KEY, read_table, stage
 from moatwatch.llm.hamming_search import nearest_codes, sign_bits
 from moatwatch.llm.jaccard_join import jaccard_classes
 from moatwatch.llm.language_id import identify_languages, learn_profiles
 from moatwatch.llm.line_dedup import dedup_lines
 from moatwatch.llm.packing import pack_along_curve
 from moatwatch.llm.passage_dedup import dedup_passages
+from moatwatch.llm.secret_scan import GENERIC_RULES, mark_secrets
 from moatwatch.llm.token_counts import count_tokens
 from moatwatch.llm.toxicity import score_toxicity, train_toxicity
 from moatwatch.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from moatwatch.llm.whitening import fit_whitening, identity_error, on_grid, whiten, with_deviation
 
 END_OF_DOCUMENT_ID = 1
 TOKEN_LIMIT = 512
 QUERY_ID_STEP = 100
+GRID_STEPS, GRID_SHIFT = 64, 1_000_000
+WHITENED_COMPONENTS = 16
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -91,6 +96,49 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(_texts(spark, data_dir)).drop(*DOCUMENT_KEY)
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets, with counts and a digest of those of the generic kinds."""
+    kinds = [rule.kind for rule in GENERIC_RULES]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*wanted))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end))
+        return F.array_join(spans, ",")
+
+    return mark_secrets(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two to five words whose parts are most closely tied."""
+    symbols = {"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"}
+    return find_collocations(read_table(spark, data_dir, "documents")).withColumnsRenamed(symbols)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinates on the first 16 components of the distinct ones."""
+    grid_point = on_grid(F.col("embedding"), GRID_STEPS, GRID_SHIFT).alias("point")
+    points = read_table(spark, data_dir, "embeddings").select("vec_id", grid_point)
+    distinct = stage(points.select("point").distinct())
+    model = fit_whitening(distinct, "point", WHITENED_COMPONENTS)
+    whitened = with_deviation(whiten(points, "point", model), "point", distinct, model)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(distinct, "point", model)).alias("identity_error"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

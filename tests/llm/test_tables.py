@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from moatwatch.definitions import has_definition
 from moatwatch.llm import queries
 from moatwatch.llm.decontamination import flag_contaminated
 from moatwatch.llm.frames import read_table
 from moatwatch.llm.language_id import identify_languages, keep_identified, learn_profiles
 from moatwatch.llm.line_dedup import dedup_lines
 from moatwatch.llm.passage_dedup import dedup_passages
+from moatwatch.llm.secret_scan import mark_secrets
 from moatwatch.llm.token_counts import count_tokens
 from moatwatch.llm.toxicity import Dictionaries, ToxicityModel, score_toxicity
 from tests.llm.corpus import frame
@@ -32,6 +34,9 @@ QUERIES = [
     queries.toxicity_scores,
     queries.token_counts,
     queries.jaccard_join,
+    queries.secret_scan,
+    queries.phrase_collocations,
+    queries.whitened_embeddings,
 ]
 
 UNTRAINED = ToxicityModel(Dictionaries(b"\xff" * 8, b"\xff" * 8), 1, (-1.0, 0.0, 0.0, 0.0))
@@ -41,6 +46,7 @@ ADDING = {
     "n_lines": dedup_lines,
     "spans": dedup_passages,
     "n_tokens": count_tokens,
+    "secrets": mark_secrets,
     "contaminated": lambda rows: flag_contaminated(rows, rows.withColumn("item_id", F.lit(1))),
     "score": lambda rows: identify_languages(rows, learn_profiles(rows)),
     "predicted": lambda rows: score_toxicity(rows, UNTRAINED),
@@ -69,9 +75,7 @@ def test_other_columns_pass_through_unless_a_result_has_their_name(spark, added)
     assert result[added] != added and result.__fields__.count(added) == 1
 
 
-@pytest.mark.parametrize(
-    "query", [queries.hamming_neighbours, queries.benchmark_contamination, queries.jaccard_join]
-)
+@pytest.mark.parametrize("query", [query for query in QUERIES if has_definition(query)])
 def test_a_query_returns_what_its_sql_states(spark, medium_dir, query):
     statement = (files("moatwatch.llm") / "sql" / f"{query.__name__}.sql").read_text("utf-8")
     with duckdb.connect() as database:
