@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.llm.blocks import Batches, Ragged, ranges, runs, text_blocks, text_slices
-from moatwatch.llm.frames import with_fields
+from moatwatch.llm.frames import stage, with_fields
 from moatwatch.llm.shingles import CharacterTable, code_points, folded, mix
 from moatwatch.operators.ranking import top_rows
 
@@ -20,12 +20,21 @@ _GAP = 1
 _TRAINING_BLOCK_BYTES = 1 << 19
 _HELD_COUNTS = 1 << 20
 
+# A text in a profile's language scores about 0.7 of the share of its n-grams that the profile has.
+# It must score this much of the share that is left after so many standard errors.
+_SHARE_SCORED = 0.4
+_STANDARD_ERRORS = 4
+
 
 @dataclass(frozen=True)
 class Profiles:
-    """The hashed n-grams of each language, commonest first, and how they were chosen."""
+    """The hashed n-grams of each language, commonest first, and how they were chosen.
+
+    ``coverage`` is the share of all n-grams in the language's training texts that are among them.
+    """
 
     grams: dict[str, list[int]]
+    coverage: dict[str, float]
     size: int
     max_ngram: int
 
@@ -54,7 +63,7 @@ def learn_profiles(
         if held:
             yield from _summed(held)
 
-    counts = (
+    counts = stage(
         documents.where(F.col("lang").isNotNull())
         .select("lang", "text")
         .mapInArrow(tally, "lang string, gram long, uses long")
@@ -64,13 +73,16 @@ def learn_profiles(
     profiles = (
         top_rows(counts, ["lang"], [F.desc("uses"), F.asc("gram")], size)
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"])
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"], F.sum("uses"))
+        .join(counts.groupBy("lang").agg(F.sum("uses").alias("total")), "lang")
         .orderBy("lang")
         .take(max_languages + 1)
     )
     if len(profiles) > max_languages:
         raise ValueError(f"lang has more than {max_languages} different values")
-    return Profiles(dict(profiles), size, max_ngram)
+    grams = {lang: commonest for lang, commonest, *_ in profiles}
+    coverage = {lang: covered / total for lang, _, covered, total in profiles}
+    return Profiles(grams, coverage, size, max_ngram)
 
 
 def identify_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
@@ -87,17 +99,25 @@ def identify_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
     return with_fields(documents, _prediction(profiles), "lang_pred", "score")
 
 
-def keep_identified(documents: DataFrame, profiles: Profiles, min_score: float = 0.3) -> DataFrame:
-    """The rows, unchanged, that ``identify_languages`` scores above ``min_score``.
+def keep_identified(documents: DataFrame, profiles: Profiles, sure_score: float = 0.3) -> DataFrame:
+    """The rows, unchanged, that score well enough for their nearest language and their length.
+
+    A profile covers most of a text in a small alphabet, which then scores above 0.5, against about
+    0.2 for another language of that script. It covers little of a text in thousands of characters.
+    So the bar follows the language's coverage, less what chance can take from a text of that
+    length. It is never above ``sure_score``.
 
-    That drops null texts and those without a letter. A text in a learned language typically scores
-    above 0.5, and one in another language of the same script about 0.2.
+    Null texts go, as do those without a letter or without any n-gram of a profile. If no language
+    was learned, all would go: that is a ``ValueError``, unless no text has a letter.
     """
-    return documents.where(_prediction(profiles)["score"] > min_score)
+    if not profiles.grams and not documents.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no language was learned, as no text with a letter has a lang")
+    prediction = _prediction(profiles)
+    return documents.where(prediction["score"] > F.least(prediction["bar"], F.lit(sure_score)))
 
 
 def _prediction(profiles: Profiles) -> Column:
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, bar double")
     def nearest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = _Matcher(profiles)
         for texts in columns:
@@ -158,6 +178,7 @@ class _Matcher:
         self._size, self._grams = profiles.size, NGrams(profiles.max_ngram)
         languages = sorted(profiles.grams)
         self._names = pa.array([UNDETERMINED, *languages])
+        self._coverage = np.array([0.0, *map(profiles.coverage.get, languages)])
         self._known = np.unique(np.concatenate([[-1], *profiles.grams.values()]))
         self._places = [np.searchsorted(self._known, profiles.grams[name]) for name in languages]
 
@@ -175,7 +196,11 @@ class _Matcher:
             distance = profile.sum(np.minimum(np.abs(language_rank[place] - rank), self._size))
             best[distance < least], least = number, np.minimum(least, distance)
         score = np.maximum(farthest - least, 0) / np.maximum(farthest, 1)
-        return pa.StructArray.from_arrays([self._names.take(best), score], ["lang_pred", "score"])
+        share = self._coverage[best]
+        error = np.sqrt(share * (1 - share) / np.maximum(profile.sizes, 1))
+        bar = _SHARE_SCORED * np.maximum(share - _STANDARD_ERRORS * error, 0)
+        fields = {"lang_pred": self._names.take(best), "score": score, "bar": bar}
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
 
     def _commonest(self, texts: pa.Array) -> Ragged:
         row, gram, uses = self._grams.count(texts, np.arange(len(texts)))

@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from moatwatch.llm.language_id import NGrams, identify_languages, keep_identified, learn_profiles
 from moatwatch.llm.queries import URL_RULES
-from moatwatch.llm.toxicity import score_toxicity, train_toxicity
+from moatwatch.llm.toxicity import Dictionaries, ToxicityModel, score_toxicity, train_toxicity
 from moatwatch.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, filter_urls
 from tests.llm.corpus import ODD_TEXTS, frame, with_odd_rows
 from tests.support import assert_same_rows, rows_of
@@ -134,11 +135,65 @@ def test_without_training_every_language_is_undetermined(spark):
     assert rows_of(identify_languages(frame(spark, [(1, "a")]), profiles)) == [(1, "a", "und", 0.0)]
 
 
+def test_a_corpus_without_labels_is_not_dropped_in_silence(spark):
+    documents = frame(spark, [(None, "some words"), ("digits", "123")], LABELLED)
+    with pytest.raises(ValueError, match="no language was learned"):
+        keep_identified(documents, learn_profiles(documents))
+
+
+def test_short_texts_in_a_large_alphabet_stay_and_an_unlearned_language_goes(spark, writer):
+    def characters(size: int, first: int = 0x4E00) -> str:
+        return "".join(chr(first + writer.randrange(3000)) for _ in range(size))
+
+    learned = [("zh", characters(1000)) for _ in range(50)]
+    learned += [(None, characters(size)) for size in (100, 300, 5000) * 30]
+    learned += [("xx", writer.text(n, "eeeeeettttaaaooiinnsshrdlu")) for n in (3, 20, 900) * 9]
+    foreign = [(None, writer.text(90, "kkkyyzwvpae")), (None, characters(300, 0xAC00))]
+    documents = frame(spark, learned + foreign, LABELLED)
+    assert_same_rows(keep_identified(documents, learn_profiles(documents)), learned)
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 1 different"):
         learn_profiles(frame(spark, [("a", "a"), ("b", "b")], LABELLED), max_languages=1)
 
 
+@pytest.mark.parametrize("min_gain", [1, 4])
+def test_scores_follow_from_compressing_every_window_twice(spark, writer, min_gain):
+    # Made-up insults and courtesies.
+    contents = [b"\xffThanks\xffPlease" + b"\xff" * 9, b"\xffGrumbl\xff  Zork" + b"\xff" * 9]
+    model = ToxicityModel(Dictionaries(*contents), min_gain, (-2.0, 1.0, 0.5, 0.25))
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=4, write_dict_id=False
+    )
+    compressors = []
+    for content in contents:
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        compressors.append(compressor)
+
+    def score(text: str | None) -> float:
+        words = re.findall(r"[^\W_]+", (text or "").replace("İ", "i").lower())
+        spelled = "  ".join(["", *(word[0].upper()[0] + word[1:] for word in words), ""]).encode()
+        gains = []
+        for start in range(0, len(spelled), 55):
+            window = spelled[start : start + 60].ljust(92, b"\0")
+            ordinary, toxic = (len(compressor.compress(window)) for compressor in compressors)
+            gains.append(min(ordinary - toxic, 12) if ordinary - toxic >= min_gain else 0)
+        odds = -2.0
+        if worst := max(sum(gains[start : start + 64]) for start in range(len(gains))):
+            odds += 1 + math.log(worst) / 2 + math.log(worst / min(len(gains), 64)) / 4
+        return 1 / (1 + math.exp(-odds))
+
+    vocabulary = [*writer.words(60), "grumbler,", "ZORKS", "thanks", "please!", "фыркал"]
+    sizes = [*range(0, 300, 7), 30_000]
+    rows = with_odd_rows([" ".join(writer.choices(vocabulary, k=size)) for size in sizes])
+    expected = [(*row, score(row[1]), int(score(row[1]) >= 0.5)) for row in rows]
+    assert len({row[2] for row in expected}) > 15 and {row[3] for row in expected} == {0, 1}
+    assert_same_rows(score_toxicity(frame(spark, rows), model), expected)
+
+
 def test_toxic_stems_are_found_with_new_endings_anywhere_in_a_text(spark, writer):
     # Made-up insults: a few stems, each with any ending.
     def text(size: int, toxic: bool) -> str:
