@@ -4,9 +4,14 @@ MinHash measures Jaccard similarity, which is next to nothing between a short it
 document that contains it. So items are partitioned by size, in powers of two, and for each of these
 the documents are cut into windows of twice its least size. An item then meets only windows of about
 its own size, and containment gives a chance of collision that no document length can dilute.
+
+A min-hash that many items share, because they have the same question stem, would pair every
+document with all of them. Such items are found exactly instead, through their rarest n-grams.
 """
 
 import math
+import unicodedata
+import warnings
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +21,12 @@ from pyspark.sql import functions as F
 from moatwatch.llm.blocks import Batches, Ragged, ranges, runs, text_blocks
 from moatwatch.llm.bloom import BloomFilter, build_filter
 from moatwatch.llm.frames import DOCUMENT_KEY, attach, document_key, stage
-from moatwatch.llm.shingles import RollingHash, Words, mix
+from moatwatch.llm.shingles import CharacterTable, RollingHash, Words, code_points, mix
 from moatwatch.operators.joins import lookup
 
+CONTAINMENT, RUN = "containment", "run"
+
+_UNSPACED = ("CJK ", "HIRAGANA ", "KATAKANA ", "HALFWIDTH KATAKANA ")
 _BLOCK_BYTES = 1 << 18
 _NARROW_WINDOW = 128
 
@@ -31,21 +39,25 @@ def find_contained_items(
     recall: float = 0.9999,
     min_words: int = 3,
     min_run: int = 13,
+    max_sharing: int = 16,
 ) -> DataFrame:
-    """``doc_id``, ``item_id`` and ``containment`` where a document holds enough of an item.
+    """``doc_id``, ``item_id``, ``containment`` and ``rule`` where a document holds an item.
 
     Containment is the share of the item's distinct word n-grams found anywhere in the document.
-    Words are lower-cased runs of letters and digits, so punctuation and spacing do not matter. A
-    pair at the ``threshold`` is found with at least the chance ``recall``, and verified exactly.
-    The document key comes along. The benchmark is joined by shuffles and may have any size.
+    Words are lower-cased runs of letters and digits, so punctuation and spacing do not matter, and
+    each Chinese or Japanese character is a word. A pair at the ``threshold`` is found with at least
+    the chance ``recall``, verified exactly, and has the rule ``containment``. The document key
+    comes along. The benchmark is joined by shuffles and may have any size.
 
-    A document that has ``min_run`` consecutive words of an item is always found, whatever its
-    containment, since a quoted part leaks too and earlier cleaning may have cut the rest.
+    A document that has ``min_run`` consecutive words of an item is always found, by the rule
+    ``run``, since a quoted part leaks too and earlier cleaning may have cut the rest. An item with
+    such characters needs twice as many. A run that over ``max_sharing`` different items have is
+    boilerplate and does not count.
 
     An item of fewer than ``ngram`` words is searched as a whole phrase. One of fewer than
-    ``min_words``, like a null or empty text on either side, matches nothing. Rows that repeat both
-    id and text count once, and null ids are kept. Other columns are ignored, and an empty table on
-    either side gives an empty result.
+    ``min_words`` is not searched, which a warning reports, and a null or empty document matches
+    nothing. Rows that repeat both id and text count once, and null ids are kept. Other columns are
+    ignored, and an empty table on either side gives an empty result.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and min(ngram, min_words, min_run) >= 1):
         raise ValueError("need 0 < threshold <= 1, 0 < recall < 1, and positive word counts")
@@ -53,32 +65,34 @@ def find_contained_items(
     # 1 / (item + window), and a window has at most twice the n-grams of the item.
     sketch = _Sketch(math.ceil(math.log1p(-recall) / math.log1p(-threshold / 3)))
     items = stage(_index_items(benchmark, sketch, ngram, min_words, min_run))
-    suspects = stage(_suspects(documents, items, sketch, min_run))
-
-    # The hash of a run is looked up like a min-hash, but a match on it needs no containment.
-    entries = items.select(
-        "item", F.posexplode(F.concat("min_hashes", "runs")).alias("place", "min_hash")
-    )
-    candidates = lookup(
-        suspects.select(*DOCUMENT_KEY, F.explode("min_hashes").alias("min_hash")),
-        entries.select("item", "min_hash", (F.col("place") >= sketch.length).alias("quoted")),
-        ["min_hash"],
-    )
-    pairs = candidates.groupBy(*DOCUMENT_KEY, "item").agg(F.max("quoted").alias("quoted"))
+    unsearched = items.where(F.size("shingles") == 0).agg(F.count("*"), F.min("item_id")).first()
+    if unsearched[0]:
+        message = "{} benchmark items have too few words to be searched, among them item {}"
+        warnings.warn(message.format(*unsearched), stacklevel=2)
+    items = items.where(F.size("shingles") > 0)
+    entries = stage(_entries(items, threshold, max_sharing))
+    suspects = stage(_suspects(documents, items, entries, sketch))
+
+    hits = suspects.select(*DOCUMENT_KEY, F.explode("hits").alias("hash"))
+    candidates = lookup(hits, entries, ["hash"])
+    quoted = F.max(F.col("kind") == RUN).alias("quoted")
+    pairs = candidates.groupBy(*DOCUMENT_KEY, "item").agg(quoted)
     pairs = lookup(pairs, items.select("item", "item_id", "shingles"), ["item"])
-    pairs = lookup(pairs, suspects.drop("min_hashes"), DOCUMENT_KEY)
+    pairs = lookup(pairs, suspects.drop("hits"), DOCUMENT_KEY)
     containment = F.size(F.array_intersect("shingles", "seen")) / F.size("shingles")
-    verified = pairs.where(F.col("quoted") | (containment >= threshold))
-    return verified.select("doc_id", "item_id", containment.alias("containment"), *DOCUMENT_KEY)
+    rule = F.when(F.col("containment") >= threshold, CONTAINMENT).when(F.col("quoted"), RUN)
+    verified = pairs.withColumn("containment", containment).withColumn("rule", rule)
+    found = verified.where(F.col("rule").isNotNull())
+    return found.select("doc_id", "item_id", "containment", "rule", *DOCUMENT_KEY)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Add ``contaminated``, ``n_items``, and the best ``item_id`` with its ``containment``.
+    """Add ``contaminated``, ``n_items``, and the best ``item_id``, ``containment`` and ``rule``.
 
-    The last two are null for a clean document, and ties go to the least item. All rows and other
+    The last three are null for a clean document, and ties go to the least item. All rows and other
     columns pass through, unless they have one of these names. See ``find_contained_items``.
     """
-    best = F.min(F.struct((-F.col("containment")).alias("lack"), "item_id"))
+    best = F.min(F.struct((-F.col("containment")).alias("lack"), "item_id", "rule"))
     findings = (
         find_contained_items(documents, benchmark, **options)
         .groupBy(*DOCUMENT_KEY)
@@ -87,6 +101,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
             F.count("*").alias("n_items"),
             best["item_id"].alias("item_id"),
             F.max("containment").alias("containment"),
+            best["rule"].alias("rule"),
         )
     )
     clean = {"contaminated": False, "n_items": 0}
@@ -125,83 +140,125 @@ class _Sketch:
         return rows, mix(np.stack(least) + salts[:, None])
 
 
+def _is_unspaced(character: str) -> bool:
+    return unicodedata.name(character, "").startswith(_UNSPACED) and character.isalnum()
+
+
 def _index_items(
     benchmark: DataFrame, sketch: _Sketch, ngram: int, min_words: int, min_run: int
 ) -> DataFrame:
-    """Each searchable item with its partition, distinct shingles, min-hashes and runs of words."""
+    """Each item with its partition, distinct shingles, min-hashes and runs of words."""
 
     def index(batches: Batches) -> Batches:
-        splitter, hashes = Words(str.isalnum), RollingHash()
+        splitter, hashes = Words(str.isalnum, _is_unspaced), RollingHash()
+        unspaced = CharacterTable(_is_unspaced)
         for block in text_blocks(batches):
-            words = splitter(block["text"])
+            words, characters = splitter(block["text"]), code_points(block["text"])
             shingles = hashes.shingles(words, ngram, min_words)
             shingles = _sets(shingles.rows, shingles.values, len(block))
-            word_runs = hashes.shingles(words, min_run, min_run)
             size_classes = np.frexp(shingles.sizes)[1] - 1
-            for size_class in np.unique(size_classes[size_classes >= 0]).tolist():
-                rows = np.flatnonzero(size_classes == size_class)
+            run_widths = min_run * (1 + (characters.sum(unspaced(characters.values)) > 0))
+            for size_class, run_width in set(zip(size_classes.tolist(), run_widths.tolist())):
+                rows = np.flatnonzero((size_classes == size_class) & (run_widths == run_width))
                 sets = shingles.take(rows)
-                least = sketch.min_hashes(sets, size_class)[1].T.ravel()
-                min_hashes = Ragged.of_sizes(least, np.full(len(rows), sketch.length))
+                least = sketch.min_hashes(sets, max(size_class, 0))[1].T.ravel()
+                min_hashes = Ragged.of_sizes(least, (sets.sizes > 0) * sketch.length)
                 yield pa.record_batch(
                     {
                         "item_id": block["item_id"].take(rows),
                         "width": np.minimum(words.sizes[rows], ngram),
+                        "run_width": run_widths[rows],
                         "size_class": size_classes[rows],
                         "shingles": sets.to_lists(),
                         "min_hashes": min_hashes.to_lists(),
-                        "runs": word_runs.take(rows).to_lists(),
+                        "runs": hashes.shingles(words.take(rows), run_width, run_width).to_lists(),
                     }
                 )
 
     id_type = benchmark.schema["item_id"].dataType.simpleString()
-    schema = "width long, size_class int, shingles array<long>, min_hashes array<long>"
-    items = benchmark.select("item_id", "text").distinct()
-    indexed = items.mapInArrow(index, f"item_id {id_type}, {schema}, runs array<long>")
+    schema = (
+        f"item_id {id_type}, width long, run_width long, size_class int, shingles array<long>, "
+        "min_hashes array<long>, runs array<long>"
+    )
+    indexed = benchmark.select("item_id", "text").distinct().mapInArrow(index, schema)
     return indexed.withColumn("item", F.monotonically_increasing_id())
 
 
-def _suspects(documents: DataFrame, items: DataFrame, sketch: _Sketch, min_run: int) -> DataFrame:
-    """Documents with a min-hash or run that an item may have, and their shingles that one may have.
+def _entries(items: DataFrame, threshold: float, max_sharing: int) -> DataFrame:
+    """Each ``hash`` under which an ``item`` is looked up, and its ``kind``.
+
+    An item that loses a min-hash for being shared too widely gets its rarest shingles instead: one
+    more than a document may lack. Their bits are inverted, to tell them from its other shingles.
+    """
+
+    def listed(column: str, kind: str) -> DataFrame:
+        hashes = items.select("item", F.xxhash64("shingles").alias("wording"), column)
+        return hashes.select("item", "wording", F.explode(column).alias("hash"), F.lit(kind))
+
+    entries = listed("min_hashes", "min_hash").union(listed("runs", RUN))
+    entries = entries.toDF("item", "wording", "hash", "kind")
+    sharing = entries.groupBy("hash").agg(F.count_distinct("wording").alias("items"))
+    crowded = stage(sharing.where(F.col("items") > max_sharing))
+    deprived = lookup(entries.where(F.col("kind") != RUN), crowded, ["hash"], "left_semi")
+    shingles = items.join(deprived, "item", "left_semi").select(
+        "item", F.explode("shingles").alias("hash")
+    )
+    rare_first = F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"]
+    may_lack = F.floor(F.count("*") * (1 - threshold + 1e-12)).cast("int")
+    rarest = (
+        lookup(shingles, shingles.groupBy("hash").count(), ["hash"])
+        .groupBy("item")
+        .agg(F.slice(rare_first, 1, may_lack + 1).alias("rarest"))
+        .select("item", F.explode("rarest").alias("hash"), F.lit("shingle").alias("kind"))
+    )
+    uncrowded = lookup(entries.drop("wording"), crowded, ["hash"], "left_anti")
+    return uncrowded.unionByName(rarest.withColumn("hash", F.bitwise_not("hash")))
+
+
+def _suspects(
+    documents: DataFrame, items: DataFrame, entries: DataFrame, sketch: _Sketch
+) -> DataFrame:
+    """Documents with ``hits`` that may be entries, and their shingles that an item may have.
 
     A Bloom filter keeps all else out of the shuffle. It has no false negatives.
     """
-    hashes = F.concat("shingles", "min_hashes", "runs")
     # There are at most a few dozen partitions: one per power of two, and one per short width.
-    partitions = items.groupBy("width", "size_class").agg(F.sum(F.size(hashes))).collect()
-    partitions = sorted(map(tuple, partitions))
-    known = documents.sparkSession.sparkContext.broadcast(
-        build_filter(
-            items.select(F.explode(hashes).alias("hash")), sum(count for *_, count in partitions)
-        ).words
-    )
+    layouts = items.select("width", "size_class", "run_width").distinct().collect()
+    partitions = sorted({(width, size_class) for width, size_class, _ in layouts})
+    run_widths = {run_width for *_, run_width in layouts}
+    wanted = entries.select("hash", "kind").union(items.select(F.explode("shingles"), F.lit(None)))
+    count, rare_count = wanted.agg(F.count("*"), F.count_if(F.col("kind") == "shingle")).first()
+    known = documents.sparkSession.sparkContext.broadcast(build_filter(wanted, count).words)
 
     def screen(batches: Batches) -> Batches:
-        splitter, hashes, bloom = Words(str.isalnum), RollingHash(), BloomFilter(known.value)
+        splitter, hashes = Words(str.isalnum, _is_unspaced), RollingHash()
+        bloom = BloomFilter(known.value)
         for block in text_blocks(batches, _BLOCK_BYTES):
             words = splitter(block["text"])
-            widths = {width for width, *_ in partitions}
+            widths = {width for width, _ in partitions}
             shingles = {width: hashes.shingles(words, width, width) for width in widths}
-            word_runs = hashes.shingles(words, min_run, min_run)
-            word_runs = word_runs.where(bloom.may_hold(word_runs.values))
-            hits = [(word_runs.rows, word_runs.values)]
-            for width, size_class, _ in partitions:
+            exact = [hashes.shingles(words, width, width) for width in run_widths]
+            if rare_count:
+                exact += [Ragged(~each.values, each.offsets) for each in shingles.values()]
+            exact = [each.where(bloom.may_hold(each.values)) for each in exact]
+            hits = [(each.rows, each.values) for each in exact]
+            for width, size_class in partitions:
                 rows, least = sketch.min_hashes(shingles[width], size_class)
                 passed = np.flatnonzero(bloom.may_hold(least.ravel()))
                 hits.append((rows[passed % max(len(rows), 1)], least.ravel()[passed]))
-            min_hashes = _merged(hits, len(block))
-            suspects = np.flatnonzero(min_hashes.sizes)
+            hits = _merged(hits, len(block))
+            suspects = np.flatnonzero(hits.sizes)
             seen = [each.take(suspects) for each in shingles.values()]
             seen = [each.where(bloom.may_hold(each.values)) for each in seen]
             yield pa.record_batch(
                 {
                     **{name: block[name].take(suspects) for name in ("doc_id", *DOCUMENT_KEY)},
-                    "min_hashes": min_hashes.take(suspects).to_lists(),
+                    "hits": hits.take(suspects).to_lists(),
                     "seen": _merged([(s.rows, s.values) for s in seen], len(suspects)).to_lists(),
                 }
             )
 
-    schema = "doc_id long, doc_order long, text_hash long, min_hashes array<long>, seen array<long>"
+    schema = "doc_id long, doc_order long, text_hash long, hits array<long>, seen array<long>"
     texts = documents.select(F.col("doc_id").cast("long"), *document_key(), "text")
     return texts.mapInArrow(screen, schema).distinct()
 

@@ -97,9 +97,17 @@ def is_not_space(character: str) -> bool:
 
 
 class Words:
-    """Splits texts into runs of the characters that ``in_word`` accepts, ignoring case."""
+    """Splits texts into runs of the characters that ``in_word`` accepts, ignoring case.
 
-    def __init__(self, in_word: Callable[[str], bool] = is_not_space):
+    A character that ``stands_alone`` is a word by itself.
+    """
+
+    def __init__(
+        self,
+        in_word: Callable[[str], bool] = is_not_space,
+        stands_alone: Callable[[str], bool] | None = None,
+    ):
+        self._stands_alone = stands_alone and CharacterTable(stands_alone)
         self._letters = CharacterTable(lambda character: folded(character) * in_word(character))
         self._hash = RollingHash()
 
@@ -110,9 +118,11 @@ class Words:
     def located(self, characters: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
         """The hashes of each text's words, and their starts and ends in ``characters.values``."""
         letters = self._letters(characters.values)
-        inside = letters > 0
+        inside = joins = letters > 0
+        if self._stands_alone:
+            joins = inside & (self._stands_alone(characters.values) == 0)
         continued = np.zeros(len(letters) + 1, bool)
-        continued[1:-1] = inside[1:] & inside[:-1]
+        continued[1:-1] = joins[1:] & joins[:-1]
         continued[characters.offsets] = False
         starts = np.flatnonzero(inside & ~continued[:-1])
         ends = np.flatnonzero(inside & ~continued[1:]) + 1

@@ -1,3 +1,4 @@
+-- For texts without Chinese or Japanese characters.
 WITH texts AS (
     SELECT 'document' AS kind, doc_id AS id, text FROM documents
     UNION SELECT 'item', item_id, text FROM benchmark
@@ -17,12 +18,16 @@ shingles AS (
     )
 ),
 runs AS (
-    SELECT kind, id, unnest([array_to_string(w[i:i + 12], ' ') FOR i IN range(1, len(w) - 11)]) AS run
+    SELECT kind, id, hash(w) AS wording,
+        unnest([array_to_string(w[i:i + 12], ' ') FOR i IN range(1, len(w) - 11)]) AS run
     FROM words
 ),
+own_runs AS (
+    FROM runs WHERE kind = 'item' QUALIFY count(DISTINCT wording) OVER (PARTITION BY run) <= 16
+),
 quoted AS (
     SELECT DISTINCT d.id AS doc_id, i.id AS item_id
-    FROM runs AS d JOIN runs AS i USING (run) WHERE d.kind = 'document' AND i.kind = 'item'
+    FROM runs AS d JOIN own_runs AS i USING (run) WHERE d.kind = 'document'
 ),
 shared AS (
     SELECT d.id AS doc_id, i.id AS item_id, count(*) / i.size AS containment
@@ -37,7 +42,8 @@ contained AS (
     )
 )
 SELECT doc_id, n IS NOT NULL AS contaminated, coalesce(n, 0) AS n_items, best AS item_id,
-    most AS containment
+    most AS containment,
+    CASE WHEN most >= 0.8 THEN 'containment' WHEN most < 0.8 THEN 'run' END AS rule
 FROM documents LEFT JOIN (
     SELECT doc_id, count(*) AS n, first(item_id ORDER BY containment DESC, item_id) AS best,
         max(containment) AS most

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from moatwatch.llm import decontamination
 from moatwatch.llm.decontamination import find_contained_items, flag_contaminated
 from moatwatch.llm.hamming_search import nearest_codes, sign_bits
 from tests.llm.corpus import ODD_TEXTS, frame, shingles, with_odd_rows
@@ -72,7 +73,7 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, writer, a
     rows = with_odd_rows(hosts)
 
     def split(text):
-        return re.findall(r"[^\W_]+", (text or "").replace("İ", "i").lower())
+        return re.findall(r"[一-鿿]|[^\W_]+", (text or "").replace("İ", "i").lower())
 
     expected = []
     for doc_id, host in set(rows):
@@ -84,13 +85,14 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, writer, a
                 if containment >= 0.8 or (size >= 13 and shingles(split(item), 13) & held[13]):
                     expected.append((doc_id, item_id, containment))
     assert {0.8, 1.0} < {row[2] for row in expected}
-    found = find_contained_items(frame(spark, rows), frame(spark, items, ITEMS))
+    with pytest.warns(UserWarning, match="12 benchmark items have too few words .* item 0"):
+        found = find_contained_items(frame(spark, rows), frame(spark, items, ITEMS))
     assert_same_rows(found["doc_id", "item_id", "containment"], expected)
 
 
 def test_an_empty_benchmark_leaves_every_document_clean(spark):
     flagged = flag_contaminated(frame(spark, [(1, "a b c d e")]), frame(spark, [], ITEMS))
-    assert rows_of(flagged) == [(1, "a b c d e", False, 0, None, None)]
+    assert rows_of(flagged) == [(1, "a b c d e", False, 0, None, None, None)]
 
 
 def test_a_long_verbatim_part_of_an_item_is_found_below_the_threshold(spark, writer):
@@ -99,3 +101,36 @@ def test_a_long_verbatim_part_of_an_item_is_found_below_the_threshold(spark, wri
     rows = enumerate(" ".join([*writer.words(99), *part, *writer.words(99)]) for part in parts)
     found = find_contained_items(frame(spark, rows), frame(spark, [(1, " ".join(item))], ITEMS))
     assert_same_rows(found["doc_id", "containment"], [(0, 34 / 44), (1, 9 / 44)])
+    assert rows_of(found.select("rule")) == [("run",)] * 2
+
+
+def test_an_item_in_an_unspaced_script_is_found(spark, writer):
+    def unspaced(size: int) -> str:
+        return "".join(chr(0x4E00 + writer.randrange(3000)) for _ in range(size))
+
+    short, long = f"{unspaced(6)}です", unspaced(90)
+    rows = enumerate(unspaced(500) + part + unspaced(9) for part in (short, long[:26], long[:25]))
+    found = find_contained_items(frame(spark, rows), frame(spark, enumerate([short, long]), ITEMS))
+    assert rows_of(found["doc_id", "item_id", "rule"]) == [(0, 0, "containment"), (1, 1, "run")]
+
+
+def test_a_shared_stem_neither_flags_nor_pairs_documents(spark, writer, monkeypatch):
+    stem = writer.text(30)
+    items = [f"{stem} {writer.text(14)}" for _ in range(200)]
+    texts = [f"{writer.text(40)} {stem} {writer.text(40)}" for _ in range(300)]
+    texts += [items[0], *(" ".join(items[n].split()[:-cut]) for n, cut in [(1, 8), (2, 9)])]
+    candidates = []
+
+    def noting(rows, table, *arguments, lookup=decontamination.lookup):
+        joined = lookup(rows, table, *arguments)
+        if {"doc_order", "hash"} < set(joined.columns):
+            candidates.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(decontamination, "lookup", noting)
+    documents, benchmark = frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS)
+    contained = [(300, 0, "containment"), (301, 1, "containment")]
+    for min_run, quoted in ((13, [(302, 2, "run")]), (99, [])):
+        found = find_contained_items(documents, benchmark, min_run=min_run)
+        assert rows_of(found["doc_id", "item_id", "rule"]) == contained + quoted
+    assert max(candidates) < len(texts) + len(items)
