@@ -46,20 +46,21 @@ def dedup_passages(
     A passage quoted in the middle of a paragraph leaves the paragraphs dissimilar. So every window
     of ``min_words`` words gets a min-hash too, and a colliding window goes if an earlier document
     has exactly its words. A window also goes if its own text has them in full before it begins.
-    Words are lower-cased and lie between white space.
+    Only a window that no removed paragraph touches counts as the earlier one, so a passage never
+    goes in favour of a copy that goes too. Words are lower-cased and lie between white space.
 
     Returns every input row with ``text`` rewritten, the ``spans`` that were cut, as character
     offsets into the old text from ``start`` up to ``end``, and ``n_words_removed``. Other columns
     pass through, unless they have one of these names.
 
     Null, empty and short texts stay as they are. Rows that repeat both id and text are one document
-    and get the same result. Null ids sort last, texts under one id by their hash. An empty table
-    gives an empty result.
+    and get the same result. Null ids sort last, texts under one id by their hash. A very long text
+    is searched whole, in a block of its own. An empty table gives an empty result.
     """
     banding = Banding.tuned(threshold, recall, max_bands)
     similarity = Similarity(_ParagraphShingles(ngram), threshold, banding)
-    paragraphs = _first_paragraphs(keyed_texts(documents), similarity, min_words)
-    windows = _repeated_windows(keyed_texts(documents), _Windows(min_words))
+    paragraphs = stage(_first_paragraphs(keyed_texts(documents), similarity, min_words))
+    windows = _repeated_windows(keyed_texts(documents), paragraphs, min_words)
 
     @F.arrow_udf(_RESULT)
     def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -151,12 +152,17 @@ class _Windows:
         return least.where(changes[:-1])
 
 
-def _repeated_windows(texts: DataFrame, windows: _Windows) -> DataFrame:
-    """By document key, the word numbers at which windows of earlier documents start."""
-    texts = texts.withColumn("key", F.xxhash64(*DOCUMENT_KEY))
+def _repeated_windows(texts: DataFrame, paragraphs: DataFrame, width: int) -> DataFrame:
+    """By document key, the word numbers at which windows start that an earlier document keeps.
+
+    Windows that go with their paragraphs anyway, as all of a copy's do, never become rows.
+    """
+    windows, key = _Windows(width), F.xxhash64(*DOCUMENT_KEY).alias("key")
+    texts = texts.select("*", key)
     buckets_per_text = 2 * F.octet_length("text") / _BYTES_PER_WORD / windows.shingles_per_window
     collisions = shared_buckets(texts, windows.buckets, buckets_per_text)
     colliding = collisions.groupBy("key").agg(F.collect_set("bucket").alias("buckets"))
+    colliding = colliding.join(paragraphs.select(key, "firsts"), "key", "left")
 
     def colliding_windows(batches: Batches) -> Batches:
         for block in text_blocks(batches):
@@ -165,21 +171,21 @@ def _repeated_windows(texts: DataFrame, windows: _Windows) -> DataFrame:
             buckets = Ragged.of_lists(block["buckets"]).values
             chosen = np.flatnonzero(np.isin(least.values.view(np.int64), buckets))
             rows = hashes.rows[chosen]
+            goes = _in_later_paragraphs(block["text"], words, block["firsts"], width)
+            gone = _gone_from_windows(words, goes, width)[chosen]
             yield pa.record_batch(
                 {
                     **{name: block[name].take(rows) for name in DOCUMENT_KEY},
                     "number": chosen - hashes.starts[rows],
                     "window": hashes.values[chosen].view(np.int64),
+                    "is_intact": gone == 0,
                 }
-            )
+            ).filter(gone < width)
 
-    candidates = stage(
-        lookup(texts, colliding, ["key"]).mapInArrow(
-            colliding_windows, "doc_order long, text_hash long, number long, window long"
-        )
-    )
+    schema = "doc_order long, text_hash long, number long, window long, is_intact boolean"
+    candidates = stage(lookup(texts, colliding, ["key"]).mapInArrow(colliding_windows, schema))
     document = F.struct(*DOCUMENT_KEY)
-    origins = candidates.groupBy("window").agg(F.min(document).alias("origin"))
+    origins = candidates.where("is_intact").groupBy("window").agg(F.min(document).alias("origin"))
     repeated = lookup(candidates, origins, ["window"]).where(document > F.col("origin"))
     return stage(repeated.groupBy(*DOCUMENT_KEY).agg(F.collect_set("number").alias("repeats")))
 
@@ -190,8 +196,10 @@ def _cut(
     characters = code_points(texts)
     words, starts, ends = windows.words.located(characters)
     goes = _in_later_paragraphs(texts, words, firsts, min_words)
+    is_intact = _gone_from_windows(words, goes, min_words) == 0
+    own_repeats = _own_repeats(windows.hashes(words), is_intact, min_words)
     goes |= _in_repeated_window(words, Ragged.of_lists(repeats), min_words)
-    goes |= _in_repeated_window(words, _own_repeats(windows.hashes(words), min_words), min_words)
+    goes |= _in_repeated_window(words, own_repeats, min_words)
 
     rows = words.rows
     stretches = runs(2 * rows + goes)
@@ -222,10 +230,19 @@ def _in_later_paragraphs(
     return in_block | (in_line & np.repeat(sizes >= min_words, sizes))
 
 
-def _own_repeats(windows: Ragged, width: int) -> Ragged:
-    """The word numbers at which windows start that the same text has in full before them."""
+def _gone_from_windows(words: Ragged, goes: np.ndarray, width: int) -> np.ndarray:
+    """For each window, how many of its words go."""
+    starts = ranges(words.starts, np.maximum(words.sizes - width + 1, 0))
+    gone_before = np.append(0, goes.cumsum())
+    return gone_before[starts + width] - gone_before[starts]
+
+
+def _own_repeats(windows: Ragged, is_intact: np.ndarray, width: int) -> Ragged:
+    """The word numbers at which windows start that the same text keeps in full before them."""
     rows, places = windows.rows, np.arange(len(windows.values))
-    _, first, kind = np.unique(windows.values + mix(rows), return_index=True, return_inverse=True)
+    kind = pa.array(windows.values + mix(rows)).dictionary_encode().indices.to_numpy()
+    first = np.full(len(places), len(places))
+    np.minimum.at(first, kind[is_intact], places[is_intact])
     numbers = Ragged(places - windows.starts[rows], windows.offsets)
     return numbers.where(places >= first[kind] + width)
 
