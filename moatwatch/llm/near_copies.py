@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from moatwatch.llm.collisions import shared_buckets
 from moatwatch.llm.frames import stage
 from moatwatch.llm.minhash import MAX_BANDS
+from moatwatch.llm.prefixes import rare_prefixes
 from moatwatch.llm.union_find import connected_components
 from moatwatch.llm.verification import BOTH_SIDES, LEFT_SIDE, RIGHT_SIDE, Similarity, verify_tiles
 from moatwatch.operators.joins import lookup
@@ -179,7 +180,8 @@ def _spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     The texts of a large group first meet only its leader, and those linked to it are settled. If
     many stay open, they next meet one part of the settled texts, which reaches most of a group
-    whose texts are too loosely alike for any one to be near them all.
+    whose texts are too loosely alike for any one to be near them all. A group that is crowded even
+    then is split by its rarest shingles.
     """
     large = _large_groups(members)
     if large is None:
@@ -195,9 +197,50 @@ def _spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
         reached = stage(_meet(meeting, settled, similarity))
         links, members = links.union(reached), _settled_by(members, reached)
         large = _large_groups(members)
+    if large is not None and not (crowded := large.where("open_parts > 2")).isEmpty():
+        members = stage(_split_by_rare_shingles(members, crowded, similarity))
+        large = _large_groups(members)
     return links.union(verify_tiles(_tiles(members, large), similarity, False))
 
 
+def _split_by_rare_shingles(
+    members: DataFrame, crowded: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Replace each crowded group by one group per rare shingle, if those make fewer tiles.
+
+    Texts from one template collide without being linked. What fills the template is rare, so most
+    of them then meet nobody. No link is lost.
+    """
+
+    def weight(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("weight")).otherwise(0))
+
+    crowd, subgroup = lookup(members, crowded, ["leader"], "left_semi"), ["leader", "shingle"]
+    texts = crowd.groupBy("node").agg(F.first("text").alias("text"))
+    placed = crowd.join(stage(rare_prefixes(texts, similarity)), "node")
+
+    # Two settled texts need not meet, nor two in which the shingle is not foremost. Each new group
+    # goes by whichever of these leaves fewer texts open.
+    foremost, unsettled = weight(F.col("is_foremost")), weight(~F.col("settled"))
+    moved = F.sum("weight") * F.ceil(F.least(foremost, unsettled) / PART_BYTES)
+    subgroups = stage(
+        placed.groupBy(*subgroup)
+        .agg(F.count("*"), moved, foremost < unsettled)
+        .toDF(*subgroup, "size", "moved", "by_place")
+        .where("size > 1 AND moved > 0")
+    )
+    moved_now = F.expr("open_parts * (open_parts + settled_parts)") * PART_BYTES
+    costs = crowded.join(subgroups.groupBy("leader").sum("moved"), "leader", "left")
+    split = stage(costs.where(F.zeroifnull("sum(moved)") < moved_now).select("leader"))
+    regrouped = (
+        lookup(placed, lookup(subgroups, split, ["leader"]), subgroup)
+        .withColumn("leader", F.xxhash64(*subgroup))
+        .withColumn("settled", F.expr("if(by_place, NOT is_foremost, settled)"))
+    )
+    kept = lookup(members, split, ["leader"], "left_anti")
+    return kept.unionByName(regrouped.select(*members.columns))
+
+
 def _meet(sized: DataFrame, hosts: Column, similarity: Similarity) -> DataFrame:
     """The links between the ``hosts`` of each group, at most one part, and its other texts."""
     every_part = F.sequence(F.lit(0), F.col("open_parts") - 1)

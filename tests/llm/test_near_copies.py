@@ -99,6 +99,20 @@ def test_a_loose_crowd_is_connected_without_comparing_its_pairs(spark, writer, c
     assert with_one_part < 40 * with_leaders and remaining < with_one_part
 
 
+def test_lines_of_one_template_meet_only_those_that_share_their_filling(spark, writer, comparisons):
+    footer = writer.text(18)
+    ids = [writer.randbytes(10).hex() for _ in range(1200)]
+    lines = [f"{footer} {each}" for each in ids]
+    lines += [f"{footer} {each[:cut]}" for cut, each in enumerate(ids[:9], 11)]
+    lines += [f"{footer} {each[:cut]}{'z' * (20 - cut)}" for cut, each in enumerate(ids[9:20], 9)]
+    connected = components(range(len(lines)), links([shingles(line) for line in lines]))
+    expected = [(number, int(number != min(members))) for number, members in connected.items()]
+    result = dedup_lines(frame(spark, enumerate(lines)))
+    assert_same_rows(result["doc_id", "n_lines_removed"], expected)
+    assert 20 <= sum(removed for _, removed in expected) < 40
+    assert sum(comparisons) < 60 * len(lines), comparisons
+
+
 def test_the_threshold_is_inclusive_and_one_row_of_a_class_stays(spark, writer):
     at, below = writer.words(14), writer.words(18)
     texts = [at, at[:12], below, below[:15]]
@@ -150,10 +164,6 @@ def test_later_paragraphs_and_passages_are_cut_to_the_word(spark, writer, as_if_
         for size in (len(line.split()) for line in document[1].split("\n")):
             units += [(document, start, start + size)] * (size > 0)
             start += size
-        for start in range(len(words[document]) - 49):
-            window = tuple(words[document][start : start + 50])
-            if origins.setdefault(window, document[0]) < document[0]:
-                cut[document].update(range(start, start + 50))
     similar = links([shingles(words[document][start:end]) for document, start, end in units])
     connected = components(range(len(units)), similar)
     later = {units[at] for at, members in connected.items() if at != min(members)}
@@ -161,6 +171,14 @@ def test_later_paragraphs_and_passages_are_cut_to_the_word(spark, writer, as_if_
         numbers = [number for _, start, end in run for number in range(start, end)]
         if repeats and len(numbers) >= 50:
             cut[document].update(numbers)
+    for document in documents:
+        with_paragraphs = set(cut[document])
+        for start in range(len(words[document]) - 49):
+            window, numbers = tuple(words[document][start : start + 50]), range(start, start + 50)
+            if origins.get(window, document[0]) < document[0]:
+                cut[document].update(numbers)
+            elif with_paragraphs.isdisjoint(numbers):
+                origins[window] = document[0]
 
     result = dedup_passages(frame(spark, rows).withColumn("old", F.col("text"))).collect()
     assert len(result) == len(rows) and 40 < sum(bool(row.spans) for row in result) < 110
@@ -175,6 +193,15 @@ def test_later_paragraphs_and_passages_are_cut_to_the_word(spark, writer, as_if_
         assert row.text == remaining
 
 
+def test_a_passage_stays_if_its_only_earlier_copy_goes_with_a_paragraph(spark, writer):
+    paragraph, added, other = writer.text(500), writer.text(60), writer.text(60)
+    texts = [paragraph, f"{paragraph} {added}", f"{paragraph} {other}\n{writer.text(99)} {other}"]
+    texts += [f"{writer.text(99)} {added} {writer.text(99)}" for _ in range(2)]
+    result = dedup_passages(frame(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.n_words_removed for row in result] == [0, 560, 560, 0, 60]
+    assert [sum(passage in row.text for row in result) for passage in (added, other)] == [1, 1]
+
+
 def test_a_near_copy_in_short_lines_goes_if_their_run_is_long_enough(spark, writer):
     first, second, third = (writer.text(size) for size in (21, 26, 3))
 
