@@ -42,8 +42,9 @@ def jaccard_classes(documents: DataFrame, **options) -> DataFrame:
     - ``is_duplicate``, false only for the first document of a class.
 
     A null, empty or blank text has no links. Repeated rows are linked to each other and get the
-    same result. Null ids sort last, texts under one id by their hash. Other columns are ignored,
-    and an empty table gives an empty result.
+    same result. Null ids sort last, texts under one id by their hash. A very long text is compared
+    whole, in a block of its own. Other columns are ignored, and an empty table gives an empty
+    result.
     """
     rows = _placed(documents)
     classes = classes_with_links(rows.where(_has_word()), document_similarity(**options))

@@ -38,7 +38,8 @@ def dedup_lines(documents: DataFrame, **options) -> DataFrame:
 
     Blank lines always stay. A null text stays null and has no lines; a text that loses all its
     lines becomes empty. Rows that repeat both id and text are one document and get the same result.
-    Null ids sort last, texts under one id by their hash. An empty table gives an empty result.
+    Null ids sort last, texts under one id by their hash. A very long line is compared whole, in a
+    block of its own. An empty table gives an empty result.
     """
     return attach(documents, first_lines(documents, line_similarity(**options)), _rewrite)
 

@@ -40,6 +40,7 @@ def pack_along_curve(
 
     A null or empty text is ``end_id`` alone. Every row is packed, repeated rows and null ids too.
     Ties on the curve go by id, so the result does not depend on how the input is partitioned.
+    A very long text is encoded whole, by one task, and runs on over as many sequences as it needs.
     Other columns are ignored, and an empty table gives an empty result.
     """
     if sequence_length < 1 or not 2 <= dimensions <= 31:

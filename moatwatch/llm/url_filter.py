@@ -78,7 +78,8 @@ def filter_urls(
 
     A null URL is scored as an empty one. Unless rules decide URLs both ways there is nothing to
     compare: the threshold is null and the models allow all. Every row comes out, repeated rows and
-    null ids included. Other columns are ignored, and an empty table gives an empty result.
+    null ids included, and a very long URL is scored whole. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     spelling = F.lower(F.coalesce("url", F.lit("")))
     ruled = apply_rules(pages, rules).withColumn("key", F.xxhash64(spelling))

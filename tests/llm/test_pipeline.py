@@ -63,3 +63,22 @@ def test_a_stage_keeps_the_columns_of_an_empty_or_wider_table(spark, tmp_path, n
         assert result.count() == size
     else:
         assert (result.dtypes, result.collect()) == (documents.dtypes, documents.collect())
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("line_dedup", [None, 3, 3]),
+        ("jaccard_join", [None, 1, 2, 3]),
+        ("decontamination", [None, 1, 2, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_on_null_empty_and_repeated_rows(spark, tmp_path, name, kept):
+    texts = [(1, None), (2, ""), *((n, "some words") for n in (3, 3, 4)), (None, "more swords")]
+    rows = [{"doc_id": n, "text": text, "lang": n and "xx"} for n, text in texts]
+    folder = _folder(tmp_path, rows, "words of another text")
+    documents = read_table(spark, folder, "documents")
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents, folder)
+    assert [row.doc_id for row in result.orderBy("doc_id").collect()] == kept

@@ -54,7 +54,7 @@ def test_all_kinds_are_found_at_their_places(spark, writer, as_if_large):
 
 
 def test_a_failing_match_hides_what_it_overlaps_and_ties_follow_the_rules(spark):
-    rules = [RULES[0], SecretRule("z", "secret"), SecretRule("a", "secret:?"), SecretRule("x", "x*")]
+    rules = [RULES[0], *map(SecretRule, "zax", ["secret", "secret:?", "x*"])]
     (row,) = mark_secrets(frame(spark, [(1, "token=secret:xxxxxxxx")]), rules=rules).collect()
     assert row.secrets == [("z", 6, 12), ("a", 6, 13), ("x", 13, 21)]
 

@@ -1,12 +1,14 @@
 """Token counts and packing against encoding every whole text."""
 
 import os
+import zlib
 from collections import Counter
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from moatwatch.llm import queries
 from moatwatch.llm.packing import assemble_sequences, pack_along_curve
 from moatwatch.llm.pretokens import load_tokenizer
 from moatwatch.llm.token_counts import count_tokens
@@ -33,6 +35,18 @@ def test_counts_are_the_tokenizers(spark, rows, encode, broadcast_size, as_if_la
     assert_same_rows(counted, [(*row, len(encode(row[1]))) for row in rows])
 
 
+def test_the_queries_sizes_limits_and_checksums(spark, rows, encode, tmp_path):
+    rows = [*enumerate([*(text for _, text in rows), " a" * 512, " a" * 513])]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    ids = {doc_id: encode(text) for doc_id, text in rows}
+    assert {512, 513} < set(map(len, ids.values()))
+    sizes = [(n, len((text or "").encode()), len(ids[n]), len(ids[n]) > 512) for n, text in rows]
+    assert_same_rows(queries.token_counts(spark, str(tmp_path)), sizes)
+    for piece in queries.hilbert_packing(spark, str(tmp_path)).collect():
+        own = [*ids[piece.doc_id], 1][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4").tobytes())
+
+
 def test_a_tokenizer_that_splits_otherwise_is_refused():
     with pytest.raises(ValueError, match="byte-level pattern"):
         load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
