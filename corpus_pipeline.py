@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before it kept. All but the last return the columns of ``documents``.
+that the stage before it kept. All but the last return the columns of ``documents``, with any others
+that came along, whatever their names. Every stage reads whole texts, however long, keeps null ids
+and passes an empty table on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +21,46 @@ from moatwatch.workspace import new_folder, temporary_folders
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the corpus is labelled with."""
+    """Drop the documents that are in none of the languages that the corpus is labelled with.
+
+    Null and empty texts go, and repeated rows share their fate. A row without a label is judged
+    like any other, but a corpus with words and no label at all is a ``ValueError``.
+    """
     return keep_identified(docs, learn_profiles(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one line of each group of similar lines, and drop the documents that are left blank."""
+    """Keep one line of each group of similar lines, and drop the documents that are left blank.
+
+    The line of the least id stays, with null ids last. Null and empty texts are blank and go. Rows
+    that repeat both id and text share their fate. ``n_chars`` is counted anew.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates.
+
+    It is that of the least id, with null ids last. Null and empty texts are near nothing and stay.
+    Of rows that repeat both id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the data folder's benchmark."""
+    """Drop the documents that contain an item of the data folder's benchmark.
+
+    Null and empty texts are clean and stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, with their token ids, in sequences of 2048 tokens."""
+    """The pieces of all documents, with their token ids, in sequences of 2048 tokens.
+
+    A null or empty text is its end token alone, repeated rows are packed again, and ties on the
+    curve go by id. Other columns are left out.
+    """
     return pack_along_curve(docs, END_OF_DOCUMENT_ID)
 
 
