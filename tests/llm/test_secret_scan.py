@@ -5,7 +5,6 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from moatwatch.llm import frames
 from moatwatch.llm.secret_scan import RULES, SecretRule, find_secrets, mark_secrets
