@@ -5,7 +5,7 @@ They go through the session's Hadoop file systems, so any path that Spark can re
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -35,24 +35,25 @@ class Folder:
         """Delete the folder. Only for a folder that the caller itself has just written."""
         self._files.delete(self._path, True)
 
+    def hand_over(self, name: str, target: str) -> None:
+        """Move something that the caller has just written here to a new path."""
+        if not self._files.rename(self._child(name), self._jvm.org.apache.hadoop.fs.Path(target)):
+            raise OSError(f"{name} could not be moved to {target}")
+
     def names(self) -> list[str]:
         """Sorted names of what the folder holds; empty if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # One string crosses over from the JVM, where asking each entry would take three calls.
+        entries = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        joined = _as_sequence(self._jvm, paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._files.open(self._child(name))
-        try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
         target, draft = self._child(name), self._child(f"_draft-{uuid4().hex}")
@@ -66,3 +67,19 @@ class Folder:
 
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._path, name)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan, even the empty ones that it skips.
+
+    The names stay in the JVM, which holds them already.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = _as_sequence(jvm, scan._jdf.inputFiles())
+    spread = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(uris)).rdd()
+    strings = spark._jsparkSession.createDataset(spread, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("uri")
+
+
+def _as_sequence(jvm, array):
+    return jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array)

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def where_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -40,4 +41,5 @@ def drop_nearby_repeats(rows: DataFrame) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    fields = StructType.fromDDL(schema)
+    return spark.range(1).select(F.inline(F.array().cast(ArrayType(fields)))).limit(0)

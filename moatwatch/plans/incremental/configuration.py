@@ -9,8 +9,8 @@ from moatwatch.operators.sequences import OrderedGroups
 from moatwatch.plans.incremental.loads import IncrementalJob
 from moatwatch.plans.policy.snapshots import RULE, changes, rule_settings
 from moatwatch.plans.report.protection import decide_protectors
+from moatwatch.sources.load_folders import Load, StoredTable, by_hash_of
 from moatwatch.sources.records import Exports, with_application
-from moatwatch.sources.store import Snapshot, StoredTable
 from moatwatch.workspace import stage
 
 
@@ -46,18 +46,18 @@ class CurrentRules(IncrementalJob):
         "first_export_id bigint, last_export_id bigint",
         combine=_as_last_seen,
     )
+    side_tables = (LATEST_EXPORTS,)
 
-    def absorb(self, tables: Snapshot, load: Exports) -> None:
-        sightings = with_application(rule_settings(load.rules), load.meta).withColumns(
+    def absorb(self, load: Load, exports: Exports) -> None:
+        sightings = with_application(rule_settings(exports.rules), exports.meta).withColumns(
             {"first_export_id": F.col("export_id"), "last_export_id": F.col("export_id")}
         )
-        written = tables.append(self.table, _as_last_seen(sightings))
-        exports = written.withColumnRenamed("last_export_id", "latest")
-        tables.append(LATEST_EXPORTS, _highest_export(exports))
+        written = load.write(self.table, _as_last_seen(sightings))
+        last_seen = written.withColumnRenamed("last_export_id", "latest")
+        load.write(LATEST_EXPORTS, _highest_export(last_seen))
 
     def read(self) -> DataFrame:
-        tables = self.store.snapshot()
-        rules = lookup(tables.read(self.table), tables.read(LATEST_EXPORTS), ["webapp_id"])
+        rules = lookup(*self.folders.read_together(self.table, LATEST_EXPORTS), ["webapp_id"])
         is_deleted = F.col("last_export_id") < F.col("latest")
         return rules.withColumn("is_deleted", is_deleted).drop("latest")
 
@@ -69,11 +69,13 @@ def _last_revision(runs: DataFrame) -> DataFrame:
     return last_rows(runs, RUN, "revision", ["to_export_id", "state", "revision"])
 
 
+BY_APPLICATION = by_hash_of("webapp_id", 32)
+
 # An export that arrives late can split a run, and the runs alone do not say what followed it.
 PROTECTOR_STATES = StoredTable(
     "protector_states",
     "webapp_id string, export_id bigint, protector string, enabled boolean",
-    bucket_by="webapp_id",
+    BY_APPLICATION,
 )
 
 
@@ -81,8 +83,8 @@ class ProtectorHistory(IncrementalJob):
     """The runs of exports in which each protector of an application was on, off or absent.
 
     A run ends where the next begins, and ``to_export_id`` is null for the current one. A load
-    looks only at the applications that it holds, and writes only the runs that it closes, opens or
-    withdraws, as new revisions. A withdrawn run has no state.
+    reads only the subfolders of the applications that it holds, and writes only the runs that it
+    closes, opens or withdraws, as new revisions. A withdrawn run has no state.
     """
 
     needs = "protectors"
@@ -90,20 +92,25 @@ class ProtectorHistory(IncrementalJob):
         "protector_history",
         "webapp_id string, protector string, from_export_id bigint, to_export_id bigint, "
         "state string, revision bigint",
-        bucket_by="webapp_id",
+        BY_APPLICATION,
         combine=_last_revision,
     )
-
-    def absorb(self, tables: Snapshot, load: Exports) -> None:
-        observed = with_application(decide_protectors(load.protectors), load.meta)
-        touched = tables.append(PROTECTOR_STATES, observed).select("webapp_id").distinct()
-        parts = tables.parts_of(self.table, touched)
-        states = lookup(tables.read(PROTECTOR_STATES, parts), touched, ["webapp_id"], "left_semi")
-        stored = lookup(tables.read(self.table, parts), touched, ["webapp_id"], "left_semi")
+    side_tables = (PROTECTOR_STATES,)
+
+    def absorb(self, load: Load, exports: Exports) -> None:
+        observed = with_application(decide_protectors(exports.protectors), exports.meta)
+        observed = load.write(PROTECTOR_STATES, observed)
+        touched = observed.select("webapp_id").distinct()
+        subfolders = BY_APPLICATION.touched_by(touched)
+        earlier, stored = (
+            lookup(self.folders.read(table, subfolders), touched, ["webapp_id"], "left_semi")
+            for table in (PROTECTOR_STATES, self.table)
+        )
+        states = stage(earlier.unionByName(observed))
         outcome = F.struct("to_export_id", "state")
         compared = _runs(states).join(stored.select(*RUN, outcome.alias("stored")), RUN, "full")
         changed = compared.where(~outcome.eqNullSafe(F.col("stored")))
-        tables.append(self.table, changed.withColumn("revision", F.lit(tables.index["version"])))
+        load.write(self.table, changed.withColumn("revision", F.lit(load.number)))
 
     def read(self) -> DataFrame:
         return super().read().where(F.col("state").isNotNull()).drop("revision")

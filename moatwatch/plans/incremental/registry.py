@@ -7,8 +7,8 @@ from moatwatch.functions.cells import is_filled
 from moatwatch.functions.measures import count_events, count_high, totals
 from moatwatch.functions.numbers import ordered_pair
 from moatwatch.plans.incremental.loads import IncrementalJob
+from moatwatch.sources.load_folders import Load, StoredTable
 from moatwatch.sources.records import Exports, attributed
-from moatwatch.sources.store import Snapshot, StoredTable
 from moatwatch.workspace import stage
 
 # Distinct counts do not add up over loads, so the pairs are kept and counted on reading.
@@ -44,11 +44,12 @@ class AttackerRegistry(IncrementalJob):
         "located struct<latest: decimal(38, 0), country: string>",
         combine=_add_up,
     )
+    side_tables = (TYPES_USED,)
 
-    def absorb(self, tables: Snapshot, load: Exports) -> None:
+    def absorb(self, load: Load, exports: Exports) -> None:
         located = F.when(is_filled("country"), F.struct("latest", "country"))
         visits = stage(
-            attributed(load.events)
+            attributed(exports.events)
             .groupBy("client_ip", "export_id", "attack_type", "country")
             .agg(
                 F.min("ts").alias("first_seen"),
@@ -60,16 +61,15 @@ class AttackerRegistry(IncrementalJob):
             .withColumn("located", located)
             .drop("latest", "country")
         )
-        tables.append(TYPES_USED, visits.select("client_ip", "attack_type").distinct())
+        load.write(TYPES_USED, visits.select("client_ip", "attack_type").distinct())
         # An export comes whole and only once, so its counts of distinct exports do add up.
         sightings = visits.groupBy("client_ip").agg(
             *_combined_sightings(), F.count_distinct("export_id").alias("num_exports")
         )
-        tables.append(self.table, sightings)
+        load.write(self.table, sightings)
 
     def read(self) -> DataFrame:
-        tables = self.store.snapshot()
+        sightings, types_used = self.folders.read_together(self.table, TYPES_USED)
         num_types = F.count("attack_type").alias("num_attack_types")
-        types = tables.read(TYPES_USED).groupBy("client_ip").agg(num_types)
-        registry = tables.read(self.table).join(types, "client_ip")
+        registry = sightings.join(types_used.groupBy("client_ip").agg(num_types), "client_ip")
         return registry.withColumn("country", F.col("located.country")).drop("located")

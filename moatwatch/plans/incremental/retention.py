@@ -1,19 +1,27 @@
 """An event table that keeps recent days in full and older days only as counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moatwatch.folders import Folder
 from moatwatch.functions.measures import count_events
 from moatwatch.functions.times import local_day
 from moatwatch.plans.incremental.loads import IncrementalJob
+from moatwatch.sources.load_folders import Load, Split, StoredTable
 from moatwatch.sources.records import Exports
-from moatwatch.sources.store import Snapshot, StoredTable
 
 RETENTION_DAYS = 14
 
 COUNTED_BY = ["export_id", "local_day", "attack_type", "severity"]
 
+# Days are numbered from 1970. Before the first load, the last expired one precedes the calendar.
+BY_DAY = Split("day", "unix_date(local_day)")
+_NONE_EXPIRED = -date.max.toordinal()
+
+LAST_EXPIRED = StoredTable("last_expired", "day int", is_rewritten=True)
+
 # Exports arrive whole and days expire whole, so each count is written once and never changes.
 EXPIRED_COUNTS = StoredTable(
     "expired_counts",
@@ -37,49 +45,56 @@ class EventRetention(IncrementalJob):
         "seq bigint, export_id bigint, event_time string, ts timestamp, local_day date, "
         "attack_type string, severity string, client_ip string, country string, browser string, "
         "user_agent string",
-        period="unix_date(local_day)",
+        BY_DAY,
     )
+    side_tables = (EXPIRED_COUNTS, LAST_EXPIRED)
 
-    def __init__(
-        self, spark: SparkSession, path: str, buckets: int | None = None, days: int = RETENTION_DAYS
-    ):
+    def __init__(self, spark: SparkSession, path: str, days: int = RETENTION_DAYS):
         if days < 1:
             raise ValueError("at least one day must be retained")
-        super().__init__(spark, path, buckets)
+        super().__init__(spark, path)
         self._spark, self._days = spark, days
-        self._written: set[str] = set()
-
-    def absorb(self, tables: Snapshot, load: Exports) -> None:
-        events = load.events.withColumn("local_day", local_day(F.col("ts")))
-        day, stored_days = F.expr(self.table.period), tables.parts(self.table)
-        known = [*map(int, stored_days), events.agg(F.max(day)).first()[0]]
-        last_expired = max((each for each in known if each is not None), default=0) - self._days
-        is_retained = (day > last_expired).eqNullSafe(True)
-        expiring = [part for part in stored_days if int(part) <= last_expired]
-
-        expired = events.where(~is_retained).select(*COUNTED_BY)
-        expired = expired.union(tables.read(self.table, expiring).select(*COUNTED_BY))
-        tables.append(EXPIRED_COUNTS, expired.groupBy(*COUNTED_BY).agg(count_events()))
-        earlier = tables.paths(self.table)
-        tables.replace(self.table, expiring, events.where(is_retained))
-        self._written |= tables.paths(self.table) - earlier
-
-    def apply(self, load: Exports) -> bool:
+        self._own_loads: list[str] = []
+
+    def absorb(self, load: Load, exports: Exports) -> None:
+        events = exports.events.withColumn("local_day", local_day(F.col("ts")))
+        before = self._last_expired(self.folders.read(LAST_EXPIRED))
+        moved = F.greatest(F.max(F.expr(BY_DAY.value)) - self._days, F.lit(before)).alias("day")
+        after = self._last_expired(load.write(LAST_EXPIRED, events.agg(moved)))
+
+        stored = self.folders.read(self.table, where=F.col(BY_DAY.name).between(before + 1, after))
+        expired = events.where(~_is_after(after)).select(*COUNTED_BY).union(stored[COUNTED_BY])
+        load.write(EXPIRED_COUNTS, expired.groupBy(*COUNTED_BY).agg(count_events()))
+        self._own_loads.append(self.folders.path_of(self.table, load.id))
+        load.write(self.table, events.where(_is_after(after)))
+
+    def apply(self, exports: Exports) -> bool:
         try:
-            return super().apply(load)
+            return super().apply(exports)
         finally:
-            for path in self._written.intersection(self.overdue_folders()):
-                Folder(self._spark, path).remove()
-                self._written.remove(path)
+            for path in self.overdue_folders():
+                if path.startswith(tuple(self._own_loads)):
+                    Folder(self._spark, path).remove()
+
+    def compact(self) -> list[str]:
+        """Nothing is rewritten, since a copy of the events would be one more to erase in time."""
+        return self.overdue_folders()
 
     def overdue_folders(self) -> list[str]:
-        """Folders of events that are no longer in the table, for the store's owner to erase."""
-        return self.store.unused_folders(self.table)
+        """Folders of events that are no longer in the table, for their owner to erase."""
+        last_expired = self._last_expired(self.folders.read(LAST_EXPIRED))
+        overdue = self.folders.unused_folders(self.table)
+        for path in set(self.folders.written_folders(self.table)) - set(overdue):
+            for name in Folder(self._spark, path).names():
+                split, _, day = name.partition("=")
+                if split == BY_DAY.name and int(day) <= last_expired:
+                    overdue.append(f"{path}/{name}")
+        return sorted(overdue)
 
     def read(self) -> DataFrame:
         """Both tiers: a row per retained ``event``, and a row per ``count`` of expired ones."""
-        tables = self.store.snapshot()
-        events = tables.read(self.table).select(
+        stored, counts, last_expired = self.folders.read_together(self.table, *self.side_tables)
+        events = stored.where(_is_after(self._last_expired(last_expired))).select(
             F.lit("event").alias("tier"),
             *COUNTED_BY,
             "seq",
@@ -87,5 +102,13 @@ class EventRetention(IncrementalJob):
             "user_agent",
             F.lit(1).cast("bigint").alias("num_of_events"),
         )
-        counts = tables.read(EXPIRED_COUNTS).withColumn("tier", F.lit("count"))
+        counts = counts.withColumn("tier", F.lit("count"))
         return events.unionByName(counts, allowMissingColumns=True)
+
+    @staticmethod
+    def _last_expired(table: DataFrame) -> int:
+        return max((row.day for row in table.collect()), default=_NONE_EXPIRED)
+
+
+def _is_after(day: int) -> Column:
+    return (F.expr(BY_DAY.value) > day).eqNullSafe(True)

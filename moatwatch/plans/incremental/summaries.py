@@ -10,9 +10,15 @@ from moatwatch.operators.joins import lookup
 from moatwatch.plans.incremental.loads import IncrementalJob
 from moatwatch.plans.report.applications import fullest_exports
 from moatwatch.plans.report.attacks import count_severities
+from moatwatch.sources.load_folders import BY_LOCAL_DAY, Load, StoredTable
 from moatwatch.sources.records import Exports, timed, with_application
-from moatwatch.sources.store import Snapshot, StoredTable, day_of, week_of
-from moatwatch.workspace import stage
+
+
+def _latest_per_period(summaries: DataFrame) -> DataFrame:
+    latest = ["export_id", *SEVERITY_COLUMNS.values()]
+    return summaries.groupBy("webapp_id", "start_ts", "end_ts").agg(
+        *totals("num_exports"), *(F.max_by(name, "export_id").alias(name) for name in latest)
+    )
 
 
 class ReportSummaries(IncrementalJob):
@@ -24,48 +30,41 @@ class ReportSummaries(IncrementalJob):
         "webapp_id string, start_ts timestamp, end_ts timestamp, export_id bigint, "
         "num_exports bigint, num_of_high_attacks bigint, num_of_medium_attacks bigint, "
         "num_of_low_attacks bigint, num_of_info_attacks bigint",
-        period=week_of("start_ts"),
-        bucket_by="webapp_id",
+        combine=_latest_per_period,
     )
 
-    def absorb(self, tables: Snapshot, load: Exports) -> None:
-        periods = load.meta.where(F.col("usable") & is_filled("webapp_id"))
+    def absorb(self, load: Load, exports: Exports) -> None:
+        periods = exports.meta.where(F.col("usable") & is_filled("webapp_id"))
         summaries = periods.select(
             "webapp_id", "start_ts", "end_ts", "export_id", F.lit(1).alias("num_exports")
-        ).join(count_severities(load.events, load.raw("meta")), "export_id")
-        tables.merge(self.table, stage(summaries), _latest_per_period)
+        ).join(count_severities(exports.events, exports.raw("meta")), "export_id")
+        load.write(self.table, summaries)
 
 
-def _latest_per_period(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    latest = ["export_id", *SEVERITY_COLUMNS.values()]
-    return (
-        stored.unionByName(incoming)
-        .groupBy("webapp_id", "start_ts", "end_ts")
-        .agg(*totals("num_exports"), *(F.max_by(name, "export_id").alias(name) for name in latest))
-    )
+def _fullest_per_day(counts: DataFrame) -> DataFrame:
+    sources = fullest_exports(counts)
+    return lookup(counts, sources, sources.columns, "left_semi")
 
 
 class DailyRollup(IncrementalJob):
-    """Attacks per application, local day and type, from the export that has most of that day."""
+    """Attacks per application, local day and type, from the export that has most of that day.
+
+    The rows of a replaced export leave the table at once, and the files when it is compacted.
+    """
 
     needs = "meta"
     table = StoredTable(
         "daily_rollup",
         "webapp_id string, local_day date, attack_type string, export_id bigint, "
         "num_of_events bigint, num_high bigint",
-        period=day_of("local_day"),
+        BY_LOCAL_DAY,
+        combine=_fullest_per_day,
     )
 
-    def absorb(self, tables: Snapshot, load: Exports) -> None:
+    def absorb(self, load: Load, exports: Exports) -> None:
         counts = (
-            timed(load.events.where(F.col("attack_type").isNotNull()))
+            timed(exports.events.where(F.col("attack_type").isNotNull()))
             .groupBy("export_id", local_day(F.col("ts")).alias("local_day"), "attack_type")
             .agg(count_events(), count_high())
         )
-        tables.merge(self.table, stage(with_application(counts, load.meta)), _fullest_per_day)
-
-
-def _fullest_per_day(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    rows = stored.unionByName(incoming)
-    sources = fullest_exports(rows)
-    return lookup(rows, sources, sources.columns, "left_semi").hint("rebalance", "local_day")
+        load.write(self.table, with_application(counts, exports.meta))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moatwatch.plans.policy import advice, audit, effect, rollout, settings
 from moatwatch.sources.deliveries import unpacked
-from moatwatch.sources.store import Store
+from moatwatch.sources.load_folders import LoadFolders
 from moatwatch.sources.tables import read_exports
 from moatwatch.workspace import new_folder, temporary_folders
 
@@ -56,9 +56,9 @@ def false_positive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def config_rollout_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attacks the latest delivered configuration would block or let in, in every export."""
-    store = Store(spark, new_folder(spark, "rollout"))
+    output = LoadFolders(spark, new_folder(spark, "rollout"))
     with temporary_folders():
         folders = unpacked(spark, data_dir, "events", *rollout.CONFIGURATION)
         if candidate := rollout.latest_configuration(folders):
-            rollout.preview_rollout(folders, candidate, store)
-    return store.read(rollout.PREVIEW)
+            rollout.preview_rollout(folders, candidate, output)
+    return output.read(rollout.PREVIEW)

@@ -11,7 +11,7 @@ from moatwatch.plans.ingest.files import accepted_records, rejected_files
 from moatwatch.plans.policy.effect import ATTACK, deciding_rules, is_blocked
 from moatwatch.sources import records
 from moatwatch.sources.export_folders import ExportFolders, SingleExport
-from moatwatch.sources.store import Store, StoredTable
+from moatwatch.sources.load_folders import LoadFolders, StoredTable
 
 CONFIGURATION = ("protectors", "rules")
 
@@ -20,18 +20,23 @@ PREVIEW = StoredTable(
     "export_id bigint, attack_type string, candidate_export_id bigint, num_of_events bigint, "
     "num_high bigint, blocked_now boolean, blocked_after boolean, protector string, "
     "rule_mode string, rule_extras array<struct<header: string, cell: string>>",
+    is_rewritten=True,
 )
 REJECTED = StoredTable(
-    "rejected_files", "export_id bigint, file_name string, path string, reason string"
+    "rejected_files",
+    "export_id bigint, file_name string, path string, reason string",
+    is_rewritten=True,
 )
 
 
-def preview_rollout(folders: ExportFolders, candidate: SingleExport, store: Store) -> DataFrame:
+def preview_rollout(
+    folders: ExportFolders, candidate: SingleExport, output: LoadFolders
+) -> DataFrame:
     """Each export's attack types, and whether its own configuration and the candidate block them.
 
     The candidate's two files may lie anywhere. Protector, mode and extra columns are those of its
     deciding rule. A file with a fault counts as absent and is named in ``rejected_files``. Both
-    tables replace what the store held.
+    tables replace those of earlier previews.
     """
     events = records.typed_events(accepted_records(folders, "events"))
     attacks = events.dropna(subset="attack_type").groupBy(*ATTACK).agg(count_events(), count_high())
@@ -47,10 +52,9 @@ def preview_rollout(folders: ExportFolders, candidate: SingleExport, store: Stor
     )
     inputs = ((folders, ["events", *CONFIGURATION]), (candidate, CONFIGURATION))
     rejected = reduce(DataFrame.union, (rejected_files(*each) for each in inputs)).distinct()
-    with store.update() as tables:
-        tables.overwrite(PREVIEW, preview)
-        tables.overwrite(REJECTED, rejected)
-    return store.read(PREVIEW)
+    with output.load() as load:
+        load.write(REJECTED, rejected)
+        return load.write(PREVIEW, preview)
 
 
 def latest_configuration(folders: ExportFolders) -> SingleExport | None:

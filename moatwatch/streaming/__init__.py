@@ -1,5 +1,6 @@
 """Live tables and feeds on Structured Streaming.
 
-Exports arrive weeks late and out of order, so no job drops late rows unless told to. Results depend
-neither on how the input is cut into batches nor on stops and restarts.
+Exports arrive weeks late and out of order, so most jobs count rows however late, and their results
+depend neither on how the input is cut into batches nor on stops and restarts. Those for an endless
+feed that is roughly in order have a watermark instead, and forget what lies behind it.
 """

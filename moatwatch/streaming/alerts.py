@@ -12,22 +12,36 @@ from moatwatch.functions.times import MINUTE, slot_start
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.time_windows import activity_slots, with_shared_session_start
 from moatwatch.plans.policy.effect import ATTACK, deciding_rules, is_blocked
+from moatwatch.sources.load_folders import BY_EXPORT_RANGE, Load, LoadFolders, StoredTable
 from moatwatch.sources.records import Exports, attributed, timed
-from moatwatch.sources.store import NEIGHBOURING_EXPORTS, Snapshot, StoredTable
 from moatwatch.streaming.jobs import LiveTable, StreamingJob
 from moatwatch.workspace import stage
 
 ATTACKER = ["export_id", "client_ip"]
 
 
+def _with_earlier(
+    changed: DataFrame, folders: LoadFolders, table: StoredTable, key: list[str]
+) -> DataFrame:
+    """A batch's rows and the stored ones of the same keys. Other export ranges are not read."""
+    stored = folders.read(table, BY_EXPORT_RANGE.touched_by(changed))
+    return lookup(stored, changed.select(*key).distinct(), key, "left_semi").unionByName(changed)
+
+
 def _per_minute(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*ATTACKER, "minute").agg(*totals("num_of_events", "num_high"))
 
 
+def _latest_alerts(alerts: DataFrame) -> DataFrame:
+    """Counts only grow, so the highest are the latest."""
+    highest = (F.max(name).alias(name) for name in ("num_of_events", "num_high"))
+    return alerts.groupBy(*ATTACKER, "window_start").agg(*highest)
+
+
 MINUTE_COUNTS = StoredTable(
     "minute_counts",
     "export_id bigint, client_ip string, minute timestamp, num_of_events bigint, num_high bigint",
-    period=NEIGHBOURING_EXPORTS,
+    BY_EXPORT_RANGE,
     combine=_per_minute,
 )
 
@@ -43,8 +57,9 @@ class BurstAlerts(LiveTable):
         "burst_alerts",
         "export_id bigint, client_ip string, window_start timestamp, num_of_events bigint, "
         "num_high bigint",
-        period=NEIGHBOURING_EXPORTS,
+        combine=_latest_alerts,
     )
+    side_tables = (MINUTE_COUNTS,)
 
     def __init__(self, spark: SparkSession, path: str, min_events: int = 30):
         super().__init__(spark, path)
@@ -57,25 +72,29 @@ class BurstAlerts(LiveTable):
         minute = slot_start(F.col("ts"), MINUTE).alias("minute")
         return batch.groupBy(*ATTACKER, minute).agg(count_events(), count_high())
 
-    def absorb(self, tables: Snapshot, changed: DataFrame) -> None:
-        tables.append(MINUTE_COUNTS, changed)
-        minutes = tables.read(MINUTE_COUNTS, tables.parts_of(MINUTE_COUNTS, changed))
+    def absorb(self, load: Load, changed: DataFrame) -> None:
+        load.write(MINUTE_COUNTS, changed)
         alerts = (
-            lookup(minutes, changed.select(*ATTACKER).distinct(), ATTACKER, "left_semi")
+            _with_earlier(changed, self.folders, MINUTE_COUNTS, ATTACKER)
             .groupBy(*ATTACKER, F.window("minute", "5 minutes", "1 minute"))
             .agg(*totals("num_of_events", "num_high"))
             .where(F.col("num_of_events") >= self.min_events)
             .withColumn("window_start", F.col("window.start"))
-            .drop("window")
         )
-        tables.upsert(self.table, stage(alerts), [*ATTACKER, "window_start"])
+        load.write(self.table, alerts)
+
+
+def _latest_waves(waves: DataFrame) -> DataFrame:
+    """Waves only grow and join, so a type that has had one has some in every later revision."""
+    latest = waves.groupBy(*ATTACK).agg(F.max("revision").alias("revision"))
+    return lookup(waves, latest, latest.columns, "left_semi")
 
 
 WAVE_SLOTS = StoredTable(
     "wave_slots",
     "export_id bigint, attack_type string, attacker string, slot timestamp, first_ts timestamp, "
     "last_ts timestamp, num_of_events bigint",
-    bucket_by=NEIGHBOURING_EXPORTS,
+    BY_EXPORT_RANGE,
 )
 
 
@@ -90,9 +109,10 @@ class AttackWaves(LiveTable):
     table = StoredTable(
         "attack_waves",
         "export_id bigint, attack_type string, wave_start timestamp, wave_end timestamp, "
-        "num_of_events bigint, num_attackers bigint",
-        bucket_by=NEIGHBOURING_EXPORTS,
+        "num_of_events bigint, num_attackers bigint, revision bigint",
+        combine=_latest_waves,
     )
+    side_tables = (WAVE_SLOTS,)
 
     def __init__(
         self, spark: SparkSession, path: str, gap: int = 15 * MINUTE, min_events: int = 10
@@ -108,11 +128,9 @@ class AttackWaves(LiveTable):
     def condense(self, batch: DataFrame) -> DataFrame:
         return activity_slots(batch, [*ATTACK, "attacker"], self.gap, [count_events()])
 
-    def absorb(self, tables: Snapshot, changed: DataFrame) -> None:
-        tables.append(WAVE_SLOTS, changed)
-        parts = tables.parts_of(self.table, changed)
-        touched = changed.select(*ATTACK).distinct()
-        slots = lookup(tables.read(WAVE_SLOTS, parts), touched, ATTACK, "left_semi")
+    def absorb(self, load: Load, changed: DataFrame) -> None:
+        load.write(WAVE_SLOTS, changed)
+        slots = _with_earlier(changed, self.folders, WAVE_SLOTS, ATTACK)
         waves = (
             with_shared_session_start(slots, ATTACK, self.gap)
             .groupBy(*ATTACK, F.col("session_start").alias("wave_start"))
@@ -123,8 +141,10 @@ class AttackWaves(LiveTable):
             )
             .where(F.col("num_of_events") >= self.min_events)
         )
-        untouched = lookup(tables.read(self.table, parts), touched, ATTACK, "left_anti")
-        tables.replace(self.table, parts, untouched.unionByName(waves))
+        load.write(self.table, waves.withColumn("revision", F.lit(load.number)))
+
+    def read(self) -> DataFrame:
+        return super().read().drop("revision")
 
 
 class UnblockedAlerts(StreamingJob):

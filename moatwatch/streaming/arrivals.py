@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moatwatch.operators.ranking import last_rows
 from moatwatch.operators.rows import drop_nearby_repeats
 from moatwatch.sources.deliveries import is_file_of
 from moatwatch.sources.layout import FILE_NAMES, KINDS
-from moatwatch.sources.store import NEIGHBOURING_EXPORTS, Snapshot, StoredTable
+from moatwatch.sources.load_folders import Load, StoredTable
 from moatwatch.streaming.jobs import LiveTable
 
 
+def _last_revision(statuses: DataFrame) -> DataFrame:
+    return last_rows(statuses, ["export_id"], "revision", statuses.drop("export_id").columns)
+
+
 class ExportArrivals(LiveTable):
     """Each export's missing files, when it became complete, and whether it has changed since."""
 
@@ -17,8 +22,8 @@ class ExportArrivals(LiveTable):
     table = StoredTable(
         "export_arrivals",
         "export_id bigint, num_uploads bigint, missing_files array<string>, first_at timestamp, "
-        "last_at timestamp, ready_at timestamp, needs_rebuild boolean",
-        bucket_by=NEIGHBOURING_EXPORTS,
+        "last_at timestamp, ready_at timestamp, needs_rebuild boolean, revision bigint",
+        combine=_last_revision,
     )
 
     def changes(self, feed: DataFrame) -> DataFrame:
@@ -44,5 +49,8 @@ class ExportArrivals(LiveTable):
             )
         )
 
-    def absorb(self, tables: Snapshot, changed: DataFrame) -> None:
-        tables.upsert(self.table, changed, ["export_id"])
+    def absorb(self, load: Load, changed: DataFrame) -> None:
+        load.write(self.table, changed.withColumn("revision", F.lit(load.number)))
+
+    def read(self) -> DataFrame:
+        return super().read().drop("revision")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from moatwatch.sources.layout import as_schema, raw_columns
+from moatwatch.sources.load_folders import BY_EXPORT_RANGE, Load, StoredTable
 from moatwatch.sources.records import EVENT_CELLS, as_raw_events, timed
-from moatwatch.sources.store import NEIGHBOURING_EXPORTS, Snapshot, StoredTable
 from moatwatch.streaming.jobs import LiveTable
 
 
@@ -20,9 +20,7 @@ class DistinctEvents(LiveTable):
     """
 
     columns = {"export_id": "bigint", "ts": "timestamp", **dict.fromkeys(EVENT_CELLS, "string")}
-    table = StoredTable(
-        "events", as_schema({**columns, "digest": "binary"}), period=NEIGHBOURING_EXPORTS
-    )
+    table = StoredTable("events", as_schema({**columns, "digest": "binary"}), BY_EXPORT_RANGE)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return timed(feed).select(*self.columns)
@@ -31,9 +29,9 @@ class DistinctEvents(LiveTable):
         digest = F.unhex(F.sha2(F.to_json(F.array(*EVENT_CELLS)), 256))
         return batch.distinct().withColumn("digest", digest)
 
-    def absorb(self, tables: Snapshot, changed: DataFrame) -> None:
-        stored = tables.read(self.table, tables.parts_of(self.table, changed))
-        tables.append(self.table, changed.join(stored, ["export_id", "ts", "digest"], "left_anti"))
+    def absorb(self, load: Load, changed: DataFrame) -> None:
+        stored = self.folders.read(self.table, BY_EXPORT_RANGE.touched_by(changed))
+        load.write(self.table, changed.join(stored, ["export_id", "ts", "digest"], "left_anti"))
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         unreadable = as_raw_events(feed.where(F.col("ts").isNull()))

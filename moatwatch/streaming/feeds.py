@@ -3,13 +3,15 @@
 A feed is of the kind ``events``, which come typed, or ``files``, the deliveries of export files.
 """
 
+from collections.abc import Iterator
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moatwatch.folders import Folder
 from moatwatch.sources.layout import DELIVERY_COLUMNS, as_schema, raw_columns, require_columns
-from moatwatch.sources.records import typed_events
+from moatwatch.sources.records import as_raw_events, typed_events
 from moatwatch.workspace import new_folder
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -17,10 +19,14 @@ BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 _COLUMNS = {"events": raw_columns("events"), "files": DELIVERY_COLUMNS}
 
 
-def open_feed(spark: SparkSession, kind: str, path: str, files_per_batch: int) -> DataFrame:
+def open_feed(
+    spark: SparkSession, kind: str, path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the files that are in the folder or will arrive there."""
     reader = spark.readStream.schema(as_schema(_COLUMNS[kind]))
-    rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    rows = reader.parquet(path)
     return typed_events(rows) if kind == "events" else rows
 
 
@@ -39,5 +45,33 @@ def replay(spark: SparkSession, kind: str, path: str, batches: int = 3) -> DataF
         path = new_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         num_files, size = Folder(spark, path).measure()
-    batches = max(batches, ceil(size / (cores * BATCH_BYTES_PER_CORE)))
-    return open_feed(spark, kind, path, ceil(num_files / batches))
+    return open_feed(spark, kind, path, ceil(num_files / max(batches, _batches_for(spark, size))))
+
+
+def replay_in_order(
+    spark: SparkSession, path: str, order: str, batches: int = 3
+) -> Iterator[DataFrame]:
+    """A whole table of events as a feed that grows by one batch each time that it is yielded.
+
+    The batches are ranges of the typed column ``order``, however the table itself is sorted. A
+    folder of files keeps no order, so the job must catch up with each before it takes the next.
+    """
+    events, position = typed_events(spark.read.parquet(path)), F.col(order).cast("bigint")
+    batches = max(batches, _batches_for(spark, Folder(spark, path).measure()[1]))
+    fractions = [(number + 1) / batches for number in range(batches)]
+    ends = events.agg(F.percentile_approx(position, fractions)).first()[0] or []
+    batch = F.size(F.filter(F.lit(ends[:-1]).cast("array<bigint>"), lambda end: end < position))
+    folder = new_folder(spark, "replay")
+    ranged = as_raw_events(events.withColumn("batch", batch))
+    ranged.write.parquet(f"{folder}/waiting", partitionBy="batch")
+
+    waiting = Folder(spark, f"{folder}/waiting")
+    Folder(spark, f"{folder}/inbox").create()
+    for number in range(batches):
+        if waiting.has(f"batch={number}"):
+            waiting.hand_over(f"batch={number}", f"{folder}/inbox/{number}")
+        yield open_feed(spark, "events", f"{folder}/inbox/*")
+
+
+def _batches_for(spark: SparkSession, size: int) -> int:
+    return ceil(size / (spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE))

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moatwatch.session import session_settings
+from moatwatch.sources.load_folders import Load, StoringJob
 from moatwatch.sources.records import Exports
-from moatwatch.sources.store import Snapshot, Store, StoredTable
 from moatwatch.workspace import stage, temporary_folders
 
-# Late rows always count, so state is never evicted and must not live on the heap.
+# State grows with the number of keys, so it must not live on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,9 +27,14 @@ class StreamingJob(ABC):
     # The kind of feed that the job takes.
     reads = "events"
 
+    # The column of the typed events in whose order they are meant to arrive, if that matters.
+    arrival_order: str | None = None
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # How many rows Spark reported as behind its watermark while the job was catching up.
+        self.dropped_as_late = 0
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, exports: Exports) -> Self:
@@ -58,6 +63,8 @@ class StreamingJob(ABC):
         try:
             for query in queries:
                 query.awaitTermination()
+                steps = (step for batch in query.recentProgress for step in batch.stateOperators)
+                self.dropped_as_late += sum(step.numRowsDroppedByWatermark for step in steps)
         finally:
             for query in queries:
                 query.stop()
@@ -72,18 +79,18 @@ class StreamingJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
 
-class LiveTable(StreamingJob):
-    """A job that updates a stored table after every batch.
+class LiveTable(StoringJob, StreamingJob):
+    """A job that stores every batch as a load of its tables.
 
-    The batch's number is published with its changes, so a batch that Spark offers again after a
-    restart is recognised and changes nothing.
+    The load has the batch's number, so a batch that Spark offers again after a restart is
+    recognised and changes nothing.
     """
 
-    table: StoredTable
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.store = Store(spark, f"{self.path}/tables")
+        StreamingJob.__init__(self, spark, path)
+        StoringJob.__init__(self, spark, f"{self.path}/tables")
 
     @abstractmethod
     def changes(self, feed: DataFrame) -> DataFrame:
@@ -93,22 +100,19 @@ class LiveTable(StreamingJob):
         """Reduce one batch in a way that needs no state, such as counting within it."""
         return batch
 
-    @abstractmethod
-    def absorb(self, tables: Snapshot, changed: DataFrame) -> None:
+    def absorb(self, load: Load, changed: DataFrame) -> None:
         """Bring the tables up to date with one condensed batch."""
+        load.write(self.table, changed)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = self.changes(feed).writeStream.outputMode("update")
+        writer = self.changes(feed).writeStream.outputMode(self.output_mode)
         return {self.table.name: writer.foreachBatch(self._publish)}
 
-    def read(self) -> DataFrame:
-        return self.store.read(self.table)
-
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_folders():
             # Even a repeated batch must be computed, exactly once, for Spark to save its state.
             # It is read back in the job's own session, where adaptive execution is on.
             changed = stage(self.condense(batch), self.spark)
-            if batch_id > self.store.last_batch_id():
-                with self.store.update(batch_id) as tables:
-                    self.absorb(tables, changed)
+            if batch_id > self.folders.last_number():
+                with self.folders.load(batch_id) as load:
+                    self.absorb(load, changed)

@@ -9,12 +9,16 @@ from moatwatch.functions.cells import has_known_severity
 from moatwatch.functions.measures import count_events, totals
 from moatwatch.functions.times import local_day
 from moatwatch.operators.ranking import commonest, with_share
+from moatwatch.sources.load_folders import Load, StoredTable
 from moatwatch.sources.records import Exports, applications, timed, with_application
-from moatwatch.sources.store import Snapshot, StoredTable, overwrite_by_key, week_of
 from moatwatch.streaming.jobs import LiveTable
 from moatwatch.workspace import stage
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("webapp_id", "window_start", "severity").agg(*totals("num_of_events"))
+
+
 class SeverityWindows(LiveTable):
     """Attacks per application and severity in four windows a day, the first from local midnight.
 
@@ -24,8 +28,7 @@ class SeverityWindows(LiveTable):
     table = StoredTable(
         "severity_windows",
         "webapp_id string, window_start timestamp, severity string, num_of_events bigint",
-        period=week_of("window_start"),
-        bucket_by="webapp_id",
+        combine=_add_up,
     )
 
     def __init__(self, spark: SparkSession, path: str, meta: DataFrame):
@@ -43,26 +46,26 @@ class SeverityWindows(LiveTable):
         window_start = F.window("ts", "6 hours", startTime="3 hours")["start"].alias("window_start")
         return batch.groupBy("export_id", window_start, "severity").agg(count_events())
 
-    def absorb(self, tables: Snapshot, changed: DataFrame) -> None:
-        tables.merge(self.table, with_application(changed, self.meta).drop("export_id"), _add_up)
+    def absorb(self, load: Load, changed: DataFrame) -> None:
+        load.write(self.table, with_application(changed, self.meta))
 
 
-def _add_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    windows = stored.unionByName(incoming).groupBy("webapp_id", "window_start", "severity")
-    return windows.agg(*totals("num_of_events"))
+def _daily_top(counts: DataFrame) -> DataFrame:
+    latest = counts.groupBy("local_day", "ip").agg(F.max("num_of_events").alias("num_of_events"))
+    return with_share(commonest(latest, ["local_day"], "ip"), ["local_day"])
 
 
 class DailyTopIps(LiveTable):
     """Each local day's ten most active addresses, with exact counts.
 
-    Spark's state holds the count of every address. Counts only grow, so a day's new list is among
-    its old list and the addresses of the batch, and the other addresses need not be looked at.
+    Spark's state holds the count of every address. Counts only grow, so a day's list is among the
+    lists of its batches, and no other address need be stored.
     """
 
     table = StoredTable(
         "daily_top_ips",
         "local_day date, rank int, ip string, num_of_events bigint, share double",
-        period="year(local_day)",
+        combine=_daily_top,
     )
 
     def changes(self, feed: DataFrame) -> DataFrame:
@@ -72,10 +75,5 @@ class DailyTopIps(LiveTable):
             .agg(count_events())
         )
 
-    def absorb(self, tables: Snapshot, changed: DataFrame) -> None:
-        tables.merge(self.table, changed, _rank_again)
-
-
-def _rank_again(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    contenders = overwrite_by_key(stored.select(*incoming.columns), incoming, ["local_day", "ip"])
-    return with_share(commonest(contenders, ["local_day"], "ip"), ["local_day"])
+    def absorb(self, load: Load, changed: DataFrame) -> None:
+        load.write(self.table, _daily_top(changed))

@@ -1,6 +1,8 @@
+import pyarrow.parquet as pq
 import pytest
 
 from moatwatch.session import local_session
+from moatwatch.streaming.feeds import open_feed
 from tests import tables
 from tests.support import sample_dir
 
@@ -18,6 +20,8 @@ def spark(tmp_path_factory):
             # The inputs are tiny, so compiling would take longer than running.
             "spark.sql.codegen.wholeStage": "false",
             "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+            # Spark can pick fields of a VARIANT during the scan only in compiled code.
+            "spark.sql.variant.pushVariantIntoScan": "false",
         },
     )
     yield session
@@ -48,3 +52,17 @@ def medium_dir():
 def data(tmp_path_factory):
     """Writes a data folder from lists of rows, named by table."""
     return lambda **rows: tables.write_data(tmp_path_factory.mktemp("data"), **rows)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Adds a file of rows to an inbox and lets a job catch up with the inbox."""
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def add_and_catch_up(job, rows):
+        name = f"{len(list(inbox.iterdir()))}.parquet"
+        pq.write_table(tables.as_table(job.reads, rows), inbox / name)
+        return job.catch_up(open_feed(spark, job.reads, str(inbox), 1))
+
+    return add_and_catch_up

@@ -9,7 +9,7 @@ from moatwatch.folders import Folder
 from moatwatch.plans.incremental.configuration import ProtectorHistory
 from moatwatch.plans.incremental.history import EventHistory
 from moatwatch.plans.incremental.summaries import DailyRollup
-from moatwatch.sources.store import Snapshot, Store, StoredTable
+from moatwatch.sources.load_folders import LoadFolders, StoredTable, by_hash_of
 from moatwatch.sources.tables import read_exports
 from tests.support import assert_matches_definition, rows_of
 from tests.tables import event, period, protector, rule
@@ -32,7 +32,7 @@ def test_loads_out_of_order_overlapping_and_interrupted(
     exports = read_exports(spark, awkward_dir)
 
     def restarted():
-        return STORED_TABLES[name](spark, str(tmp_path), buckets=3)
+        return STORED_TABLES[name](spark, str(tmp_path))
 
     assert restarted().apply(_only(exports, "export_id % 2 = 0"))
     before = rows_of(restarted().read())
@@ -41,6 +41,8 @@ def test_loads_out_of_order_overlapping_and_interrupted(
         restarted().apply(exports)
     assert rows_of(restarted().read()) == before
 
+    assert restarted().apply(_only(exports, "export_id % 3 = 0"))
+    restarted().compact()
     assert restarted().apply(exports)
     assert not restarted().apply(exports)
     assert_matches_definition(restarted().read(), QUERIES[name], awkward_dir)
@@ -56,8 +58,12 @@ def test_a_fuller_export_replaces_its_day_and_other_days_keep_their_files(spark,
 
     stored = rollup.read().select(F.day("local_day"), "attack_type", "export_id", "num_of_events")
     assert rows_of(stored) == [(4, "new", 2, 2), (5, "kept", 1, 1)]
-    (unchanged,) = files_before & set(rollup.read().inputFiles())
-    assert "20240305" in unchanged
+    files_after = set(rollup.read().inputFiles())
+    (added,) = files_after - files_before
+    assert files_before < files_after and "local_day=2024-03-04" in added
+    rollup.compact()
+    compacted = spark.read.parquet(*rollup.read().inputFiles())
+    assert rows_of(compacted.select("attack_type")) == [("kept",), ("new",)]
 
 
 def test_history_keeps_true_repeats_and_quarantines_what_it_cannot_place(spark, data, tmp_path):
@@ -93,47 +99,54 @@ def test_a_later_load_closes_a_run_and_a_late_one_splits_it(spark, data, tmp_pat
     assert runs_after("export_id = 2")[:3] == [(1, 2, "on"), (2, 3, "off"), (3, 4, "on")]
 
 
-def test_of_two_writers_the_second_fails_and_its_files_are_listed_as_unused(spark, tmp_path):
-    table, store = StoredTable("numbers", "id bigint"), Store(spark, str(tmp_path))
-    with pytest.raises(FileExistsError), store.update() as slow:
-        slow.append(table, spark.range(5))
-        with store.update() as quick:
-            quick.append(table, spark.range(1))
-    assert rows_of(store.read(table)) == [(0,)]
-    (unused,) = store.unused_folders(table)
-    assert spark.read.parquet(unused).count() == 5
-
-
-def test_a_store_keeps_its_buckets_and_rewrites_only_those_touched(spark, tmp_path):
-    table = StoredTable("numbers", "id bigint", bucket_by="id")
-    with Store(spark, str(tmp_path), buckets=4).update() as tables:
-        tables.append(table, spark.range(100))
-    reopened = Store(spark, str(tmp_path), buckets=7)
-    with reopened.update() as tables:
-        tables.upsert(table, spark.range(1), ["id"])
-    assert reopened.read(table).count() == 100
-    assert len(reopened.unused_folders(table)) == 1
+def test_a_load_of_the_history_opens_no_file_of_another_application(spark, data, tmp_path):
+    meta = [period(1, "shop"), period(2, "blog"), period(3, "blog")]
+    protectors = [protector("http", export_id=export_id) for export_id in (1, 2, 3)]
+    exports = read_exports(spark, data(protectors=protectors, meta=meta))
+    history = ProtectorHistory(spark, str(tmp_path))
+    history.apply(_only(exports, "export_id = 1"))
+    for path in tmp_path.glob("protector_*/**/*.parquet"):
+        path.write_text("made unreadable for the test")
+    assert history.apply(_only(exports, "export_id = 2")) and history.apply(exports)
 
 
-def test_many_small_appends_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("moatwatch.sources.store.MAX_FOLDERS_PER_LEVEL", 2)
-    table, store = StoredTable("numbers", "id bigint"), Store(spark, str(tmp_path))
-    for number in range(3):
-        with store.update() as tables:
-            assert rows_of(tables.append(table, spark.range(number, number + 1))) == [(number,)]
-    assert rows_of(store.read(table)) == [(0,), (1,), (2,)]
-    assert len({path.rpartition("/")[0] for path in store.read(table).inputFiles()}) == 1
+def test_of_two_writers_the_second_fails_and_its_files_are_listed_as_unused(spark, tmp_path):
+    table, folders = StoredTable("numbers", "id bigint"), LoadFolders(spark, str(tmp_path))
+    with pytest.raises(FileExistsError), folders.load() as slow:
+        slow.write(table, spark.range(5))
+        with folders.load() as quick:
+            quick.write(table, spark.range(1))
+    assert rows_of(folders.read(table)) == [(0,)]
+    (unused,) = folders.unused_folders(table)
+    assert spark.read.parquet(unused).count() == 5
 
 
-def test_compaction_combines_rows_and_leaves_older_levels_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("moatwatch.sources.store.MAX_FOLDERS_PER_LEVEL", 2)
-    table = StoredTable("total", "n bigint", combine=lambda rows: rows.agg(F.sum("n").alias("n")))
-    store = Store(spark, str(tmp_path))
-    for _ in range(7):
-        with store.update() as tables:
-            tables.append(table, spark.range(1, 2).toDF("n"))
-    assert rows_of(store.read(table)) == [(7,)]
-    assert rows_of(spark.read.parquet(*store.read(table).inputFiles())) == [(1,), (3,), (3,)]
+def test_a_table_is_plain_partitioned_parquet(spark, tmp_path):
+    table = StoredTable("numbers", "id bigint", by_hash_of("id", 4))
+    folders = LoadFolders(spark, str(tmp_path))
+    for numbers in (spark.range(60), spark.range(0), spark.range(60, 100)):
+        with folders.load() as load:
+            assert rows_of(load.write(table, numbers)) == rows_of(numbers)
+    plain = spark.read.parquet(str(tmp_path / "numbers"))
+    assert rows_of(plain.select("id")) == rows_of(folders.read(table)) == rows_of(spark.range(100))
+    near_zero = rows_of(folders.read(table, table.split.touched_by(spark.range(1))))
+    assert (0,) in near_zero and len(near_zero) < 50
+
+
+def test_compaction_combines_the_finished_loads_while_another_is_written(spark, tmp_path):
+    total = StoredTable("total", "id bigint", combine=lambda rows: rows.groupBy().sum().toDF("id"))
+    last = StoredTable("last", "id bigint", is_rewritten=True)
+    folders = LoadFolders(spark, str(tmp_path))
+    for number in range(1, 5):
+        with folders.load() as load:
+            for table in (total, last):
+                load.write(table, spark.range(number, number + 1))
+            if number == 4:
+                folders.compact([total, last])
+                assert rows_of(folders.read(last)) == [(3,)]
+    assert list(map(rows_of, folders.read_together(total, last))) == [[(10,)], [(4,)]]
+    assert rows_of(spark.read.parquet(*folders.read(total).inputFiles())) == [(4,), (6,)]
+    assert len(folders.unused_folders(total)) == 3
 
 
 @pytest.mark.parametrize(
@@ -153,15 +166,15 @@ def test_a_small_load_into_a_large_store_writes_few_rows(spark, data, tmp_path,
         rules=[rule("http", "scan", export_id=export_id) for export_id in owners],
         protectors=[protector("http", str(n < 300), export_id=n) for n in owners],
     )
-    exports, job = read_exports(spark, folder), STORED_TABLES[name](spark, str(tmp_path), buckets=2)
+    exports, job = read_exports(spark, folder), STORED_TABLES[name](spark, str(tmp_path))
     job.apply(_only(exports, "export_id < 300"))
     before, read = set(tmp_path.rglob("*.parquet")), set()
 
-    def noting(tables, table, *parts, original=Snapshot.read):
+    def noting(folders, table, *subfolders, original=LoadFolders.read):
         read.add(table.name)
-        return original(tables, table, *parts)
+        return original(folders, table, *subfolders)
 
-    monkeypatch.setattr(Snapshot, "read", noting)
+    monkeypatch.setattr(LoadFolders, "read", noting)
     job.apply(_only(exports, "export_id >= 300"))
     written = sum(pq.read_metadata(f).num_rows for f in set(tmp_path.rglob("*.parquet")) - before)
     assert written <= 4 * 5

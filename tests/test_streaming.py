@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,26 +10,12 @@ from moatwatch.folders import Folder
 from moatwatch.sources.tables import read_exports, table_path
 from moatwatch.streaming.alerts import AttackWaves, BurstAlerts
 from moatwatch.streaming.dedup import DistinctEvents
-from moatwatch.streaming.feeds import open_feed, replay
+from moatwatch.streaming.feeds import replay
 from moatwatch.streaming.jobs import LiveTable
 from moatwatch.streaming.timelines import DailyTopIps
 from moatwatch.workspace import shared_folder
 from tests.support import assert_matches_definition, facts, rows_of
-from tests.tables import as_table, event, instant, read_rows
-
-
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Adds a file of rows to an inbox and lets a job catch up with the inbox."""
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-
-    def add_and_catch_up(job, rows):
-        name = f"{len(list(inbox.iterdir()))}.parquet"
-        pq.write_table(as_table(job.reads, rows), inbox / name)
-        return job.catch_up(open_feed(spark, job.reads, str(inbox), 1))
-
-    return add_and_catch_up
+from tests.tables import event, instant, read_rows
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -44,16 +29,21 @@ def test_restarts_neither_lose_nor_double_rows(
         publish(*arguments)
         raise OSError("stopped before Spark could note the batch as done")
 
-    monkeypatch.setattr("moatwatch.sources.store.CORES_PER_BUCKET", 1)
     rows = read_rows(awkward_dir, STREAMS[name].reads)
+    first, second = rows[::2], rows[1::2]
+    if order := STREAMS[name].arrival_order:
+        ranks = f"SELECT seq, row_number() OVER (ORDER BY {order}) FROM typed_events"
+        rank = dict(facts(awkward_dir, ranks))
+        rows.sort(key=lambda row: rank[row["seq"]])
+        first, second = rows[: len(rows) // 2], rows[len(rows) // 2 :]
     if issubclass(STREAMS[name], LiveTable):
         stopped = pytest.raises(StreamingQueryException, match="stopped")
         with monkeypatch.context() as patch, stopped:
             patch.setattr(Folder, "publish_text", publish_and_stop)
-            deliver(restarted(), rows[::2])
+            deliver(restarted(), first)
     else:
-        deliver(restarted(), rows[::2])
-    assert_matches_definition(deliver(restarted(), rows[1::2]), QUERIES[name], awkward_dir)
+        deliver(restarted(), first)
+    assert_matches_definition(deliver(restarted(), second), QUERIES[name], awkward_dir)
 
 
 def test_a_late_event_joins_two_waves(spark, tmp_path, deliver):
@@ -64,6 +54,14 @@ def test_a_late_event_joins_two_waves(spark, tmp_path, deliver):
     ]
 
 
+def test_a_batch_of_waves_opens_no_file_of_distant_exports(spark, tmp_path, deliver):
+    job = AttackWaves(spark, str(tmp_path / "job"), min_events=1)
+    deliver(job, [event(0)])
+    for path in tmp_path.glob("job/tables/wave_slots/**/*.parquet"):
+        path.write_text("made unreadable for the test")
+    assert deliver(job, [event(0, export_id=1000)]).count() == 2
+
+
 @pytest.mark.parametrize(("job_type", "rows_per_burst"), [(BurstAlerts, 5), (DistinctEvents, 1)])
 def test_rows_count_however_late(spark, tmp_path, deliver, job_type, rows_per_burst):
     job = job_type(spark, str(tmp_path / "job"))
