@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 from moatwatch.functions import csv_text
 from moatwatch.sources.layout import HEADERS
 
+# A longer record is taken to lie between two stray quotes. It would have to fit into one task.
+MAX_RECORD_BYTES = 64 * 1024 * 1024
+
+QUOTE_FAULTS = ("open_quote", "overlong_record")
+FAULTS = ("missing_headers", *QUOTE_FAULTS)
+
 
 def with_layout(files: DataFrame, header_record: Column, listed: Column) -> DataFrame:
     """Add what each file's header says about the ``listed`` headers.
@@ -48,6 +54,7 @@ def text_layouts(files: DataFrame, listed: Column) -> DataFrame:
     files = files.withColumn("open_quote", csv_text.ends_inside_quotes(last)).withColumn(
         "records", F.when(F.col("open_quote"), without_last).otherwise(records)
     )
+    files = files.withColumn("overlong_record", F.lit(False))
     return with_layout(files, F.get("records", 0), listed)
 
 
@@ -65,15 +72,18 @@ def text_records(files: DataFrame) -> DataFrame:
 def file_fault() -> Column:
     """Why a file cannot be loaded, or null if it can."""
     lacks = F.concat(F.lit("lacks "), F.array_join("missing_headers", ", "))
-    never_closed = "has a quote that is never closed"
-    return F.when(F.col("open_quote"), never_closed).when(F.size("missing_headers") > 0, lacks)
+    return (
+        F.when(F.col("open_quote"), "has a quote that is never closed")
+        .when(F.col("overlong_record"), f"has a record of over {MAX_RECORD_BYTES} bytes in quotes")
+        .when(F.size("missing_headers") > 0, lacks)
+    )
 
 
 def bind_records(records: DataFrame, kind: str) -> DataFrame:
     """The raw table of a kind, from records that carry their file's layout.
 
     An empty cell is ``''`` and a cell that a short record lacks is null. Unlisted columns are kept
-    in ``extras``, and ``missing_headers`` and ``open_quote`` repeat the faults of the file.
+    in ``extras``, and the columns ``FAULTS`` repeat those of the file.
     """
 
     def cell(position: Column) -> Column:
@@ -88,6 +98,5 @@ def bind_records(records: DataFrame, kind: str) -> DataFrame:
         "export_id",
         *(cell(F.get("positions", index)).alias(column) for index, column in listed),
         F.transform("extra_columns", extra).alias("extras"),
-        "missing_headers",
-        "open_quote",
+        *FAULTS,
     )

@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moatwatch.folders import Folder
 from moatwatch.operators.ranking import top_rows
+from moatwatch.session import shuffle_partitions
 from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.layout import FILE_NAMES, KINDS
-from moatwatch.sources.manifest import write_files
 from moatwatch.sources.tables import read_deliveries
 from moatwatch.workspace import new_folder
 
@@ -23,17 +22,17 @@ def is_file_of(*kinds: str) -> Column:
 
 
 def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
-    """Write the current files to ``<path>/<export_id>/<file_name>``, where the CSV jobs read them.
+    """Write each current file to ``<path>/export_id=<id>/file_name=<name>``, for the CSV jobs.
 
-    Any name but the four known ones could point anywhere, and becomes ``stray-<file_id>``.
+    Any name but the four known ones becomes ``stray-<file_id>``. Every file gains a last line feed,
+    which changes none of its records.
     """
-    folder = Folder(deliveries.sparkSession, path)
-    folder.create()
     stray_name = F.format_string("stray-%d", "file_id")
-    name = F.when(is_file_of(*KINDS), F.col("file_name")).otherwise(stray_name)
-    target = F.format_string("%s/%s/%s", F.lit(folder.locate()), "export_id", name).alias("path")
-    content = F.col("csv_text").cast("binary").alias("content")
-    write_files(current_files(deliveries).select(target, content))
+    name = F.when(is_file_of(*KINDS), F.col("file_name")).otherwise(stray_name).alias("file_name")
+    # The number of partitions is fixed because the cost lies in the files, not in their bytes.
+    spread = deliveries.repartition(shuffle_partitions(deliveries.sparkSession), "export_id")
+    files = current_files(spread).select("export_id", name, "csv_text")
+    files.write.partitionBy("export_id", "file_name").text(path)
 
 
 def unpacked(spark: SparkSession, data_dir: str, *kinds: str) -> ExportFolders:

@@ -1,35 +1,36 @@
 """Exports as the firewall hands them over: one folder each, with four CSV files."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property, reduce
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moatwatch.folders import Folder
+from moatwatch.folders import Folder, listed_files
 from moatwatch.operators.joins import lookup
 from moatwatch.session import batched_listing
 from moatwatch.sources import csv_files
 from moatwatch.sources.large_csv import assemble_records
 from moatwatch.sources.layout import FILE_NAMES, HEADERS
-from moatwatch.sources.manifest import list_files, read_files
 from moatwatch.workspace import stage
 
-LARGE_FILES_PER_SCAN = 10_000
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+_WRITTEN_BY_SPARK = r"\Aexport_id=([^/]+)/file_name=([^/]+)/part-[^/]+\z"
+
 
 class ExportFolders:
-    """Reads the export files in a folder and in all folders below it.
+    """Reads the export files in a folder and in all folders below it, with Spark's file sources.
 
     An export's id is the path of its folder below the top one, or else the top folder's own name,
     cast to ``id_type``. A value of ``file_names`` with a slash in it is the path of one file that
-    all exports share.
+    all exports share. Spark cannot name the files that it writes, so the one part in a folder
+    ``export_id=7/file_name=rules.csv`` stands for ``7/rules.csv``.
 
     A file of up to ``whole_file_limit`` bytes is parsed in one piece, with no shuffle. A larger one
-    is split among tasks, even if its cells hold line breaks. Both ways give the same records.
+    is split among tasks, even if its cells hold line breaks. Both ways give the same records. Files
+    are picked by their names and sizes in Spark's listing, so no other file is opened.
     """
 
     def __init__(
@@ -45,100 +46,114 @@ class ExportFolders:
         self._top = Folder(spark, path).locate().rstrip("/")
         self._id_type = id_type
         self._is_large = F.col("size") > min(whole_file_limit, MAX_WHOLE_FILE_BYTES)
+        names = self.file_names.values()
+        self._shared = {name: Folder(spark, name).locate() for name in names if "/" in name}
+        self._scans: dict[tuple, DataFrame] = {}
         self._small: dict[str, DataFrame] = {}
-        self._large: dict[str, tuple[DataFrame, DataFrame]] = {}
+        self._large: dict[str, tuple[DataFrame, DataFrame] | None] = {}
 
     @cached_property
     def listing(self) -> DataFrame:
-        """``export_id``, ``file_name``, ``path`` and ``size`` of every file, empty ones included.
+        """``export_id``, ``file_name`` and ``path`` of every file, empty ones included.
 
         Strays are listed too, so that a folder with nothing else shows as an incomplete export.
         Only those that lie next to the exports, in the top folder, belong to none.
         """
-        below_top = F.substr("path", F.lit(len(self._top) + 2))
-        folder, name = (F.regexp_extract(below_top, r"(?s)(?:(.*)/)?(.*)", part) for part in (1, 2))
-        export_id = F.when(folder != "", folder).otherwise(self._top.rpartition("/")[2])
-        names = list(self.file_names.values())
-        shared = {each: Folder(self._spark, each) for each in names if "/" in each}
+        paths = listed_files(self._scan(_whole_files, self._top)).select(_decoded(F.col("uri")))
+        folder, name = self._folder_and_name()
         own = (
-            list_files(self._spark, self._top)
-            .where(name.isin(names) | (folder != ""))
-            .where(~F.col("path").isin([file.locate() for file in shared.values()]))
-            .select(export_id.cast(self._id_type), name, "path", "size")
-            .toDF("export_id", "file_name", "path", "size")
+            paths.where(name.isin(*self.file_names.values()) | (folder != ""))
+            .where(~F.col("path").isin(*self._shared.values()))
+            .select(self._export_id(), name.alias("file_name"), "path")
         )
-        exports = own.select("export_id").distinct()
-        lent = (exports.select("export_id", *_entry(each, file)) for each, file in shared.items())
-        return reduce(DataFrame.union, lent, own)
+        return reduce(DataFrame.union, self._lent_to(own.select("export_id").distinct()), own)
 
     def files(self, kind: str) -> DataFrame:
-        """The listing of one kind of file, with ``missing_headers`` and ``open_quote``."""
-        findings = ["export_id", "missing_headers", "open_quote"]
+        """The listing of one kind of file, with the faults of each."""
+        findings = ["export_id", *csv_files.FAULTS]
         layouts = self._small_layouts(kind).select(findings)
-        if self._has_large(kind):
-            layouts = layouts.union(self._read_large(kind)[1].select(findings))
-        return self._listed(kind).drop("size").join(layouts, "export_id")
+        if large := self._read_large(kind):
+            layouts = layouts.union(large[1].select(findings))
+        # Spark lists an empty file but does not read it.
+        all_missing = F.coalesce("missing_headers", F.lit(sorted(HEADERS[kind])))
+        files = self._listed(kind).join(layouts, "export_id", "left")
+        return files.withColumn("missing_headers", all_missing).fillna(False)
 
     def records(self, kind: str) -> DataFrame:
         """The raw table of a kind, with ``extras`` and the faults of each record's file."""
         records = csv_files.text_records(self._small_layouts(kind))
-        if self._has_large(kind):
-            large, layouts = self._read_large(kind)
-            body = large.where(csv_files.is_body())
-            records = records.unionByName(lookup(body, layouts, ["export_id"]))
+        if large := self._read_large(kind):
+            body = large[0].where(csv_files.is_body())
+            records = records.unionByName(lookup(body, large[1], ["export_id"]))
         return csv_files.bind_records(records, kind)
 
+    def _folder_and_name(self) -> list[Column]:
+        below_top = F.substr("path", F.lit(len(self._top) + 2))
+        plain = F.regexp_replace(below_top, _WRITTEN_BY_SPARK, "$1/$2")
+        return [F.regexp_extract(plain, r"(?s)(?:(.*)/)?(.*)", part) for part in (1, 2)]
+
+    def _export_id(self) -> Column:
+        folder, _ = self._folder_and_name()
+        export_id = F.when(folder != "", folder).otherwise(self._top.rpartition("/")[2])
+        return export_id.cast(self._id_type).alias("export_id")
+
+    def _lent_to(self, exports: DataFrame) -> list[DataFrame]:
+        """The listing of each shared file for these exports."""
+        return [
+            exports.withColumns({"file_name": F.lit(name), "path": F.lit(path)})
+            for name, path in self._shared.items()
+        ]
+
     def _listed(self, kind: str) -> DataFrame:
         return self.listing.where(F.col("file_name") == self.file_names[kind])
 
-    @cached_property
-    def _names_of_large_files(self) -> set[str]:
-        is_known = F.col("file_name").isin(*self.file_names.values())
-        names = self.listing.where(self._is_large & is_known).select("file_name").distinct()
-        return {name for (name,) in names.collect()}
-
-    def _has_large(self, kind: str) -> bool:
-        return self.file_names[kind] in self._names_of_large_files
+    def _scan(self, source: Callable[[SparkSession, str], DataFrame], root: str) -> DataFrame:
+        """A folder is listed only once, however many kinds of file are read from it."""
+        if (source, root) not in self._scans:
+            with batched_listing(self._spark):
+                self._scans[source, root] = source(self._spark, root)
+        return self._scans[source, root]
+
+    def _of_kind(self, kind: str, source: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        name = self.file_names[kind]
+        if name in self._shared:
+            return self._scan(source, self._shared[name])
+        return self._scan(source, self._top).where(self._folder_and_name()[1] == name)
+
+    def _with_export(self, kind: str, rows: DataFrame) -> DataFrame:
+        """The rows of files with the ``export_id`` in place of the ``path``."""
+        if self.file_names[kind] in self._shared:
+            return lookup(self._listed(kind).drop("file_name"), rows, ["path"]).drop("path")
+        return rows.select(self._export_id(), "*").drop("path")
 
     def _small_layouts(self, kind: str) -> DataFrame:
         if kind not in self._small:
-            files = read_files(self._listed(kind).where(~self._is_large)["export_id", "path"])
-            texts = files.select("export_id", F.col("content").cast("string").alias("csv_text"))
-            self._small[kind] = csv_files.text_layouts(texts, F.lit(list(HEADERS[kind])))
+            texts = self._of_kind(kind, _whole_files).where(~self._is_large).drop("size")
+            layouts = csv_files.text_layouts(texts, F.lit(list(HEADERS[kind])))
+            self._small[kind] = self._with_export(kind, layouts)
         return self._small[kind]
 
-    def _read_large(self, kind: str) -> tuple[DataFrame, DataFrame]:
-        """The records and layouts of a kind's large files, scanned in groups of a bounded size."""
+    def _read_large(self, kind: str) -> tuple[DataFrame, DataFrame] | None:
+        """The records and the layouts of a kind's large files, if it has any."""
         if kind not in self._large:
-            files = self._listed(kind).where(self._is_large)
-            paths = (path for (path,) in files.select("path").distinct().toLocalIterator())
-            groups = iter(lambda: list(islice(paths, LARGE_FILES_PER_SCAN)), [])
-            records = reduce(DataFrame.union, (assemble_records(self._lines(g)) for g in groups))
-            owners = files.select("export_id", _without_scheme(F.col("path")).alias("file"))
-            records = lookup(records, owners, ["file"]).drop("file")
-            ends = (
-                records.where("seq = 0 OR record IS NULL")
-                .unionByName(owners.drop("file"), allowMissingColumns=True)
-                .groupBy("export_id")
-                .agg(
-                    F.max("record").alias("header"),
-                    (F.count("seq") > F.count("record")).alias("open_quote"),
-                )
-            )
-            layouts = csv_files.with_layout(ends, F.col("header"), F.lit(list(HEADERS[kind])))
-            self._large[kind] = records, stage(layouts.drop("header"))
+            large = self._of_kind(kind, _whole_files).where(self._is_large)
+            self._large[kind] = None if large.isEmpty() else self._assembled(kind)
         return self._large[kind]
 
-    def _lines(self, paths: list[str]) -> DataFrame:
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-        with batched_listing(self._spark):
-            lines = self._spark.read.text(literal_paths, lineSep="\n")
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return lines.select(
-            _without_scheme(path).alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
-            F.monotonically_increasing_id().alias("line_id"),
+    def _assembled(self, kind: str) -> tuple[DataFrame, DataFrame]:
+        records = assemble_records(self._of_kind(kind, _lines).where(self._is_large).drop("size"))
+        paths = self._of_kind(kind, _whole_files).where(self._is_large).select("path")
+        flags = (F.bool_or(name).eqNullSafe(True).alias(name) for name in csv_files.QUOTE_FAULTS)
+        ends = (
+            records.where("seq = 0 OR record IS NULL")
+            .unionByName(paths, allowMissingColumns=True)
+            .groupBy("path")
+            .agg(F.max("record").alias("header"), *flags)
+        )
+        layouts = csv_files.with_layout(ends, F.col("header"), F.lit(list(HEADERS[kind])))
+        return (
+            self._with_export(kind, records.drop(*csv_files.QUOTE_FAULTS)),
+            stage(self._with_export(kind, layouts.drop("header"))),
         )
 
 
@@ -148,20 +163,35 @@ class SingleExport(ExportFolders):
     def __init__(self, spark: SparkSession, export_id: int, paths: Mapping[str, str]):
         super().__init__(spark, next(iter(paths.values())))
         self.export_id = export_id
-        self._files = {FILE_NAMES[kind]: Folder(spark, path) for kind, path in paths.items()}
+        self._shared = {FILE_NAMES[kind]: Folder(spark, paths[kind]).locate() for kind in paths}
 
     @cached_property
     def listing(self) -> DataFrame:
         export = self._spark.range(self.export_id, self.export_id + 1, 1, 1).toDF("export_id")
-        entries = (export.select("*", *_entry(name, file)) for name, file in self._files.items())
-        return reduce(DataFrame.union, entries)
+        return reduce(DataFrame.union, self._lent_to(export))
+
+
+def _whole_files(spark: SparkSession, root: str) -> DataFrame:
+    files = spark.read.load(_literal(root), "binaryFile", recursiveFileLookup=True)
+    return files.select(*_path_and_size(), F.col("content").cast("string").alias("csv_text"))
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    lines = spark.read.text(_literal(root), lineSep="\n", recursiveFileLookup=True)
+    block = F.col("_metadata.file_block_start").alias("block")
+    return lines.select(*_path_and_size(), block, F.col("value").alias("line"))
+
+
+def _path_and_size() -> list[Column]:
+    return [_decoded(F.col("_metadata.file_path")), F.col("_metadata.file_size").alias("size")]
 
 
-def _entry(name: str, file: Folder) -> list[Column]:
-    cells = {"file_name": name, "path": file.locate(), "size": file.measure()[1]}
-    return [F.lit(cell).alias(column) for column, cell in cells.items()]
+def _literal(path: str) -> str:
+    """The path with nothing in it that a reader would take for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _without_scheme(path: Column) -> Column:
-    """The same for ``file:/a`` and ``file:///a``."""
-    return F.regexp_replace(path, r"\A[^:]+:/+", "")
+def _decoded(uri: Column) -> Column:
+    """The ``path`` as Hadoop prints it: with no escapes, and ``file:/a`` for ``file:///a``."""
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, r"\A([^:/]+):///", "$1:/").alias("path")

@@ -11,27 +11,29 @@ from pyspark.sql import functions as F
 from moatwatch.functions.csv_text import ends_inside_quotes
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import last_rows
+from moatwatch.sources import csv_files
 from moatwatch.workspace import stage
 
-_BLOCK = ("file", "block")
+_BLOCK = ("path", "block")
 
 # For a block that begins outside or inside quotes: is a cell open, and how many records are done?
 _PROGRESS = ("open_if_outside", "open_if_inside", "done_if_outside", "done_if_inside")
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
-    """``file``, ``seq`` and ``record``, where ``seq`` 0 is the header.
+    """``path``, ``seq`` and ``record``, where ``seq`` 0 is the header.
 
-    ``lines`` holds each ``file`` cut at line feeds, in order of ``block`` and ``line_id``. A record
-    with a quote that is never closed is null.
+    ``lines`` is a scan of files cut at line feeds, with the start of each line's ``block``. A
+    record is null if it has an ``open_quote``, or if it has several lines and is an
+    ``overlong_record``.
     """
-    progress = stage(_with_progress(lines))
+    progress = stage(_with_progress(lines.withColumn("line_id", F.monotonically_increasing_id())))
     begins_inside = F.col("begins_inside")
     is_open = F.when(begins_inside, F.col("open_if_inside")).otherwise(F.col("open_if_outside"))
     was_open = F.when(begins_inside, F.col("was_if_inside")).otherwise(F.col("was_if_outside"))
     done = F.when(begins_inside, F.col("done_if_inside")).otherwise(F.col("done_if_outside"))
     placed = lookup(progress, stage(_block_starts(progress)), _BLOCK).select(
-        "file",
+        "path",
         (F.col("done_before") + done - (~is_open).cast("int")).alias("seq"),
         F.struct("block", "line_id", "line").alias("piece"),
         (is_open | was_open).alias("is_partial"),
@@ -39,15 +41,19 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     )
     one_line = placed.where(~F.col("is_partial") & ~_is_empty(F.col("piece.line")))
     pieces = F.sort_array(F.collect_list("piece"))["line"]
-    record, partial = ["file", "seq"], placed.where("is_partial")
-    is_endless = F.every("is_open").alias("is_endless")
-    endless = stage(partial.groupBy(record).agg(is_endless).where("is_endless").select(record))
-    several_lines = lookup(partial, endless, record, "left_anti").groupBy(record)
+    record, partial = ["path", "seq"], placed.where("is_partial")
+    is_endless, size = F.every("is_open"), F.sum(F.octet_length("piece.line") + 1)
+    is_overlong = ~is_endless & (size > csv_files.MAX_RECORD_BYTES)
+    measured = partial.groupBy(record).agg(is_endless, is_overlong)
+    broken = measured.toDF(*record, *csv_files.QUOTE_FAULTS).where("open_quote OR overlong_record")
+    broken = stage(broken)
+    several_lines = lookup(partial, broken, record, "left_anti").groupBy(record)
     return (
-        one_line.select("file", "seq", "piece.line")
+        one_line.select("path", "seq", "piece.line")
         .unionByName(several_lines.agg(F.array_join(pieces, "\n").alias("line")))
-        .unionByName(endless, allowMissingColumns=True)
-        .select("file", "seq", F.regexp_replace("line", r"\r\z", "").alias("record"))
+        .unionByName(broken, allowMissingColumns=True)
+        .withColumn("record", F.regexp_replace("line", r"\r\z", ""))
+        .drop("line")
     )
 
 
@@ -98,7 +104,7 @@ def _with_progress(lines: DataFrame) -> DataFrame:
 
 def _block_starts(progress: DataFrame) -> DataFrame:
     """For each block, whether it begins inside quotes and how many records end before it."""
-    in_file = Window.partitionBy("file").orderBy("block")
+    in_file = Window.partitionBy("path").orderBy("block")
     summaries = last_rows(progress, _BLOCK, "line_id", _PROGRESS).withColumnsRenamed(
         {"open_if_outside": "from_outside", "open_if_inside": "from_inside"}
     )

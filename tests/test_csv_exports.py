@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from moatwatch.session import session_settings
 from moatwatch.sources.deliveries import unpack_deliveries
 from moatwatch.sources.export_folders import ExportFolders, SingleExport
 from moatwatch.sources.layout import FILE_NAMES, HEADERS, KINDS
-from moatwatch.sources.store import Store
+from moatwatch.sources.load_folders import LoadFolders
 from moatwatch.sources.tables import read_deliveries
 from tests.support import assert_matches_definition, assert_same_rows, facts, rows_of
 from tests.tables import as_csv, event, period, read_rows, rule, write_export
@@ -232,11 +233,12 @@ def test_large_files_are_split_among_tasks_even_inside_quoted_cells(spark, tmp_p
     with session_settings(spark, blocks):
         folders = ExportFolders(spark, str(tmp_path), whole_file_limit=1000)
         expected = [row for name in texts for row in CsvFile("rules", texts[name]).records(name)]
-        assert_same_rows(folders.records("rules"), [(*row.values(), False) for row in expected])
+        sound = [(*row.values(), False, False) for row in expected]
+        assert_same_rows(folders.records("rules"), sound)
         assert rows_of(folders.files("rules").select("missing_headers")) == [((),)] * 3
 
 
-def test_small_and_large_files_give_the_same_records_and_faults(spark, tmp_path, monkeypatch):
+def test_small_and_large_files_give_the_same_records_and_faults(spark, tmp_path):
     header, line = "name,mode,protector,enabled", "a,count,http,True"
     # Made-up files with odd beginnings and ends.
     texts = {
@@ -250,7 +252,6 @@ def test_small_and_large_files_give_the_same_records_and_faults(spark, tmp_path,
     }
     for name, text in texts.items():
         write_export(tmp_path / "in" / name, rules=text)
-    monkeypatch.setattr("moatwatch.sources.export_folders.LARGE_FILES_PER_SCAN", 4)
     small, large = (
         ExportFolders(spark, str(tmp_path / "in"), whole_file_limit=limit) for limit in (10**6, 0)
     )
@@ -279,21 +280,57 @@ def test_the_file_check_ignores_a_byte_order_mark(spark, data):
     assert queries.export_file_check(spark, folder).where("status = 'ok'").count() == 1
 
 
-def test_thousands_of_folders_are_listed_with_their_empty_files(spark, tmp_path):
+def test_thousands_of_folders_are_listed_with_their_empty_files(spark, tmp_path, capsys):
     files_by_turn = [("events.csv", as_csv("events", [event()])), ("events.csv", ""), ("stray", "")]
     for export_id in range(3000):
         name, text = files_by_turn[export_id % 3]
         (tmp_path / str(export_id)).mkdir()
         (tmp_path / str(export_id) / name).write_text(text)
     folders = ExportFolders(spark, str(tmp_path), id_type="bigint")
-    listed = folders.listing.groupBy(F.col("export_id") % 3, "file_name", F.col("size") > 0).count()
-    assert rows_of(listed) == [
-        (0, "events.csv", True, 1000),
-        (1, "events.csv", False, 1000),
-        (2, "stray", False, 1000),
+    files = folders.listing.join(folders.files("events"), folders.listing.columns, "left")
+    listed = files.groupBy(F.col("export_id") % 3, "file_name", F.array_size("missing_headers"))
+    assert rows_of(listed.count()) == [
+        (0, "events.csv", 0, 1000),
+        (1, "events.csv", 7, 1000),
+        (2, "stray", None, 1000),
     ]
     records = folders.records("events")
-    assert records.count() == 1000 and len(records.inputFiles()) < 10
+    records.explain()
+    plan = capsys.readouterr().out
+    assert records.count() == 1000
+    assert "FileScan binaryFile" in plan and not re.search("Arrow|Python|Exchange", plan)
+
+
+def test_all_steps_work_on_a_path_that_only_hadoop_can_open(spark, awkward_dir, tmp_path):
+    mount = "fs.viewfs.mounttable.exports.link./disk"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    unpack_deliveries(read_deliveries(spark, awkward_dir), "viewfs://exports/disk/in [1]")
+    summaries = run_report_job(
+        spark,
+        "viewfs://exports/disk/in [1]",
+        "viewfs://exports/disk/out",
+        user_agents=True,
+        id_type="bigint",
+    )
+    assert_matches_definition(summaries, report.report_job, awkward_dir)
+    split = ExportFolders(spark, "viewfs://exports/disk/in [1]", FILE_NAMES, "bigint", 600)
+    config = files.ingest_config(split, "viewfs://exports/disk/out")
+    assert_matches_definition(config, queries.config_csv_ingest, awkward_dir)
+
+
+def test_a_file_with_two_stray_quotes_far_apart_is_set_aside(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("moatwatch.sources.csv_files.MAX_RECORD_BYTES", 2000)
+    line = "a,count,http,True\n"
+    # Made-up files in which two names each begin with a stray quote.
+    for name, distance in (("near", 50), ("far", 500)):
+        text = f'name,mode,protector,enabled\n{line * 99}"{line * distance}"{line * 99}'
+        write_export(tmp_path / name, rules=text)
+    folders = ExportFolders(spark, str(tmp_path), whole_file_limit=1000)
+    assert rows_of(files.rejected_files(folders, ["rules"])["export_id", "reason"]) == [
+        ("far", "has a record of over 2000 bytes in quotes")
+    ]
+    accepted = files.accepted_records(folders, "rules").groupBy("export_id").count()
+    assert rows_of(accepted) == [("near", 198)]
 
 
 def test_a_rerun_renews_all_its_datasets_and_touches_no_others(spark, tmp_path):
@@ -315,18 +352,18 @@ def test_a_rollout_of_files_from_anywhere_is_previewed_anew_each_time(spark, tmp
     write_export(tmp_path / "in" / "2", rules="name\nscan")
     paths = {"protectors": tmp_path / "in" / "1" / "protectors.csv", "rules": tmp_path / "new.txt"}
     folders = ExportFolders(spark, str(tmp_path / "in"), id_type="bigint")
-    store = Store(spark, str(tmp_path / "out"))
+    output = LoadFolders(spark, str(tmp_path / "out"))
     for name in ("scan", "sqli"):
         text = f"name,mode,protector,enabled,owner\n{name},block_ip,http,True,ops"
         paths["rules"].write_text(text)
         candidate = SingleExport(spark, 9, {kind: str(path) for kind, path in paths.items()})
-        preview = rollout.preview_rollout(folders, candidate, store)
+        preview = rollout.preview_rollout(folders, candidate, output)
     assert rows_of(preview) == [
         (1, "scan", 9, 1, 0, True, False, None, None, None),
         (1, "sqli", 9, 1, 1, False, True, "http", "block_ip", (("owner", "ops"),)),
         (2, "scan", 9, 1, 1, False, False, None, None, None),
     ]
-    assert rows_of(store.read(rollout.REJECTED).drop("path")) == [
+    assert rows_of(output.read(rollout.REJECTED).drop("path")) == [
         (2, "rules.csv", "lacks enabled, mode, protector")
     ]
 
