@@ -21,7 +21,11 @@ from moatwatch.plans.report import queries as report
 from moatwatch.streaming import queries as streaming
 from moatwatch.streaming.alerts import AttackWaves, BurstAlerts, UnblockedAlerts
 from moatwatch.streaming.arrivals import ExportArrivals
+from moatwatch.streaming.ban_commands import BanCommands
+from moatwatch.streaming.ban_list import BanList
 from moatwatch.streaming.dedup import DistinctEvents
+from moatwatch.streaming.escalation import ProbedStrikes
+from moatwatch.streaming.hourly import HourlyCounts
 from moatwatch.streaming.timelines import DailyTopIps, SeverityWindows
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -54,4 +58,8 @@ STREAMS = {
     "stream_burst_alerts": BurstAlerts,
     "stream_attack_waves": AttackWaves,
     "stream_unblocked_alerts": UnblockedAlerts,
+    "stream_late_quarantine": HourlyCounts,
+    "stream_ban_list": BanList,
+    "stream_ban_commands": BanCommands,
+    "stream_probed_strikes": ProbedStrikes,
 }

@@ -69,6 +69,11 @@ def has_known_severity() -> Column:
     return is_one_of(F.col("severity"), SEVERITIES)
 
 
+def is_probe() -> Column:
+    """True if the event's severity is ``info`` or ``low``."""
+    return F.col("severity").isin("info", "low")
+
+
 def is_high() -> Column:
     """True if the event's severity is ``high``."""
     return F.col("severity") == "high"

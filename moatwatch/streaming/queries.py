@@ -5,8 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from moatwatch.sources.tables import read_exports, table_path
 from moatwatch.streaming.alerts import AttackWaves, BurstAlerts, UnblockedAlerts
 from moatwatch.streaming.arrivals import ExportArrivals
+from moatwatch.streaming.ban_commands import BanCommands
+from moatwatch.streaming.ban_list import BanList
 from moatwatch.streaming.dedup import DistinctEvents
-from moatwatch.streaming.feeds import replay
+from moatwatch.streaming.escalation import ProbedStrikes
+from moatwatch.streaming.feeds import replay, replay_in_order
+from moatwatch.streaming.hourly import HourlyCounts
 from moatwatch.streaming.jobs import StreamingJob
 from moatwatch.streaming.timelines import DailyTopIps, SeverityWindows
 from moatwatch.workspace import new_folder, temporary_folders
@@ -14,8 +18,13 @@ from moatwatch.workspace import new_folder, temporary_folders
 
 def _replayed(kind: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
     job = kind.create(spark, new_folder(spark, "stream"), read_exports(spark, data_dir))
+    path = table_path(data_dir, job.reads)
     with temporary_folders():
-        return job.catch_up(replay(spark, job.reads, table_path(data_dir, job.reads)))
+        if job.arrival_order is None:
+            return job.catch_up(replay(spark, job.reads, path))
+        for feed in replay_in_order(spark, path, job.arrival_order):
+            result = job.catch_up(feed)
+        return result
 
 
 def stream_export_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +60,23 @@ def stream_attack_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unblocked_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each high-severity event that no active rule blocks."""
     return _replayed(UnblockedAlerts, spark, data_dir)
+
+
+def stream_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export's hourly attack counts, published once, with the events that came too late."""
+    return _replayed(HourlyCounts, spark, data_dir)
+
+
+def stream_ban_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bans for all applications that expire by themselves and are longer for repeat offenders."""
+    return _replayed(BanList, spark, data_dir)
+
+
+def stream_ban_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commands that ban each offending address at once, and let it in again in time."""
+    return _replayed(BanCommands, spark, data_dir)
+
+
+def stream_probed_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-severity attacks from an address that probed in the five minutes before."""
+    return _replayed(ProbedStrikes, spark, data_dir)
