@@ -30,10 +30,14 @@ def ipv4_text(number: Column) -> Column:
     return F.when(number.isNotNull(), F.concat_ws(".", *octets))
 
 
+def ipv4_size(prefix_length: Column | int) -> Column:
+    """How many addresses a prefix of that length has."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), 32 - F.lit(prefix_length))
+
+
 def ipv4_network(number: Column, prefix_length: Column | int) -> Column:
     """The lowest address of the prefix of that length around the address."""
-    size = F.call_function("shiftleft", F.lit(1).cast("bigint"), 32 - F.lit(prefix_length))
-    return number.bitwiseAND(-size)
+    return number.bitwiseAND(-ipv4_size(prefix_length))
 
 
 def ipv6_full_form(text: Column) -> Column:

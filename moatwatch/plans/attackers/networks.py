@@ -39,15 +39,20 @@ def roll_up_subnets(events: DataFrame) -> DataFrame:
 
 
 def propose_blocklist(events: DataFrame, max_entries: int = 1000) -> DataFrame:
-    """The narrowest IPv4 prefixes that each hold ``1 / max_entries`` of the events on their own.
+    """The narrowest IPv4 prefixes that each hold ``1 / max_entries`` of the events on their own."""
+    per_address = where_parsed(
+        events.groupBy("client_ip").agg(count_events()), "address", ipv4_number(F.col("client_ip"))
+    )
+    return heavy_prefixes(per_address, max_entries)
+
+
+def heavy_prefixes(per_address: DataFrame, max_entries: int = 1000) -> DataFrame:
+    """``propose_blocklist`` from the ``num_of_events`` of each numeric ``address``.
 
     These are the hierarchical heavy hitters: a prefix's ``own_events`` leave out those of longer
     listed prefixes. Only a prefix whose total is heavy can be listed, and there are at most
     ``max_entries`` of those per length, so they can be settled in one row per /8.
     """
-    per_address = where_parsed(
-        events.groupBy("client_ip").agg(count_events()), "address", ipv4_number(F.col("client_ip"))
-    )
     all_events = per_address.agg(F.sum("num_of_events")).scalar()
 
     def is_heavy(count: Column) -> Column:

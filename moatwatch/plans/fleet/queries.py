@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatwatch.plans.fleet import overview, quality, trends
+from moatwatch.plans.fleet import overview, quality, reconciliation, trends
 from moatwatch.sources.tables import read_events, read_exports
+from moatwatch.workspace import new_folder
 
 
 def fleet_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +54,9 @@ def event_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of each application's history that no export covers, or that several do."""
     return quality.coverage(read_exports(spark, data_dir).meta)
+
+
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far overlapping exports of one application agree on the events of the shared stretch."""
+    exports, output_dir = read_exports(spark, data_dir), new_folder(spark, "reconciliation")
+    return reconciliation.reconcile_exports(exports.events, exports.meta, output_dir)
