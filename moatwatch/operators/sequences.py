@@ -43,6 +43,14 @@ class OrderedGroups:
         self._by = list(by)
         self._in_piece = Window.partitionBy(F.xxhash64(*by), *by, "_piece").orderBy(*order)
 
+    def with_piece(self) -> DataFrame:
+        """Add the number of the row's ``piece`` and a ``group_hash``.
+
+        In the order of that hash, only the first and the last group of a piece reach beyond it.
+        """
+        group_hash = F.xxhash64(*self._by).alias("group_hash")
+        return self._rows.select(*self._columns, F.col("_first_piece").alias("piece"), group_hash)
+
     def with_previous(self, *columns: str) -> DataFrame:
         """Add ``prev_<column>`` from the row before in the group, null for its first row."""
         lagged = {f"prev_{name}": F.lag(name).over(self._in_piece) for name in columns}

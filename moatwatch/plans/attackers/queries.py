@@ -2,9 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatwatch.plans.attackers import behaviour, defences, networks, population, ties, tooling
+from moatwatch.plans.attackers import (
+    backtest,
+    behaviour,
+    defences,
+    networks,
+    population,
+    threats,
+    ties,
+    tooling,
+)
 from moatwatch.sources.records import merged_events
 from moatwatch.sources.tables import read_events, read_exports
+from moatwatch.workspace import new_folder
 
 
 def attacker_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +63,26 @@ def blocklist_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.propose_blocklist(read_events(spark, data_dir))
 
 
+def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attacks and bystanders of the last week that a list of earlier prefixes would stop."""
+    return backtest.backtest_blocklist(read_events(spark, data_dir), new_folder(spark, "backtest"))
+
+
+def attacker_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses exceed each one in both high-severity events and exports attacked."""
+    return threats.rank_by_dominance(read_events(spark, data_dir))
+
+
+def attack_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time that an address went from a probe over a trial to a strike within half an hour."""
+    return threats.find_attack_chains(read_events(spark, data_dir))
+
+
+def attacker_threat_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's attacks, weighted by severity and halving in weight with every day."""
+    return threats.score_threats(read_events(spark, data_dir))
+
+
 def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses grouped into campaigns through the rare user agents that they share."""
     return ties.find_campaigns(read_events(spark, data_dir))

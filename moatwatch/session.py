@@ -3,9 +3,11 @@
 The library works in any session: no result depends on the session time zone or on ANSI mode.
 """
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 LOCAL_SETTINGS = {
@@ -28,6 +30,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return builder.config(map={**LOCAL_SETTINGS, **partitions, **(settings or {})}).getOrCreate()
 
 
+def ship_with_tasks(module: str) -> None:
+    """Let tasks carry the code that they run from a module, so executors need not import it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of partitions, for steps whose few bytes hide a lot of work."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
