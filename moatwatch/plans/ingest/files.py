@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.functions import csv_text
+from moatwatch.functions.variants import typed_extras
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.rows import for_each
 from moatwatch.plans.report.protection import PROTECTOR_KEY, decide_protectors
@@ -63,16 +64,22 @@ def accepted_records(folders: ExportFolders, kind: str) -> DataFrame:
 
 
 def ingest_events(
-    folders: ExportFolders, output_dir: str, time_format: str | None = None
+    folders: ExportFolders,
+    output_dir: str,
+    time_format: str | None = None,
+    variant_extras: bool = False,
 ) -> DataFrame:
     """Write the typed ``events`` of all exports, in file order, and return them as written.
 
-    Files with a fault are named in ``rejected_event_files`` instead.
+    Files with a fault are named in ``rejected_event_files`` instead. Unlisted columns are kept in
+    ``extras``: as a list of headers and cells, or with ``variant_extras`` as one typed VARIANT.
     """
     write_dataset(rejected_files(folders, ["events"]), output_dir, "rejected_event_files")
     events = records.typed_events(accepted_records(folders, "events"), time_format).select(
         "export_id", F.col("seq").alias("record_no"), "ts", *records.EVENT_CELLS, "extras"
     )
+    if variant_extras:
+        events = events.withColumn("extras", typed_extras(F.col("extras")))
     return write_dataset(events, output_dir, "events")
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moatwatch.plans.ingest import events, files, readings, recovery
+from moatwatch.plans.ingest import events, extras, files, readings, recovery
+from moatwatch.sources.csv_files import QUOTE_FAULTS
 from moatwatch.sources.deliveries import unpacked
 from moatwatch.sources.tables import read_deliveries, read_events, read_exports
 from moatwatch.workspace import new_folder, temporary_folders
@@ -17,14 +18,22 @@ def export_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered event files by header name, with every cell left as text."""
-    return unpacked(spark, data_dir, "events").records("events").drop("open_quote")
+    return unpacked(spark, data_dir, "events").records("events").drop(*QUOTE_FAULTS)
 
 
 def events_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered event files, whatever their column order, into one typed table."""
-    output_dir = new_folder(spark, "events")
-    with temporary_folders():
-        return files.ingest_events(unpacked(spark, data_dir, "events"), output_dir)
+    return _ingested_events(spark, data_dir)
+
+
+def event_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed fields in the unlisted columns of the event files, and which exports have them."""
+    return extras.list_fields(_ingested_events(spark, data_dir, variant_extras=True))
+
+
+def attacked_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attacks per firewall node and request path, from the event files that name them."""
+    return extras.count_attacked_paths(_ingested_events(spark, data_dir, variant_extras=True))
 
 
 def config_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +121,9 @@ def epoch_event_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's first and last event in epoch microseconds, and the seconds between them."""
     spans = readings.event_spans(read_events(spark, data_dir))
     return spans.select("export_id", "first_micros", "last_micros", "span_seconds")
+
+
+def _ingested_events(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    output_dir = new_folder(spark, "events")
+    with temporary_folders():
+        return files.ingest_events(unpacked(spark, data_dir, "events"), output_dir, **options)
