@@ -10,8 +10,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from moatwatch.catalog import QUERIES, STORED_TABLES, STREAMS
-from moatwatch.functions.times import LOCAL_ZONE
+from moatwatch.functions.times import ANY_ISO, LOCAL_ZONE
 from moatwatch.operators.ranking import TOP_SIZE
+from moatwatch.plans.attackers.backtest import BadPrefixError, backtest_blocklist, read_prefixes
+from moatwatch.plans.fleet.reconciliation import reconcile_exports
 from moatwatch.plans.incremental.retention import EventRetention
 from moatwatch.plans.ingest import events, files
 from moatwatch.plans.ingest.raw_tables import import_exports
@@ -19,6 +21,7 @@ from moatwatch.plans.report.job import run_report_job
 from moatwatch.session import local_session
 from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.layout import FILE_NAMES, MissingColumnsError
+from moatwatch.sources.load_folders import StoringJob
 from moatwatch.sources.sinks import write_dataset
 from moatwatch.sources.tables import read_exports, table_path
 from moatwatch.streaming.feeds import open_feed
@@ -27,6 +30,7 @@ from moatwatch.workspace import temporary_folders
 # Faults of the given paths or their content, which need a message and not a traceback.
 _USAGE_ERRORS = (
     AnalysisException,
+    BadPrefixError,
     FileExistsError,
     FileNotFoundError,
     MissingColumnsError,
@@ -71,20 +75,29 @@ def _parser() -> argparse.ArgumentParser:
 
     load, query = command("load", _load), command("query", _query)
     update, stream = command("update", _update), command("stream", _stream)
+    backtest, reconcile = command("backtest", _backtest), command("reconcile", _reconcile)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     update.add_argument("name", choices=STORED_TABLES)
     stream.add_argument("name", choices=STREAMS)
-    for reads_tables in (load, query, update, stream):
+    for reads_tables in (load, query, update, stream, backtest, reconcile):
         reads_tables.add_argument("data", help="the folder of the waf_*.parquet tables")
         reads_tables.add_argument("output", help="the folder to write in")
     for parses in (*csv_commands, load, update):
-        parses.add_argument("--time-format", metavar="PATTERN", help="for times not in ISO-8601")
+        hint = f"one more spelling of times, or '{ANY_ISO}' for all those of ISO-8601"
+        parses.add_argument("--time-format", metavar="PATTERN", help=hint)
+    for localises in (report, load):
+        localises.add_argument("--zone", default=LOCAL_ZONE, help=f"default: {LOCAL_ZONE}")
+    ingest.add_argument("--variant-extras", action="store_true", help="type the unlisted columns")
+    backtest.add_argument("--prefixes", metavar="FILE", help="a list to try, one prefix per line")
     load.add_argument("--strict", action="store_true", help="fail on any unreadable time")
-    load.add_argument("--zone", default=LOCAL_ZONE, help=f"default: {LOCAL_ZONE}")
     update.add_argument("--loads", type=int, default=1, help="number of steps that each are saved")
-    update.add_argument("--buckets", type=int, help="of a new store; by default one per 8 cores")
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+    compact = command("compact", _compact)
+    live_tables = [name for name, job in STREAMS.items() if issubclass(job, StoringJob)]
+    compact.add_argument("name", choices=[*STORED_TABLES, *live_tables])
+    compact.add_argument("data", help="the folder of the waf_*.parquet tables")
+    compact.add_argument("output", help="the folder that the job writes in")
     command("list", _list)
     return parser
 
@@ -112,6 +125,7 @@ def _report(options: argparse.Namespace) -> int:
         report_format=options.format,
         top_size=options.top,
         time_format=options.time_format,
+        zone=options.zone,
         rule_extras=options.rule_extras,
     )
     counts = dict(summary.groupBy("status").count().collect())
@@ -125,7 +139,7 @@ def _report(options: argparse.Namespace) -> int:
 def _ingest(options: argparse.Namespace) -> None:
     """Load CSV exports into typed tables of events and of configuration."""
     folders = ExportFolders(_session(), options.input, _file_names(options))
-    files.ingest_events(folders, options.output, options.time_format)
+    files.ingest_events(folders, options.output, options.time_format, options.variant_extras)
     files.ingest_config(folders, options.output)
 
 
@@ -146,10 +160,25 @@ def _query(options: argparse.Namespace) -> None:
     write_dataset(QUERIES[options.name](_session(), options.data), options.output, options.name)
 
 
+def _backtest(options: argparse.Namespace) -> None:
+    """Try a block list on the last week, and save its totals and the events that it stops."""
+    spark = _session()
+    prefixes = read_prefixes(spark, options.prefixes) if options.prefixes else None
+    totals = backtest_blocklist(read_exports(spark, options.data).events, options.output, prefixes)
+    write_dataset(totals, options.output, "prefixes")
+
+
+def _reconcile(options: argparse.Namespace) -> None:
+    """Compare overlapping exports, and save their agreement and the events that differ."""
+    exports = read_exports(_session(), options.data)
+    pairs = reconcile_exports(exports.events, exports.meta, options.output)
+    write_dataset(pairs, options.output, "pairs")
+
+
 def _update(options: argparse.Namespace) -> None:
     """Add the new exports of a data folder to a stored table."""
     spark = _session()
-    job = STORED_TABLES[options.name](spark, options.output, options.buckets)
+    job = STORED_TABLES[options.name](spark, options.output)
     job.backfill(read_exports(spark, options.data, options.time_format), options.loads)
     if isinstance(job, EventRetention) and (overdue := job.overdue_folders()):
         print("Earlier runs left these folders of events, which are due for erasure:")
@@ -166,6 +195,18 @@ def _stream(options: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
     else:
         job.catch_up(feed)
+        if job.dropped_as_late:
+            print(f"{job.dropped_as_late} rows were behind the watermark and were left out")
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite the loads of a stored or live table as one, and list the folders left unused."""
+    spark = _session()
+    if options.name in STORED_TABLES:
+        job = STORED_TABLES[options.name](spark, options.output)
+    else:
+        job = STREAMS[options.name].create(spark, options.output, read_exports(spark, options.data))
+    print(*job.compact(), sep="\n")
 
 
 def _list(options: argparse.Namespace) -> None:

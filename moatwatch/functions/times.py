@@ -9,6 +9,9 @@ from moatwatch.functions.numbers import div, floor_to
 
 LOCAL_ZONE = "Europe/Moscow"
 
+# In place of a time format, admits every spelling of ISO-8601.
+ANY_ISO = "iso"
+
 # Durations in microseconds, the resolution of a Spark timestamp.
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -34,7 +37,7 @@ def parse_event_time(text: Column, time_format: str | None = None) -> Column:
     """The instant of an extended ISO-8601 date and clock, or null if the text is anything else.
 
     A time without an offset is UTC. A bare cast would be too forgiving: it reads ``14:05:09``
-    as a time of today. ``time_format`` admits one more spelling, as a Spark datetime pattern.
+    as a time of today. ``time_format`` admits more spellings: see ``parse_by_pattern``.
     """
     with_offset = F.when(text.rlike(_TIME_WITH_OFFSET), text).when(
         text.rlike(_TIME_WITHOUT_OFFSET), F.concat(text, F.lit("Z"))
@@ -50,7 +53,9 @@ def respell_event_time(text: Column, time_format: str) -> Column:
 
 
 def parse_by_pattern(text: Column, time_format: str) -> Column:
-    """The instant of a time in a Spark datetime pattern, or null. No zone in it means UTC."""
+    """The instant of a time in a Spark datetime pattern or ``ANY_ISO``, or null. No zone is UTC."""
+    if time_format == ANY_ISO:
+        return parse_any_iso_time(text)
     names_zone = re.search("[VzOXxZ]", re.sub("'[^']*'", "", time_format))
     if not names_zone:
         text, time_format = F.concat(text, F.lit(" Z")), f"{time_format} X"

@@ -21,8 +21,8 @@ _TOP_LISTS = (
 )
 
 
-def render_documents(reports: DataFrame) -> DataFrame:
-    """``export_id`` and ``document`` for each report record."""
+def render_documents(reports: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """``export_id`` and ``document`` for each report record, with times in ``zone``."""
     title = F.format_string(
         "# Attacks on %s\n\n%s to %s", _escaped(F.col("webapp")), "start_date", "end_date"
     )
@@ -33,16 +33,16 @@ def render_documents(reports: DataFrame) -> DataFrame:
         lambda row: [_escaped(row.attack_type), _escaped(row.severity), row.num_of_events],
     )
     top_lists = [_top_list(*names) for names in _TOP_LISTS]
-    sections = [title, _severities(), _time_axis(), types, *top_lists, _protection()]
+    sections = [title, _severities(), _time_axis(zone), types, *top_lists, _protection()]
     return reports.select("export_id", F.concat_ws("\n\n", *sections).alias("document"))
 
 
-def write_documents(reports: DataFrame, output_dir: str) -> DataFrame:
+def write_documents(reports: DataFrame, output_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Write each document to ``documents/export_id=<id>`` and return them."""
     spread = reports.repartition(shuffle_partitions(reports.sparkSession), "export_id")
-    writer = replacing_writer(render_documents(spread), output_dir, "documents")
+    writer = replacing_writer(render_documents(spread, zone), output_dir, "documents")
     writer.partitionBy("export_id").text(f"{output_dir}/documents")
-    return render_documents(reports)
+    return render_documents(reports, zone)
 
 
 def _escaped(text: Column) -> Column:
@@ -82,16 +82,16 @@ def _severities() -> Column:
     )
 
 
-def _time_axis() -> Column:
+def _time_axis(zone: str) -> Column:
     """What the bars span, or null without bars. The end follows from the equal bins' starts."""
     starts, count = F.col("attack_dynamics.bin_start"), F.size("attack_dynamics")
     first, last = (F.unix_micros(F.try_element_at(starts, F.lit(end))) for end in (1, -1))
     width = F.try_divide(last - first, count - 1)
 
     def clock(micros: Column) -> Column:
-        return local_clock(F.timestamp_seconds(F.round(micros / SECOND))).cast("string")
+        return local_clock(F.timestamp_seconds(F.round(micros / SECOND)), zone).cast("string")
 
-    text = f"The bars run from %s to %s, {LOCAL_ZONE} time. Each of the %d covers %.2f minutes."
+    text = f"The bars run from %s to %s, {zone} time. Each of the %d covers %.2f minutes."
     axis = F.format_string(text, clock(first), clock(last + width), count, width / MINUTE)
     return F.when(count > 0, axis)
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moatwatch.functions.cells import MODE_LABELS, SEVERITY_COLUMNS
+from moatwatch.functions.times import LOCAL_ZONE
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import TOP_SIZE
 from moatwatch.plans.report.attacks import write_user_agents
@@ -32,6 +33,7 @@ def run_report_job(
     report_format: str = "parquet",
     top_size: int = TOP_SIZE,
     time_format: str | None = None,
+    zone: str = LOCAL_ZONE,
     rule_extras: bool = False,
     mode_labels: Mapping[str, str] = MODE_LABELS,
     id_type: str = "string",
@@ -43,10 +45,11 @@ def run_report_job(
     * ``status``: ``ok`` or ``failed`` for every export, with the ``reasons``;
     * ``reports``: the full report of every export that is ``ok``;
     * ``user_agents``: on request, their counts by attack type and agent, as CSV;
-    * ``documents``: on request, their reports as Markdown.
+    * ``documents``: on request, their reports as Markdown, with times in ``zone``.
 
     The last two are also renewed if an earlier run wrote them, so that all datasets in the folder
     always agree. With ``rule_extras``, each rule in a report has its file's unlisted columns.
+    ``time_format`` admits one more spelling of event times, or with ``ANY_ISO`` all of ISO-8601.
 
     The summary is read from what was saved. Its ``agent_rows`` is null without ``user_agents``.
     """
@@ -71,7 +74,7 @@ def run_report_job(
     )
     saved = write_dataset(reports, output_dir, "reports", file_format=report_format, replace=True)
     if documents:
-        write_documents(saved, output_dir)
+        write_documents(saved, output_dir, zone)
     summaries = _summarise(saved)
     if user_agents:
         good_events = lookup(parsed["events"], good, ["export_id"], "left_semi")

@@ -75,13 +75,16 @@ def test_query_load_and_update(spark, data, tmp_path):
     assert STORED_TABLES["report_refresh"](spark, output).read().count() == 1
 
 
-def test_stream_continues_with_the_files_that_are_new(spark, tmp_path):
+def test_stream_continues_with_the_files_that_are_new(spark, tmp_path, capsys):
     inbox, output = tmp_path / "waf_events.parquet", str(tmp_path / "job")
     inbox.mkdir()
     for name, rows in (("first", [event(0)]), ("second", [event(0), event(1)])):
         pq.write_table(as_table("events", rows), inbox / f"{name}.parquet")
         main(["stream", "stream_event_dedup", str(tmp_path), output])
-    assert STREAMS["stream_event_dedup"](spark, output).read().count() == 2
+    main(["compact", "stream_event_dedup", str(tmp_path), output])
+    assert len(capsys.readouterr().out.splitlines()) == 2
+    events = STREAMS["stream_event_dedup"](spark, output).read()
+    assert events.count() == 2 and len(events.inputFiles()) == 1
 
 
 def test_list_describes_every_query(capsys):
@@ -109,3 +112,12 @@ def test_times_in_another_spelling_are_utc_in_typed_and_raw_tables(spark, tmp_pa
         main([command, str(tmp_path / "1"), str(tmp_path), "--time-format", "dd/MM/yyyy HH:mm"])
     for events in (spark.read.parquet(str(tmp_path / "events")), read_events(spark, str(tmp_path))):
         assert rows_of(events.select("ts")) == [(instant(0),)] * 2
+
+
+def test_a_report_reads_any_iso_time_and_prints_another_zone(tmp_path):
+    times = ["20240304T100000Z", "2024-W10-1T12:30+01", "2024-064T24:00:00"]
+    write_export(tmp_path / "1", events=as_csv("events", list(map(event, times))))
+    options = ["--time-format", "iso", "--zone", "Asia/Tokyo", "--documents"]
+    assert main(["report", str(tmp_path / "1"), str(tmp_path / "out"), *options]) == 0
+    (document,) = tmp_path.glob("out/documents/*/part-*")
+    assert "2024-03-04 19:00:00 to 2024-03-05 09:00:00, Asia/Tokyo" in document.read_text("utf-8")
