@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moatwatch.llm.blocks import Batches
+from moatwatch.functions.numbers import wide
+from moatwatch.llm.blocks import Batches, Ragged
 from moatwatch.llm.eigen import principal_axes
 
 # Squares of smaller entries can be summed without overflow.
@@ -54,17 +55,16 @@ def fit_whitening(rows: DataFrame, column: str, max_components: int | None = Non
     Repeated rows count again. A vector is left out if it is null or empty, has an entry that is
     null, not finite or beyond 1e140, or is not of the commonest length (on a tie, the longest).
     """
-    vector = F.col(column).cast("array<double>")
-    lengths = rows.where(_is_sound(vector)).groupBy(F.size(vector).alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
-    if not count:
-        return Whitening(0, np.empty(0), np.empty(0), np.empty((0, 0)), np.empty(0), 0.0)
-    vectors = rows.select(_if_usable(vector, dimensions))
-    origin = _summed(vectors, dimensions, lambda block: block.sum(axis=0)) / count
+    vectors = rows.select(F.col(column).cast("array<double>").alias("vector"))
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count().where("length > 0")
+    dimensions, _ = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
+    *sums, count = _summed(vectors, dimensions, lambda block: _with_ones(block).sum(axis=0))
+    origin = np.array(sums) / max(count, 1)
     offset, covariance = _moments(vectors, origin)
     variances, components = principal_axes(covariance)
     kept = slice(max_components)
-    return Whitening(count, origin, offset, components[:, kept], variances[kept], covariance.trace())
+    total = covariance.trace()
+    return Whitening(int(count), origin, offset, components[:, kept], variances[kept], total)
 
 
 def whiten(rows: DataFrame, column: str, model: Whitening) -> DataFrame:
@@ -78,14 +78,12 @@ def whiten(rows: DataFrame, column: str, model: Whitening) -> DataFrame:
     @F.arrow_udf("array<double>")
     def project(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in columns:
-            centred = _matrix(vectors, model.dimensions) - model.origin - model.offset
-            sizes = projection.shape[1] * vectors.is_valid().to_numpy(zero_copy_only=False)
-            offsets = np.append(0, sizes.cumsum()).astype(np.int32)
-            coordinates = (centred @ projection).ravel()
-            yield pa.ListArray.from_arrays(offsets, coordinates, mask=vectors.is_null())
+            is_usable, block = _usable(vectors, model.dimensions)
+            coordinates = ((block - model.origin - model.offset) @ projection).ravel()
+            offsets = np.append(0, is_usable.cumsum() * projection.shape[1]).astype(np.int32)
+            yield pa.ListArray.from_arrays(offsets, coordinates, mask=pa.array(~is_usable))
 
-    vector = _if_usable(F.col(column).cast("array<double>"), model.dimensions)
-    return rows.withColumn("whitened", project(vector))
+    return rows.withColumn("whitened", project(F.col(column).cast("array<double>")))
 
 
 def identity_error(rows: DataFrame, column: str, model: Whitening) -> float:
@@ -105,40 +103,52 @@ def on_grid(vector: Column, steps: int, shift: int = 0) -> Column:
 
     It is null if an entry is null, not finite or too large for that.
     """
-    scaled = F.transform(vector.cast("array<double>"), lambda entry: entry * steps)
-    fits = F.forall(scaled, lambda entry: F.abs(entry) < 2.0**62)
-    return F.when(fits, F.transform(scaled, lambda entry: F.floor(entry) + shift))
+    entries, limit = vector.cast("array<double>"), 2.0**62 / steps
+    # NaN sorts last, and a search in vain gives null only among null entries.
+    fits = (F.array_min(entries) > -limit) & (F.array_max(entries) < limit)
+    is_whole = F.array_contains(entries, limit).isNotNull()
+    return F.when(fits & is_whole, F.transform(entries, lambda each: F.floor(each * steps) + shift))
 
 
 def with_deviation(rows: DataFrame, column: str, fitted: DataFrame, model: Whitening) -> DataFrame:
     """Add ``deviation``: the squared distance of an integer vector from the mean, times n squared.
 
     ``fitted`` has the n vectors that the model was fitted on. The result is an exact long, or null
-    where it or a sum of the vectors does not fit one, or the vector has another length.
+    where it would not fit one or the vector cannot be whitened.
     """
     entries = fitted.where(F.size(column) == model.dimensions).select(F.posexplode(column))
-    sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
-
-    def gap(entry: Column, total: Column) -> Column:
-        return F.try_subtract(F.try_multiply(entry, F.lit(model.count)), total)
-
-    gaps = F.zip_with(column, F.lit(sums).cast("array<long>"), gap)
-    squares = F.transform(gaps, lambda each: F.try_multiply(each, each))
-    return rows.withColumn("deviation", F.aggregate(squares, F.lit(0).cast("long"), F.try_add))
+    totals = entries.groupBy("pos").agg(F.sum(wide(F.col("col")))).collect()
+    count = max(model.count, 1)
+    means = [divmod(int(total or 0), count) for _, total in sorted(totals)]
+    whole, remainder = np.array(means, np.int64).reshape(-1, 2).T
 
+    @F.arrow_udf("long")
+    def deviation(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in columns:
+            is_usable, _ = _usable(vectors, model.dimensions)
+            shape = is_usable.sum(), model.dimensions
+            near = vectors.filter(is_usable).flatten().to_numpy().reshape(shape) - whole
+            exact, rough = np.zeros(len(vectors), np.int64), np.full(len(vectors), np.inf)
+            for sums, factor in ((exact, count), (rough, float(count))):
+                sums[is_usable] = ((near * factor - remainder) ** 2).sum(axis=1)
+            # A sum that has wrapped around is off by a multiple of 2**64.
+            yield pa.array(exact, mask=np.abs(rough - exact) > 2.0**63)
 
-def _is_sound(vector: Column) -> Column:
-    return (F.size(vector) > 0) & F.forall(vector, lambda entry: F.abs(entry) < _MAX_ENTRY)
+    return rows.withColumn("deviation", deviation(F.col(column).cast("array<long>")))
 
 
-def _if_usable(vector: Column, dimensions: int) -> Column:
-    return F.when((F.size(vector) == dimensions) & _is_sound(vector), vector)
+def _usable(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the vectors have so many entries and only sound ones, and those as a matrix."""
+    entries = Ragged.of_lists(vectors)
+    is_sound = np.abs(entries.values) < _MAX_ENTRY
+    is_usable = (entries.sizes == dimensions) & (entries.sum(is_sound) == max(dimensions, 1))
+    block = entries.values[np.repeat(is_usable, entries.sizes)]
+    return is_usable, block.reshape(is_usable.sum(), dimensions)
 
 
-def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """A row for each vector that is not null."""
-    count = len(vectors) - vectors.null_count
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(count, dimensions)
+def _with_ones(block: np.ndarray) -> np.ndarray:
+    """With a further dimension of ones, the same sum or product gives the count as well."""
+    return np.column_stack([block, np.ones(len(block))])
 
 
 def _moments(vectors: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,8 +156,7 @@ def _moments(vectors: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.nda
     size = len(origin)
 
     def scatter(block: np.ndarray) -> np.ndarray:
-        # A further dimension of ones makes the same product give the sums and the count.
-        centred = np.column_stack([block - origin, np.ones(len(block))])
+        centred = _with_ones(block - origin)
         return centred.T @ centred
 
     sums = _summed(vectors, size, scatter)
@@ -165,7 +174,7 @@ def _summed(
     def add_up(batches: Batches) -> Batches:
         total = np.zeros(shape)
         for batch in batches:
-            total += measure(_matrix(batch[0], dimensions))
+            total += measure(_usable(batch[0], dimensions)[1])
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
 
