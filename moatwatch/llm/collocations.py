@@ -40,7 +40,7 @@ def find_collocations(
     if max_words < 2 or min(min_count, absorbed_percent, top) < 1:
         raise ValueError("need max_words >= 2 and positive min_count, absorbed_percent and top")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang")
-    counts = stage(count_phrases(documents.select(lang, "text"), max_words, min_count))
+    counts = count_phrases(documents.select(lang, "text"), max_words, min_count)
     scored = stage(_scored(_unabsorbed(counts, absorbed_percent), counts))
 
     # One sort of the whole table ranks a language of any size without gathering it in a task.

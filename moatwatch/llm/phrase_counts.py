@@ -8,6 +8,10 @@ Most windows are unique, and rolling them all up would multiply the shuffle. So
 alike first meet in one task, which turns a window's end into padding from the word at which it has
 become rare. That merges most windows and changes no count of a frequent phrase. Beginnings that a
 sample shows to be *crowded* are spread by their next word instead, and are never padded.
+
+A Spark row per window would cost more than all the rest, so windows travel in compressed parcels.
+They are packed once per partition for the shuffle, and after it once more per *range* of the
+partition for a local sort. Parcels thus stay large while each range fits in memory.
 """
 
 from collections.abc import Iterator
@@ -16,12 +20,14 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.llm.blocks import Batches, Ragged, runs, text_blocks, whole_groups
+from moatwatch.llm.frames import stage
 from moatwatch.llm.shingles import RollingHash, mix
-from moatwatch.session import shuffle_partitions
+from moatwatch.session import session_settings, shuffle_partitions
 
 PIECE_ENDS = ".,;:!?\n\v\f\r"
 
@@ -34,7 +40,9 @@ _MAX_CROWDED = 1 << 20
 # So many windows are handled at a time, before the shuffle and after it.
 WINDOWS_PER_STEP = 1 << 18
 _BLOCK_BYTES = 3 << 19
-_RANGES_PER_PARTITION = 8
+_RANGES_PER_PARTITION = 128
+_PARCELS = "lang string, destination int, windows binary, uses binary, routes binary"
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 _PADDING = ""
 _NO_WORD = -1
@@ -54,42 +62,51 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
     """
     words = [f"word_{place}" for place in range(max_words)]
     windows = _padded_window_counts(texts.select("lang", "text"), words, min_count)
-    return (
+    counts = (
         windows.rollup("lang", *words)
         .agg(F.sum("uses").alias("count"))
         .select("lang", F.array_compact(F.array(*words)).alias("words"), "count")
         .where(F.col("lang").isNotNull() & ~F.array_contains("words", _PADDING))
         .where((F.col("count") >= min_count) | (F.size("words") == 0))
     )
+    with session_settings(texts.sparkSession, _SMALL_BATCHES):
+        return stage(counts)
 
 
 def _padded_window_counts(texts: DataFrame, words: list[str], min_count: int) -> DataFrame:
-    """``lang``, the columns ``words`` and the ``uses`` of windows. A window may have several rows."""
+    """``lang``, the columns ``words`` and the ``uses`` of windows. Some come more than once."""
     spark, width = texts.sparkSession, len(words)
     beginnings, total = _crowded_beginnings(texts, width)
     crowded = spark.sparkContext.broadcast(beginnings)
-    partitions = max(shuffle_partitions(spark), total // (WINDOWS_PER_STEP * _RANGES_PER_PARTITION))
+    needed = total // (WINDOWS_PER_STEP * _RANGES_PER_PARTITION) + 1
+    partitions = max(shuffle_partitions(spark), needed)
 
     def pack(batches: Batches) -> Batches:
         for lang, block in _by_language(text_blocks(batches, _BLOCK_BYTES)):
             for windows in _sliding_windows(lang, block["text"], width):
-                routes = windows.routes(crowded.value, block["salt"][0].as_py())
-                yield _parcels(windows, routes % (partitions * _RANGES_PER_PARTITION))
+                lines, uses, routes = windows.distinct(crowded.value, block["salt"][0].as_py())
+                routes %= partitions * _RANGES_PER_PARTITION
+                yield _packed(lang, lines, uses, routes, partitions)
+
+    def repack(batches: Batches) -> Batches:
+        for lang, parcels in _by_language(text_blocks(batches, WINDOWS_PER_STEP, "routes")):
+            yield _packed(lang, *_unpacked(parcels), _RANGES_PER_PARTITION)
 
     def pad(batches: Batches) -> Batches:
-        for lang, parcels in _by_language(whole_groups(batches, "range", _BLOCK_BYTES)):
-            line, spelled = _split(_split(parcels["windows"], b"\n")[1], b" ")
+        for lang, parcels in _by_language(whole_groups(batches, "destination", _BLOCK_BYTES)):
+            lines, uses, _ = _unpacked(parcels)
+            line, spelled = _split(pc.binary_slice(lines, 0, -1), b" ")
             windows = _Windows(lang, spelled, line, runs(line).starts, width)
-            uses = Ragged.of_bytes(parcels["uses"], "<i4").values
             windows.pad_rare_ends(uses, min_count, crowded.value)
             yield windows.counted(uses, words)
 
     schema = ", ".join(["lang string", *(f"{word} string" for word in words), "uses long"])
     return (
         texts.withColumn("salt", F.spark_partition_id())
-        .mapInArrow(pack, "lang string, range long, windows binary, uses binary")
-        .repartition(partitions, "range")
-        .sortWithinPartitions("range")
+        .mapInArrow(pack, _PARCELS)
+        .repartitionById(partitions, "destination")
+        .mapInArrow(repack, _PARCELS)
+        .sortWithinPartitions("destination")
         .mapInArrow(pad, schema)
     )
 
@@ -140,7 +157,14 @@ class _Windows:
     def __len__(self) -> int:
         return self.columns.shape[1]
 
-    def routes(self, crowded: np.ndarray, salt: int) -> np.ndarray:
+    def distinct(self, crowded: np.ndarray, salt: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct windows as lines of text, with the uses and the route of each."""
+        lines = self._lines().dictionary_encode()
+        line, routes = lines.indices.to_numpy(), np.empty(len(lines.dictionary), np.uint64)
+        routes[line] = self._routes(crowded, salt)
+        return lines.dictionary, np.bincount(line), routes
+
+    def _routes(self, crowded: np.ndarray, salt: int) -> np.ndarray:
         """A hash of each window's shortest beginning that is not crowded, or else of the salt."""
         routes, undecided = self.hashes[-1] + np.uint64(salt), np.arange(len(self))
         for numbers, hashes in zip(self.columns, self.hashes):
@@ -150,8 +174,7 @@ class _Windows:
             undecided = undecided[is_crowded]
         return mix(routes)
 
-    def lines(self) -> pa.Array:
-        """Each window as a line of text."""
+    def _lines(self) -> pa.Array:
         words = (self._vocabulary.take(pa.array(c, mask=c == _NO_WORD)) for c in self.columns)
         joined = pc.binary_join_element_wise(*words, b" ", null_handling="skip")
         return pc.binary_join_element_wise(joined, b"", b"\n")
@@ -175,7 +198,7 @@ class _Windows:
 
     def counted(self, uses: np.ndarray, names: list[str]) -> pa.RecordBatch:
         """The distinct windows, with their words in the columns ``names`` and the sum of uses."""
-        numbered = pa.table({**dict(zip(names, self.columns % len(self._vocabulary))), "uses": uses})
+        numbered = pa.table([*self.columns % len(self._vocabulary), uses], [*names, "uses"])
         sums = numbered.group_by(names, use_threads=False).aggregate([("uses", "sum")])
         words = self._vocabulary.view(pa.string())
         return pa.record_batch(
@@ -199,24 +222,33 @@ def _sliding_windows(lang: str, texts: pa.Array, width: int) -> Iterator[_Window
         yield _Windows(lang, words[reach], piece[reach], starts, width)
 
 
-def _parcels(windows: _Windows, ranges: np.ndarray) -> pa.RecordBatch:
-    """The distinct windows and their uses, packed into one row for each range that they go to."""
-    lines = windows.lines().dictionary_encode()
-    line = lines.indices.to_numpy()
-    destinations = np.empty(len(lines.dictionary), np.int64)
-    destinations[line] = ranges
-    order = np.argsort(destinations)
-    parcels, spelled = runs(destinations[order]), Ragged.of_bytes(lines.dictionary.take(order))
+def _packed(
+    lang: str, lines: pa.Array, uses: np.ndarray, routes: np.ndarray, count: int
+) -> pa.RecordBatch:
+    """A parcel for each of ``count`` destinations. Windows keep the rest of their route."""
+    rest, destinations = np.divmod(routes, count)
+    order = np.argsort(destinations, kind="stable")
+    parcels, spelled = runs(destinations[order]), Ragged.of_bytes(lines.take(order))
+    texts = np.split(spelled.values, spelled.offsets[parcels.starts[1:]])
     return pa.record_batch(
         {
-            "lang": pa.repeat(windows.lang, len(parcels)),
-            "range": parcels.values[parcels.starts],
-            "windows": Ragged(spelled.values, spelled.offsets[parcels.offsets]).to_bytes(),
-            "uses": Ragged(np.bincount(line)[order].astype("<i4"), parcels.offsets).to_bytes(),
+            "lang": pa.repeat(lang, len(parcels)),
+            "destination": parcels.values[parcels.starts].astype(np.int32),
+            "windows": list(map(zstandard.ZstdCompressor(level=1).compress, texts)),
+            "uses": Ragged(uses[order].astype("<i4"), parcels.offsets).to_bytes(),
+            "routes": Ragged(rest[order].astype("u1"), parcels.offsets).to_bytes(),
         }
     )
 
 
+def _unpacked(parcels: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    texts = map(zstandard.ZstdDecompressor().decompress, parcels["windows"].to_pylist())
+    spelled = np.frombuffer(b"".join(texts), np.uint8)
+    lines = Ragged(spelled, np.append(0, np.flatnonzero(spelled == ord("\n")) + 1))
+    uses, routes = Ragged.of_bytes(parcels["uses"], "<i4"), Ragged.of_bytes(parcels["routes"])
+    return lines.to_bytes(), uses.values, routes.values
+
+
 def _by_language(blocks: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
     for block in blocks:
         for lang in block["lang"].unique():

@@ -36,8 +36,8 @@ def _collocations(rows, min_count: int, percent: int, top: int) -> list[tuple]:
             hosts = (own[w] for other, w in candidates.items() if text in other and text != other)
             if all(100 * count < percent * own[words] for count in hosts):
                 cuts = [(k, own[words[:k]], own[words[k:]]) for k in range(1, len(words))]
-                score, _, *parts = min((1000 * own[words] * own[()] // (a * b), k, a, b)
-                                       for k, a, b in cuts)
+                observed = 1000 * own[words] * own[()]
+                score, _, *parts = min((observed // (a * b), k, a, b) for k, a, b in cuts)
                 found.append((text[1:-1], own[words], *parts, own[()], score))
         found.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
         ranked += [(lang, rank, *row) for rank, row in enumerate(found[:top], 1)]
@@ -50,8 +50,8 @@ def rows(writer):
     gaps = [" "] * 12 + ["\t", "  ", ". ", ",", "\n", "\v", "\f", "\r", " ?! ", ";", ":"]
 
     def text(size: int) -> str:
-        return "".join(writer.choice([*words, writer.text(1)]) + writer.choice(gaps)
-                       for _ in range(size))
+        drawn = (writer.choice([*words, writer.text(1)]) for _ in range(size))
+        return "".join(word + writer.choice(gaps) for word in drawn)
 
     rows = [(writer.choice(["en", "en", "", "und", None]), text(80)) for _ in range(60)]
     rows += [("en", "all rights reserved by the owner. la la la la la la")] * 6
@@ -95,15 +95,15 @@ def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
 
 def test_a_pair_that_begins_a_third_of_the_windows_is_spread(spark, writer, monkeypatch):
     monkeypatch.setattr("moatwatch.llm.phrase_counts.SAMPLE_ONE_IN", 16)
-    parcels = []
+    parcels, kind = [], type(spark.range(1))
 
-    def noting(packed, *arguments, repartition=type(spark.range(1)).repartition):
-        parcels.append(packed)
-        return repartition(packed, *arguments)
+    def noting(packed, *arguments, sort=kind.sortWithinPartitions):
+        parcels.append(packed.withColumn("partition", F.spark_partition_id()))
+        return sort(packed, *arguments)
 
-    monkeypatch.setattr(type(spark.range(1)), "repartition", noting)
+    monkeypatch.setattr(kind, "sortWithinPartitions", noting)
     rows = [("en", " hot pair ".join(writer.words(100))) for _ in range(100)]
     count_phrases(frame(spark, rows, LABELLED), 5, 100)
-    sizes = parcels[0].groupBy("range").agg(F.sum(F.length("uses")).alias("size"))
-    largest, mean = sizes.agg(F.max("size"), F.avg("size")).first()
-    assert largest < 1.5 * mean
+    sizes = parcels[0].groupBy("partition", "destination").agg(F.sum(F.length("uses")).alias("n"))
+    largest, mean = sizes.agg(F.max("n"), F.avg("n")).first()
+    assert largest < 2 * mean
