@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -142,3 +143,18 @@ def whole_groups(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int)
             held = [batch[offsets[part.start] : offsets[part.stop]]]
     if held:
         yield pa.concat_batches(held)
+
+
+def summed_by_key(batches: Iterable[pa.RecordBatch], column: str, max_rows: int) -> Batches:
+    """The sum of one column for equal values of all others, among about ``max_rows`` at a time."""
+    held, count = [], 0
+    for batch in chain(batches, [None]):
+        if held and (batch is None or count >= max_rows):
+            table = pa.Table.from_batches(held)
+            groups = table.group_by(table.drop_columns(column).column_names, use_threads=False)
+            sums = groups.aggregate([(column, "sum")])
+            yield from sums.rename_columns({f"{column}_sum": column}).to_batches()
+            held, count = [], 0
+        if batch is not None:
+            held.append(batch)
+            count += len(batch)

@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moatwatch.llm.blocks import Batches, Ragged, runs, text_blocks, whole_groups
+from moatwatch.llm.blocks import Batches, Ragged, runs, summed_by_key, text_blocks, whole_groups
 from moatwatch.llm.frames import stage
 from moatwatch.llm.shingles import RollingHash, mix
 from moatwatch.session import session_settings, shuffle_partitions
@@ -92,7 +92,7 @@ def _padded_window_counts(texts: DataFrame, words: list[str], min_count: int) ->
         for lang, parcels in _by_language(text_blocks(batches, WINDOWS_PER_STEP, "routes")):
             yield _packed(lang, *_unpacked(parcels), _RANGES_PER_PARTITION)
 
-    def pad(batches: Batches) -> Batches:
+    def padded(batches: Batches) -> Batches:
         for lang, parcels in _by_language(whole_groups(batches, "destination", _BLOCK_BYTES)):
             lines, uses, _ = _unpacked(parcels)
             line, spelled = _split(pc.binary_slice(lines, 0, -1), b" ")
@@ -100,6 +100,10 @@ def _padded_window_counts(texts: DataFrame, words: list[str], min_count: int) ->
             windows.pad_rare_ends(uses, min_count, crowded.value)
             yield windows.counted(uses, words)
 
+    def count(batches: Batches) -> Batches:
+        # Every range has rows for the crowded beginnings, so the ranges are added up in turn.
+        return summed_by_key(padded(batches), "uses", WINDOWS_PER_STEP)
+
     schema = ", ".join(["lang string", *(f"{word} string" for word in words), "uses long"])
     return (
         texts.withColumn("salt", F.spark_partition_id())
@@ -107,7 +111,7 @@ def _padded_window_counts(texts: DataFrame, words: list[str], min_count: int) ->
         .repartitionById(partitions, "destination")
         .mapInArrow(repack, _PARCELS)
         .sortWithinPartitions("destination")
-        .mapInArrow(pad, schema)
+        .mapInArrow(count, schema)
     )
 
 
