@@ -24,7 +24,7 @@ class BanCommands(StreamingJob):
     address and wakes it twice: to lift the ban, and to forget it once it can raise no level.
 
     The clock is Spark's watermark, which starts in 1970 and trails the latest high-severity event
-    by ``lateness``. Events behind it may be left out, and are then counted in ``dropped_as_late``.
+    by ``lateness``. An offence behind it earns no ban, and is reported as ``late`` with level 0.
     """
 
     arrival_order = "ts"
@@ -41,8 +41,11 @@ class BanCommands(StreamingJob):
         minute = slot_start(F.col("ts"), MINUTE).alias("minute")
         offences = attributed(feed.where(is_high())).select("client_ip", minute)
         # A flood shrinks to one row a minute before it is sent to the task of its address.
-        offences = drop_nearby_repeats(offences).withWatermark("minute", self.lateness)
-        return {"commands": self.folder_writer(_commands(offences, self.rule), "commands")}
+        offences = drop_nearby_repeats(offences)
+        # Spark discards a row that is behind the watermark, but not its twin that has no time.
+        twins = offences.withColumn("clock", F.explode(F.array("minute", F.lit(None))))
+        commands = _commands(twins.withWatermark("clock", self.lateness), self.rule)
+        return {"commands": self.folder_writer(commands, "commands")}
 
     def read(self) -> DataFrame:
         return self.read_folder("commands", self.schema)
@@ -55,16 +58,17 @@ def _commands(offences: DataFrame, rule: BanRule) -> DataFrame:
         address: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         end, level, is_lifted = state.getOption or (0, 0, True)
-        commands = []
+        now, commands = state.getCurrentWatermarkMs() * 1000, []
         for minute in sorted({minute for batch in batches for minute in batch["micros"].tolist()}):
-            if minute >= end:
+            if minute < now:
+                commands.append((*address, "late", minute, 0))
+            elif minute >= end:
                 if not is_lifted:
                     commands.append((*address, "lift", end, level))
                 level = level + 1 if minute - end < memory else 1
                 end, is_lifted = minute + level * step, False
                 commands.append((*address, "ban", minute, level))
 
-        now = state.getCurrentWatermarkMs() * 1000
         if end <= now and not is_lifted:
             commands.append((*address, "lift", end, level))
             is_lifted = True

@@ -1,7 +1,8 @@
-WITH RECURSIVE offences AS MATERIALIZED (
+WITH RECURSIVE minutes AS MATERIALIZED (
     SELECT DISTINCT client_ip, date_trunc('minute', ts)::TIMESTAMP AS minute
-    FROM attributed_events WHERE severity = 'high' AND epoch(minute) > 0
+    FROM attributed_events WHERE severity = 'high'
 ),
+offences AS (FROM minutes WHERE epoch(minute) >= 0),
 bans AS (
     SELECT client_ip, min(minute) AS ban_start, 1 AS level FROM offences GROUP BY client_ip
     UNION ALL
@@ -12,5 +13,7 @@ bans AS (
 )
 SELECT client_ip, 'ban' AS command, ban_start AS effective_at, level FROM bans
 UNION ALL
+SELECT client_ip, 'late', minute, 0 FROM minutes WHERE epoch(minute) < 0
+UNION ALL
 SELECT client_ip, 'lift', ban_start + to_hours(level) AS ban_end, level FROM bans
 WHERE ban_end <= (SELECT max(minute) FROM offences) - INTERVAL 5 MINUTES

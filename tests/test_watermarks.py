@@ -78,8 +78,8 @@ def test_a_silent_address_is_let_in_and_then_forgotten_across_restarts(spark, tm
     assert commands_after(("a", 25 * HOUR - 1), ("d", 52 * HOUR)) == issued
 
     job = BanCommands(spark, str(tmp_path / "job"))
-    assert deliver(job, [event(0, severity="high", ip="late")]).where("client_ip > 'd'").isEmpty()
-    assert job.dropped_as_late == 1
+    result = deliver(job, [event(0, severity="high", ip="e")])
+    assert rows_of(result.where("client_ip = 'e'")) == [("e", "late", instant(0), 0)]
     assert rows_of(_state(job, "commands").select("key.client_ip")) == [("d",)]
 
 
@@ -96,6 +96,7 @@ def test_a_strike_meets_its_probes_in_either_order_until_they_are_too_old(spark,
         ("a", instant(400), instant(100), instant(399), 2),
         ("a", instant(700), instant(400), instant(400), 1),
     ]
+    assert deliver(job, [event(300, ip="a")]).count() == 2 and job.dropped_as_late == 1
     for side, column, waiting in (("left", "client_ip", "d"), ("right", "prober", "c")):
         state = _state(job, job.table.name, joinSide=side)
         assert rows_of(state.select(F.col("value")[column]).distinct()) == [(waiting,)]
