@@ -94,7 +94,7 @@ class LoadFolders:
 
     def last_number(self) -> int:
         """The number of the last finished load, or -1."""
-        return max(map(_number, self._finished.names()), default=-1)
+        return max(map(_number, self._finished_ids()), default=-1)
 
     @contextmanager
     def load(self, number: int | None = None) -> Iterator[Load]:
@@ -166,9 +166,12 @@ class LoadFolders:
         rows = (rows if where is None else rows.where(where)).select(*columns)
         return table.combine(rows).select(*columns) if table.combine else rows
 
+    def _finished_ids(self) -> list[str]:
+        return [name for name in self._finished.names() if name[0].isdigit()]
+
     def _current_ids(self) -> list[str]:
         """The finished loads from the last compacted one, which sorts after all that it holds."""
-        ids = self._finished.names()
+        ids = self._finished_ids()
         return ids[max((at for at, each in enumerate(ids) if _COMPACTED in each), default=0) :]
 
 
