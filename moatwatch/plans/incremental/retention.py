@@ -54,7 +54,7 @@ class EventRetention(IncrementalJob):
             raise ValueError("at least one day must be retained")
         super().__init__(spark, path)
         self._spark, self._days = spark, days
-        self._own_loads: list[str] = []
+        self._own_loads: dict[str, int] = {}
 
     def absorb(self, load: Load, exports: Exports) -> None:
         events = exports.events.withColumn("local_day", local_day(F.col("ts")))
@@ -65,14 +65,16 @@ class EventRetention(IncrementalJob):
         stored = self.folders.read(self.table, where=F.col(BY_DAY.name).between(before + 1, after))
         expired = events.where(~_is_after(after)).select(*COUNTED_BY).union(stored[COUNTED_BY])
         load.write(EXPIRED_COUNTS, expired.groupBy(*COUNTED_BY).agg(count_events()))
-        self._own_loads.append(self.folders.path_of(self.table, load.id))
+        self._own_loads[self.folders.path_of(self.table, load.id)] = load.number
         load.write(self.table, events.where(_is_after(after)))
 
     def apply(self, exports: Exports) -> bool:
         try:
             return super().apply(exports)
         finally:
-            for path in self.overdue_folders():
+            last = self.folders.last_number()
+            failed = [path for path, number in self._own_loads.items() if number > last]
+            for path in [*failed, *self.overdue_folders()]:
                 if path.startswith(tuple(self._own_loads)):
                     Folder(self._spark, path).remove()
 
@@ -84,7 +86,7 @@ class EventRetention(IncrementalJob):
         """Folders of events that are no longer in the table, for their owner to erase."""
         last_expired = self._last_expired(self.folders.read(LAST_EXPIRED))
         overdue = self.folders.unused_folders(self.table)
-        for path in set(self.folders.written_folders(self.table)) - set(overdue):
+        for path in self.folders.used_folders(self.table):
             for name in Folder(self._spark, path).names():
                 split, _, day = name.partition("=")
                 if split == BY_DAY.name and int(day) <= last_expired:

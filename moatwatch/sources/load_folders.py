@@ -128,18 +128,21 @@ class LoadFolders:
                 whole.write(table, self._combined(table, ids))
             self._finished.publish_text(whole.id, "")
 
-    def written_folders(self, table: StoredTable) -> list[str]:
-        """The folders of all the table's loads, whether they are still read or not."""
-        path = f"{self._path}/{table.name}"
-        return [f"{path}/{name}" for name in Folder(self._spark, path).names()]
+    def used_folders(self, table: StoredTable) -> list[str]:
+        """The folders that the table is read from."""
+        return [self.path_of(table, each) for each in _needed(table, self._current_ids())]
 
     def unused_folders(self, table: StoredTable) -> list[str]:
-        """The folders of loads that are unfinished or superseded, for their owner to delete.
+        """The folders of superseded loads and of failed attempts, for their owner to delete.
 
-        Ask while no load is running, because it is not finished either.
+        A load after the last finished one may still be running, and is never among them.
         """
-        used = {self.path_of(table, each) for each in _needed(table, self._current_ids())}
-        return [path for path in self.written_folders(table) if path not in used]
+        ids = self._current_ids()
+        needed, last = set(_needed(table, ids)), max(map(_number, ids), default=-1)
+        names = Folder(self._spark, f"{self._path}/{table.name}").names()
+        written = (name.removeprefix("load=") for name in names if name.startswith("load="))
+        unused = (each for each in written if each not in needed and _number(each) <= last)
+        return [self.path_of(table, each) for each in unused]
 
     def path_of(self, table: StoredTable, load_id: str) -> str:
         """Where one load's rows of a table lie."""
@@ -147,8 +150,7 @@ class LoadFolders:
 
     def scan(self, table: StoredTable, load_ids: Iterable[str]) -> DataFrame:
         """The rows of some loads as they were written, with the columns that name their folders."""
-        wanted = {self.path_of(table, each) for each in load_ids}
-        paths = [path for path in self.written_folders(table) if path in wanted]
+        paths = [self.path_of(table, each) for each in load_ids]
         empty = no_rows(self._spark, table.schema)
         if table.split:
             empty = empty.withColumn(table.split.name, F.expr(table.split.value))

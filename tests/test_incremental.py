@@ -144,6 +144,7 @@ def test_compaction_combines_the_finished_loads_while_another_is_written(spark,
             if number == 4:
                 folders.compact([total, last])
                 assert rows_of(folders.read(last)) == [(3,)]
+                assert folders.path_of(total, load.id) not in folders.unused_folders(total)
     assert list(map(rows_of, folders.read_together(total, last))) == [[(10,)], [(4,)]]
     assert rows_of(spark.read.parquet(*folders.read(total).inputFiles())) == [(4,), (6,)]
     assert len(folders.unused_folders(total)) == 3
