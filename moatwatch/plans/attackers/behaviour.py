@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moatwatch.functions.cells import is_filled, is_high
+from moatwatch.functions.cells import is_filled, is_high, is_probe
 from moatwatch.functions.measures import count_events, count_high, sum_copies, totals
 from moatwatch.functions.numbers import ordered_pair
 from moatwatch.functions.times import MINUTE, micros_between, seconds_between
@@ -20,7 +20,6 @@ from moatwatch.sources.records import attributed
 from moatwatch.workspace import stage
 
 SESSION_GAP = 30 * MINUTE
-PROBE_SEVERITIES = ("info", "low")
 
 ATTACKER = ["export_id", "client_ip"]
 
@@ -87,7 +86,7 @@ def find_escalations(events: DataFrame) -> DataFrame:
     """Each address's first high-severity strike after its first probe in an export."""
     attacks = attributed(events)
     probes = (
-        attacks.where(F.col("severity").isin(*PROBE_SEVERITIES))
+        attacks.where(is_probe())
         .groupBy(*ATTACKER)
         .agg(F.min("ts").alias("probe_at"))
     )
