@@ -27,7 +27,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """A session on this machine, with one shuffle partition per core."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName("moatwatch")
     partitions = {"spark.sql.shuffle.partitions": str(cores)}
-    return builder.config(map={**LOCAL_SETTINGS, **partitions, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**LOCAL_SETTINGS, **partitions, **(settings or {})}).getOrCreate()
+    # On a local disk, Hadoop would write a hidden checksum file next to every file.
+    disk = spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration())
+    disk.setWriteChecksum(False)
+    return spark
 
 
 def ship_with_tasks(module: str) -> None:
