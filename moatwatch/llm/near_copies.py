@@ -19,6 +19,7 @@ from moatwatch.llm.collisions import shared_buckets
 from moatwatch.llm.frames import stage
 from moatwatch.llm.minhash import MAX_BANDS
 from moatwatch.llm.prefixes import rare_prefixes
+from moatwatch.llm.shapes import with_shapes
 from moatwatch.llm.union_find import connected_components
 from moatwatch.llm.verification import BOTH_SIDES, LEFT_SIDE, RIGHT_SIDE, Similarity, verify_tiles
 from moatwatch.operators.joins import lookup
@@ -29,6 +30,9 @@ FINGERPRINT = ("key", "check")
 PART_BYTES = 1 << 20
 _BYTES_PER_TEXT = 1 << 10
 
+# The one core of all texts whose links among each other are counted by their shapes.
+_BY_SHAPE = 0
+
 
 def with_fingerprint(texts: DataFrame) -> DataFrame:
     """Add the 128 bits by which texts count as identical."""
@@ -51,7 +55,8 @@ def classes_with_links(units: DataFrame, similarity: Similarity) -> DataFrame:
     """``first`` place, ``class_size`` and ``n_links`` by fingerprint, for classes of two or more.
 
     Links are counted between units, so each copy of a text has one to every other. Different texts
-    that share a bucket are compared, evenly spread over tasks, unless they lie in one core.
+    that share a bucket are compared, evenly spread over tasks, unless they lie in one core or
+    another text of the same shape stands for them.
     """
     texts = _distinct_texts(units, similarity)
     links = stage(_counted_links(_members(texts), similarity))
@@ -143,7 +148,8 @@ def _counted_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows that connect all that is connected, and whose ``links`` add up to each node's number.
 
     Jaccard distance is a metric, so the texts within half the allowed distance of a leader are all
-    linked to each other. They form its *core*, whose links follow from its size alone.
+    linked to each other. They form its *core*, whose links follow from its size alone. Where a
+    group is crowded even then, links are counted between the shapes of its texts.
     """
     large = _large_groups(members)
     if large is None:
@@ -153,12 +159,37 @@ def _counted_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     close = stage(_meet(lookup(members, large, ["leader"]), _leads(), halfway))
     cores = close.groupBy("node").agg(F.min("leader").alias("core"))
     cores = stage(members.select("node", "copies").join(cores, "node").distinct())
+    marked, known = _with_cores(members, large, cores), _links_within(cores)
+    remaining = _large_groups(marked)
+    if (crowded := _crowded(remaining)) is not None:
+        counted, by_shape = _links_by_shape(lookup(marked, crowded, ["leader"]), similarity)
+        cores = cores.join(counted, "node", "left_anti")
+        known = _links_within(cores).unionByName(by_shape)
+        cores = stage(cores.unionByName(counted.withColumn("core", F.lit(_BY_SHAPE))))
+        marked = _with_cores(members, large, cores)
+        # A group that lies wholly in one core has nothing left to compare, however small it is.
+        mixed = marked.groupBy("leader").agg((F.min("core") < F.max("core")).alias("is_mixed"))
+        marked = lookup(marked, stage(mixed.where("is_mixed")), ["leader"], "left_semi")
+        remaining = _large_groups(marked)
+    return known.unionByName(verify_tiles(_tiles(marked, remaining), similarity, True))
+
+
+def _crowded(large: DataFrame | None) -> DataFrame | None:
+    """The groups with so many open texts that it pays to look at how rare their shingles are."""
+    if large is None or (crowded := large.where("open_parts > 2")).isEmpty():
+        return None
+    return crowded
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
     sizes = cores.groupBy("core").agg(F.min("node").alias("parent"), F.sum("copies").alias("size"))
-    within = lookup(cores, sizes, ["core"]).select(
+    return lookup(cores, sizes, ["core"]).select(
         F.col("core").alias("leader"), "node", "parent", F.expr("size - copies").alias("links")
     )
 
-    # A core reaches into the groups of other leaders too. In each, the heaviest one is settled.
+
+def _with_cores(members: DataFrame, large: DataFrame, cores: DataFrame) -> DataFrame:
+    """A core reaches into the groups of other leaders too. In each, the heaviest one is settled."""
     heaviest = stage(
         lookup(members.select("leader", "node", "weight"), large, ["leader"], "left_semi")
         .join(cores, "node")
@@ -168,11 +199,56 @@ def _counted_links(members: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.max(F.struct("weight", "core"))["core"].alias("heaviest"))
     )
     members = members.drop("core").join(cores.drop("copies"), "node", "left")
-    members = lookup(members, heaviest, ["leader"], "left").withColumns(
+    return lookup(members, heaviest, ["leader"], "left").withColumns(
         {"settled": F.expr("(core = heaviest) IS TRUE"), "core": F.coalesce("core", "key")}
     )
-    between = verify_tiles(_tiles(members, _large_groups(members)), similarity, True)
-    return within.unionByName(between)
+
+
+def _links_by_shape(crowd: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """``node`` and ``copies`` of texts from crowded groups, and all links among those texts.
+
+    Only one text of each shape is compared, within its circle. A circle whose tiles would move more
+    bytes than those of its texts' groups is left out of both results, and so to those groups.
+    """
+    moved = F.col("weight") * F.expr("open_parts + if(settled, 0, settled_parts)")
+    carried = (F.first(name).alias(name) for name in ("key", "copies", "text", "weight"))
+    texts = stage(crowd.groupBy("node").agg(*carried, F.sum(moved).alias("moved")))
+    placed, shapes = with_shapes(texts.select("node", "text"), similarity)
+    placed = placed.join(texts.select("node", "copies", "moved"), "node")
+    totals = placed.groupBy("shape").sum("copies", "moved").toDF("shape", "copies", "moved")
+    models = stage(
+        texts.select(F.col("node").alias("shape"), "node", "key", "text", "weight")
+        .join(shapes.join(totals, "shape"), "shape")
+        .withColumnsRenamed({"circle": "leader", "is_central": "settled"})
+        .withColumns({"core": F.col("key"), "bands": F.lit(1).cast("long")})
+    )
+
+    counted, large = texts.select("node", "copies"), _large_groups(models)
+    if large is not None:
+        extra = F.sum(moved - F.col("moved")).alias("extra")
+        costs = lookup(models, large, ["leader"]).groupBy("leader").agg(extra)
+        costly = stage(costs.where("extra > 0"))
+        left_out = lookup(models, costly, ["leader"], "left_semi").select("shape")
+        counted = counted.join(lookup(placed, left_out, ["shape"]), "node", "left_anti")
+        models = lookup(models, costly, ["leader"], "left_anti")
+
+    central = models.where("settled").select("node", "copies", F.col("leader").alias("core"))
+    compared = verify_tiles(_tiles(models, large), similarity, False)
+    between = stage(compared.unionByName(_links_within(central)))
+    return counted, between.unionByName(_links_of_likes(placed, models, between))
+
+
+def _links_of_likes(placed: DataFrame, models: DataFrame, between: DataFrame) -> DataFrame:
+    """Give every text the links of the one that stood for its shape, and those within the shape."""
+    outward = between.groupBy(F.col("node").alias("shape")).agg(F.sum("links").alias("outward"))
+    shapes = models.select("shape", "leader", "is_close_knit", F.col("copies").alias("size"))
+    inherited = F.when(F.col("node") != F.col("shape"), F.zeroifnull("outward")).otherwise(0)
+    links = inherited + F.expr("if(is_close_knit, size - copies, 0)")
+    return (
+        lookup(placed, shapes.join(outward, "shape", "left"), ["shape"])
+        .select("leader", "node", F.col("shape").alias("parent"), links.alias("links"))
+        .where("links > 0")
+    )
 
 
 def _spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,7 +273,7 @@ def _spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
         reached = stage(_meet(meeting, settled, similarity))
         links, members = links.union(reached), _settled_by(members, reached)
         large = _large_groups(members)
-    if large is not None and not (crowded := large.where("open_parts > 2")).isEmpty():
+    if (crowded := _crowded(large)) is not None:
         members = stage(_split_by_rare_shingles(members, crowded, similarity))
         large = _large_groups(members)
     return links.union(verify_tiles(_tiles(members, large), similarity, False))

@@ -23,30 +23,40 @@ def rare_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     Two linked texts have a row with the same shingle, which is foremost in at least one of them.
     Shingles that only one text has use up their place but are left out.
     """
+    size, threshold = F.size("rarest"), similarity.threshold
+    return (
+        by_rarity(texts, similarity)
+        .select(
+            "node",
+            prefix_size(size, 2 * threshold / (1 + threshold)).alias("foremost"),
+            F.posexplode(F.slice("rarest", 1, prefix_size(size, threshold))),
+        )
+        .where(F.col("col.count").isNotNull())
+        .select("node", "col.shingle", (F.col("pos") < F.col("foremost")).alias("is_foremost"))
+    )
+
+
+def by_rarity(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with its distinct shingles in ``rarest``, sorted by their ``count`` of texts.
+
+    The count is null for a shingle that only this text has.
+    """
 
     def split(batches: Batches) -> Batches:
         for block in text_blocks(batches):
             shingles = similarity.shingles(block["text"]).to_lists()
             yield pa.record_batch({"node": block["node"], "shingles": shingles})
 
-    def places(shared: float) -> Column:
-        """How far down a text the first shared shingle can lie, if it shares so much of itself."""
-        size = F.size("rarest")
-        return size - F.ceil(size * (shared - _ROUNDING)).cast("int") + 1
-
     lists = texts.mapInArrow(split, "node long, shingles array<long>")
     shingles = stage(lists.select("node", F.explode(F.array_distinct("shingles")).alias("shingle")))
     holders = stage(shingles.groupBy("shingle").count().where(F.col("count") > 1))
-    threshold = similarity.threshold
     return (
         lookup(shingles, holders, ["shingle"], "left")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("rarest"))
-        .select(
-            "node",
-            places(2 * threshold / (1 + threshold)).alias("foremost"),
-            F.posexplode(F.slice("rarest", 1, places(threshold))),
-        )
-        .where(F.col("col.count").isNotNull())
-        .select("node", "col.shingle", (F.col("pos") < F.col("foremost")).alias("is_foremost"))
     )
+
+
+def prefix_size(size: Column, shared: float) -> Column:
+    """How far down a text the first shared shingle can lie, if it shares so much of itself."""
+    return size - F.ceil(size * (shared - _ROUNDING)).cast("int") + 1

@@ -90,6 +90,35 @@ def test_the_links_of_a_tight_crowd_are_counted_without_comparing_its_pairs(
     assert sum(comparisons) < 20 * len(rows)
 
 
+def _filled_in(writer, page: str, places) -> str:
+    words = page.split(" ")
+    for place in places:
+        words[place] = writer.randbytes(6).hex()
+    return " ".join(words)
+
+
+def test_the_links_of_a_loose_crowd_are_counted_between_its_shapes(spark, writer, comparisons):
+    page, form = writer.text(150), writer.text(150)
+    fields = (0, 2, 30, 31, 33, 70, 110, 149)
+    texts = [_filled_in(writer, page, writer.sample(fields, 3)) for _ in range(700)]
+    texts += [_filled_in(writer, form, (20, 60, 100, 140)) for _ in range(400)]
+    texts += [*texts[:9], *(f"{text} again" for text in texts[690:720])]
+    rows = with_odd_rows([*texts, *(writer.edited(page, n) for n in (1, 2, 3, 4, 5, 9))])
+    expected = _classes(rows)
+    assert len({row[3] for row in expected}) > 20
+    assert_same_rows(jaccard_classes(frame(spark, rows)).drop(*DOCUMENT_KEY), expected)
+    assert sum(comparisons) < 40 * len(rows), comparisons
+
+
+def test_a_drifting_crowd_keeps_every_link(spark, writer, monkeypatch):
+    monkeypatch.setattr("moatwatch.llm.near_copies.PART_BYTES", 2000)
+    story, page = writer.words(360), writer.text(60)
+    texts = [" ".join(story[start : start + 60]) for start in range(300)]
+    texts += [_filled_in(writer, page, [writer.choice((0, 3, 20, 40))]) for _ in range(40)]
+    rows = with_odd_rows(texts)
+    assert_same_rows(jaccard_classes(frame(spark, rows)).drop(*DOCUMENT_KEY), _classes(rows))
+
+
 def test_a_loose_crowd_is_connected_without_comparing_its_pairs(spark, writer, comparisons):
     page = writer.text(150)
     rows = list(enumerate(writer.edited(page, 2) for _ in range(600)))
