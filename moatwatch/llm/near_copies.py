@@ -30,6 +30,11 @@ FINGERPRINT = ("key", "check")
 PART_BYTES = 1 << 20
 _BYTES_PER_TEXT = 1 << 10
 
+# A group is crowded with more parts of open texts than this.
+_CROWDED_PARTS = 2
+# Finding shapes shuffles a row per shingle several times, about as many bytes as sending each text
+# to this many tiles. Until some group needs more, comparing the texts themselves is cheaper.
+_PARTS_WORTH_SHAPES = 8
 # The one core of all texts whose links among each other are counted by their shapes.
 _BY_SHAPE = 0
 
@@ -161,8 +166,9 @@ def _counted_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     cores = stage(members.select("node", "copies").join(cores, "node").distinct())
     marked, known = _with_cores(members, large, cores), _links_within(cores)
     remaining = _large_groups(marked)
-    if (crowded := _crowded(remaining)) is not None:
-        counted, by_shape = _links_by_shape(lookup(marked, crowded, ["leader"]), similarity)
+    if remaining is not None and not _above(remaining, _PARTS_WORTH_SHAPES).isEmpty():
+        crowd = lookup(marked, _above(remaining, _CROWDED_PARTS), ["leader"])
+        counted, by_shape = _links_by_shape(crowd, similarity)
         cores = cores.join(counted, "node", "left_anti")
         known = _links_within(cores).unionByName(by_shape)
         cores = stage(cores.unionByName(counted.withColumn("core", F.lit(_BY_SHAPE))))
@@ -174,11 +180,8 @@ def _counted_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     return known.unionByName(verify_tiles(_tiles(marked, remaining), similarity, True))
 
 
-def _crowded(large: DataFrame | None) -> DataFrame | None:
-    """The groups with so many open texts that it pays to look at how rare their shingles are."""
-    if large is None or (crowded := large.where("open_parts > 2")).isEmpty():
-        return None
-    return crowded
+def _above(large: DataFrame, open_parts: int) -> DataFrame:
+    return large.where(F.col("open_parts") > open_parts)
 
 
 def _links_within(cores: DataFrame) -> DataFrame:
@@ -273,7 +276,7 @@ def _spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
         reached = stage(_meet(meeting, settled, similarity))
         links, members = links.union(reached), _settled_by(members, reached)
         large = _large_groups(members)
-    if (crowded := _crowded(large)) is not None:
+    if large is not None and not (crowded := _above(large, _CROWDED_PARTS)).isEmpty():
         members = stage(_split_by_rare_shingles(members, crowded, similarity))
         large = _large_groups(members)
     return links.union(verify_tiles(_tiles(members, large), similarity, False))
