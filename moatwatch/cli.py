@@ -195,8 +195,8 @@ def _stream(options: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
     else:
         job.catch_up(feed)
-        if job.dropped_as_late:
-            print(f"{job.dropped_as_late} rows were behind the watermark and were left out")
+        if job.behind_watermark:
+            print(f"{job.behind_watermark} rows arrived behind the watermark")
 
 
 def _compact(options: argparse.Namespace) -> None:

@@ -47,6 +47,12 @@ def by_hash_of(column: str, count: int) -> Split:
     return Split(f"{column}_hash", f"pmod(xxhash64({column}), {count})")
 
 
+def by_period_of(column: str, name: str, length: int) -> Split:
+    """A subfolder for every ``length`` microseconds of a timestamp, counted from 1970."""
+    micros = f"unix_micros({column})"
+    return Split(name, f"({micros} - pmod({micros}, {length})) div {length}")
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table's name and its columns as DDL.

@@ -8,7 +8,7 @@ from moatwatch.functions.measures import totals
 from moatwatch.functions.times import DAY, WEEK_DAYS, micros_between
 from moatwatch.operators.joins import lookup
 from moatwatch.plans.attackers.bans import BAN, BAN_SCHEMA, BanRule, find_bans
-from moatwatch.sources.load_folders import Load, Split, StoredTable
+from moatwatch.sources.load_folders import Load, Split, StoredTable, by_period_of
 from moatwatch.sources.records import attributed
 from moatwatch.streaming.jobs import LiveTable
 from moatwatch.workspace import stage
@@ -17,8 +17,7 @@ _WEEK = WEEK_DAYS * DAY
 
 
 def _by_week_of(column: str) -> Split:
-    micros = f"unix_micros({column})"
-    return Split("week", f"({micros} - pmod({micros}, {_WEEK})) div {_WEEK}")
+    return by_period_of(column, "week", _WEEK)
 
 
 def _net_changes(changes: DataFrame) -> DataFrame:

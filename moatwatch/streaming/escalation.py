@@ -6,11 +6,35 @@ from pyspark.sql import functions as F
 from moatwatch.functions.cells import is_high, is_probe
 from moatwatch.functions.measures import totals
 from moatwatch.functions.numbers import floor_to
-from moatwatch.functions.times import SECOND, slot_start
-from moatwatch.operators.rows import drop_nearby_repeats
-from moatwatch.sources.load_folders import StoredTable
+from moatwatch.functions.times import DAY, SECOND, slot_start
+from moatwatch.operators.joins import lookup
+from moatwatch.operators.rows import drop_nearby_repeats, for_each, no_rows
+from moatwatch.sources.load_folders import Load, StoredTable, by_period_of
 from moatwatch.sources.records import attributed
 from moatwatch.streaming.jobs import LiveTable
+from moatwatch.workspace import stage
+
+HORIZON_SECONDS = 300
+
+_SIGHTING = ["client_ip", "second", "is_strike"]
+
+SIGHTINGS = StoredTable(
+    "sightings",
+    "client_ip string, second timestamp, is_strike boolean",
+    by_period_of("second", "day", DAY),
+    combine=lambda sightings: sightings.distinct(),
+)
+CUTOFF = StoredTable("cutoff", "epoch_second bigint", is_rewritten=True)
+
+
+def probed_strikes(events: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
+    """Each second in which an address struck, having probed within ``horizon_seconds`` before it.
+
+    A strike is a high-severity event, and a probe one of severity info or low, on any application.
+    Times count in whole seconds, so repeated and re-exported rows change nothing.
+    """
+    sightings = _sightings(events).distinct()
+    return _per_strike(_counted(_pairs(sightings, sightings, horizon_seconds)))
 
 
 def _per_strike(pairs: DataFrame) -> DataFrame:
@@ -22,15 +46,14 @@ def _per_strike(pairs: DataFrame) -> DataFrame:
 
 
 class ProbedStrikes(LiveTable):
-    """Each second in which an address struck, having probed within ``horizon_seconds`` before it.
+    """Keeps ``probed_strikes`` of all events so far, in whatever order they arrive.
 
-    A strike is a high-severity event, and a probe one of severity info or low, on any application.
-    Times count in whole seconds, so repeated and re-exported rows change nothing. A pair is found
-    as soon as its second half arrives, whichever that is.
+    A pair is found as soon as its second half arrives, whichever that is. Spark's join of the two
+    streams finds those whose probe is after the cutoff, which trails the feed by
+    ``lateness_seconds``, and forgets what is older. Any other pair is found among the stored
+    ``sightings``, of which only the days with late events are read.
 
-    Spark keeps a second only until its watermark, which starts in 1970 and trails the feed by
-    ``lateness``, shows that no partner can come any more. Events behind the watermark may be left
-    out, and are then counted in ``dropped_as_late``.
+    The cutoff is never behind Spark's watermark and never moves back, so each pair counts once.
     """
 
     arrival_order = "ts"
@@ -41,44 +64,106 @@ class ProbedStrikes(LiveTable):
         "probing_seconds bigint",
         combine=_per_strike,
     )
+    side_tables = (SIGHTINGS, CUTOFF)
 
     def __init__(
-        self, spark: SparkSession, path: str, horizon_seconds: int = 300, lateness: str = "1 hour"
+        self,
+        spark: SparkSession,
+        path: str,
+        horizon_seconds: int = HORIZON_SECONDS,
+        lateness_seconds: int = 3600,
     ):
-        if horizon_seconds < 1:
-            raise ValueError("horizon_seconds must be positive")
+        if horizon_seconds < 1 or lateness_seconds < 0:
+            raise ValueError("horizon_seconds must be positive, and lateness_seconds not negative")
         super().__init__(spark, path)
         self.horizon_seconds = horizon_seconds
-        self.lateness = lateness
+        self.lateness_seconds = lateness_seconds
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        """The pairs of a strike and a probe, at most ``horizon_seconds`` of them for each.
-
-        They are also joined on a ``span`` of time as long as the horizon. That spreads a busy
-        address over all tasks, and a new row meets only the waiting rows that are near it.
-        """
-        horizon = self.horizon_seconds
-        strike_span, probe_span = (
-            floor_to(F.unix_seconds(name), horizon) for name in ("strike_at", "probe_at")
-        )
-        strikes = self._seconds(feed, is_high(), "strike_at").withColumn("span", strike_span)
-        probes = self._seconds(feed, is_probe(), "probe_at").select(
-            F.col("client_ip").alias("prober"),
-            "probe_at",
-            F.explode(F.array(probe_span, probe_span + horizon)).alias("reached_span"),
+        """The pairs, and every sighting on its own: no watermark discards rows on that branch."""
+        strikes, probes = (
+            drop_nearby_repeats(_sightings(feed.where(is_wanted)))
+            .withWatermark("second", f"{self.lateness_seconds} seconds")
+            .dropDuplicates()
+            for is_wanted in (is_high(), is_probe())
         )
-        follows = F.expr(
-            "client_ip = prober AND span = reached_span AND strike_at > probe_at "
-            f"AND strike_at <= probe_at + INTERVAL {horizon} SECONDS"
-        )
-        return strikes.join(probes, follows).select("client_ip", "strike_at", "probe_at")
+        pairs = _pairs(strikes, probes, self.horizon_seconds)
+        return _sightings(feed).unionByName(pairs, allowMissingColumns=True)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        bounds = dict.fromkeys(["first_probe_at", "last_probe_at"], F.col("probe_at"))
-        return _per_strike(batch.withColumns({**bounds, "probing_seconds": F.lit(1)}))
-
-    def _seconds(self, feed: DataFrame, is_wanted: Column, name: str) -> DataFrame:
-        """Each address and second with a wanted event, once."""
-        second = slot_start(F.col("ts"), SECOND).alias(name)
-        seconds = drop_nearby_repeats(attributed(feed.where(is_wanted)).select("client_ip", second))
-        return seconds.withWatermark(name, self.lateness).dropDuplicates()
+        """Each sighting once. A strike has those of its new probes that are after the cutoff."""
+        probe_at = F.when(F.unix_seconds("probe_at") > self._cutoff(), F.col("probe_at"))
+        return batch.groupBy(*_SIGHTING).agg(
+            F.min(probe_at).alias("first_probe_at"),
+            F.max(probe_at).alias("last_probe_at"),
+            F.count(probe_at).alias("probing_seconds"),
+        )
+
+    def absorb(self, load: Load, changed: DataFrame) -> None:
+        cutoff = self._cutoff()
+        joined = changed.where("probing_seconds > 0").withColumnRenamed("second", "strike_at")
+        recovered = self._recovered(changed.select(*_SIGHTING), cutoff)
+        load.write(self.table, joined.drop("is_strike").unionByName(recovered))
+        load.write(SIGHTINGS, changed)
+        trailing = F.max(F.unix_seconds("second")) - self.lateness_seconds
+        load.write(CUTOFF, changed.agg(F.greatest(trailing, F.lit(cutoff)).alias("epoch_second")))
+
+    def _cutoff(self) -> int:
+        """Like Spark's watermark, it starts in 1970."""
+        (second,) = self.folders.read(CUTOFF).first() or (0,)
+        return second
+
+    def _recovered(self, arrived: DataFrame, cutoff: int) -> DataFrame:
+        """By strike, the pairs that a batch completes and whose probe is not after the cutoff."""
+        horizon, second = self.horizon_seconds, F.unix_seconds("second")
+        is_behind = second <= cutoff + horizon * F.col("is_strike").cast("bigint")
+        late = arrived.where(is_behind)
+        if late.isEmpty():
+            return no_rows(self.spark, self.table.schema)
+
+        near = for_each(late, shift=(-horizon, 0, horizon))
+        near = near.withColumn("second", F.timestamp_seconds(second + F.col("shift")))
+        span = _span(horizon).alias("span")
+        spans = stage(near.select("client_ip", span).distinct())
+        stored = self.folders.read(SIGHTINGS, SIGHTINGS.split.touched_by(near) & is_behind)
+        stored = lookup(stored.select("*", span), spans, spans.columns, "left_semi")
+        known = stage(stored.select(*_SIGHTING))
+        new = stage(late.join(known, _SIGHTING, "left_anti"))
+        pairs = _pairs(new, known.union(new), horizon).union(_pairs(known, new, horizon))
+        return _per_strike(_counted(pairs))
+
+
+def _sightings(events: DataFrame) -> DataFrame:
+    """The address and second of every probe and strike."""
+    second = slot_start(F.col("ts"), SECOND).alias("second")
+    wanted = attributed(events.where(is_high() | is_probe()))
+    return wanted.select("client_ip", second, is_high().alias("is_strike"))
+
+
+def _span(horizon: int) -> Column:
+    return floor_to(F.unix_seconds("second"), horizon)
+
+
+def _pairs(strikes: DataFrame, probes: DataFrame, horizon: int) -> DataFrame:
+    """Each strike of some distinct sightings, with every ``probe_at`` that others have for it.
+
+    They are also joined on a span of time as long as the horizon. That spreads a busy address over
+    all tasks, and a strike meets only the probes that are near it.
+    """
+    span = _span(horizon)
+    probes = probes.where("NOT is_strike").select(
+        F.col("client_ip").alias("prober"),
+        F.col("second").alias("probe_at"),
+        F.explode(F.array(span, span + horizon)).alias("reached_span"),
+    )
+    follows = F.expr(
+        "client_ip = prober AND span = reached_span AND second > probe_at "
+        f"AND second <= probe_at + INTERVAL {horizon} SECONDS"
+    )
+    strikes = strikes.where("is_strike").withColumn("span", span)
+    return strikes.join(probes, follows).select(*_SIGHTING, "probe_at")
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    bounds = dict.fromkeys(["first_probe_at", "last_probe_at"], F.col("probe_at"))
+    return pairs.withColumns({"strike_at": F.col("second"), **bounds, "probing_seconds": F.lit(1)})

@@ -34,7 +34,7 @@ class StreamingJob(ABC):
         self.spark = spark
         self.path = path.rstrip("/")
         # How many rows Spark reported as behind its watermark while the job was catching up.
-        self.dropped_as_late = 0
+        self.behind_watermark = 0
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, exports: Exports) -> Self:
@@ -64,7 +64,7 @@ class StreamingJob(ABC):
             for query in queries:
                 query.awaitTermination()
                 steps = (step for batch in query.recentProgress for step in batch.stateOperators)
-                self.dropped_as_late += sum(step.numRowsDroppedByWatermark for step in steps)
+                self.behind_watermark += sum(step.numRowsDroppedByWatermark for step in steps)
         finally:
             for query in queries:
                 query.stop()

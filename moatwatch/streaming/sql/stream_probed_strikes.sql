@@ -1,7 +1,7 @@
 WITH seconds AS (
     SELECT DISTINCT client_ip, date_trunc('second', ts)::TIMESTAMP AS second,
         severity = 'high' AS is_strike
-    FROM attributed_events WHERE severity IN ('info', 'low', 'high') AND epoch(second) > 0
+    FROM attributed_events WHERE severity IN ('info', 'low', 'high')
 )
 SELECT client_ip, strike.second AS strike_at, min(probe.second) AS first_probe_at,
     max(probe.second) AS last_probe_at, count(*) AS probing_seconds

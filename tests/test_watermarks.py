@@ -1,4 +1,7 @@
-"""The streams that forget: closed hours, lifted bans and probes too old to be followed."""
+"""The streams that forget: closed hours, lifted bans and probes that have left the state."""
+
+import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,12 +9,13 @@ from pyspark.sql import functions as F
 from moatwatch.sources.tables import read_events
 from moatwatch.streaming import queries
 from moatwatch.streaming.ban_commands import BanCommands
-from moatwatch.streaming.escalation import ProbedStrikes
+from moatwatch.streaming.escalation import ProbedStrikes, probed_strikes
 from moatwatch.streaming.hourly import OPEN_HOURS, HourlyCounts
 from tests.support import assert_matches_definition, rows_of
 from tests.tables import as_table, event, instant
 
 HOUR = 3600
+DAY = 24 * HOUR
 
 
 def _state(job, name: str, **options):
@@ -83,7 +87,7 @@ def test_a_silent_address_is_let_in_and_then_forgotten_across_restarts(spark, tm
     assert rows_of(_state(job, "commands").select("key.client_ip")) == [("d",)]
 
 
-def test_a_strike_meets_its_probes_in_either_order_until_they_are_too_old(spark, tmp_path, deliver):
+def test_a_strike_meets_its_probes_in_either_order_and_after_eviction(spark, tmp_path, deliver):
     def strike(seconds: float, ip: str = "a") -> dict:
         return event(seconds, severity="high", ip=ip)
 
@@ -96,13 +100,58 @@ def test_a_strike_meets_its_probes_in_either_order_until_they_are_too_old(spark,
         ("a", instant(400), instant(100), instant(399), 2),
         ("a", instant(700), instant(400), instant(400), 1),
     ]
-    assert deliver(job, [event(300, ip="a")]).count() == 2 and job.dropped_as_late == 1
+    assert rows_of(deliver(job, [event(300, ip="a")])) == [
+        ("a", instant(400), instant(100), instant(399), 3),
+        ("a", instant(700), instant(400), instant(400), 1),
+    ]
+    assert job.behind_watermark == 1
     for side, column, waiting in (("left", "client_ip", "d"), ("right", "prober", "c")):
         state = _state(job, job.table.name, joinSide=side)
         assert rows_of(state.select(F.col("value")[column]).distinct()) == [(waiting,)]
 
 
-def test_the_join_gives_the_same_strikes_on_a_table(spark, awkward_dir, tmp_path):
-    job = ProbedStrikes(spark, str(tmp_path))
-    at_once = job.condense(job.changes(read_events(spark, awkward_dir)))
+def test_strikes_equal_trying_every_pair_whatever_the_order_of_arrival(spark, tmp_path, deliver):
+    draw, arrived = random.Random(5), set()
+    midnight = DAY - (instant(0) - datetime(1970, 1, 1)).seconds
+    for centre in (-40, 0, 10, -20, 60, 0):
+        seen = [
+            (draw.choice("ab"), midnight + centre + draw.randint(-45, 45), draw.random() < 0.4)
+            for _ in range(40)
+        ]
+        arrived.update(seen)
+        job = ProbedStrikes(spark, str(tmp_path / "job"), horizon_seconds=20, lateness_seconds=30)
+        rows = [event(at, ip=ip, severity="high" if struck else "low") for ip, at, struck in seen]
+        probes = {
+            (ip, at): [instant(each) for each in range(at - 20, at) if (ip, each, False) in arrived]
+            for ip, at, struck in arrived
+            if struck
+        }
+        assert rows_of(deliver(job, rows)) == sorted(
+            (ip, instant(at), times[0], times[-1], len(times))
+            for (ip, at), times in probes.items()
+            if times
+        )
+        if centre == 60:
+            job.compact()
+
+
+def test_a_late_strike_reads_only_the_sightings_of_its_own_day(spark, tmp_path, deliver):
+    job = ProbedStrikes(spark, str(tmp_path / "job"))
+    deliver(job, [event(day * DAY + 12 * HOUR, ip="a") for day in range(3)])
+    for path in sorted(tmp_path.glob("job/tables/sightings/*/day=*/*.parquet"))[1:]:
+        path.write_text("made unreadable for the test")
+    result = deliver(job, [event(12 * HOUR + 9, ip="a", severity="high")])
+    assert rows_of(result) == [("a", instant(12 * HOUR + 9), *[instant(12 * HOUR)] * 2, 1)]
+
+
+def test_strikes_are_found_from_before_the_first_watermark(spark, tmp_path, deliver):
+    times = "1969-12-31T23:59:58Z", "1969-12-31T23:59:59Z", "1970-01-01T00:00:01Z"
+    rows = [event(at, ip="a", severity=kind) for at in times for kind in ("low", "high")]
+    result = deliver(ProbedStrikes(spark, str(tmp_path / "job")), rows)
+    counts = result.select(F.unix_seconds("strike_at"), "probing_seconds")
+    assert rows_of(counts) == [(-1, 1), (1, 2)]
+
+
+def test_the_join_gives_the_same_strikes_on_a_table(spark, awkward_dir):
+    at_once = probed_strikes(read_events(spark, awkward_dir))
     assert_matches_definition(at_once, queries.stream_probed_strikes, awkward_dir)
