@@ -1,6 +1,7 @@
 """Arrow batches cut into blocks of a bounded size, and lists of numbers as flat numpy arrays."""
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -13,6 +14,9 @@ Batches = Iterator[pa.RecordBatch]
 # The arrays made from a block of this size stay in the processor's cache.
 BLOCK_BYTES = 1 << 17
 _ROW_BYTES = 64
+# Reading a text takes dozens of bytes for each of its own, so a longer one is read in pieces.
+PIECE_BYTES = 1 << 20
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 @dataclass(frozen=True)
@@ -62,6 +66,10 @@ class Ragged:
         sizes = self.sizes[rows]
         return Ragged.of_sizes(self.values[ranges(self.starts[rows], sizes)], sizes)
 
+    def between(self, start: int, end: int) -> "Ragged":
+        """Every row's list with only those of its values that lie in ``values[start:end]``."""
+        return Ragged(self.values[start:end], self.offsets.clip(start, end) - start)
+
     def where(self, keep: np.ndarray) -> "Ragged":
         """Every row's list without the values whose flag is off."""
         kept = np.flatnonzero(keep)
@@ -123,6 +131,24 @@ def text_blocks(batches: Batches, max_bytes: int = BLOCK_BYTES, column: str = "t
             yield batch[part]
 
 
+def in_pieces(read: Callable[[pa.Array], Ragged], texts: pa.Array, lead: int = 0) -> Ragged:
+    """``read(texts)`` for a block, where one long text is cut at white space and read in pieces.
+
+    ``read`` must treat each word on its own. If it starts every list with ``lead`` values of
+    padding, only those of the first piece are kept.
+    """
+    if len(texts) != 1 or len(data := Ragged.of_bytes(texts).values) <= PIECE_BYTES:
+        return read(texts)
+    parts, start = [], 0
+    while start < len(data):
+        cut = _WHITE_SPACE.search(data.data, start + PIECE_BYTES)
+        end = cut.end() if cut else len(data)
+        values = read(pa.array([data[start:end].tobytes()], pa.string())).values
+        parts.append(values[lead:] if start else values)
+        start = end
+    return Ragged.of_sizes(np.concatenate(parts), [sum(map(len, parts))])
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Batches:
     """Rows sorted by an integer column, in blocks of about ``max_bytes`` that split no group."""
     held: list[pa.RecordBatch] = []

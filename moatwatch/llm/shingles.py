@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from moatwatch.llm.blocks import Ragged
+from moatwatch.llm.blocks import Ragged, in_pieces
 
 # An odd number, so that its powers have inverses modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -99,7 +99,7 @@ def is_not_space(character: str) -> bool:
 class Words:
     """Splits texts into runs of the characters that ``in_word`` accepts, ignoring case.
 
-    A character that ``stands_alone`` is a word by itself.
+    White space must not be among them. A character that ``stands_alone`` is a word by itself.
     """
 
     def __init__(
@@ -113,7 +113,7 @@ class Words:
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """The hashes of each text's words."""
-        return self.located(code_points(texts))[0]
+        return in_pieces(lambda piece: self.located(code_points(piece))[0], texts)
 
     def located(self, characters: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
         """The hashes of each text's words, and their starts and ends in ``characters.values``."""
