@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moatwatch.llm.blocks import Batches, Ragged, ranges, runs, text_blocks, text_slices
+from moatwatch.llm.blocks import Batches, Ragged, in_pieces, ranges, runs, text_blocks, text_slices
 from moatwatch.llm.frames import stage, with_fields
 from moatwatch.llm.shingles import CharacterTable, code_points, folded, mix
 from moatwatch.operators.ranking import top_rows
@@ -19,6 +19,7 @@ UNDETERMINED = "und"
 _GAP = 1
 _TRAINING_BLOCK_BYTES = 1 << 19
 _HELD_COUNTS = 1 << 20
+_STEP_CHARACTERS = 1 << 20
 
 # A text in a profile's language scores about 0.7 of the share of its n-grams that the profile has.
 # It must score this much of the share that is left after so many standard errors.
@@ -136,20 +137,35 @@ class NGrams:
 
     def count(self, texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, ...]:
         """Group, n-gram and number of uses, sorted, where ``groups`` gives each text's group."""
-        symbols = self._spell(texts)
+        symbols = in_pieces(self._spell, texts, lead=1)
+        has_letter = np.bitwise_and.reduceat(symbols.values, symbols.starts) & 1 == 0
+        owners = np.where(has_letter, groups, -1).astype(np.int64) << 32
+        keys, uses = self._count_from(0, symbols, owners)
+        for start in range(_STEP_CHARACTERS, len(symbols.values), _STEP_CHARACTERS):
+            more = self._count_from(start, symbols, owners)
+            keys, uses = map(np.concatenate, zip((keys, uses), more))
+            order = np.argsort(keys, kind="stable")
+            equal = runs(keys[order])
+            keys, uses = equal.values[equal.starts], equal.sum(uses[order])
+        owned = slice(np.searchsorted(keys, 0), None)
+        return keys[owned] >> 32, keys[owned] & 0xFFFFFFFF, uses[owned]
+
+    def _count_from(self, start: int, symbols: Ragged, owners: np.ndarray) -> list[np.ndarray]:
+        """The n-grams that begin within one step, each joined to its owner, and their uses."""
+        symbols = symbols.between(start, start + _STEP_CHARACTERS + self._max_ngram - 1)
         row, values = symbols.rows, symbols.values
-        owner = groups.astype(np.int64)[row] << 32
+        owner = owners[row]
         keys, hashes = [], np.zeros(len(values) + 1, np.uint64)
         for last in range(self._max_ngram):
             hashes = mix(hashes[:-1] + values[last:])
             whole = row[last:] == row[: len(hashes)] if last else values != _GAP
+            whole[_STEP_CHARACTERS:] = False
             keys.append((owner[last:] | (hashes >> 32).view(np.int64))[whole])
-        pairs = runs(np.sort(np.concatenate(keys)))
-        distinct = pairs.values[pairs.starts]
-        return distinct >> 32, distinct & 0xFFFFFFFF, pairs.sizes
+        equal = runs(np.sort(np.concatenate(keys)))
+        return [equal.values[equal.starts], equal.sizes]
 
     def _spell(self, texts: pa.Array) -> Ragged:
-        """Each text's words with one gap around each, or nothing if it has no letter."""
+        """Each text's words with one gap around each."""
         characters = code_points(texts)
         edges = np.repeat(characters.offsets, 2)[1:-1]
         symbols = np.insert(self._symbols(characters.values), edges, _GAP)
@@ -157,7 +173,7 @@ class NGrams:
         in_word = symbols != _GAP
         keep = in_word | np.roll(in_word, 1)
         keep[padded.starts] = True
-        return padded.where(keep & np.repeat(padded.sum((symbols & 1) == 0) > 0, padded.sizes))
+        return padded.where(keep)
 
 
 def _symbol(character: str) -> int:
