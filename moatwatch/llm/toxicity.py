@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moatwatch.llm.blocks import Batches, Ragged, ranges, runs, text_blocks, text_slices
+from moatwatch.llm.blocks import Batches, Ragged, in_pieces, ranges, runs, text_blocks, text_slices
 from moatwatch.llm.frames import stage
 from moatwatch.llm.shingles import CharacterTable, WordShingles, code_points
 from moatwatch.operators.ranking import top_rows
@@ -38,6 +38,7 @@ _MAX_GAIN = 12
 _SECTION = 64
 _MIN_GAINS = range(1, _SEGMENT)
 _FOLDS = 4
+_STEP_WINDOWS = 1 << 14
 _BLANK = ord(" ")
 
 
@@ -126,6 +127,9 @@ class _Speller:
         self._upper = CharacterTable(lambda c: ord(c.upper()[0]))
 
     def __call__(self, texts: pa.Array) -> Ragged:
+        return in_pieces(self._spell, texts, lead=2)
+
+    def _spell(self, texts: pa.Array) -> Ragged:
         characters = code_points(texts)
         edges = np.repeat(characters.offsets, 2)[1:-1]
         letters = np.insert(self._lower(characters.values), edges, _BLANK)
@@ -157,23 +161,27 @@ class _GainMeter:
         counts = -(-spelled.sizes // _STRIDE)
         rows = np.repeat(np.arange(len(texts)), counts)
         starts = spelled.starts[rows] + _STRIDE * ranges(np.zeros_like(counts), counts)
-        width = _WINDOW + _FILLER
-        every_window = np.lib.stride_tricks.sliding_window_view(
-            np.pad(spelled.values, (0, width)), width
-        )
         lengths = np.minimum(spelled.offsets[rows + 1] - starts, _WINDOW)
-        windows = every_window[starts] * (np.arange(width) < lengths[:, None])
-        windows = windows.view(f"V{width}").ravel().tolist()
-        ordinary, toxic = (
-            np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
-            for compressor in self._compressors
-        )
-        gains = Ragged.of_sizes(np.minimum(ordinary - toxic, _MAX_GAIN), counts)
+        gains = Ragged.of_sizes(self._window_gains(spelled.values, starts, lengths), counts)
         ends = np.minimum(np.arange(len(rows)) + _SECTION, gains.offsets[rows + 1])
         totals = (np.append(0, np.cumsum(gains.values * (gains.values >= n))) for n in _MIN_GAINS)
         peaks = (np.maximum.reduceat(total[ends] - total[:-1], gains.starts) for total in totals)
         return np.column_stack([np.minimum(counts, _SECTION), *peaks])
 
+    def _window_gains(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        width, gains = _WINDOW + _FILLER, np.empty(len(starts), np.int64)
+        every_window = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, width)), width)
+        for first in range(0, len(starts), _STEP_WINDOWS):
+            step = slice(first, first + _STEP_WINDOWS)
+            windows = every_window[starts[step]] * (np.arange(width) < sizes[step, None])
+            windows = windows.view(f"V{width}").ravel().tolist()
+            ordinary, toxic = (
+                np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
+                for compressor in self._compressors
+            )
+            gains[step] = np.minimum(ordinary - toxic, _MAX_GAIN)
+        return gains
+
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(

@@ -1,6 +1,8 @@
 """What runs inside a task, without Spark."""
 
+import tracemalloc
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from moatwatch.llm import blocks, language_id, toxicity
 from moatwatch.llm.blocks import Ragged, text_blocks, whole_groups
 from moatwatch.llm.hilbert import hilbert_keys
 from moatwatch.llm.minhash import Banding
@@ -83,6 +86,50 @@ def test_blocks_are_bounded_and_cut_no_text():
     assert list(map(len, blocks)) == [3, 3, 3, 1, 2]
 
 
+def _n_grams(texts: pa.Array) -> np.ndarray:
+    return np.stack(language_id.NGrams(3).count(texts, np.arange(len(texts))))
+
+
+def _word_shingles(texts: pa.Array) -> np.ndarray:
+    return WordShingles(5)(texts).values
+
+
+def _spelling(texts: pa.Array) -> np.ndarray:
+    return toxicity._Speller()(texts).values
+
+
+def _gains(texts: pa.Array) -> np.ndarray:
+    padding = b"\xff" * 9
+    return toxicity._GainMeter(toxicity.Dictionaries(padding, b"\xff  Endoftext  " + padding))(texts)
+
+
+@pytest.mark.parametrize("read", [_n_grams, _word_shingles, _spelling, _gains])
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(TEXTS, st.integers(1, 9))
+def test_reading_in_pieces_changes_nothing(read, texts, size):
+    for block in ([*texts, None], ["".join(filter(None, texts))]):
+        whole = read(pa.array(block, pa.string()))
+        with (
+            patch.object(blocks, "PIECE_BYTES", size),
+            patch.object(language_id, "_STEP_CHARACTERS", size),
+            patch.object(toxicity, "_STEP_WINDOWS", size),
+        ):
+            assert np.array_equal(read(pa.array(block, pa.string())), whole)
+
+
+@pytest.mark.parametrize("read", [_n_grams, _word_shingles, _gains])
+def test_a_text_of_twenty_megabytes_needs_a_small_multiple_of_its_size(read, writer):
+    page = writer.text(5000) + "\n"
+    texts = pa.array([page * (20_000_000 // len(page))])
+    tracemalloc.start()
+    try:
+        read(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 14 * texts.nbytes
+
+
 @pytest.mark.parametrize("batch_rows", [1, 4, 7, 100])
 def test_groups_stay_whole_across_batches(batch_rows):
     groups = [1] * 11 + [2, 3, 3] + [4] * 9 + [5]
