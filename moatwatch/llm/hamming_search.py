@@ -28,6 +28,7 @@ from moatwatch.session import shuffle_partitions
 
 _TABLE = ("segment", "cell", "slice")
 _STEP = 1 << 19
+_FARTHEST = 2**63 - 1
 
 
 def sign_bits(vector: Column) -> Column:
@@ -54,19 +55,21 @@ def nearest_codes(
     ``neighbour_id`` and ``distance``. Ties go to the smaller id, and a query that is also a row
     finds itself. ``cell_size`` bounds the codes that a task indexes at a time.
 
-    Short codes are padded with zero bits. A row with a null id or code is neither found nor asked
-    for, and rows that repeat both count once. With fewer than ``k`` rows all are returned. Other
-    columns are ignored, and an empty table on either side gives an empty result.
+    Codes of different lengths compare as if padded with zero bits. The tables cover the median
+    length, and any further bytes count when a candidate is verified, so a few overlong codes do not
+    widen the others. A row with a null id or code is neither found nor asked for, and rows that
+    repeat both count once. With fewer than ``k`` rows all are returned. Other columns are ignored,
+    and an empty table on either side gives an empty result.
     """
     if k < 1:
         raise ValueError("k must be positive")
     rows, queries = (t.select(F.col("id").cast("long"), "code").dropna() for t in (rows, queries))
     both = rows.withColumn("asks", F.lit(False)).union(queries.withColumn("asks", F.lit(True)))
     both = stage(both)
-    longest, row_count = both.agg(F.max(F.length("code")), F.count_if(~F.col("asks"))).first()
+    usual, row_count = both.agg(F.median(F.length("code")), F.count_if(~F.col("asks"))).first()
     partitions = shuffle_partitions(rows.sparkSession)
-    layout = _Layout.fitting(longest or 1, row_count, cell_size, partitions)
-    both = both.withColumn("code", F.rpad("code", layout.code_bytes, F.lit(b"\0"))).distinct()
+    layout = _Layout.fitting(math.ceil(usual or 1), row_count, cell_size, partitions)
+    both = both.withColumn("code", _padded(F.col("code"), layout.code_bytes)).distinct()
 
     # Of many rows with one code, only the k smallest ids can be among anybody's k nearest.
     contenders = top_rows(both.where("NOT asks"), ["code"], [F.asc("id")], k)
@@ -85,7 +88,7 @@ def nearest_codes(
         hits = _probe(index, _probes(searching, cells, layout, radius, k), layout, k)
         state = stage(_merge(searching, hits, k))
         covered = len(layout.widths) * (radius + 1) - 1
-        done = F.lit(radius >= min(layout.widths)) | (_kth_distance(layout, k) <= covered)
+        done = F.lit(radius >= min(layout.widths)) | (_kth_distance(k) <= covered)
         finished.append(state.where(done))
         searching = state.where(~done)
         if searching.isEmpty():
@@ -133,9 +136,17 @@ class _Layout:
         )
 
 
-def _kth_distance(layout: _Layout, k: int) -> Column:
+def _padded(code: Column, length: int) -> Column:
+    """The code with at least ``length`` bytes, and with no zero byte at its end beyond those."""
+    padded = F.rpad(code, length, F.lit(b"\0"))
+    digits = F.length(F.rtrim(F.hex(code), F.lit("0")))
+    trimmed = F.substring(code, 1, F.greatest(F.ceil(digits / 2).cast("int"), F.lit(length)))
+    return F.when(F.length(code) <= length, padded).otherwise(trimmed)
+
+
+def _kth_distance(k: int) -> Column:
     """No farther row can be among the k nearest. With fewer found so far, any row can."""
-    return F.coalesce(F.get("nearest", k - 1)["distance"], F.lit(8 * layout.code_bytes))
+    return F.coalesce(F.get("nearest", k - 1)["distance"], F.lit(_FARTHEST))
 
 
 def _flips(bits: int, changed: int) -> np.ndarray:
@@ -149,7 +160,7 @@ def _probes(
     """Send each query to all cells within the radius, with the bit flips that are left to make."""
     flips = np.concatenate([_flips(layout.cell_bits, changed) for changed in range(radius + 1)])
     return (
-        layout.split(searching, _kth_distance(layout, k).alias("bound"))
+        layout.split(searching, _kth_distance(k).alias("bound"))
         .withColumn("flip", F.explode(F.from_json(F.lit(str(flips.tolist())), "array<long>")))
         .withColumn("cell", F.col("cell").bitwiseXOR(F.col("flip")))
         .withColumn("flips_left", radius - F.bit_count("flip"))
@@ -174,7 +185,7 @@ def _probe(index: DataFrame, probes: DataFrame, layout: _Layout, k: int) -> Data
                     entries.append(batch[start:end])
                 elif entries:
                     bits = layout.widths[place[0]] - layout.cell_bits
-                    table = table or _HashTable(pa.concat_batches(entries), bits)
+                    table = table or _HashTable(pa.concat_batches(entries), bits, layout.code_bytes)
                     yield from table.search(batch[start:end], flips_left, k)
 
     # There are about as many tables as tasks, so they are dealt in turn and not by hash.
@@ -207,9 +218,9 @@ def _merge(searching: DataFrame, hits: DataFrame, k: int) -> DataFrame:
 class _HashTable:
     """The codes of one slice of a cell, addressed by the remaining bits of the segment."""
 
-    def __init__(self, entries: pa.RecordBatch, bits: int):
-        self._entries, self._bits = entries, bits
-        self._ids, self._words = entries["id"].to_numpy(), _as_words(entries["code"])
+    def __init__(self, entries: pa.RecordBatch, bits: int, code_bytes: int):
+        self._entries, self._bits, self._code_bytes = entries, bits, code_bytes
+        self._ids, self._codes = entries["id"].to_numpy(), _Codes(entries["code"], code_bytes)
         buckets = entries["bucket"].to_numpy()
         self._order = np.argsort(buckets)
         self._sizes = np.bincount(buckets, minlength=1 << bits)
@@ -227,8 +238,7 @@ class _HashTable:
 
     def _verify(self, probes: pa.RecordBatch, candidates: Ragged, k: int) -> pa.RecordBatch:
         probe, row = candidates.rows, candidates.values
-        differing = _as_words(probes["code"])[probe] ^ self._words[row]
-        distance = np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
+        distance = _Codes(probes["code"], self._code_bytes).distances(probe, self._codes, row)
         near = np.flatnonzero(distance <= probes["bound"].to_numpy()[probe])
         near = near[np.lexsort((self._ids[row[near]], distance[near], probe[near]))]
         by_probe = runs(probe[near])
@@ -243,7 +253,29 @@ class _HashTable:
         )
 
 
-def _as_words(codes: pa.Array) -> np.ndarray:
-    """Codes of one length as a matrix of 64-bit words."""
-    matrix = Ragged.of_bytes(codes).values.reshape(len(codes), -1)
-    return np.pad(matrix, ((0, 0), (0, -matrix.shape[1] % 8))).view(np.uint64)
+class _Codes:
+    """Codes as 64-bit words for their first ``length`` bytes, and the tails of the longer ones."""
+
+    def __init__(self, codes: pa.Array, length: int):
+        heads, tails = pc.binary_slice(codes, 0, length), pc.binary_slice(codes, length, 2**31)
+        matrix = Ragged.of_bytes(heads).values.reshape(len(codes), length)
+        self._words = np.pad(matrix, ((0, 0), (0, -length % 8))).view(np.uint64)
+        self._tails = Ragged.of_bytes(tails)
+        self._tail_ones = self._tails.sum(np.bitwise_count(self._tails.values))
+
+    def distances(self, mine: np.ndarray, other: "_Codes", theirs: np.ndarray) -> np.ndarray:
+        """The Hamming distance of each row in ``mine`` from the other's row in ``theirs``."""
+        differing = np.bitwise_count(self._words[mine] ^ other._words[theirs])
+        distance = differing.sum(axis=1, dtype=np.int64)
+        if not len(self._tails.values) + len(other._tails.values):
+            return distance
+        distance += self._tail_ones[mine] + other._tail_ones[theirs]
+        shared = np.minimum(self._tails.sizes[mine], other._tails.sizes[theirs])
+        for part in slices(shared, _STEP):
+            one, another = (
+                tails.values[ranges(tails.starts[rows[part]], shared[part])]
+                for tails, rows in ((self._tails, mine), (other._tails, theirs))
+            )
+            in_both = Ragged.of_sizes(np.bitwise_count(one & another), shared[part])
+            distance[part] -= 2 * in_both.sum(in_both.values)
+        return distance

@@ -12,11 +12,12 @@ from tests.llm.corpus import ODD_TEXTS, frame, shingles, with_odd_rows
 from tests.support import assert_same_rows, rows_of
 
 CODES, ITEMS = "id long, code binary", "item_id long, text string"
+LONGEST_CODE = 5000
 
 
 def _nearest(rows, queries, k):
     rows, queries = (
-        {(row[0], int.from_bytes(row[1].ljust(16, b"\0"))) for row in table if None not in row}
+        {(row[0], int.from_bytes(row[1].ljust(LONGEST_CODE, b"\0"))) for row in table if None not in row}
         for table in (rows, queries)
     )
     return [
@@ -39,6 +40,15 @@ def test_neighbours_are_exact_among_ties_and_copies(spark, writer, length, cell_
     assert_same_rows(found, _nearest(rows, queries, 7))
 
 
+def test_overlong_codes_are_compared_whole(spark, writer):
+    codes = [writer.randbytes(2) for _ in range(20)]
+    tail = writer.randbytes(LONGEST_CODE - 3)
+    codes += [codes[0] + more for more in (tail, tail + b"\x03", b"\0", b"\x10", b"\x10\0\0")]
+    rows = [*enumerate([*codes, codes[1] + tail]), (0, codes[0] + b"\0\0")]
+    found = nearest_codes(frame(spark, rows, CODES), frame(spark, rows, CODES), 4)
+    assert_same_rows(found, _nearest(rows, rows, 4))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, b"\x00"), (2, b"\xff")]])
 def test_with_fewer_rows_than_asked_for_all_are_found(spark, rows):
     queries = [(9, b"\x00")]
