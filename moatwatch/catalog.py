@@ -26,6 +26,7 @@ from moatwatch.streaming.ban_list import BanList
 from moatwatch.streaming.dedup import DistinctEvents
 from moatwatch.streaming.escalation import ProbedStrikes
 from moatwatch.streaming.hourly import HourlyCounts
+from moatwatch.streaming.threat_scores import ThreatScores
 from moatwatch.streaming.timelines import DailyTopIps, SeverityWindows
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -62,4 +63,5 @@ STREAMS = {
     "stream_ban_list": BanList,
     "stream_ban_commands": BanCommands,
     "stream_probed_strikes": ProbedStrikes,
+    "stream_threat_scores": ThreatScores,
 }

@@ -25,12 +25,14 @@ from moatwatch.sources.load_folders import StoringJob
 from moatwatch.sources.sinks import write_dataset
 from moatwatch.sources.tables import read_exports, table_path
 from moatwatch.streaming.feeds import open_feed
+from moatwatch.streaming.jobs import ChangedSettingError
 from moatwatch.workspace import temporary_folders
 
 # Faults of the given paths or their content, which need a message and not a traceback.
 _USAGE_ERRORS = (
     AnalysisException,
     BadPrefixError,
+    ChangedSettingError,
     FileExistsError,
     FileNotFoundError,
     MissingColumnsError,

@@ -55,15 +55,26 @@ def score_threats(
     ``score_when_seen`` is the sum at the address's own last event, and ``threat_score`` what is
     left of it at the last event of all. Events of other severities play no part.
     """
+    decay = DecayingSum(half_life)
+    return scores_of(stage(threat_states(events, decay, weights)), decay)
+
+
+def threat_states(events: DataFrame, decay: DecayingSum, weights: Mapping[str, int]) -> DataFrame:
+    """The ``state`` of each address's score, which can be merged with that of other events."""
     weight = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
     graded = attributed(events.where(F.col("severity").isin(*weights)))
     inputs = F.unix_micros("ts"), weight[F.col("severity")]
-    sums = stage(DecayingSum(half_life).per_key(graded, "client_ip", *inputs))
+    return decay.merge_states(decay.partial_states(graded, "client_ip", *inputs), "client_ip")
+
+
+def scores_of(states: DataFrame, decay: DecayingSum) -> DataFrame:
+    """The result of ``score_threats``, from one state per address."""
+    sums = states.select("client_ip", decay.result().alias("result"))
     last, value = F.col("result.last"), F.col("result.value")
-    idle = sums.agg(F.max(last)).scalar() - last
+    idle = states.agg(F.max("state.last")).scalar() - last
     return sums.select(
         "client_ip",
         F.timestamp_micros(last).alias("last_seen"),
         value.alias("score_when_seen"),
-        (value * F.pow(0.5, idle / half_life)).alias("threat_score"),
+        (value * F.pow(0.5, idle / decay.half_life)).alias("threat_score"),
     )

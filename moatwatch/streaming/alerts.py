@@ -60,6 +60,7 @@ class BurstAlerts(LiveTable):
         combine=_latest_alerts,
     )
     side_tables = (MINUTE_COUNTS,)
+    fixed_settings = ("min_events",)
 
     def __init__(self, spark: SparkSession, path: str, min_events: int = 30):
         super().__init__(spark, path)
@@ -113,6 +114,7 @@ class AttackWaves(LiveTable):
         combine=_latest_waves,
     )
     side_tables = (WAVE_SLOTS,)
+    fixed_settings = ("gap", "min_events")
 
     def __init__(
         self, spark: SparkSession, path: str, gap: int = 15 * MINUTE, min_events: int = 10

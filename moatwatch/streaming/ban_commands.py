@@ -28,6 +28,7 @@ class BanCommands(StreamingJob):
     """
 
     arrival_order = "ts"
+    fixed_settings = ("rule",)
     schema = "client_ip string, command string, effective_at timestamp, level int"
 
     def __init__(

@@ -41,6 +41,7 @@ class BanList(LiveTable):
     not read: on a feed that is roughly in order, the work does not grow with the history.
     """
 
+    fixed_settings = ("rule",)
     table = StoredTable(
         "bans", f"{BAN_SCHEMA}, change bigint", _by_week_of("ban_end"), combine=_net_changes
     )

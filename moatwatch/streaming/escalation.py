@@ -57,6 +57,7 @@ class ProbedStrikes(LiveTable):
     """
 
     arrival_order = "ts"
+    fixed_settings = ("horizon_seconds",)
     output_mode = "append"
     table = StoredTable(
         "probed_strikes",

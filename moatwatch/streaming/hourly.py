@@ -40,6 +40,7 @@ class HourlyCounts(LiveTable):
     """
 
     arrival_order = "seq"
+    fixed_settings = ("grace_hours",)
     table = StoredTable("closed_hours", _COUNTS)
     side_tables = (OPEN_HOURS, QUARANTINE)
 

@@ -2,10 +2,12 @@
 
 from abc import ABC, abstractmethod
 from typing import Self
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from moatwatch.folders import Folder
 from moatwatch.session import session_settings
 from moatwatch.sources.load_folders import Load, StoringJob
 from moatwatch.sources.records import Exports
@@ -21,6 +23,10 @@ STATE_SETTINGS = {
 }
 
 
+class ChangedSettingError(ValueError):
+    """A job was restarted with a setting other than the one that its stored results rest on."""
+
+
 class StreamingJob(ABC):
     """A job that keeps its output and its progress in one folder, and resumes from there."""
 
@@ -30,6 +36,9 @@ class StreamingJob(ABC):
     # The column of the typed events in whose order they are meant to arrive, if that matters.
     arrival_order: str | None = None
 
+    # The attributes that shape what is stored, and so cannot change once the job has started.
+    fixed_settings: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -51,6 +60,7 @@ class StreamingJob(ABC):
 
     def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
+        self._pin_settings()
         with session_settings(self.spark, STATE_SETTINGS):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/progress/{name}")
@@ -78,6 +88,17 @@ class StreamingJob(ABC):
         """What ``folder_writer`` has appended."""
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
+    def _pin_settings(self) -> None:
+        """Note each fixed setting as the name of an empty file, or check it against that."""
+        folder = Folder(self.spark, f"{self.path}/settings")
+        pinned = dict(name.split("=") for name in folder.names() if "=" in name)
+        for name in self.fixed_settings:
+            value = str(getattr(self, name))
+            if name not in pinned:
+                folder.publish_text(f"{name}={quote(value, safe='')}", "")
+            elif (earlier := unquote(pinned[name])) != value:
+                raise ChangedSettingError(f"{self.path} began with {name} {earlier}, not {value}")
+
 
 class LiveTable(StoringJob, StreamingJob):
     """A job that stores every batch as a load of its tables.

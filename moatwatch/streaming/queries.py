@@ -12,6 +12,7 @@ from moatwatch.streaming.escalation import ProbedStrikes
 from moatwatch.streaming.feeds import replay, replay_in_order
 from moatwatch.streaming.hourly import HourlyCounts
 from moatwatch.streaming.jobs import StreamingJob
+from moatwatch.streaming.threat_scores import ThreatScores
 from moatwatch.streaming.timelines import DailyTopIps, SeverityWindows
 from moatwatch.workspace import new_folder, temporary_folders
 
@@ -80,3 +81,8 @@ def stream_ban_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_probed_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-severity attacks from an address that probed in the five minutes before."""
     return _replayed(ProbedStrikes, spark, data_dir)
+
+
+def stream_threat_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's live threat score, and the hours of silence that it needs to cool down."""
+    return _replayed(ThreatScores, spark, data_dir)

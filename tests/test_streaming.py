@@ -4,17 +4,21 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from moatwatch.catalog import QUERIES, STREAMS
 from moatwatch.folders import Folder
-from moatwatch.sources.tables import read_exports, table_path
+from moatwatch.plans.attackers.bans import BanRule
+from moatwatch.plans.attackers.threats import score_threats
+from moatwatch.sources.tables import read_events, read_exports, table_path
 from moatwatch.streaming.alerts import AttackWaves, BurstAlerts
 from moatwatch.streaming.dedup import DistinctEvents
 from moatwatch.streaming.feeds import replay
-from moatwatch.streaming.jobs import LiveTable
+from moatwatch.streaming.jobs import ChangedSettingError, LiveTable
+from moatwatch.streaming.threat_scores import ThreatScores
 from moatwatch.streaming.timelines import DailyTopIps
 from moatwatch.workspace import shared_folder
-from tests.support import assert_matches_definition, facts, rows_of
+from tests.support import assert_matches_definition, assert_same_rows, facts, rows_of
 from tests.tables import event, instant, read_rows
 
 
@@ -25,9 +29,10 @@ def test_restarts_neither_lose_nor_double_rows(
     def restarted():
         return STREAMS[name].create(spark, str(tmp_path / "job"), read_exports(spark, awkward_dir))
 
-    def publish_and_stop(*arguments, publish=Folder.publish_text):
-        publish(*arguments)
-        raise OSError("stopped before Spark could note the batch as done")
+    def publish_and_stop(folder, mark, text, publish=Folder.publish_text):
+        publish(folder, mark, text)
+        if folder.locate().endswith("/finished"):
+            raise OSError("stopped before Spark could note the batch as done")
 
     rows = read_rows(awkward_dir, STREAMS[name].reads)
     first, second = rows[::2], rows[1::2]
@@ -46,6 +51,49 @@ def test_restarts_neither_lose_nor_double_rows(
     assert_matches_definition(deliver(restarted(), second), QUERIES[name], awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "setting", "value"),
+    [
+        ("stream_burst_alerts", "min_events", 2),
+        ("stream_attack_waves", "gap", 1),
+        ("stream_late_quarantine", "grace_hours", 5),
+        ("stream_ban_list", "rule", BanRule(memory=0)),
+        ("stream_ban_commands", "rule", BanRule(memory=0)),
+        ("stream_probed_strikes", "horizon_seconds", 60),
+        ("stream_threat_scores", "half_life", 1),
+        ("stream_threat_scores", "weights", {"n/a=": 1}),
+    ],
+)
+def test_a_restart_with_another_setting_is_refused(
+    spark, tmp_path, monkeypatch, name, setting, value
+):
+    job_type = STREAMS[name]
+    monkeypatch.setattr(job_type, "writers", lambda job, feed: {})
+    for _ in range(2):
+        job_type(spark, str(tmp_path), **{setting: value}).start(None)
+    with pytest.raises(ChangedSettingError, match=setting):
+        job_type(spark, str(tmp_path)).start(None)
+
+
+def test_a_late_attack_prolongs_the_cooling(spark, tmp_path, deliver):
+    job = ThreatScores(spark, str(tmp_path / "job"))
+    first = deliver(job, [event(86400, severity="high", ip="a")] * 2 + [event(0, ip="b")])
+    second = deliver(job, [event(0, severity="high", ip="a")] * 4)
+    for scores, hours in ((first, 24.0), (second, 48.0)):
+        cooling = scores.select("client_ip", F.round("hours_to_cool", 3))
+        assert_same_rows(cooling, [("a", hours), ("b", 0.0)])
+
+
+def test_live_scores_equal_those_of_the_table_to_the_last_bit(
+    spark, awkward_dir, tmp_path, deliver
+):
+    job, rows = ThreatScores(spark, str(tmp_path / "job")), read_rows(awkward_dir, "events")
+    for part in (2, 0, 1):
+        job.compact()
+        live = deliver(job, rows[part::3]).drop("hours_to_cool")
+    assert rows_of(live) == rows_of(score_threats(read_events(spark, awkward_dir)))
+
+
 def test_a_late_event_joins_two_waves(spark, tmp_path, deliver):
     job = AttackWaves(spark, str(tmp_path / "job"), min_events=2)
     assert deliver(job, [event(0), event(0), event(1800), event(1800)]).count() == 2
