@@ -15,10 +15,10 @@ from moatwatch.llm.pretokens import Encoder, PreTokenizer, frequencies, load_tok
 from moatwatch.llm.shingles import RollingHash
 from moatwatch.operators.ranking import with_overall_rank
 
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 19
 _ID_BYTES = 4
 # A worker remembers the ids of so many pre-tokens, each of at most so many characters.
-_REMEMBERED, _REMEMBERED_LENGTH = 400_000, 32
+_REMEMBERED, _REMEMBERED_LENGTH = 150_000, 32
 
 
 def pack_along_curve(
@@ -85,6 +85,9 @@ def _encode(
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
     def encode(batches: Batches) -> Batches:
+        # A reused worker still holds what earlier jobs freed, and the tokenizer would come on top.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         own_tokenizer, remembered = shared.value
         split, encoder, hashes = PreTokenizer(own_tokenizer), Encoder(own_tokenizer), RollingHash()
         for block in text_blocks(batches, _BLOCK_BYTES):
