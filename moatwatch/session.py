@@ -22,6 +22,9 @@ LOCAL_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Each Parquet file that a task has open holds buffers of its own.
+MAX_OPEN_FILES = 32
+
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
@@ -60,6 +63,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def unsorted_split(spark: SparkSession, subfolders: int) -> AbstractContextManager[None]:
+    """Let each task write to a few subfolders at once. By default it first sorts all its rows."""
+    # Spark falls back to sorting as soon as the limit is reached.
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    return session_settings(spark, {setting: str(min(subfolders + 1, MAX_OPEN_FILES))})
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Let each task list many folders. By default Spark starts a task for every single one."""
     tasks = max(32, 2 * spark.sparkContext.defaultParallelism)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moatwatch.folders import Folder
+from moatwatch.session import unsorted_split
 from moatwatch.sources.layout import DELIVERY_COLUMNS, as_schema, raw_columns, require_columns
 from moatwatch.sources.records import as_raw_events, typed_events
 from moatwatch.workspace import new_folder
@@ -63,7 +64,8 @@ def replay_in_order(
     batch = F.size(F.filter(F.lit(ends[:-1]).cast("array<bigint>"), lambda end: end < position))
     folder = new_folder(spark, "replay")
     ranged = as_raw_events(events.withColumn("batch", batch))
-    ranged.write.parquet(f"{folder}/waiting", partitionBy="batch")
+    with unsorted_split(spark, batches):
+        ranged.write.parquet(f"{folder}/waiting", partitionBy="batch")
 
     waiting = Folder(spark, f"{folder}/waiting")
     Folder(spark, f"{folder}/inbox").create()

@@ -11,6 +11,7 @@ from moatwatch.folders import Folder
 from moatwatch.session import session_settings
 from moatwatch.sources.load_folders import Load, StoringJob
 from moatwatch.sources.records import Exports
+from moatwatch.task_sizes import bounded_tasks
 from moatwatch.workspace import stage, temporary_folders
 
 # State grows with the number of keys, so it must not live on the heap.
@@ -135,5 +136,5 @@ class LiveTable(StoringJob, StreamingJob):
             # It is read back in the job's own session, where adaptive execution is on.
             changed = stage(self.condense(batch), self.spark)
             if batch_id > self.folders.last_number():
-                with self.folders.load(batch_id) as load:
+                with bounded_tasks(changed), self.folders.load(batch_id) as load:
                     self.absorb(load, changed)

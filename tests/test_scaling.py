@@ -1,10 +1,13 @@
 """Tasks, state and files stay small as the input grows. All rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from moatwatch.plans.attackers.behaviour import find_peak_rates
 from moatwatch.session import session_settings
 from moatwatch.sources.tables import read_events
+from moatwatch.streaming.feeds import replay_in_order
+from moatwatch.streaming.hourly import OPEN_HOURS, HourlyCounts
 from tests.support import rows_of
 from tests.tables import event, instant
 
@@ -24,3 +27,30 @@ def test_peak_rates_take_more_tasks_for_more_events(spark, data, small_tasks):
     rates = find_peak_rates(read_events(spark, data(events=events)))
     assert len(rates.inputFiles()) > 2 * small_tasks
     assert rows_of(rates) == sorted((f"ip{n}", 2, 2, instant(59)) for n in range(100))
+
+
+@pytest.fixture
+def open_file_limits(spark, monkeypatch):
+    """For each write into subfolders, how many files a task may open before it has to sort."""
+    limits, partition_by = [], DataFrameWriter.partitionBy
+
+    def noting(writer, *columns):
+        limits.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting)
+    return limits
+
+
+def test_a_table_is_cut_into_batches_without_a_sort(spark, data, open_file_limits):
+    path = f"{data(events=[event(at) for at in range(9)])}/waf_events.parquet"
+    batches = list(replay_in_order(spark, path, "seq"))
+    (limit,) = open_file_limits
+    assert limit > len(batches)
+
+
+def test_a_larger_batch_is_absorbed_by_more_tasks(spark, tmp_path, deliver, small_tasks):
+    job = HourlyCounts(spark, str(tmp_path / "job"))
+    hours = deliver(job, [event(export_id=n) for n in range(200)])
+    assert len(job.folders.read(OPEN_HOURS).inputFiles()) > 2 * small_tasks
+    assert rows_of(hours) == [(n, instant(0), 1, 0, 0, False) for n in range(200)]
