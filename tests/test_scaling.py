@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from moatwatch.plans.attackers.behaviour import find_peak_rates
+from moatwatch.plans.fleet.queries import event_quality_profile
 from moatwatch.session import session_settings
 from moatwatch.sources.tables import read_events
 from moatwatch.streaming.feeds import replay_in_order
 from moatwatch.streaming.hourly import OPEN_HOURS, HourlyCounts
-from tests.support import rows_of
+from tests.support import assert_matches_definition, rows_of
 from tests.tables import event, instant
 
 HOUR = 3600
@@ -54,3 +55,10 @@ def test_a_larger_batch_is_absorbed_by_more_tasks(spark, tmp_path, deliver, smal
     hours = deliver(job, [event(export_id=n) for n in range(200)])
     assert len(job.folders.read(OPEN_HOURS).inputFiles()) > 2 * small_tasks
     assert rows_of(hours) == [(n, instant(0), 1, 0, 0, False) for n in range(200)]
+
+
+def test_the_quality_profile_takes_more_tasks_for_more_events(spark, data, small_tasks):
+    folder = data(events=[event(export_id=n // 2) for n in range(200)])
+    profile = event_quality_profile(spark, folder)
+    assert len(profile.inputFiles()) > 2 * small_tasks
+    assert_matches_definition(profile, event_quality_profile, folder)
