@@ -76,15 +76,20 @@ class Load:
     id: str
     folders: "LoadFolders"
 
-    def write(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Write the load's rows of one table, and return them as written."""
+    def write(self, table: StoredTable, rows: DataFrame, *, is_ranged: bool = False) -> DataFrame:
+        """Write the load's rows of one table, and return them as written.
+
+        ``is_ranged`` tells that each partition of the rows already falls in few subfolders.
+        """
         fields = StructType.fromDDL(table.schema)
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
         writer = rows.write
         if table.split:
             name, value = table.split
-            # Without the shuffle, every task would write a small file to every subfolder.
-            rows = rows.withColumn(name, F.expr(value)).hint("rebalance", name)
+            rows = rows.withColumn(name, F.expr(value))
+            if not is_ranged:
+                # Without the shuffle, every task would write a small file to every subfolder.
+                rows = rows.hint("rebalance", name)
             writer = rows.write.partitionBy(name)
         writer.parquet(self.folders.path_of(table, self.id))
         return self.folders.scan(table, [self.id]).select(*fields.names)

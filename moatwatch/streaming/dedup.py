@@ -4,42 +4,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from moatwatch.operators.joins import lookup
+from moatwatch.operators.rows import drop_nearby_repeats
 from moatwatch.sources.layout import as_schema, raw_columns
 from moatwatch.sources.load_folders import BY_EXPORT_RANGE, Load, StoredTable
 from moatwatch.sources.records import EVENT_CELLS, as_raw_events, timed
 from moatwatch.streaming.jobs import LiveTable
+from moatwatch.workspace import stage
 
 
 class DistinctEvents(LiveTable):
     """Appends each distinct event of an export to ``events`` once, however late its repeats are.
 
-    Rows with unreadable times go unchanged to ``quarantine``. A batch drops its own repeats by a
-    partial aggregate, so a flood of copies never meets in one task. It is then held against what is
-    stored for its exports. An agent can be thousands of characters long, so only the SHA-256 digest
-    of an event's cells is read for that.
+    Rows with unreadable times go unchanged to ``quarantine``. A batch first drops nearby repeats, so
+    a flood of copies never meets in one task. It is then shuffled once, into ranges of export and
+    time, together with the stored events from the stretch that it covers of each export. Those
+    ranges serve to drop the other repeats, to leave out what is stored, and to write the folders.
     """
 
     columns = {"export_id": "bigint", "ts": "timestamp", **dict.fromkeys(EVENT_CELLS, "string")}
-    table = StoredTable("events", as_schema({**columns, "digest": "binary"}), BY_EXPORT_RANGE)
+    table = StoredTable("events", as_schema(columns), BY_EXPORT_RANGE)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return timed(feed).select(*self.columns)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        digest = F.unhex(F.sha2(F.to_json(F.array(*EVENT_CELLS)), 256))
-        return batch.distinct().withColumn("digest", digest)
+        return drop_nearby_repeats(batch)
 
     def absorb(self, load: Load, changed: DataFrame) -> None:
-        stored = self.folders.read(self.table, BY_EXPORT_RANGE.touched_by(changed))
-        load.write(self.table, changed.join(stored, ["export_id", "ts", "digest"], "left_anti"))
+        bounds = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        covered = stage(changed.groupBy("export_id").agg(*bounds))
+        stored = self.folders.read(self.table, BY_EXPORT_RANGE.touched_by(covered))
+        rivals = lookup(stored, covered, ["export_id"]).where("ts BETWEEN first_ts AND last_ts")
+        new = (
+            changed.withColumn("is_stored", F.lit(False))
+            .unionByName(rivals.select(*self.columns, F.lit(True).alias("is_stored")))
+            .repartitionByRange(*self.columns)
+            .groupBy(*self.columns)
+            .agg(F.bool_or("is_stored").alias("is_stored"))
+            .where("NOT is_stored")
+        )
+        load.write(self.table, new, is_ranged=True)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         unreadable = as_raw_events(feed.where(F.col("ts").isNull()))
         return {**super().writers(feed), "quarantine": self.folder_writer(unreadable, "quarantine")}
 
-    def read(self) -> DataFrame:
-        return super().read().drop("digest")
-
     def quarantined(self) -> DataFrame:
         """The raw rows whose time could not be read."""
         return self.read_folder("quarantine", as_schema(raw_columns("events")))

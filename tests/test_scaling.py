@@ -7,6 +7,7 @@ from moatwatch.plans.attackers.behaviour import find_peak_rates
 from moatwatch.plans.fleet.queries import event_quality_profile
 from moatwatch.session import session_settings
 from moatwatch.sources.tables import read_events
+from moatwatch.streaming.dedup import DistinctEvents
 from moatwatch.streaming.feeds import replay_in_order
 from moatwatch.streaming.hourly import OPEN_HOURS, HourlyCounts
 from tests.support import assert_matches_definition, rows_of
@@ -62,3 +63,12 @@ def test_the_quality_profile_takes_more_tasks_for_more_events(spark, data, small
     profile = event_quality_profile(spark, folder)
     assert len(profile.inputFiles()) > 2 * small_tasks
     assert_matches_definition(profile, event_quality_profile, folder)
+
+
+def test_repeats_are_known_by_the_stored_events_alone(spark, tmp_path, deliver):
+    job = DistinctEvents(spark, str(tmp_path / "job"))
+    deliver(job, [event(at, agent=None) for at in range(5)])
+    events = deliver(job, [event(1, agent=None), event(2, agent=""), event(3, agent=None)] * 2)
+    expected = [(instant(2), ""), *((instant(at), None) for at in range(5))]
+    assert rows_of(events["ts", "user_agent"]) == rows_of(expected)
+    assert spark.read.parquet(*events.inputFiles()).columns == events.columns
