@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moatwatch.functions.cells import has_known_severity
+from moatwatch.functions.cells import SEVERITY_COLUMNS, has_known_severity
 from moatwatch.functions.times import LOCAL_ZONE, local_clock, local_day
+from moatwatch.session import unsorted_split
 from moatwatch.sources.records import EVENT_CELLS, as_raw_events, timed
 from moatwatch.sources.sinks import write_dataset
 
@@ -47,4 +48,5 @@ def store_events(
 def split_by_severity(events: DataFrame, output_dir: str) -> DataFrame:
     """Write the events, cells unchanged, to ``by_severity/severity=<level>`` and return them."""
     graded = events.drop("ts").where(has_known_severity())
-    return write_dataset(graded, output_dir, "by_severity", split_by="severity", replace=True)
+    with unsorted_split(events.sparkSession, len(SEVERITY_COLUMNS)):
+        return write_dataset(graded, output_dir, "by_severity", split_by="severity", replace=True)

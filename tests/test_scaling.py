@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from moatwatch.plans.attackers.behaviour import find_peak_rates
 from moatwatch.plans.fleet.queries import event_quality_profile
+from moatwatch.plans.ingest import queries as ingest
 from moatwatch.session import session_settings
 from moatwatch.sources.tables import read_events
 from moatwatch.streaming.dedup import DistinctEvents
@@ -72,3 +73,11 @@ def test_repeats_are_known_by_the_stored_events_alone(spark, tmp_path, deliver):
     expected = [(instant(2), ""), *((instant(at), None) for at in range(5))]
     assert rows_of(events["ts", "user_agent"]) == rows_of(expected)
     assert spark.read.parquet(*events.inputFiles()).columns == events.columns
+
+
+def test_events_are_split_by_severity_without_a_sort(spark, data, open_file_limits):
+    levels = ["low", "high", "info", "medium"]
+    folder = data(events=[event(severity=level) for level in levels * 2])
+    assert_matches_definition(ingest.severity_split(spark, folder), ingest.severity_split, folder)
+    (limit,) = open_file_limits
+    assert limit > len(levels)
