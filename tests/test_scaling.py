@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from moatwatch.plans.attackers.behaviour import find_peak_rates
 from moatwatch.plans.fleet.queries import event_quality_profile
+from moatwatch.plans.incremental.queries import event_history_merge
 from moatwatch.plans.ingest import queries as ingest
 from moatwatch.session import session_settings
 from moatwatch.sources.tables import read_events
@@ -12,7 +13,7 @@ from moatwatch.streaming.dedup import DistinctEvents
 from moatwatch.streaming.feeds import replay_in_order
 from moatwatch.streaming.hourly import OPEN_HOURS, HourlyCounts
 from tests.support import assert_matches_definition, rows_of
-from tests.tables import event, instant
+from tests.tables import event, instant, period
 
 HOUR = 3600
 
@@ -81,3 +82,11 @@ def test_events_are_split_by_severity_without_a_sort(spark, data, open_file_limi
     assert_matches_definition(ingest.severity_split(spark, folder), ingest.severity_split, folder)
     (limit,) = open_file_limits
     assert limit > len(levels)
+
+
+def test_a_longer_history_is_merged_by_more_tasks(spark, data, small_tasks):
+    events = [event(at, export_id=n) for n in (1, 2) for at in range(100)]
+    folder = data(events=events, meta=[period(1), period(2)])
+    history = event_history_merge(spark, folder)
+    assert history.rdd.getNumPartitions() > 2 * small_tasks
+    assert_matches_definition(history, event_history_merge, folder)
