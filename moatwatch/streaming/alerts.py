@@ -2,7 +2,7 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,7 +10,7 @@ from moatwatch.functions.cells import blank_as_null, is_high
 from moatwatch.functions.measures import count_events, count_high, totals
 from moatwatch.functions.times import MINUTE, slot_start
 from moatwatch.operators.joins import lookup
-from moatwatch.operators.time_windows import activity_slots, with_shared_session_start
+from moatwatch.operators.time_windows import activity_slots, with_session_start
 from moatwatch.plans.policy.effect import ATTACK, deciding_rules, is_blocked
 from moatwatch.sources.load_folders import BY_EXPORT_RANGE, Load, LoadFolders, StoredTable
 from moatwatch.sources.records import Exports, attributed, timed
@@ -127,21 +127,28 @@ class AttackWaves(LiveTable):
         typed = timed(feed.where(F.col("attack_type").isNotNull()))
         return typed.select(*ATTACK, "ts", blank_as_null("client_ip").alias("attacker"))
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return activity_slots(batch, [*ATTACK, "attacker"], self.gap, [count_events()])
-
     def absorb(self, load: Load, changed: DataFrame) -> None:
-        load.write(WAVE_SLOTS, changed)
-        slots = _with_earlier(changed, self.folders, WAVE_SLOTS, ATTACK)
+        """The waves are found without the addresses, which are counted only for the large ones."""
+        arrived = activity_slots(changed, [*ATTACK, "attacker"], self.gap, [count_events()])
+        slots = _with_earlier(load.write(WAVE_SLOTS, arrived), self.folders, WAVE_SLOTS, ATTACK)
+        slot, wave = [*ATTACK, "slot"], [*ATTACK, "wave_start", "wave_end", "num_of_events"]
+        calendar = slots.groupBy(*slot).agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            *totals("num_of_events"),
+        )
+        in_wave = Window.partitionBy(*ATTACK, "session_start")
+        placed = with_session_start(calendar, ATTACK, self.gap).select(
+            *slot,
+            F.col("session_start").alias("wave_start"),
+            F.max("last_ts").over(in_wave).alias("wave_end"),
+            F.sum("num_of_events").over(in_wave).alias("num_of_events"),
+        )
+        large = stage(placed.where(F.col("num_of_events") >= self.min_events))
         waves = (
-            with_shared_session_start(slots, ATTACK, self.gap)
-            .groupBy(*ATTACK, F.col("session_start").alias("wave_start"))
-            .agg(
-                F.max("last_ts").alias("wave_end"),
-                *totals("num_of_events"),
-                F.count_distinct("attacker").alias("num_attackers"),
-            )
-            .where(F.col("num_of_events") >= self.min_events)
+            lookup(slots.select(*slot, "attacker"), large, slot)
+            .groupBy(*wave)
+            .agg(F.count_distinct("attacker").alias("num_attackers"))
         )
         load.write(self.table, waves.withColumn("revision", F.lit(load.number)))
 

@@ -9,6 +9,7 @@ from moatwatch.plans.incremental.queries import event_history_merge
 from moatwatch.plans.ingest import queries as ingest
 from moatwatch.session import session_settings
 from moatwatch.sources.tables import read_events
+from moatwatch.streaming import alerts
 from moatwatch.streaming.dedup import DistinctEvents
 from moatwatch.streaming.feeds import replay_in_order
 from moatwatch.streaming.hourly import OPEN_HOURS, HourlyCounts
@@ -90,3 +91,20 @@ def test_a_longer_history_is_merged_by_more_tasks(spark, data, small_tasks):
     history = event_history_merge(spark, folder)
     assert history.rdd.getNumPartitions() > 2 * small_tasks
     assert_matches_definition(history, event_history_merge, folder)
+
+
+def test_addresses_are_joined_only_to_waves_that_are_reported(
+    spark, tmp_path, deliver, monkeypatch
+):
+    joined, lookup = [], alerts.lookup
+
+    def noting(rows, table, on, *how):
+        if "slot" in on:
+            joined.extend(rows_of(table.select("attack_type")))
+        return lookup(rows, table, on, *how)
+
+    monkeypatch.setattr(alerts, "lookup", noting)
+    rows = [*(event(at, "large", ip=f"ip{at % 3}") for at in range(10)), event(0, "small")]
+    waves = deliver(alerts.AttackWaves(spark, str(tmp_path / "job")), rows)
+    assert rows_of(waves) == [(1, "large", instant(0), instant(9), 10, 3)]
+    assert joined == [("large",)]
