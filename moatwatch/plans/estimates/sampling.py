@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moatwatch.operators.ranking import top_rows
+from moatwatch.task_sizes import bounded_tasks
+from moatwatch.workspace import stage
 
 
 def sample_per_type(events: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
@@ -18,4 +20,7 @@ def sample_per_type(events: DataFrame, size: int = 20, seed: int = 0) -> DataFra
     drawn = top_rows(typed.select(*columns), ["attack_type"], [lot.asc(), F.asc("seq")], size)
     counts = typed.groupBy("attack_type").agg(F.count("*").alias("type_events"))
     weight = F.col("type_events") / F.least("type_events", F.lit(size))
-    return drawn.join(counts, "attack_type").select(*columns, "type_events", weight.alias("weight"))
+    sample = drawn.join(counts, "attack_type")
+    # Each task sorts all the events that it reads before it can pass on the first few of a type.
+    with bounded_tasks(events):
+        return stage(sample.select(*columns, "type_events", weight.alias("weight")))

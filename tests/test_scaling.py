@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from moatwatch.plans.attackers.behaviour import find_peak_rates
+from moatwatch.plans.estimates.sampling import sample_per_type
 from moatwatch.plans.fleet.queries import event_quality_profile
 from moatwatch.plans.incremental.queries import event_history_merge
 from moatwatch.plans.ingest import queries as ingest
@@ -108,3 +109,12 @@ def test_addresses_are_joined_only_to_waves_that_are_reported(
     waves = deliver(alerts.AttackWaves(spark, str(tmp_path / "job")), rows)
     assert rows_of(waves) == [(1, "large", instant(0), instant(9), 10, 3)]
     assert joined == [("large",)]
+
+
+def test_a_sample_is_the_same_when_more_tasks_draw_it(spark, data, small_tasks, monkeypatch):
+    events = read_events(spark, data(events=[event(kind=f"type{n % 60}") for n in range(240)]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sample = sample_per_type(events, size=2)
+    assert len(sample.inputFiles()) > 2 * small_tasks
+    monkeypatch.undo()
+    assert rows_of(sample) == rows_of(sample_per_type(events, size=2))
