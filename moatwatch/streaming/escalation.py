@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from moatwatch.functions.cells import is_high, is_probe
 from moatwatch.functions.measures import totals
@@ -9,7 +10,7 @@ from moatwatch.functions.numbers import floor_to
 from moatwatch.functions.times import DAY, SECOND, slot_start
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.rows import drop_nearby_repeats, for_each, no_rows
-from moatwatch.sources.load_folders import Load, StoredTable, by_period_of
+from moatwatch.sources.load_folders import Load, LoadFolders, StoredTable, by_period_of
 from moatwatch.sources.records import attributed
 from moatwatch.streaming.jobs import LiveTable
 from moatwatch.workspace import stage
@@ -53,6 +54,10 @@ class ProbedStrikes(LiveTable):
     ``lateness_seconds``, and forgets what is older. Any other pair is found among the stored
     ``sightings``, of which only the days with late events are read.
 
+    A backlog would enter Spark's state row by row, only to be evicted at once. So on starting, the
+    job first moves the cutoff to the end of all input that is waiting, and joins what lies before
+    it as tables, like late events.
+
     The cutoff is never behind Spark's watermark and never moves back, so each pair counts once.
     """
 
@@ -79,11 +84,26 @@ class ProbedStrikes(LiveTable):
         super().__init__(spark, path)
         self.horizon_seconds = horizon_seconds
         self.lateness_seconds = lateness_seconds
+        self._backlog = LoadFolders(spark, f"{self.path}/backlog")
+
+    def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
+        """Find where the waiting input ends, which takes a pass over its times, and then start."""
+        self._pin_settings()
+        writer = _sightings(feed).select("second").writeStream.foreachBatch(self._note_backlog)
+        progress = f"{self.path}/progress/backlog"
+        scout = writer.trigger(availableNow=True).start(checkpointLocation=progress)
+        try:
+            scout.awaitTermination()
+        finally:
+            scout.stop()
+        return super().start(feed, **trigger)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         """The pairs, and every sighting on its own: no watermark discards rows on that branch."""
+        backlog = _stored_cutoff(self.folders) + 1, _stored_cutoff(self._backlog)
+        is_backlog = F.unix_seconds("second").between(*backlog)
         strikes, probes = (
-            drop_nearby_repeats(_sightings(feed.where(is_wanted)))
+            drop_nearby_repeats(_sightings(feed.where(is_wanted)).where(~is_backlog))
             .withWatermark("second", f"{self.lateness_seconds} seconds")
             .dropDuplicates()
             for is_wanted in (is_high(), is_probe())
@@ -106,13 +126,18 @@ class ProbedStrikes(LiveTable):
         recovered = self._recovered(changed.select(*_SIGHTING), cutoff)
         load.write(self.table, joined.drop("is_strike").unionByName(recovered))
         load.write(SIGHTINGS, changed)
+        load.write(CUTOFF, self._advanced(cutoff, changed))
+
+    def _note_backlog(self, sightings: DataFrame, _batch_id: int) -> None:
+        with self._backlog.load() as load:
+            load.write(CUTOFF, self._advanced(_stored_cutoff(self._backlog), sightings))
+
+    def _advanced(self, cutoff: int, sightings: DataFrame) -> DataFrame:
         trailing = F.max(F.unix_seconds("second")) - self.lateness_seconds
-        load.write(CUTOFF, changed.agg(F.greatest(trailing, F.lit(cutoff)).alias("epoch_second")))
+        return sightings.agg(F.greatest(trailing, F.lit(cutoff)).alias("epoch_second"))
 
     def _cutoff(self) -> int:
-        """Like Spark's watermark, it starts in 1970."""
-        (second,) = self.folders.read(CUTOFF).first() or (0,)
-        return second
+        return max(_stored_cutoff(self.folders), _stored_cutoff(self._backlog))
 
     def _recovered(self, arrived: DataFrame, cutoff: int) -> DataFrame:
         """By strike, the pairs that a batch completes and whose probe is not after the cutoff."""
@@ -122,16 +147,24 @@ class ProbedStrikes(LiveTable):
         if late.isEmpty():
             return no_rows(self.spark, self.table.schema)
 
-        near = for_each(late, shift=(-horizon, 0, horizon))
-        near = near.withColumn("second", F.timestamp_seconds(second + F.col("shift")))
         span = _span(horizon).alias("span")
-        spans = stage(near.select("client_ip", span).distinct())
-        stored = self.folders.read(SIGHTINGS, SIGHTINGS.split.touched_by(near) & is_behind)
-        stored = lookup(stored.select("*", span), spans, spans.columns, "left_semi")
+        near = for_each(late.select(span).distinct(), shift=(-horizon, 0, horizon))
+        spans = stage(near.select((F.col("span") + F.col("shift")).alias("span")).distinct())
+        last = F.col("span") + horizon - 1
+        daily = F.array_append(F.sequence("span", last, F.lit(DAY // SECOND)), last)
+        days = spans.select(F.explode(daily)).select(F.timestamp_seconds("col").alias("second"))
+        stored = self.folders.read(SIGHTINGS, SIGHTINGS.split.touched_by(days) & is_behind)
+        stored = lookup(stored.select("*", span), spans, ["span"], "left_semi")
         known = stage(stored.select(*_SIGHTING))
         new = stage(late.join(known, _SIGHTING, "left_anti"))
-        pairs = _pairs(new, known.union(new), horizon).union(_pairs(known, new, horizon))
-        return _per_strike(_counted(pairs))
+        of_new = _per_strike(_counted(_pairs(new, known.union(new), horizon)))
+        return of_new.union(_per_strike(_counted(_pairs(known, new, horizon))))
+
+
+def _stored_cutoff(folders: LoadFolders) -> int:
+    """Like Spark's watermark, it starts in 1970."""
+    (second,) = folders.read(CUTOFF).first() or (0,)
+    return second
 
 
 def _sightings(events: DataFrame) -> DataFrame:

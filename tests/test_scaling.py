@@ -12,6 +12,7 @@ from moatwatch.session import session_settings
 from moatwatch.sources.tables import read_events
 from moatwatch.streaming import alerts
 from moatwatch.streaming.dedup import DistinctEvents
+from moatwatch.streaming.escalation import ProbedStrikes
 from moatwatch.streaming.feeds import replay_in_order
 from moatwatch.streaming.hourly import OPEN_HOURS, HourlyCounts
 from tests.support import assert_matches_definition, rows_of
@@ -20,6 +21,22 @@ from tests.tables import event, instant, period
 HOUR = 3600
 
 
+def test_a_backlog_is_joined_without_entering_the_state(spark, tmp_path, deliver):
+    job = ProbedStrikes(spark, str(tmp_path / "job"))
+    probes = [event(seconds, ip="a") for seconds in (0, 8 * HOUR, 8 * HOUR + 1, 9 * HOUR)]
+    strikes = [event(seconds, ip="a", severity="high") for seconds in (300, 8 * HOUR + 2)]
+    expected = [
+        ("a", instant(300), instant(0), instant(0), 1),
+        ("a", instant(8 * HOUR + 2), instant(8 * HOUR), instant(8 * HOUR + 1), 2),
+    ]
+    for _ in range(2):
+        assert rows_of(deliver(job, probes + strikes)) == expected
+    progress = f"{job.path}/progress/{job.table.name}"
+    state = spark.read.load(progress, "statestore", joinSide="right", batchId=0)
+    held = state.select("value.probe_at").distinct()
+    assert rows_of(held) == [(instant(8 * HOUR + 1),), (instant(9 * HOUR),)]
+
+
 @pytest.fixture
 def small_tasks(spark, monkeypatch):
     """Ten rows fill a task. Gives the number of tasks that the session has by itself."""
