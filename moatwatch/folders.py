@@ -3,15 +3,22 @@
 They go through the session's Hadoop file systems, so any path that Spark can read works here.
 """
 
+import os
+import shutil
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# From so many entries, a folder on a mounted disk is emptied by tasks.
+MANY_ENTRIES = 1000
+
 
 class Folder:
     """A folder on shared storage."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._context = spark.sparkContext
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,6 +29,11 @@ class Folder:
             raise FileNotFoundError(f"{self._path.toString()} does not exist")
         return self._files.makeQualified(self._path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows the folder, if it is on a mounted disk."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def measure(self) -> tuple[int, int]:
         """How many files and bytes lie at or below this path."""
         summary = self._files.getContentSummary(self._path)
@@ -32,8 +44,18 @@ class Folder:
         self._files.mkdirs(self._path)
 
     def remove(self) -> None:
-        """Delete the folder. Only for a folder that the caller itself has just written."""
-        self._files.delete(self._path, True)
+        """Delete the folder. Only for a folder that the caller itself has just written.
+
+        A mounted disk deletes file by file, so there the tasks share out the subfolders.
+        """
+        mounted = self.mounted_path()
+        names = os.listdir(mounted) if mounted and os.path.isdir(mounted) else []
+        try:
+            if len(names) >= MANY_ENTRIES:
+                paths = self._context.parallelize([f"{mounted}/{name}" for name in names])
+                paths.foreach(partial(shutil.rmtree, ignore_errors=True))
+        finally:
+            self._files.delete(self._path, True)
 
     def hand_over(self, name: str, target: str) -> None:
         """Move something that the caller has just written here to a new path."""

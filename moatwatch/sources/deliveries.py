@@ -8,6 +8,7 @@ from moatwatch.session import shuffle_partitions
 from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.layout import FILE_NAMES, KINDS
 from moatwatch.sources.tables import read_deliveries
+from moatwatch.sources.text_files import write_text_files
 from moatwatch.workspace import new_folder
 
 
@@ -31,8 +32,8 @@ def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
     name = F.when(is_file_of(*KINDS), F.col("file_name")).otherwise(stray_name).alias("file_name")
     # The number of partitions is fixed because the cost lies in the files, not in their bytes.
     spread = deliveries.repartition(shuffle_partitions(deliveries.sparkSession), "export_id")
-    files = current_files(spread).select("export_id", name, "csv_text")
-    files.write.partitionBy("export_id", "file_name").text(path)
+    files = current_files(spread).select("export_id", name, F.col("csv_text").alias("line"))
+    write_text_files(files, path, ["export_id", "file_name"])
 
 
 def unpacked(spark: SparkSession, data_dir: str, *kinds: str) -> ExportFolders:

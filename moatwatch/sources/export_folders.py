@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moatwatch.folders import Folder, listed_files
 from moatwatch.operators.joins import lookup
-from moatwatch.session import batched_listing
+from moatwatch.session import batched_listing, session_settings
 from moatwatch.sources import csv_files
 from moatwatch.sources.large_csv import assemble_records
 from moatwatch.sources.layout import FILE_NAMES, HEADERS
@@ -17,6 +17,9 @@ from moatwatch.workspace import stage
 
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# By default Spark counts 4 MB for opening a file, and so starts a task for every 32 tiny ones.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": str(64 * 1024)}
+
 _WRITTEN_BY_SPARK = r"\Aexport_id=([^/]+)/file_name=([^/]+)/part-[^/]+\z"
 
 
@@ -30,7 +33,8 @@ class ExportFolders:
 
     A file of up to ``whole_file_limit`` bytes is parsed in one piece, with no shuffle. A larger one
     is split among tasks, even if its cells hold line breaks. Both ways give the same records. Files
-    are picked by their names and sizes in Spark's listing, so no other file is opened.
+    are picked by their names and sizes in Spark's listing, so no other file is opened. The small
+    files of a kind are opened once, and their texts staged for all further passes.
     """
 
     def __init__(
@@ -61,7 +65,7 @@ class ExportFolders:
         """
         paths = listed_files(self._scan(_whole_files, self._top)).select(_decoded(F.col("uri")))
         folder, name = self._folder_and_name()
-        own = (
+        own = stage(
             paths.where(name.isin(*self.file_names.values()) | (folder != ""))
             .where(~F.col("path").isin(*self._shared.values()))
             .select(self._export_id(), name.alias("file_name"), "path")
@@ -114,11 +118,14 @@ class ExportFolders:
                 self._scans[source, root] = source(self._spark, root)
         return self._scans[source, root]
 
-    def _of_kind(self, kind: str, source: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    def _of_kind(
+        self, kind: str, source: Callable[[SparkSession, str], DataFrame], has_size: Column
+    ) -> DataFrame:
+        """The size is tested first, as that is much cheaper than taking the path apart."""
         name = self.file_names[kind]
         if name in self._shared:
-            return self._scan(source, self._shared[name])
-        return self._scan(source, self._top).where(self._folder_and_name()[1] == name)
+            return self._scan(source, self._shared[name]).where(has_size)
+        return self._scan(source, self._top).where(has_size & (self._folder_and_name()[1] == name))
 
     def _with_export(self, kind: str, rows: DataFrame) -> DataFrame:
         """The rows of files with the ``export_id`` in place of the ``path``."""
@@ -128,7 +135,9 @@ class ExportFolders:
 
     def _small_layouts(self, kind: str) -> DataFrame:
         if kind not in self._small:
-            texts = self._of_kind(kind, _whole_files).where(~self._is_large).drop("size")
+            texts = self._of_kind(kind, _whole_files, ~self._is_large).drop("size")
+            with session_settings(self._spark, _SMALL_FILES):
+                texts = stage(texts)
             layouts = csv_files.text_layouts(texts, F.lit(list(HEADERS[kind])))
             self._small[kind] = self._with_export(kind, layouts)
         return self._small[kind]
@@ -136,13 +145,13 @@ class ExportFolders:
     def _read_large(self, kind: str) -> tuple[DataFrame, DataFrame] | None:
         """The records and the layouts of a kind's large files, if it has any."""
         if kind not in self._large:
-            large = self._of_kind(kind, _whole_files).where(self._is_large)
+            large = self._of_kind(kind, _whole_files, self._is_large)
             self._large[kind] = None if large.isEmpty() else self._assembled(kind)
         return self._large[kind]
 
     def _assembled(self, kind: str) -> tuple[DataFrame, DataFrame]:
-        records = assemble_records(self._of_kind(kind, _lines).where(self._is_large).drop("size"))
-        paths = self._of_kind(kind, _whole_files).where(self._is_large).select("path")
+        records = assemble_records(self._of_kind(kind, _lines, self._is_large).drop("size"))
+        paths = self._of_kind(kind, _whole_files, self._is_large).select("path")
         flags = (F.bool_or(name).eqNullSafe(True).alias(name) for name in csv_files.QUOTE_FAULTS)
         ends = (
             records.where("seq = 0 OR record IS NULL")

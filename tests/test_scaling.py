@@ -1,5 +1,7 @@
 """Tasks, state and files stay small as the input grows. All rows are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -9,12 +11,16 @@ from moatwatch.plans.fleet.queries import event_quality_profile
 from moatwatch.plans.incremental.queries import event_history_merge
 from moatwatch.plans.ingest import queries as ingest
 from moatwatch.session import session_settings
-from moatwatch.sources.tables import read_events
+from moatwatch.sources.deliveries import unpack_deliveries
+from moatwatch.sources.layout import HEADERS
+from moatwatch.sources.tables import read_deliveries, read_events
+from moatwatch.sources.text_files import write_text_files
 from moatwatch.streaming import alerts
 from moatwatch.streaming.dedup import DistinctEvents
 from moatwatch.streaming.escalation import ProbedStrikes
 from moatwatch.streaming.feeds import replay_in_order
 from moatwatch.streaming.hourly import OPEN_HOURS, HourlyCounts
+from moatwatch.workspace import new_folder, temporary_folders
 from tests.support import assert_matches_definition, rows_of
 from tests.tables import event, instant, period
 
@@ -37,6 +43,55 @@ def test_a_backlog_is_joined_without_entering_the_state(spark, tmp_path, deliver
     assert rows_of(held) == [(instant(8 * HOUR + 1),), (instant(9 * HOUR),)]
 
 
+def _deliveries(count: int) -> list[dict]:
+    texts = {
+        "events.csv": ",".join([*HEADERS["events"], "NODE"]) + "\nsoon,scan,high,a,,,,edge",
+        "protectors.csv": "enabled,nickname,name\nTrue,http,Module",
+        "rules.csv": "protector,enabled,name,mode\nhttp,True,scan,block_ip",
+    }
+    files = [(export_id, name) for export_id in range(count) for name in texts]
+    return [
+        {"file_id": file_id, "export_id": export_id, "file_name": name, "csv_text": texts[name]}
+        for file_id, (export_id, name) in enumerate(files)
+    ]
+
+
+def test_tasks_unpack_deliveries_straight_to_their_final_names(spark, data, tmp_path):
+    unpack_deliveries(read_deliveries(spark, data(files=_deliveries(2))), str(tmp_path / "in"))
+    for delivery in _deliveries(2):
+        name = "in/export_id={export_id}/file_name={file_name}/part-00000000.txt".format(**delivery)
+        assert (tmp_path / name).read_text() == delivery["csv_text"] + "\n"
+    assert [path.name for path in tmp_path.rglob("_*")] == ["_SUCCESS"]
+
+
+def test_text_files_are_the_same_on_a_mounted_disk_and_elsewhere(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.texts.link./disk"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    keys = [None, "plain", "../up", "a b+c%2F", "x=[1]{2}^#'\"*:?\\"]
+    rows = [(key, at, f"é\n{at}") for key in keys for at in (2, 0, 1)]
+    lines = spark.createDataFrame(rows, "key string, position int, line string").repartition("key")
+
+    def written(path: str, name: str) -> list[tuple]:
+        write_text_files(lines, f"{path}/{name}", ["key"], line_end="\r\n", lines_per_file=2)
+        files = sorted(tmp_path.glob(f"{name}/*/part-*"))
+        return [(file.parent.name, file.read_bytes()) for file in files]
+
+    mounted = written(str(tmp_path), "mounted")
+    assert len(mounted) == 2 * len(keys)
+    assert mounted == written("viewfs://texts/disk", "remote")
+
+
+def test_tasks_empty_a_large_temporary_folder_and_follow_no_link(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("moatwatch.folders.MANY_ENTRIES", 2)
+    (tmp_path / "kept").touch()
+    with temporary_folders():
+        folder = Path(new_folder(spark, "exports"))
+        for name in "abc":
+            (folder / name / "inner").mkdir(parents=True)
+        (folder / "link").symlink_to(tmp_path)
+    assert not folder.exists() and (tmp_path / "kept").exists()
+
+
 @pytest.fixture
 def small_tasks(spark, monkeypatch):
     """Ten rows fill a task. Gives the number of tasks that the session has by itself."""
