@@ -10,9 +10,12 @@ from moatwatch.plans.estimates.sampling import sample_per_type
 from moatwatch.plans.fleet.queries import event_quality_profile
 from moatwatch.plans.incremental.queries import event_history_merge
 from moatwatch.plans.ingest import queries as ingest
+from moatwatch.plans.policy.rollout import latest_configuration, preview_rollout
 from moatwatch.session import session_settings
 from moatwatch.sources.deliveries import unpack_deliveries
+from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.layout import HEADERS
+from moatwatch.sources.load_folders import LoadFolders
 from moatwatch.sources.tables import read_deliveries, read_events
 from moatwatch.sources.text_files import write_text_files
 from moatwatch.streaming import alerts
@@ -107,6 +110,16 @@ def test_peak_rates_take_more_tasks_for_more_events(spark, data, small_tasks):
     assert rows_of(rates) == sorted((f"ip{n}", 2, 2, instant(59)) for n in range(100))
 
 
+def test_a_rollout_preview_opens_each_rule_file_once(spark, data, tmp_path):
+    unpack_deliveries(read_deliveries(spark, data(files=_deliveries(2))), str(tmp_path / "in"))
+    folders = ExportFolders(spark, str(tmp_path / "in"), id_type="bigint")
+    candidate = latest_configuration(folders)
+    (already_read,) = tmp_path.glob("in/export_id=0/file_name=rules.csv/part-*")
+    already_read.write_text("made unreadable for the test")
+    preview = preview_rollout(folders, candidate, LoadFolders(spark, str(tmp_path / "out")))
+    assert rows_of(preview["export_id", "blocked_now"]) == [(0, True), (1, True)]
+
+
 @pytest.fixture
 def open_file_limits(spark, monkeypatch):
     """For each write into subfolders, how many files a task may open before it has to sort."""
