@@ -23,20 +23,32 @@ class BanCommands(StreamingJob):
     list, it never takes anything back, and so needs no history. Spark keeps the last ban of each
     address and wakes it twice: to lift the ban, and to forget it once it can raise no level.
 
+    A call into Python costs far more than the few offences of one address. So addresses are dealt
+    by their hash into ``shards``, each with one row of state and one timer. There should be several
+    shards for every core.
+
     The clock is Spark's watermark, which starts in 1970 and trails the latest high-severity event
     by ``lateness``. An offence behind it earns no ban, and is reported as ``late`` with level 0.
     """
 
     arrival_order = "ts"
-    fixed_settings = ("rule",)
+    fixed_settings = ("rule", "shards")
     schema = "client_ip string, command string, effective_at timestamp, level int"
 
     def __init__(
-        self, spark: SparkSession, path: str, rule: BanRule = BanRule(), lateness: str = "5 minutes"
+        self,
+        spark: SparkSession,
+        path: str,
+        rule: BanRule = BanRule(),
+        lateness: str = "5 minutes",
+        shards: int = 1024,
     ):
+        if shards < 1:
+            raise ValueError("shards must be positive")
         super().__init__(spark, path)
         self.rule = rule
         self.lateness = lateness
+        self.shards = shards
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         minute = slot_start(F.col("ts"), MINUTE).alias("minute")
@@ -45,51 +57,59 @@ class BanCommands(StreamingJob):
         offences = drop_nearby_repeats(offences)
         # Spark discards a row that is behind the watermark, but not its twin that has no time.
         twins = offences.withColumn("clock", F.explode(F.array("minute", F.lit(None))))
-        commands = _commands(twins.withWatermark("clock", self.lateness), self.rule)
+        commands = _commands(twins.withWatermark("clock", self.lateness), self.rule, self.shards)
         return {"commands": self.folder_writer(commands, "commands")}
 
     def read(self) -> DataFrame:
         return self.read_folder("commands", self.schema)
 
 
-def _commands(offences: DataFrame, rule: BanRule) -> DataFrame:
+def _commands(offences: DataFrame, rule: BanRule, shards: int) -> DataFrame:
     step, memory = rule.step, rule.memory
 
     def decide(
-        address: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
+        _shard: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        end, level, is_lifted = state.getOption or (0, 0, True)
-        now, commands = state.getCurrentWatermarkMs() * 1000, []
-        for minute in sorted({minute for batch in batches for minute in batch["micros"].tolist()}):
+        bans = {address: ban for address, *ban in zip(*(state.getOption or ()))}
+        now, arrived, commands = state.getCurrentWatermarkMs() * 1000, set(), []
+        for batch in batches:
+            arrived.update(zip(batch["micros"].tolist(), batch["client_ip"].tolist()))
+        for minute, address in sorted(arrived):
+            end, level, is_lifted = bans.get(address, (0, 0, True))
             if minute < now:
-                commands.append((*address, "late", minute, 0))
+                commands.append((address, "late", minute, 0))
             elif minute >= end:
                 if not is_lifted:
-                    commands.append((*address, "lift", end, level))
+                    commands.append((address, "lift", end, level))
                 level = level + 1 if minute - end < memory else 1
-                end, is_lifted = minute + level * step, False
-                commands.append((*address, "ban", minute, level))
-
-        if end <= now and not is_lifted:
-            commands.append((*address, "lift", end, level))
-            is_lifted = True
-        wake_at = end + memory if is_lifted else end
-        if wake_at <= now:
-            state.remove()
-        else:
-            state.update((end, level, is_lifted))
+                bans[address] = minute + level * step, level, False
+                commands.append((address, "ban", minute, level))
+
+        kept = []
+        for address, (end, level, is_lifted) in bans.items():
+            if end <= now and not is_lifted:
+                commands.append((address, "lift", end, level))
+            if end + memory > now:
+                kept.append((address, end, level, end <= now))
+        if kept:
+            state.update(tuple(map(list, zip(*kept))))
+            wake_at = min(end + memory if is_lifted else end for _, end, _, is_lifted in kept)
             # A timeout fires once the watermark is past it.
             state.setTimeoutTimestamp(wake_at // 1000 - 1)
+        else:
+            state.remove()
         if commands:
             yield pd.DataFrame(commands, columns=["client_ip", "command", "effective_at", "level"])
 
+    shard = F.pmod(F.xxhash64("client_ip"), F.lit(shards)).alias("shard")
     decided = (
-        offences.withColumn("micros", F.unix_micros("minute"))
-        .groupBy("client_ip")
+        offences.select(shard, "client_ip", F.unix_micros("minute").alias("micros"), "clock")
+        .groupBy("shard")
         .applyInPandasWithState(
             decide,
             "client_ip string, command string, effective_at bigint, level int",
-            "ban_end bigint, level int, is_lifted boolean",
+            "client_ips array<string>, ban_ends array<bigint>, levels array<int>, "
+            "are_lifted array<boolean>",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )

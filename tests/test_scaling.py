@@ -19,6 +19,7 @@ from moatwatch.sources.load_folders import LoadFolders
 from moatwatch.sources.tables import read_deliveries, read_events
 from moatwatch.sources.text_files import write_text_files
 from moatwatch.streaming import alerts
+from moatwatch.streaming.ban_commands import BanCommands
 from moatwatch.streaming.dedup import DistinctEvents
 from moatwatch.streaming.escalation import ProbedStrikes
 from moatwatch.streaming.feeds import replay_in_order
@@ -147,6 +148,25 @@ def test_a_larger_batch_is_absorbed_by_more_tasks(spark, tmp_path, deliver, smal
     assert rows_of(hours) == [(n, instant(0), 1, 0, 0, False) for n in range(200)]
 
 
+def test_addresses_that_share_a_shard_are_banned_and_forgotten_apart(spark, tmp_path, deliver):
+    job = BanCommands(spark, str(tmp_path / "job"), shards=1)
+    for offences in ({"a": 0, "b": 0.5}, {"a": 2, "c": 26}):
+        rows = [event(hours * HOUR, severity="high", ip=ip) for ip, hours in offences.items()]
+        commands = deliver(job, rows)
+    assert rows_of(commands) == [
+        ("a", "ban", instant(0), 1),
+        ("a", "ban", instant(2 * HOUR), 2),
+        ("a", "lift", instant(HOUR), 1),
+        ("a", "lift", instant(4 * HOUR), 2),
+        ("b", "ban", instant(0.5 * HOUR), 1),
+        ("b", "lift", instant(1.5 * HOUR), 1),
+        ("c", "ban", instant(26 * HOUR), 1),
+    ]
+    state = spark.read.load(f"{job.path}/progress/commands", "statestore")
+    ((remembered,),) = rows_of(state.select("value.groupState.client_ips"))
+    assert sorted(remembered) == ["a", "c"]
+
+
 def test_the_quality_profile_takes_more_tasks_for_more_events(spark, data, small_tasks):
     folder = data(events=[event(export_id=n // 2) for n in range(200)])
     profile = event_quality_profile(spark, folder)

@@ -84,7 +84,8 @@ def test_a_silent_address_is_let_in_and_then_forgotten_across_restarts(spark, tm
     job = BanCommands(spark, str(tmp_path / "job"))
     result = deliver(job, [event(0, severity="high", ip="e")])
     assert rows_of(result.where("client_ip = 'e'")) == [("e", "late", instant(0), 0)]
-    assert rows_of(_state(job, "commands").select("key.client_ip")) == [("d",)]
+    remembered = F.explode("value.groupState.client_ips")
+    assert rows_of(_state(job, "commands").select(remembered)) == [("d",)]
 
 
 def test_a_strike_meets_its_probes_in_either_order_and_after_eviction(spark, tmp_path, deliver):
