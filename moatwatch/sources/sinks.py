@@ -6,6 +6,7 @@ library wrote itself, which it knows by a marker file next to the dataset.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from moatwatch.functions.csv_text import join_cells
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import with_overall_rank
 from moatwatch.session import batched_listing, shuffle_partitions
+from moatwatch.sources.text_files import subfolder_value, write_text_files
 from moatwatch.workspace import temporary_folders
 
 CSV_SEPARATOR = ";"
@@ -68,30 +70,34 @@ def write_csv_per_export(
     records = rows.select("export_id", *dict.fromkeys([*headers, *order]))
     ranked = with_overall_rank(records, [F.asc(column) for column in ("export_id", *order)])
     firsts = ranked.groupBy("export_id").agg(F.min("rank").alias("_first_rank"))
-    within_file = (F.col("rank") - F.col("_first_rank")) % rows_per_file
+    position = F.col("rank") - F.col("_first_rank")
+    within_file = position % rows_per_file
     header = join_cells([F.lit(text) for text in headers.values()], CSV_SEPARATOR)
     record = join_cells([F.col(column) for column in headers], CSV_SEPARATOR)
     text = F.concat_ws(CSV_LINE_END, F.when(within_file == 0, header), record)
     # The number of partitions is fixed because the cost lies in the files, not in their bytes.
-    ordered = (
+    lines = (
         lookup(ranked, firsts, ["export_id"])
         .repartitionByRange(shuffle_partitions(spark), F.col("rank") - within_file)
-        .sortWithinPartitions("export_id", "rank")
-        .select("export_id", text.alias("line"))
+        .select("export_id", position.alias("position"), text.alias("line"))
     )
-    writer = replacing_writer(ordered, output_dir, name).option("maxRecordsPerFile", rows_per_file)
-    writer.partitionBy("export_id").text(path, lineSep=CSV_LINE_END)
+    writer = partial(replacing_writer, output_dir=output_dir, name=name)
+    write_text_files(lines, path, ["export_id"], writer, CSV_LINE_END, rows_per_file)
+    # Spark's own discovery of partitions takes time that grows with the square of their number.
     with batched_listing(spark):
         written = spark.read.csv(
             path,
-            schema=rows.select(*headers, "export_id").schema,
+            schema=rows.select(*headers).schema,
+            recursiveFileLookup=True,
             sep=CSV_SEPARATOR,
             lineSep=CSV_LINE_END,
             header=True,
             escape='"',
             multiLine=True,
         )
-    return written.select("export_id", *headers).fillna("")
+    export_id = subfolder_value("export_id").cast(rows.schema["export_id"].dataType)
+    written = written.select(export_id.alias("export_id"), *headers).fillna("")
+    return written.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
 def is_own_dataset(spark: SparkSession, output_dir: str, name: str) -> bool:

@@ -16,6 +16,7 @@ from moatwatch.sources.deliveries import unpack_deliveries
 from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.layout import HEADERS
 from moatwatch.sources.load_folders import LoadFolders
+from moatwatch.sources.sinks import write_csv_per_export
 from moatwatch.sources.tables import read_deliveries, read_events
 from moatwatch.sources.text_files import write_text_files
 from moatwatch.streaming import alerts
@@ -183,6 +184,22 @@ def test_repeats_are_known_by_the_stored_events_alone(spark, tmp_path, deliver):
     assert spark.read.parquet(*events.inputFiles()).columns == events.columns
 
 
+@pytest.fixture
+def costly_files(spark):
+    """Spark starts a task for every two files. Gives the most tasks that a small scan needs."""
+    sizes = {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.maxPartitionBytes": "8m"}
+    with session_settings(spark, sizes):
+        yield 2 * spark.sparkContext.defaultParallelism
+
+
+def test_csv_files_of_any_export_id_are_read_back_by_few_tasks(spark, tmp_path, costly_files):
+    ids = [*map(str, range(40)), "007", "2024/march", "a b+c%2F", "x=[1]"]
+    rows = spark.createDataFrame([(each, "rule") for each in ids], "export_id string, name string")
+    written = write_csv_per_export(rows, str(tmp_path), "rules", {"name": "name"}, ["name"])
+    assert written.rdd.getNumPartitions() <= costly_files
+    assert rows_of(written) == rows_of(rows)
+
+
 def test_events_are_split_by_severity_without_a_sort(spark, data, open_file_limits):
     levels = ["low", "high", "info", "medium"]
     folder = data(events=[event(severity=level) for level in levels * 2])
