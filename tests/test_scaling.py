@@ -216,6 +216,13 @@ def test_a_longer_history_is_merged_by_more_tasks(spark, data, small_tasks):
     assert_matches_definition(history, event_history_merge, folder)
 
 
+def test_many_small_rule_files_make_a_table_of_few(spark, data, costly_files):
+    folder, query = data(files=_deliveries(40)), ingest.config_csv_ingest
+    result = query(spark, folder)
+    assert len(result.inputFiles()) <= costly_files
+    assert_matches_definition(result, query, folder)
+
+
 def test_addresses_are_joined_only_to_waves_that_are_reported(
     spark, tmp_path, deliver, monkeypatch
 ):
