@@ -11,6 +11,7 @@ from moatwatch.plans.fleet.queries import event_quality_profile
 from moatwatch.plans.incremental.queries import event_history_merge
 from moatwatch.plans.ingest import queries as ingest
 from moatwatch.plans.policy.rollout import latest_configuration, preview_rollout
+from moatwatch.plans.report import queries as report
 from moatwatch.session import session_settings
 from moatwatch.sources.deliveries import unpack_deliveries
 from moatwatch.sources.export_folders import ExportFolders
@@ -223,6 +224,13 @@ def test_many_small_rule_files_make_a_table_of_few(spark, data, costly_files):
     assert_matches_definition(result, query, folder)
 
 
+def test_agent_files_are_read_back_by_few_tasks(spark, data, costly_files):
+    folder = data(events=[event(export_id=n) for n in range(40)])
+    written = report.user_agent_export(spark, folder)
+    assert written.rdd.getNumPartitions() <= costly_files
+    assert_matches_definition(written, report.user_agent_export, folder)
+
+
 def test_addresses_are_joined_only_to_waves_that_are_reported(
     spark, tmp_path, deliver, monkeypatch
 ):
