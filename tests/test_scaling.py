@@ -231,6 +231,13 @@ def test_agent_files_are_read_back_by_few_tasks(spark, data, costly_files):
     assert_matches_definition(written, report.user_agent_export, folder)
 
 
+def test_many_small_event_files_make_a_table_of_few(spark, data, costly_files):
+    folder, query = data(files=_deliveries(40)), ingest.events_csv_ingest
+    result = query(spark, folder)
+    assert len(result.inputFiles()) <= costly_files
+    assert_matches_definition(result, query, folder)
+
+
 def test_addresses_are_joined_only_to_waves_that_are_reported(
     spark, tmp_path, deliver, monkeypatch
 ):
