@@ -1,6 +1,7 @@
 """Report records as Markdown documents, for readers who have no template of their own."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from moatwatch.functions.cells import SEVERITY_COLUMNS
 from moatwatch.functions.times import LOCAL_ZONE, MINUTE, SECOND, local_clock
 from moatwatch.session import shuffle_partitions
 from moatwatch.sources.sinks import replacing_writer
+from moatwatch.sources.text_files import write_text_files
 
 # From no events to the most that any bin of the severity has.
 _BARS = "·▁▂▃▄▅▆▇█"
@@ -40,8 +42,9 @@ def render_documents(reports: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def write_documents(reports: DataFrame, output_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Write each document to ``documents/export_id=<id>`` and return them."""
     spread = reports.repartition(shuffle_partitions(reports.sparkSession), "export_id")
-    writer = replacing_writer(render_documents(spread, zone), output_dir, "documents")
-    writer.partitionBy("export_id").text(f"{output_dir}/documents")
+    lines = render_documents(spread, zone).withColumnRenamed("document", "line")
+    writer = partial(replacing_writer, output_dir=output_dir, name="documents")
+    write_text_files(lines, f"{output_dir}/documents", ["export_id"], writer)
     return render_documents(reports, zone)
 
 

@@ -12,6 +12,7 @@ from moatwatch.plans.incremental.queries import event_history_merge
 from moatwatch.plans.ingest import queries as ingest
 from moatwatch.plans.policy.rollout import latest_configuration, preview_rollout
 from moatwatch.plans.report import queries as report
+from moatwatch.plans.report.documents import write_documents
 from moatwatch.session import session_settings
 from moatwatch.sources.deliveries import unpack_deliveries
 from moatwatch.sources.export_folders import ExportFolders
@@ -238,6 +239,15 @@ def test_many_small_event_files_make_a_table_of_few(spark, data, costly_files):
     assert_matches_definition(result, query, folder)
 
 
+def test_tasks_write_documents_straight_to_their_final_names(spark, data, tmp_path):
+    reports = report.report_dataset(spark, data(meta=[period(1), period(2)]))
+    write_documents(reports, str(tmp_path))
+    ((_, document),) = rows_of(write_documents(reports.where("export_id = 2"), str(tmp_path)))
+    (file,) = tmp_path.glob("documents/*/*")
+    assert file == tmp_path / "documents/export_id=2/part-00000000.txt"
+    assert file.read_text("utf-8") == document + "\n"
+
+
 def test_addresses_are_joined_only_to_waves_that_are_reported(
     spark, tmp_path, deliver, monkeypatch
 ):
