@@ -272,6 +272,13 @@ def test_extra_fields_of_many_small_files_are_listed_from_few(spark, data, costl
     assert_matches_definition(result, query, folder)
 
 
+def test_paths_of_many_small_files_are_counted_from_few(spark, data, costly_files):
+    folder, query = data(files=_deliveries(40)), ingest.attacked_paths
+    result = query(spark, folder)
+    assert len(result.inputFiles()) <= costly_files
+    assert_matches_definition(result, query, folder)
+
+
 def test_a_sample_is_the_same_when_more_tasks_draw_it(spark, data, small_tasks, monkeypatch):
     events = read_events(spark, data(events=[event(kind=f"type{n % 60}") for n in range(240)]))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
