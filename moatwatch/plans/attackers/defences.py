@@ -13,6 +13,7 @@ from moatwatch.functions.times import MINUTE
 from moatwatch.operators.rows import for_each
 from moatwatch.operators.sequences import OrderedGroups
 from moatwatch.operators.time_windows import trailing_counts
+from moatwatch.task_sizes import bounded_tasks
 from moatwatch.workspace import stage
 
 EVENTS_PER_MINUTE = (5, 10, 20, 50, 100, 200)
@@ -25,10 +26,12 @@ def try_rate_limits(merged: DataFrame, limits: Sequence[int] = EVENTS_PER_MINUTE
     Refused events still count towards the rate, so an address must slow down to get through again.
     """
     beyond = F.greatest(F.col("trailing") - F.col("rate_limit"), F.lit(0))
-    rates = trailing_counts(stage(merged), ["client_ip"], MINUTE, weight="copies")
-    trials = for_each(rates, rate_limit=limits)
-    stopped = trials.withColumn("stopped_events", F.least(beyond, "num_of_events"))
-    return _impact(stopped, "rate_limit", ["stopped_events"])
+    events = stage(merged.select("client_ip", "ts", "seq", "copies"))
+    with bounded_tasks(events):
+        rates = trailing_counts(events, ["client_ip"], MINUTE, weight="copies")
+        trials = for_each(rates, rate_limit=limits)
+        stopped = trials.withColumn("stopped_events", F.least(beyond, "num_of_events"))
+        return stage(_impact(stopped, "rate_limit", ["stopped_events"]))
 
 
 def try_bans(merged: DataFrame, minutes: Sequence[int] = BAN_MINUTES) -> DataFrame:

@@ -14,6 +14,7 @@ from moatwatch.plans.attackers import (
 )
 from moatwatch.sources.records import merged_events
 from moatwatch.sources.tables import read_events, read_exports
+from moatwatch.task_sizes import bounded_tasks
 from moatwatch.workspace import new_folder
 
 
@@ -116,7 +117,8 @@ def scanner_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_limit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events and addresses each of several per-minute limits would have caught."""
-    return defences.try_rate_limits(_merged(spark, data_dir))
+    with bounded_tasks(read_events(spark, data_dir)):
+        return defences.try_rate_limits(_merged(spark, data_dir))
 
 
 def auto_ban_impact(spark: SparkSession, data_dir: str) -> DataFrame:

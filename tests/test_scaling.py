@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from moatwatch.plans.attackers.behaviour import find_peak_rates
+from moatwatch.plans.attackers.defences import try_rate_limits
 from moatwatch.plans.estimates.sampling import sample_per_type
 from moatwatch.plans.fleet.queries import event_quality_profile
 from moatwatch.plans.incremental.queries import event_history_merge
@@ -286,3 +287,10 @@ def test_a_sample_is_the_same_when_more_tasks_draw_it(spark, data, small_tasks,
     assert len(sample.inputFiles()) > 2 * small_tasks
     monkeypatch.undo()
     assert rows_of(sample) == rows_of(sample_per_type(events, size=2))
+
+
+def test_rate_limits_are_tried_by_more_tasks_for_more_events(spark, data, small_tasks):
+    events = read_events(spark, data(events=[event(at / 10) for at in range(200)]))
+    impact = try_rate_limits(events.selectExpr("*", "1 AS copies"), range(1, 61))
+    assert len(impact.inputFiles()) > 2 * small_tasks
+    assert rows_of(impact["rate_limit", "stopped_events"]) == [(n, 200 - n) for n in range(1, 61)]
