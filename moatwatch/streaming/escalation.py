@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from moatwatch.functions.cells import is_high, is_probe
 from moatwatch.functions.measures import totals
@@ -86,9 +86,8 @@ class ProbedStrikes(LiveTable):
         self.lateness_seconds = lateness_seconds
         self._backlog = LoadFolders(spark, f"{self.path}/backlog")
 
-    def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Find where the waiting input ends, which takes a pass over its times, and then start."""
-        self._pin_settings()
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        """The plan depends on where the waiting input ends, so its times are read first."""
         writer = _sightings(feed).select("second").writeStream.foreachBatch(self._note_backlog)
         progress = f"{self.path}/progress/backlog"
         scout = writer.trigger(availableNow=True).start(checkpointLocation=progress)
@@ -96,7 +95,7 @@ class ProbedStrikes(LiveTable):
             scout.awaitTermination()
         finally:
             scout.stop()
-        return super().start(feed, **trigger)
+        return super().writers(feed)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         """The pairs, and every sighting on its own: no watermark discards rows on that branch."""
