@@ -55,7 +55,7 @@ def run_report_job(
     """
     user_agents = user_agents or is_own_dataset(spark, output_dir, "user_agents")
     documents = documents or is_own_dataset(spark, output_dir, "documents")
-    folders = ExportFolders(spark, input_dir, file_names, id_type)
+    folders = ExportFolders(spark, input_dir, file_names, id_type, stage_texts=True)
     tables = {kind: folders.records(kind).drop("extras") for kind in KINDS}
     if rule_extras:
         tables["rules"] = folders.records("rules")

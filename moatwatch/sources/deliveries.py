@@ -40,4 +40,4 @@ def unpacked(spark: SparkSession, data_dir: str, *kinds: str) -> ExportFolders:
     """A data folder's current files of some kinds, as export folders in the shared folder."""
     path = new_folder(spark, "exports")
     unpack_deliveries(read_deliveries(spark, data_dir).where(is_file_of(*kinds)), path)
-    return ExportFolders(spark, path, id_type="bigint")
+    return ExportFolders(spark, path, id_type="bigint", stage_texts=True)

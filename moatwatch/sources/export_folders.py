@@ -33,8 +33,8 @@ class ExportFolders:
 
     A file of up to ``whole_file_limit`` bytes is parsed in one piece, with no shuffle. A larger one
     is split among tasks, even if its cells hold line breaks. Both ways give the same records. Files
-    are picked by their names and sizes in Spark's listing, so no other file is opened. The small
-    files of a kind are opened once, and their texts staged for all further passes.
+    are picked by their names and sizes in Spark's listing, so no other file is opened. With
+    ``stage_texts``, the small files of a kind are opened once and staged for all further passes.
     """
 
     def __init__(
@@ -44,11 +44,13 @@ class ExportFolders:
         file_names: Mapping[str, str] = FILE_NAMES,
         id_type: str = "string",
         whole_file_limit: int = MAX_WHOLE_FILE_BYTES,
+        stage_texts: bool = False,
     ):
         self.file_names = {**FILE_NAMES, **file_names}
         self._spark = spark
         self._top = Folder(spark, path).locate().rstrip("/")
         self._id_type = id_type
+        self._stage_texts = stage_texts
         self._is_large = F.col("size") > min(whole_file_limit, MAX_WHOLE_FILE_BYTES)
         names = self.file_names.values()
         self._shared = {name: Folder(spark, name).locate() for name in names if "/" in name}
@@ -136,8 +138,9 @@ class ExportFolders:
     def _small_layouts(self, kind: str) -> DataFrame:
         if kind not in self._small:
             texts = self._of_kind(kind, _whole_files, ~self._is_large).drop("size")
-            with session_settings(self._spark, _SMALL_FILES):
-                texts = stage(texts)
+            if self._stage_texts:
+                with session_settings(self._spark, _SMALL_FILES):
+                    texts = stage(texts)
             layouts = csv_files.text_layouts(texts, F.lit(list(HEADERS[kind])))
             self._small[kind] = self._with_export(kind, layouts)
         return self._small[kind]

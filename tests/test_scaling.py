@@ -117,7 +117,7 @@ def test_peak_rates_take_more_tasks_for_more_events(spark, data, small_tasks):
 
 def test_a_rollout_preview_opens_each_rule_file_once(spark, data, tmp_path):
     unpack_deliveries(read_deliveries(spark, data(files=_deliveries(2))), str(tmp_path / "in"))
-    folders = ExportFolders(spark, str(tmp_path / "in"), id_type="bigint")
+    folders = ExportFolders(spark, str(tmp_path / "in"), id_type="bigint", stage_texts=True)
     candidate = latest_configuration(folders)
     (already_read,) = tmp_path.glob("in/export_id=0/file_name=rules.csv/part-*")
     already_read.write_text("made unreadable for the test")
