@@ -17,7 +17,7 @@ from moatwatch.operators.time_windows import (
     with_shared_session_start,
 )
 from moatwatch.sources.records import attributed
-from moatwatch.task_sizes import bounded_tasks
+from moatwatch.task_sizes import in_bounded_tasks
 from moatwatch.workspace import stage
 
 SESSION_GAP = 30 * MINUTE
@@ -72,9 +72,10 @@ def find_sweeps(merged: DataFrame, min_applications: int = 3, gap: int = SESSION
 def find_peak_rates(events: DataFrame, span: int = MINUTE) -> DataFrame:
     """Each address's most events in any ``span`` over all exports, and when it first got there."""
     highest_first = ordered_pair(-F.col("trailing"), F.unix_micros("ts"))
-    with bounded_tasks(events):
-        return stage(
-            trailing_counts(events.where(is_filled("client_ip")), ["client_ip"], span)
+
+    def peaks(rows: DataFrame) -> DataFrame:
+        return (
+            trailing_counts(rows.where(is_filled("client_ip")), ["client_ip"], span)
             .groupBy("client_ip")
             .agg(
                 *totals("num_of_events"),
@@ -83,6 +84,8 @@ def find_peak_rates(events: DataFrame, span: int = MINUTE) -> DataFrame:
             )
         )
 
+    return in_bounded_tasks(events, peaks)
+
 
 def find_escalations(events: DataFrame) -> DataFrame:
     """Each address's first high-severity strike after its first probe in an export."""

@@ -8,14 +8,13 @@ from moatwatch.functions.measures import count_events
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.sequences import OrderedGroups
 from moatwatch.sources.records import EVENT_CELLS
-from moatwatch.task_sizes import bounded_tasks
+from moatwatch.task_sizes import in_bounded_tasks
 from moatwatch.workspace import stage
 
 
 def profile_events(events: DataFrame, meta: DataFrame) -> DataFrame:
     """Per export, the number of events with each fault that stops or distorts a report."""
-    with bounded_tasks(events):
-        return stage(_count_faults(events, meta))
+    return in_bounded_tasks(events, lambda rows: _count_faults(rows, meta))
 
 
 def _count_faults(events: DataFrame, meta: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Tasks that stay the same size as their input grows."""
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from math import ceil
 
 from pyspark.sql import DataFrame
 
 from moatwatch.session import session_settings, shuffle_partitions
+from moatwatch.workspace import stage
 
 ROWS_PER_TASK = 400_000
 
@@ -21,6 +23,14 @@ def tasks_for(rows: DataFrame) -> int:
     return ceil(rows.count() / ROWS_PER_TASK)
 
 
+def in_bounded_tasks(rows: DataFrame, plan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The plan's result, staged under ``bounded_tasks`` unless the rows fit one task anyway."""
+    if tasks_for(rows) <= 1:
+        return plan(rows)
+    with bounded_tasks(rows):
+        return stage(plan(rows))
+
+
 def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
     """Give the scans and shuffles of a block a task for every ``ROWS_PER_TASK`` of these rows.
 
