@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from moatwatch.operators.joins import lookup
-from moatwatch.operators.rows import drop_nearby_repeats
 from moatwatch.sources.layout import as_schema, raw_columns
 from moatwatch.sources.load_folders import BY_EXPORT_RANGE, Load, StoredTable
 from moatwatch.sources.records import EVENT_CELLS, as_raw_events, timed
@@ -16,10 +15,10 @@ from moatwatch.workspace import stage
 class DistinctEvents(LiveTable):
     """Appends each distinct event of an export to ``events`` once, however late its repeats are.
 
-    Rows with unreadable times go unchanged to ``quarantine``. A batch first drops nearby repeats, so
-    a flood of copies never meets in one task. It is then shuffled once, into ranges of export and
-    time, together with the stored events from the stretch that it covers of each export. Those
-    ranges serve to drop the other repeats, to leave out what is stored, and to write the folders.
+    Rows with unreadable times go unchanged to ``quarantine``. A batch drops its own repeats by a
+    partial aggregate, so a flood of copies never meets in one task. It is then cut into ranges of
+    export and time, together with the stored events from the stretch that it covers of each export.
+    Those ranges serve both to leave out what is stored and to write the folders.
     """
 
     columns = {"export_id": "bigint", "ts": "timestamp", **dict.fromkeys(EVENT_CELLS, "string")}
@@ -29,7 +28,7 @@ class DistinctEvents(LiveTable):
         return timed(feed).select(*self.columns)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return drop_nearby_repeats(batch)
+        return batch.distinct()
 
     def absorb(self, load: Load, changed: DataFrame) -> None:
         bounds = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
