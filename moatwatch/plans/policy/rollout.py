@@ -9,7 +9,9 @@ from moatwatch.functions.measures import count_events, count_high
 from moatwatch.operators.joins import lookup
 from moatwatch.plans.ingest.files import accepted_records, rejected_files
 from moatwatch.plans.policy.effect import ATTACK, deciding_rules, is_blocked
+from moatwatch.session import measured_broadcasts
 from moatwatch.sources import records
+from moatwatch.sources.csv_files import file_fault
 from moatwatch.sources.export_folders import ExportFolders, SingleExport
 from moatwatch.sources.load_folders import LoadFolders, StoredTable
 
@@ -52,15 +54,17 @@ def preview_rollout(
     )
     inputs = ((folders, ["events", *CONFIGURATION]), (candidate, CONFIGURATION))
     rejected = reduce(DataFrame.union, (rejected_files(*each) for each in inputs)).distinct()
-    with output.load() as load:
+    with measured_broadcasts(preview.sparkSession), output.load() as load:
         load.write(REJECTED, rejected)
         return load.write(PREVIEW, preview)
 
 
 def latest_configuration(folders: ExportFolders) -> SingleExport | None:
     """The files of the highest export that has both protectors and rules, if there is one."""
-    having = (accepted_records(folders, kind).select("export_id") for kind in CONFIGURATION)
-    (export_id,) = reduce(DataFrame.intersect, having).agg(F.max("export_id")).first()
+    accepted = (folders.record_texts(kind).where(file_fault().isNull()) for kind in CONFIGURATION)
+    having = reduce(DataFrame.union, (rows.select("export_id").distinct() for rows in accepted))
+    complete = having.groupBy("export_id").count().where(F.col("count") == len(CONFIGURATION))
+    (export_id,) = complete.agg(F.max("export_id")).first()
     if export_id is None:
         return None
     names = {folders.file_names[kind]: kind for kind in CONFIGURATION}

@@ -17,7 +17,7 @@ def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = new_folder(spark, "report-job")
     with temporary_folders():
         input_dir = new_folder(spark, "exports")
-        unpack_deliveries(read_deliveries(spark, data_dir), input_dir)
+        unpack_deliveries(read_deliveries(spark, data_dir), input_dir, compact=True)
         return run_report_job(spark, input_dir, output_dir, user_agents=True, id_type="bigint")
 
 

@@ -75,3 +75,14 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     tasks = max(32, 2 * spark.sparkContext.defaultParallelism)
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     return session_settings(spark, {setting: str(tasks)})
+
+
+def measured_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Broadcast only what has turned out to be small, and nothing by an estimate.
+
+    Spark takes the records of a file for one row, and so their table for a fraction of its size.
+    """
+    estimated = "spark.sql.autoBroadcastJoinThreshold"
+    measured = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    limit = spark.conf.get(measured, None) or spark.conf.get(estimated)
+    return session_settings(spark, {estimated: "-1", measured: limit})

@@ -93,7 +93,9 @@ def bind_records(records: DataFrame, kind: str) -> DataFrame:
         return F.struct(column["header"].alias("header"), cell(column["position"]).alias("cell"))
 
     listed = enumerate(HEADERS[kind].values())
-    return records.withColumn("cells", csv_text.split_cells(F.col("record"))).select(
+    # Filters stay above a generator, so one on a cell does not split the record again.
+    cells = F.explode(F.array(csv_text.split_cells(F.col("record"))))
+    return records.withColumn("cells", cells).select(
         F.col("seq").cast("bigint"),
         "export_id",
         *(cell(F.get("positions", index)).alias(column) for index, column in listed),

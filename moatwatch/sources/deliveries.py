@@ -22,22 +22,26 @@ def is_file_of(*kinds: str) -> Column:
     return F.col("file_name").isin([FILE_NAMES[kind] for kind in kinds])
 
 
-def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
+def unpack_deliveries(deliveries: DataFrame, path: str, compact: bool = False) -> None:
     """Write each current file to ``<path>/export_id=<id>/file_name=<name>``, for the CSV jobs.
 
     Any name but the four known ones becomes ``stray-<file_id>``. Every file gains a last line feed,
     which changes none of its records.
+
+    That path is a folder with one part, as in any partitioned dataset. With ``compact``, it is the
+    file itself on a mounted disk, so an export has only one folder to create, list and remove.
     """
     stray_name = F.format_string("stray-%d", "file_id")
     name = F.when(is_file_of(*KINDS), F.col("file_name")).otherwise(stray_name).alias("file_name")
     # The number of partitions is fixed because the cost lies in the files, not in their bytes.
     spread = deliveries.repartition(shuffle_partitions(deliveries.sparkSession), "export_id")
     files = current_files(spread).select("export_id", name, F.col("csv_text").alias("line"))
-    write_text_files(files, path, ["export_id", "file_name"])
+    write_text_files(files, path, ["export_id", "file_name"], compact=compact)
 
 
 def unpacked(spark: SparkSession, data_dir: str, *kinds: str) -> ExportFolders:
     """A data folder's current files of some kinds, as export folders in the shared folder."""
     path = new_folder(spark, "exports")
-    unpack_deliveries(read_deliveries(spark, data_dir).where(is_file_of(*kinds)), path)
+    deliveries = read_deliveries(spark, data_dir).where(is_file_of(*kinds))
+    unpack_deliveries(deliveries, path, compact=True)
     return ExportFolders(spark, path, id_type="bigint", stage_texts=True)

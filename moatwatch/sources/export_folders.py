@@ -20,7 +20,7 @@ MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 # By default Spark counts 4 MB for opening a file, and so starts a task for every 32 tiny ones.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": str(64 * 1024)}
 
-_WRITTEN_BY_SPARK = r"\Aexport_id=([^/]+)/file_name=([^/]+)/part-[^/]+\z"
+_WRITTEN_BY_SPARK = r"\Aexport_id=([^/]+)/file_name=([^/]+)(?:/part-[^/]+)?\z"
 
 
 class ExportFolders:
@@ -29,12 +29,13 @@ class ExportFolders:
     An export's id is the path of its folder below the top one, or else the top folder's own name,
     cast to ``id_type``. A value of ``file_names`` with a slash in it is the path of one file that
     all exports share. Spark cannot name the files that it writes, so the one part in a folder
-    ``export_id=7/file_name=rules.csv`` stands for ``7/rules.csv``.
+    ``export_id=7/file_name=rules.csv`` stands for ``7/rules.csv``, as does a file of that path.
 
     A file of up to ``whole_file_limit`` bytes is parsed in one piece, with no shuffle. A larger one
     is split among tasks, even if its cells hold line breaks. Both ways give the same records. Files
     are picked by their names and sizes in Spark's listing, so no other file is opened. With
-    ``stage_texts``, the small files of a kind are opened once and staged for all further passes.
+    ``stage_texts``, the small files of a kind are opened, cut into records and checked only once,
+    and staged for all further passes.
     """
 
     def __init__(
@@ -87,11 +88,15 @@ class ExportFolders:
 
     def records(self, kind: str) -> DataFrame:
         """The raw table of a kind, with ``extras`` and the faults of each record's file."""
+        return csv_files.bind_records(self.record_texts(kind), kind)
+
+    def record_texts(self, kind: str) -> DataFrame:
+        """Each ``record`` of a kind, not yet cut into cells, with its file's layout and faults."""
         records = csv_files.text_records(self._small_layouts(kind))
         if large := self._read_large(kind):
             body = large[0].where(csv_files.is_body())
             records = records.unionByName(lookup(body, large[1], ["export_id"]))
-        return csv_files.bind_records(records, kind)
+        return records
 
     def _folder_and_name(self) -> list[Column]:
         below_top = F.substr("path", F.lit(len(self._top) + 2))
@@ -138,10 +143,10 @@ class ExportFolders:
     def _small_layouts(self, kind: str) -> DataFrame:
         if kind not in self._small:
             texts = self._of_kind(kind, _whole_files, ~self._is_large).drop("size")
+            layouts = csv_files.text_layouts(texts, F.lit(list(HEADERS[kind])))
             if self._stage_texts:
                 with session_settings(self._spark, _SMALL_FILES):
-                    texts = stage(texts)
-            layouts = csv_files.text_layouts(texts, F.lit(list(HEADERS[kind])))
+                    layouts = stage(layouts)
             self._small[kind] = self._with_export(kind, layouts)
         return self._small[kind]
 

@@ -24,6 +24,7 @@ def write_text_files(
     writer: Callable[[DataFrame], DataFrameWriter] = lambda rows: rows.write,
     line_end: str = "\n",
     lines_per_file: int = 0,
+    compact: bool = False,
 ) -> None:
     """Write each ``line`` to the ``column=value`` subfolder that its ``split_by`` columns name.
 
@@ -33,7 +34,10 @@ def write_text_files(
     On a mounted disk, Hadoop without its native library starts a process for every file, checksum
     and folder, and the driver then moves the folders one by one. So there the ``writer`` only
     prepares the dataset, and the tasks create its files. Each appears whole, and ``_SUCCESS`` last.
+    If they are ``compact``, each file there takes the place and the name of its subfolder.
     """
+    if compact and lines_per_file:
+        raise ValueError("a compact file has no subfolder in which it could be continued")
     order = ["position"] if lines_per_file else []
     ordered = lines.sortWithinPartitions(*split_by, *order)
     texts, folder = ordered.select(*split_by, "line"), Folder(lines.sparkSession, path)
@@ -50,7 +54,7 @@ def write_text_files(
         part.alias("part"),
         F.concat_ws("", "line", F.lit(line_end)).cast("binary").alias("content"),
     )
-    _create_files(contents, mounted, split_by)
+    _create_files(contents, mounted, split_by, compact)
     folder.publish_text("_SUCCESS", "")
 
 
@@ -64,7 +68,7 @@ def subfolder_value(name: str) -> Column:
     return F.nullif(value, F.lit(_NO_VALUE))
 
 
-def _create_files(contents: DataFrame, top: str, split_by: Sequence[str]) -> None:
+def _create_files(contents: DataFrame, top: str, split_by: Sequence[str], compact: bool) -> None:
     """A file's name follows from its rows, so a task that runs twice leaves it only once."""
 
     def subfolder(name: str, value: str | None) -> str:
@@ -74,12 +78,13 @@ def _create_files(contents: DataFrame, top: str, split_by: Sequence[str]) -> Non
     def create(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for (*values, part), lines in groupby(rows, lambda row: row[:-1]):
-            folder = Path(top, *map(subfolder, split_by, values))
-            folder.mkdir(parents=True, exist_ok=True)
-            draft = folder / f"_draft-{uuid4().hex}"
+            place = Path(top, *map(subfolder, split_by, values))
+            file = place if compact else place / f"part-{part:08d}.txt"
+            file.parent.mkdir(parents=True, exist_ok=True)
+            draft = file.with_name(f"_draft-{uuid4().hex}")
             with draft.open("wb") as stream:
                 stream.writelines(line[-1] for line in lines)
-            draft.replace(folder / f"part-{part:08d}.txt")
+            draft.replace(file)
         yield from ()
 
     contents.mapInArrow(create, "part bigint").write.save(format="noop", mode="append")

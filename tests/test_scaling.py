@@ -11,11 +11,12 @@ from moatwatch.plans.estimates.sampling import sample_per_type
 from moatwatch.plans.fleet.queries import event_quality_profile
 from moatwatch.plans.incremental.queries import event_history_merge
 from moatwatch.plans.ingest import queries as ingest
+from moatwatch.plans.policy.queries import config_rollout_preview
 from moatwatch.plans.policy.rollout import latest_configuration, preview_rollout
 from moatwatch.plans.report import queries as report
 from moatwatch.plans.report.documents import write_documents
 from moatwatch.session import session_settings
-from moatwatch.sources.deliveries import unpack_deliveries
+from moatwatch.sources.deliveries import unpack_deliveries, unpacked
 from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.layout import HEADERS
 from moatwatch.sources.load_folders import LoadFolders
@@ -294,3 +295,33 @@ def test_rate_limits_are_tried_by_more_tasks_for_more_events(spark, data, small_
     impact = try_rate_limits(events.selectExpr("*", "1 AS copies"), range(1, 61))
     assert len(impact.inputFiles()) > 2 * small_tasks
     assert rows_of(impact["rate_limit", "stopped_events"]) == [(n, 200 - n) for n in range(1, 61)]
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The columns and the initial plan of every table that is written."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def noting(writer, rows):
+        rows.explain()
+        plans.append((rows.columns, capsys.readouterr().out))
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return plans
+
+
+def test_an_unpacked_export_has_one_folder(spark, data):
+    folders = unpacked(spark, data(files=_deliveries(2)), "events", "protectors", "rules")
+    paths = [Path(path) for (path,) in rows_of(folders.listing.select("path"))]
+    assert len(paths) == 6 and len({path.parent for path in paths}) == 2
+    assert rows_of(folders.records("rules")["export_id", "rule_name"]) == [(0, "scan"), (1, "scan")]
+
+
+def test_a_rollout_preview_splits_records_once_and_plans_no_broadcast(spark, data, written_plans):
+    folder, query = data(files=_deliveries(3)), config_rollout_preview
+    assert_matches_definition(query(spark, folder), query, folder)
+    (plan,) = [plan for columns, plan in written_plans if "blocked_now" in columns]
+    assert "Broadcast" not in plan
+    # Three kinds of file in the exports, and two in the candidate.
+    assert plan.count("split(record#") == 5
