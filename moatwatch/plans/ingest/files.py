@@ -11,6 +11,7 @@ from moatwatch.functions.variants import typed_extras
 from moatwatch.operators.joins import lookup
 from moatwatch.operators.rows import for_each
 from moatwatch.plans.report.protection import PROTECTOR_KEY, decide_protectors
+from moatwatch.session import measured_broadcasts
 from moatwatch.sources import records
 from moatwatch.sources.csv_files import file_fault, text_layouts
 from moatwatch.sources.deliveries import current_files, is_file_of
@@ -89,7 +90,6 @@ def ingest_config(folders: ExportFolders, output_dir: str) -> DataFrame:
     Files with a fault are named in ``rejected_config_files`` and count as absent.
     """
     rejected = rejected_files(folders, ["protectors", "rules"])
-    write_dataset(rejected, output_dir, "rejected_config_files")
     rules = records.typed_rules(accepted_records(folders, "rules"))
     protectors = decide_protectors(
         records.typed_protectors(accepted_records(folders, "protectors"))
@@ -104,7 +104,9 @@ def ingest_config(folders: ExportFolders, output_dir: str) -> DataFrame:
         "protector_name",
         "protector_enabled",
     )
-    return write_dataset(config, output_dir, "config")
+    with measured_broadcasts(config.sparkSession):
+        write_dataset(rejected, output_dir, "rejected_config_files")
+        return write_dataset(config, output_dir, "config")
 
 
 def rejected_files(folders: ExportFolders, kinds: Sequence[str]) -> DataFrame:

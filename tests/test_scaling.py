@@ -325,3 +325,12 @@ def test_a_rollout_preview_splits_records_once_and_plans_no_broadcast(spark, dat
     assert "Broadcast" not in plan
     # Three kinds of file in the exports, and two in the candidate.
     assert plan.count("split(record#") == 5
+
+
+def test_protectors_are_not_broadcast_by_the_size_of_their_files(spark, data, written_plans):
+    folder, query = data(files=_deliveries(3)), ingest.config_csv_ingest
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    assert_matches_definition(query(spark, folder), query, folder)
+    (plan,) = [plan for columns, plan in written_plans if "protector_enabled" in columns]
+    assert "Join" in plan and "Broadcast" not in plan
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
