@@ -8,7 +8,7 @@ library wrote itself, which it knows by a marker file next to the dataset.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moatwatch.folders import Folder
@@ -17,7 +17,8 @@ from moatwatch.operators.joins import lookup
 from moatwatch.operators.ranking import with_overall_rank
 from moatwatch.session import batched_listing, shuffle_partitions
 from moatwatch.sources.text_files import subfolder_value, write_text_files
-from moatwatch.workspace import temporary_folders
+from moatwatch.task_sizes import tasks_for
+from moatwatch.workspace import stage, temporary_folders
 
 CSV_SEPARATOR = ";"
 CSV_LINE_END = "\r\n"
@@ -67,18 +68,20 @@ def write_csv_per_export(
     names, and different tasks write them. A rerun replaces the dataset.
     """
     spark, path = rows.sparkSession, f"{output_dir}/{name}"
-    records = rows.select("export_id", *dict.fromkeys([*headers, *order]))
-    ranked = with_overall_rank(records, [F.asc(column) for column in ("export_id", *order)])
-    firsts = ranked.groupBy("export_id").agg(F.min("rank").alias("_first_rank"))
-    position = F.col("rank") - F.col("_first_rank")
-    within_file = position % rows_per_file
+    exported = rows.where(F.col("export_id").isNotNull())
+    records = stage(exported.select("export_id", *dict.fromkeys([*headers, *order])))
+    tasks = tasks_for(records)
+    file, within_file = ["export_id", "_rows_before"], F.col("_within_file")
+    in_order = Window.partitionBy(*file).orderBy(*order or file)
+    position = F.col("_rows_before") + within_file
     header = join_cells([F.lit(text) for text in headers.values()], CSV_SEPARATOR)
     record = join_cells([F.col(column) for column in headers], CSV_SEPARATOR)
     text = F.concat_ws(CSV_LINE_END, F.when(within_file == 0, header), record)
-    # The number of partitions is fixed because the cost lies in the files, not in their bytes.
+    # Small partitions are not merged, because much of the cost lies in the files, not their bytes.
     lines = (
-        lookup(ranked, firsts, ["export_id"])
-        .repartitionByRange(shuffle_partitions(spark), F.col("rank") - within_file)
+        _dealt_to_files(records, order, rows_per_file)
+        .repartition(max(shuffle_partitions(spark), tasks), *file)
+        .withColumn("_within_file", F.row_number().over(in_order) - 1)
         .select("export_id", position.alias("position"), text.alias("line"))
     )
     writer = partial(replacing_writer, output_dir=output_dir, name=name)
@@ -97,7 +100,9 @@ def write_csv_per_export(
         )
     export_id = subfolder_value("export_id").cast(rows.schema["export_id"].dataType)
     written = written.select(export_id.alias("export_id"), *headers).fillna("")
-    return written.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    # Spark lines the files up by size, so with few tasks the first would get most of the rows.
+    readers = max(4 * tasks, shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return written.coalesce(readers)
 
 
 def is_own_dataset(spark: SparkSession, output_dir: str, name: str) -> bool:
@@ -115,5 +120,24 @@ def replacing_writer(rows: DataFrame, output_dir: str, name: str) -> DataFrameWr
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def _dealt_to_files(records: DataFrame, order: Sequence[str], rows_per_file: int) -> DataFrame:
+    """Add ``_rows_before``, the number of an export's rows in the files before each row's own.
+
+    Only the exports that fill more than one file need a distributed sort to find it.
+    """
+    first_file = {"_rows_before": F.lit(0).cast("bigint")}
+    sizes = records.groupBy("export_id").count()
+    large = stage(sizes.where(F.col("count") > rows_per_file).select("export_id"))
+    if large.isEmpty():
+        return records.withColumns(first_file)
+    whole, cut = (lookup(records, large, ["export_id"], how) for how in ("left_anti", "left_semi"))
+    ranked = with_overall_rank(cut, [F.asc(column) for column in ("export_id", *order)])
+    firsts = ranked.groupBy("export_id").agg(F.min("rank").alias("_first_rank"))
+    position = F.col("rank") - F.col("_first_rank")
+    rows_before = (position - position % rows_per_file).alias("_rows_before")
+    dealt = lookup(ranked, firsts, ["export_id"]).select(*records.columns, rows_before)
+    return dealt.unionByName(whole.withColumns(first_file))
+
+
 def _marker(name: str) -> str:
     return f"_{name}.moatwatch"

@@ -7,6 +7,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -61,11 +62,11 @@ def write_text_files(
 def subfolder_value(name: str) -> Column:
     """For the rows of a file scan, the value in the ``name=value`` folder that holds their file."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    value = F.substr(folder, F.lit(len(name) + 2))
+    value = escaped = F.substr(folder, F.lit(len(name) + 2))
     # It is escaped twice: in the folder's name, and again in the file's address.
     for _ in range(2):
         value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
-    return F.nullif(value, F.lit(_NO_VALUE))
+    return F.nullif(F.when(escaped.contains("%"), value).otherwise(escaped), F.lit(_NO_VALUE))
 
 
 def _create_files(contents: DataFrame, top: str, split_by: Sequence[str], compact: bool) -> None:
@@ -75,15 +76,24 @@ def _create_files(contents: DataFrame, top: str, split_by: Sequence[str], compac
         escaped = _RESERVED.sub(lambda found: f"%{ord(found[0]):02X}", value or _NO_VALUE)
         return f"{name}={escaped}"
 
+    def joined(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """One row for all the lines that a file has in the batch."""
+        *keys, content = batch.columns
+        ends = {end for key in keys for end in pc.run_end_encode(key).run_ends.to_pylist()}
+        bounds = pa.array([0, *sorted(ends)], pa.int32())
+        lines = pa.ListArray.from_arrays(bounds, content)
+        texts = pc.binary_join(lines, pa.scalar(b"", content.type))
+        return zip(*(key.take(bounds[:-1]).to_pylist() for key in keys), texts)
+
     def create(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = (row for batch in batches for row in joined(batch))
         for (*values, part), lines in groupby(rows, lambda row: row[:-1]):
             place = Path(top, *map(subfolder, split_by, values))
             file = place if compact else place / f"part-{part:08d}.txt"
             file.parent.mkdir(parents=True, exist_ok=True)
             draft = file.with_name(f"_draft-{uuid4().hex}")
             with draft.open("wb") as stream:
-                stream.writelines(line[-1] for line in lines)
+                stream.writelines(line[-1].as_buffer() for line in lines)
             draft.replace(file)
         yield from ()
 

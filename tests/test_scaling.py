@@ -16,6 +16,7 @@ from moatwatch.plans.policy.rollout import latest_configuration, preview_rollout
 from moatwatch.plans.report import queries as report
 from moatwatch.plans.report.documents import write_documents
 from moatwatch.session import session_settings
+from moatwatch.sources import sinks
 from moatwatch.sources.deliveries import unpack_deliveries, unpacked
 from moatwatch.sources.export_folders import ExportFolders
 from moatwatch.sources.layout import HEADERS
@@ -334,3 +335,22 @@ def test_protectors_are_not_broadcast_by_the_size_of_their_files(spark, data, wr
     (plan,) = [plan for columns, plan in written_plans if "protector_enabled" in columns]
     assert "Join" in plan and "Broadcast" not in plan
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
+def test_only_exports_of_several_files_are_ranked(spark, tmp_path, monkeypatch):
+    ranked, rank = [], sinks.with_overall_rank
+
+    def noting(rows, order):
+        ranked.extend(rows_of(rows.select("export_id").distinct()))
+        return rank(rows, order)
+
+    monkeypatch.setattr(sinks, "with_overall_rank", noting)
+    names = {1: "b", 2: "cab", 3: "gcdafeb", 4: "dcba"}
+    rows = [(export_id, name) for export_id in names for name in names[export_id]]
+    table = spark.createDataFrame(rows, "export_id bigint, name string")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        written = write_csv_per_export(table, str(tmp_path), "rules", {"name": "N"}, ["name"], 3)
+    assert ranked == [(3,), (4,)] and rows_of(written) == sorted(rows)
+    texts = [file.read_bytes().decode() for file in sorted(tmp_path.glob("rules/*/part-*"))]
+    parts = ["b", "abc", "abc", "def", "g", "abc", "d"]
+    assert texts == ["\r\n".join(["N", *part, ""]) for part in parts]
