@@ -1,5 +1,7 @@
 """The upload inbox, in which a file may be uploaded again and an upload delivered twice."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from moatwatch.sources.tables import read_deliveries
 from moatwatch.sources.text_files import write_text_files
 from moatwatch.workspace import new_folder
 
+FILES_PER_TASK = 2000
+
 
 def current_files(deliveries: DataFrame) -> DataFrame:
     """One delivery of the latest upload of each of an export's files."""
@@ -33,8 +37,10 @@ def unpack_deliveries(deliveries: DataFrame, path: str, compact: bool = False) -
     """
     stray_name = F.format_string("stray-%d", "file_id")
     name = F.when(is_file_of(*KINDS), F.col("file_name")).otherwise(stray_name).alias("file_name")
-    # The number of partitions is fixed because the cost lies in the files, not in their bytes.
-    spread = deliveries.repartition(shuffle_partitions(deliveries.sparkSession), "export_id")
+    # Tasks follow the number of files, since that is where the cost lies and each sorts its texts.
+    needed = ceil(deliveries.count() / FILES_PER_TASK)
+    tasks = max(needed, shuffle_partitions(deliveries.sparkSession))
+    spread = deliveries.repartition(tasks, "export_id")
     files = current_files(spread).select("export_id", name, F.col("csv_text").alias("line"))
     write_text_files(files, path, ["export_id", "file_name"], compact=compact)
 

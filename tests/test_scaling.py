@@ -1,5 +1,6 @@
 """Tasks, state and files stay small as the input grows. All rows are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -354,3 +355,11 @@ def test_only_exports_of_several_files_are_ranked(spark, tmp_path, monkeypatch):
     texts = [file.read_bytes().decode() for file in sorted(tmp_path.glob("rules/*/part-*"))]
     parts = ["b", "abc", "abc", "def", "g", "abc", "d"]
     assert texts == ["\r\n".join(["N", *part, ""]) for part in parts]
+
+
+def test_more_event_files_are_unpacked_by_more_tasks(spark, data, written_plans, monkeypatch):
+    monkeypatch.setattr("moatwatch.sources.deliveries.FILES_PER_TASK", 2, raising=False)
+    folder, query = data(files=_deliveries(20)), ingest.events_csv_ingest
+    assert_matches_definition(query(spark, folder), query, folder)
+    (plan,) = [plan for _, plan in written_plans if "MapInArrow" in plan]
+    assert re.findall(r"hashpartitioning\(export_id#\w+, (\d+)\)", plan) == ["10"]
