@@ -1,7 +1,5 @@
 """The columns that only some event files have, as typed fields that can be queried."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +15,19 @@ def list_fields(events: DataFrame, max_depth: int = 3) -> DataFrame:
     names. ``num_values`` counts distinct plain values, and the first and last export tell when a
     field came, went or changed its kind.
     """
-    value = F.col("value")
-    level = events.select(
-        "export_id", F.array().cast("array<string>").alias("field"), F.col("extras").alias("value")
-    )
-    levels = []
-    for _ in range(max_depth):
-        opened = level.select("export_id", "field", F.explode(fields_of(value)))
-        level = opened.withColumn("field", F.array_append("field", F.col("key"))).drop("key")
-        levels.append(level)
+    field, key, value = F.col("field"), F.col("key"), F.col("value")
+    outermost = events.select("export_id", F.explode(fields_of(F.col("extras"))))
+    fields = outermost.withColumn("field", F.array(key))
+    # Each field is carried along beside the ones inside it, so one pass finds those of all depths.
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("key"), value))
+    for depth in range(1, max_depth):
+        inner = F.when(F.size(field) == depth, F.map_entries(fields_of(value)))
+        entries = F.coalesce(F.concat(itself, inner), itself)
+        path = F.when(key.isNull(), field).otherwise(F.array_append(field, key))
+        fields = fields.select("export_id", field, F.inline(entries)).withColumn("field", path)
     is_plain = ~F.col("kind").isin("object", "array")
     return (
-        reduce(DataFrame.union, levels)
-        .withColumn("kind", kind_of(value))
+        fields.withColumn("kind", kind_of(value))
         .withColumn("value", F.when(is_plain, field_at(value)))
         .groupBy("field", "kind")
         .agg(

@@ -363,3 +363,14 @@ def test_more_event_files_are_unpacked_by_more_tasks(spark, data, written_plans,
     assert_matches_definition(query(spark, folder), query, folder)
     (plan,) = [plan for _, plan in written_plans if "MapInArrow" in plan]
     assert re.findall(r"hashpartitioning\(export_id#\w+, (\d+)\)", plan) == ["10"]
+
+
+def test_extra_fields_of_all_depths_are_found_in_one_scan(spark, data, capsys):
+    events, *_ = _deliveries(1)
+    text = events["csv_text"] + "\nsoon,scan,high,a,,,,/find?q=1&q=2&r=\nsoon,scan,high,a,,,,"
+    folder, query = data(files=[{**events, "csv_text": text}]), ingest.event_extra_fields
+    result = query(spark, folder)
+    result.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert (("NODE", "parameters", "q"),) in rows_of(result.select("field"))
+    assert_matches_definition(result, query, folder)
