@@ -66,18 +66,24 @@ def _whole_json(text: Column) -> Column:
 
 
 def _request_target(text: Column) -> Column:
-    query = F.regexp_extract(text, r"(?s)\?(.*)", 1)
+    """The query is bound to a variable, or Spark would extract it anew for every parameter."""
+    queries = F.array(F.regexp_extract(text, r"(?s)\?(.*)", 1))
+    path = F.substring_index(text, "?", 1)
+    return F.get(F.transform(queries, lambda query: _target_object(path, query)), 0)
+
+
+def _target_object(path: Column, query: Column) -> Column:
     pairs = F.concat(F.lit("&"), query)
 
-    def last_value(name: Column) -> Column:
+    def with_last_value(name: Column) -> Column:
         rest = F.split_part(pairs, F.concat(F.lit("&"), name, F.lit("=")), F.lit(-1))
-        return F.substring_index(rest, "&", 1)
+        return F.struct(name.alias("name"), F.substring_index(rest, "&", 1).alias("value"))
 
     names = F.array_distinct(F.regexp_extract_all(pairs, F.lit("&([^&=]*+)="), 1))
     return F.to_variant_object(
         F.struct(
-            F.substring_index(text, "?", 1).alias("path"),
+            path.alias("path"),
             query.alias("query"),
-            F.map_from_arrays(names, F.transform(names, last_value)).alias("parameters"),
+            F.map_from_entries(F.transform(names, with_last_value)).alias("parameters"),
         )
     )

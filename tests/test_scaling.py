@@ -374,3 +374,12 @@ def test_extra_fields_of_all_depths_are_found_in_one_scan(spark, data, capsys):
     assert capsys.readouterr().out.count("FileScan") == 1
     assert (("NODE", "parameters", "q"),) in rows_of(result.select("field"))
     assert_matches_definition(result, query, folder)
+
+
+def test_a_request_target_is_taken_apart_once(spark, data, written_plans):
+    events, *_ = _deliveries(1)
+    text = events["csv_text"].replace("NODE", "NODE,REQUEST_PATH") + ",/find?q=1&r=2&q=3"
+    paths = ingest.attacked_paths(spark, data(files=[{**events, "csv_text": text}]))
+    assert rows_of(paths) == [("edge", "/find", 1, 1, 1)]
+    (plan,) = [plan for columns, plan in written_plans if "record_no" in columns]
+    assert plan.count(r"\?(.*)") == plan.count("&([^&=]*+)=") == 1
